@@ -1,0 +1,20 @@
+"""Ratios of measures that several jobs share, so that each is defined once."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from granary.functions.numeric import ratio
+
+IRRIGATION_INPUTS = ("irrigated_equipped_kha", "arable_kha", "perm_crops_kha")
+
+
+def irrigated_share(scale: float = 1) -> Column:
+    """Land equipped for irrigation over arable land plus permanent crops; unreported permanent crops count as none."""
+    return ratio("irrigated_equipped_kha", F.expr("arable_kha + coalesce(perm_crops_kha, 0)"), scale)
+
+
+def per_head(measure: str) -> Column:
+    """A measure per person in the next smaller unit: tonnes become kilograms, and kilotonnes become tonnes."""
+    return ratio(measure, "population", 1000)
