@@ -59,6 +59,7 @@ RELATIONS = {
 class Bands:
     """Named SQL conditions on a question's ``usable`` rows, and the outcome that is compared between them."""
 
+    source: WarehouseQuery
     outcome: str
     conditions: dict[str, str]
     usable: str = "true"
@@ -70,15 +71,19 @@ class Bands:
 
 
 BANDS = {
-    income_and_hunger: Bands(
+    "income": Bands(
+        income_and_hunger,
         "pou_pct",
         {"income_high": "gdp_cap_ppp > 30000", "income_low": "gdp_cap_ppp < 3000"},
         usable="gdp_cap_ppp > 0 AND pou_pct > 0",
     ),
-    nitrogen_and_yield: Bands(
-        "cereal_yield_t_ha", {"nitrogen_high": "n_kg_per_ha > 150", "nitrogen_mid": "n_kg_per_ha BETWEEN 50 AND 150"}
+    "nitrogen": Bands(
+        nitrogen_and_yield,
+        "cereal_yield_t_ha",
+        {"nitrogen_high": "n_kg_per_ha > 150", "nitrogen_mid": "n_kg_per_ha BETWEEN 50 AND 150"},
     ),
-    irrigation_and_yield: Bands(
+    "irrigation": Bands(
+        irrigation_and_yield,
         "cereal_yield_t_ha",
         {"irrigation_low": "irrigation_share_pct < 5", "irrigation_high": "irrigation_share_pct > 40"},
     ),
@@ -131,6 +136,6 @@ def fit_outliers(wh: Warehouse, k: int = 3) -> DataFrame:
 @warehouse_query
 def threshold_band_summary(wh: Warehouse) -> DataFrame:
     """Hunger in rich and poor countries, and cereal yields at different levels of nitrogen and irrigation."""
-    membership = materialize(union_all(bands.membership(source.on(wh)) for source, bands in BANDS.items()))
+    membership = materialize(union_all(bands.membership(bands.source.on(wh)) for bands in BANDS.values()))
     names = [band for bands in BANDS.values() for band in bands.conditions]
     return with_all_labels(band_summary(membership), "band", names, counts=["n"])

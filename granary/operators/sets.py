@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,7 +33,14 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     return stored.join(incoming, list(keys), "left_anti").unionByName(incoming)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of Python values as a DataFrame. Passed through Arrow, they need no Python task to be read."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields).coalesce(1)
+
+
 def with_all_labels(df: DataFrame, column: str, labels: Iterable[str], counts: Sequence[str] = ()) -> DataFrame:
     """Give each of a fixed list of labels its row in a grouped result; an empty group has zero ``counts``."""
-    spine = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(column))
+    spine = literal_rows(df.sparkSession, ([label] for label in labels), f"{column} string")
     return spine.join(df, column, "left").fillna(0, list(counts))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions import ColumnOrName, named
 from granary.functions.text import is_json_object
+from granary.operators.sets import literal_rows
 from granary.sources.editions import job_output
 from granary.sources.exports import write_json
 from granary.sources.tables import read_table
@@ -22,6 +25,13 @@ def unlisted_fields(fields: ColumnOrName) -> Column:
     return F.filter(unlisted, lambda name: ~F.coalesce(F.startswith(name, "allowed_prefix"), F.lit(False)))
 
 
+def cleared_blocks(fields: Mapping[str, Sequence[str]], allowlist: DataFrame) -> set[str]:
+    """Those blocks, given with their field names, that the allowlist covers in full. No data is read for this."""
+    proposed = literal_rows(allowlist.sparkSession, fields.items(), "block string, fields array<string>")
+    cleared = proposed.join(allowlist, "block").where(F.size(unlisted_fields("fields")) == 0)
+    return {row.block for row in cleared.select("block").collect()}
+
+
 def _record_violations() -> Column:
     """All ``violation, field`` pairs of a draft record that has been joined to the allowlist."""
 

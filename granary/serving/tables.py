@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from granary.functions.numeric import millions, thousands
 from granary.ingest.dimensions import flag_dimension
 from granary.questions.production import in_reporting_units
-from granary.sources.tables import read_table
+from granary.sources.tables import has_table, read_table
 from granary.warehouse import Warehouse, codes, warehouse_query
 from granary.warehouse.areas import is_country, is_region, is_world
 from granary.warehouse.views import country_view
@@ -59,8 +59,11 @@ def count_flags(observation: DataFrame, dim_flag: DataFrame) -> DataFrame:
 
 
 def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the facts of each domain by origin flag, with the words of the legend as it was shipped."""
-    dim_flag = flag_dimension(read_table(spark, data_dir, "flag_legend"), ["line_no"])
+    """Count the facts of each domain by origin flag, described by ``dim_flag`` or else by the legends as shipped."""
+    if has_table(spark, data_dir, "dim_flag"):
+        dim_flag = read_table(spark, data_dir, "dim_flag")
+    else:
+        dim_flag = flag_dimension(read_table(spark, data_dir, "flag_legend"), ["line_no"])
     return count_flags(read_table(spark, data_dir, "observation"), dim_flag)
 
 

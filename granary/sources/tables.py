@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from granary.sources import filesystem
+
 # The text fields of a bulk record, by their header in the publisher's CSV files.
 RECORD_FIELDS = {
     "Area Code": "area_code",
@@ -53,6 +55,7 @@ SCHEMAS = {
         "server_last_modified string, catalogue_date_update string, downloaded_at timestamp_ntz"
     ),
     "load_log": "run_at timestamp_ntz, domain string, seconds double, counters string",
+    "stage_log": "stage string, basis string, status string, n bigint, seconds double, ended_at timestamp_ntz",
     "check_history": (
         "run_at timestamp_ntz, domain string, check_name string, status string, observed double, threshold double, "
         "detail string"
@@ -87,6 +90,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a data folder holds the table."""
+    return filesystem.exists(spark, table_path(folder, name))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which saves an inference job and also works when it has no files."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))

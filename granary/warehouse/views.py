@@ -108,6 +108,8 @@ SUBJECT_VIEWS = (
 
 
 def register_views(wh: Warehouse) -> None:
-    """Make all subject views of a warehouse available to ``spark.sql``."""
+    """Make a warehouse's tables and all its subject views available to ``spark.sql``."""
+    for name, table in vars(wh).items():
+        table.createOrReplaceTempView(name)
     for view in SUBJECT_VIEWS:
         view.on(wh)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -16,6 +17,8 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+_MIN_ROWS_PER_TASK = 25_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 _setup_lock = threading.Lock()
 
@@ -50,6 +53,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Partitions for work that is heavy per row, which Spark's sizing by bytes would put into too few tasks."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
+    return max(1, worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order.
 
