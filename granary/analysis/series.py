@@ -18,7 +18,8 @@ DELAYED_INDICATORS = ("stunting_pct", "obesity_pct", "cereal_import_dep_pct", "g
 @warehouse_query
 def series_summary(wh: Warehouse) -> DataFrame:
     """Level, spread, end points, growth, peak, trough and usual origin flag of every series, in one aggregation."""
-    profiles = wh.observation.groupBy(*SERIES_KEY).agg(
+    # These aggregates make Spark sort by the key, which is fastest when its first column is the most selective one.
+    profiles = wh.observation.groupBy("area_code", "domain", "item_code", "element_code").agg(
         *named(
             n=F.count("*"),
             mean_value=F.avg("value"),

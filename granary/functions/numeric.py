@@ -63,6 +63,13 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < float("inf"), as_column(value))
 
 
+def round_half_even(value: ColumnOrName, decimals: int) -> Column:
+    """Round in floating point, as NumPy does. ``bround`` goes through a decimal string, and is many times slower."""
+    column, scale = as_column(value), 10.0**decimals
+    has_fraction = F.abs(column) < 2.0**52 / scale
+    return F.when(has_fraction, F.rint(column * scale) / scale).otherwise(column)
+
+
 def row_sum(values: Iterable[ColumnOrName]) -> Column:
     """The sum across columns, null if any of them is."""
     return reduce(operator.add, map(as_column, values))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from granary.functions.aggregates import total
 from granary.functions.audit import counters_json, utc_time
 from granary.functions.text import first_match, parse_decimal, parse_integer, period_to_year, trimmed_or_empty
+from granary.operators.reshape import with_columns_once
 from granary.operators.sets import first_per_key
 from granary.sources.editions import job_output
-from granary.sources.tables import FACT_COLUMNS, FACT_KEY, read_table, table_path, write_facts, write_table
+from granary.sources.tables import FACT_COLUMNS, FACT_KEY, FACT_ORDER, read_table, table_path, write_facts, write_table
 from granary.warehouse import codes
 from granary.workspace import in_parallel, materialize, new_folder
 
@@ -39,24 +40,26 @@ def judge_records(records: DataFrame, specs: DataFrame) -> DataFrame:
     struct ``sent``, and the domain's ``load_order`` is added. Each record is judged on its own, in batch or on a stream.
     """
     spec = F.struct("load_order", "item_col", "elements", "source_code", "months_code").alias("spec")
-    typed = {
+    tidied = {
         "sent": F.struct(*records.columns),
         "load_order": F.col("spec.load_order"),
-        "area_code": parse_integer("area_code", "bigint"),
         "item_code": F.expr("trim(if(spec.item_col = 'Months', months_code, item_code))"),
         "item": F.expr("if(spec.item_col = 'Months', months, item)"),
+        "flag": trimmed_or_empty("flag"),
+    }
+    parsed = {
+        "area_code": parse_integer("area_code", "bigint"),
         "element_code": parse_integer("element_code"),
         "year": period_to_year("year_label"),
         "value": parse_decimal("value"),
-        "flag": trimmed_or_empty("flag"),
     }
     reasons = {
         "filter": F.expr(f"({_WANTED}) IS NOT TRUE"),
         "missing": F.isnull("value") | F.col("flag").isin(*NO_VALUE_FLAGS),
         "invalid": F.expr("area_code IS NULL OR coalesce(item_code, '') = ''"),
     }
-    configured = records.join(specs.select("domain", spec), "domain")
-    return configured.withColumns(typed).withColumn("drop_reason", first_match(reasons)).drop("spec")
+    configured = records.join(specs.select("domain", spec), "domain").withColumns(tidied)
+    return with_columns_once(configured, parsed).withColumn("drop_reason", first_match(reasons)).drop("spec")
 
 
 def usable(judged: DataFrame) -> DataFrame:
@@ -66,7 +69,7 @@ def usable(judged: DataFrame) -> DataFrame:
 
 def first_facts(judged: DataFrame, order: Sequence[str]) -> DataFrame:
     """One fact per key: the first usable record in file order, which the ``order`` columns give and which are kept."""
-    return first_per_key(usable(judged).select(*FACT_COLUMNS, *order), FACT_KEY, order)
+    return first_per_key(usable(judged).select(*FACT_COLUMNS, *order), FACT_ORDER, order)
 
 
 def outcome_counts(rows: Column) -> list[Column]:

@@ -16,20 +16,45 @@ from granary.sources.tables import FACT_KEY, SCHEMAS, read_table, table_path, wr
 from granary.workspace import materialize, new_folder
 
 _REPORTER = ["domain", "area_code"]
+# Up to this many pairs of domain and area, some tens of megabytes, are broadcast; more are joined by a shuffle.
+MAX_BROADCAST_REPORTERS = 500_000
+
+
+class Footprint:
+    """The domains and areas that some new facts are about.
+
+    A release or micro-batch is usually far smaller than the warehouse. Narrowing the stored facts to its footprint
+    first makes a join by key grow with the former and not with the latter.
+    """
+
+    def __init__(self, facts: DataFrame) -> None:
+        """``facts`` must be cheap to read again."""
+        reporters = facts.select(*_REPORTER).distinct()
+        summary = reporters.agg(F.count("*"), F.collect_set("domain"), F.min("area_code"), F.max("area_code"))
+        n, self.domains, *self._area_range = summary.first()
+        self._reporters = F.broadcast(reporters) if n <= MAX_BROADCAST_REPORTERS else reporters
+
+    def inside(self, stored: DataFrame) -> DataFrame:
+        """The stored facts of the same domain and area as a new one. The bounds let the scan skip most others."""
+        nearby = stored.where(F.col("domain").isin(self.domains) & F.col("area_code").between(*self._area_range))
+        return nearby.join(self._reporters, _REPORTER, "left_semi")
+
+    def outside(self, stored: DataFrame) -> DataFrame:
+        """All other stored facts."""
+        return stored.join(self._reporters, _REPORTER, "left_anti")
 
 
 def compare_release(stored: DataFrame, release: DataFrame) -> DataFrame:
     """The keys that a release adds, withdraws, revises or reflags.
 
-    A release speaks only for the areas of a domain that it has facts about. The stored facts are narrowed to those
-    first, so the full outer join grows with the release and not with the warehouse.
+    A release speaks only for the areas of a domain that it has facts about, so nothing else can be withdrawn.
     """
 
     def side(facts: DataFrame, name: str) -> DataFrame:
         return facts.selectExpr(*FACT_KEY, f"value AS {name}_value", f"coalesce(flag, '') AS {name}_flag")
 
     new = materialize(side(release, "new"))
-    old = side(stored, "old").join(new.select(*_REPORTER).distinct(), _REPORTER, "left_semi")
+    old = Footprint(new).inside(side(stored, "old"))
     changes = {
         "added": F.isnull("old_value"),
         "withdrawn": F.isnull("new_value"),
@@ -71,13 +96,15 @@ def merge_release(initial: DataFrame, release: DataFrame, root: str) -> DataFram
     """
     spark = release.sparkSession
     release = materialize(release)
+    footprint = Footprint(release)
     stored = read_merged_facts(spark, root)
     if stored is None:
         stored = affected = initial
     else:
-        affected = stored.where(F.col("domain").isin([row.domain for row in release.select("domain").distinct().collect()]))
+        affected = stored.where(F.col("domain").isin(footprint.domains))
+    rewritten = upsert(footprint.inside(affected), release, FACT_KEY).unionByName(footprint.outside(affected))
     with new_edition(spark, root) as folder:
-        written = write_facts(upsert(affected, release, FACT_KEY), folder)
+        written = write_facts(rewritten, folder)
     merged = read_merged_facts(spark, root)
     return _tally(stored, release, written if merged is None else merged)
 

@@ -125,8 +125,11 @@ class Contest(ABC):
 
     def importance(self, repeats: int = 15, seed: int = SEED) -> DataFrame:
         """How much the winner's criterion suffers on the test rows when each feature in turn is shuffled."""
-        variants = shuffled_variants(self.test, self.sizes.n_test, ROW_KEY, self.features, repeats, seed)
-        losses = self.measure(self.predict(variants), VARIANT_KEY).withColumn("loss", F.col(self.criterion) * self.loss_sign)
+        scored = self.predict(self.test)
+        variants = shuffled_variants(scored, self.sizes.n_test, ROW_KEY, self.features, repeats, seed)
+        rescored = self.predict(variants.where("NOT unchanged").drop("prediction"))
+        measured = self.measure(rescored.unionByName(variants.where("unchanged")), VARIANT_KEY)
+        losses = measured.withColumn("loss", F.col(self.criterion) * self.loss_sign)
         summary = self._signed(summarise_importance(losses, self.features))
         return summary.select("feature", "model", "importance", "importance_sd")
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.models import SEED
+from granary.models.forest_scoring import Tree, export_trees, mean_probability
 from granary.models.preparation import Scale, filled_array, standardised_array
 from granary.workspace import MAX_CONCURRENT_ACTIONS, in_parallel
 
@@ -49,7 +50,7 @@ class Boosting:
     leaf_rows: int
     seed: int = SEED
     validate_every: int | None = 5
-    min_gain: float = 0.0
+    min_gain: float = 0.001
 
 
 @dataclass(frozen=True)
@@ -109,11 +110,18 @@ def _fit_boosted(estimator: Estimator, rows: DataFrame, train: TrainingSet, sett
         estimator.setParams(maxIter=1)
     elif settings.validate_every:
         rows = rows.withColumn("held_back", (F.monotonically_increasing_id() + 1) % settings.validate_every == 0)
-        # A gain of exactly nothing must also end the boosting, and MLlib's comparison is strict.
-        estimator.setParams(validationIndicatorCol="held_back", validationTol=max(settings.min_gain, 1e-12))
+        estimator.setParams(validationIndicatorCol="held_back", validationTol=settings.min_gain)
     return estimator.fit(_with_vector(rows, filled_array(train.scales)))
 
 
+def _through_model(model: Model, scales: Sequence[Scale], prediction: Column) -> Predictor:
+    def predict(rows: DataFrame) -> DataFrame:
+        transformed = model.transform(_with_vector(rows, filled_array(scales)))
+        return transformed.select(*rows.columns, prediction.alias("prediction"))
+
+    return predict
+
+
 def fit_boosted_regressor(train: TrainingSet, settings: Boosting, start_from: str) -> Predictor:
     """Boost trees under squared loss, starting from the feature ``start_from`` as the first guess.
 
@@ -122,29 +130,13 @@ def fit_boosted_regressor(train: TrainingSet, settings: Boosting, start_from: st
     guess = F.expr(next(scale.filled for scale in train.scales if scale.feature == start_from))
     rows = train.rows.withColumn("shortfall", F.col("target") - guess)
     model = _fit_boosted(GBTRegressor(labelCol="shortfall"), rows, train, settings)
-
-    def predict(rows: DataFrame) -> DataFrame:
-        corrected = model.transform(_with_vector(rows, filled_array(train.scales)))
-        return corrected.select(*rows.columns, (guess + F.col("prediction")).alias("prediction"))
-
-    return predict
-
-
-def _mean_probability(models: Sequence[Model], shares: Sequence[float], scales: Sequence[Scale]) -> Predictor:
-    def predict(rows: DataFrame) -> DataFrame:
-        scored = _with_vector(rows, filled_array(scales)).withColumn("_sum", F.lit(0.0))
-        for model, share in zip(models, shares):
-            vote = vector_to_array(F.col("probability"))[1] * share
-            scored = model.transform(scored).withColumn("_sum", F.col("_sum") + vote).select(*scored.columns)
-        return scored.select(*rows.columns, F.least("_sum", F.lit(1.0)).alias("prediction"))
-
-    return predict
+    return _through_model(model, train.scales, guess + F.col("prediction"))
 
 
 def fit_boosted_classifier(train: TrainingSet, settings: Boosting) -> Predictor:
     """Boost trees under weighted log loss."""
     model = _fit_boosted(GBTClassifier(weightCol="weight"), train.rows, train, settings)
-    return _mean_probability([model], [1.0], train.scales)
+    return _through_model(model, train.scales, vector_to_array(F.col("probability"))[1])
 
 
 def fit_forest(train: TrainingSet, settings: Forest) -> Predictor:
@@ -153,20 +145,20 @@ def fit_forest(train: TrainingSet, settings: Forest) -> Predictor:
     Trees are independent, so this is the same forest. But MLlib pauses after each pass to plan the next, and with
     several groves another one's pass fills that pause.
     """
-    rows = _with_vector(train.rows, filled_array(train.scales))
+    spark, values = train.rows.sparkSession, filled_array(train.scales)
     per_grove = math.ceil(settings.trees / MAX_CONCURRENT_ACTIONS)
-    sizes = [min(per_grove, settings.trees - grown) for grown in range(0, settings.trees, per_grove)]
-    estimators = [
-        RandomForestClassifier(
+
+    def grow_grove(first_tree: int) -> list[Tree]:
+        estimator = RandomForestClassifier(
             weightCol="weight",
-            numTrees=size,
+            numTrees=min(per_grove, settings.trees - first_tree),
             maxDepth=settings.depth,
             minInstancesPerNode=settings.leaf_rows,
             featureSubsetStrategy=settings.features_per_split,
             # MLlib seeds partition p with seed + p, so the groves' seeds must lie far apart.
-            seed=settings.seed + (grove << 24),
+            seed=settings.seed + (first_tree << 20),
         )
-        for grove, size in enumerate(sizes)
-    ]
-    groves = in_parallel(rows.sparkSession, (partial(estimator.fit, rows) for estimator in estimators))
-    return _mean_probability(groves, [size / settings.trees for size in sizes], train.scales)
+        return export_trees(spark, estimator.fit(_with_vector(train.rows, values)))
+
+    groves = in_parallel(spark, (partial(grow_grove, first) for first in range(0, settings.trees, per_grove)))
+    return formula(mean_probability(spark, [tree for grove in groves for tree in grove], settings.depth, values))

@@ -14,7 +14,15 @@ from granary.warehouse import Warehouse, warehouse_query
 YIELD_LAGS = ("yield_lag1", "yield_lag2", "yield_lag3")
 # Growing conditions, which enter with their value in the preceding row.
 LAGGED_CONDITIONS = {"n_lag1": "n_kg_per_ha", "temp_lag1": "temp_change_c", "irrigation_lag1": "irrigation_share"}
-YIELD_FEATURES = (*YIELD_LAGS, "yield_mean3", "yield_trend5", *LAGGED_CONDITIONS, "log_population", "year", *REGION_MARKS)
+YIELD_FEATURES = (
+    *YIELD_LAGS,
+    "yield_mean3",
+    "yield_trend5",
+    *LAGGED_CONDITIONS,
+    "log_population",
+    "year",
+    *REGION_MARKS,
+)
 
 # Structural features only. Undernourishment is computed from dietary energy, so those measures would leak the label.
 RISK_FEATURES = (
@@ -35,6 +43,10 @@ RISK_FEATURES = (
     *REGION_MARKS,
 )
 
+# The panel's columns from which each problem is drawn.
+YIELD_INPUTS = ("cereal_yield_t_ha", "cereal_area_ha", "log_population", *LAGGED_CONDITIONS.values())
+RISK_INPUTS = ("pou_pct", *RISK_FEATURES)
+
 
 def time_split(first_test_year: int) -> Column:
     """``train`` before the given year and ``test`` from it on."""
@@ -82,17 +94,18 @@ def risk_examples(panel: DataFrame, threshold_pct: float = 15, first_test_year:
     """Country-years with a known income and undernourishment, labelled 1 where the latter reaches the threshold."""
     label = (F.col("pou_pct") >= threshold_pct).cast("int").alias("label")
     known = panel.dropna(subset=["pou_pct", "log_gdp_cap"])
-    return known.select("area_code", "year", time_split(first_test_year), label, *RISK_FEATURES)
+    features = [name for name in RISK_FEATURES if name in panel.columns]
+    return known.select("area_code", "year", time_split(first_test_year), label, *features)
 
 
 @warehouse_query
 def yield_forecast_features(wh: Warehouse) -> DataFrame:
     """The examples for predicting a country's cereal yield one step ahead."""
-    examples = yield_examples(yield_history(build_feature_panel(wh)))
+    examples = yield_examples(yield_history(build_feature_panel(wh, YIELD_INPUTS)))
     return examples.select("area_code", "year", "split", "target", *(name for name in YIELD_FEATURES if name != "year"))
 
 
 @warehouse_query
 def risk_features(wh: Warehouse) -> DataFrame:
     """The examples for telling high undernourishment from a country's structure alone."""
-    return risk_examples(build_feature_panel(wh))
+    return risk_examples(build_feature_panel(wh, RISK_INPUTS))

@@ -1,0 +1,70 @@
+"""Scoring a fitted forest a batch of rows at a time.
+
+MLlib sends a forest to every task as a graph of objects, and walks all of its trees for one row before the next, so
+nearly every step misses the processor's cache. As flat arrays the forest is much smaller, is broadcast once per
+executor, and is applied one tree at a time. That matters most for permutation importance, which scores each held-out
+row hundreds of times.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from granary.workspace import new_folder
+
+
+class Tree(NamedTuple):
+    """A binary classification tree as arrays indexed by node. Node 0 is the root, and a leaf is its own child."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    children: np.ndarray
+    probability: np.ndarray
+
+    def probabilities(self, x: np.ndarray, depth: int) -> np.ndarray:
+        """The probability of label 1 in the leaf that each row of ``x`` reaches."""
+        row_starts, node = np.arange(0, x.size, x.shape[1]), np.zeros(len(x), np.intp)
+        for _ in range(depth):
+            goes_right = x.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
+            node = self.children.take(2 * node + goes_right)
+        return self.probability.take(node)
+
+
+def export_trees(spark: SparkSession, model: RandomForestClassificationModel) -> list[Tree]:
+    """The trees of a forest on continuous features, taken from the table of nodes that MLlib saves."""
+    path = new_folder(spark, "forest")
+    model.save(path)
+    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    nodes = saved.selectExpr(
+        "treeID AS tree",
+        "id",
+        "bigint(greatest(split.featureIndex, 0)) AS feature",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+        "bigint(greatest(leftChild, id)) AS left",
+        "bigint(greatest(rightChild, id)) AS right",
+        # A tree whose bootstrap sample came out empty has no opinion.
+        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5) AS probability",
+    )
+    columns = ("feature", "threshold", ["left", "right"], "probability")
+    trees = nodes.toArrow().to_pandas().sort_values("id").groupby("tree")
+    return [Tree(*(np.ascontiguousarray(tree[column]) for column in columns)) for _, tree in trees]
+
+
+def mean_probability(spark: SparkSession, trees: Sequence[Tree], depth: int, values: Column) -> Column:
+    """The mean probability that trees of at most ``depth`` levels give to an array of feature values."""
+    # The forest's settings, and not the data, bound the size of this broadcast.
+    forest = spark.sparkContext.broadcast([tuple(tree) for tree in trees])
+
+    @F.pandas_udf("double")
+    def score(rows: pd.Series) -> pd.Series:
+        x = np.stack(rows)
+        return pd.Series(sum(Tree(*arrays).probabilities(x, depth) for arrays in forest.value) / len(forest.value))
+
+    return score(values)

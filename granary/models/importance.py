@@ -21,9 +21,11 @@ def shuffled_variants(
 ) -> DataFrame:
     """Stack, for every ``repeat``, the rows as they are and once per feature with that feature permuted.
 
-    ``shuffled`` is the feature's position. A global shuffle would need a global sort. Instead a seeded hash deals the
-    rows into small rings in random order, and each row takes its neighbour's value: every value is used exactly once,
-    every other row is an equally likely donor, and a recomputed task draws the same.
+    ``shuffled`` is the feature's position, and ``unchanged`` marks rows that still have all their own values.
+
+    A global shuffle would need a global sort. Instead a seeded hash deals the rows into small rings in random order,
+    and each row takes its neighbour's value: every value is used exactly once, every other row is an equally likely
+    donor, and a recomputed task draws the same.
     """
     rings = max(1, math.ceil(n_rows / _ROWS_PER_RING))
     ring = Window.partitionBy("repeat", "_ring").orderBy("_draw", *row_key)
@@ -38,7 +40,7 @@ def shuffled_variants(
         .withColumn("_donor", F.coalesce(F.lead("_values").over(ring), F.first("_values").over(ring)))
         .withColumn("shuffled", F.explode(F.sequence(F.lit(_UNSHUFFLED), F.lit(len(features) - 1))))
         .withColumns({name: F.expr(f"if(shuffled = {at}, _donor[{at}], {name})") for at, name in enumerate(features)})
-        .select(*VARIANT_KEY, *rows.columns)
+        .selectExpr(*VARIANT_KEY, "get(_donor, shuffled) <=> get(_values, shuffled) AS unchanged", *rows.columns)
     )
 
 

@@ -35,10 +35,12 @@ def roc_curves(scored: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     ``tp`` and ``fp`` count the rows that score at least that much, ``tpr`` and ``fpr`` are their rates, and
     ``positives`` and ``negatives`` count those that score exactly that. No threshold is thinned out.
     """
+    # Null scores are left out by counting. A filter on the score would be pushed down, and would run the model twice.
+    counts = {"positives": F.when(F.col("label") == 1, F.col(score)), "negatives": F.when(F.col("label") == 0, F.col(score))}
     steps = (
-        scored.dropna(subset=[score])
-        .groupBy(*keys, F.col(score).alias("threshold"))
-        .agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"))
+        scored.groupBy(*keys, F.col(score).alias("threshold"))
+        .agg(*(F.count(value).alias(name) for name, value in counts.items()))
+        .where("positives + negatives > 0")
     )
     curves = running_totals(steps, keys, [F.desc("threshold")], {"tp": F.col("positives"), "fp": F.col("negatives")})
     return curves.where("tp_total > 0 AND fp_total > 0").selectExpr("*", "tp / tp_total AS tpr", "fp / fp_total AS fpr")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.models.features import RISK_INPUTS, YIELD_INPUTS
 from granary.models.hunger_risk import RiskContest
 from granary.models.metrics import DECISION_THRESHOLD
 from granary.models.panel import build_feature_panel
@@ -50,7 +51,7 @@ def draw_watchlists(
 
 def watchlists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write next year's yield forecasts and the latest risk scores, and return the two watchlists drawn from them."""
-    panel = materialize(build_feature_panel(Warehouse.open(spark, data_dir)))
+    panel = materialize(build_feature_panel(Warehouse.open(spark, data_dir), (*YIELD_INPUTS, *RISK_INPUTS)))
     with job_output(spark, out_dir, "watchlists") as folder:
         in_parallel(
             spark,

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.functions import named
-from granary.functions.numeric import ratio, thousands
 from granary.sources.editions import job_output
 from granary.sources.tables import write_table
 from granary.warehouse import Warehouse, codes
-from granary.warehouse.ratios import irrigated_share, per_head
 
 DEVELOPMENT_MARKS = ("is_ldc", "is_lldc", "is_sids")
 REGION_MARKS = {f"region_{name.lower()}": name for name in codes.CONTINENT_NAMES}
 
-# Measures that enter the panel as they are stored.
-_STORED = (
+PANEL_MEASURES = (
+    "cereal_yield_t_ha",
+    "cereal_production_t",
+    "cereal_area_ha",
+    "population",
+    "urban_share",
     "n_kg_per_ha",
     "p2o5_kg_per_ha",
     "k2o_kg_per_ha",
@@ -46,37 +49,30 @@ _STORED = (
     "fies_mod_sev_pct",
     "cohd_ppp_per_day",
     "unaffordable_pct",
+    "cereal_kg_per_cap",
+    "agrifood_t_per_cap",
+    "irrigation_share",
+    "cropland_share",
+    "forest_share",
+    "log_gdp_cap",
+    "log_population",
 )
 
 
-def build_feature_panel(wh: Warehouse, since: int = 1990) -> DataFrame:
-    """A row for every year in which a country reports cereals, with whatever the seven other subjects say about it."""
-    basics = ("cereal_production_t", "cereal_area_ha", "population")
-    readings = wh.measures(*basics, "cereal_yield_kg_ha", "urban_population", *_STORED, required=["any_cereal"])
-    derived = named(
-        cereal_kg_per_cap=per_head("cereal_production_t"),
-        agrifood_t_per_cap=per_head("agrifood_kt_co2eq"),
-        irrigation_share=irrigated_share(),
-        cropland_share=ratio("cropland_kha", "land_area_kha"),
-        forest_share=ratio("forest_kha", "land_area_kha"),
-        log_gdp_cap=F.log("gdp_cap_ppp"),
-        log_population=F.log("population"),
-    )
+def build_feature_panel(wh: Warehouse, needed: Collection[str] = PANEL_MEASURES, since: int = 1990) -> DataFrame:
+    """A row for every year in which a country reports cereals, with whatever the seven other subjects say about it.
+
+    A job that names the measures it has ``needed`` reads only their facts. Catalyst would drop the other columns by
+    itself, but not the rows of the long table that feed them.
+    """
+    measures = [name for name in PANEL_MEASURES if name in needed]
     labels = ("area", "region", "subregion", *DEVELOPMENT_MARKS)
+    region_marks = (f"int(region = '{region}') AS {mark}" for mark, region in REGION_MARKS.items())
     return (
-        readings.where(F.col("year") >= since)
+        wh.measures(*measures, required=["any_cereal"])
+        .where(F.col("year") >= since)
         .join(wh.countries(*labels), "area_code")
-        .select(
-            "area_code",
-            "year",
-            *labels,
-            thousands("cereal_yield_kg_ha").alias("cereal_yield_t_ha"),
-            *basics,
-            ratio("urban_population", "population").alias("urban_share"),
-            *_STORED,
-            *derived,
-            *(F.expr(f"int(region = '{region}') AS {mark}") for mark, region in REGION_MARKS.items()),
-        )
+        .selectExpr("area_code", "year", *labels, *measures, *region_marks)
     )
 
 

@@ -25,6 +25,16 @@ def labelled_rows(label: str, rows: Mapping[str, Sequence[Column]]) -> Column:
     return F.inline(F.array(*(F.struct(F.lit(name).alias(label), *columns) for name, columns in rows.items())))
 
 
+def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for costly expressions that a later filter tests.
+
+    Catalyst copies a projected expression into each place where a filter mentions it, and evaluates every copy. It
+    cannot move a filter through a generator, so these are generated, as a single row.
+    """
+    values = F.struct(*(expression.alias(name) for name, expression in columns.items()))
+    return df.select(*(name for name in df.columns if name not in columns), F.inline(F.array(values)))
+
+
 def compare_periods(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], start: int | Column, end: int | Column
 ) -> DataFrame:

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions import named
-from granary.functions.numeric import millions, percent, remainder
+from granary.functions.numeric import millions, remainder
 from granary.operators.latest import last_year, latest_period
 from granary.operators.regression import anomaly_correlation, with_trend_anomaly
 from granary.operators.windows import Series
 from granary.questions.frames import of_countries, of_regions
 from granary.warehouse import Warehouse, warehouse_query
 from granary.warehouse.areas import is_world
-from granary.warehouse.ratios import per_head
 
 # Result columns in gigatonnes, and the measures in kilotonnes that they come from.
 FOOD_SYSTEM_STAGES = {
@@ -46,28 +45,22 @@ def regional_warming(wh: Warehouse, recent_years: int = 5) -> DataFrame:
 @warehouse_query
 def agrifood_emissions(wh: Warehouse) -> DataFrame:
     """Each region's food system emissions by year and stage, and their share of the emissions of all sectors."""
-    emissions = wh.measures("all_sectors_kt_co2eq", *FOOD_SYSTEM_STAGES.values(), required=["agrifood_kt_co2eq"])
+    emissions = wh.measures("agrifood_share_pct", *FOOD_SYSTEM_STAGES.values(), required=["agrifood_kt_co2eq"])
     return of_regions(wh, emissions).select(
         "area_code",
         "region",
         "year",
         *(millions(measure).alias(name) for name, measure in FOOD_SYSTEM_STAGES.items()),
-        percent("agrifood_kt_co2eq", "all_sectors_kt_co2eq").alias("agrifood_share_pct"),
+        "agrifood_share_pct",
     )
 
 
 def country_emission_rates(wh: Warehouse, min_population: float = 1e6) -> DataFrame:
     """Emissions per person and income, for each year in which a populous country reports any emissions."""
     readings = wh.measures(
-        "agrifood_kt_co2eq", "farm_gate_kt_co2eq", "population", "gdp_cap_ppp", required=["any_emissions"]
+        "agrifood_t_per_cap", "farm_gate_t_per_cap", "population_m", "gdp_cap_ppp", required=["any_emissions"]
     )
-    rates = named(
-        agrifood_t_per_cap=per_head("agrifood_kt_co2eq"),
-        farm_gate_t_per_cap=per_head("farm_gate_kt_co2eq"),
-        population_m=millions("population"),
-    )
-    populous = readings.where(F.col("population") > min_population)
-    return of_countries(wh, populous.select("area_code", "year", *rates, "gdp_cap_ppp"))
+    return of_countries(wh, readings.where(F.col("population_m") > min_population / 1e6).drop("any_emissions"))
 
 
 @warehouse_query

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from granary.functions.numeric import thousands
 from granary.functions.text import first_match, recode
 from granary.operators.comparisons import composite_score
 from granary.operators.latest import latest_values
@@ -15,8 +14,6 @@ from granary.operators.quantiles import quantiles
 from granary.operators.sets import with_all_labels
 from granary.operators.windows import share_of_group
 from granary.warehouse import Warehouse, warehouse_query
-from granary.warehouse.measures import MEASURES
-from granary.warehouse.ratios import per_head
 from granary.workspace import materialize
 
 # The scorecard's indicators: 1 where more is better, -1 where less is.
@@ -56,13 +53,6 @@ FLAG_GROUPS = {
 OTHER_FLAGS = "Other / unspecified"
 
 
-def _readings(wh: Warehouse, indicators: Sequence[str], *inputs: str) -> DataFrame:
-    """An area-year panel of those indicators that are stored, the cereal yield in tonnes and further ``inputs``."""
-    stored = [name for name in indicators if name in MEASURES]
-    readings = wh.measures(*stored, "cereal_yield_kg_ha", *inputs)
-    return readings.withColumn("cereal_yield_t_ha", thousands("cereal_yield_kg_ha"))
-
-
 def _latest_standing(wh: Warehouse, readings: DataFrame, indicators: Sequence[str]) -> DataFrame:
     """Every indicator at its own last year, for countries whose undernourishment has ever been measured."""
     latest = latest_values(readings, ["area_code"], indicators).dropna(subset=["pou_pct"])
@@ -74,9 +64,9 @@ def scored_countries(wh: Warehouse, min_indicators: int = 6) -> DataFrame:
     # The rate belongs to the last year with emissions and some population fact, even if it is undefined there.
     # A struct keeps such a year from being skipped as missing.
     has_inputs = F.isnotnull("agrifood_kt_co2eq") & F.isnotnull("any_population")
-    rate = F.when(has_inputs, F.struct(per_head("agrifood_kt_co2eq").alias("rate")))
+    rate = F.when(has_inputs, F.struct(F.col("agrifood_t_per_cap").alias("rate")))
     indicators = list(SCORECARD_SIGNS)
-    readings = _readings(wh, indicators, "agrifood_kt_co2eq", "population", "any_population")
+    readings = wh.measures(*indicators, "agrifood_kt_co2eq", "any_population")
     standing = _latest_standing(wh, readings.withColumn("agrifood_t_per_cap", rate), indicators)
     unwrapped = standing.withColumn("agrifood_t_per_cap", F.col("agrifood_t_per_cap.rate"))
     return composite_score(materialize(unwrapped), SCORECARD_SIGNS, at_least=min_indicators)
@@ -103,7 +93,7 @@ def data_provenance(wh: Warehouse) -> DataFrame:
 def country_groups(wh: Warehouse) -> DataFrame:
     """Median latest indicators of least developed, small island and land-locked countries, and of the rest."""
     group = first_match({name: F.col(mark) == 1 for name, mark in COUNTRY_GROUPS.items()}, OTHER_COUNTRIES)
-    standing = _latest_standing(wh, _readings(wh, GROUP_INDICATORS), GROUP_INDICATORS).withColumn("grp", group)
+    standing = _latest_standing(wh, wh.measures(*GROUP_INDICATORS), GROUP_INDICATORS).withColumn("grp", group)
     cells = standing.unpivot("grp", list(GROUP_INDICATORS), "indicator", "value")
     middles = quantiles(cells, ["grp", "indicator"], "value", {"median": 0.5})
     # Every country here has an undernourishment rate, so the largest count is the size of the group.

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.aggregates import trough_period
-from granary.functions.numeric import millions
 from granary.operators.latest import last_year, latest_period, latest_rows
 from granary.operators.quantiles import medians
 from granary.operators.reshape import compare_periods
@@ -17,10 +16,6 @@ from granary.warehouse.measures import HEALTHY_DIET
 from granary.workspace import materialize
 
 
-def _population_in_millions(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("population_m", millions("population")).drop("population")
-
-
 @warehouse_query
 def undernourishment(wh: Warehouse) -> DataFrame:
     """Each region's prevalence of undernourishment by year, with the year in which it was lowest."""
@@ -54,8 +49,8 @@ def gender_gap(wh: Warehouse) -> DataFrame:
 @warehouse_query
 def income_and_hunger(wh: Warehouse) -> DataFrame:
     """Each country's last year with both an income per head and an undernourishment rate."""
-    readings = wh.measures("population", required=["gdp_cap_ppp", "pou_pct"])
-    return _population_in_millions(of_countries(wh, latest_rows(readings, ["area_code"])))
+    readings = wh.measures("population_m", required=["gdp_cap_ppp", "pou_pct"])
+    return of_countries(wh, latest_rows(readings, ["area_code"]))
 
 
 @warehouse_query
@@ -75,8 +70,8 @@ def obesity_trends(wh: Warehouse) -> DataFrame:
 @warehouse_query
 def import_dependency(wh: Warehouse) -> DataFrame:
     """Each country's last cereal import dependency, negative for net exporters, beside its continent's median."""
-    readings = wh.measures("food_import_share_pct", "population", required=["cereal_import_dep_pct"])
-    countries = materialize(_population_in_millions(of_countries(wh, latest_rows(readings, ["area_code"]))))
+    readings = wh.measures("food_import_share_pct", "population_m", required=["cereal_import_dep_pct"])
+    countries = materialize(of_countries(wh, latest_rows(readings, ["area_code"])))
     typical = medians(countries, ["region"], "cereal_import_dep_pct", "region_median_pct")
     return countries.join(typical, "region").select(*countries.columns, "region_median_pct")
 

@@ -4,26 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from granary.functions import named
 from granary.functions.aggregates import first_present, last_present
-from granary.functions.numeric import growth_pct, millions, percent, ratio, thousands
+from granary.functions.numeric import growth_pct, millions, ratio, thousands
 from granary.operators.latest import last_year, latest_period, latest_rows
 from granary.operators.windows import Series
 from granary.questions.frames import of_countries, of_regions
 from granary.warehouse import Warehouse, warehouse_query
-from granary.warehouse.ratios import irrigated_share
 
 # The first of these years is compared with the last one that has data.
-LAND_SURVEY_YEARS = (1990, 2000, 2010, 2020, 2022, 2023)
+LAND_BENCHMARK_YEARS = (1990, 2000, 2010, 2020, 2022, 2023)
 
 
-def _against_cereal_yield(wh: Warehouse, rows: DataFrame, factor: Column, min_area_ha: float) -> DataFrame:
-    growers = of_countries(wh, rows.where(F.col("cereal_area_ha") >= min_area_ha))
-    harvest = named(cereal_yield_t_ha=thousands("cereal_yield_kg_ha"), area_harvested_ha=F.col("cereal_area_ha"))
-    return growers.select("area_code", "area", "region", "year", factor, *harvest)
+def _against_cereal_yield(wh: Warehouse, rows: DataFrame, factor: str, min_area_ha: float) -> DataFrame:
+    growers = rows.where(F.col("cereal_area_ha") >= min_area_ha)
+    columns = ("area_code", "year", factor, "cereal_yield_t_ha", "cereal_area_ha AS area_harvested_ha")
+    return of_countries(wh, growers.selectExpr(*columns))
 
 
 @warehouse_query
@@ -37,13 +35,13 @@ def nitrogen_by_region(wh: Warehouse) -> DataFrame:
 @warehouse_query
 def nitrogen_and_yield(wh: Warehouse, min_area_ha: float = 50_000) -> DataFrame:
     """Nitrogen per hectare beside cereal yield, per country, in the last year for which any area reports nitrogen."""
-    readings = wh.measures("n_kg_per_ha", "cereal_yield_kg_ha", "cereal_area_ha").where("n_kg_per_ha > 0")
+    readings = wh.measures("n_kg_per_ha", "cereal_yield_t_ha", "cereal_area_ha").where("n_kg_per_ha > 0")
     latest = latest_period(readings, wh.measures("n_kg_per_ha"))
-    return _against_cereal_yield(wh, latest, F.col("n_kg_per_ha"), min_area_ha)
+    return _against_cereal_yield(wh, latest, "n_kg_per_ha", min_area_ha)
 
 
 @warehouse_query
-def land_use_change(wh: Warehouse, years: Sequence[int] = LAND_SURVEY_YEARS) -> DataFrame:
+def land_use_change(wh: Warehouse, years: Sequence[int] = LAND_BENCHMARK_YEARS) -> DataFrame:
     """Cropland, forest and pasture of each region at both ends of the period; a lone value serves as both."""
     uses = {"crop": "cropland_kha", "for": "forest_kha", "past": "pastures_kha"}
     land = of_regions(wh, wh.measures("any_land", *uses.values())).where(F.col("year").isin(*years))
@@ -69,20 +67,14 @@ def land_use_change(wh: Warehouse, years: Sequence[int] = LAND_SURVEY_YEARS) ->
 @warehouse_query
 def irrigation_and_yield(wh: Warehouse, min_area_ha: float = 50_000) -> DataFrame:
     """The irrigated share of cropland beside cereal yield, in each country's last year with irrigation data."""
-    readings = wh.measures(
-        "perm_crops_kha", "cereal_yield_kg_ha", "cereal_area_ha", required=["irrigated_equipped_kha", "arable_kha"]
-    )
+    reported = ["irrigated_equipped_kha", "arable_kha"]
+    readings = wh.measures("irrigation_share_pct", "cereal_yield_t_ha", "cereal_area_ha", required=reported)
     latest = latest_rows(readings, ["area_code"]).where("arable_kha > 0")
-    return _against_cereal_yield(wh, latest, irrigated_share(100).alias("irrigation_share_pct"), min_area_ha)
+    return _against_cereal_yield(wh, latest, "irrigation_share_pct", min_area_ha)
 
 
 @warehouse_query
 def organic_farming(wh: Warehouse) -> DataFrame:
     """Organically farmed land in each region by year, as a share of farmland and a multiple of its first reading."""
-    land = of_regions(wh, wh.measures("agri_land_kha", required=["organic_agri_kha"]))
-    return land.withColumns(
-        {
-            "organic_share_pct": percent("organic_agri_kha", "agri_land_kha"),
-            "organic_multiple": ratio("organic_agri_kha", Series("area_code").first("organic_agri_kha")),
-        }
-    )
+    land = of_regions(wh, wh.measures("agri_land_kha", "organic_share_pct", required=["organic_agri_kha"]))
+    return land.withColumn("organic_multiple", ratio("organic_agri_kha", Series("area_code").first("organic_agri_kha")))

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions import named
-from granary.functions.numeric import growth_pct, millions, percent
+from granary.functions.numeric import growth_pct, millions
 from granary.operators.quantiles import quantiles
 from granary.operators.reshape import compare_periods
 from granary.questions.frames import of_countries, of_regions
 from granary.warehouse import Warehouse, codes, warehouse_query
-from granary.warehouse.ratios import per_head
 from granary.warehouse.views import dollar_prices
 from granary.workspace import materialize
 
@@ -21,23 +20,17 @@ PRICED_STAPLES = (*codes.STAPLE_CEREALS, codes.POTATOES, codes.SOYA_BEANS, codes
 @warehouse_query
 def cereal_per_head(wh: Warehouse) -> DataFrame:
     """Each region's cereal output per person by year."""
-    readings = wh.measures("cereal_production_t", "population", required=["any_cereal", "any_population"])
-    figures = named(
-        kg_per_capita=per_head("cereal_production_t"),
-        production_mt=millions("cereal_production_t"),
-        population_m=millions("population"),
-    )
-    return of_regions(wh, readings.select("area_code", "year", *figures))
+    reported = ["any_cereal", "any_population"]
+    readings = wh.measures("cereal_kg_per_cap", "cereal_production_mt", "population_m", required=reported)
+    names = {"cereal_kg_per_cap": "kg_per_capita", "cereal_production_mt": "production_mt"}
+    return of_regions(wh, readings.drop(*reported).withColumnsRenamed(names))
 
 
 @warehouse_query
 def urbanisation_and_land(wh: Warehouse) -> DataFrame:
     """Each region's urban share of people and hectares of farmland per person by year."""
-    readings = wh.measures("population", "agri_land_kha", required=["urban_population"])
-    figures = named(
-        urban_share_pct=percent("urban_population", "population"), agri_ha_per_capita=per_head("agri_land_kha")
-    )
-    return of_regions(wh, readings.select("area_code", "year", *figures))
+    readings = wh.measures("urban_share_pct", "agri_ha_per_cap", required=["urban_population"])
+    return of_regions(wh, readings.drop("urban_population").withColumnRenamed("agri_ha_per_cap", "agri_ha_per_capita"))
 
 
 @warehouse_query

@@ -58,9 +58,10 @@ def find_violations(drafts: DataFrame, allowlist: DataFrame) -> DataFrame:
     Records are judged where they lie, and only the ids of offending ones are shuffled, so a huge payload is no harder
     than many small ones. A payload without any meta record is ``not_public`` with a count of 0.
     """
+    is_checked = F.isnotnull("allowed_fields") | (F.col("block") == META_BLOCK)
     offences = (
         drafts.join(allowlist.withColumn("listed", F.lit(True)), "block", "left")
-        .withColumn("readable", is_json_object("record_json"))
+        .withColumn("readable", F.when(is_checked, is_json_object("record_json")))
         .select("payload_id", "block", F.inline(_record_violations()), "record_id")
     )
     unclassified = (

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions import named
-from granary.functions.numeric import clip, millions, percent, thousands
+from granary.functions.numeric import clip
 from granary.operators.reshape import pack_columns
 from granary.operators.sets import with_all_labels
 from granary.serving.tables import served_areas
@@ -16,8 +17,6 @@ from granary.sources.editions import job_output
 from granary.sources.exports import write_json
 from granary.sources.tables import write_table
 from granary.warehouse import Warehouse, codes, warehouse_query
-from granary.warehouse.measures import LAND, MEASURES
-from granary.warehouse.ratios import irrigated_share, per_head
 from granary.workspace import materialize
 
 
@@ -68,6 +67,9 @@ INDICATORS = {
     "agrifood_share_pct": Indicator("Food system's part of all emissions", "%", "climate"),
 }
 
+# Irrigated pasture can push this share of cropland beyond 100, which would only distort a chart's scale.
+CAPS = {"irrigation_share_pct": 100}
+
 CHART_INDICATORS = (
     "cereal_production_mt",
     "cereal_yield_t_ha",
@@ -77,52 +79,16 @@ CHART_INDICATORS = (
     "agrifood_t_per_cap",
 )
 
-# The measures from which indicators are derived.
-_INPUTS = (
-    "cereal_production_t",
-    "cereal_yield_kg_ha",
-    "cereal_area_ha",
-    "meat_production_t",
-    "milk_production_t",
-    "population",
-    "urban_population",
-    "agrifood_kt_co2eq",
-    "farm_gate_kt_co2eq",
-    "all_sectors_kt_co2eq",
-    *LAND,
-)
-
 
-def build_indicator_panel(wh: Warehouse) -> DataFrame:
-    """All indicators of each served area in every year for which it has a population fact."""
-    derived = {
-        "cereal_production_mt": millions("cereal_production_t"),
-        "cereal_yield_t_ha": thousands("cereal_yield_kg_ha"),
-        "cereal_area_mha": millions("cereal_area_ha"),
-        "cereal_kg_per_cap": per_head("cereal_production_t"),
-        "meat_production_mt": millions("meat_production_t"),
-        "milk_production_mt": millions("milk_production_t"),
-        "population_m": millions("population"),
-        "urban_share_pct": percent("urban_population", "population"),
-        "cropland_share_pct": percent("cropland_kha", "land_area_kha"),
-        "forest_share_pct": percent("forest_kha", "land_area_kha"),
-        "pasture_share_pct": percent("pastures_kha", "land_area_kha"),
-        "irrigation_share_pct": clip(irrigated_share(100), high=100),
-        "organic_share_pct": percent("organic_agri_kha", "agri_land_kha"),
-        "agri_ha_per_cap": per_head("agri_land_kha"),
-        "agrifood_mt_co2eq": thousands("agrifood_kt_co2eq"),
-        "agrifood_t_per_cap": per_head("agrifood_kt_co2eq"),
-        "farm_gate_mt_co2eq": thousands("farm_gate_kt_co2eq"),
-        "agrifood_share_pct": percent("agrifood_kt_co2eq", "all_sectors_kt_co2eq"),
-    }
-    stored = [name for name in INDICATORS if name in MEASURES]
-    return (
-        wh.measures(*stored, *_INPUTS, required=["any_population"])
+def build_indicator_panel(wh: Warehouse, indicators: Iterable[str] = INDICATORS) -> DataFrame:
+    """The indicators of each served area in every year for which it has a population fact."""
+    panel = (
+        wh.measures(*indicators, required=["any_population"])
+        .drop("any_population")
         .where(F.col("year").between(codes.FIRST_YEAR, codes.LAST_YEAR))
         .join(served_areas(wh), "area_code", "left_semi")
-        .withColumns(derived)
-        .select("area_code", "year", *INDICATORS)
     )
+    return panel.withColumns({name: clip(name, high=cap) for name, cap in CAPS.items() if name in panel.columns})
 
 
 def indicator_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -166,7 +132,7 @@ def indicator_coverage(wh: Warehouse) -> DataFrame:
 
 def packed_indicator_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One record per area with its headline indicators as arrays by year; also written as rounded JSON for charts."""
-    panel = build_indicator_panel(Warehouse.open(spark, data_dir))
+    panel = build_indicator_panel(Warehouse.open(spark, data_dir), CHART_INDICATORS)
     packed = materialize(pack_columns(panel, ["area_code"], CHART_INDICATORS))
     with job_output(spark, out_dir, "series") as folder:
         write_json(packed, f"{folder}/indicator_series", decimals=3)

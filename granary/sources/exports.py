@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StructType
 
-from granary.functions.numeric import finite
+from granary.functions.numeric import finite, round_half_even
 
 # Standard CSV: a header, doubled quotes, and spaces that belong to the value.
 _CSV_DIALECT = {
@@ -46,7 +46,7 @@ def write_json(df: DataFrame, path: str, decimals: int | None = None) -> None:
 
 def _json_safe(value: Column, data_type: DataType, decimals: int | None) -> Column:
     if isinstance(data_type, DoubleType):
-        return finite(value) if decimals is None else F.bround(finite(value), decimals)
+        return finite(value) if decimals is None else finite(round_half_even(value, decimals))
     if isinstance(data_type, ArrayType):
         return F.transform(value, lambda element: _json_safe(element, data_type.elementType, decimals))
     if isinstance(data_type, MapType):

@@ -28,6 +28,8 @@ RECORD_FIELDS = {
 }
 
 FACT_KEY = ["domain", "area_code", "item_code", "element_code", "year"]
+# The key as stored facts are sorted by it. A job that groups or joins in this order needs no further sort to write.
+FACT_ORDER = ["domain", "item_code", "element_code", "area_code", "year"]
 FACT_COLUMNS = [*FACT_KEY, "year_label", "value", "flag", "note"]
 
 _FACT_SCHEMA = (
@@ -38,6 +40,10 @@ _FACT_SCHEMA = (
 SCHEMAS = {
     "observation": _FACT_SCHEMA,
     "fact_log": f"{_FACT_SCHEMA}, row_id bigint, displaces bigint",
+    "revision_alerts": (
+        "row_id bigint, domain string, area_code bigint, item_code string, element_code int, year int, "
+        "old_value double, new_value double, change_pct double, batch_id bigint"
+    ),
     "dim_area": (
         "area_code bigint, m49_code string, area string, is_aggregate int, iso3 string, region string, "
         "subregion string, intermediate_region string, is_ldc int, is_lldc int, is_sids int"
@@ -118,5 +124,4 @@ def write_facts(facts: DataFrame, folder: str) -> DataFrame:
     Rows stay in the task that produced them, so the largest domain is written by all tasks and not by one. Within a
     file they are ordered by series, which lets row-group statistics skip the items that a query does not ask for.
     """
-    ordered = facts.sortWithinPartitions("domain", "item_code", "element_code", "area_code", "year")
-    return write_table(ordered, folder, "observation", partition_by="domain")
+    return write_table(facts.sortWithinPartitions(*FACT_ORDER), folder, "observation", partition_by="domain")

@@ -12,6 +12,7 @@ from granary.operators.sets import first_per_key
 from granary.sources import filesystem
 from granary.sources.editions import latest_edition, new_edition
 from granary.sources.tables import SCHEMAS, read_table, table_path
+from granary.workspace import task_count
 
 DEFAULT_BATCHES = 3
 
@@ -33,8 +34,10 @@ def _dealt_out(table: DataFrame, inbox: str, batches: int) -> str:
     spark = table.sparkSession
     edition = latest_edition(spark, inbox)
     if edition is None:
+        rows_per_batch = math.ceil(table.count() / batches)
+        rows_per_file = math.ceil(rows_per_batch / task_count(spark, rows_per_batch))
         with new_edition(spark, inbox) as edition:
-            table.repartition(max(batches, table.rdd.getNumPartitions()), table.columns[0]).write.parquet(f"{edition}/files")
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{edition}/files")
     return f"{edition}/files"
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.ingest.normalize import first_facts, judge_records
+from granary.ingest.releases import Footprint
 from granary.sources import filesystem
 from granary.sources.tables import FACT_COLUMNS, FACT_KEY, read_table, table_path
 from granary.streaming.arrivals import DEFAULT_BATCHES, catch_up, stream_table
@@ -29,14 +30,8 @@ def merge_batch(judged: DataFrame, folder: str) -> None:
     ``displaces``. So a batch that comes again, even after only part of it was written, appends just what is lacking.
     """
     arrived = materialize(first_facts(judged, ["row_id"]))
-    # A delivery arrives roughly by domain and area, so these bounds let the scan skip most of the stored facts.
-    domains, low, high = arrived.agg(F.collect_set("domain"), F.min("area_code"), F.max("area_code")).first()
-    stored = (
-        read_table(judged.sparkSession, folder, "fact_log")
-        .where(F.col("domain").isin(domains) & F.col("area_code").between(low, high))
-        .groupBy(*FACT_KEY)
-        .agg(F.min("row_id").alias("displaces"))
-    )
+    log = Footprint(arrived).inside(read_table(judged.sparkSession, folder, "fact_log"))
+    stored = log.groupBy(*FACT_KEY).agg(F.min("row_id").alias("displaces"))
     changes = arrived.join(stored, FACT_KEY, "left").where("displaces IS NULL OR row_id < displaces")
     changes.write.parquet(table_path(folder, "fact_log"), mode="append", partitionBy="domain")
 

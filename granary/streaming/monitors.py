@@ -9,14 +9,11 @@ from granary.functions import named
 from granary.functions.numeric import revision_pct
 from granary.ingest.manifest import current_download, inspect_downloads, with_pin_status
 from granary.ingest.normalize import judge_records, outcome_counts, usable
+from granary.ingest.releases import Footprint
+from granary.sources import filesystem
 from granary.sources.tables import FACT_KEY, read_table, table_path
 from granary.streaming.arrivals import DEFAULT_BATCHES, catch_up, maintain_aggregate, stream_table
-from granary.workspace import new_folder
-
-
-def _judged_stream(spark: SparkSession, data_dir: str, folder: str, batches: int) -> DataFrame:
-    records = stream_table(spark, data_dir, "staged_rows", folder, batches)
-    return judge_records(records, read_table(spark, data_dir, "domain_specs"))
+from granary.workspace import materialize, new_folder
 
 
 def stream_landing_zone(
@@ -50,25 +47,43 @@ def stream_hourly_load_counters(
     folder = out_dir or new_folder(spark, "hourly-counters")
     # date_trunc would pass through the session's time zone, in which some hours do not exist.
     hour_start = F.expr("timestampadd(HOUR, hour(sent_at), cast(date(sent_at) AS timestamp_ntz)) AS hour_start")
-    counts = _judged_stream(spark, data_dir, folder, batches).groupBy("domain", hour_start).agg(*outcome_counts(F.lit(1)))
+    records = stream_table(spark, data_dir, "staged_rows", folder, batches)
+    judged = judge_records(records, read_table(spark, data_dir, "domain_specs"))
+    counts = judged.groupBy("domain", hour_start).agg(*outcome_counts(F.lit(1)))
     return maintain_aggregate(counts, ["domain", "hour_start"], folder, "hourly_counters")
 
 
+def append_alerts(judged: DataFrame, stored: DataFrame, folder: str, batch_id: int) -> None:
+    """Append an alert for each usable record that differs from its stored fact by more than a tenth.
+
+    Alerts that an interrupted attempt at the same batch has already written are left out, so each appears once.
+    """
+    arrived = materialize(usable(judged).selectExpr("row_id", *FACT_KEY, "value AS new_value"))
+    known = Footprint(arrived).inside(stored).selectExpr(*FACT_KEY, "value AS old_value")
+    written = read_table(judged.sparkSession, folder, "revision_alerts").where(F.col("batch_id") == batch_id)
+    alerts = (
+        arrived.join(known, FACT_KEY)
+        .where("10 * abs(new_value - old_value) > abs(old_value)")
+        .join(written, "row_id", "left_anti")
+        .withColumns({"change_pct": revision_pct("old_value", "new_value"), "batch_id": F.lit(batch_id)})
+    )
+    alerts.write.parquet(table_path(folder, "revision_alerts"), mode="append", partitionBy="batch_id")
+
+
 def stream_revision_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Append an alert for every arriving record that would change a stored fact by more than a tenth; return them all.
+    """Raise an alert for every arriving record that would change a stored fact by more than a tenth; return them all.
 
-    The join with the stored facts keeps no state, and Spark's file sink commits each batch exactly once.
+    A plain stream-static join would shuffle the whole warehouse for every micro-batch. Here each batch meets only the
+    stored facts of its own domains and areas.
     """
     folder = out_dir or new_folder(spark, "revision-alerts")
-    arriving = usable(_judged_stream(spark, data_dir, folder, batches)).selectExpr("row_id", *FACT_KEY, "value AS new_value")
-    stored = read_table(spark, data_dir, "observation").selectExpr(*FACT_KEY, "value AS old_value")
-    alerts = (
-        arriving.join(stored, FACT_KEY)
-        .where("10 * abs(new_value - old_value) > abs(old_value)")
-        .select("row_id", *FACT_KEY, "old_value", "new_value", revision_pct("old_value", "new_value").alias("change_pct"))
-    )
-    path = table_path(folder, "revision_alerts")
-    catch_up(alerts.writeStream.format("parquet").option("path", path), folder)
-    return spark.read.schema(alerts.schema).parquet(path)
+    filesystem.make_folder(spark, table_path(folder, "revision_alerts"))
+    specs, stored = read_table(spark, data_dir, "domain_specs"), read_table(spark, data_dir, "observation")
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        append_alerts(judge_records(batch, specs), stored, folder, batch_id)
+
+    catch_up(stream_table(spark, data_dir, "staged_rows", folder, batches).writeStream.foreachBatch(alert), folder)
+    return read_table(spark, folder, "revision_alerts").drop("batch_id")

@@ -1,7 +1,8 @@
-"""Named measures: which facts feed each column of an area-by-year panel."""
+"""Named measures: which facts feed each column of an area-by-year panel, and which columns derive from those."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -169,3 +170,46 @@ MEASURES = {
     **HEALTHY_DIET,
     **SUBJECTS,
 }
+
+# Unreported permanent crops count as none.
+_IRRIGABLE_KHA = "arable_kha + coalesce(perm_crops_kha, 0)"
+
+# Derived measures, as SQL over the stored ones of the same area and year. A missing input or zero divisor gives null.
+FORMULAS = {
+    "cereal_production_mt": "cereal_production_t / 1e6",
+    "cereal_area_mha": "cereal_area_ha / 1e6",
+    "cereal_yield_t_ha": "cereal_yield_kg_ha / 1000",
+    "cereal_kg_per_cap": "try_divide(1000 * cereal_production_t, population)",
+    "meat_production_mt": "meat_production_t / 1e6",
+    "milk_production_mt": "milk_production_t / 1e6",
+    "population_m": "population / 1e6",
+    "log_population": "ln(population)",
+    "log_gdp_cap": "ln(gdp_cap_ppp)",
+    "urban_share": "try_divide(urban_population, population)",
+    "urban_share_pct": "try_divide(100 * urban_population, population)",
+    "cropland_share": "try_divide(cropland_kha, land_area_kha)",
+    "cropland_share_pct": "try_divide(100 * cropland_kha, land_area_kha)",
+    "forest_share": "try_divide(forest_kha, land_area_kha)",
+    "forest_share_pct": "try_divide(100 * forest_kha, land_area_kha)",
+    "pasture_share_pct": "try_divide(100 * pastures_kha, land_area_kha)",
+    "irrigation_share": f"try_divide(irrigated_equipped_kha, {_IRRIGABLE_KHA})",
+    "irrigation_share_pct": f"try_divide(100 * irrigated_equipped_kha, {_IRRIGABLE_KHA})",
+    "organic_share_pct": "try_divide(100 * organic_agri_kha, agri_land_kha)",
+    "agri_ha_per_cap": "try_divide(1000 * agri_land_kha, population)",
+    "agrifood_mt_co2eq": "agrifood_kt_co2eq / 1000",
+    "farm_gate_mt_co2eq": "farm_gate_kt_co2eq / 1000",
+    "agrifood_t_per_cap": "try_divide(1000 * agrifood_kt_co2eq, population)",
+    "farm_gate_t_per_cap": "try_divide(1000 * farm_gate_kt_co2eq, population)",
+    "agrifood_share_pct": "try_divide(100 * agrifood_kt_co2eq, all_sectors_kt_co2eq)",
+}
+
+
+def stored_inputs(names: Iterable[str]) -> dict[str, Measure]:
+    """The stored measures that are needed for the named ones, stored or derived."""
+    inputs = {}
+    for name in names:
+        if name in FORMULAS:
+            inputs |= {word: MEASURES[word] for word in re.findall(r"\w+", FORMULAS[name]) if word in MEASURES}
+        else:
+            inputs[name] = MEASURES[name]
+    return inputs

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, Protocol
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from granary.operators.reshape import pivot_measures
 from granary.sources.tables import read_table
 from granary.warehouse.areas import is_country, is_region
-from granary.warehouse.measures import CROP, MEASURES, Measure, any_condition
+from granary.warehouse.measures import CROP, FORMULAS, Measure, any_condition, stored_inputs
 
 
 @dataclass(frozen=True)
@@ -57,19 +57,26 @@ class Warehouse:
     def measures(self, *names: str, required: Sequence[str] = ()) -> DataFrame:
         """One row per area and year, with a column for each of the ``required`` and the other named measures.
 
-        A row needs all required measures or, if none is, any of the others. However many domains the measures come
-        from, this is one filtered scan and one shuffle, not a join of subject views.
+        A row needs all required measures or, if none is, a fact behind any of the others. However many domains the
+        measures come from, this is one scan of just their facts and one shuffle, not a join of subject views.
         """
-        wanted = {name: MEASURES[name] for name in (*required, *names)}
-        facts = self.observation.where(any_condition(wanted.values()))
-        panel = pivot_measures(facts, ["area_code", "year"], {name: m.condition for name, m in wanted.items()})
-        scaled = panel.withColumns({name: F.col(name) * m.scale for name, m in wanted.items() if m.scale != 1})
-        return scaled.dropna(subset=list(required))
+        columns = dict.fromkeys((*required, *names))
+        stored = stored_inputs(columns)
+        return (
+            self._pivot(["area_code", "year"], stored)
+            .withColumns({name: F.expr(f"{name} * {m.scale}") for name, m in stored.items() if m.scale != 1})
+            .selectExpr("area_code", "year", *(f"{FORMULAS.get(name, name)} AS {name}" for name in columns))
+            .dropna(subset=list(required))
+        )
 
     def crops(self, *items: str) -> DataFrame:
         """Harvested area, yield and output side by side per area, item and year; of all items if none is named."""
-        facts = self.observation.where(any_condition(replace(measure, items=items) for measure in CROP.values()))
-        return pivot_measures(facts, ["area_code", "item_code", "year"], {name: m.condition for name, m in CROP.items()})
+        of_items = {name: replace(measure, items=items) for name, measure in CROP.items()}
+        return self._pivot(["area_code", "item_code", "year"], of_items)
+
+    def _pivot(self, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+        facts = self.observation.where(any_condition(measures.values()))
+        return pivot_measures(facts, keys, {name: measure.condition for name, measure in measures.items()})
 
 
 class WarehouseQuery(Protocol):

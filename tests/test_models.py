@@ -6,11 +6,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from granary.models import hunger_risk, outputs, yield_forecast
 from granary.models.estimators import Boosting, TrainingSet, fit_boosted_regressor
 from granary.models.features import RISK_FEATURES, YIELD_FEATURES, risk_features, yield_forecast_features
+from granary.models.forest_scoring import export_trees, mean_probability
 from granary.models.importance import shuffled_variants
 from granary.models.metrics import classification_metrics, roc_curves
 from granary.models.panel import build_feature_panel
@@ -197,6 +200,16 @@ def test_every_classifier_ranks_the_held_out_years_well(risks):
     assert risks.winner == max(risks.metrics, key=lambda model: risks.metrics[model]["roc_auc"])
 
 
+def test_batch_scoring_gives_the_same_probabilities_as_mllib(spark):
+    values = F.expr("array(sin(id), double(id % 2), double(id % 5))")
+    rows = spark.range(500).select(values.alias("x"), F.expr("int(sin(id) + cos(id * id) > id % 2) AS label"))
+    rows = rows.withColumn("features", array_to_vector(F.col("x")))
+    model = RandomForestClassifier(numTrees=7, maxDepth=6, minInstancesPerNode=10, seed=1).fit(rows)
+    batched = mean_probability(spark, export_trees(spark, model), 6, F.col("x"))
+    for row in model.transform(rows).select("probability", batched).collect():
+        assert row[1] == pytest.approx(row.probability[1], abs=1e-12)
+
+
 def test_a_forest_does_not_depend_on_how_its_input_is_split(spark, sample_dir, risks):
     wh = Warehouse.open(spark, sample_dir)
     refitted = hunger_risk.forest_hunger_risk.on(replace(wh, observation=wh.observation.repartition(5)))
