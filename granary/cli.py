@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from granary.ingest.pins import PinMismatchError
 from granary.plans.build import STAGES, Build
+from granary.plans.configuration import write_standard_configuration
 from granary.plans.report import answer_all_questions
 from granary.questions.catalogue import QUESTIONS
 from granary.session import local_session, start_session
@@ -19,6 +20,11 @@ from granary.warehouse.views import register_views
 log = logging.getLogger("granary")
 
 
+def _init(spark: SparkSession, args: argparse.Namespace) -> int:
+    log.info("Wrote: %s", ", ".join(write_standard_configuration(spark, args.data_dir)) or "nothing")
+    return 0
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     stages = [stage for stage in args.only or STAGES if not (args.skip_extract and stage == "extract")]
     build = Build(spark, args.data_dir, args.out_dir, args.accept_new_releases, args.landing, args.geography)
@@ -47,6 +53,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--local", type=int, metavar="CPUS", help="run on this machine, not on spark-submit's master")
     commands = parser.add_subparsers(required=True)
 
+    init = commands.add_parser("init", help="write the standard configuration tables that a data folder lacks")
+    init.add_argument("data_dir", help="folder of the input tables")
+    init.set_defaults(command=_init)
+
     build = commands.add_parser("build", help="build everything from landed archives, resuming an unfinished build")
     build.add_argument("data_dir", help="folder of the input tables")
     build.add_argument("out_dir", help="folder for all outputs")

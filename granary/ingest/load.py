@@ -8,16 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.functions import named
 from granary.ingest.dimensions import derive_areas, flag_dimension, item_and_element_dimensions
 from granary.ingest.manifest import DATA_MEMBER, LEGEND_MEMBER, audit_downloads
 from granary.ingest.normalize import complete_counters, first_facts, judge_records, load_log, outcome_counts
-from granary.ingest.unpack import current_archives
-from granary.sources.archives import read_members
+from granary.ingest.unpack import unpack_current
 from granary.sources.editions import job_output
 from granary.sources.landing import read_downloads, read_geography
 from granary.sources.tables import conform, read_table, write_facts, write_table
 from granary.warehouse import Warehouse
+from granary.warehouse.inventory import take_inventory
 from granary.warehouse.views import register_views
 from granary.workspace import in_parallel, new_folder
 
@@ -30,9 +29,8 @@ def write_warehouse(
     """Write facts, dimensions, specs, provenance and a load log into an empty data folder; return ``dim_domain``."""
     spark, started = downloads.sparkSession, time.monotonic()
     loaded = manifest.where("is_current").join(specs, "domain", "left_semi")
-    unpacked = read_members(current_archives(downloads, loaded), {"data": DATA_MEMBER, "legend": LEGEND_MEMBER})
-    # Archives are unpacked and parsed once. Each table below then reads only its own columns, split evenly over the
-    # cluster however uneven the archives were.
+    unpacked = unpack_current(downloads, loaded, {"data": DATA_MEMBER, "legend": LEGEND_MEMBER})
+    # Archives are unpacked and parsed once, and each table below then reads only its own columns.
     staged = write_table(judge_records(unpacked, specs).drop("sent"), new_folder(spark, "staging"), "judged")
     judged, legends = staged.where("member = 'data'"), staged.where("member = 'legend'")
 
@@ -62,24 +60,11 @@ def write_warehouse(
 
 def _domain_dimension(specs: DataFrame, archives: DataFrame, judged: DataFrame, facts: DataFrame) -> DataFrame:
     """Per domain, what came in and what was written. The latter is counted in the written files."""
-    written = (
-        facts.groupBy("domain", "area_code", "item_code")
-        .agg(*named(facts=F.count("*"), magnitude=F.sum(F.abs("value"))))
-        .groupBy("domain")
-        .agg(
-            *named(
-                rows_loaded=F.sum("facts"),
-                n_areas=F.count_distinct("area_code"),
-                n_items=F.count_distinct("item_code"),
-                abs_value_sum=F.sum("magnitude"),
-            )
-        )
-    )
     counts = (
         archives.groupBy("domain")
         .agg(F.count("*").alias("n_archives"))
         .join(judged.groupBy("domain").agg(*outcome_counts(F.lit(1))), "domain", "left")
-        .join(written, "domain", "left")
+        .join(take_inventory(facts).withColumnRenamed("n_facts", "rows_loaded"), "domain", "left")
         .fillna(0)
     )
     return conform(complete_counters(specs, counts), "dim_domain")

@@ -11,7 +11,7 @@ from granary.functions.text import first_match, is_json_object
 from granary.sources.archives import Member, tested_member_names
 from granary.sources.editions import job_output
 from granary.sources.exports import read_json, write_json
-from granary.sources.landing import read_downloads
+from granary.sources.landing import read_catalogue, read_downloads
 from granary.sources.tables import RECORD_FIELDS, read_table
 from granary.workspace import in_parallel, materialize
 
@@ -73,10 +73,11 @@ def release_dates(catalogue_docs: DataFrame) -> DataFrame:
     return datasets.groupBy(F.col("DatasetCode").alias("domain")).agg(F.max("DateUpdate").alias("catalogue_date_update"))
 
 
-def build_manifest(downloads: DataFrame, pins: DataFrame, catalogue_docs: DataFrame) -> DataFrame:
+def build_manifest(spark: SparkSession, data_dir: str, pins: DataFrame, landing_dir: str | None = None) -> DataFrame:
     """One row of ``MANIFEST_SCHEMA`` per download. Damage and mismatches are reported in it, not raised."""
-    verified = with_pin_status(audit_downloads(downloads), pins, F.col("file_status") == "sound")
-    return materialize(verified.join(release_dates(catalogue_docs), "domain", "left"))
+    audited = audit_downloads(read_downloads(spark, data_dir, landing_dir))
+    verified = with_pin_status(audited, pins, F.col("file_status") == "sound")
+    return materialize(verified.join(release_dates(read_catalogue(spark, data_dir, landing_dir)), "domain", "left"))
 
 
 def write_manifest(manifest: DataFrame, folder: str) -> None:
@@ -95,11 +96,7 @@ def archive_manifest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Hash and test every download, compare it with its reviewed pin, date it from the catalogue and write it all."""
-    manifest = build_manifest(
-        read_downloads(spark, data_dir, landing_dir),
-        read_table(spark, data_dir, "release_pins"),
-        read_table(spark, data_dir, "catalogue_docs"),
-    )
+    manifest = build_manifest(spark, data_dir, read_table(spark, data_dir, "release_pins"), landing_dir)
     with job_output(spark, out_dir, "manifest") as folder:
         write_manifest(manifest, folder)
     verdicts = ("file_status", "is_current", "pin_status", "catalogue_date_update")

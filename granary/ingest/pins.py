@@ -9,7 +9,6 @@ from granary.ingest.manifest import build_manifest
 from granary.operators.sets import upsert
 from granary.sources.editions import job_output, latest_edition
 from granary.sources.exports import JSON_DIALECT
-from granary.sources.landing import read_downloads
 from granary.sources.tables import read_table
 from granary.workspace import materialize
 
@@ -72,9 +71,7 @@ def upsert_release_pins(
 ) -> DataFrame:
     """Accept the releases in the landing zone and write the merged pins as a new edition under ``out_dir``."""
     pins = reviewed_pins(spark, data_dir, out_dir)
-    downloads = read_downloads(spark, data_dir, landing_dir)
-    manifest = build_manifest(downloads, pins, read_table(spark, data_dir, "catalogue_docs"))
-    merged = materialize(accept_releases(pins, manifest))
+    merged = materialize(accept_releases(pins, build_manifest(spark, data_dir, pins, landing_dir)))
     with job_output(spark, out_dir, "pins") as folder:
         write_pins(merged, folder)
     return merged.select("file_name", "action").join(read_pins(spark, folder), "file_name")

@@ -9,6 +9,7 @@ from granary.functions import named
 from granary.functions.numeric import revision_pct
 from granary.functions.text import first_match
 from granary.ingest.normalize import first_facts, judge_staged_rows
+from granary.operators.joins import broadcast_if_few
 from granary.operators.sets import union_all, upsert
 from granary.sources import filesystem
 from granary.sources.editions import complete_editions, new_edition
@@ -16,8 +17,6 @@ from granary.sources.tables import FACT_KEY, SCHEMAS, read_table, table_path, wr
 from granary.workspace import materialize, new_folder
 
 _REPORTER = ["domain", "area_code"]
-# Up to this many pairs of domain and area, some tens of megabytes, are broadcast; more are joined by a shuffle.
-MAX_BROADCAST_REPORTERS = 500_000
 
 
 class Footprint:
@@ -32,7 +31,7 @@ class Footprint:
         reporters = facts.select(*_REPORTER).distinct()
         summary = reporters.agg(F.count("*"), F.collect_set("domain"), F.min("area_code"), F.max("area_code"))
         n, self.domains, *self._area_range = summary.first()
-        self._reporters = F.broadcast(reporters) if n <= MAX_BROADCAST_REPORTERS else reporters
+        self._reporters = broadcast_if_few(reporters, n)
 
     def inside(self, stored: DataFrame) -> DataFrame:
         """The stored facts of the same domain and area as a new one. The bounds let the scan skip most others."""

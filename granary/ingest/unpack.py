@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from granary.ingest.manifest import DATA_MEMBER, audit_downloads
-from granary.sources.archives import read_members
+from granary.operators.joins import broadcast_if_few
+from granary.sources.archives import Member, read_members
 from granary.sources.editions import job_output
 from granary.sources.exports import write_json
 from granary.sources.landing import read_downloads
 from granary.sources.tables import write_table
 from granary.workspace import in_parallel
 
+# Zipped bytes. Unpacking multiplies them many times over, which Spark's own sizing of partitions cannot foresee.
+BYTES_PER_TASK = 32 << 20
+MIN_BYTES_TO_SPREAD = 1 << 20
+
 
-def current_archives(downloads: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The downloads that the manifest marks as current, spread over at least as many tasks as there are cores.
+def unpack_current(downloads: DataFrame, manifest: DataFrame, members: Mapping[str, Member]) -> DataFrame:
+    """The records of the downloads that the manifest marks as current, in partitions of similar size.
 
-    Unpacking multiplies their size many times over, which Spark's partition sizing by input bytes cannot foresee.
+    Records are shuffled only if some archive is more than one task's fair share of the work.
     """
-    tasks = max(downloads.rdd.getNumPartitions(), downloads.sparkSession.sparkContext.defaultParallelism)
-    return downloads.join(manifest.where("is_current"), "archive_id", "left_semi").repartition(tasks, "archive_id")
+    current = manifest.where("is_current")
+    n, size, largest = current.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
+    tasks = max(downloads.sparkSession.sparkContext.defaultParallelism, math.ceil(size / BYTES_PER_TASK))
+    archives = downloads.join(broadcast_if_few(current.select("archive_id"), n), "archive_id", "left_semi")
+    # Partitioned by the bare id, this shuffle could be merged with the join's and then be coalesced.
+    dealt = archives.repartition(tasks, F.xxhash64("archive_id"))
+    return read_members(dealt, members, spread_over=tasks if largest > max(size / tasks, MIN_BYTES_TO_SPREAD) else None)
 
 
 def unusable_downloads(manifest: DataFrame) -> DataFrame:
@@ -35,7 +49,7 @@ def unpack_archives(
     """Stage the records of every file's current download by domain, untrimmed; unusable downloads are only reported."""
     downloads = read_downloads(spark, data_dir, landing_dir)
     manifest = audit_downloads(downloads)
-    records = read_members(current_archives(downloads, manifest), {"data": DATA_MEMBER}).drop("member")
+    records = unpack_current(downloads, manifest, {"data": DATA_MEMBER}).drop("member")
     with job_output(spark, out_dir, "unpacked") as folder:
         staged, _ = in_parallel(
             spark,

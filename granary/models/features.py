@@ -63,14 +63,16 @@ def yield_history(panel: DataFrame, min_area_ha: float = 20_000) -> DataFrame:
     lags = {
         **{name: series.lag("target", rows) for rows, name in enumerate(YIELD_LAGS, start=1)},
         **{name: series.lag(source) for name, source in LAGGED_CONDITIONS.items()},
-        "yield_trend5": series.preceding_slope("target"),
+        "yield_trend5": series.rolling_slope("target", lag=1),
+        "next_trend5": series.rolling_slope("target"),
     }
+    for_next_year = ("next_trend5", *LAGGED_CONDITIONS.values())
     return (
         panel.where(F.col("cereal_area_ha") >= min_area_ha)
         .withColumnRenamed("cereal_yield_t_ha", "target")
         .withColumns(lags)
         .withColumn("yield_mean3", row_mean(YIELD_LAGS))
-        .select("area_code", "area", "region", "cereal_area_ha", "target", *LAGGED_CONDITIONS.values(), *YIELD_FEATURES)
+        .select("area_code", "area", "region", "cereal_area_ha", "target", *for_next_year, *YIELD_FEATURES)
     )
 
 
@@ -79,13 +81,15 @@ def yield_examples(history: DataFrame, first_test_year: int = 2019) -> DataFrame
     return history.dropna(subset=["target", *YIELD_LAGS]).select("*", time_split(first_test_year))
 
 
-def next_year_inputs(history: DataFrame) -> DataFrame:
+def next_year_inputs(history: DataFrame, refresh_trend: bool = False) -> DataFrame:
     """Features for the year after the last one, for the growers that have reported up to it.
 
-    Lags move on by one row. The five-year slope and the population keep their last values.
+    Lags move on by one row. The population keeps its last value, and so does the slope unless ``refresh_trend``.
     """
     newest = latest_period(latest_rows(history, ["area_code"]).dropna(subset=list(YIELD_LAGS[:2])))
     sources = {**dict(zip(YIELD_LAGS, ("target", *YIELD_LAGS))), **LAGGED_CONDITIONS}
+    if refresh_trend:
+        sources["yield_trend5"] = "next_trend5"
     moved = newest.withColumns({"year": F.col("year") + 1, **{name: F.col(source) for name, source in sources.items()}})
     return moved.withColumn("yield_mean3", row_mean(YIELD_LAGS)).withColumnRenamed("target", "last_yield_t_ha")
 

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from granary.operators.quantiles import column_medians
+from granary.functions import named
+from granary.functions.aggregates import share_where, varies
+from granary.operators.quantiles import medians
 
 
 @dataclass(frozen=True)
@@ -16,7 +18,7 @@ class Scale:
     """One feature's median, and the mean and population deviation that it has once gaps hold that median."""
 
     feature: str
-    median: float
+    median: float = 0.0
     mean: float = 0.0
     deviation: float = 0.0
 
@@ -37,15 +39,19 @@ def fit_scales(rows: DataFrame, features: Sequence[str]) -> list[Scale]:
     MLlib's ``Imputer`` does not interpolate its median, and its ``StandardScaler`` takes the sample deviation; either
     would move the optimum of a penalised model.
     """
-    medians = dict(column_medians(rows, [], features).collect())
-    unscaled = [Scale(feature, medians.get(feature, 0.0)) for feature in features]
-    moments = rows.selectExpr(
-        *(
-            f"array(coalesce(avg({value}), 0D), if(min({value}) < max({value}), stddev_pop({value}), 0D))"
-            for value in (scale.filled for scale in unscaled)
-        )
+    cells = rows.unpivot([], list(features), "feature", "value")
+    moments = cells.groupBy("feature").agg(
+        *named(known=share_where(F.isnotnull("value")), mean=F.avg("value"), variance=F.var_pop("value"), varies=varies("value"))
     )
-    return [Scale(scale.feature, scale.median, *pair) for scale, pair in zip(unscaled, moments.first())]
+    # Filling mixes the known values with copies of their median, so the mixture's moments need no second pass.
+    filled = moments.join(medians(cells, ["feature"], "value"), "feature").selectExpr(
+        "feature",
+        "median",
+        "mean + (1 - known) * (median - mean) AS mean",
+        "if(varies, sqrt(known * variance + known * (1 - known) * pow(median - mean, 2)), 0) AS deviation",
+    )
+    scales = {row.feature: Scale(*row) for row in filled.collect()}
+    return [scales.get(feature, Scale(feature)) for feature in features]
 
 
 def filled_array(scales: Sequence[Scale]) -> Column:

@@ -44,11 +44,6 @@ def medians(df: DataFrame, keys: Sequence[str], value: str, name: str = "median"
     return quantiles(df, keys, value, {name: 0.5}).drop("n")
 
 
-def column_medians(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The medians of several columns in one pass, as rows of the keys, ``feature`` and ``median``."""
-    return medians(df.unpivot(list(keys), list(columns), "feature", "_cell"), [*keys, "feature"], "_cell")
-
-
 def _value_band(value: str) -> Column:
     """A band number that never falls as the value rises. It needs no sample, so a recomputed task agrees with it."""
     magnitude = f"(log2(abs({value})) + {_EXPONENT_BIAS}) * {BANDS_PER_DOUBLING}"

@@ -51,9 +51,9 @@ class Series:
         trailing = self._ordered.rowsBetween(1 - rows, Window.currentRow)
         return F.when(F.count(value).over(trailing) >= at_least, F.avg(value).over(trailing))
 
-    def preceding_slope(self, value: ColumnOrName, rows: int = 5) -> Column:
-        """The least-squares slope per row over the ``rows`` rows before this one; null unless all are present."""
-        offsets = {back: (rows + 1) / 2 - back for back in range(1, rows + 1)}
+    def rolling_slope(self, value: ColumnOrName, rows: int = 5, lag: int = 0) -> Column:
+        """The least-squares slope per row over ``rows`` rows that end ``lag`` rows ago; null unless all are present."""
+        offsets = {lag + back: (rows - 1) / 2 - back for back in range(rows)}
         spread = sum(offset**2 for offset in offsets.values())
         return row_sum(self.lag(value, back) * offset for back, offset in offsets.items()) / spread
 

@@ -134,8 +134,7 @@ class Build:
 
     def _audit(self) -> tuple[DataFrame, DataFrame]:
         pins = reviewed_pins(self.spark, self.data_dir, self._root("pins"))
-        downloads = read_downloads(self.spark, self.data_dir, self.landing_dir)
-        return pins, build_manifest(downloads, pins, read_table(self.spark, self.data_dir, "catalogue_docs"))
+        return pins, build_manifest(self.spark, self.data_dir, pins, self.landing_dir)
 
     def _extract(self) -> Outcome:
         pins, manifest = self._audit()

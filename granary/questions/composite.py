@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from granary.functions import named
 from granary.functions.text import first_match, recode
 from granary.operators.comparisons import composite_score
 from granary.operators.latest import latest_values
 from granary.operators.quantiles import quantiles
+from granary.operators.reshape import labelled_rows
 from granary.operators.sets import with_all_labels
 from granary.operators.windows import share_of_group
 from granary.warehouse import Warehouse, warehouse_query
@@ -79,6 +81,14 @@ def country_scorecard(wh: Warehouse, min_indicators: int = 6) -> DataFrame:
     return scored.select("area_code", "area", "region", "score", "n_indicators", *SCORECARD_SIGNS)
 
 
+@warehouse_query
+def scorecard_breakdown(wh: Warehouse, min_indicators: int = 6) -> DataFrame:
+    """Why each country scores as it does: one row per indicator that counts for it, with its value and signed z."""
+    cells = {name: named(value=F.col(name), z=F.col(f"{name}_z")) for name in SCORECARD_SIGNS}
+    scored = scored_countries(wh, min_indicators)
+    return scored.select("area_code", "area", "score", labelled_rows("indicator", cells)).dropna(subset=["z"])
+
+
 @warehouse_query
 def data_provenance(wh: Warehouse) -> DataFrame:
     """How many of each domain's facts are official, estimated, imputed or taken from elsewhere."""

@@ -37,6 +37,7 @@ from granary.questions.figures import (
     totals,
     typical,
 )
+from granary.questions.food_security import regional_diet_affordability
 from granary.questions.frames import of_regions
 from granary.questions.production import GROWTH_COLUMNS, large_commodities, maize_growers
 from granary.warehouse import Warehouse, codes
@@ -179,7 +180,7 @@ def import_dependency(answer: DataFrame, _: Warehouse) -> Findings:
 
 
 def diet_affordability(answer: DataFrame, wh: Warehouse) -> Findings:
-    yield course(of_regions(wh, wh.measures(*HEALTHY_DIET)), REGION, list(HEALTHY_DIET), *ENDS)
+    yield course(regional_diet_affordability.on(wh), REGION, list(HEALTHY_DIET), *ENDS)
     yield extremes(answer, COUNTRY, "unaffordable_pct", highest=15)
 
 

@@ -79,5 +79,14 @@ def import_dependency(wh: Warehouse) -> DataFrame:
 @warehouse_query
 def diet_affordability(wh: Warehouse) -> DataFrame:
     """The cost of a healthy diet and who cannot afford it, in the last year with any diet fact about a country."""
-    diets = of_countries(wh, wh.measures("any_healthy_diet", *HEALTHY_DIET).drop("any_healthy_diet"))
-    return latest_period(diets).dropna(subset=["unaffordable_pct"])
+    return latest_period(of_countries(wh, _diets(wh))).dropna(subset=["unaffordable_pct"])
+
+
+@warehouse_query
+def regional_diet_affordability(wh: Warehouse) -> DataFrame:
+    """The cost of a healthy diet and who cannot afford it, in each region by year."""
+    return of_regions(wh, _diets(wh))
+
+
+def _diets(wh: Warehouse) -> DataFrame:
+    return wh.measures("any_healthy_diet", *HEALTHY_DIET).drop("any_healthy_diet")

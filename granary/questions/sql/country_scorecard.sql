@@ -1,24 +1,4 @@
-WITH cells AS (
-    SELECT area_code, indicator, value
-    FROM latest_country_indicators
-    UNPIVOT (value FOR indicator IN (
-        pou_pct, stunting_pct, cereal_import_dep_pct, unaffordable_pct, agrifood_t_per_cap, obesity_pct,
-        cereal_yield_t_ha, des_adequacy_pct
-    ))
-), moments AS (
-    SELECT indicator, avg(value) AS mean, stddev_samp(value) AS sd,
-           if(indicator IN ('cereal_yield_t_ha', 'des_adequacy_pct'), 1, -1) AS direction
-    FROM cells
-    GROUP BY indicator
-    HAVING count(DISTINCT value) > 1
-), scores AS (
-    SELECT area_code,
-           avg(greatest(-3, least(3, direction * (value - mean) / sd))) AS score,
-           count(*)::INTEGER AS n_indicators
-    FROM cells
-    JOIN moments USING (indicator)
-    GROUP BY ALL
-)
+WITH scores AS (SELECT area_code, avg(z) AS score, count(*)::INTEGER AS n_indicators FROM indicator_z_scores GROUP BY ALL)
 SELECT area_code, area, region, score, n_indicators, pou_pct, stunting_pct, cereal_import_dep_pct, unaffordable_pct,
        agrifood_t_per_cap, obesity_pct, cereal_yield_t_ha, des_adequacy_pct
 FROM latest_country_indicators

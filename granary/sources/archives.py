@@ -1,7 +1,7 @@
 """Zip archives held in a binary column: testing them, and reading their CSV members as rows.
 
 Spark has no zip reader, so this is the one part of loading that runs in Python tasks. A compressed member cannot be
-split; the unit of parallelism is the archive, and each member is streamed in blocks and never held unpacked.
+split, so one task inflates it; it does so in blocks, and never holds the member unpacked.
 """
 
 from __future__ import annotations
@@ -61,11 +61,14 @@ def _test_archive(content: bytes) -> list[str] | None:
         return None
 
 
-def read_members(archives: DataFrame, members: Mapping[str, Member]) -> DataFrame:
+def read_members(archives: DataFrame, members: Mapping[str, Member], spread_over: int | None = None) -> DataFrame:
     """The records of each sound archive's first member of every named kind, as text.
 
     A row has ``archive_id``, ``row_no`` (from 1, in file order), ``domain``, the kind as ``member``, and the columns of
     all kinds. Empty fields and columns that the member lacks are null.
+
+    ``spread_over`` deals the parsed blocks, still compressed and columnar, to that many tasks before they become rows.
+    Then all but a small part of the work on one huge archive is shared.
     """
     columns = list(dict.fromkeys(column for member in members.values() for column in member.fields.values()))
     names = ["archive_id", "row_no", "domain", "member", *columns]
@@ -81,7 +84,25 @@ def read_members(archives: DataFrame, members: Mapping[str, Member]) -> DataFram
                         yield pa.record_batch([*origin, *(fields.get(column, absent) for column in columns)], names)
 
     schema = ", ".join(f"{name} {'bigint' if name in ('archive_id', 'row_no') else 'string'}" for name in names)
-    return archives.select("archive_id", "domain", "content").mapInArrow(unpack, schema)
+    contents = archives.select("archive_id", "domain", "content")
+    if spread_over is None:
+        return contents.mapInArrow(unpack, schema)
+    parcels = contents.mapInArrow(lambda batches: _to_parcels(unpack(batches)), "parcel binary")
+    return parcels.repartition(spread_over, "parcel").mapInArrow(_from_parcels, schema)
+
+
+def _to_parcels(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks:
+        parcel = io.BytesIO()
+        with pa.ipc.new_stream(parcel, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_batch(block)
+        yield pa.record_batch({"parcel": [parcel.getvalue()]})
+
+
+def _from_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for parcel in batch["parcel"]:
+            yield from pa.ipc.open_stream(parcel.as_py())
 
 
 def _read_member(archive: zipfile.ZipFile, member: Member) -> Iterator[tuple[pa.Array, dict[str, pa.Array]]]:

@@ -1,4 +1,4 @@
-"""Inputs that arrive as plain files and not as tables: downloaded archives and the geography lookup."""
+"""Inputs that arrive as plain files and not as tables: archives, the catalogue and the geography lookup."""
 
 from __future__ import annotations
 
@@ -50,6 +50,14 @@ def read_downloads(spark: SparkSession, data_dir: str, landing_dir: str | None =
     )
 
 
+def read_catalogue(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """The ``body`` of each fetch of the publisher's catalogue: the table's, and any JSON files below ``landing_dir``."""
+    bodies = read_table(spark, data_dir, "catalogue_docs").select("body")
+    if landing_dir is None:
+        return bodies
+    return bodies.union(spark.read.text(landing_dir, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True))
+
+
 def read_geography(spark: SparkSession, data_dir: str, csv_file: str | None = None) -> DataFrame:
     """The ``geo_lookup`` table or, if given, one CSV file headed by its column names or by the ``M49_HEADERS``.
 

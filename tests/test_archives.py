@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from granary.ingest import unpack
 from granary.ingest.load import load_warehouse
 from granary.ingest.manifest import archive_manifest, read_manifest
 from granary.ingest.pins import PinMismatchError, require_reviewed, upsert_release_pins
@@ -119,7 +120,9 @@ def test_unusable_downloads_are_reported_and_stop_nothing(spark, landing_zone, t
     assert problems == {4: "corrupt", 5: "wrong_size", 6: "corrupt", 7: "missing", 9: "no_data_member"}
 
 
-def test_members_of_any_encoding_and_layout_are_read_whole(spark, tmp_path):
+@pytest.mark.parametrize("spread_from", [0, unpack.MIN_BYTES_TO_SPREAD])
+def test_members_of_any_encoding_and_layout_are_read_whole(spark, tmp_path, monkeypatch, spread_from):
+    monkeypatch.setattr(unpack, "MIN_BYTES_TO_SPREAD", spread_from)
     long_text = "x" * 3 * BLOCK_CHARACTERS
     # The CR of this note is the last character of the first block.
     straddling = "y" * (BLOCK_CHARACTERS - len('Area,Note\na,"\r')) + "\r\nz"

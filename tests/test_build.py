@@ -9,7 +9,9 @@ from granary.ingest.pins import PinMismatchError
 from granary.models.outputs import OUTPUT_SCHEMAS, read_model_output
 from granary.plans import build
 from granary.plans.build import STAGES, Build, full_build
-from granary.plans.training import read_scorecard, train_all_models
+from granary.plans.configuration import CLEARED_FIELDS, UNCHECKED_BLOCKS
+from granary.plans.training import read_scorecard, scorecard_metrics, train_all_models
+from granary.sources.landing import M49_HEADERS
 from granary.statements import statement
 from tests.comparison import connect
 from tests.inputs import DATA_MEMBER, csv_text, download, pin, read_rows, spec, write_tables, zipped
@@ -41,12 +43,16 @@ def test_a_stopped_build_resumes_and_publishes_everything(spark, sample_dir, tmp
     assert [row.n for row in outcomes.collect()][1:] == [facts, 27, 35, features, indicators]
     published = {path.name for path in edition(tmp_path / "dashboard").iterdir() if path.is_dir()}
     assert published == {entry["block"] for entry in read_rows(sample_dir, "publish_allowlist")}
+    for block in published.difference(UNCHECKED_BLOCKS):
+        assert list(json_records(edition(tmp_path / "dashboard") / block)[0]) == CLEARED_FIELDS[block].split()
 
     models = str(edition(tmp_path / "models"))
     written = {name: read_model_output(spark, models, name).toPandas() for name in OUTPUT_SCHEMAS}
     scores = {row.task: row for row in read_scorecard(spark, models).collect()}
     best = written["yield_predictions"].query(f"model == '{scores['yield_forecast'].best_model}'")
     assert scores["yield_forecast"].score == pytest.approx((best.prediction - best.target).abs().mean())
+    areas = scorecard_metrics(read_scorecard(spark, models)).where("metric = 'roc_auc'").collect()
+    assert len(areas) == 3 and scores["risk_classifier"].score == max(row.value for row in areas)
     assert scores["typology"].best_model == f"kmeans_{written['typology'].cluster.nunique()}"
 
 
@@ -98,3 +104,22 @@ def test_a_changed_release_is_loaded_only_once_it_is_accepted(spark, tmp_path, c
     assert main(["sql", warehouse, "SELECT area || ' grew ' || production_t FROM v_production"]) == 0
     printed = capsys.readouterr().out
     assert "q01" in printed and "World grew 2.0" in printed
+
+
+def test_a_build_can_start_from_plain_files_and_the_standard_configuration(spark, tiny_dir, tmp_path):
+    data_dir, landing = f"{tmp_path}/config", tmp_path / "landing"
+    landing.mkdir()
+    (landing / "qcl_1.zip").write_bytes(archive(1))
+    (landing / "catalogue.json").write_text('{"Datasets":\n{"Dataset": [{"DatasetCode": "QCL", "DateUpdate": "2026"}]}}')
+    (tmp_path / "m49.csv").write_text(csv_text([], list(M49_HEADERS)))
+
+    assert main(["init", data_dir]) == main(["init", data_dir]) == 0
+    files = ["--landing", str(landing), "--geography", f"{tmp_path}/m49.csv"]
+    assert main(["build", data_dir, f"{tmp_path}/out", *files, "--only", "extract", "load"]) == 0
+    (source,) = read_rows(edition(tmp_path / "out/warehouse"), "source_files")
+    assert (source["file_name"], source["catalogue_date_update"]) == ("qcl_1.zip", "2026")
+
+    def rules(folder):
+        return [{**row, "domain_name": "", "elements": sorted(row["elements"])} for row in read_rows(folder, "domain_specs")]
+
+    assert rules(data_dir) == rules(tiny_dir)

@@ -125,7 +125,8 @@ def test_the_yield_model_relies_on_the_yields_own_history(yields):
     assert importance[0].feature.startswith(("yield_lag", "yield_mean")) and importance[0].importance > 0.1
 
 
-def test_next_years_forecast_moves_the_lags_on_by_one_row(spark, sample_dir, panel, yields):
+@pytest.mark.parametrize("refresh_trend", [False, True])
+def test_next_years_forecast_moves_the_lags_on_by_one_row(spark, sample_dir, panel, yields, refresh_trend):
     growers = table(panel).query("cereal_area_ha >= 20000")
     lag = growers.groupby(level="area_code").cereal_yield_t_ha.shift
     rows = growers.assign(
@@ -133,7 +134,7 @@ def test_next_years_forecast_moves_the_lags_on_by_one_row(spark, sample_dir, pan
         yield_lag2=lag(1),
         yield_lag3=lag(2),
         yield_mean3=lambda moved: moved[["yield_lag1", "yield_lag2", "yield_lag3"]].mean(axis=1),
-        yield_trend5=sum(lag(back) * (3 - back) for back in range(1, 6)) / 10,
+        yield_trend5=sum(lag(back - refresh_trend) * (3 - back) for back in range(1, 6)) / 10,
         n_lag1=growers.n_kg_per_ha,
         temp_lag1=growers.temp_change_c,
         irrigation_lag1=growers.irrigation_share,
@@ -141,7 +142,7 @@ def test_next_years_forecast_moves_the_lags_on_by_one_row(spark, sample_dir, pan
     )
     rows = rows.groupby(level="area_code").tail(1).dropna(subset=["yield_lag2", "yield_lag3"])
     rows = rows[rows.year == rows.year.max()]
-    forecasts = table(yields.next_year())
+    forecasts = table(yields.next_year(refresh_trend))
     assert list(forecasts.area_code) == list(rows.area_code) and set(forecasts.model) == {"ridge"}
     expected = ridge_by_hand(table(yield_forecast_features(spark, sample_dir)), rows)
     assert forecasts.forecast_t_ha.to_numpy() == pytest.approx(expected)

@@ -87,7 +87,7 @@ def test_windows_count_rows_and_not_years(spark):
     over = Series("entity")
     assert column(series(spark, [1.0, 2.0, 3.0], [2000, 2001, 2005]), over.lag("x")) == [None, 1.0, 2.0]
     assert column(series(spark, [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]), over.rolling_mean("x")) == [None, None, 2, 2.5, 3, 4]
-    assert column(series(spark, [1.0, 3.0, 5.0, 7.0, 9.0, 100.0]), over.preceding_slope("x")) == [None] * 5 + [2]
+    assert column(series(spark, [1.0, 3.0, 5.0, 7.0, 9.0, 100.0]), over.rolling_slope("x", lag=1)) == [None] * 5 + [2]
     assert column(series(spark, [None, 1.0, None, 3.0]), over.carried("x")) == [None, 1, 1, 3]
     assert column(series(spark, [2.0, 4.0]), over.rebased("x", 2001)) == [50, 100]
     assert column(series(spark, [2.0, 4.0]), over.rebased("x", 1961)) == [None, None]
