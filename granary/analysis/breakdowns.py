@@ -37,8 +37,11 @@ def crop_growth_sources(wh: Warehouse, years: tuple[int, int] = (2000, 2024)) ->
 def poultry_crossover(wh: Warehouse) -> DataFrame:
     """The first year in which each area produced more poultry than pig meat, among the years that report both."""
     both = wh.measures(required=["poultry_meat_t", "pig_meat_t"])
-    crossover = first_crossover("poultry_meat_t", "pig_meat_t")
-    return both.groupBy("area_code").agg(*named(n_years=F.count("*"), first_year=F.min("year"), crossover_year=crossover))
+    return both.groupBy("area_code").agg(
+        F.count("*").alias("n_years"),
+        F.min("year").alias("first_year"),
+        first_crossover("poultry_meat_t", "pig_meat_t").alias("crossover_year"),
+    )
 
 
 @warehouse_query

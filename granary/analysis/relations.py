@@ -112,8 +112,8 @@ def fit_relations(points: DataFrame) -> DataFrame:
 def residual_outliers(points: DataFrame, k: int) -> DataFrame:
     """The ``k`` notable points furthest above and below each relation's line. All points take part in the fit."""
     # There is at most one line per entry of RELATIONS.
-    lines = F.broadcast(fit_relations(points))
-    residuals = points.where("notable").join(lines, "fit").withColumn("residual", F.col("line_y") - fitted_value("line_x"))
+    candidates = points.where("notable").join(F.broadcast(fit_relations(points)), "fit")
+    residuals = candidates.withColumn("residual", F.col("line_y") - fitted_value("line_x"))
     return both_ends(residuals, ["fit"], "residual", "area_code", k, sides=("high", "low"))
 
 

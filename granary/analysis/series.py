@@ -45,7 +45,7 @@ def series_summary(wh: Warehouse) -> DataFrame:
 
 @warehouse_query
 def series_smoothing(wh: Warehouse) -> DataFrame:
-    """Every fact with its predecessor, its five-row rolling mean and its index; no later fact affects an earlier one."""
+    """Every fact with its predecessor, rolling mean and index. No later fact affects an earlier one."""
     series = Series(*SERIES_KEY)
     history = named(
         previous_year=series.lag("year"),

@@ -64,7 +64,9 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--skip-extract", action="store_true", help="leave the manifest and the pins as they are")
     build.add_argument("--fresh", action="store_true", help="run finished stages again")
     build.add_argument("--accept-new-releases", action="store_true", help="pin archives that differ from their pins")
-    build.add_argument("--landing", metavar="DIR", help="read zip files from this folder, not the landed_archives table")
+    build.add_argument(
+        "--landing", metavar="DIR", help="read zip files from this folder, not the landed_archives table"
+    )
     build.add_argument("--geography", metavar="CSV", help="read this file, not the geo_lookup table")
     build.set_defaults(command=_build)
 

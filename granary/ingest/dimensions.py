@@ -7,7 +7,6 @@ therefore be taken straight from the usable records, without waiting for the shu
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +16,9 @@ from granary.ingest.normalize import judge_staged_rows, usable
 from granary.operators.sets import first_per_key, union_all
 from granary.sources.editions import job_output
 from granary.sources.landing import read_geography
-from granary.sources.tables import read_table, write_table
+from granary.sources.tables import read_table, write_table, write_tables
 from granary.warehouse.areas import has_aggregate_code
-from granary.workspace import in_parallel, materialize
+from granary.workspace import materialize
 
 GEOGRAPHY_COLUMNS = ("iso3", "region", "subregion", "intermediate_region")
 DEVELOPMENT_MARKS = ("ldc", "lldc", "sids")
@@ -44,6 +43,15 @@ def flag_dimension(legend: DataFrame, order: Sequence[str]) -> DataFrame:
     return first_per_key(flags, ["domain", "flag"], order).drop(*order)
 
 
+def _places() -> dict[str, Column]:
+    """The ``GEOGRAPHY_COLUMNS`` of an area that has been matched with the lookup."""
+    places = {column: blank_to_null(column) for column in GEOGRAPHY_COLUMNS}
+    for area_code, known in GEOGRAPHY_OVERRIDES.items():
+        for column, value in known.items():
+            places[column] = F.when(F.col("area_code") == area_code, value).otherwise(places[column])
+    return places
+
+
 def derive_areas(judged: DataFrame, order: Sequence[str], geography: DataFrame) -> DataFrame:
     """``dim_area``: each area's first label in the order in which domains load, with its place in the world.
 
@@ -51,20 +59,16 @@ def derive_areas(judged: DataFrame, order: Sequence[str], geography: DataFrame)
     count them beside their members.
     """
     labels = usable(judged).select("area_code", "m49_code", "area", "load_order", *order)
-    areas = first_per_key(labels, ["area_code"], ["load_order", *order]).withColumn("m49_code", geography_code("m49_code"))
-    lookup = geography.withColumn("m49_code", geography_code("m49_code")).drop("area")
-
+    first_labels = first_per_key(labels, ["area_code"], ["load_order", *order])
+    areas, lookup = (df.withColumn("m49_code", geography_code("m49_code")) for df in (first_labels, geography))
+    matches = first_per_key(lookup.drop("area"), ["m49_code"], ["line_no"])
     is_aggregate = has_aggregate_code()
-    places = {column: blank_to_null(column) for column in GEOGRAPHY_COLUMNS}
-    for area_code, known in GEOGRAPHY_OVERRIDES.items():
-        for column, value in known.items():
-            places[column] = F.when(F.col("area_code") == area_code, value).otherwise(places[column])
-    return areas.join(first_per_key(lookup, ["m49_code"], ["line_no"]), "m49_code", "left").select(
+    return areas.join(matches, "m49_code", "left").select(
         "area_code",
         "m49_code",
         "area",
         is_aggregate.cast("int").alias("is_aggregate"),
-        *(F.when(~is_aggregate, place).alias(column) for column, place in places.items()),
+        *(F.when(~is_aggregate, place).alias(column) for column, place in _places().items()),
         *((~is_blank(mark)).cast("int").alias(f"is_{mark}") for mark in DEVELOPMENT_MARKS),
     )
 
@@ -73,9 +77,8 @@ def code_dimensions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write the item, element and flag dimensions of the staged delivery, and return them as one list of codes."""
     items, elements = item_and_element_dimensions(judge_staged_rows(spark, data_dir), ["row_id"])
     flags = flag_dimension(read_table(spark, data_dir, "flag_legend"), ["line_no"])
-    tables = {"dim_item": items, "dim_element": elements, "dim_flag": flags}
     with job_output(spark, out_dir, "dimensions") as folder:
-        items, elements, flags = in_parallel(spark, (partial(write_table, df, folder, name) for name, df in tables.items()))
+        items, elements, flags = write_tables(spark, folder, dim_item=items, dim_element=elements, dim_flag=flags)
     listings = (
         items.selectExpr("'item'", "domain", "item_code", "item", "cpc_code"),
         elements.selectExpr("'element'", "domain", "string(element_code)", "element", "unit"),

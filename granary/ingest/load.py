@@ -14,11 +14,11 @@ from granary.ingest.normalize import complete_counters, first_facts, judge_recor
 from granary.ingest.unpack import unpack_current
 from granary.sources.editions import job_output
 from granary.sources.landing import read_downloads, read_geography
-from granary.sources.tables import conform, read_table, write_facts, write_table
+from granary.sources.tables import conform, read_table, write_facts, write_table, write_tables
 from granary.warehouse import Warehouse
 from granary.warehouse.inventory import take_inventory
 from granary.warehouse.views import register_views
-from granary.workspace import in_parallel, new_folder
+from granary.workspace import in_parallel, scratch_folder
 
 FILE_ORDER = ["archive_id", "row_no"]
 
@@ -30,34 +30,28 @@ def write_warehouse(
     spark, started = downloads.sparkSession, time.monotonic()
     loaded = manifest.where("is_current").join(specs, "domain", "left_semi")
     unpacked = unpack_current(downloads, loaded, {"data": DATA_MEMBER, "legend": LEGEND_MEMBER})
-    # Archives are unpacked and parsed once, and each table below then reads only its own columns.
-    staged = write_table(judge_records(unpacked, specs).drop("sent"), new_folder(spark, "staging"), "judged")
-    judged, legends = staged.where("member = 'data'"), staged.where("member = 'legend'")
-
-    def write_code_dimensions() -> None:
-        items, elements = item_and_element_dimensions(judged, FILE_ORDER)
-        write_table(items, folder, "dim_item")
-        write_table(elements, folder, "dim_element")
-
-    tables = {
-        "dim_area": derive_areas(judged, FILE_ORDER, geography),
-        "dim_flag": flag_dimension(legends, FILE_ORDER),
-        "source_files": conform(loaded, "source_files"),
-        "domain_specs": specs,
-    }
-    facts, *_ = in_parallel(
-        spark,
-        [
+    with scratch_folder(spark, "staging") as staging:
+        # Archives are unpacked and parsed once, and each table then reads only its own columns of the result.
+        staged = write_table(judge_records(unpacked, specs).drop("sent"), staging, "judged")
+        judged, legends = staged.where("member = 'data'"), staged.where("member = 'legend'")
+        writers = [
             partial(write_facts, first_facts(judged, FILE_ORDER).drop(*FILE_ORDER), folder),
-            write_code_dimensions,
-            *(partial(write_table, df, folder, name) for name, df in tables.items()),
-        ],
-    )
-    domains = write_table(_domain_dimension(specs, loaded, judged, facts), folder, "dim_domain")
+            partial(_write_code_dimensions, judged, legends, folder),
+            partial(write_table, derive_areas(judged, FILE_ORDER, geography), folder, "dim_area"),
+            partial(write_tables, spark, folder, source_files=conform(loaded, "source_files"), domain_specs=specs),
+        ]
+        facts, *_ = in_parallel(spark, writers)
+        domains = write_table(_domain_dimension(specs, loaded, judged, facts), folder, "dim_domain")
     write_table(load_log(domains, seconds=time.monotonic() - started), folder, "load_log")
     return domains
 
 
+def _write_code_dimensions(judged: DataFrame, legends: DataFrame, folder: str) -> None:
+    items, elements = item_and_element_dimensions(judged, FILE_ORDER)
+    flags = flag_dimension(legends, FILE_ORDER)
+    write_tables(judged.sparkSession, folder, dim_item=items, dim_element=elements, dim_flag=flags)
+
+
 def _domain_dimension(specs: DataFrame, archives: DataFrame, judged: DataFrame, facts: DataFrame) -> DataFrame:
     """Per domain, what came in and what was written. The latter is counted in the written files."""
     counts = (

@@ -70,7 +70,8 @@ def release_dates(catalogue_docs: DataFrame) -> DataFrame:
     """Each domain's latest ``catalogue_date_update``. A cut-off fetch is ignored whole, however much of it parses."""
     complete = catalogue_docs.where(is_json_object("body"))
     datasets = complete.select(F.inline(F.from_json("body", CATALOGUE_SCHEMA)["Datasets"]["Dataset"]))
-    return datasets.groupBy(F.col("DatasetCode").alias("domain")).agg(F.max("DateUpdate").alias("catalogue_date_update"))
+    by_domain = datasets.groupBy(F.col("DatasetCode").alias("domain"))
+    return by_domain.agg(F.max("DateUpdate").alias("catalogue_date_update"))
 
 
 def build_manifest(spark: SparkSession, data_dir: str, pins: DataFrame, landing_dir: str | None = None) -> DataFrame:

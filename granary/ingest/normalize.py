@@ -37,7 +37,7 @@ def judge_records(records: DataFrame, specs: DataFrame) -> DataFrame:
 
     The first reason that applies is given: ``filter`` for what the domain's spec does not ask for, ``missing`` for a
     record without a value, and ``invalid`` for one without a proper area or item. The record as it came stays in the
-    struct ``sent``, and the domain's ``load_order`` is added. Each record is judged on its own, in batch or on a stream.
+    struct ``sent``, and the domain's ``load_order`` is added. No shuffle is needed, so this also works on a stream.
     """
     spec = F.struct("load_order", "item_col", "elements", "source_code", "months_code").alias("spec")
     tidied = {
@@ -109,7 +109,7 @@ def judge_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the staged delivery's facts by domain, and its invalid records, as they were sent, to a quarantine table."""
+    """Write the staged delivery's facts by domain, and quarantine its invalid records as they were sent."""
     judged = judge_staged_rows(spark, data_dir)
     invalid = judged.where("drop_reason = 'invalid'").select("sent.*")
     with job_output(spark, out_dir, "normalized") as folder:

@@ -79,8 +79,8 @@ def read_merged_facts(spark: SparkSession, root: str) -> DataFrame | None:
     parts, seen = [], set()
     for edition in complete_editions(spark, root):
         table = table_path(edition, "observation")
-        domains = [name for name in filesystem.children(spark, table) if name.startswith("domain=") and name not in seen]
-        if domains:
+        partitions = {name for name in filesystem.children(spark, table) if name.startswith("domain=")}
+        if domains := sorted(partitions - seen):
             reader = spark.read.schema(SCHEMAS["observation"]).option("basePath", table)
             parts.append(reader.parquet(*(f"{table}/{name}" for name in domains)))
             seen.update(domains)
@@ -111,7 +111,7 @@ def merge_release(initial: DataFrame, release: DataFrame, root: str) -> DataFram
 def _tally(stored: DataFrame, release: DataFrame, merged: DataFrame) -> DataFrame:
     """Per domain and area, what a merge did. Keys are unique, so three counts give the overlap without another join."""
     sources = {"stored": stored, "release": release, "merged": merged}
-    rows = union_all(df.select(*_REPORTER, "year", "value", F.lit(name).alias("source")) for name, df in sources.items())
+    rows = union_all(df.select(*FACT_KEY, "value", F.lit(name).alias("source")) for name, df in sources.items())
     is_merged = F.col("source") == "merged"
     counts = rows.groupBy(*_REPORTER).agg(
         *(F.count_if(F.col("source") == name).alias(f"n_{name}") for name in sources),

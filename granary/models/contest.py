@@ -63,12 +63,11 @@ class Contest(ABC):
         ).first()
 
     def _training_set(self) -> TrainingSet:
-        # Trees sample by position, so a fixed layout makes a fit independent of how the input happened to be split.
         train, n = self._examples.where("split = 'train'"), self.sizes.n_train
+        # Trees sample by position, so a fixed layout makes a fit independent of how the input happened to be split.
         laid_out = train.repartition(task_count(train.sparkSession, n), *ROW_KEY).sortWithinPartitions(*ROW_KEY)
-        rows, scales = in_parallel(
-            train.sparkSession, [partial(materialize, self._weighted(laid_out)), partial(fit_scales, train, self.features)]
-        )
+        steps = [partial(materialize, self._weighted(laid_out)), partial(fit_scales, train, self.features)]
+        rows, scales = in_parallel(train.sparkSession, steps)
         return TrainingSet(rows, n, scales)
 
     def _fit(self, names: Sequence[str]) -> list[Predictor]:

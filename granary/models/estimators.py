@@ -74,10 +74,11 @@ def _with_vector(rows: DataFrame, values: Column) -> DataFrame:
 
 
 def _fit_linear(estimator: Estimator, train: TrainingSet) -> Column:
-    # A constant feature's best coefficient is 0. Left in, it would make MLlib's exact solver give way to an inexact one.
+    # A constant feature's best coefficient is 0. Left in, it would make MLlib fall back on an inexact solver.
     scales = [scale for scale in train.scales if scale.deviation] or train.scales
     model = estimator.fit(_with_vector(train.rows, standardised_array(scales)))
-    terms = (f"{float(weight)!r}D * {scale.standardised}" for weight, scale in zip(model.coefficients.toArray(), scales))
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight!r}D * {scale.standardised}" for weight, scale in zip(weights, scales))
     return F.expr(" + ".join([f"{model.intercept!r}D", *terms]))
 
 

@@ -17,7 +17,19 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from granary.workspace import new_folder
+from granary.workspace import scratch_folder
+
+# MLlib gives a leaf the children -1, and numbers every node after its parent.
+_NODE_COLUMNS = (
+    "treeID AS tree",
+    "id",
+    "bigint(greatest(split.featureIndex, 0)) AS feature",
+    "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+    "bigint(greatest(leftChild, id)) AS left",
+    "bigint(greatest(rightChild, id)) AS right",
+    # A tree whose bootstrap sample came out empty has no opinion.
+    "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5) AS probability",
+)
 
 
 class Tree(NamedTuple):
@@ -39,21 +51,12 @@ class Tree(NamedTuple):
 
 def export_trees(spark: SparkSession, model: RandomForestClassificationModel) -> list[Tree]:
     """The trees of a forest on continuous features, taken from the table of nodes that MLlib saves."""
-    path = new_folder(spark, "forest")
-    model.save(path)
-    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    nodes = saved.selectExpr(
-        "treeID AS tree",
-        "id",
-        "bigint(greatest(split.featureIndex, 0)) AS feature",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-        "bigint(greatest(leftChild, id)) AS left",
-        "bigint(greatest(rightChild, id)) AS right",
-        # A tree whose bootstrap sample came out empty has no opinion.
-        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5) AS probability",
-    )
+    with scratch_folder(spark, "forest") as folder:
+        model.save(folder)
+        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        nodes = saved.selectExpr(*_NODE_COLUMNS).toArrow().to_pandas()
     columns = ("feature", "threshold", ["left", "right"], "probability")
-    trees = nodes.toArrow().to_pandas().sort_values("id").groupby("tree")
+    trees = nodes.sort_values("id").groupby("tree")
     return [Tree(*(np.ascontiguousarray(tree[column]) for column in columns)) for _, tree in trees]
 
 

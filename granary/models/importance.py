@@ -45,7 +45,7 @@ def shuffled_variants(
 
 
 def summarise_importance(losses: DataFrame, features: Sequence[str]) -> DataFrame:
-    """From one ``loss`` per variant: each feature's mean rise in loss, and its population deviation over the repeats."""
+    """From one ``loss`` per variant: the mean and the population deviation of each feature's rise in loss."""
     baseline = F.max(F.when(F.col("shuffled") == _UNSHUFFLED, F.col("loss"))).over(Window.partitionBy("repeat"))
     return (
         losses.withColumn("rise", F.col("loss") - baseline)

@@ -36,7 +36,10 @@ def roc_curves(scored: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     ``positives`` and ``negatives`` count those that score exactly that. No threshold is thinned out.
     """
     # Null scores are left out by counting. A filter on the score would be pushed down, and would run the model twice.
-    counts = {"positives": F.when(F.col("label") == 1, F.col(score)), "negatives": F.when(F.col("label") == 0, F.col(score))}
+    counts = {
+        "positives": F.when(F.col("label") == 1, F.col(score)),
+        "negatives": F.when(F.col("label") == 0, F.col(score)),
+    }
     steps = (
         scored.groupBy(*keys, F.col(score).alias("threshold"))
         .agg(*(F.count(value).alias(name) for name, value in counts.items()))

@@ -41,7 +41,12 @@ def fit_scales(rows: DataFrame, features: Sequence[str]) -> list[Scale]:
     """
     cells = rows.unpivot([], list(features), "feature", "value")
     moments = cells.groupBy("feature").agg(
-        *named(known=share_where(F.isnotnull("value")), mean=F.avg("value"), variance=F.var_pop("value"), varies=varies("value"))
+        *named(
+            known=share_where(F.isnotnull("value")),
+            mean=F.avg("value"),
+            variance=F.var_pop("value"),
+            varies=varies("value"),
+        )
     )
     # Filling mixes the known values with copies of their median, so the mixture's moments need no second pass.
     filled = moments.join(medians(cells, ["feature"], "value"), "feature").selectExpr(

@@ -71,15 +71,13 @@ def composite_score(df: DataFrame, signs: Mapping[str, int], limit: float = 3, a
     Each z is signed so that more is better, and clipped so that one outlier cannot carry a score. Means and deviations
     are taken over all rows, including those that are cut. An indicator that does not vary has no z.
     """
-    moments = F.struct(
-        *(F.struct(*named(mean=F.avg(name), sd=F.when(varies(name), F.stddev_samp(name)))).alias(name) for name in signs)
-    )
+    moments = {name: F.struct(*named(mean=F.avg(name), sd=F.when(varies(name), F.stddev_samp(name)))) for name in signs}
     scores = {
         f"{name}_z": clip(F.expr(f"try_divide({sign} * ({name} - _all.{name}.mean), _all.{name}.sd)"), -limit, limit)
         for name, sign in signs.items()
     }
     return (
-        df.withColumn("_all", df.agg(moments).scalar())
+        df.withColumn("_all", df.agg(F.struct(*named(**moments))).scalar())
         .withColumns(scores)
         .withColumns({"score": row_mean(list(scores)), "n_indicators": row_count(list(scores))})
         .where(F.col("n_indicators") >= at_least)

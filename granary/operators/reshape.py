@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def pivot_measures(df: DataFrame, keys: Sequence[str], conditions: Mapping[str, str], value: str = "value") -> DataFrame:
+def pivot_measures(
+    df: DataFrame, keys: Sequence[str], conditions: Mapping[str, str], value: str = "value"
+) -> DataFrame:
     """Spread long rows into one column per named SQL condition; the greatest value wins a collision.
 
     The columns are known in advance, so this is a single hash aggregate, and Catalyst drops the ones nobody reads.
@@ -49,7 +51,9 @@ def compare_periods(
     return paired.where("_both").drop("_both")
 
 
-def complete_period_mean(df: DataFrame, keys: Sequence[str], columns: Sequence[str], first: int, last: int) -> DataFrame:
+def complete_period_mean(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], first: int, last: int
+) -> DataFrame:
     """Average the columns from year ``first`` to ``last``, for keys with a row in each of those years."""
     means = (
         df.where(F.col("year").between(first, last))

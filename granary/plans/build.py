@@ -1,7 +1,7 @@
 """The whole build, from landed archives to published data.
 
 Stages hand over through their folders under ``out_dir``. A stage that ends adds a line to the stage log, with the
-*basis* that it worked from: a fingerprint of the input files, and the editions of the earlier outputs that it read.
+*basis* that it worked from: a fingerprint of its input files, and the editions of the earlier outputs that it read.
 A build that is started again skips every stage that has a line for its present basis, so it resumes where it stopped,
 and after a change of input it does all that the change affects.
 """
@@ -12,7 +12,6 @@ import logging
 import time
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +39,19 @@ log = logging.getLogger(__name__)
 
 STAGES = ("extract", "load", "quality", "analysis", "ml", "dashboard")
 _GATED_STAGES = STAGES[STAGES.index("quality") + 1 :]
-# The outputs of earlier stages whose edition is part of a stage's basis.
-_READS = {"quality": ["warehouse"], "analysis": ["warehouse"], "ml": ["warehouse"], "dashboard": ["warehouse", "report", "models"]}
+
+# What makes up each stage's basis: input tables, and the outputs of earlier stages.
+_INPUTS = {
+    "extract": ("landed_archives", "catalogue_docs", "release_pins"),
+    "load": ("landed_archives", "catalogue_docs", "domain_specs", "geo_lookup"),
+    "dashboard": ("publish_allowlist",),
+}
+_EARLIER_OUTPUTS = {
+    "quality": ("warehouse",),
+    "analysis": ("warehouse",),
+    "ml": ("warehouse",),
+    "dashboard": ("warehouse", "report", "models"),
+}
 
 
 class Outcome(NamedTuple):
@@ -76,16 +86,15 @@ class Build:
         if unknown := wanted - set(STAGES):
             raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}")
         filesystem.make_folder(self.spark, table_path(self.out_dir, "stage_log"))
-        rows = [
-            (number, stage, *self._outcome(stage, resume)) for number, stage in enumerate(STAGES, start=1) if stage in wanted
-        ]
+        numbered = [(number, stage) for number, stage in enumerate(STAGES, start=1) if stage in wanted]
+        rows = [(number, stage, *self._outcome(stage, resume)) for number, stage in numbered]
         return literal_rows(self.spark, rows, "stage_no int, stage string, status string, n bigint")
 
     def latest(self, output: str) -> str:
-        """The folder of the latest ``manifest``, ``warehouse``, ``report``, ``findings``, ``models`` or ``dashboard``."""
+        """The folder of the latest edition of an output, such as ``warehouse`` or ``dashboard``."""
         edition = latest_edition(self.spark, self._root(output))
         if edition is None:
-            raise FileNotFoundError(f"There is no {output} under {self.out_dir} yet; run the stage that writes it first.")
+            raise FileNotFoundError(f"There is no {output} in {self.out_dir} yet. Run the stage that writes it.")
         return edition
 
     def _root(self, output: str) -> str:
@@ -114,20 +123,18 @@ class Build:
         return Outcome(line.status, line.n) if line else None
 
     def _basis(self, stage: str) -> str:
-        editions = (latest_edition(self.spark, self._root(output)) or "none" for output in _READS.get(stage, ()))
-        return " ".join([self._input_fingerprint, *(edition.rpartition("/")[2] for edition in editions)])
-
-    @cached_property
-    def _input_fingerprint(self) -> str:
-        """A hash of the input files' names, sizes and modification times. Their content is not read."""
-        tables = ("release_pins", "catalogue_docs", "domain_specs", "publish_allowlist")
-        paths = [
-            self.landing_dir or table_path(self.data_dir, "landed_archives"),
-            self.geography_csv or table_path(self.data_dir, "geo_lookup"),
-            *(table_path(self.data_dir, name) for name in tables),
-        ]
+        editions = (latest_edition(self.spark, self._root(output)) for output in _EARLIER_OUTPUTS.get(stage, ()))
+        parts = [edition.removeprefix(f"{self.out_dir}/") for edition in editions if edition]
+        if stage in _INPUTS:
+            parts.append(self._fingerprint(_INPUTS[stage]))
+        return " ".join(parts)
+
+    def _fingerprint(self, tables: Iterable[str]) -> str:
+        """A hash of the names, sizes and modification times of some inputs' files. Their content is not read."""
+        plain_files = {"landed_archives": self.landing_dir, "geo_lookup": self.geography_csv}
+        paths = [plain_files.get(name) or table_path(self.data_dir, name) for name in tables]
         files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-        return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
     def _warehouse(self) -> Warehouse:
         return Warehouse.open(self.spark, self.latest("warehouse"))

@@ -32,6 +32,8 @@ from granary.workspace import in_parallel, materialize
 
 log = logging.getLogger(__name__)
 
+_LEGEND_SCHEMA = "indicator string, label string, unit string, topic string, better string"
+
 
 @dataclass(frozen=True)
 class Block:
@@ -69,10 +71,11 @@ def _core_blocks(wh: Warehouse, data_dir: str, quality_dir: str | None) -> dict[
 
 def _descriptive_blocks(wh: Warehouse, core: Mapping[str, Block], classification: str) -> dict[str, Block]:
     """The blocks that describe the others: when and from how much they were built, and what each indicator is."""
-    panel, countries = core["panel"].rows, core["areas"].rows.where("is_aggregate = 0")
-    latest_years = ", ".join(f"'{name}', max(year) FILTER (WHERE {name} IS NOT NULL AND is_country)" for name in INDICATORS)
-    coverage = panel.join(countries.selectExpr("area_code", "true AS is_country"), "area_code", "left").selectExpr(
-        "min(year) AS year_min", "max(year) AS year_max", f"map({latest_years}) AS latest_years"
+    countries = core["areas"].rows.where("is_aggregate = 0").selectExpr("area_code", "true AS is_country")
+    latest_years = (f"'{name}', max(year) FILTER (WHERE is_country AND {name} IS NOT NULL)" for name in INDICATORS)
+    panel = core["panel"].rows.join(countries, "area_code", "left")
+    coverage = panel.selectExpr(
+        "min(year) AS year_min", "max(year) AS year_max", f"map({', '.join(latest_years)}) AS latest_years"
     )
     about = named(
         built_at=utc_time(),
@@ -83,11 +86,13 @@ def _descriptive_blocks(wh: Warehouse, core: Mapping[str, Block], classification
     legend = [(name, *astuple(indicator)) for name, indicator in INDICATORS.items()]
     return {
         META_BLOCK: Block(coverage.select(*about, "*")),
-        "indicators": Block(literal_rows(wh.spark, legend, "indicator string, label string, unit string, topic string, better string")),
+        "indicators": Block(literal_rows(wh.spark, legend, _LEGEND_SCHEMA)),
     }
 
 
-def _inherited_blocks(spark: SparkSession, data_dir: str, report_dir: str | None, models_dir: str | None) -> dict[str, Block]:
+def _inherited_blocks(
+    spark: SparkSession, data_dir: str, report_dir: str | None, models_dir: str | None
+) -> dict[str, Block]:
     """The blocks made from what earlier stages have left, if they have run."""
     blocks = {}
     if has_table(spark, data_dir, "source_files"):
@@ -107,9 +112,9 @@ def _inherited_blocks(spark: SparkSession, data_dir: str, report_dir: str | None
     return blocks
 
 
-def _computed(block: Block) -> tuple[Block, int]:
-    rows = materialize(block.rows)
-    return replace(block, rows=rows), rows.count()
+def _materialized(spark: SparkSession, blocks: Mapping[str, Block]) -> dict[str, Block]:
+    computed = in_parallel(spark, (partial(materialize, block.rows) for block in blocks.values()))
+    return {name: replace(blocks[name], rows=rows) for name, rows in zip(blocks, computed)}
 
 
 def publish_dashboard_data(
@@ -128,18 +133,22 @@ def publish_dashboard_data(
     other block that it does not clear is withheld. The ``*_dir`` arguments name the outputs of earlier stages.
     """
     wh = Warehouse.open(spark, data_dir)
-    planned = _core_blocks(wh, data_dir, quality_dir)
-    computed, sizes = zip(*in_parallel(spark, (partial(_computed, block) for block in planned.values())))
-    core = dict(zip(planned, computed))
-    blocks = core | _descriptive_blocks(wh, core, classification) | _inherited_blocks(spark, data_dir, report_dir, models_dir)
-
-    fields = {name: block.rows.columns for name, block in blocks.items()}
-    cleared = cleared_blocks(fields, read_table(spark, data_dir, "publish_allowlist") if allowlist is None else allowlist)
+    core = _materialized(spark, _core_blocks(wh, data_dir, quality_dir))
+    blocks = {
+        **core,
+        **_descriptive_blocks(wh, core, classification),
+        **_inherited_blocks(spark, data_dir, report_dir, models_dir),
+    }
+    if allowlist is None:
+        allowlist = read_table(spark, data_dir, "publish_allowlist")
+    cleared = cleared_blocks({name: block.rows.columns for name, block in blocks.items()}, allowlist)
     if withheld := blocks.keys() - cleared:
         log.warning("The allowlist does not clear: %s", ", ".join(sorted(withheld)))
+
     published = classification == PUBLIC and core.keys() <= cleared
     if published:
         with job_output(spark, out_dir, "dashboard") as folder:
-            in_parallel(spark, (partial(block.write, f"{folder}/{name}") for name, block in blocks.items() if name in cleared))
+            in_parallel(spark, (partial(blocks[name].write, f"{folder}/{name}") for name in blocks if name in cleared))
+    sizes = in_parallel(spark, (block.rows.count for block in core.values()))
     outcome = [(name, size, name in cleared, published) for name, size in zip(core, sizes)]
     return literal_rows(spark, outcome, "block string, n_records bigint, allowed boolean, published boolean")

@@ -39,15 +39,25 @@ class Report:
         with new_edition(self.spark, self.root) as folder:
             jobs = (partial(self._write_answer, wh, folder, *entry) for entry in select_questions(only).items())
             entries = literal_rows(self.spark, in_parallel(self.spark, jobs), INDEX_SCHEMA)
-            write_json(upsert(earlier, entries, ["question"]).coalesce(1).sortWithinPartitions("question"), f"{folder}/index")
+            merged = upsert(earlier, entries, ["question"])
+            write_json(merged.coalesce(1).sortWithinPartitions("question"), f"{folder}/index")
 
-    def _write_answer(self, wh: Warehouse, folder: str, key: str, question: Question) -> tuple:
+    def _write_answer(self, wh: Warehouse, folder: str, key: str, question: Question) -> Row:
         """Write one table, and describe it for the index from what can be read back."""
         path = f"{folder}/{key}_{question.name}"
         table = write_csv(question.query.on(wh), path)
-        n_rows, *numbers = table.selectExpr("count(*)", *(f"double({sql})" for sql in question.headlines.values())).first()
-        location, headlines = path.removeprefix(f"{self.root}/"), dict(zip(question.headlines, numbers))
-        return key, question.theme, question.title, location, table.schema.toDDL(), n_rows, len(table.columns), headlines
+        headlines = (f"double({aggregate})" for aggregate in question.headlines.values())
+        n_rows, *numbers = table.selectExpr("count(*)", *headlines).first()
+        return Row(
+            question=key,
+            theme=question.theme,
+            title=question.title,
+            location=path.removeprefix(f"{self.root}/"),
+            schema=table.schema.toDDL(),
+            n_rows=n_rows,
+            n_columns=len(table.columns),
+            headlines=dict(zip(question.headlines, numbers)),
+        )
 
     def index(self) -> DataFrame:
         """One row of ``INDEX_SCHEMA`` per answer in the report. Locations are relative to its root."""

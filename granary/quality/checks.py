@@ -127,5 +127,6 @@ def _geography_check(wh: Warehouse) -> DataFrame:
     shown = unmapped.dropna().orderBy("area").limit(UNMAPPED_NAMES_SHOWN)
     names = shown.agg(F.array_join(F.sort_array(F.collect_list("area")), "; ").alias("names"))
     summary = names.withColumn("areas", unmapped.agg(F.count("*")).scalar())
-    result = _result(F.lit("all"), "areas", MAX_UNMAPPED_AREAS, F.col("names"), warn=F.col("areas") >= MAX_UNMAPPED_AREAS)
+    too_many = F.col("areas") >= MAX_UNMAPPED_AREAS
+    result = _result(F.lit("all"), "areas", MAX_UNMAPPED_AREAS, F.col("names"), warn=too_many)
     return summary.select(labelled_rows("check_name", {"countries_without_m49_region": result}))

@@ -11,4 +11,6 @@ WHERE value NOT BETWEEN 0 AND 100 AND domain IN ('FS', 'CAHD') AND element_code
   AND item_code IN ('210041', '210091', '210091F', '210091M', '210401', '21025', '21041', '21042', '21043', '21047',
                     '21048', '7005')
 UNION ALL
-SELECT 'cereal_yield_identity', 'QCL', area_code, '1717', 5510, year, production_t FROM testable_cereal_rows WHERE broken
+SELECT 'cereal_yield_identity', 'QCL', area_code, '1717', 5510, year, production_t
+FROM testable_cereal_rows
+WHERE broken

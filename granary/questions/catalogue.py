@@ -18,15 +18,16 @@ from granary.workspace import in_parallel, materialize
 
 @dataclass(frozen=True)
 class Question:
-    """A question with its query, and the ``headlines`` that sum up the answer, as named SQL aggregates over it."""
+    """A question, the query that answers it, what to draw from the answer, and SQL aggregates that sum it up."""
 
     title: str
     query: WarehouseQuery
+    draw_findings: Callable[[DataFrame, Warehouse], Iterable[DataFrame]]
     headlines: Mapping[str, str]
 
     @property
     def name(self) -> str:
-        """The name of the query, which its function in the findings module shares."""
+        """The name of the query."""
         return self.query.__name__
 
     @property
@@ -36,7 +37,7 @@ class Question:
 
     def findings(self, answer: DataFrame, wh: Warehouse) -> DataFrame:
         """The answer's findings as ``metric, subject, value``. One that the data does not allow is left out."""
-        return union_all(getattr(findings, self.name)(answer, wh)).dropna(subset=["value"])
+        return union_all(self.draw_findings(answer, wh)).dropna(subset=["value"])
 
 
 def _latest(*measures: str) -> dict[str, str]:
@@ -60,110 +61,204 @@ QUESTIONS = {
     "q01": Question(
         "How have world cereal output, area and yield moved since 1961?",
         production.world_cereals,
+        findings.world_cereals,
         _latest("production_mt", "yield_t_ha"),
     ),
     "q02": Question(
         "Which countries grow the most cereals?",
         production.top_cereal_producers,
+        findings.top_cereal_producers,
         {"top_area_code": "min_by(area_code, rank)", "top_share_pct": "min_by(share_pct, rank)"},
     ),
     "q03": Question(
-        "How do the continents' wheat, rice and maize yields compare?", production.staple_yields, _range("yield_t_ha")
+        "How do the continents' wheat, rice and maize yields compare?",
+        production.staple_yields,
+        findings.staple_yields,
+        _range("yield_t_ha"),
     ),
     "q04": Question(
         "Where would closing the maize yield gap add the most?",
         production.maize_yield_gap,
+        findings.maize_yield_gap,
         {"frontier_t_ha": "max(frontier_t_ha)", "potential_extra_mt": "sum(potential_extra_mt)"},
     ),
     "q05": Question(
-        "Did cereal growth since 2000 come from yield or from area?", production.growth_sources, _range("growth_pct")
+        "Did cereal growth since 2000 come from yield or from area?",
+        production.growth_sources,
+        findings.growth_sources,
+        _range("growth_pct"),
+    ),
+    "q06": Question(
+        "How has the world's mix of meat shifted?", production.meat_mix, findings.meat_mix, _range("share_pct")
     ),
-    "q06": Question("How has the world's mix of meat shifted?", production.meat_mix, _range("share_pct")),
     "q07": Question(
-        "Whose cereal harvests are the least steady?", production.output_volatility, _range("detrended_cv_pct")
+        "Whose cereal harvests are the least steady?",
+        production.output_volatility,
+        findings.output_volatility,
+        _range("detrended_cv_pct"),
     ),
     "q08": Question(
         "How has undernourishment moved in each region?",
         food_security.undernourishment,
+        findings.undernourishment,
         _world("pou_pct", "undernourished_m"),
     ),
     "q09": Question(
         "Where has undernourishment changed most since 2010?",
         food_security.undernourishment_change,
+        findings.undernourishment_change,
         {**_latest(), **_range("change_pp")},
     ),
-    "q10": Question("Are women more food insecure than men?", food_security.gender_gap, _world("gap_pp")),
+    "q10": Question(
+        "Are women more food insecure than men?", food_security.gender_gap, findings.gender_gap, _world("gap_pp")
+    ),
     "q11": Question(
         "How closely does hunger follow income?",
         food_security.income_and_hunger,
+        findings.income_and_hunger,
         {"r": _r("log(gdp_cap_ppp)", "log(pou_pct)")},
     ),
     "q12": Question(
         "Is enough food energy enough to prevent stunting?",
         food_security.stunting_and_supply,
-        {"r_supply": _r("des_adequacy_pct", "stunting_pct"), "r_sanitation": _r("sanitation_basic_pct", "stunting_pct")},
+        findings.stunting_and_supply,
+        {
+            "r_supply": _r("des_adequacy_pct", "stunting_pct"),
+            "r_sanitation": _r("sanitation_basic_pct", "stunting_pct"),
+        },
+    ),
+    "q13": Question(
+        "How is adult obesity moving in each region?",
+        food_security.obesity_trends,
+        findings.obesity_trends,
+        _world("obesity_pct"),
     ),
-    "q13": Question("How is adult obesity moving in each region?", food_security.obesity_trends, _world("obesity_pct")),
     "q14": Question(
-        "Which countries depend on imported cereals?", food_security.import_dependency, _range("cereal_import_dep_pct")
+        "Which countries depend on imported cereals?",
+        food_security.import_dependency,
+        findings.import_dependency,
+        _range("cereal_import_dep_pct"),
     ),
     "q15": Question(
-        "Who cannot afford a healthy diet?", food_security.diet_affordability, {**_latest(), **_range("unaffordable_pct")}
+        "Who cannot afford a healthy diet?",
+        food_security.diet_affordability,
+        findings.diet_affordability,
+        {**_latest(), **_range("unaffordable_pct")},
+    ),
+    "q16": Question(
+        "How much nitrogen does each region apply?",
+        land.nitrogen_by_region,
+        findings.nitrogen_by_region,
+        _world("n_kg_per_ha"),
     ),
-    "q16": Question("How much nitrogen does each region apply?", land.nitrogen_by_region, _world("n_kg_per_ha")),
     "q17": Question(
         "Does more nitrogen go with higher cereal yields?",
         land.nitrogen_and_yield,
+        findings.nitrogen_and_yield,
         {"r": _r("log(n_kg_per_ha)", "log(cereal_yield_t_ha)")},
     ),
     "q18": Question(
-        "How have cropland, forest and pasture changed since 1990?", land.land_use_change, _range("forest_chg_pct")
+        "How have cropland, forest and pasture changed since 1990?",
+        land.land_use_change,
+        findings.land_use_change,
+        _range("forest_chg_pct"),
     ),
     "q19": Question(
         "Does irrigation go with higher cereal yields?",
         land.irrigation_and_yield,
+        findings.irrigation_and_yield,
         {"r": _r("if(irrigation_share_pct > 100, 100, irrigation_share_pct)", "cereal_yield_t_ha")},
     ),
-    "q20": Question("How fast is organic farming spreading?", land.organic_farming, _world("organic_share_pct")),
-    "q21": Question("How much has each region warmed?", climate.regional_warming, _world("recent_mean_c")),
+    "q20": Question(
+        "How fast is organic farming spreading?",
+        land.organic_farming,
+        findings.organic_farming,
+        _world("organic_share_pct"),
+    ),
+    "q21": Question(
+        "How much has each region warmed?", climate.regional_warming, findings.regional_warming, _world("recent_mean_c")
+    ),
     "q22": Question(
         "What does each region's food system emit, and at which stage?",
         climate.agrifood_emissions,
+        findings.agrifood_emissions,
         _world("agrifood_gt", "agrifood_share_pct"),
     ),
     "q23": Question(
         "Whose food system emits the most per person?",
         climate.emissions_per_head,
+        findings.emissions_per_head,
         {"r_income": _r("log(gdp_cap_ppp)", "log(agrifood_t_per_cap)"), **_range("agrifood_t_per_cap")},
     ),
     "q24": Question(
         "Do hot years bring poor wheat harvests?",
         climate.heat_sensitivity,
+        findings.heat_sensitivity,
         {"hurt_by_heat_pct": "try_divide(100 * count_if(r < 0), count(*))"},
     ),
-    "q25": Question("What makes up the emissions of farms?", climate.farm_gate_mix, _latest("farm_gate_gt")),
-    "q26": Question("Does cereal output keep up with population?", people.cereal_per_head, _world("kg_per_capita")),
+    "q25": Question(
+        "What makes up the emissions of farms?", climate.farm_gate_mix, findings.farm_gate_mix, _latest("farm_gate_gt")
+    ),
+    "q26": Question(
+        "Does cereal output keep up with population?",
+        people.cereal_per_head,
+        findings.cereal_per_head,
+        _world("kg_per_capita"),
+    ),
     "q27": Question(
         "How much farmland is left per person as towns grow?",
         people.urbanisation_and_land,
+        findings.urbanisation_and_land,
         _world("urban_share_pct"),
     ),
-    "q28": Question("How have the prices of staple cereals moved?", people.staple_price_bands, _range("median")),
-    "q29": Question("How widely do prices differ between areas?", people.price_dispersion, _range("p90_p10_ratio")),
+    "q28": Question(
+        "How have the prices of staple cereals moved?",
+        people.staple_price_bands,
+        findings.staple_price_bands,
+        _range("median"),
+    ),
+    "q29": Question(
+        "How widely do prices differ between areas?",
+        people.price_dispersion,
+        findings.price_dispersion,
+        _range("p90_p10_ratio"),
+    ),
     "q30": Question(
         "Where has cereal output fallen behind population since 2010?",
         people.output_versus_population,
+        findings.output_versus_population,
         {"countries_lagging": "count_if(gap_pp < 0)"},
     ),
-    "q31": Question("How do countries score across eight indicators?", composite.country_scorecard, _range("score")),
+    "q31": Question(
+        "How do countries score across eight indicators?",
+        composite.country_scorecard,
+        findings.country_scorecard,
+        _range("score"),
+    ),
     "q32": Question(
         "How much of the data is official?",
         composite.data_provenance,
+        findings.data_provenance,
         {"facts": "sum(n)", "official_pct": "100 * sum(if(flag_group = 'Official', n, 0)) / sum(n)"},
     ),
-    "q33": Question("How do the vulnerable groups of countries fare?", composite.country_groups, _range("pou_pct")),
-    "q34": Question("Which large commodities grow fastest?", production.commodity_growth, _range("growth_pct")),
-    "q35": Question("How have the world's herds changed?", production.livestock_herds, _range("herd_index")),
+    "q33": Question(
+        "How do the vulnerable groups of countries fare?",
+        composite.country_groups,
+        findings.country_groups,
+        _range("pou_pct"),
+    ),
+    "q34": Question(
+        "Which large commodities grow fastest?",
+        production.commodity_growth,
+        findings.commodity_growth,
+        _range("growth_pct"),
+    ),
+    "q35": Question(
+        "How have the world's herds changed?",
+        production.livestock_herds,
+        findings.livestock_herds,
+        _range("herd_index"),
+    ),
 }
 
 
@@ -175,7 +270,9 @@ def select_questions(only: Iterable[str] | None = None) -> dict[str, Question]:
     return {key: question for key, question in QUESTIONS.items() if key in wanted}
 
 
-def gather_findings(wh: Warehouse, answer_to: Callable[[str], DataFrame], only: Iterable[str] | None = None) -> DataFrame:
+def gather_findings(
+    wh: Warehouse, answer_to: Callable[[str], DataFrame], only: Iterable[str] | None = None
+) -> DataFrame:
     """The findings of several questions as ``question, metric, subject, value``.
 
     Each question is a job of its own. One plan over all of them would be re-optimised after each of its hundreds of

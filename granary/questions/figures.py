@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from granary.functions import named
 from granary.functions.aggregates import peak_period, trough_period
 from granary.functions.numeric import annual_growth_pct, growth_pct, ratio
 from granary.operators.latest import latest_period
@@ -43,6 +42,30 @@ PEAK = ("peak", "peak_year")
 LOW = ("low", "low_year")
 
 
+def _first() -> Column:
+    return F.min_by("value", "year")
+
+
+def _latest() -> Column:
+    return F.max_by("value", "year")
+
+
+_SERIES_STATISTICS = {
+    "first": _first,
+    "first_year": lambda: F.min("year"),
+    "latest": _latest,
+    "latest_year": lambda: F.max("year"),
+    "change": lambda: _latest() - _first(),
+    "multiple": lambda: ratio(_latest(), _first()),
+    "growth_pct": lambda: growth_pct(_first(), _latest()),
+    "annual_growth_pct": lambda: annual_growth_pct(_first(), _latest(), F.max("year") - F.min("year")),
+    "peak": lambda: F.max("value"),
+    "peak_year": lambda: peak_period("value"),
+    "low": lambda: F.min("value"),
+    "low_year": lambda: trough_period("value"),
+}
+
+
 def _cells(rows: DataFrame, subject: Subject, measures: Sequence[str], *kept: str) -> DataFrame:
     pairs = ", ".join(f"'{measure}', double({measure})" for measure in measures)
     return rows.select(*subject.columns, *kept, F.expr(f"stack({len(measures)}, {pairs}) AS (measure, value)"))
@@ -61,33 +84,17 @@ def totals(rows: DataFrame, subject: Subject, **aggregates: str) -> DataFrame:
 
 def course(rows: DataFrame, subject: Subject, measures: Sequence[str], *statistics: str) -> DataFrame:
     """How each subject's yearly series went, as ``<measure>_<statistic>``, over the years in which it has a value."""
-    value, year = F.col("value"), F.col("year")
-    first, latest = F.min_by(value, year), F.max_by(value, year)
-    known = {
-        "first": lambda: first,
-        "first_year": lambda: F.min(year),
-        "latest": lambda: latest,
-        "latest_year": lambda: F.max(year),
-        "change": lambda: latest - first,
-        "multiple": lambda: ratio(latest, first),
-        "growth_pct": lambda: growth_pct(first, latest),
-        "annual_growth_pct": lambda: annual_growth_pct(first, latest, F.max(year) - F.min(year)),
-        "peak": lambda: F.max(value),
-        "peak_year": lambda: peak_period(value),
-        "low": lambda: F.min(value),
-        "low_year": lambda: trough_period(value),
-    }
-    series = _cells(rows, subject, measures, "year").dropna(subset=["value"]).groupBy("subject", "subject_key", "measure")
-    summary = series.agg(*named(**{name: known[name]() for name in statistics})).withColumnRenamed("measure", "series")
+    values = _cells(rows, subject, measures, "year").dropna(subset=["value"])
+    series = values.groupBy("subject", "subject_key", F.col("measure").alias("series"))
+    summary = series.agg(*(_SERIES_STATISTICS[name]().alias(name) for name in statistics))
     cells = _cells(summary, Subject("subject"), statistics, "series")
     return cells.selectExpr("concat_ws('_', series, measure) AS metric", "subject", "value")
 
 
 def extremes(rows: DataFrame, subject: Subject, measure: str, highest: int = 0, lowest: int = 0) -> DataFrame:
     """The subjects at either end of a measure, as ``<measure>_highest_<rank>`` and ``<measure>_lowest_<rank>``."""
-    ends = both_ends(
-        _cells(rows, subject, [measure]), ["measure"], "value", "subject_key", max(highest, lowest), ("highest", "lowest")
-    )
+    values = _cells(rows, subject, [measure])
+    ends = both_ends(values, ["measure"], "value", "subject_key", max(highest, lowest), ("highest", "lowest"))
     wanted = ends.where(f"rank <= if(side = 'highest', {highest}, {lowest})")
     return wanted.selectExpr("concat_ws('_', measure, side, rank) AS metric", "subject", "value")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from granary.analysis.breakdowns import land_use_shares
 from granary.analysis.relations import BANDS, fit_relations, relation_points, residual_outliers
 from granary.operators.comparisons import band_summary
-from granary.operators.latest import latest_period
+from granary.operators.latest import latest_period, latest_rows
 from granary.operators.ranking import both_ends, top_k
 from granary.questions.climate import FARM_GATE_SOURCES, FOOD_SYSTEM_STAGES
 from granary.questions.composite import GROUP_INDICATORS, SCORECARD_SIGNS, scored_countries
@@ -93,7 +93,9 @@ def staple_yields(answer: DataFrame, _: Warehouse) -> Findings:
     yield both_ends(latest, ["item_code"], "yield_t_ha", "area_code", 1, ("leader", "trailer")).selectExpr(
         "'yield_t_ha_' || side AS metric", "concat_ws(': ', item, region) AS subject", "yield_t_ha AS value"
     )
-    yield totals(latest, ITEM, leader_to_trailer="try_divide(max(yield_t_ha), min(yield_t_ha))", latest_year="max(year)")
+    yield totals(
+        latest, ITEM, leader_to_trailer="try_divide(max(yield_t_ha), min(yield_t_ha))", latest_year="max(year)"
+    )
     yield extremes(latest.where(F.col("item_code") == codes.MAIZE), REGION, "multiple_since_1961", highest=1, lowest=1)
 
 
@@ -139,7 +141,11 @@ def undernourishment_change(answer: DataFrame, _: Warehouse) -> Findings:
     yield extremes(answer, COUNTRY, "pou_pct", highest=15)
     yield extremes(answer, COUNTRY, "change_pp", highest=8, lowest=8)
     yield totals(
-        answer, EVERYTHING, countries="count(*)", improved="count_if(change_pp < 0)", worse_by_over_5pp="count_if(change_pp > 5)"
+        answer,
+        EVERYTHING,
+        countries="count(*)",
+        improved="count_if(change_pp < 0)",
+        worse_by_over_5pp="count_if(change_pp > 5)",
     )
 
 
@@ -163,7 +169,7 @@ def stunting_and_supply(answer: DataFrame, _: Warehouse) -> Findings:
 def obesity_trends(answer: DataFrame, _: Warehouse) -> Findings:
     yield course(answer, REGION, ["obesity_pct"], *ENDS, "change")
     yield continent_ranking(answer, "obesity_pct")
-    rises = answer.where(is_continent()).groupBy("area_code", "region").agg(F.max_by("rise_pp", "year").alias("rise_pp"))
+    rises = latest_rows(answer.where(is_continent()), ["area_code"])
     yield extremes(rises, REGION, "rise_pp", highest=1)
 
 

@@ -176,7 +176,8 @@ def commodity_growth(wh: Warehouse, min_mt: float = 20, k: int = 20) -> DataFram
 @warehouse_query
 def livestock_herds(wh: Warehouse) -> DataFrame:
     """World herds of five animals in million head, and as an index of the first year in which any was counted."""
-    herds = wh.facts("QCL", HERDS, [codes.HEAD, codes.THOUSAND_HEAD]).where(is_world()).join(wh.items("QCL"), "item_code")
+    stocks = wh.facts("QCL", HERDS, [codes.HEAD, codes.THOUSAND_HEAD])
+    herds = stocks.where(is_world()).join(wh.items("QCL"), "item_code")
     animals = F.col("value") * F.when(F.col("element_code") == codes.THOUSAND_HEAD, 1000).otherwise(1)
     first_year = herds.agg(F.min("year")).scalar()
     counted = herds.select("item_code", "item", "year", "element_code", "value", millions(animals).alias("head_m"))

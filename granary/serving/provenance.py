@@ -43,5 +43,5 @@ def provenance_report(spark: SparkSession, data_dir: str) -> DataFrame:
         load_warehouse(spark, data_dir, trial)
         data_dir = latest_edition(spark, trial)
     short_hash = F.substring("sha256", 1, HASH_PREFIX_LENGTH).alias("sha256_prefix")
-    report = _sources(spark, data_dir).select("domain", "domain_name", "file_name", short_hash, "server_last_modified", *COUNTERS)
-    return report.orderBy(F.desc("rows_loaded"), "domain", "file_name")
+    columns = ("domain", "domain_name", "file_name", short_hash, "server_last_modified", *COUNTERS)
+    return _sources(spark, data_dir).select(*columns).orderBy(F.desc("rows_loaded"), "domain", "file_name")

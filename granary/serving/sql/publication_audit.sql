@@ -1,6 +1,7 @@
 WITH records AS (
     SELECT DISTINCT record_id, payload_id, block,
-           CASE WHEN json_valid(record_json) AND ltrim(record_json, e' \t\r\n') LIKE '{%' THEN record_json::JSON END AS body
+           CASE WHEN json_valid(record_json) AND ltrim(record_json, e' \t\r\n') LIKE '{%'
+                THEN record_json::JSON END AS body
     FROM publication_drafts
 ), checked AS (
     SELECT * FROM records JOIN publish_allowlist USING (block) WHERE allowed_fields IS NOT NULL
@@ -17,7 +18,10 @@ WITH records AS (
     FROM records
     WHERE block = 'meta' AND (body ->> 'data_classification') IS DISTINCT FROM 'public'
     UNION ALL
-    SELECT payload_id, 'meta', 'not_public', '', NULL FROM records GROUP BY payload_id HAVING NOT bool_or(block = 'meta')
+    SELECT payload_id, 'meta', 'not_public', '', NULL
+    FROM records
+    GROUP BY payload_id
+    HAVING NOT bool_or(block = 'meta')
 )
 SELECT payload_id, block, violation, field, count(DISTINCT record_id) AS n_records
 FROM offences

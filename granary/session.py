@@ -10,6 +10,7 @@ _EVERYWHERE = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A build runs several hundred distinct stages; the default cache of 100 would compile many of them twice.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression costs more than planning the wide panels.

@@ -6,32 +6,33 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the existing ``path`` is a folder and not a file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getFileStatus(location).isDirectory()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists. Read with a declared schema, an empty folder is an empty table."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.mkdirs(location)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if the folder does not exist."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -39,5 +40,5 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file that must not exist yet."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.create(location, False).close()

@@ -51,7 +51,7 @@ def read_downloads(spark: SparkSession, data_dir: str, landing_dir: str | None =
 
 
 def read_catalogue(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
-    """The ``body`` of each fetch of the publisher's catalogue: the table's, and any JSON files below ``landing_dir``."""
+    """The ``body`` of each fetch of the catalogue: those in the table, and any JSON files below ``landing_dir``."""
     bodies = read_table(spark, data_dir, "catalogue_docs").select("body")
     if landing_dir is None:
         return bodies

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from granary.sources import filesystem
+from granary.workspace import in_parallel
 
 # The text fields of a bulk record, by their header in the publisher's CSV files.
 RECORD_FIELDS = {
@@ -118,6 +121,11 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: str | None
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def write_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> list[DataFrame]:
+    """Write several tables at the same time, each under its keyword, and return them as read back."""
+    return in_parallel(spark, (partial(write_table, df, folder, name) for name, df in tables.items()))
+
+
 def write_facts(facts: DataFrame, folder: str) -> DataFrame:
     """Write the fact table with a partition per domain, and return it as read back.
 

@@ -19,11 +19,6 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
-def statement_names() -> list[str]:
-    """The names of all statements."""
-    return list(_files())
-
-
 def statement(name: str) -> str:
     """A self-contained statement, with the statements that it reads put in front as common table expressions."""
     bodies: dict[str, str] = {}

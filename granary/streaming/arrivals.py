@@ -17,17 +17,20 @@ from granary.workspace import task_count
 DEFAULT_BATCHES = 3
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Stream a table's files so that those present now make up about ``batches`` micro-batches.
 
-    A table that is a folder is streamed where it lies, and files added to it later are picked up. A single file cannot
-    be, so it is first dealt out into several under the job's own ``folder``.
+    A table that is a folder is streamed where it lies, and files added to it later are picked up. A table that is a
+    single file is taken to be complete, and is dealt out once into several files under the job's own ``folder``.
     """
     path = table_path(data_dir, name)
     if not filesystem.is_folder(spark, path):
         path = _dealt_out(read_table(spark, data_dir, name), f"{folder}/inbox", batches)
     files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max(1, math.ceil(files / batches))).parquet(path)
+    per_batch = max(1, math.ceil(files / batches))
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
 def _dealt_out(table: DataFrame, inbox: str, batches: int) -> str:

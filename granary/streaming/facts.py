@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from granary.ingest.normalize import first_facts, judge_records
 from granary.ingest.releases import Footprint
+from granary.operators.joins import broadcast_if_few
 from granary.sources import filesystem
 from granary.sources.tables import FACT_COLUMNS, FACT_KEY, read_table, table_path
 from granary.streaming.arrivals import DEFAULT_BATCHES, catch_up, stream_table
@@ -16,11 +17,12 @@ from granary.workspace import materialize, new_folder
 def read_streamed_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table under ``folder``: the rows of its log that no later row has displaced.
 
-    Displaced rows are rare, so reading costs a small anti-join and no shuffle of the facts by key.
+    Displaced rows are rare, and while they are, reading needs no shuffle.
     """
     log = read_table(spark, folder, "fact_log")
     displaced = log.selectExpr("displaces AS row_id").dropna()
-    return log.join(displaced, "row_id", "left_anti").select(*FACT_COLUMNS, "row_id")
+    standing = log.join(broadcast_if_few(displaced, displaced.count()), "row_id", "left_anti")
+    return standing.select(*FACT_COLUMNS, "row_id")
 
 
 def merge_batch(judged: DataFrame, folder: str) -> None:
@@ -44,5 +46,9 @@ def stream_load_observations(
     filesystem.make_folder(spark, table_path(folder, "fact_log"))
     records = stream_table(spark, data_dir, "staged_rows", folder, batches)
     specs = read_table(spark, data_dir, "domain_specs")
-    catch_up(records.writeStream.foreachBatch(lambda batch, _: merge_batch(judge_records(batch, specs), folder)), folder)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_batch(judge_records(batch, specs), folder)
+
+    catch_up(records.writeStream.foreachBatch(merge), folder)
     return read_streamed_facts(spark, folder)

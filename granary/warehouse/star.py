@@ -51,8 +51,8 @@ class Warehouse:
 
     def facts(self, domain: str, items: Sequence[str] = (), elements: Sequence[int] = ()) -> DataFrame:
         """The long facts of a domain, optionally of some items and elements only."""
-        wanted = Measure(domain, tuple(items), tuple(elements))
-        return self.observation.where(wanted.condition).select("area_code", "item_code", "element_code", "year", "value")
+        facts = self.observation.where(Measure(domain, tuple(items), tuple(elements)).condition)
+        return facts.select("area_code", "item_code", "element_code", "year", "value")
 
     def measures(self, *names: str, required: Sequence[str] = ()) -> DataFrame:
         """One row per area and year, with a column for each of the ``required`` and the other named measures.

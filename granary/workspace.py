@@ -6,13 +6,16 @@ import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from granary.sources import filesystem
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -47,6 +50,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Give a new folder for files that are needed only within the block, and remove that folder afterwards."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        system, location = filesystem.resolve(spark, folder)
+        system.delete(location, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, for a result that several later steps read."""
     shared_folder(df.sparkSession)

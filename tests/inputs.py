@@ -68,7 +68,14 @@ def spec(domain: str, elements: Sequence[int] = (), load_order: int = 1, **field
 def staged(row_id: int, **fields: object) -> dict:
     """A usable record, unless ``fields`` say otherwise."""
     usual = {"domain": "QCL", "area_code": "2", "item_code": "15", "element_code": "5510", "year_label": "2020"}
-    return {"row_id": row_id, "sent_at": START + timedelta(minutes=row_id), **usual, "value": "1", "flag": "A", **fields}
+    return {
+        "row_id": row_id,
+        "sent_at": START + timedelta(minutes=row_id),
+        **usual,
+        "value": "1",
+        "flag": "A",
+        **fields,
+    }
 
 
 def csv_text(records: Iterable[Sequence], header: Sequence[str] = HEADER) -> str:
@@ -85,10 +92,18 @@ def zipped(members: Mapping[str, str | bytes], compression: int = zipfile.ZIP_DE
     return content.getvalue()
 
 
-def download(archive_id: int, content: bytes | None, file_name: str | None = None, hour: int = 0, **fields: object) -> dict:
+def download(
+    archive_id: int, content: bytes | None, file_name: str | None = None, hour: int = 0, **fields: object
+) -> dict:
     file_name = file_name or f"qcl_{archive_id}.zip"
     origin = {"domain": "QCL", "file_name": file_name, "source_url": f"https://example.org/{file_name}"}
-    return {"archive_id": archive_id, **origin, "downloaded_at": START + timedelta(hours=hour), "content": content, **fields}
+    return {
+        "archive_id": archive_id,
+        **origin,
+        "downloaded_at": START + timedelta(hours=hour),
+        "content": content,
+        **fields,
+    }
 
 
 def sha256(content: bytes) -> str:

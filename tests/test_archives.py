@@ -37,9 +37,13 @@ RECORDS = [
         (5510, "2020-2022", "110", "E"),
     ]
 ]
-FIRST = zipped({DATA_MEMBER: csv_text(RECORDS), "All_Flags.csv": "Flag, Description\nA,Official\n E ,Estimated\nA,Again\n"})
+FIRST = zipped(
+    {DATA_MEMBER: csv_text(RECORDS), "All_Flags.csv": "Flag, Description\nA,Official\n E ,Estimated\nA,Again\n"}
+)
 SECOND = zipped({DATA_MEMBER: csv_text(RECORDS[1:2])})
-BAD_CHECKSUM = zipped({DATA_MEMBER: csv_text(RECORDS), "readme": "sound"}, zipfile.ZIP_STORED).replace(b"sound", b"found")
+BAD_CHECKSUM = zipped(
+    {DATA_MEMBER: csv_text(RECORDS), "readme": "sound"}, zipfile.ZIP_STORED
+).replace(b"sound", b"found")
 
 
 def catalogue(*entries):
@@ -98,9 +102,17 @@ def test_the_manifest_reports_damage_and_mismatches(spark, landing_zone, tmp_pat
 def test_accepting_the_same_downloads_again_changes_no_pin(spark, landing_zone, tmp_path):
     first, again = (upsert_release_pins(spark, landing_zone, str(tmp_path)) for _ in range(2))
     pins = {row.file_name: row for row in first.collect()}
-    assert {name: row.action for name, row in pins.items()} == {"a.zip": "updated", "b.zip": "kept", "c.zip": "pinned", "d.zip": "new"}
+    assert {name: row.action for name, row in pins.items()} == {
+        "a.zip": "updated",
+        "b.zip": "kept",
+        "c.zip": "pinned",
+        "d.zip": "new",
+    }
     assert (pins["a.zip"].sha256, pins["a.zip"].catalogue_date_update) == (sha256(SECOND), "2026-01-05")
-    assert (pins["c.zip"].pinned_at, pins["d.zip"].pinned_at) == (pin("c.zip", FIRST)["pinned_at"], START.replace(hour=2))
+    assert (pins["c.zip"].pinned_at, pins["d.zip"].pinned_at) == (
+        pin("c.zip", FIRST)["pinned_at"],
+        START.replace(hour=2),
+    )
     assert_same_rows(again.drop("action").collect(), first.drop("action").collect())
     assert {row.action for row in again.collect()} == {"pinned", "kept"}
     assert {name for line in json_records(edition(tmp_path) / "pins") for name in line} == pins.keys()
@@ -110,13 +122,19 @@ def test_accepting_the_same_downloads_again_changes_no_pin(spark, landing_zone,
 def test_a_late_or_damaged_download_never_displaces_the_current_one(spark, landing_zone, batches):
     assert_same_rows(
         stream_landing_zone(spark, landing_zone, batches=batches).where("file_name < 'd'").collect(),
-        [("a.zip", 4, 1, 2, sha256(SECOND), "mismatch"), ("b.zip", 3, 3, None, None, None), ("c.zip", 1, 0, 8, sha256(FIRST), "pinned")],
+        [
+            ("a.zip", 4, 1, 2, sha256(SECOND), "mismatch"),
+            ("b.zip", 3, 3, None, None, None),
+            ("c.zip", 1, 0, 8, sha256(FIRST), "pinned"),
+        ],
     )
 
 
 def test_unusable_downloads_are_reported_and_stop_nothing(spark, landing_zone, tmp_path):
     assert {row.archive_id for row in unpack_archives(spark, landing_zone, str(tmp_path)).collect()} == {2, 8}
-    problems = {record["archive_id"]: record["problem"] for record in json_records(edition(tmp_path) / "unusable_downloads")}
+    problems = {
+        record["archive_id"]: record["problem"] for record in json_records(edition(tmp_path) / "unusable_downloads")
+    }
     assert problems == {4: "corrupt", 5: "wrong_size", 6: "corrupt", 7: "missing", 9: "no_data_member"}
 
 
@@ -141,13 +159,17 @@ def test_members_of_any_encoding_and_layout_are_read_whole(spark, tmp_path, monk
         for number, (body, _) in enumerate(members)
     ]
     staged = unpack_archives(spark, write_tables(tmp_path, landed_archives=archives))
-    expected = [(number, row_no, *row) for number, (_, rows) in enumerate(members) for row_no, row in enumerate(rows, 1)]
+    expected = [
+        (number, row_no, *row) for number, (_, rows) in enumerate(members) for row_no, row in enumerate(rows, 1)
+    ]
     assert sorted(map(tuple, staged.select("archive_id", "row_no", "area", "note").collect())) == expected
 
 
 def unpack_by_hand(data_dir):
     current = {}
-    for row in sorted(read_rows(data_dir, "landed_archives"), key=lambda row: (row["downloaded_at"], row["archive_id"])):
+    for row in sorted(
+        read_rows(data_dir, "landed_archives"), key=lambda row: (row["downloaded_at"], row["archive_id"])
+    ):
         content = io.BytesIO(row["content"] or b"")
         right_size = row["expected_bytes"] in (None, 0, len(content.getvalue()))
         if right_size and zipfile.is_zipfile(content) and zipfile.ZipFile(content).testzip() is None:
@@ -161,7 +183,9 @@ def unpack_by_hand(data_dir):
 
 
 def test_unpacking_agrees_with_reading_each_archive_by_hand(spark, sample_dir):
-    assert [row.asDict() for row in sorted(unpack_archives(spark, sample_dir).collect())] == list(unpack_by_hand(sample_dir))
+    assert [
+        row.asDict() for row in sorted(unpack_archives(spark, sample_dir).collect())
+    ] == list(unpack_by_hand(sample_dir))
 
 
 def test_the_loaded_warehouse_is_what_the_rules_give_for_the_unpacked_records(spark, sample_dir, tmp_path):
@@ -184,15 +208,28 @@ def test_the_loaded_warehouse_is_what_the_rules_give_for_the_unpacked_records(sp
 
 def test_a_load_counts_every_record_and_replaces_the_earlier_warehouse(spark, tmp_path):
     specs, out_dir = [spec("QCL", [5510]), spec("FS")], f"{tmp_path}/out"
-    load_warehouse(spark, write_tables(tmp_path / "old", landed_archives=[download(1, FIRST, domain="FS")], domain_specs=specs), out_dir)
-    archives = [download(2, SECOND), download(1, FIRST), download(3, zipped({"readme": ""})), download(4, FIRST, domain="ZZ")]
-    summary = load_warehouse(spark, write_tables(tmp_path / "new", landed_archives=archives, domain_specs=specs), out_dir)
+    load_warehouse(
+        spark,
+        write_tables(tmp_path / "old", landed_archives=[download(1, FIRST, domain="FS")], domain_specs=specs),
+        out_dir,
+    )
+    archives = [
+        download(2, SECOND),
+        download(1, FIRST),
+        download(3, zipped({"readme": ""})),
+        download(4, FIRST, domain="ZZ"),
+    ]
+    summary = load_warehouse(
+        spark, write_tables(tmp_path / "new", landed_archives=archives, domain_specs=specs), out_dir
+    )
 
     assert_same_rows(summary.collect(), [("QCL", 3, 7, 2, 2, 1, 0, 2, 1, 1, 210.0), ("FS", *[0] * 9, 0.0)])
     assert_same_rows(spark.sql("SELECT year, production_t FROM v_production").collect(), [(2020, 100.0), (2021, 110.0)])
     assert spark.table("v_food_security").isEmpty()
     warehouse = str(edition(out_dir))
-    assert_same_rows(read_table(spark, warehouse, "dim_flag").collect(), [("QCL", "A", "Official"), ("QCL", "E", "Estimated")])
+    assert_same_rows(
+        read_table(spark, warehouse, "dim_flag").collect(), [("QCL", "A", "Official"), ("QCL", "E", "Estimated")]
+    )
     assert sorted(json.loads(row["counters"])["rows_raw"] for row in read_rows(warehouse, "load_log")) == [0, 7]
     for folder in (warehouse, f"{tmp_path}/new"):
         first = provenance_report(spark, folder).first()
@@ -202,12 +239,19 @@ def test_a_load_counts_every_record_and_replaces_the_earlier_warehouse(spark, tm
 def test_a_folder_of_files_serves_as_the_landing_zone(spark, tmp_path):
     landing = tmp_path / "landing"
     (landing / "later").mkdir(parents=True)
-    for name, content in {"later/qcl_1.zip": FIRST, "qcl_2.zip": SECOND, "qcl_3.zip": BAD_CHECKSUM, "notes.txt": b"x"}.items():
+    for name, content in {
+        "later/qcl_1.zip": FIRST,
+        "qcl_2.zip": SECOND,
+        "qcl_3.zip": BAD_CHECKSUM,
+        "notes.txt": b"x",
+    }.items():
         (landing / name).write_bytes(content)
         os.utime(landing / name, (0, datetime(2026, 3, 8, 2, 30, tzinfo=UTC).timestamp()))
     data_dir = write_tables(tmp_path, domain_specs=[spec("QCL", [5510])])
 
-    downloads = read_downloads(spark, data_dir, str(landing)).select("archive_id", "domain", "file_name", "downloaded_at")
+    downloads = read_downloads(spark, data_dir, str(landing)).select(
+        "archive_id", "domain", "file_name", "downloaded_at"
+    )
     assert_same_rows(downloads.collect(), [(n, "QCL", f"qcl_{n}.zip", datetime(2026, 3, 8, 2, 30)) for n in (1, 2, 3)])
     loaded = load_warehouse(spark, data_dir, landing_dir=str(landing)).first()
     assert (loaded.n_archives, loaded.abs_value_sum) == (2, 210.0)

@@ -15,7 +15,7 @@ from granary.sources.landing import M49_HEADERS
 from granary.statements import statement
 from tests.comparison import connect
 from tests.inputs import DATA_MEMBER, csv_text, download, pin, read_rows, spec, write_tables, zipped
-from tests.outputs import edition
+from tests.outputs import edition, json_records
 
 
 def archive(tonnes):
@@ -66,16 +66,23 @@ def test_models_without_data_keep_their_rows_in_the_scorecard(spark, empty_dir):
 
 
 def test_a_warehouse_with_too_little_data_stops_nothing(spark, tiny_dir, tmp_path):
-    inputs = {"landed_archives": [download(1, archive(1))], "publish_allowlist": read_rows(tiny_dir, "publish_allowlist")}
+    inputs = {
+        "landed_archives": [download(1, archive(1))],
+        "publish_allowlist": read_rows(tiny_dir, "publish_allowlist"),
+    }
     outcomes = full_build(spark, write_tables(tmp_path, domain_specs=[spec("QCL")], **inputs))
     assert [(row.status, row.n) for row in outcomes.collect()] == [("done", n) for n in (1, 1, 11, 35, 0, 0)]
 
 
 def test_a_failed_check_is_stored_and_blocks_every_later_stage(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "in", landed_archives=[download(1, archive(1))], domain_specs=[spec("QCL"), spec("FS")])
+    data_dir = write_tables(
+        tmp_path / "in", landed_archives=[download(1, archive(1))], domain_specs=[spec("QCL"), spec("FS")]
+    )
     out_dir = f"{tmp_path}/out"
     outcomes = full_build(spark, data_dir, out_dir)
-    assert [(row.status, row.n) for row in outcomes.collect()] == [("done", 1)] * 2 + [("failed", 13)] + [("skipped", None)] * 3
+    assert [
+        (row.status, row.n) for row in outcomes.collect()
+    ] == [("done", 1)] * 2 + [("failed", 13)] + [("skipped", None)] * 3
     assert len(read_rows(f"{out_dir}/quality", "check_history")) == 13
     assert main(["build", data_dir, out_dir, "--only", "analysis"]) == 1
     assert not (tmp_path / "out/report").exists()
@@ -110,7 +117,9 @@ def test_a_build_can_start_from_plain_files_and_the_standard_configuration(spark
     data_dir, landing = f"{tmp_path}/config", tmp_path / "landing"
     landing.mkdir()
     (landing / "qcl_1.zip").write_bytes(archive(1))
-    (landing / "catalogue.json").write_text('{"Datasets":\n{"Dataset": [{"DatasetCode": "QCL", "DateUpdate": "2026"}]}}')
+    (landing / "catalogue.json").write_text(
+        '{"Datasets":\n{"Dataset": [{"DatasetCode": "QCL", "DateUpdate": "2026"}]}}'
+    )
     (tmp_path / "m49.csv").write_text(csv_text([], list(M49_HEADERS)))
 
     assert main(["init", data_dir]) == main(["init", data_dir]) == 0
@@ -120,6 +129,8 @@ def test_a_build_can_start_from_plain_files_and_the_standard_configuration(spark
     assert (source["file_name"], source["catalogue_date_update"]) == ("qcl_1.zip", "2026")
 
     def rules(folder):
-        return [{**row, "domain_name": "", "elements": sorted(row["elements"])} for row in read_rows(folder, "domain_specs")]
+        return [
+            {**row, "domain_name": "", "elements": sorted(row["elements"])} for row in read_rows(folder, "domain_specs")
+        ]
 
     assert rules(data_dir) == rules(tiny_dir)

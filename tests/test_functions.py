@@ -30,13 +30,34 @@ def test_periods_are_stored_at_their_middle_year(spark):
 
 def test_only_finite_decimal_numbers_are_values(spark):
     numbers = {"12.5E0": 12.5, " -3 ": -3.0, "+.5": 0.5, "5.": 5.0, "1e-2": 0.01}
-    others = ["<2.5", "NaN", "Infinity", "12F", "12d", "0x1p3", "1,204", "1e999", "1\n", "\t1", ".", "-", "1e", "1-2", "", None]
+    others = [
+        "<2.5",
+        "NaN",
+        "Infinity",
+        "12F",
+        "12d",
+        "0x1p3",
+        "1,204",
+        "1e999",
+        "1\n",
+        "\t1",
+        ".",
+        "-",
+        "1e",
+        "1-2",
+        "",
+        None,
+    ]
     check(spark, text.parse_decimal("x"), numbers | dict.fromkeys(others))
 
 
 def test_integers_are_digits_that_fit(spark):
     integers = {"7": 7, " 007 ": 7, "0" * 30 + "1": 1, "2147483647": 2**31 - 1}
-    check(spark, text.parse_integer("x"), integers | dict.fromkeys(["2147483648", "+7", "-7", "7.0", "7\n", "7 7", "٧", ""]))
+    check(
+        spark,
+        text.parse_integer("x"),
+        integers | dict.fromkeys(["2147483648", "+7", "-7", "7.0", "7\n", "7 7", "٧", ""]),
+    )
 
 
 def test_geography_codes_are_padded_but_never_cut(spark):
@@ -44,7 +65,11 @@ def test_geography_codes_are_padded_but_never_cut(spark):
 
 
 def test_recoding_is_exact_and_has_a_default(spark):
-    check(spark, text.recode("x", {"A": "Official"}, "Other"), {"A": "Official", "a": "Other", " A": "Other", None: "Other"})
+    check(
+        spark,
+        text.recode("x", {"A": "Official"}, "Other"),
+        {"A": "Official", "a": "Other", " A": "Other", None: "Other"},
+    )
 
 
 def test_only_one_complete_standard_object_is_a_json_object(spark):

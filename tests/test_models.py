@@ -45,7 +45,9 @@ def penalty(features):
 def ridge_by_hand(examples, rows):
     train = examples[examples.split == "train"]
     x = standardised(train, train, YIELD_FEATURES)
-    return standardised(rows, train, YIELD_FEATURES) @ np.linalg.solve(x.T @ x + penalty(YIELD_FEATURES), x.T @ train.target)
+    return standardised(rows, train, YIELD_FEATURES) @ np.linalg.solve(
+        x.T @ x + penalty(YIELD_FEATURES), x.T @ train.target
+    )
 
 
 def auc_by_pairs(scored):
@@ -79,7 +81,9 @@ def test_ridge_reaches_the_closed_form_optimum(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     examples = table(yield_forecast_features(spark, data_dir))
     predictions = table(yield_forecast.ridge_yield_forecast(spark, data_dir)).prediction
-    assert predictions.to_numpy() == pytest.approx(ridge_by_hand(examples, examples[examples.split == "test"]), abs=1e-9)
+    assert predictions.to_numpy() == pytest.approx(
+        ridge_by_hand(examples, examples[examples.split == "test"]), abs=1e-9
+    )
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -94,16 +98,24 @@ def test_logistic_regression_reaches_newtons_optimum(spark, request, folder):
         curvature = (x.T * (weights * p * (1 - p))) @ x + penalty(RISK_FEATURES)
         coefficients -= np.linalg.solve(curvature, x.T @ (weights * (p - y)) + penalty(RISK_FEATURES) @ coefficients)
     expected = 1 / (1 + np.exp(-standardised(test, train, RISK_FEATURES) @ coefficients))
-    assert table(hunger_risk.logistic_hunger_risk(spark, data_dir)).risk_score.to_numpy() == pytest.approx(expected, abs=1e-6)
+    assert table(
+        hunger_risk.logistic_hunger_risk(spark, data_dir)
+    ).risk_score.to_numpy() == pytest.approx(expected, abs=1e-6)
 
 
 def test_boosting_without_validation_runs_every_round_and_uses_rows_with_gaps(spark):
-    rows = materialize(spark.range(400, numPartitions=1).selectExpr("0D AS guess", "nullif(id % 21, 10) AS x", "sin(id % 21) AS target"))
+    rows = materialize(
+        spark.range(400, numPartitions=1).selectExpr(
+            "0D AS guess", "nullif(id % 21, 10) AS x", "sin(id % 21) AS target"
+        )
+    )
     train = TrainingSet(rows, 400, fit_scales(rows, ["guess", "x"]))
 
     def error(rounds):
         predict = fit_boosted_regressor(train, Boosting(rounds, 0.3, 2, 5, validate_every=None), "guess")
-        return predict(rows).selectExpr("sum(abs(prediction - target)) / count(prediction)", "count(prediction)").first()
+        return predict(rows).selectExpr(
+            "sum(abs(prediction - target)) / count(prediction)", "count(prediction)"
+        ).first()
 
     (early, _), (late, predicted) = error(2), error(25)
     assert late < early / 3 and predicted == 400
@@ -116,7 +128,9 @@ def test_yield_models_are_scored_on_all_held_out_rows(yields):
         expected = error.abs().mean(), np.sqrt((error**2).mean()), 1 - (error**2).mean() / scored.target.var(ddof=0)
         assert (row.mae, row.rmse, row.r2) == pytest.approx(expected) and row.n_test == len(scored)
     assert standings["boosted"].mae < standings["persistence"].mae
-    assert [model for model, row in standings.items() if row.is_best] == [min(standings, key=lambda m: standings[m].mae)]
+    assert [model for model, row in standings.items() if row.is_best] == [
+        min(standings, key=lambda m: standings[m].mae)
+    ]
 
 
 def test_the_yield_model_relies_on_the_yields_own_history(yields):
@@ -156,7 +170,9 @@ def test_persistence_can_win_and_then_ignores_every_other_feature(spark, tmp_pat
         for year in range(2008, 2024)
         for element, value in ((5312, 3e4), (5412, 1000.0 * code + 900 * (year < 2018 and year % 2)))
     ]
-    data_dir = write_tables(tmp_path, observation=harvests, dim_area=[area(code, "Aland", "Asia") for code in (1, 2, 3)])
+    data_dir = write_tables(
+        tmp_path, observation=harvests, dim_area=[area(code, "Aland", "Asia") for code in (1, 2, 3)]
+    )
     standings = yield_forecast.yield_model_selection(spark, data_dir, f"{tmp_path}/out")
     assert [row.model for row in standings.where("is_best").collect()] == ["persistence"]
     assert len(csv_records(edition(tmp_path / "out") / "yield_predictions")) == 3 * 15
@@ -168,7 +184,9 @@ def test_persistence_can_win_and_then_ignores_every_other_feature(spark, tmp_pat
 
 def test_a_variant_permutes_one_feature_and_leaves_the_other(spark):
     rows = spark.range(3000).selectExpr("id", "id AS a", "nullif(id % 7, 0) AS b")
-    variants = shuffled_variants(rows, 3000, ["id"], ["a", "b"], repeats=2, seed=1).toPandas().fillna(0).sort_values("id")
+    variants = shuffled_variants(
+        rows, 3000, ["id"], ["a", "b"], repeats=2, seed=1
+    ).toPandas().fillna(0).sort_values("id")
     permuted = [variant for _, variant in variants[variants.shuffled == 0].groupby("repeat")]
     for variant in permuted:
         assert sorted(variant.a) == list(range(3000)) and list(variant.b) == list(variant.id % 7)
@@ -182,7 +200,9 @@ def test_classification_metrics_on_known_answers(spark):
         "tied": [(0.0, 0)] * 507 + [(0.5, 0)] * 27 + [(0.0, 1)] * 73 + [(0.5, 1)] * 199,
         "one label": [(0.3, 1)],
     }
-    rows = literal_rows(spark, [(name, *row) for name, rows in examples.items() for row in rows], "name string, p double, label int")
+    rows = literal_rows(
+        spark, [(name, *row) for name, rows in examples.items() for row in rows], "name string, p double, label int"
+    )
     metrics = {row.name: row for row in classification_metrics(rows, ["name"], "p").collect()}
     assert metrics.keys() == {"ranked", "tied"}
     assert (metrics["ranked"].roc_auc, metrics["ranked"].average_precision) == pytest.approx((0.75, 5 / 6))
@@ -233,8 +253,12 @@ def test_shuffling_a_feature_costs_the_classifier_some_accuracy(risks):
 def test_watchlists_rank_without_gaps_and_put_unknown_changes_last(spark, tmp_path):
     growers = [(4, 5e5, None), (3, 9e5, 2.0), (2, 9e5, 2.0), (1, 4e5, 9.0)]
     written = {
-        "yield_forecasts": [(code, "A, B", "Asia", 2025, 1.0, size, "ridge", 1.0, change) for code, size, change in growers],
-        "risk_scores": [(code, "A, B", "Asia", 2024, None, "forest", score) for code, score in enumerate((0.49, 0.5, 0.9))],
+        "yield_forecasts": [
+            (code, "A, B", "Asia", 2025, 1.0, size, "ridge", 1.0, change) for code, size, change in growers
+        ],
+        "risk_scores": [
+            (code, "A, B", "Asia", 2024, None, "forest", score) for code, score in enumerate((0.49, 0.5, 0.9))
+        ],
     }
     for name, rows in written.items():
         write_csv(literal_rows(spark, rows, outputs.OUTPUT_SCHEMAS[name]), f"{tmp_path}/{name}")

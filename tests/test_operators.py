@@ -21,7 +21,9 @@ PANEL = "entity string, year int, x double, y double"
 
 
 def series(spark, values, years=None):
-    return literal_rows(spark, [("A", year, value) for year, value in zip(years or itertools.count(2000), values)], PANEL)
+    return literal_rows(
+        spark, [("A", year, value) for year, value in zip(years or itertools.count(2000), values)], PANEL
+    )
 
 
 def column(rows, expression):
@@ -38,7 +40,9 @@ NUMBERS = st.one_of(st.floats(-1e12, 1e12), st.sampled_from([0.0, 2.5, None]))
 def test_quantiles_are_exact(spark, rows):
     fractions = {"lowest": 0, "p10": 0.1, "median": 0.5, "p90": 0.9, "highest": 1}
     groups = {key: [value for k, value in rows if k == key and value is not None] for key, _ in rows}
-    expected = [(key, len(values), *np.quantile(values, list(fractions.values()))) for key, values in groups.items() if values]
+    expected = [
+        (key, len(values), *np.quantile(values, list(fractions.values()))) for key, values in groups.items() if values
+    ]
     result = quantiles(literal_rows(spark, rows, "key string, x double"), ["key"], "x", fractions)
     assert_same_rows(result.collect(), expected, tolerance=1e-11)
 
@@ -110,7 +114,11 @@ def test_packed_arrays_keep_nulls_in_place(spark):
 
 
 def test_a_line_needs_two_distinct_x_and_r_needs_a_varying_y(spark):
-    pairs = {"line": [(0.0, 1.0), (2.0, 5.0), (9.0, None)], "flat": [(1.0, 0.1), (2.0, 0.1)], "upright": [(0.1, 1.0), (0.1, 2.0)]}
+    pairs = {
+        "line": [(0.0, 1.0), (2.0, 5.0), (9.0, None)],
+        "flat": [(1.0, 0.1), (2.0, 0.1)],
+        "upright": [(0.1, 1.0), (0.1, 2.0)],
+    }
     rows = literal_rows(spark, [(name, 0, *pair) for name, points in pairs.items() for pair in points], PANEL)
     fits = regression.linear_fit(rows, ["entity"], "x", "y")
     assert_same_rows(
@@ -145,12 +153,16 @@ def test_effects_that_cancel_have_shares_of_zero(spark):
     paired = reshape.compare_periods(rows.withColumn("z", F.expr("x * y")), ["entity"], ["x", "y", "z"], 2000, 2024)
     effects = comparisons.log_decomposition(paired, "z", {"x": "x", "y": "y"})
     doubling = 100 * math.log(2)
-    assert_same_rows(effects.select("x_share", "y_share", "x_contrib_pct", "y_contrib_pct").collect(), [(0, 0, doubling, -doubling)])
+    assert_same_rows(
+        effects.select("x_share", "y_share", "x_contrib_pct", "y_contrib_pct").collect(), [(0, 0, doubling, -doubling)]
+    )
 
 
 def test_scores_are_clipped_and_cut_rows_still_shape_the_moments(spark):
     xs = [*range(20), 1000, 50]
-    rows = literal_rows(spark, [("A", year, float(x), None if x == 50 else float(year % 2)) for year, x in enumerate(xs)], PANEL)
+    rows = literal_rows(
+        spark, [("A", year, float(x), None if x == 50 else float(year % 2)) for year, x in enumerate(xs)], PANEL
+    )
     scored = comparisons.composite_score(rows, {"x": -1, "y": 1}, at_least=2)
     assert column(scored, "x_z") == pytest.approx(np.clip((np.mean(xs) - xs) / np.std(xs, ddof=1), -3, 3)[:-1])
     assert min(column(scored, "x_z")) == -3

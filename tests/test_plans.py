@@ -22,7 +22,9 @@ from granary.warehouse import Warehouse
 def wh(spark, sample_dir, tmp_path_factory):
     """The sample warehouse, with its facts laid out as the load writes them."""
     given = Warehouse.open(spark, sample_dir)
-    return Warehouse(write_facts(given.observation, str(tmp_path_factory.mktemp("facts"))), given.dim_area, given.dim_item)
+    return Warehouse(
+        write_facts(given.observation, str(tmp_path_factory.mktemp("facts"))), given.dim_area, given.dim_item
+    )
 
 
 @pytest.fixture
@@ -55,7 +57,9 @@ def test_wide_jobs_scan_and_shuffle_the_facts_once(wh, plan, query):
 
 def test_hot_groups_shrink_before_they_are_shuffled(spark, sample_dir, wh, plan):
     assert re.search("Exchange.*WindowGroupLimit.*Partial", plan(crop_yield_extremes.on(wh)), re.DOTALL)
-    assert re.search("Exchange.*[pP]artial", plan(first_facts(judge_staged_rows(spark, sample_dir), ["row_id"])), re.DOTALL)
+    assert re.search(
+        "Exchange.*[pP]artial", plan(first_facts(judge_staged_rows(spark, sample_dir), ["row_id"])), re.DOTALL
+    )
 
 
 def test_exact_quantiles_read_their_input_once(wh, plan):

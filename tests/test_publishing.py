@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
 from granary.analysis.relations import RELATIONS, cross_country_fits
 from granary.plans.dashboard import publish_dashboard_data
 from granary.serving.audit import publication_audit
@@ -35,7 +33,9 @@ def test_the_export_holds_exactly_the_serving_tables(spark, tiny_dir, tmp_path):
     assert written.keys() == {*BLOCK_STATEMENTS, "meta", "indicators"}
     for block in ("areas", "flags", "dq"):
         assert_same_rows((record.values() for record in written[block]), expected[block])
-    unpacked = [(r["area_code"], *row) for r in written["panel"] for row in zip(r["year"], *(r[name] for name in INDICATORS))]
+    unpacked = [
+        (r["area_code"], *row) for r in written["panel"] for row in zip(r["year"], *(r[name] for name in INDICATORS))
+    ]
     assert_same_rows(unpacked, expected["panel"], tolerance=5.1e-4)
     assert all(value is None or value == round(value, 3) for row in unpacked for value in row)
     (meta,) = written["meta"]
@@ -65,8 +65,14 @@ def test_only_clean_payloads_are_exported_and_each_record_once(spark, awkward_di
 
 
 def test_chart_series_are_written_rounded_and_returned_exact(spark, tiny_dir, tmp_path):
-    exact = {row.area_code: row.agrifood_t_per_cap for row in packed_indicator_series(spark, tiny_dir, str(tmp_path)).collect()}
-    written = {record["area_code"]: record["agrifood_t_per_cap"] for record in json_records(edition(tmp_path) / "indicator_series")}
+    exact = {
+        row.area_code: row.agrifood_t_per_cap
+        for row in packed_indicator_series(spark, tiny_dir, str(tmp_path)).collect()
+    }
+    written = {
+        record["area_code"]: record["agrifood_t_per_cap"]
+        for record in json_records(edition(tmp_path) / "indicator_series")
+    }
     assert written == {code: [value and round(value, 3) for value in values] for code, values in exact.items()} != exact
 
 

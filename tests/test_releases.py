@@ -22,7 +22,9 @@ def delivery(folder, *rows):
 
 
 def test_invalid_records_are_quarantined_as_they_were_sent(spark, tmp_path):
-    data_dir = delivery(tmp_path, staged(1), staged(2, area_code="n/a"), staged(3, item_code=" "), staged(4, area_code="x", value=""))
+    data_dir = delivery(
+        tmp_path, staged(1), staged(2, area_code="n/a"), staged(3, item_code=" "), staged(4, area_code="x", value="")
+    )
     assert [row.row_id for row in normalize_observations(spark, data_dir, f"{tmp_path}/out").collect()] == [1]
     quarantined = read_rows(edition(tmp_path / "out"), "quarantine")
     assert [(row["area_code"], row["item_code"]) for row in quarantined] == [("n/a", "15"), ("2", " ")]
@@ -45,11 +47,20 @@ def test_geography_can_come_from_a_csv_file(spark, tmp_path):
         ("001", "World", "Asia", "", "", "WLD", "", "", ""),
     ]
     (tmp_path / "m49.csv").write_text(csv_text(places, list(M49_HEADERS)), encoding="utf-8-sig")
-    rows = (staged(n, area_code=code, m49_code=m49) for n, (code, m49) in enumerate([("2", "'4"), ("5000", "1"), ("214", "158")]))
+    rows = (
+        staged(n, area_code=code, m49_code=m49)
+        for n, (code, m49) in enumerate([("2", "'4"), ("5000", "1"), ("214", "158")])
+    )
     areas = area_dimension(spark, delivery(tmp_path, *rows), geography_csv=f"{tmp_path}/m49.csv")
     assert_same_rows(
-        areas.select("area_code", "m49_code", "is_aggregate", "iso3", "region", "is_ldc", "is_lldc", "is_sids").collect(),
-        [(2, "004", 0, "ALA", "Asia", 1, 0, 0), (5000, "001", 1, None, None, 0, 0, 0), (214, "158", 0, "TWN", "Asia", 0, 0, 0)],
+        areas.select(
+            "area_code", "m49_code", "is_aggregate", "iso3", "region", "is_ldc", "is_lldc", "is_sids"
+        ).collect(),
+        [
+            (2, "004", 0, "ALA", "Asia", 1, 0, 0),
+            (5000, "001", 1, None, None, 0, 0, 0),
+            (214, "158", 0, "TWN", "Asia", 0, 0, 0),
+        ],
     )
 
 

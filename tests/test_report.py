@@ -62,7 +62,9 @@ def test_findings_about_series(findings, answer):
     output = answer("q01").set_index("year").production_mt.dropna().sort_index()
     multiple, years = output.iloc[-1] / output.iloc[0], output.index[-1] - output.index[0]
     assert findings["q01", "production_mt_multiple", "World"] == pytest.approx(multiple)
-    assert findings["q01", "production_mt_annual_growth_pct", "World"] == pytest.approx(100 * (multiple ** (1 / years) - 1))
+    assert findings["q01", "production_mt_annual_growth_pct", "World"] == pytest.approx(
+        100 * (multiple ** (1 / years) - 1)
+    )
     warming = answer("q21").pivot(index="year", columns="region", values="temp_change_c")
     assert findings["q21", "temp_change_c_peak_year", "World"] == warming.World.idxmax()
     nitrogen = answer("q16").pivot(index="year", columns="region", values="n_kg_per_ha").iloc[-1].drop("World")
@@ -75,10 +77,16 @@ def test_findings_about_countries(findings, answer):
     third = growth.iloc[2]
     assert findings["q30", "gap_pp_lowest_3", f"{third.area} [{third.area_code}]"] == pytest.approx(third.gap_pp)
     assert findings["q30", "lagging", "Africa"] == len(growth.query("gap_pp < 0 and region == 'Africa'"))
-    assert findings["q31", "score_median", "Asia"] == pytest.approx(answer("q31").query("region == 'Asia'").score.median())
+    assert findings["q31", "score_median", "Asia"] == pytest.approx(
+        answer("q31").query("region == 'Asia'").score.median()
+    )
     hunger = answer("q11").query("gdp_cap_ppp > 0 and pou_pct > 0")
-    assert findings["q11", "r", "income_hunger"] == pytest.approx(np.log(hunger.gdp_cap_ppp).corr(np.log(hunger.pou_pct)))
-    assert findings["q11", "median_value", "income_low"] == pytest.approx(hunger.query("gdp_cap_ppp < 3000").pou_pct.median())
+    assert findings["q11", "r", "income_hunger"] == pytest.approx(
+        np.log(hunger.gdp_cap_ppp).corr(np.log(hunger.pou_pct))
+    )
+    assert findings["q11", "median_value", "income_low"] == pytest.approx(
+        hunger.query("gdp_cap_ppp < 3000").pou_pct.median()
+    )
 
 
 def test_findings_from_published_tables_equal_those_from_the_warehouse(spark, awkward_dir, tmp_path):

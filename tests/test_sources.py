@@ -9,15 +9,28 @@ from types import SimpleNamespace
 import pytest
 
 from granary.operators.sets import literal_rows
+from granary.sources import filesystem
 from granary.sources.editions import latest_edition, new_edition
 from granary.sources.exports import write_csv, write_json
-from granary.workspace import CHECKPOINT_SETTING, in_parallel, new_folder, shared_folder
+from granary.workspace import CHECKPOINT_SETTING, in_parallel, new_folder, scratch_folder, shared_folder
 from tests.comparison import assert_same_rows
 from tests.outputs import json_records
 
 
 def test_csv_keeps_awkward_text_and_tells_null_from_empty(spark, tmp_path):
-    names = ["a, b", 'say "hi"', "Île", " padded ", "two\nlines", "two\r\nlines", "back\\slash", "#hash", "", None, "null"]
+    names = [
+        "a, b",
+        'say "hi"',
+        "Île",
+        " padded ",
+        "two\nlines",
+        "two\r\nlines",
+        "back\\slash",
+        "#hash",
+        "",
+        None,
+        "null",
+    ]
     rows = [(name, position, None if name is None else 0.1 + position / 3) for position, name in enumerate(names)]
     table = write_csv(literal_rows(spark, rows, "name string, position bigint, x double"), f"{tmp_path}/table")
     assert_same_rows(table.collect(), rows, tolerance=0)
@@ -56,6 +69,13 @@ def test_scratch_folders_lie_in_the_configured_shared_folder(spark, tmp_path):
     assert new_folder(session, "job").startswith(f"{tmp_path}/job-")
 
 
+def test_a_scratch_folder_is_gone_after_its_block_even_on_failure(spark):
+    with pytest.raises(InterruptedError), scratch_folder(spark, "job") as folder:
+        spark.range(1).write.parquet(f"{folder}/rows")
+        raise InterruptedError
+    assert not filesystem.exists(spark, folder) and filesystem.exists(spark, shared_folder(spark))
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

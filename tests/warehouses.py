@@ -60,7 +60,10 @@ def _staged_rows(chance: random.Random) -> Iterator[dict]:
     """Deliberately dirty records. For each field, the usual values come first and the odd ones second."""
     fields = {
         "domain": (("QCL", "ET", "GT", "PP"), ("ZZ", "qcl")),
-        "area_code": (("2", "3", "4", "214", "5000", "3000000001"), (" 2", "002", "+2", "2.0", "2\n", "9" * 20, "", None)),
+        "area_code": (
+            ("2", "3", "4", "214", "5000", "3000000001"),
+            (" 2", "002", "+2", "2.0", "2\n", "9" * 20, "", None),
+        ),
         "m49_code": (("'004", "8", "1234"), (" ' 12", "'", "", None)),
         "area": (("First", "Second"), (None,)),
         "item_code": (("15", "56"), (" 15 ", "015", " ", None)),
@@ -68,9 +71,15 @@ def _staged_rows(chance: random.Random) -> Iterator[dict]:
         "months_code": (("7020", "7021"), ("7021 ", "", None)),
         "months": (("Year", "Annual"), (None,)),
         "element_code": (("5510", "5532", "7271"), ("05510", "5510 ", "e5", "-1", "99999999999", None)),
-        "year_label": (("2020", "2021", "2019-2021"), ("2019/20", " 1999 ", "2020-21", "1960", "2026", "n.d.", "999", None)),
+        "year_label": (
+            ("2020", "2021", "2019-2021"),
+            ("2019/20", " 1999 ", "2020-21", "1960", "2026", "n.d.", "999", None),
+        ),
         "source_code": (("3050",), (" 3050", "03050", "3077", None)),
-        "value": (("200", "3e7", "0", "12.5"), ("-.5", "+5.", " 7 ", "1e999", "NaN", "12F", "0x1p3", "1,2", "<2", "", None)),
+        "value": (
+            ("200", "3e7", "0", "12.5"),
+            ("-.5", "+5.", " 7 ", "1e999", "NaN", "12F", "0x1p3", "1,2", "<2", "", None),
+        ),
         "flag": (("A", "E"), (" M ", "m", "O", "", None)),
         "note": ((None,), ('a "b",\nc',)),
     }
@@ -85,7 +94,13 @@ def _drafts() -> Iterator[dict]:
         1: [("meta", public), ("risk", '{"area": "A", "yield_x": {"secret": 1}}'), ("panel", "not checked")],
         2: [("meta", '{"data_classification": "Public"}'), ("risk", '{"Area": 1, " area": null}'), ("extra", "{}")],
         3: [("risk", '{"\\u0061rea": 1, "phone": 2}'), ("risk", '{"phone": 3}'), ("risk", '{"area": '), ("risk", None)],
-        4: [("meta", public), ("meta", public[:-1]), ("meta", f"[{public}]"), ("risk", "[1]"), ("risk", '{"area": 1} x')],
+        4: [
+            ("meta", public),
+            ("meta", public[:-1]),
+            ("meta", f"[{public}]"),
+            ("risk", "[1]"),
+            ("risk", '{"area": 1} x'),
+        ],
     }
     records = [(payload, *record) for payload, records in payloads.items() for record in records]
     for record_id, (payload_id, block, body) in enumerate(records):
@@ -96,8 +111,20 @@ def awkward_tables() -> dict[str, list[dict]]:
     """The tables, the same on every call."""
     chance = random.Random(7)
     items = sorted({tuple(series.split("/")[:2]) for series, _ in _series()})
-    places = [("4", "Asia", "x"), ("004", "Europe", ""), ("008", "  ", " "), ("1234", "Africa", None), (None, "Asia", "x")]
-    legend = [("QCL", " A ", "Official"), ("QCL", "A", "Again"), ("QCL", None, "Unmarked"), ("QCL", "E", None), ("FS", "X", "Other")]
+    places = [
+        ("4", "Asia", "x"),
+        ("004", "Europe", ""),
+        ("008", "  ", " "),
+        ("1234", "Africa", None),
+        (None, "Asia", "x"),
+    ]
+    legend = [
+        ("QCL", " A ", "Official"),
+        ("QCL", "A", "Again"),
+        ("QCL", None, "Unmarked"),
+        ("QCL", "E", None),
+        ("FS", "X", "Other"),
+    ]
     return {
         "observation": list(_facts(chance)),
         "dim_area": list(_areas(chance)),
@@ -114,7 +141,9 @@ def awkward_tables() -> dict[str, list[dict]]:
             {"line_no": line, "m49_code": code, "region": region, "iso3": "ABC", "ldc": mark}
             for line, (code, region, mark) in enumerate(places)
         ],
-        "flag_legend": [dict(zip(("line_no", "domain", "flag", "description"), (line, *row))) for line, row in enumerate(legend)],
+        "flag_legend": [
+            dict(zip(("line_no", "domain", "flag", "description"), (line, *row))) for line, row in enumerate(legend)
+        ],
         "publication_drafts": list(_drafts()),
         "publish_allowlist": [
             {"block": "meta"},
