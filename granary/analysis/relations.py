@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions import named
-from granary.functions.numeric import clip
+from granary.functions.numeric import clip, round_half_even
 from granary.operators.comparisons import band_membership, band_summary
 from granary.operators.ranking import both_ends
 from granary.operators.regression import fitted_value, line_points, linear_fit
@@ -113,7 +113,8 @@ def residual_outliers(points: DataFrame, k: int) -> DataFrame:
     """The ``k`` notable points furthest above and below each relation's line. All points take part in the fit."""
     # There is at most one line per entry of RELATIONS.
     candidates = points.where("notable").join(F.broadcast(fit_relations(points)), "fit")
-    residuals = candidates.withColumn("residual", F.col("line_y") - fitted_value("line_x"))
+    # Rounded, so that points that lie on the line tie and are not ordered by floating-point noise.
+    residuals = candidates.withColumn("residual", round_half_even(F.col("line_y") - fitted_value("line_x"), 12))
     return both_ends(residuals, ["fit"], "residual", "area_code", k, sides=("high", "low"))
 
 

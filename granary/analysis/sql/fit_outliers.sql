@@ -1,5 +1,5 @@
 WITH residuals AS (
-    SELECT *, line_y - intercept - slope * line_x AS residual, unnest(['high', 'low']) AS side
+    SELECT *, round(line_y - intercept - slope * line_x, 12) AS residual, unnest(['high', 'low']) AS side
     FROM relation_points
     JOIN cross_country_fits USING (fit)
     WHERE fit IN ('income_hunger', 'nitrogen_yield') AND notable AND slope IS NOT NULL

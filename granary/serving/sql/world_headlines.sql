@@ -6,7 +6,7 @@ SELECT production_t / 1e6 AS cereal_production_mt,
        temp_change_c,
        unaffordable_pct
 FROM cereal_rows
-JOIN food_security_view USING (area_code, year)
+JOIN food_security_rows USING (area_code, year)
 JOIN temperature_view USING (area_code, year)
 JOIN emissions_view USING (area_code)
 JOIN healthy_diet_view USING (area_code)

@@ -8,4 +8,4 @@ LEFT JOIN fertilizer_view USING (area_code, year)
 LEFT JOIN temperature_view USING (area_code, year)
 LEFT JOIN emissions_view USING (area_code, year)
 LEFT JOIN healthy_diet_view USING (area_code, year)
-LEFT JOIN (SELECT * EXCLUDE (area, region, subregion, is_aggregate) FROM food_security_view) USING (area_code, year)
+LEFT JOIN food_security_rows USING (area_code, year)
