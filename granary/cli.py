@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from granary.ingest.pins import PinMismatchError
 from granary.plans.build import STAGES, Build
@@ -15,6 +17,7 @@ from granary.plans.report import answer_all_questions
 from granary.questions.catalogue import QUESTIONS
 from granary.session import local_session, start_session
 from granary.warehouse import Warehouse
+from granary.warehouse.star import TABLES
 from granary.warehouse.views import register_views
 
 log = logging.getLogger("granary")
@@ -43,11 +46,30 @@ def _answer(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
-    register_views(Warehouse.open(spark, args.warehouse))
+    wh = Warehouse.open(spark, args.warehouse)
+    register_views(wh)
+    for name in TABLES:
+        wh.table(name).createOrReplaceTempView(name)
     spark.sql(args.statement).show(args.rows, truncate=False)
     return 0
 
 
+def _run(spark: SparkSession, args: argparse.Namespace) -> int:
+    options = {"out_dir": args.out_dir} if args.out_dir else {}
+    args.job(spark, args.data_dir, **options).show(args.rows, truncate=False)
+    return 0
+
+
+def _job(path: str) -> Callable[..., DataFrame]:
+    try:
+        job = pkgutil.resolve_name(f"granary.{path}")
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no {path}") from error
+    if not callable(job) or list(inspect.signature(job).parameters)[:2] != ["spark", "data_dir"]:
+        raise argparse.ArgumentTypeError(f"{path} is not a job")
+    return job
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="granary", description="Food and agriculture statistics on Spark.")
     parser.add_argument("--local", type=int, metavar="CPUS", help="run on this machine, not on spark-submit's master")
@@ -81,12 +103,22 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=50, help="how many rows to print")
     sql.set_defaults(command=_sql)
+
+    run = commands.add_parser("run", help="run any single job, and print the first rows of its result")
+    run.add_argument("job", type=_job, help="module and name, such as ingest.releases.release_revisions")
+    run.add_argument("data_dir", help="folder of the input tables")
+    run.add_argument("--out-dir", help="folder for the outputs and saved progress of a job that writes")
+    run.add_argument("--rows", type=int, default=50, help="how many rows to print")
+    run.set_defaults(command=_run)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status, which is 1 if a build was stopped."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command is _run and args.out_dir and "out_dir" not in inspect.signature(args.job).parameters:
+        parser.error(f"{args.job.__name__} writes nothing, so it takes no --out-dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     return args.command(local_session(args.local) if args.local else start_session(), args)

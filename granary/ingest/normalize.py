@@ -30,6 +30,7 @@ _WANTED = f"""
     AND if(size(spec.elements) = 0, element_code IS NOT NULL, array_contains(spec.elements, element_code))
     AND year BETWEEN {codes.FIRST_YEAR} AND {codes.LAST_YEAR}
 """
+_INCOMPLETE_KEY = "area_code IS NULL OR coalesce(item_code, '') = ''"
 
 
 def judge_records(records: DataFrame, specs: DataFrame) -> DataFrame:
@@ -43,12 +44,12 @@ def judge_records(records: DataFrame, specs: DataFrame) -> DataFrame:
     tidied = {
         "sent": F.struct(*records.columns),
         "load_order": F.col("spec.load_order"),
+        "area_code": parse_integer("area_code", "bigint"),
         "item_code": F.expr("trim(if(spec.item_col = 'Months', months_code, item_code))"),
         "item": F.expr("if(spec.item_col = 'Months', months, item)"),
         "flag": trimmed_or_empty("flag"),
     }
     parsed = {
-        "area_code": parse_integer("area_code", "bigint"),
         "element_code": parse_integer("element_code"),
         "year": period_to_year("year_label"),
         "value": parse_decimal("value"),
@@ -56,7 +57,7 @@ def judge_records(records: DataFrame, specs: DataFrame) -> DataFrame:
     reasons = {
         "filter": F.expr(f"({_WANTED}) IS NOT TRUE"),
         "missing": F.isnull("value") | F.col("flag").isin(*NO_VALUE_FLAGS),
-        "invalid": F.expr("area_code IS NULL OR coalesce(item_code, '') = ''"),
+        "invalid": F.expr(_INCOMPLETE_KEY),
     }
     configured = records.join(specs.select("domain", spec), "domain").withColumns(tidied)
     return with_columns_once(configured, parsed).withColumn("drop_reason", first_match(reasons)).drop("spec")
@@ -111,7 +112,8 @@ def judge_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the staged delivery's facts by domain, and quarantine its invalid records as they were sent."""
     judged = judge_staged_rows(spark, data_dir)
-    invalid = judged.where("drop_reason = 'invalid'").select("sent.*")
+    # The first filter follows from the second, but is far cheaper and can run before the other fields are parsed.
+    invalid = judged.where(_INCOMPLETE_KEY).where("drop_reason = 'invalid'").select("sent.*")
     with job_output(spark, out_dir, "normalized") as folder:
         facts, _ = in_parallel(
             spark,

@@ -27,8 +27,7 @@ class Footprint:
     """
 
     def __init__(self, facts: DataFrame) -> None:
-        """``facts`` must be cheap to read again."""
-        reporters = facts.select(*_REPORTER).distinct()
+        reporters = materialize(facts.select(*_REPORTER).distinct())
         summary = reporters.agg(F.count("*"), F.collect_set("domain"), F.min("area_code"), F.max("area_code"))
         n, self.domains, *self._area_range = summary.first()
         self._reporters = broadcast_if_few(reporters, n)

@@ -17,23 +17,26 @@ from granary.sources.landing import read_downloads
 from granary.sources.tables import write_table
 from granary.workspace import in_parallel
 
-# Zipped bytes. Unpacking multiplies them many times over, which Spark's own sizing of partitions cannot foresee.
-BYTES_PER_TASK = 32 << 20
+# Both are zipped bytes, which unpacking multiplies many times over.
+BYTES_PER_TASK = 128 << 20
 MIN_BYTES_TO_SPREAD = 1 << 20
 
 
 def unpack_current(downloads: DataFrame, manifest: DataFrame, members: Mapping[str, Member]) -> DataFrame:
     """The records of the downloads that the manifest marks as current, in partitions of similar size.
 
-    Records are shuffled only if some archive is more than one task's fair share of the work.
+    A large and even landing zone is unpacked where it is read, without any shuffle. A small one is first dealt to all
+    cores, and if one archive is more than a core's share of the work, its records are shared out as well.
     """
-    current = manifest.where("is_current")
+    current, cores = manifest.where("is_current"), downloads.sparkSession.sparkContext.defaultParallelism
     n, size, largest = current.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
-    tasks = max(downloads.sparkSession.sparkContext.defaultParallelism, math.ceil(size / BYTES_PER_TASK))
+    tasks = max(cores, math.ceil(size / BYTES_PER_TASK))
     archives = downloads.join(broadcast_if_few(current.select("archive_id"), n), "archive_id", "left_semi")
-    # Partitioned by the bare id, this shuffle could be merged with the join's and then be coalesced.
-    dealt = archives.repartition(tasks, F.xxhash64("archive_id"))
-    return read_members(dealt, members, spread_over=tasks if largest > max(size / tasks, MIN_BYTES_TO_SPREAD) else None)
+    if tasks == cores:
+        # Partitioned by the bare id, this shuffle could be merged with the join's and then be coalesced.
+        archives = archives.repartition(cores, F.xxhash64("archive_id"))
+    is_lopsided = largest > max(size / cores, MIN_BYTES_TO_SPREAD)
+    return read_members(archives, members, spread_over=tasks if is_lopsided else None)
 
 
 def unusable_downloads(manifest: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# With one or two key columns, a hash table of this many rows takes some tens of megabytes.
-MAX_BROADCAST_KEYS = 500_000
+# With one or two key columns, a hash table of this many rows takes at most about 200 MB.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def broadcast_if_few(keys: DataFrame, n_rows: int) -> DataFrame:

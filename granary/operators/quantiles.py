@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` and ``median`` gather all values of a group in one task's memory. Here a group is first counted
 by distinct value, which absorbs ties, and then by narrow value band. The band counts show which bands hold the wanted
-ranks, and only the distinct values in those few bands are ever sorted.
+ranks, and only the distinct values in those few bands are ever sorted. Should one band hold very many of them, that
+sort spills to disk; nothing has to fit in memory.
 """
 
 from __future__ import annotations

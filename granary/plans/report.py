@@ -34,7 +34,10 @@ class Report:
     root: str
 
     def publish(self, wh: Warehouse, only: Iterable[str] | None = None) -> None:
-        """Answer all questions or the named ones. A new answer replaces the old one whole, even if it is empty."""
+        """Answer all questions or the named ones. A new answer replaces the old one whole, even if it is empty.
+
+        The questions run side by side, each scanning only its own series. That costs less than a shared extract would.
+        """
         earlier = self.index()
         with new_edition(self.spark, self.root) as folder:
             jobs = (partial(self._write_answer, wh, folder, *entry) for entry in select_questions(only).items())

@@ -130,6 +130,6 @@ def write_facts(facts: DataFrame, folder: str) -> DataFrame:
     """Write the fact table with a partition per domain, and return it as read back.
 
     Rows stay in the task that produced them, so the largest domain is written by all tasks and not by one. Within a
-    file they are ordered by series, which lets row-group statistics skip the items that a query does not ask for.
+    file they are ordered by series, which lets page statistics skip the items that a query does not ask for.
     """
     return write_table(facts.sortWithinPartitions(*FACT_ORDER), folder, "observation", partition_by="domain")

@@ -57,6 +57,7 @@ def append_alerts(judged: DataFrame, stored: DataFrame, folder: str, batch_id: i
     """Append an alert for each usable record that differs from its stored fact by more than a tenth.
 
     Alerts that an interrupted attempt at the same batch has already written are left out, so each appears once.
+    The stored side of the join has one row per key, so adaptive execution can split a key that arrives very often.
     """
     arrived = materialize(usable(judged).selectExpr("row_id", *FACT_KEY, "value AS new_value"))
     known = Footprint(arrived).inside(stored).selectExpr(*FACT_KEY, "value AS old_value")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
+from functools import cache, partial
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,28 +16,43 @@ from granary.sources.tables import read_table
 from granary.warehouse.areas import is_country, is_region
 from granary.warehouse.measures import CROP, FORMULAS, Measure, any_condition, stored_inputs
 
+TABLES = ("observation", "dim_area", "dim_item")
+
 
-@dataclass(frozen=True)
 class Warehouse:
-    """Long facts with their area and item dimensions, as DataFrames from any source.
+    """Long facts with their area and item dimensions. A table is opened when it is first used.
 
     Labels are joined after facts have been aggregated. The area dimension grows with the data, so joins to it carry no
     hint and Spark broadcasts it only while its size allows.
     """
 
-    observation: DataFrame
-    dim_area: DataFrame
-    dim_item: DataFrame
+    def __init__(self, spark: SparkSession, table: Callable[[str], DataFrame]) -> None:
+        """``table`` gives each of the ``TABLES`` by name, as ``spark.table`` does for those in a catalog."""
+        self.spark, self.table = spark, cache(table)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Warehouse:
         """The warehouse stored in a data folder."""
-        return cls(*(read_table(spark, data_dir, name) for name in ("observation", "dim_area", "dim_item")))
+        return cls(spark, partial(read_table, spark, data_dir))
+
+    def with_facts(self, observation: DataFrame) -> Warehouse:
+        """The same dimensions around other facts."""
+        return Warehouse(self.spark, lambda name: observation if name == "observation" else self.table(name))
+
+    @property
+    def observation(self) -> DataFrame:
+        """One fact per domain, area, item, element and year."""
+        return self.table("observation")
+
+    @property
+    def dim_area(self) -> DataFrame:
+        """One row per area, whether a country, a former state or an aggregate."""
+        return self.table("dim_area")
 
     @property
-    def spark(self) -> SparkSession:
-        """The session that the tables belong to."""
-        return self.observation.sparkSession
+    def dim_item(self) -> DataFrame:
+        """One row per domain and item."""
+        return self.table("dim_item")
 
     def countries(self, *columns: str) -> DataFrame:
         """``area_code`` and the given dimension columns of every country."""
@@ -93,10 +110,12 @@ def warehouse_query(query: Callable[..., DataFrame]) -> WarehouseQuery:
     The undecorated function stays available as ``query.on``, which is how queries build on one another.
     """
 
-    def run(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
-        return query(Warehouse.open(spark, data_dir), **options)
+    def run(spark: SparkSession, data_dir: str, *args: Any, **options: Any) -> DataFrame:
+        return query(Warehouse.open(spark, data_dir), *args, **options)
 
     for attribute in ("__module__", "__name__", "__qualname__", "__doc__"):
         setattr(run, attribute, getattr(query, attribute))
+    where, options = (list(inspect.signature(function).parameters.values()) for function in (run, query))
+    run.__signature__ = inspect.signature(query).replace(parameters=[*where[:2], *options[1:]])
     run.on = query
     return run

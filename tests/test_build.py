@@ -134,3 +134,11 @@ def test_a_build_can_start_from_plain_files_and_the_standard_configuration(spark
         ]
 
     assert rules(data_dir) == rules(tiny_dir)
+
+
+def test_any_job_can_be_run_by_name(spark, tiny_dir, tmp_path, capsys):
+    assert main(["run", "ingest.normalize.load_counters", tiny_dir, "--out-dir", str(tmp_path)]) == 0
+    assert "rows_dropped_dupe" in capsys.readouterr().out and len(read_rows(str(tmp_path), "load_log")) == 9
+    for mistake in (["ingest.nothing"], ["functions.numeric.clip"], ["warehouse.views.land_view", "--out-dir", "x"]):
+        with pytest.raises(SystemExit):
+            main(["run", *mistake, tiny_dir])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -72,7 +70,7 @@ def risks(panel):
 
 def test_no_later_year_affects_an_earlier_example(spark, awkward_dir):
     wh = Warehouse.open(spark, awkward_dir)
-    changed = replace(wh, observation=wh.observation.withColumn("value", F.expr("if(year > 2010, value * 3, value)")))
+    changed = wh.with_facts(wh.observation.withColumn("value", F.expr("if(year > 2010, value * 3, value)")))
     assert_same_rows(*(yield_forecast_features.on(each).where("year <= 2010").collect() for each in (wh, changed)))
 
 
@@ -233,7 +231,7 @@ def test_batch_scoring_gives_the_same_probabilities_as_mllib(spark):
 
 def test_a_forest_does_not_depend_on_how_its_input_is_split(spark, sample_dir, risks):
     wh = Warehouse.open(spark, sample_dir)
-    refitted = hunger_risk.forest_hunger_risk.on(replace(wh, observation=wh.observation.repartition(5)))
+    refitted = hunger_risk.forest_hunger_risk.on(wh.with_facts(wh.observation.repartition(5)))
     assert_same_rows(refitted.collect(), risks.predictions.where("model = 'forest'").drop("model").collect())
 
 

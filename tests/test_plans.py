@@ -22,9 +22,7 @@ from granary.warehouse import Warehouse
 def wh(spark, sample_dir, tmp_path_factory):
     """The sample warehouse, with its facts laid out as the load writes them."""
     given = Warehouse.open(spark, sample_dir)
-    return Warehouse(
-        write_facts(given.observation, str(tmp_path_factory.mktemp("facts"))), given.dim_area, given.dim_item
-    )
+    return given.with_facts(write_facts(given.observation, str(tmp_path_factory.mktemp("facts"))))
 
 
 @pytest.fixture

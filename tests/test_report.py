@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
 
@@ -29,7 +27,7 @@ def test_a_rerun_replaces_answers_whole_and_leaves_the_others_untouched(spark, s
     wh, report = Warehouse.open(spark, sample_dir), Report(spark, str(tmp_path))
     report.publish(wh, ["q02", "q11"])
     kept = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/q11_*/*")}
-    report.publish(replace(wh, observation=wh.observation.where("domain != 'QCL'")), ["q02", "q14"])
+    report.publish(wh.with_facts(wh.observation.where("domain != 'QCL'")), ["q02", "q14"])
 
     assert report.answer("q02").isEmpty()
     assert kept == {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/q11_*/*")}

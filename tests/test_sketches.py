@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 
 import pytest
 
@@ -22,7 +21,7 @@ def skewed(spark, tiny_dir):
         "int(1999 + id % 2) AS year",
         "if(id % 3 = 0, 2.5D, tan(id)) AS value",
     )
-    return replace(wh, observation=wh.observation.select(*hot.columns).union(hot))
+    return wh.with_facts(wh.observation.select(*hot.columns).union(hot))
 
 
 def test_percentiles_are_within_one_percent_of_their_rank(skewed):
