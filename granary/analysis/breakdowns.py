@@ -21,8 +21,8 @@ LAND_USES = {"cropland": "cropland_kha", "pasture": "pastures_kha", "forest": "f
 @warehouse_query
 def crop_yield_extremes(wh: Warehouse, k: int = 3) -> DataFrame:
     """The highest-yielding and the lowest-yielding countries of every crop and year."""
-    yields = wh.facts("QCL", elements=[codes.KG_PER_HECTARE]).join(wh.countries("area"), "area_code")
-    ends = both_ends(yields, ["item_code", "year"], "value", "area_code", k)
+    yields = wh.facts("QCL", elements=[codes.KG_PER_HECTARE]).join(wh.countries(), "area_code", "left_semi")
+    ends = both_ends(yields, ["item_code", "year"], "value", "area_code", k).join(wh.countries("area"), "area_code")
     return ends.select("item_code", "year", "side", "rank", "area_code", "area", thousands("value").alias("yield_t_ha"))
 
 

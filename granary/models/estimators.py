@@ -65,7 +65,7 @@ class Forest:
 
 
 def formula(prediction: Column) -> Predictor:
-    """A predictor that is a plain column expression, and so runs in generated code."""
+    """A predictor that is one column expression over the features."""
     return lambda rows: rows.withColumn("prediction", prediction)
 
 

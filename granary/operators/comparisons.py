@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from granary.functions import named
 from granary.functions.aggregates import share_where, varies
 from granary.functions.numeric import clip, growth_pct, percent, row_count, row_mean
+from granary.operators.joins import with_group_figures
 from granary.operators.quantiles import medians, quantiles
 from granary.operators.reshape import labelled_rows
 
@@ -39,7 +40,7 @@ def frontier_gap(df: DataFrame, keys: Sequence[str], value: str, size: str, frac
     """
     frontiers = quantiles(df, keys, value, {"frontier": fraction}).drop("n")
     gap = F.col("frontier") - F.col(value)
-    return df.join(frontiers, list(keys), "left").withColumns(
+    return with_group_figures(df, frontiers, keys).withColumns(
         {
             "gap": gap,
             "gap_pct": (1 - F.try_divide(value, "frontier")) * 100,

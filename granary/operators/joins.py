@@ -1,11 +1,15 @@
-"""A size check for join sides that grow with the data."""
+"""Joins that leave their large side where it is, as long as a count shows that the other side is small."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# With one or two key columns, a hash table of this many rows takes at most about 200 MB.
+from granary.workspace import materialize
+
+# A hash table of this many narrow rows takes a few hundred megabytes at most.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
@@ -15,3 +19,15 @@ def broadcast_if_few(keys: DataFrame, n_rows: int) -> DataFrame:
     Adaptive execution would choose the same, but only after it has begun to shuffle the large side.
     """
     return F.broadcast(keys) if n_rows <= MAX_BROADCAST_KEYS else keys
+
+
+def with_group_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give every row the ``figures`` of its group, or nulls. With few groups, the rows are not shuffled."""
+    computed = materialize(figures)
+    joined = rows.join(broadcast_if_few(computed, computed.count()), list(keys), "left")
+    return joined.select(*rows.columns, *(column for column in figures.columns if column not in keys))
+
+
+def orphan_keys(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of the rows that a dimension lacks."""
+    return rows.select(*keys).distinct().join(dimension, list(keys), "left_anti")

@@ -9,7 +9,7 @@ from granary.functions import ColumnOrName, as_column, named
 from granary.functions.aggregates import total
 from granary.operators.reshape import labelled_rows
 from granary.operators.sets import union_all
-from granary.quality.rules import IDENTITY_TOLERANCE, cereal_identity, mark_orphans, value_rules
+from granary.quality.rules import IDENTITY_TOLERANCE, cereal_identity, value_rules, with_known_item
 from granary.warehouse import Warehouse, codes
 from granary.warehouse.measures import Measure
 from granary.workspace import materialize
@@ -56,9 +56,13 @@ def _domain_profile(wh: Warehouse) -> DataFrame:
         for name, series in _FRESHNESS.items()
     ]
     counted = wh.observation.groupBy("domain", "area_code", "item_code").agg(*named(**counts), *last_years)
-    orphans = {rule: total(F.when(F.col(rule), F.col("facts"))) for rule in ("orphan_area_codes", "orphan_item_codes")}
+    orphans = {
+        "orphan_area_codes": total(F.when(F.isnull("known_area"), F.col("facts"))),
+        "orphan_item_codes": total(F.when(F.isnull("known_item"), F.col("facts"))),
+    }
     return (
-        mark_orphans(wh, counted)
+        with_known_item(wh, counted)
+        .join(wh.dim_area.selectExpr("area_code", "true AS known_area"), "area_code", "left")
         .groupBy("domain")
         .agg(
             *(F.sum(name).alias(name) for name in counts),

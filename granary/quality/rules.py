@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from granary.operators.joins import orphan_keys, with_group_figures
 from granary.sources.tables import FACT_KEY
 from granary.warehouse import Warehouse, codes, warehouse_query
 
@@ -34,15 +35,10 @@ def value_rules() -> dict[str, Column]:
     }
 
 
-def mark_orphans(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    """Add the booleans ``orphan_area_codes`` and ``orphan_item_codes``: does a row lack its dimension row?
-
-    Two left joins in one pass replace an anti-join, and with it a scan, per dimension.
-    """
-    areas = wh.dim_area.selectExpr("area_code", "false AS orphan_area_codes")
-    items = wh.dim_item.selectExpr("domain", "item_code", "false AS orphan_item_codes")
-    marked = rows.join(items, ["domain", "item_code"], "left").join(areas, "area_code", "left")
-    return marked.fillna(True, ["orphan_area_codes", "orphan_item_codes"])
+def with_known_item(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Add ``known_item``, which is null where the item dimension lacks a row's domain and item."""
+    items = wh.dim_item.selectExpr("domain", "item_code", "true AS known_item")
+    return rows.join(items, ["domain", "item_code"], "left")
 
 
 def cereal_identity(wh: Warehouse) -> DataFrame:
@@ -56,10 +52,13 @@ def cereal_identity(wh: Warehouse) -> DataFrame:
 @warehouse_query
 def quality_violations(wh: Warehouse) -> DataFrame:
     """Every fact that breaks a rule, once per rule, so that it can be corrected at the source."""
-    rules = {**value_rules(), **{name: F.col(name) for name in ("orphan_area_codes", "orphan_item_codes")}}
+    rules = {**value_rules(), "orphan_area_codes": F.col("unknown_area"), "orphan_item_codes": F.isnull("known_item")}
+    # The area dimension can be too large to broadcast, but the codes that it lacks are few. Finding those first, in a
+    # scan of one column, saves shuffling all facts.
+    unknown_areas = orphan_keys(wh.observation, wh.dim_area, ["area_code"]).withColumn("unknown_area", F.lit(True))
     broken_rules = F.array(*(F.when(condition, name) for name, condition in rules.items()))
     single = (
-        mark_orphans(wh, wh.observation)
+        with_group_figures(with_known_item(wh, wh.observation), unknown_areas, ["area_code"])
         .where(F.greatest(*rules.values()))
         .select(F.explode(broken_rules).alias("check_name"), *FACT_KEY, "value")
         .dropna(subset=["check_name"])

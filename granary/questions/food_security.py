@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.aggregates import trough_period
+from granary.operators.joins import with_group_figures
 from granary.operators.latest import last_year, latest_period, latest_rows
 from granary.operators.quantiles import medians
 from granary.operators.reshape import compare_periods
@@ -73,7 +74,7 @@ def import_dependency(wh: Warehouse) -> DataFrame:
     readings = wh.measures("food_import_share_pct", "population_m", required=["cereal_import_dep_pct"])
     countries = materialize(of_countries(wh, latest_rows(readings, ["area_code"])))
     typical = medians(countries, ["region"], "cereal_import_dep_pct", "region_median_pct")
-    return countries.join(typical, "region").select(*countries.columns, "region_median_pct")
+    return with_group_figures(countries, typical, ["region"])
 
 
 @warehouse_query

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from granary.functions import ColumnOrName, named
 from granary.functions.text import is_json_object
+from granary.operators.joins import broadcast_if_few
 from granary.operators.sets import literal_rows
 from granary.sources.editions import job_output
 from granary.sources.exports import write_json
@@ -81,7 +82,8 @@ def publication_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Return the violations in the proposed payloads, and export, each record once, the payloads that have none."""
     drafts = read_table(spark, data_dir, "publication_drafts")
     violations = materialize(find_violations(drafts, read_table(spark, data_dir, "publish_allowlist")))
-    cleared = drafts.join(violations.select("payload_id").distinct(), "payload_id", "left_anti").distinct()
+    blocked = broadcast_if_few(violations.select("payload_id"), violations.count())
+    cleared = drafts.join(blocked, "payload_id", "left_anti").distinct()
     with job_output(spark, out_dir, "audit") as folder:
         write_json(cleared, f"{folder}/cleared_payloads")
     return violations

@@ -146,7 +146,7 @@ def test_members_of_any_encoding_and_layout_are_read_whole(spark, tmp_path, monk
     straddling = "y" * (BLOCK_CHARACTERS - len('Area,Note\na,"\r')) + "\r\nz"
     filler = [("plain", None)] * (BLOCK_CHARACTERS // 4)
     members = [
-        ('﻿Area,Note\r\n Île ,"a ""b"",\r\nc"\r\n"",NULL\r\n', [(" Île ", 'a "b",\r\nc'), (None, "NULL")]),
+        ('\ufeffArea,Note\r\n Île ,"a ""b"",\r\nc"\r\n"",NULL\r\n', [(" Île ", 'a "b",\r\nc'), (None, "NULL")]),
         (("Area\nÃ©\n" + "plain\n" * len(filler) + "Île").encode("latin-1"), [("Ã©", None), *filler, ("Île", None)]),
         ("Area,Note\n" + "plain,\n" * len(filler) + "short\n\nlong,1,2\n", [*filler, ("short", None), ("long", "1")]),
         (f"Note,Other,Area\n{long_text},1,a\n", [("a", long_text)]),
@@ -176,7 +176,7 @@ def unpack_by_hand(data_dir):
             current[row["file_name"]] = row["archive_id"], row["domain"], zipfile.ZipFile(content)
     for archive_id, domain, archive in sorted(current.values()):
         body = next((archive.read(name) for name in archive.namelist() if name.endswith("(Normalized).csv")), b"")
-        text = body.decode("latin-1" if "�" in body.decode(errors="replace") else "utf-8-sig")
+        text = body.decode("latin-1" if "\ufffd" in body.decode(errors="replace") else "utf-8-sig")
         for row_no, record in enumerate(csv.DictReader(io.StringIO(text, newline="")), start=1):
             fields = {column: record.get(header) or None for header, column in RECORD_FIELDS.items()}
             yield {"archive_id": archive_id, "row_no": row_no, "domain": domain, **fields}

@@ -9,7 +9,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from granary.models import hunger_risk, outputs, yield_forecast
-from granary.models.estimators import Boosting, TrainingSet, fit_boosted_regressor
+from granary.models.estimators import (
+    Boosting,
+    Forest,
+    TrainingSet,
+    fit_boosted_classifier,
+    fit_boosted_regressor,
+    fit_forest,
+    fit_logistic,
+    fit_ridge,
+)
 from granary.models.features import RISK_FEATURES, YIELD_FEATURES, risk_features, yield_forecast_features
 from granary.models.forest_scoring import export_trees, mean_probability
 from granary.models.importance import shuffled_variants
@@ -119,6 +128,25 @@ def test_boosting_without_validation_runs_every_round_and_uses_rows_with_gaps(sp
     assert late < early / 3 and predicted == 400
 
 
+@pytest.mark.parametrize("n, x", [(2, "double(id)"), (2, "1D"), (50, "double(NULL)"), (50, "id / 7")])
+def test_every_family_copes_with_degenerate_training_rows(spark, n, x):
+    columns = (f"{x} AS x", f"2 * {x} AS twin", "0.1D AS target", "int(id % 2) AS label", "1D AS weight")
+    rows = materialize(spark.range(n, numPartitions=1).selectExpr(*columns))
+    train, boosting = TrainingSet(rows, n, fit_scales(rows, ["x", "twin"])), yield_forecast.YIELD_BOOSTING
+
+    def predictions(predict):
+        return [row.prediction for row in predict(rows).collect()]
+
+    for regressor in (fit_ridge(train), fit_boosted_regressor(train, boosting, "x")):
+        assert np.isfinite(predictions(regressor)).all()
+    for classifier in (
+        fit_logistic(train),
+        fit_forest(train, Forest(trees=40)),
+        fit_boosted_classifier(train, boosting),
+    ):
+        assert all(0 <= probability <= 1 for probability in predictions(classifier))
+
+
 def test_yield_models_are_scored_on_all_held_out_rows(yields):
     predictions, standings = table(yields.predictions), {row.model: row for row in yields.standings().collect()}
     for model, scored in predictions.groupby("model"):

@@ -9,13 +9,18 @@ import pytest
 from granary.analysis.breakdowns import crop_yield_extremes
 from granary.analysis.series import series_smoothing, series_summary
 from granary.ingest.normalize import first_facts, judge_staged_rows
+from granary.ingest.releases import release_revisions, upsert_release_facts
 from granary.models.panel import build_feature_panel
+from granary.operators import joins
+from granary.quality.rules import quality_violations
 from granary.questions.catalogue import QUESTIONS
+from granary.questions.food_security import import_dependency
 from granary.questions.land import nitrogen_by_region
 from granary.questions.people import staple_price_bands
 from granary.serving.indicators import build_indicator_panel
 from granary.sources.tables import write_facts
 from granary.warehouse import Warehouse
+from tests.comparison import assert_matches_statement
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +65,21 @@ def test_hot_groups_shrink_before_they_are_shuffled(spark, sample_dir, wh, plan)
     )
 
 
+def test_violations_are_found_without_shuffling_facts_to_a_large_area_dimension(spark, wh, plan):
+    large = spark.range(10**7).selectExpr("id AS area_code", "0 AS is_aggregate")
+    tables = {"observation": wh.observation, "dim_item": wh.dim_item, "dim_area": large}
+    single_fact_rules = plan(quality_violations.on(Warehouse(spark, tables.get))).partition("cereal_yield_identity")[0]
+    assert fact_scans(single_fact_rules) and "Exchange hashpartitioning" not in single_fact_rules
+
+
+@pytest.mark.parametrize("query", [release_revisions, upsert_release_facts, quality_violations, import_dependency])
+def test_results_are_the_same_beyond_the_broadcast_limit(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_matches_statement(query(shuffling, awkward_dir), query.__name__, awkward_dir)
+
+
 def test_exact_quantiles_read_their_input_once(wh, plan):
     bands = staple_price_bands.on(wh)
     bands.collect()
