@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -20,11 +22,16 @@ from pyspark.sql import functions as F
 from granary.models import SEED
 from granary.models.forest_scoring import Tree, export_trees, mean_probability
 from granary.models.preparation import Scale, filled_array, standardised_array
+from granary.operators.arrays import sum_over_batches
 from granary.workspace import MAX_CONCURRENT_ACTIONS, in_parallel
 
 # Adds the column ``prediction`` to rows that have the features.
 Predictor = Callable[[DataFrame], DataFrame]
 
+_MAX_NEWTON_STEPS = 10
+# The error that remains after a Newton step is of the order of that step's square.
+_LAST_NEWTON_STEP = 1e-5
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -73,29 +80,59 @@ def _with_vector(rows: DataFrame, values: Column) -> DataFrame:
     return rows.withColumn("features", array_to_vector(values))
 
 
-def _fit_linear(estimator: Estimator, train: TrainingSet) -> Column:
-    # A constant feature's best coefficient is 0. Left in, it would make MLlib fall back on an inexact solver.
-    scales = [scale for scale in train.scales if scale.deviation] or train.scales
-    model = estimator.fit(_with_vector(train.rows, standardised_array(scales)))
-    weights = model.coefficients.toArray().tolist()
-    terms = (f"{weight!r}D * {scale.standardised}" for weight, scale in zip(weights, scales))
-    return F.expr(" + ".join([f"{model.intercept!r}D", *terms]))
+def _informative(scales: Sequence[Scale]) -> Sequence[Scale]:
+    """A constant feature's best coefficient is 0. Left in, it would make MLlib fall back on an inexact solver."""
+    return [scale for scale in scales if scale.deviation] or scales
+
+
+def _fit_linear(estimator: Estimator, rows: DataFrame, scales: Sequence[Scale]) -> np.ndarray:
+    """The intercept, followed by the coefficients of the standardised features."""
+    model = estimator.fit(_with_vector(rows, standardised_array(scales)))
+    return np.r_[model.intercept, model.coefficients.toArray()]
+
+
+def _linear(coefficients: np.ndarray, scales: Sequence[Scale]) -> Column:
+    inputs = ["1", *(scale.standardised for scale in scales)]
+    return F.expr(" + ".join(f"{weight!r}D * {value}" for weight, value in zip(coefficients.tolist(), inputs)))
 
 
 def fit_ridge(train: TrainingSet, alpha: float = 1.0) -> Predictor:
     """Minimise the sum of squared errors plus ``alpha`` times the squared coefficients of the standardised features."""
+    scales = _informative(train.scales)
     # MLlib averages the errors and divides its penalty by the target's deviation.
     penalty = alpha * train.rows.agg(F.stddev_pop("target")).first()[0] / train.n
     estimator = LinearRegression(labelCol="target", regParam=penalty, solver="normal", standardization=False, tol=1e-12)
-    return formula(_fit_linear(estimator, train))
+    return formula(_linear(_fit_linear(estimator, train.rows, scales), scales))
 
 
 def fit_logistic(train: TrainingSet, strength: float = 0.5) -> Predictor:
-    """Minimise ``strength`` times the weighted log loss plus half the squared coefficients."""
-    estimator = LogisticRegression(
-        weightCol="weight", regParam=1 / (strength * train.n), standardization=False, tol=1e-14, maxIter=1000
-    )
-    return formula(1 / (1 + F.exp(-_fit_linear(estimator, train))))
+    """Minimise ``strength`` times the weighted log loss plus half the squared coefficients.
+
+    MLlib's solver gets near the optimum safely but then creeps. From there, Newton steps each double the exact digits.
+    """
+    scales = _informative(train.scales)
+    estimator = LogisticRegression(weightCol="weight", regParam=1 / (strength * train.n), standardization=False)
+    coefficients = _fit_linear(estimator, train.rows, scales)
+    examples = train.rows.select("label", "weight", standardised_array(scales).alias("x"))
+    for _ in range(_MAX_NEWTON_STEPS):
+        step = _newton_step(examples, coefficients, strength)
+        coefficients = coefficients - step
+        if np.abs(step).max() < _LAST_NEWTON_STEP:
+            break
+    return formula(1 / (1 + F.exp(-_linear(coefficients, scales))))
+
+
+def _newton_step(examples: DataFrame, coefficients: np.ndarray, strength: float) -> np.ndarray:
+    def derivatives(batch: pd.DataFrame) -> np.ndarray:
+        """The log loss's matrix of second derivatives, with its gradient as one more row."""
+        x, weight = np.c_[np.ones(len(batch)), np.stack(batch["x"])], batch["weight"].to_numpy()
+        p = (1 + np.tanh(x @ coefficients / 2)) / 2
+        return np.vstack([x.T * (weight * p * (1 - p)), weight * (p - batch["label"].to_numpy())]) @ x
+
+    size = len(coefficients)
+    loss = strength * sum_over_batches(examples, derivatives, (size + 1, size))
+    penalised = np.r_[0.0, np.ones(size - 1)]
+    return np.linalg.solve(loss[:-1] + np.diag(penalised), loss[-1] + penalised * coefficients)
 
 
 def _fit_boosted(estimator: Estimator, rows: DataFrame, train: TrainingSet, settings: Boosting) -> Model:

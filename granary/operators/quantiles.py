@@ -57,14 +57,12 @@ def _position(fraction: float) -> str:
 
 def _wanted_bands(counts: DataFrame, fractions: Iterable[float]) -> DataFrame:
     """The bands that hold a neighbour of some wanted position, with the number of values ``_before`` each."""
+    in_order = Window.partitionBy("_group").orderBy("_band")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bands = (
         counts.groupBy("_group", "_band")
         .agg(F.sum("_rows").alias("_size"))
-        .selectExpr(
-            "*",
-            "sum(_size) OVER (PARTITION BY _group ORDER BY _band) - _size AS _before",
-            "sum(_size) OVER (PARTITION BY _group) AS n",
-        )
+        .withColumns({"_before": F.sum("_size").over(in_order) - F.col("_size"), "n": F.sum("_size").over(whole_group)})
     )
     holds_neighbour = (
         F.expr(f"_before <= ceil({position}) AND floor({position}) < _before + _size")

@@ -107,7 +107,7 @@ def test_logistic_regression_reaches_newtons_optimum(spark, request, folder):
     expected = 1 / (1 + np.exp(-standardised(test, train, RISK_FEATURES) @ coefficients))
     assert table(
         hunger_risk.logistic_hunger_risk(spark, data_dir)
-    ).risk_score.to_numpy() == pytest.approx(expected, abs=1e-6)
+    ).risk_score.to_numpy() == pytest.approx(expected, rel=1e-8)
 
 
 def test_boosting_without_validation_runs_every_round_and_uses_rows_with_gaps(spark):
