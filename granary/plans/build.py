@@ -1,9 +1,9 @@
 """The whole build, from landed archives to published data.
 
-Stages hand over through their folders under ``out_dir``. A stage that ends adds a line to the stage log, with the
-*basis* that it worked from: a fingerprint of its input files, and the editions of the earlier outputs that it read.
-A build that is started again skips every stage that has a line for its present basis, so it resumes where it stopped,
-and after a change of input it does all that the change affects.
+Stages hand over through their folders under ``out_dir``. Each run of a stage is logged with the *basis* that it works
+from: a fingerprint of its input files, and the editions of the earlier outputs that it reads. A build that is started
+again reuses every stage whose last run ended on its present basis. So it resumes where it stopped, and after a change
+of input it repeats just what the change affects.
 """
 
 from __future__ import annotations
@@ -12,25 +12,23 @@ import logging
 import time
 from collections.abc import Iterable
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from granary.functions.audit import utc_time
 from granary.ingest.load import write_warehouse
 from granary.ingest.manifest import build_manifest, read_manifest, write_manifest
 from granary.ingest.pins import accept_releases, require_reviewed, reviewed_pins, write_pins
 from granary.operators.sets import literal_rows
 from granary.plans.dashboard import publish_dashboard_data
 from granary.plans.report import Report
+from granary.plans.stage_log import STARTED, Outcome, StageLog, fingerprint
 from granary.plans.training import MODEL_SETTINGS, ModelSettings, train_models
 from granary.quality.gate import Verdict, quality_gate
-from granary.sources import filesystem
 from granary.sources.editions import latest_edition, new_edition
 from granary.sources.exports import write_csv
 from granary.sources.landing import read_downloads, read_geography
-from granary.sources.tables import SCHEMAS, read_table, table_path
+from granary.sources.tables import read_table, table_path
 from granary.warehouse import Warehouse
 from granary.warehouse.views import register_views
 from granary.workspace import new_folder
@@ -54,13 +52,6 @@ _EARLIER_OUTPUTS = {
 }
 
 
-class Outcome(NamedTuple):
-    """How a stage ended, and the size of its main output."""
-
-    status: str
-    n: int | None = None
-
-
 @dataclass(frozen=True)
 class Build:
     """A build of the inputs in ``data_dir`` into ``out_dir``.
@@ -85,7 +76,6 @@ class Build:
         wanted = set(stages)
         if unknown := wanted - set(STAGES):
             raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}")
-        filesystem.make_folder(self.spark, table_path(self.out_dir, "stage_log"))
         numbered = [(number, stage) for number, stage in enumerate(STAGES, start=1) if stage in wanted]
         rows = [(number, stage, *self._outcome(stage, resume)) for number, stage in numbered]
         return literal_rows(self.spark, rows, "stage_no int, stage string, status string, n bigint")
@@ -101,40 +91,38 @@ class Build:
         return f"{self.out_dir}/{output}"
 
     def _outcome(self, stage: str, resume: bool) -> Outcome:
-        if stage in _GATED_STAGES and (gate := self._logged("quality")) and gate.status == "failed":
-            log.warning("Stage %s skipped: the warehouse has failed its quality checks", stage)
+        if stage in _GATED_STAGES and self._status("quality") not in (None, "done"):
+            log.warning("Stage %s skipped: the warehouse has not passed its quality checks", stage)
             return Outcome("skipped")
-        if resume and (earlier := self._logged(stage)):
+        basis = self._basis(stage)
+        if resume and (earlier := self._log.outcome(stage, basis)) not in (None, STARTED):
             log.info("Stage %s reused from an earlier run", stage)
             return earlier
+
         work = dict(zip(STAGES, (self._extract, self._load, self._check, self._analyse, self._train, self._publish)))
-        basis, started = self._basis(stage), time.monotonic()
+        self._log.record(stage, basis, STARTED)
+        started = time.monotonic()
         outcome = work[stage]()
         seconds = time.monotonic() - started
+        self._log.record(stage, basis, outcome, seconds)
         log.info("Stage %s %s after %.1f s", stage, outcome.status, seconds)
-        line = literal_rows(self.spark, [(stage, basis, *outcome, seconds)], SCHEMAS["stage_log"])
-        line.withColumn("ended_at", utc_time()).write.parquet(table_path(self.out_dir, "stage_log"), mode="append")
         return outcome
 
-    def _logged(self, stage: str) -> Outcome | None:
-        lines = read_table(self.spark, self.out_dir, "stage_log")
-        matching = lines.where((F.col("stage") == stage) & (F.col("basis") == self._basis(stage)))
-        line = matching.orderBy(F.desc("ended_at")).first()
-        return Outcome(line.status, line.n) if line else None
+    @cached_property
+    def _log(self) -> StageLog:
+        return StageLog(self.spark, self.out_dir)
+
+    def _status(self, stage: str) -> str | None:
+        outcome = self._log.outcome(stage, self._basis(stage))
+        return outcome.status if outcome else None
 
     def _basis(self, stage: str) -> str:
         editions = (latest_edition(self.spark, self._root(output)) for output in _EARLIER_OUTPUTS.get(stage, ()))
         parts = [edition.removeprefix(f"{self.out_dir}/") for edition in editions if edition]
-        if stage in _INPUTS:
-            parts.append(self._fingerprint(_INPUTS[stage]))
-        return " ".join(parts)
-
-    def _fingerprint(self, tables: Iterable[str]) -> str:
-        """A hash of the names, sizes and modification times of some inputs' files. Their content is not read."""
         plain_files = {"landed_archives": self.landing_dir, "geo_lookup": self.geography_csv}
-        paths = [plain_files.get(name) or table_path(self.data_dir, name) for name in tables]
-        files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        if paths := [plain_files.get(name) or table_path(self.data_dir, name) for name in _INPUTS.get(stage, ())]:
+            parts.append(fingerprint(self.spark, paths))
+        return " ".join(parts)
 
     def _warehouse(self) -> Warehouse:
         return Warehouse.open(self.spark, self.latest("warehouse"))
@@ -155,7 +143,7 @@ class Build:
         return Outcome("done", manifest.where("file_status = 'sound'").count())
 
     def _load(self) -> Outcome:
-        if self._logged("extract"):
+        if self._status("extract") == "done":
             manifest = read_manifest(self.spark, self.latest("manifest"))
         else:
             _, manifest = self._audit()
@@ -190,9 +178,9 @@ class Build:
             self.spark,
             self.latest("warehouse"),
             self._root("dashboard"),
-            quality_dir=self._root("quality") if self._logged("quality") else None,
-            report_dir=self._root("report") if self._logged("analysis") else None,
-            models_dir=self._root("models") if self._logged("ml") else None,
+            quality_dir=self._root("quality") if self._status("quality") == "done" else None,
+            report_dir=self._root("report") if self._status("analysis") == "done" else None,
+            models_dir=self._root("models") if self._status("ml") == "done" else None,
             allowlist=read_table(self.spark, self.data_dir, "publish_allowlist"),
         )
         panel = blocks.where("block = 'panel'").first()

@@ -64,7 +64,7 @@ SCHEMAS = {
         "server_last_modified string, catalogue_date_update string, downloaded_at timestamp_ntz"
     ),
     "load_log": "run_at timestamp_ntz, domain string, seconds double, counters string",
-    "stage_log": "stage string, basis string, status string, n bigint, seconds double, ended_at timestamp_ntz",
+    "stage_log": "stage string, basis string, status string, n bigint, seconds double, logged_at timestamp_ntz",
     "check_history": (
         "run_at timestamp_ntz, domain string, check_name string, status string, observed double, threshold double, "
         "detail string"

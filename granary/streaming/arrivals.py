@@ -15,6 +15,8 @@ from granary.sources.tables import SCHEMAS, read_table, table_path
 from granary.workspace import task_count
 
 DEFAULT_BATCHES = 3
+# A large backlog is taken in more batches, so that a failure never costs more than this many files' work.
+MAX_FILES_PER_BATCH = 10_000
 
 
 def stream_table(
@@ -29,7 +31,7 @@ def stream_table(
     if not filesystem.is_folder(spark, path):
         path = _dealt_out(read_table(spark, data_dir, name), f"{folder}/inbox", batches)
     files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
-    per_batch = max(1, math.ceil(files / batches))
+    per_batch = min(max(1, math.ceil(files / batches)), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 

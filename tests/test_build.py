@@ -36,7 +36,8 @@ def test_a_stopped_build_resumes_and_publishes_everything(spark, sample_dir, tmp
     outcomes = full_build(spark, sample_dir, str(tmp_path))
 
     assert statuses(outcomes) == ["done"] * 6
-    assert sorted(line["stage"] for line in read_rows(str(tmp_path), "stage_log")) == sorted(STAGES)
+    starts = [line["stage"] for line in read_rows(str(tmp_path), "stage_log") if line["status"] == "started"]
+    assert sorted(starts) == sorted([*STAGES, "ml"])
     with connect(str(edition(tmp_path / "warehouse"))) as connection:
         facts = len(connection.table("observation"))
         features, indicators = (len(connection.sql(statement(name))) for name in ("feature_panel", "indicator_panel"))
@@ -113,6 +114,18 @@ def test_a_changed_release_is_loaded_only_once_it_is_accepted(spark, tmp_path, c
     assert "q01" in printed and "World grew 2.0" in printed
 
 
+def test_going_back_to_earlier_inputs_loads_them_again(spark, tmp_path):
+    folders = {
+        tonnes: write_tables(
+            tmp_path / str(tonnes), landed_archives=[download(1, archive(tonnes))], domain_specs=[spec("QCL")]
+        )
+        for tonnes in (1, 2)
+    }
+    for tonnes in (1, 2, 1):
+        Build(spark, folders[tonnes], f"{tmp_path}/out").run(["load"])
+        assert [row["value"] for row in read_rows(edition(tmp_path / "out/warehouse"), "observation")] == [tonnes]
+
+
 def test_a_build_can_start_from_plain_files_and_the_standard_configuration(spark, tiny_dir, tmp_path):
     data_dir, landing = f"{tmp_path}/config", tmp_path / "landing"
     landing.mkdir()
