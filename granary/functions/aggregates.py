@@ -53,6 +53,11 @@ def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
     return F.try_divide(F.sum(as_column(value) * as_column(weight)), F.sum(weight))
 
 
-def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
+def correlation(x: str, y: str) -> Column:
     """Pearson's r over complete pairs, and null where the built-in ``corr`` would raise on a constant."""
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    return F.expr(correlation_sql(x, y))
+
+
+def correlation_sql(x: str, y: str) -> str:
+    """``correlation`` as SQL text, of two columns or SQL expressions."""
+    return f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))"

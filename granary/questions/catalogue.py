@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from granary.functions.aggregates import correlation_sql
 from granary.operators.sets import union_all
 from granary.questions import climate, composite, findings, food_security, land, people, production
 from granary.warehouse import Warehouse, codes, warehouse_query
@@ -53,10 +54,6 @@ def _range(measure: str) -> dict[str, str]:
     return {f"lowest_{measure}": f"min({measure})", f"highest_{measure}": f"max({measure})"}
 
 
-def _r(x: str, y: str) -> str:
-    return f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))"
-
-
 QUESTIONS = {
     "q01": Question(
         "How have world cereal output, area and yield moved since 1961?",
@@ -116,15 +113,15 @@ QUESTIONS = {
         "How closely does hunger follow income?",
         food_security.income_and_hunger,
         findings.income_and_hunger,
-        {"r": _r("log(gdp_cap_ppp)", "log(pou_pct)")},
+        {"r": correlation_sql("log(gdp_cap_ppp)", "log(pou_pct)")},
     ),
     "q12": Question(
         "Is enough food energy enough to prevent stunting?",
         food_security.stunting_and_supply,
         findings.stunting_and_supply,
         {
-            "r_supply": _r("des_adequacy_pct", "stunting_pct"),
-            "r_sanitation": _r("sanitation_basic_pct", "stunting_pct"),
+            "r_supply": correlation_sql("des_adequacy_pct", "stunting_pct"),
+            "r_sanitation": correlation_sql("sanitation_basic_pct", "stunting_pct"),
         },
     ),
     "q13": Question(
@@ -155,7 +152,7 @@ QUESTIONS = {
         "Does more nitrogen go with higher cereal yields?",
         land.nitrogen_and_yield,
         findings.nitrogen_and_yield,
-        {"r": _r("log(n_kg_per_ha)", "log(cereal_yield_t_ha)")},
+        {"r": correlation_sql("log(n_kg_per_ha)", "log(cereal_yield_t_ha)")},
     ),
     "q18": Question(
         "How have cropland, forest and pasture changed since 1990?",
@@ -167,7 +164,7 @@ QUESTIONS = {
         "Does irrigation go with higher cereal yields?",
         land.irrigation_and_yield,
         findings.irrigation_and_yield,
-        {"r": _r("if(irrigation_share_pct > 100, 100, irrigation_share_pct)", "cereal_yield_t_ha")},
+        {"r": correlation_sql("if(irrigation_share_pct > 100, 100, irrigation_share_pct)", "cereal_yield_t_ha")},
     ),
     "q20": Question(
         "How fast is organic farming spreading?",
@@ -188,7 +185,7 @@ QUESTIONS = {
         "Whose food system emits the most per person?",
         climate.emissions_per_head,
         findings.emissions_per_head,
-        {"r_income": _r("log(gdp_cap_ppp)", "log(agrifood_t_per_cap)"), **_range("agrifood_t_per_cap")},
+        {"r_income": correlation_sql("log(gdp_cap_ppp)", "log(agrifood_t_per_cap)"), **_range("agrifood_t_per_cap")},
     ),
     "q24": Question(
         "Do hot years bring poor wheat harvests?",

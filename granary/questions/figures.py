@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from granary.functions import named
 from granary.functions.aggregates import peak_period, trough_period
 from granary.functions.numeric import annual_growth_pct, growth_pct, ratio
 from granary.operators.latest import latest_period
@@ -76,10 +77,10 @@ def stated(rows: DataFrame, subject: Subject, *measures: str) -> DataFrame:
     return _cells(rows, subject, measures).selectExpr("measure AS metric", "subject", "value")
 
 
-def totals(rows: DataFrame, subject: Subject, **aggregates: str) -> DataFrame:
-    """Named SQL aggregates per subject."""
-    summed = rows.groupBy(subject.columns[0]).agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
-    return stated(summed, Subject("subject"), *aggregates)
+def totals(rows: DataFrame, subject: Subject, **aggregates: str | Column) -> DataFrame:
+    """Named aggregates per subject, given as SQL or as columns."""
+    columns = {name: F.expr(given) if isinstance(given, str) else given for name, given in aggregates.items()}
+    return stated(rows.groupBy(subject.columns[0]).agg(*named(**columns)), Subject("subject"), *aggregates)
 
 
 def course(rows: DataFrame, subject: Subject, measures: Sequence[str], *statistics: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from granary.analysis.breakdowns import land_use_shares
 from granary.analysis.relations import BANDS, fit_relations, relation_points, residual_outliers
+from granary.functions.aggregates import first_crossover, weighted_mean
 from granary.operators.comparisons import band_summary
 from granary.operators.latest import latest_period, latest_rows
 from granary.operators.ranking import both_ends, top_k
@@ -70,11 +71,13 @@ def _bands(answer: DataFrame, factor: str) -> DataFrame:
 
 
 def world_cereals(answer: DataFrame, _: Warehouse) -> Findings:
+    """How much output, area and yield have each grown."""
     measures = ["production_mt", "area_mha", "yield_t_ha"]
     yield course(answer, WORLD, measures, *ENDS, "multiple", "growth_pct", "annual_growth_pct")
 
 
 def top_cereal_producers(answer: DataFrame, _: Warehouse) -> Findings:
+    """How concentrated output is, and which continent has the most of the large producers."""
     yield extremes(answer, COUNTRY, "share_pct", highest=3)
     yield totals(
         answer,
@@ -89,6 +92,7 @@ def top_cereal_producers(answer: DataFrame, _: Warehouse) -> Findings:
 
 
 def staple_yields(answer: DataFrame, _: Warehouse) -> Findings:
+    """The leading and trailing continent for each crop, and where maize yields have risen most and least."""
     latest = latest_period(answer)
     yield both_ends(latest, ["item_code"], "yield_t_ha", "area_code", 1, ("leader", "trailer")).selectExpr(
         "'yield_t_ha_' || side AS metric", "concat_ws(': ', item, region) AS subject", "yield_t_ha AS value"
@@ -100,6 +104,7 @@ def staple_yields(answer: DataFrame, _: Warehouse) -> Findings:
 
 
 def maize_yield_gap(answer: DataFrame, wh: Warehouse) -> Findings:
+    """What closing the gaps would add, against the median yields of all sizeable growers."""
     yield totals(
         top_k(answer, "potential_extra_mt", "area_code", 20),
         EVERYTHING,
@@ -112,10 +117,12 @@ def maize_yield_gap(answer: DataFrame, wh: Warehouse) -> Findings:
 
 
 def growth_sources(answer: DataFrame, _: Warehouse) -> Findings:
+    """Each region's growth and its split, as they are."""
     yield stated(answer, REGION, *GROWTH_COLUMNS)
 
 
 def meat_mix(answer: DataFrame, _: Warehouse) -> Findings:
+    """Total output and the shares at both ends, and when poultry overtook pig meat."""
     yield course(answer, ITEM, ["share_pct"], *ENDS)
     by_year = answer.groupBy("year").agg(
         F.sum("production_mt").alias("meat_mt"),
@@ -123,21 +130,24 @@ def meat_mix(answer: DataFrame, _: Warehouse) -> Findings:
         F.expr(f"max(production_mt) FILTER (WHERE item_code = '{codes.PIG_MEAT}') AS pig"),
     )
     yield course(by_year, WORLD, ["meat_mt"], *ENDS)
-    yield totals(by_year, WORLD, poultry_overtakes_pig_year="min(year) FILTER (WHERE poultry > pig)")
+    yield totals(by_year, WORLD, poultry_overtakes_pig_year=first_crossover("poultry", "pig"))
 
 
 def output_volatility(answer: DataFrame, _: Warehouse) -> Findings:
+    """The least steady producers, their continents, and how steady the median one is."""
     yield extremes(answer, COUNTRY, "detrended_cv_pct", highest=3)
     yield totals(top_k(answer, "detrended_cv_pct", "area_code", 20), CONTINENT, among_20_most_volatile="count(*)")
     yield typical(answer, "detrended_cv_pct", EVERYTHING)
 
 
 def undernourishment(answer: DataFrame, _: Warehouse) -> Findings:
+    """Each region's first, lowest and latest reading, and how the continents now rank."""
     yield course(answer, REGION, ["pou_pct", "undernourished_m"], *ENDS, *LOW)
     yield continent_ranking(answer, "pou_pct")
 
 
 def undernourishment_change(answer: DataFrame, _: Warehouse) -> Findings:
+    """The worst affected countries, the largest moves either way, and how many got better or much worse."""
     yield extremes(answer, COUNTRY, "pou_pct", highest=15)
     yield extremes(answer, COUNTRY, "change_pp", highest=8, lowest=8)
     yield totals(
@@ -150,23 +160,27 @@ def undernourishment_change(answer: DataFrame, _: Warehouse) -> Findings:
 
 
 def gender_gap(answer: DataFrame, _: Warehouse) -> Findings:
+    """Each region's latest and widest gap, and how the continents now rank."""
     yield course(answer, REGION, ["fies_mod_sev_f_pct", "fies_mod_sev_m_pct", "gap_pp"], *LATEST, *PEAK)
     yield continent_ranking(answer, "gap_pp")
 
 
 def income_and_hunger(answer: DataFrame, _: Warehouse) -> Findings:
+    """The strength of the relation, its outliers, and hunger among the richest and the poorest."""
     yield _fits(answer, "income_hunger")
     yield _outliers(answer, "income_hunger")
     yield _bands(answer, "income")
 
 
 def stunting_and_supply(answer: DataFrame, _: Warehouse) -> Findings:
+    """Whether food energy or sanitation goes more closely with stunting, and where stunting is worst."""
     yield _fits(answer, "supply_stunting", "sanitation_stunting")
     yield totals(answer, EVERYTHING, stunted_despite_supply="count_if(des_adequacy_pct >= 120 AND stunting_pct > 20)")
     yield extremes(answer, COUNTRY, "stunting_pct", highest=3)
 
 
 def obesity_trends(answer: DataFrame, _: Warehouse) -> Findings:
+    """Each region's rise, how the continents now rank, and where the rise is steepest."""
     yield course(answer, REGION, ["obesity_pct"], *ENDS, "change")
     yield continent_ranking(answer, "obesity_pct")
     rises = latest_rows(answer.where(is_continent()), ["area_code"])
@@ -174,6 +188,7 @@ def obesity_trends(answer: DataFrame, _: Warehouse) -> Findings:
 
 
 def import_dependency(answer: DataFrame, _: Warehouse) -> Findings:
+    """The most dependent populous countries, how many pass each level, and the continents' medians."""
     yield extremes(answer.where("population_m >= 1"), COUNTRY, "cereal_import_dep_pct", highest=25)
     yield totals(
         answer,
@@ -186,23 +201,27 @@ def import_dependency(answer: DataFrame, _: Warehouse) -> Findings:
 
 
 def diet_affordability(answer: DataFrame, wh: Warehouse) -> Findings:
+    """How cost and affordability have moved in each region, and the worst affected countries."""
     yield course(regional_diet_affordability.on(wh), REGION, list(HEALTHY_DIET), *ENDS)
     yield extremes(answer, COUNTRY, "unaffordable_pct", highest=15)
 
 
 def nitrogen_by_region(answer: DataFrame, _: Warehouse) -> Findings:
+    """Each region's multiple, how the continents now rank, and how far Africa is behind Asia."""
     yield course(answer, REGION, ["n_kg_per_ha", "n_use_mt"], *ENDS, "multiple")
     yield continent_ranking(answer, "n_kg_per_ha")
     yield totals(latest_period(answer), EVERYTHING, asia_to_africa=_quotient("n_kg_per_ha", codes.ASIA, codes.AFRICA))
 
 
 def nitrogen_and_yield(answer: DataFrame, _: Warehouse) -> Findings:
+    """The effect of doubling nitrogen, the most and least efficient growers, and whether returns diminish."""
     yield _fits(answer, "nitrogen_yield")
     yield _outliers(answer, "nitrogen_yield")
     yield _bands(answer, "nitrogen")
 
 
 def land_use_change(answer: DataFrame, wh: Warehouse) -> Findings:
+    """Each region's gains and losses, and how its land is divided at the end."""
     yield stated(answer, REGION, "cropland_chg_pct", "forest_chg_pct", "forest_chg_mha")
     shares = of_regions(wh, land_use_shares.on(wh))
     latest = latest_period(shares, answer.selectExpr("to_year AS year"))
@@ -210,6 +229,7 @@ def land_use_change(answer: DataFrame, wh: Warehouse) -> Findings:
 
 
 def irrigation_and_yield(answer: DataFrame, _: Warehouse) -> Findings:
+    """What irrigation adds, and the countries with high yields from rain alone."""
     fit = fit_relations(relation_points(answer, "irrigation_yield")).withColumn("t_ha_per_10pp", F.col("slope") * 10)
     yield stated(fit, Subject("fit"), "n", "r", "t_ha_per_10pp")
     yield _bands(answer, "irrigation")
@@ -218,35 +238,41 @@ def irrigation_and_yield(answer: DataFrame, _: Warehouse) -> Findings:
 
 
 def organic_farming(answer: DataFrame, _: Warehouse) -> Findings:
+    """Each region's multiple, and how the continents now rank."""
     yield course(answer, REGION, ["organic_agri_kha", "organic_share_pct"], *ENDS, "multiple")
     yield continent_ranking(answer, "organic_share_pct")
 
 
 def regional_warming(answer: DataFrame, _: Warehouse) -> Findings:
+    """Each region's warmest year, and its recent mean against that of the 1960s."""
     yield course(answer, REGION, ["temp_change_c", "rolling5"], *LATEST, *PEAK)
     before_1970 = "avg(temp_change_c) FILTER (WHERE year < 1970)"
     yield totals(answer, REGION, recent_mean_c="max(recent_mean_c)", mean_before_1970_c=before_1970)
 
 
 def agrifood_emissions(answer: DataFrame, _: Warehouse) -> Findings:
+    """The growth of each stage in each region, and how the continents now rank."""
     yield course(answer, REGION, [*FOOD_SYSTEM_STAGES, "agrifood_share_pct"], *ENDS, "growth_pct")
     yield continent_ranking(answer, "agrifood_gt")
 
 
 def emissions_per_head(answer: DataFrame, _: Warehouse) -> Findings:
+    """The highest emitters, the average person and the median country, and the link with income."""
     yield extremes(answer, COUNTRY, "agrifood_t_per_cap", highest=20)
-    yield totals(answer, EVERYTHING, weighted_t_per_cap="sum(agrifood_t_per_cap * population_m) / sum(population_m)")
+    yield totals(answer, EVERYTHING, weighted_t_per_cap=weighted_mean("agrifood_t_per_cap", "population_m"))
     yield typical(answer, "agrifood_t_per_cap", EVERYTHING)
     yield _fits(answer, "income_emissions")
 
 
 def heat_sensitivity(answer: DataFrame, _: Warehouse) -> Findings:
+    """How many growers lose in hot years, and who loses or gains the most."""
     yield totals(answer, EVERYTHING, growers="count(*)", hurt_by_heat_pct="100 * count_if(r < 0) / count(*)")
     yield typical(answer, "r", EVERYTHING)
     yield extremes(answer, COUNTRY, "r", highest=3, lowest=3)
 
 
 def farm_gate_mix(answer: DataFrame, _: Warehouse) -> Findings:
+    """Each source's multiple and latest share."""
     yield course(answer, WORLD, ["farm_gate_gt", *FARM_GATE_SOURCES], *ENDS, "multiple")
     shares = {
         part.replace("_gt", "_share_pct"): f"max_by(try_divide(100 * {part}, farm_gate_gt), year)"
@@ -256,6 +282,7 @@ def farm_gate_mix(answer: DataFrame, _: Warehouse) -> Findings:
 
 
 def cereal_per_head(answer: DataFrame, _: Warehouse) -> Findings:
+    """Each region's ends, how the continents now rank, and how far Africa is behind the Americas."""
     yield course(answer, REGION, ["kg_per_capita", "population_m"], *ENDS)
     yield continent_ranking(answer, "kg_per_capita")
     quotient = _quotient("kg_per_capita", codes.AMERICAS, codes.AFRICA)
@@ -263,29 +290,34 @@ def cereal_per_head(answer: DataFrame, _: Warehouse) -> Findings:
 
 
 def urbanisation_and_land(answer: DataFrame, _: Warehouse) -> Findings:
+    """Both measures at the ends of the years that have land data."""
     with_land = answer.dropna(subset=["agri_ha_per_capita"])
     yield course(with_land, REGION, ["urban_share_pct", "agri_ha_per_capita"], *ENDS, "growth_pct")
 
 
 def staple_price_bands(answer: DataFrame, _: Warehouse) -> Findings:
+    """Each staple's latest and highest median price, and its change since 2019."""
     yield course(answer, ITEM, ["median"], *LATEST, *PEAK)
     growth = "100 * (max_by(median, year) / max(median) FILTER (WHERE year = 2019) - 1)"
     yield totals(answer, ITEM, growth_since_2019_pct=growth)
 
 
 def price_dispersion(answer: DataFrame, _: Warehouse) -> Findings:
+    """Each staple's median and spread, and the widest and narrowest spread."""
     staples = answer.select("item_code", "item", "item_median", "p90_p10_ratio").distinct()
     yield stated(staples, ITEM, "item_median", "p90_p10_ratio")
     yield extremes(staples, ITEM, "p90_p10_ratio", highest=1, lowest=1)
 
 
 def output_versus_population(answer: DataFrame, _: Warehouse) -> Findings:
+    """How many countries fell behind, overall and by continent, and the largest shortfalls."""
     for subject in (EVERYTHING, CONTINENT):
         yield totals(answer, subject, countries="count(*)", lagging="count_if(gap_pp < 0)")
     yield extremes(answer, COUNTRY, "gap_pp", lowest=5)
 
 
 def country_scorecard(answer: DataFrame, wh: Warehouse) -> Findings:
+    """The twelve countries at each end with their z-scores, and the medians of continents and groups."""
     yield extremes(answer, COUNTRY, "score", highest=12, lowest=12)
     scored = scored_countries(wh)
     development = Subject("if(is_ldc = 1, 'Least developed', 'Not least developed')")
@@ -295,6 +327,7 @@ def country_scorecard(answer: DataFrame, wh: Warehouse) -> Findings:
 
 
 def data_provenance(answer: DataFrame, _: Warehouse) -> Findings:
+    """The origins of all facts together, and each domain's official share."""
     yield totals(answer, EVERYTHING, facts="sum(n)")
     with_total = answer.withColumn("all_facts", answer.agg(F.sum("n")).scalar())
     yield totals(with_total, Subject("flag_group"), facts="sum(n)", share_pct="100 * sum(n) / max(all_facts)")
@@ -302,13 +335,16 @@ def data_provenance(answer: DataFrame, _: Warehouse) -> Findings:
 
 
 def country_groups(answer: DataFrame, _: Warehouse) -> Findings:
+    """Each group's size and medians, as they are."""
     yield stated(answer, Subject("grp"), "n", *GROUP_INDICATORS)
 
 
 def commodity_growth(answer: DataFrame, wh: Warehouse) -> Findings:
+    """The fastest growth, and the most tonnes added among all large commodities."""
     yield extremes(answer, ITEM, "growth_pct", highest=3)
     yield extremes(large_commodities(wh), ITEM, "added_mt", highest=5)
 
 
 def livestock_herds(answer: DataFrame, _: Warehouse) -> Findings:
+    """Each herd's first and latest size, and its multiple."""
     yield course(answer, ITEM, ["head_m"], *ENDS, "multiple")

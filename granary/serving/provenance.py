@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.ingest.load import load_warehouse
 from granary.ingest.normalize import COUNTERS
-from granary.sources.editions import latest_edition
-from granary.sources.tables import has_table, read_table
-from granary.workspace import new_folder
+from granary.sources.tables import read_table
 
 HASH_PREFIX_LENGTH = 12
 
@@ -34,14 +31,7 @@ def source_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provenance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loaded file with a short hash and its domain's counters, the largest domains first.
-
-    Given a landing zone and not a loaded warehouse, this reports on a trial load of it.
-    """
-    if not has_table(spark, data_dir, "source_files"):
-        trial = new_folder(spark, "trial-load")
-        load_warehouse(spark, data_dir, trial)
-        data_dir = latest_edition(spark, trial)
+    """Each file of a loaded warehouse with a short hash and its domain's counters, the largest domains first."""
     short_hash = F.substring("sha256", 1, HASH_PREFIX_LENGTH).alias("sha256_prefix")
     columns = ("domain", "domain_name", "file_name", short_hash, "server_last_modified", *COUNTERS)
     return _sources(spark, data_dir).select(*columns).orderBy(F.desc("rows_loaded"), "domain", "file_name")

@@ -183,9 +183,8 @@ def unpack_by_hand(data_dir):
 
 
 def test_unpacking_agrees_with_reading_each_archive_by_hand(spark, sample_dir):
-    assert [
-        row.asDict() for row in sorted(unpack_archives(spark, sample_dir).collect())
-    ] == list(unpack_by_hand(sample_dir))
+    records = sorted(unpack_archives(spark, sample_dir).collect())
+    assert [row.asDict() for row in records] == list(unpack_by_hand(sample_dir))
 
 
 def test_the_loaded_warehouse_is_what_the_rules_give_for_the_unpacked_records(spark, sample_dir, tmp_path):
@@ -231,9 +230,8 @@ def test_a_load_counts_every_record_and_replaces_the_earlier_warehouse(spark, tm
         read_table(spark, warehouse, "dim_flag").collect(), [("QCL", "A", "Official"), ("QCL", "E", "Estimated")]
     )
     assert sorted(json.loads(row["counters"])["rows_raw"] for row in read_rows(warehouse, "load_log")) == [0, 7]
-    for folder in (warehouse, f"{tmp_path}/new"):
-        first = provenance_report(spark, folder).first()
-        assert (first.file_name, first.sha256_prefix, first.rows_loaded) == ("qcl_1.zip", sha256(FIRST)[:12], 2)
+    first = provenance_report(spark, warehouse).first()
+    assert (first.file_name, first.sha256_prefix, first.rows_loaded) == ("qcl_1.zip", sha256(FIRST)[:12], 2)
 
 
 def test_a_folder_of_files_serves_as_the_landing_zone(spark, tmp_path):

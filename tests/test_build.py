@@ -81,9 +81,8 @@ def test_a_failed_check_is_stored_and_blocks_every_later_stage(spark, tmp_path):
     )
     out_dir = f"{tmp_path}/out"
     outcomes = full_build(spark, data_dir, out_dir)
-    assert [
-        (row.status, row.n) for row in outcomes.collect()
-    ] == [("done", 1)] * 2 + [("failed", 13)] + [("skipped", None)] * 3
+    assert statuses(outcomes) == ["done", "done", "failed", "skipped", "skipped", "skipped"]
+    assert [row.n for row in outcomes.collect()] == [1, 1, 13, None, None, None]
     assert len(read_rows(f"{out_dir}/quality", "check_history")) == 13
     assert main(["build", data_dir, out_dir, "--only", "analysis"]) == 1
     assert not (tmp_path / "out/report").exists()

@@ -109,7 +109,7 @@ def test_aggregates_skip_missing_values_and_prefer_the_earliest_tie(spark):
         aggregates.trough_period("x"),
         aggregates.first_crossover("x", F.lit(1.0)),
         aggregates.weighted_mean("x", F.lit(1.0)),
-        aggregates.correlation("year", F.lit(4.0)),
+        aggregates.correlation("year", "4D"),
     )
     assert tuple(result.first()) == (1.0, 2.0, 2002, 2001, 2002, pytest.approx(2.0), None)
 

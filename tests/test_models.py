@@ -105,24 +105,18 @@ def test_logistic_regression_reaches_newtons_optimum(spark, request, folder):
         curvature = (x.T * (weights * p * (1 - p))) @ x + penalty(RISK_FEATURES)
         coefficients -= np.linalg.solve(curvature, x.T @ (weights * (p - y)) + penalty(RISK_FEATURES) @ coefficients)
     expected = 1 / (1 + np.exp(-standardised(test, train, RISK_FEATURES) @ coefficients))
-    assert table(
-        hunger_risk.logistic_hunger_risk(spark, data_dir)
-    ).risk_score.to_numpy() == pytest.approx(expected, rel=1e-8)
+    scores = table(hunger_risk.logistic_hunger_risk(spark, data_dir)).risk_score
+    assert scores.to_numpy() == pytest.approx(expected, rel=1e-8)
 
 
 def test_boosting_without_validation_runs_every_round_and_uses_rows_with_gaps(spark):
-    rows = materialize(
-        spark.range(400, numPartitions=1).selectExpr(
-            "0D AS guess", "nullif(id % 21, 10) AS x", "sin(id % 21) AS target"
-        )
-    )
+    columns = ("0D AS guess", "nullif(id % 21, 10) AS x", "sin(id % 21) AS target")
+    rows = materialize(spark.range(400, numPartitions=1).selectExpr(*columns))
     train = TrainingSet(rows, 400, fit_scales(rows, ["guess", "x"]))
 
     def error(rounds):
         predict = fit_boosted_regressor(train, Boosting(rounds, 0.3, 2, 5, validate_every=None), "guess")
-        return predict(rows).selectExpr(
-            "sum(abs(prediction - target)) / count(prediction)", "count(prediction)"
-        ).first()
+        return predict(rows).selectExpr("avg(abs(prediction - target))", "count(prediction)").first()
 
     (early, _), (late, predicted) = error(2), error(25)
     assert late < early / 3 and predicted == 400
@@ -210,9 +204,8 @@ def test_persistence_can_win_and_then_ignores_every_other_feature(spark, tmp_pat
 
 def test_a_variant_permutes_one_feature_and_leaves_the_other(spark):
     rows = spark.range(3000).selectExpr("id", "id AS a", "nullif(id % 7, 0) AS b")
-    variants = shuffled_variants(
-        rows, 3000, ["id"], ["a", "b"], repeats=2, seed=1
-    ).toPandas().fillna(0).sort_values("id")
+    stacked = shuffled_variants(rows, 3000, ["id"], ["a", "b"], repeats=2, seed=1)
+    variants = stacked.toPandas().fillna(0).sort_values("id")
     permuted = [variant for _, variant in variants[variants.shuffled == 0].groupby("repeat")]
     for variant in permuted:
         assert sorted(variant.a) == list(range(3000)) and list(variant.b) == list(variant.id % 7)

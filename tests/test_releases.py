@@ -53,9 +53,7 @@ def test_geography_can_come_from_a_csv_file(spark, tmp_path):
     )
     areas = area_dimension(spark, delivery(tmp_path, *rows), geography_csv=f"{tmp_path}/m49.csv")
     assert_same_rows(
-        areas.select(
-            "area_code", "m49_code", "is_aggregate", "iso3", "region", "is_ldc", "is_lldc", "is_sids"
-        ).collect(),
+        areas.drop("area", "subregion", "intermediate_region").collect(),
         [
             (2, "004", 0, "ALA", "Asia", 1, 0, 0),
             (5000, "001", 1, None, None, 0, 0, 0),
