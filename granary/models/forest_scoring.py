@@ -9,6 +9,7 @@ row hundreds of times.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -43,9 +44,11 @@ class Tree(NamedTuple):
     def probabilities(self, x: np.ndarray, depth: int) -> np.ndarray:
         """The probability of label 1 in the leaf that each row of ``x`` reaches."""
         row_starts, node = np.arange(0, x.size, x.shape[1]), np.zeros(len(x), np.intp)
+        # Every index is in range, and this mode skips the slower check of that.
+        take = partial(np.take, mode="wrap")
         for _ in range(depth):
-            goes_right = x.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
-            node = self.children.take(2 * node + goes_right)
+            goes_right = take(x, row_starts + take(self.feature, node)) > take(self.threshold, node)
+            node = take(self.children, 2 * node + goes_right)
         return self.probability.take(node)
 
 
