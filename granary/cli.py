@@ -14,6 +14,7 @@ from granary.ingest.pins import PinMismatchError
 from granary.plans.build import STAGES, Build
 from granary.plans.configuration import write_standard_configuration
 from granary.plans.report import answer_all_questions
+from granary.plans.training import MODEL_SETTINGS
 from granary.questions.catalogue import QUESTIONS
 from granary.session import local_session, start_session
 from granary.warehouse import Warehouse
@@ -30,7 +31,8 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     stages = [stage for stage in args.only or STAGES if not (args.skip_extract and stage == "extract")]
-    build = Build(spark, args.data_dir, args.out_dir, args.accept_new_releases, args.landing, args.geography)
+    models = MODEL_SETTINGS.without_early_stopping() if args.no_early_stopping else MODEL_SETTINGS
+    build = Build(spark, args.data_dir, args.out_dir, args.accept_new_releases, args.landing, args.geography, models)
     try:
         outcomes = build.run(stages, resume=not (args.fresh or args.only))
     except (PinMismatchError, FileNotFoundError) as obstacle:
@@ -90,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
         "--landing", metavar="DIR", help="read zip files from this folder, not the landed_archives table"
     )
     build.add_argument("--geography", metavar="CSV", help="read this file, not the geo_lookup table")
+    build.add_argument("--no-early-stopping", action="store_true", help="boost to full length, which is much slower")
     build.set_defaults(command=_build)
 
     answer = commands.add_parser("answer", help="answer questions and merge them into a report")

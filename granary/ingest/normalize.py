@@ -60,7 +60,8 @@ def judge_records(records: DataFrame, specs: DataFrame) -> DataFrame:
         "invalid": F.expr(_INCOMPLETE_KEY),
     }
     configured = records.join(specs.select("domain", spec), "domain").withColumns(tidied)
-    return with_columns_once(configured, parsed).withColumn("drop_reason", first_match(reasons)).drop("spec")
+    judged = with_columns_once(configured, parsed).withColumn("drop_reason", first_match(reasons))
+    return judged.drop("spec", "months_code", "months", "source_code")
 
 
 def usable(judged: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The whole build, from landed archives to published data.
 
 Stages hand over through their folders under ``out_dir``. Each run of a stage is logged with the *basis* that it works
-from: a fingerprint of its input files, and the editions of the earlier outputs that it reads. A build that is started
-again reuses every stage whose last run ended on its present basis. So it resumes where it stopped, and after a change
-of input it repeats just what the change affects.
+from: a fingerprint of its input files, the editions of the earlier outputs that it reads, and its settings. A build
+that is started again reuses every stage whose last run ended on its present basis. So it resumes where it stopped, and
+after a change it repeats just what the change affects.
 """
 
 from __future__ import annotations
@@ -122,6 +122,8 @@ class Build:
         plain_files = {"landed_archives": self.landing_dir, "geo_lookup": self.geography_csv}
         if paths := [plain_files.get(name) or table_path(self.data_dir, name) for name in _INPUTS.get(stage, ())]:
             parts.append(fingerprint(self.spark, paths))
+        if stage == "ml":
+            parts.append(repr(self.models))
         return " ".join(parts)
 
     def _warehouse(self) -> Warehouse:

@@ -10,7 +10,7 @@ from granary.models.outputs import OUTPUT_SCHEMAS, read_model_output
 from granary.plans import build
 from granary.plans.build import STAGES, Build, full_build
 from granary.plans.configuration import CLEARED_FIELDS, UNCHECKED_BLOCKS
-from granary.plans.training import read_scorecard, scorecard_metrics, train_all_models
+from granary.plans.training import MODEL_SETTINGS, read_scorecard, scorecard_metrics, train_all_models
 from granary.sources.landing import M49_HEADERS
 from granary.statements import statement
 from tests.comparison import connect
@@ -125,6 +125,13 @@ def test_going_back_to_earlier_inputs_loads_them_again(spark, tmp_path):
         assert [row["value"] for row in read_rows(edition(tmp_path / "out/warehouse"), "observation")] == [tonnes]
 
 
+def test_other_model_settings_repeat_only_the_training(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", landed_archives=[download(1, archive(1))], domain_specs=[spec("QCL")])
+    for settings in (MODEL_SETTINGS, MODEL_SETTINGS, MODEL_SETTINGS.without_early_stopping()):
+        Build(spark, data_dir, f"{tmp_path}/out", models=settings).run(["load", "ml"])
+    assert [len(list(tmp_path.glob(f"out/{output}/edition-*"))) for output in ("warehouse", "models")] == [1, 2]
+
+
 def test_a_build_can_start_from_plain_files_and_the_standard_configuration(spark, tiny_dir, tmp_path):
     data_dir, landing = f"{tmp_path}/config", tmp_path / "landing"
     landing.mkdir()
