@@ -77,7 +77,7 @@ def read_members(archives: DataFrame, members: Mapping[str, Member], spread_over
         for archive_id, domain, content in (row for batch in batches for row in zip(*batch.columns)):
             with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
                 for kind, member in members.items():
-                    for row_numbers, fields in _read_member(archive, member):
+                    for row_numbers, fields in member_blocks(archive, member):
                         n = len(row_numbers)
                         origin = [pa.repeat(archive_id, n), row_numbers, pa.repeat(domain, n), pa.repeat(kind, n)]
                         absent = pa.nulls(n, pa.string())
@@ -105,8 +105,8 @@ def _from_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield from pa.ipc.open_stream(parcel.as_py())
 
 
-def _read_member(archive: zipfile.ZipFile, member: Member) -> Iterator[tuple[pa.Array, dict[str, pa.Array]]]:
-    """Blocks of row numbers and named columns."""
+def member_blocks(archive: zipfile.ZipFile, member: Member) -> Iterator[tuple[pa.Array, dict[str, pa.Array]]]:
+    """The records of an open archive's first matching member, as blocks of row numbers and named columns."""
     entry = next((entry for entry in archive.infolist() if entry.filename.endswith(member.suffix)), None)
     if entry is None:
         return

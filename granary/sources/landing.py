@@ -27,7 +27,7 @@ def read_downloads(spark: SparkSession, data_dir: str, landing_dir: str | None =
     """The ``landed_archives`` table or, if ``landing_dir`` is given, the zip files below it in the same shape.
 
     A file's name starts with its domain, as in ``qcl_00003.zip``. Archives are numbered in order of their paths, and a
-    file's modification time stands for its download time. One file can be at most 2 GB.
+    file's modification time stands for its download time. Spark skips empty files, and cannot read one over 2 GB.
     """
     if landing_dir is None:
         return read_table(spark, data_dir, "landed_archives")

@@ -7,9 +7,13 @@ import io
 import json
 import os
 import zipfile
+from contextlib import suppress
 from datetime import UTC, datetime
+from operator import itemgetter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from granary.ingest import unpack
 from granary.ingest.load import load_warehouse
@@ -17,7 +21,7 @@ from granary.ingest.manifest import archive_manifest, read_manifest
 from granary.ingest.pins import PinMismatchError, require_reviewed, upsert_release_pins
 from granary.ingest.unpack import unpack_archives
 from granary.serving.provenance import provenance_report
-from granary.sources.archives import BLOCK_CHARACTERS
+from granary.sources.archives import BLOCK_CHARACTERS, Member, member_blocks
 from granary.sources.landing import read_downloads
 from granary.sources.tables import RECORD_FIELDS, read_table
 from granary.statements import statement
@@ -165,16 +169,61 @@ def test_members_of_any_encoding_and_layout_are_read_whole(spark, tmp_path, monk
     assert sorted(map(tuple, staged.select("archive_id", "row_no", "area", "note").collect())) == expected
 
 
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from(["a", "é", " ", ",", ",", '"', '""', "\n", "\r\n", "\r", "\0", "\\"])).map("".join))
+def test_any_text_is_read_as_the_csv_module_reads_it(body):
+    archive = zipfile.ZipFile(io.BytesIO(zipped({"any.csv": f"A,B\n{body}"})))
+    blocks = member_blocks(archive, Member(".csv", {"A": "a", "B": "b"}))
+    read = [row for _, fields in blocks for row in zip(fields["a"].to_pylist(), fields["b"].to_pylist())]
+    records = (record + [""] for record in csv.reader(io.StringIO(body, newline="")) if record)
+    assert read == [(record[0] or None, record[1] or None) for record in records]
+
+
+@pytest.mark.parametrize("content, status", [(None, "missing"), (b"", "corrupt"), (zipped({}), "sound")])
+def test_a_landing_zone_without_any_member_is_still_audited(spark, tmp_path, content, status):
+    data_dir = write_tables(tmp_path, landed_archives=[download(1, content)])
+    assert archive_manifest(spark, data_dir).first().file_status == status
+    assert unpack_archives(spark, data_dir).isEmpty()
+
+
+def is_sound(row):
+    content = io.BytesIO(row["content"] or b"")
+    right_size = row["expected_bytes"] in (None, 0, len(content.getvalue()))
+    return right_size and zipfile.is_zipfile(content) and zipfile.ZipFile(content).testzip() is None
+
+
+def current_by_hand(data_dir):
+    sound = filter(is_sound, read_rows(data_dir, "landed_archives"))
+    return {row["file_name"]: row for row in sorted(sound, key=itemgetter("downloaded_at", "archive_id"))}
+
+
+def release_dates_by_hand(data_dir):
+    entries = []
+    for document in read_rows(data_dir, "catalogue_docs"):
+        with suppress(TypeError, ValueError, KeyError):
+            entries += json.loads(document["body"])["Datasets"]["Dataset"]
+    return dict(sorted((entry["DatasetCode"], entry["DateUpdate"]) for entry in entries if entry["DateUpdate"]))
+
+
+def test_the_audit_agrees_with_checking_each_download_by_hand(spark, sample_dir):
+    current, dates = current_by_hand(sample_dir), release_dates_by_hand(sample_dir)
+    pinned = {row["file_name"]: row["sha256"] for row in read_rows(sample_dir, "release_pins")}
+    hashes = {name: sha256(row["content"]) for name, row in current.items()}
+    expected = [
+        (name, row["archive_id"], hashes[name], {None: "new", hashes[name]: "pinned"}.get(pinned.get(name), "mismatch"))
+        for name, row in current.items()
+    ]
+    manifest = archive_manifest(spark, sample_dir)
+    for files in (manifest.where("is_current"), stream_landing_zone(spark, sample_dir).dropna()):
+        assert_same_rows(files.select("file_name", "archive_id", "sha256", "pin_status").collect(), expected)
+    assert all(row.catalogue_date_update == dates.get(row.domain) for row in manifest.collect())
+    assert dict(upsert_release_pins(spark, sample_dir).select("file_name", "sha256").collect()) == pinned | hashes
+
+
 def unpack_by_hand(data_dir):
-    current = {}
-    for row in sorted(
-        read_rows(data_dir, "landed_archives"), key=lambda row: (row["downloaded_at"], row["archive_id"])
-    ):
-        content = io.BytesIO(row["content"] or b"")
-        right_size = row["expected_bytes"] in (None, 0, len(content.getvalue()))
-        if right_size and zipfile.is_zipfile(content) and zipfile.ZipFile(content).testzip() is None:
-            current[row["file_name"]] = row["archive_id"], row["domain"], zipfile.ZipFile(content)
-    for archive_id, domain, archive in sorted(current.values()):
+    current = map(itemgetter("archive_id", "domain", "content"), current_by_hand(data_dir).values())
+    for archive_id, domain, content in sorted(current):
+        archive = zipfile.ZipFile(io.BytesIO(content))
         body = next((archive.read(name) for name in archive.namelist() if name.endswith("(Normalized).csv")), b"")
         text = body.decode("latin-1" if "\ufffd" in body.decode(errors="replace") else "utf-8-sig")
         for row_no, record in enumerate(csv.DictReader(io.StringIO(text, newline="")), start=1):
