@@ -40,6 +40,13 @@ def latest_edition(spark: SparkSession, root: str) -> str | None:
     return next(complete_editions(spark, root), None)
 
 
+def latest_editions(spark: SparkSession, parent: str) -> list[str]:
+    """The newest complete edition of every output that lies directly below ``parent``, found in one listing."""
+    markers = filesystem.matching(spark, parent, f"*/{_PREFIX}*/{_MARKER}")
+    folders = (marker.removesuffix(f"/{_MARKER}") for marker in markers)
+    return list({folder.rpartition("/")[0]: folder for folder in folders}.values())
+
+
 @contextmanager
 def new_edition(spark: SparkSession, root: str) -> Iterator[str]:
     """Give an unused folder to write to, which becomes the latest edition if the block ends without an error."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,13 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, in order."""
+    literal_folder = re.sub(r"[][{}*?]", r"\\\g<0>", folder)
+    system, location = resolve(spark, f"{literal_folder}/{pattern}")
+    return sorted(status.getPath().toString() for status in system.globStatus(location))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file that must not exist yet."""
     system, location = resolve(spark, path)

@@ -35,17 +35,10 @@ FACT_KEY = ["domain", "area_code", "item_code", "element_code", "year"]
 FACT_ORDER = ["domain", "item_code", "element_code", "area_code", "year"]
 FACT_COLUMNS = [*FACT_KEY, "year_label", "value", "flag", "note"]
 
-_FACT_SCHEMA = (
-    "domain string, area_code bigint, item_code string, element_code int, year int, "
-    "year_label string, value double, flag string, note string"
-)
-
 SCHEMAS = {
-    "observation": _FACT_SCHEMA,
-    "fact_log": f"{_FACT_SCHEMA}, row_id bigint, displaces bigint",
-    "revision_alerts": (
-        "row_id bigint, domain string, area_code bigint, item_code string, element_code int, year int, "
-        "old_value double, new_value double, change_pct double, batch_id bigint"
+    "observation": (
+        "domain string, area_code bigint, item_code string, element_code int, year int, "
+        "year_label string, value double, flag string, note string"
     ),
     "dim_area": (
         "area_code bigint, m49_code string, area string, is_aggregate int, iso3 string, region string, "

@@ -12,6 +12,7 @@ from granary.operators.sets import first_per_key
 from granary.sources import filesystem
 from granary.sources.editions import latest_edition, new_edition
 from granary.sources.tables import SCHEMAS, read_table, table_path
+from granary.streaming.batch_log import BatchLog
 from granary.workspace import task_count
 
 DEFAULT_BATCHES = 3
@@ -54,18 +55,8 @@ def catch_up(writer: DataStreamWriter, folder: str) -> None:
 def maintain_aggregate(aggregate: DataFrame, keys: list[str], folder: str, name: str) -> DataFrame:
     """Keep a streaming aggregate in a written table, and return that table once the stream has caught up.
 
-    A micro-batch appends only the groups that it changed, and a group's row from the latest batch counts. A batch that
-    is repeated after a failure appends the same rows again, which changes nothing for a reader.
+    A micro-batch writes only the groups that it changed, and a group's row from the latest batch counts.
     """
-    spark, path = aggregate.sparkSession, table_path(folder, name)
-    filesystem.make_folder(spark, path)
-
-    def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
-    def append(changed: DataFrame, batch_id: int) -> None:
-        stamped(changed, batch_id).write.parquet(path, mode="append")
-
-    catch_up(aggregate.writeStream.outputMode("update").foreachBatch(append), folder)
-    log = spark.read.schema(stamped(aggregate, 0).schema).parquet(path).withColumn("age", -F.col("batch_id"))
-    return first_per_key(log, keys, ["age"]).select(*aggregate.columns)
+    log = BatchLog(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema.toDDL())
+    catch_up(aggregate.writeStream.outputMode("update").foreachBatch(log.write), folder)
+    return first_per_key(log.read().withColumn("age", -F.col("batch_id")), keys, ["age"]).select(*aggregate.columns)

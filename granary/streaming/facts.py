@@ -8,34 +8,36 @@ from pyspark.sql import functions as F
 from granary.ingest.normalize import first_facts, judge_records
 from granary.ingest.releases import Footprint
 from granary.operators.joins import broadcast_if_few
-from granary.sources import filesystem
-from granary.sources.tables import FACT_COLUMNS, FACT_KEY, read_table, table_path
+from granary.sources.tables import FACT_COLUMNS, FACT_KEY, FACT_ORDER, SCHEMAS, read_table
 from granary.streaming.arrivals import DEFAULT_BATCHES, catch_up, stream_table
+from granary.streaming.batch_log import BatchLog
 from granary.workspace import materialize, new_folder
 
 
-def read_streamed_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table under ``folder``: the rows of its log that no later row has displaced.
+class StreamedFacts:
+    """The fact table under ``folder``, in which the smallest ``row_id`` of each key wins.
 
-    Displaced rows are rare, and while they are, reading needs no shuffle.
+    A merge rewrites nothing. It writes the facts whose key is new, and those that precede the stored fact, which they
+    then name in ``displaces``. Its cost therefore follows the size of the batch.
     """
-    log = read_table(spark, folder, "fact_log")
-    displaced = log.selectExpr("displaces AS row_id").dropna()
-    standing = log.join(broadcast_if_few(displaced, displaced.count()), "row_id", "left_anti")
-    return standing.select(*FACT_COLUMNS, "row_id")
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._log = BatchLog(spark, f"{folder}/facts", f"{SCHEMAS['observation']}, row_id bigint, displaces bigint")
 
-def merge_batch(judged: DataFrame, folder: str) -> None:
-    """Merge judged records into the fact table under ``folder``; the smallest ``row_id`` of a key wins.
+    def merge(self, judged: DataFrame, batch_id: int) -> None:
+        """Merge a batch of judged records into what the earlier batches have left."""
+        arrived = materialize(first_facts(judged, ["row_id"]))
+        earlier = Footprint(arrived).inside(self._log.read().where(F.col("batch_id") < batch_id))
+        stored = earlier.groupBy(*FACT_KEY).agg(F.min("row_id").alias("displaces"))
+        changes = arrived.join(stored, FACT_KEY, "left").where("displaces IS NULL OR row_id < displaces")
+        self._log.write(changes.sortWithinPartitions(*FACT_ORDER), batch_id)
 
-    Nothing is rewritten. A fact is appended if its key is new or if it precedes the stored one, which it then names in
-    ``displaces``. So a batch that comes again, even after only part of it was written, appends just what is lacking.
-    """
-    arrived = materialize(first_facts(judged, ["row_id"]))
-    log = Footprint(arrived).inside(read_table(judged.sparkSession, folder, "fact_log"))
-    stored = log.groupBy(*FACT_KEY).agg(F.min("row_id").alias("displaces"))
-    changes = arrived.join(stored, FACT_KEY, "left").where("displaces IS NULL OR row_id < displaces")
-    changes.write.parquet(table_path(folder, "fact_log"), mode="append", partitionBy="domain")
+    def read(self) -> DataFrame:
+        """The facts that stand. Displaced ones are rare, and while they are, leaving them out needs no shuffle."""
+        written = self._log.read()
+        displaced = written.selectExpr("displaces AS row_id").dropna()
+        standing = written.join(broadcast_if_few(displaced, displaced.count()), "row_id", "left_anti")
+        return standing.select(*FACT_COLUMNS, "row_id")
 
 
 def stream_load_observations(
@@ -43,12 +45,10 @@ def stream_load_observations(
 ) -> DataFrame:
     """Merge the staged rows into a fact table batch by batch, and return it. It ends up equal to a batch load."""
     folder = out_dir or new_folder(spark, "streamed-facts")
-    filesystem.make_folder(spark, table_path(folder, "fact_log"))
-    records = stream_table(spark, data_dir, "staged_rows", folder, batches)
-    specs = read_table(spark, data_dir, "domain_specs")
+    facts, specs = StreamedFacts(spark, folder), read_table(spark, data_dir, "domain_specs")
 
-    def merge(batch: DataFrame, _: int) -> None:
-        merge_batch(judge_records(batch, specs), folder)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        facts.merge(judge_records(batch, specs), batch_id)
 
-    catch_up(records.writeStream.foreachBatch(merge), folder)
-    return read_streamed_facts(spark, folder)
+    catch_up(stream_table(spark, data_dir, "staged_rows", folder, batches).writeStream.foreachBatch(merge), folder)
+    return facts.read()

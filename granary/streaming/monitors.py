@@ -10,11 +10,16 @@ from granary.functions.numeric import revision_pct
 from granary.ingest.manifest import current_download, inspect_downloads, with_pin_status
 from granary.ingest.normalize import judge_records, outcome_counts, usable
 from granary.ingest.releases import Footprint
-from granary.sources import filesystem
-from granary.sources.tables import FACT_KEY, read_table, table_path
+from granary.sources.tables import FACT_KEY, read_table
 from granary.streaming.arrivals import DEFAULT_BATCHES, catch_up, maintain_aggregate, stream_table
+from granary.streaming.batch_log import BatchLog
 from granary.workspace import materialize, new_folder
 
+ALERT_SCHEMA = (
+    "row_id bigint, domain string, area_code bigint, item_code string, element_code int, year int, "
+    "old_value double, new_value double, change_pct double"
+)
+
 
 def stream_landing_zone(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
@@ -53,22 +58,15 @@ def stream_hourly_load_counters(
     return maintain_aggregate(counts, ["domain", "hour_start"], folder, "hourly_counters")
 
 
-def append_alerts(judged: DataFrame, stored: DataFrame, folder: str, batch_id: int) -> None:
-    """Append an alert for each usable record that differs from its stored fact by more than a tenth.
+def large_revisions(judged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The usable records that differ from their stored fact by more than a tenth, as rows of ``ALERT_SCHEMA``.
 
-    Alerts that an interrupted attempt at the same batch has already written are left out, so each appears once.
     The stored side of the join has one row per key, so adaptive execution can split a key that arrives very often.
     """
     arrived = materialize(usable(judged).selectExpr("row_id", *FACT_KEY, "value AS new_value"))
     known = Footprint(arrived).inside(stored).selectExpr(*FACT_KEY, "value AS old_value")
-    written = read_table(judged.sparkSession, folder, "revision_alerts").where(F.col("batch_id") == batch_id)
-    alerts = (
-        arrived.join(known, FACT_KEY)
-        .where("10 * abs(new_value - old_value) > abs(old_value)")
-        .join(written, "row_id", "left_anti")
-        .withColumns({"change_pct": revision_pct("old_value", "new_value"), "batch_id": F.lit(batch_id)})
-    )
-    alerts.write.parquet(table_path(folder, "revision_alerts"), mode="append", partitionBy="batch_id")
+    revised = arrived.join(known, FACT_KEY).where("10 * abs(new_value - old_value) > abs(old_value)")
+    return revised.withColumn("change_pct", revision_pct("old_value", "new_value"))
 
 
 def stream_revision_alerts(
@@ -80,11 +78,11 @@ def stream_revision_alerts(
     stored facts of its own domains and areas.
     """
     folder = out_dir or new_folder(spark, "revision-alerts")
-    filesystem.make_folder(spark, table_path(folder, "revision_alerts"))
+    alerts = BatchLog(spark, f"{folder}/alerts", ALERT_SCHEMA)
     specs, stored = read_table(spark, data_dir, "domain_specs"), read_table(spark, data_dir, "observation")
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        append_alerts(judge_records(batch, specs), stored, folder, batch_id)
+        alerts.write(large_revisions(judge_records(batch, specs), stored), batch_id)
 
     catch_up(stream_table(spark, data_dir, "staged_rows", folder, batches).writeStream.foreachBatch(alert), folder)
-    return read_table(spark, folder, "revision_alerts").drop("batch_id")
+    return alerts.read().drop("batch_id")

@@ -7,10 +7,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from granary.ingest.normalize import judge_staged_rows
-from granary.streaming.facts import merge_batch, stream_load_observations
+from granary.streaming.batch_log import BatchLog
+from granary.streaming.facts import StreamedFacts, stream_load_observations
 from granary.streaming.monitors import stream_hourly_load_counters, stream_revision_alerts
 from tests.comparison import assert_matches_statement
-from tests.inputs import fact, read_rows, spec, staged, write_rows
+from tests.inputs import fact, spec, staged, write_rows
 
 # Each file brings an earlier row of the key that the one before it had, sent hours earlier.
 FILES = [
@@ -43,23 +44,26 @@ def test_each_run_continues_where_the_last_one_ended(spark, deliver, tmp_path, s
     assert len(list(tmp_path.glob("out/progress/commits/[0-9]*"))) == len(FILES)
 
 
+@pytest.mark.parametrize("last_step", [(DataFrameWriter, "parquet"), (BatchLog, "write")], ids=["files", "marker"])
 @pytest.mark.parametrize("stream", STREAMS)
-def test_a_batch_that_was_written_but_not_committed_is_not_doubled(spark, deliver, tmp_path, monkeypatch, stream):
-    def write_then_stop(*args, write=DataFrameWriter.parquet, **options):
+def test_a_batch_that_stops_after_writing_is_not_doubled(spark, deliver, tmp_path, monkeypatch, stream, last_step):
+    write = getattr(*last_step)
+
+    def write_then_stop(*args, **options):
         write(*args, **options)
         raise InterruptedError
 
     stream(spark, deliver(0), f"{tmp_path}/out")
     data_dir = deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(DataFrameWriter, "parquet", write_then_stop)
+        patch.setattr(*last_step, write_then_stop)
         stream(spark, data_dir, f"{tmp_path}/out")
     assert_matches_statement(stream(spark, deliver(2), f"{tmp_path}/out"), stream.__name__, data_dir)
 
 
-def test_a_single_file_is_streamed_in_several_batches_and_a_replay_writes_nothing(spark, tiny_dir, tmp_path):
+def test_a_single_file_is_streamed_in_several_batches_and_a_replay_changes_nothing(spark, tiny_dir, tmp_path):
     stream_load_observations(spark, tiny_dir, str(tmp_path))
     assert len(list(tmp_path.glob("progress/commits/[0-9]*"))) == 3
-    written = len(read_rows(str(tmp_path), "fact_log"))
-    merge_batch(judge_staged_rows(spark, tiny_dir), str(tmp_path))
-    assert len(read_rows(str(tmp_path), "fact_log")) == written
+    facts = StreamedFacts(spark, str(tmp_path))
+    facts.merge(judge_staged_rows(spark, tiny_dir), batch_id=3)
+    assert_matches_statement(facts.read(), "stream_load_observations", tiny_dir)
