@@ -54,6 +54,7 @@ def test_a_stopped_build_resumes_and_publishes_everything(spark, sample_dir, tmp
     assert scores["yield_forecast"].score == pytest.approx((best.prediction - best.target).abs().mean())
     areas = scorecard_metrics(read_scorecard(spark, models)).where("metric = 'roc_auc'").collect()
     assert len(areas) == 3 and scores["risk_classifier"].score == max(row.value for row in areas)
+    assert len(scores["risk_classifier"].top_features) == 6 and 0 < scores["risk_classifier"].positive_rate < 1
     assert scores["typology"].best_model == f"kmeans_{written['typology'].cluster.nunique()}"
 
 
