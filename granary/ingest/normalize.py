@@ -38,7 +38,7 @@ def judge_records(records: DataFrame, specs: DataFrame) -> DataFrame:
 
     The first reason that applies is given: ``filter`` for what the domain's spec does not ask for, ``missing`` for a
     record without a value, and ``invalid`` for one without a proper area or item. The record as it came stays in the
-    struct ``sent``, and the domain's ``load_order`` is added. No shuffle is needed, so this also works on a stream.
+    struct ``sent``, and the domain's ``load_order`` is added. This keeps no state, so it also works on a stream.
     """
     spec = F.struct("load_order", "item_col", "elements", "source_code", "months_code").alias("spec")
     tidied = {
