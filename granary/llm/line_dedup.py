@@ -52,19 +52,20 @@ def dedup_lines(docs: DataFrame, *, similarity: float = 0.85, blocks: int = 8, m
         unlinked = distinct.join(groups, "id", "left_anti").select("first")
         leading = distinct.join(groups, "id").groupBy("component").agg(F.min("first").alias("first")).drop("component")
         kept = stored(unlinked.union(leading).groupBy("first.document").agg(F.collect_list("first.line").alias("kept")))
-    lines = F.split(docs["text"], "\n")
-    remaining = let(lines, lambda own: _remaining(own, F.coalesce(kept["kept"], F.array())))
-    n_lines = F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint")
-    rows = docs.join(kept, document_key() == kept["document"], "left").select(
-        F.struct(docs["*"]).alias("row"), n_lines.alias("n_lines"), remaining.alias("remaining")
-    )
-    rewritten = (
-        F.col("row")
-        .withField("text", F.array_join("remaining", "\n"))
-        .withField("n_lines", F.col("n_lines"))
-        .withField("n_removed", F.expr("n_lines - coalesce(array_size(remaining), 0)"))
-    )
-    return rows.select(rewritten.alias("row")).select("row.*")
+    rows = docs.select(document_key().alias("document"), F.struct("*").alias("row")).join(kept, "document", "left")
+    # As the output of a generator the new text is built once, however many later filters and columns use it.
+    rewritten = rows.select("row", F.inline(F.array(let(F.split("row.text", "\n"), _rewrite))))
+    row = F.col("row")
+    for name in rewritten.columns[1:]:
+        row = row.withField(name, F.col(name))
+    return rewritten.select(row.alias("row")).select("row.*")
+
+
+def drop_repeated_lines(docs: DataFrame, **settings: float) -> DataFrame:
+    """The rows with just their own columns and the texts of ``dedup_lines``, less those that lost their last word."""
+    rewritten = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("original")), **settings)
+    surviving = rewritten.where((F.col("n_removed") == 0) | F.col("text").rlike(_HAS_WORD))
+    return surviving.select(F.col("original").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def normal_form(line: str) -> str:
@@ -178,6 +179,13 @@ def _verify(tile: Tile, similarity: float, max_distance: int) -> Sequence[tuple[
     return [(tile.ids[line], tile.ids[root]) for line, root in enumerate(roots) if line != root]
 
 
-def _remaining(lines: Column, kept: Column) -> Column:
+def _rewrite(lines: Column) -> Column:
+    """The text of the lines that are ``kept`` or have no word, and the counts."""
     wordless = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(_HAS_WORD), number)))
-    return F.transform(F.sort_array(F.concat(kept, wordless)), lambda number: lines[number])
+
+    def outcome(remaining: Column) -> Column:
+        n_lines, n_remaining = (F.coalesce(F.array_size(own), F.lit(0)).cast("bigint") for own in (lines, remaining))
+        text = F.array_join(F.transform(remaining, lambda number: lines[number]), "\n")
+        return F.struct(text.alias("text"), n_lines.alias("n_lines"), (n_lines - n_remaining).alias("n_removed"))
+
+    return let(F.sort_array(F.concat(F.coalesce("kept", F.array()), wordless)), outcome)

@@ -2,14 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm import bpe
-from granary.llm.corpus import read_corpus
+from granary.llm.corpus import held_out, read_corpus, training_labels
 from granary.llm.decontamination import find_contamination
 from granary.llm.line_dedup import dedup_lines
+from granary.llm.masked_lm import train_masked_model
 from granary.llm.near_duplicates import jaccard_join
+from granary.llm.pii import find_personal_data
+from granary.llm.pii_kinds import KINDS
+from granary.llm.quality_neighbours import GOOD_FROM, NeighbourClassifier
+from granary.llm.quality_rules import RatioModel, apply_rules
+from granary.llm.secret_scan import SecretFilter, corpus_dictionary, scan_secrets
+from granary.llm.toxicity import TOXIC_FROM, learn_lexicon, toxicity_score
+from granary.operators.joins import broadcast_if_few
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's emails, IP addresses, cards and phones as counts and a digest, and all its spans as text."""
+    found = find_personal_data(read_corpus(spark, data_dir, "documents"))
+    checked = [kind.name for kind in KINDS if kind.check]
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("bigint").alias(f"n_{name}") for name in checked),
+        F.sha2(_listed(of_kinds(*checked), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind", "start", "end").alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and whether the rules keep it. Documents labelled as good are the trusted target."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    good = training_labels(read_corpus(spark, data_dir, "labels"), "quality").where("label = 1").select("doc_id")
+    trusted = docs.join(broadcast_if_few(good, good.count()), "doc_id", "left_semi")
+    return apply_rules(docs, RatioModel.fit(docs, trusted))
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-log-likelihood and pseudo-perplexity under a network trained on the whole corpus."""
+    docs = read_corpus(spark, data_dir, "documents")
+    scored = docs.select("doc_id", train_masked_model(docs).score("text").alias("score")).select("doc_id", "score.*")
+    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, as its nearest labelled neighbours vote. Held-out labels are not used."""
+    docs = read_corpus(spark, data_dir, "documents")
+    classifier = NeighbourClassifier.fit(docs, training_labels(read_corpus(spark, data_dir, "labels"), "quality"))
+    return _predictions(docs, classifier.score("text"), GOOD_FROM)
+
+
+def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each document's number of candidates and of secrets, and where those are, by a forest trained on ``findings``."""
+    found = scan_secrets(docs, SecretFilter.train(findings, corpus_dictionary(docs)))
+    return found.select(
+        "doc_id",
+        "n_candidates",
+        F.size("secrets").cast("bigint").alias("n_secrets"),
+        _listed(F.col("secrets"), "start", "end").alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by the starter lexicon as the labels extend it. Held-out labels are not used."""
+    docs = read_corpus(spark, data_dir, "documents")
+    lexicon = learn_lexicon(docs, training_labels(read_corpus(spark, data_dir, "labels"), "toxic"))
+    return _predictions(docs, toxicity_score("text", lexicon), TOXIC_FROM)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +109,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat an earlier one, and how many lines it had and lost."""
     return dedup_lines(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields))), ",")
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

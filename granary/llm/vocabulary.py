@@ -31,6 +31,11 @@ class Vocabulary:
         """The position of each hash among the terms, or -1."""
         return pc.index_in(pa.array(hashes), pa.array(self.terms)).fill_null(-1).to_numpy()
 
+    def contains(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash is a term. For a few hashes and many terms this is cheaper than ``ranks``."""
+        found = pc.filter(self.terms, pc.is_in(pa.array(self.terms), pa.array(hashes)))
+        return np.isin(hashes, found)
+
 
 def count_vocabulary(docs: DataFrame, terms_of: Callable[[list[str]], np.ndarray], size: int) -> Vocabulary:
     """Count the term hashes of every text and keep the ``size`` most frequent; ties go to the smaller hash.
