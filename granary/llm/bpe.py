@@ -51,9 +51,10 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     That is the layout that training code maps into memory; ``id_array`` turns it into an array. No special tokens are
     recognised. Each row is encoded on its own and nothing is shuffled, so ids, repeated rows and the other columns do
-    not matter, except that columns of these two names are replaced. Null and empty texts have no tokens.
+    not matter, except that columns of these two names are replaced. Null and empty texts have no tokens. What is a
+    letter or a number follows the ``regex`` package, which may know characters that an older encoder does not.
     """
-    encoder = _Encoder(tokenizer)
+    encoder = Encoder(tokenizer)
     packed = per_text("text", lambda texts: [list(map(encoder.encode, texts))], "ids binary")["ids"]
     encoded = docs.withColumn("token_ids", packed)
     return encoded.withColumn("n_tokens", F.expr(f"length(token_ids) div {ID_BYTES}"))
@@ -104,7 +105,7 @@ class _Memo(dict):
         return value
 
 
-class _Encoder:
+class Encoder:
     """One task's encoder. Words share halves and seams, so most nodes of a new word's tree are known already."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:

@@ -17,7 +17,7 @@ from granary.llm.vocabulary import Vocabulary, count_vocabulary
 from granary.llm.words import NON_SPACE, Words
 
 _ALPHABET = NON_SPACE.lower()
-_MIN_SHARD_WORDS, _MAX_SHARD_WORDS = 500_000, 4_000_000
+MIN_SHARD_WORDS, MAX_SHARD_WORDS = 500_000, 4_000_000
 _MAX_LOGIT = 30
 FAN_IN = 8
 
@@ -163,8 +163,8 @@ def train_masked_model(docs: DataFrame, architecture: Architecture = Architectur
     vocabulary = count_vocabulary(docs, lambda texts: Words.of(texts, _ALPHABET).hashes, architecture.n_words)
     model = MaskedModel(architecture, vocabulary, _initial_state(architecture, vocabulary))
     share_words = (int(vocabulary.counts.sum()) + vocabulary.other_occurrences) / architecture.syncs
-    worthwhile = min(docs.sparkSession.sparkContext.defaultParallelism, share_words / _MIN_SHARD_WORDS)
-    shards = math.ceil(max(1, worthwhile, share_words / _MAX_SHARD_WORDS))
+    worthwhile = min(docs.sparkSession.sparkContext.defaultParallelism, share_words / MIN_SHARD_WORDS)
+    shards = math.ceil(max(1, worthwhile, share_words / MAX_SHARD_WORDS))
     for share in [*range(architecture.syncs)] * architecture.epochs:
         texts = docs.select("text").where(F.pmod(F.xxhash64("text"), architecture.syncs) == share)
         total = _add_up(map_texts(texts.coalesce(shards), model.improve, "vector binary"), shards)
@@ -202,15 +202,14 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _add_up(vectors: DataFrame, partitions: int) -> np.ndarray:
-    """The sum of one packed vector per partition, by a tree whose nodes each add about ``FAN_IN`` of them."""
+    """The sum of one packed vector per partition, by a tree of about ``FAN_IN`` branches a node; one 0 if none."""
 
     def total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         packed = (value.as_buffer() for batch in batches for value in batch["vector"])
-        return sum(np.frombuffer(data, np.float32).astype(np.float64) for data in packed)
+        return sum((np.frombuffer(data, np.float32) for data in packed), np.zeros(1))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if np.ndim(vector := total(batches)):
-            yield pa.record_batch({"vector": [vector.astype(np.float32).tobytes()]})
+        yield pa.record_batch({"vector": [total(batches).astype(np.float32).tobytes()]})
 
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)

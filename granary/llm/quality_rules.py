@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,73 +16,61 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Log-ratios are whole millionths, whose sums do not depend on the order in which tasks finish.
 _UNITS = 1_000_000
-_CALIBRATION_FOLDS = 4
 _POSITION_BITS = 32
 
 
 @dataclass(frozen=True)
 class RatioModel:
-    """The log-ratio of every n-gram bucket, and the mean per n-gram below which a text is rejected."""
+    """For every bucket of n-grams, the logarithm of how much likelier it is in trusted text than in the raw corpus."""
 
     weights: DataFrame
     buckets: int
-    threshold: float
 
     @classmethod
-    def fit(
-        cls, raw: DataFrame, trusted: DataFrame, *, buckets: int = 2**17, smoothing: float = 4, deviations: float = 5
-    ) -> RatioModel:
-        """Compare the multinomials of hashed words and word pairs in ``trusted`` texts and in the whole ``raw`` corpus.
+    def fit(cls, raw: DataFrame, trusted: DataFrame, *, buckets: int = 2**17, smoothing: float = 4) -> RatioModel:
+        """Compare the multinomials of hashed words and word pairs in all ``trusted`` texts and all ``raw`` ones.
 
         Both are brought to the trusted one's size and given ``smoothing`` more counts per bucket, so a rare n-gram
-        weighs next to nothing. A quarter of the trusted texts, chosen by their hash, is kept aside and shows how unseen
-        good text scores: the threshold lies ``deviations`` standard deviations below their mean. With fewer than two
-        such texts of 50 words, nothing is rejected.
+        weighs next to nothing. Without trusted texts, no n-gram weighs anything.
         """
-        for_calibration = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
-        in_target = _bucket_counts(trusted.where(~for_calibration), buckets, "target")
-        counts = stored(_bucket_counts(raw, buckets, "raw").join(in_target, "bucket", "full").fillna(0))
+        in_raw, in_target = _bucket_counts(raw, buckets, "raw"), _bucket_counts(trusted, buckets, "target")
+        counts = stored(in_raw.join(in_target, "bucket", "full").fillna(0))
         n_raw, n_target = (total or 0 for total in counts.agg(F.sum("raw"), F.sum("target")).first())
         expected = F.col("raw") * (n_target / max(n_raw, 1))
         weight = F.round(F.log((F.col("target") + smoothing) / (expected + smoothing)) * _UNITS).cast("bigint")
-        model = cls(counts.select("bucket", weight.alias("weight")), buckets, -math.inf)
-
-        scores = model.log_ratios(trusted.where(for_calibration)).where(F.col("n_words") >= MIN_WORDS)
-        mean, spread = scores.agg(F.avg("log_ratio"), F.stddev_samp("log_ratio")).first()
-        if spread is None:
-            return model
-        return replace(model, threshold=math.floor((mean - deviations * spread) * _UNITS) / _UNITS)
+        return cls(counts.select("bucket", weight.alias("weight")), buckets)
 
     def log_ratios(self, docs: DataFrame) -> DataFrame:
-        """``n_words`` and the mean ``log_ratio`` per n-gram of every ``document`` that has words.
+        """The mean ``log_ratio`` per n-gram of every ``document`` that has words.
 
         The weights have at most ``buckets`` rows and are broadcast, and a text's n-grams are summed in the task that
         read it, so one row per document is shuffled. A bucket that neither corpus has seen weighs nothing.
         """
         keyed = docs.select(document_key().alias("document"), "text").select("document.*", "text")
         weighed = _ngram_buckets(keyed, self.buckets).join(F.broadcast(self.weights), "bucket", "left")
-        sums = weighed.groupBy("id", "text_hash").agg(
-            (F.max("position") + 1).alias("n_words"),
-            (F.coalesce(F.sum("weight"), F.lit(0)) / F.count("*") / _UNITS).alias("log_ratio"),
-        )
-        return sums.select(F.struct("id", "text_hash").alias("document"), "n_words", "log_ratio")
+        mean = F.coalesce(F.sum("weight"), F.lit(0)) / F.count("*") / _UNITS
+        means = weighed.groupBy("id", "text_hash").agg(mean.alias("log_ratio"))
+        return means.select(F.struct("id", "text_hash").alias("document"), "log_ratio")
 
 
-def apply_rules(docs: DataFrame, model: RatioModel) -> DataFrame:
+def apply_rules(docs: DataFrame, model: RatioModel, threshold: float = -0.25) -> DataFrame:
     """Judge every document by its length and repetition, and then by its likelihood ratio.
 
     Returns a row per input row: ``doc_id``, the counts of ``text_statistics``, ``base_failed`` (fewer than 50 words,
-    or more than half of them in repeated three-word windows), ``kept`` (not failed, and a ``log_ratio`` at or above
-    the model's threshold) and that ratio. A null or blank text has counts of 0 and no ratio, and fails. Repeated rows
-    and rows without an id are judged like any other. Other columns are ignored, and an empty table gives no rows.
+    or more than half of them in repeated three-word windows), ``kept`` (not failed, and a ``log_ratio`` of at least
+    ``threshold``) and that ratio. The default rejects a text whose n-grams are on average over a fifth rarer in trusted
+    text than in the corpus at large.
+
+    A null or blank text has counts of 0 and no ratio, and fails. Repeated rows and rows without an id are judged like
+    any other. Other columns are ignored, and an empty table gives no rows.
     """
     counted = docs.select(document_key().alias("document"), F.inline(F.array(text_statistics("text"))))
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
-    return counted.join(model.log_ratios(docs).drop("n_words"), "document", "left").select(
+    return counted.join(model.log_ratios(docs), "document", "left").select(
         F.nullif("document.id", F.lit(NO_ID)).alias("doc_id"),
         *counted.columns[1:],
         failed.alias("base_failed"),
-        (~failed & (F.col("log_ratio") >= model.threshold)).alias("kept"),
+        (~failed & (F.col("log_ratio") >= threshold)).alias("kept"),
         "log_ratio",
     )
 
@@ -149,8 +136,8 @@ def _ngram_buckets(docs: DataFrame, buckets: int) -> DataFrame:
     hashes = F.xxhash64("pair.words"), F.xxhash64("pair.words", F.lit(0), "pair.following")
     return (
         docs.select(*others, _words(F.col("text")).alias("words"))
-        .select(*others, F.posexplode(pairs).alias("position", "pair"))
-        .select(*others, "position", F.explode(F.array(*(F.pmod(own, buckets) for own in hashes))).alias("bucket"))
+        .select(*others, F.explode(pairs).alias("pair"))
+        .select(*others, F.explode(F.array(*(F.pmod(own, buckets) for own in hashes))).alias("bucket"))
     )
 
 
