@@ -20,14 +20,14 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from granary.llm.batches import Columns, per_text
+from granary.llm.batches import per_text
 
 Ids = tuple[int, ...]
 
 # The split pattern that the rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_BYTES = 4
-LEAF_IDS = 1024
+_LEAF_TOKENS = 1024
 # A memo is emptied when its keys, each counted with the overhead of an entry, reach this many bytes.
 _MEMO_BYTES, _ENTRY_BYTES = 8_000_000, 24
 
@@ -55,30 +55,27 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     letter or a number follows the ``regex`` package, which may know characters that an older encoder does not.
     """
     encoder = Encoder(tokenizer)
-    packed = per_text("text", lambda texts: [list(map(encoder.encode, texts))], "ids binary")["ids"]
-    encoded = docs.withColumn("token_ids", packed)
-    return encoded.withColumn("n_tokens", F.expr(f"length(token_ids) div {ID_BYTES}"))
+    packed = per_text("text", lambda texts: [list(map(encoder.encode, texts))], "ids binary")
+    return _with_counts(docs.withColumn("token_ids", packed["ids"]))
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add or replace ``decoded``, the bytes that ``token_ids`` stand for: empty for null, null if an id is unknown."""
-    by_id = {rank: token for token, rank in tokenizer.ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+    decoder = Decoder(tokenizer)
+    decoded = per_text("token_ids", lambda rows: [decoder.decode(rows)], "data binary")
+    return encoded.withColumn("decoded", decoded["data"])
 
-    def concatenate(leaves: pa.Array) -> bytes:
-        if len(leaves) > LEAF_IDS:
-            return concatenate(leaves[: len(leaves) // 2]) + concatenate(leaves[len(leaves) // 2 :])
-        _, offsets, data = leaves.buffers()
-        bounds = np.frombuffer(offsets, np.int32)
-        return data[bounds[leaves.offset] : bounds[leaves.offset + len(leaves)]].to_pybytes()
 
-    def decode_all(rows: list[bytes]) -> Columns:
-        looked_up = tokens.take(np.minimum(np.frombuffer(b"".join(rows), "<u4"), len(tokens) - 1))
-        ends = np.cumsum([len(row) // ID_BYTES for row in rows]).tolist()
-        own = (looked_up[start:end] for start, end in zip([0, *ends], ends))
-        return [[None if leaves.null_count else concatenate(leaves) for leaves in own]]
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """What ``decode`` makes of the result of ``encode``, with one Python worker per task where that chain has two."""
+    encoder, decoder = Encoder(tokenizer), Decoder(tokenizer)
+
+    def there_and_back(texts: list[str]) -> tuple[list, list]:
+        rows = list(map(encoder.encode, texts))
+        return rows, decoder.decode(rows)
 
-    return encoded.withColumn("decoded", per_text("token_ids", decode_all, "data binary")["data"])
+    both = per_text("text", there_and_back, "ids binary, data binary")
+    return _with_counts(docs.withColumns({"token_ids": both["ids"], "decoded": both["data"]}))
 
 
 def id_array(column: str = "token_ids") -> Column:
@@ -89,6 +86,33 @@ def id_array(column: str = "token_ids") -> Column:
     )
 
 
+def _with_counts(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", F.expr(f"length(token_ids) div {ID_BYTES}"))
+
+
+class Decoder:
+    """The tokens by id. The leaves of its tree are runs of looked-up tokens, which lie end to end in memory."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        by_id = {rank: token for token, rank in tokenizer.ranks.items()}
+        # The last entry is null and stands for every id beyond the vocabulary.
+        self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
+    def decode(self, rows: list[bytes]) -> list[bytes | None]:
+        """The bytes of each row of packed ids, or None for a row with an unknown one."""
+        looked_up = self.tokens.take(np.minimum(np.frombuffer(b"".join(rows), "<u4"), len(self.tokens) - 1))
+        ends = np.cumsum([len(row) // ID_BYTES for row in rows]).tolist()
+        of_rows = (looked_up[start:end] for start, end in zip([0, *ends], ends))
+        return [None if tokens.null_count else self._concatenate(tokens) for tokens in of_rows]
+
+    def _concatenate(self, tokens: pa.Array) -> bytes:
+        if len(tokens) > _LEAF_TOKENS:
+            return self._concatenate(tokens[: len(tokens) // 2]) + self._concatenate(tokens[len(tokens) // 2 :])
+        _, offsets, data = tokens.buffers()
+        bounds = np.frombuffer(offsets, np.int32)
+        return data[bounds[tokens.offset] : bounds[tokens.offset + len(tokens)]].to_pybytes()
+
+
 class _Memo(dict):
     """The results of a function by argument, in bounded memory."""
 

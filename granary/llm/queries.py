@@ -96,9 +96,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that the ids decode to."""
-    tokenizer = bpe.Tokenizer.load()
-    encoded = bpe.encode(read_corpus(spark, data_dir, "documents"), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(read_corpus(spark, data_dir, "documents"), bpe.Tokenizer.load()).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -61,6 +61,11 @@ def test_odd_rows_are_encoded_like_the_library_and_decode_to_themselves(spark, t
         assert (row.token_ids, row.n_tokens, row.decoded) == (packed(ids), len(ids), (row.text or "").encode())
 
 
+def test_a_round_trip_runs_the_encoder_once(spark, tokenizer):
+    plan = bpe.round_trip(documents(spark, ODD_ROWS), tokenizer)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == plan.count("run(text") == 1
+
+
 def test_ids_unpack_and_unknown_ones_decode_to_null(spark, tokenizer):
     hello = tokenizer.ranks[b" hello"]
     rows = literal_rows(spark, [(packed([hello]),), (packed([hello, 2**32 - 1]),), (None,)], "token_ids binary")
