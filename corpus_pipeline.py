@@ -48,8 +48,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty and has no tokens.
     """
-    tokenizer = bpe.Tokenizer.load()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    decoded = bpe.round_trip(docs, bpe.Tokenizer.load())
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.withColumn("round_trip", intact).drop("text", "decoded")
 
