@@ -58,7 +58,7 @@ def neighbourhoods(items: DataFrame, store: Store) -> DataFrame:
 def verify_tiles(
     seats: DataFrame, texts: DataFrame, verify: Callable[[Tile], Iterable[tuple]], fields: str
 ) -> DataFrame:
-    """The rows of ``fields`` that ``verify`` returns for each tile. ``texts`` has the ``text`` of each seated ``id``."""
+    """The rows of ``fields`` that ``verify`` returns for each tile. ``texts`` has each seated id's ``text``."""
     part = F.pmod(F.xxhash64("id", "anchor"), F.col("parts"))
     members = (
         seats.select("id", "anchor", "slots", "parts", "keys", "copies")

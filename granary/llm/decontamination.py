@@ -192,7 +192,7 @@ def _verified(matches: DataFrame) -> DataFrame:
 
 
 def _merged(ranges: str) -> Column:
-    """The union of ranges. Sorted apart, the starts and ends show a gap wherever a start lies beyond the previous end."""
+    """The union of ranges. With starts and ends sorted apart, a gap is a start beyond the previous end."""
     edges = f"array(struct(sort_array({ranges}.start) AS starts, sort_array({ranges}.end) AS ends))"
     starts = "filter(e.starts, (start, i) -> coalesce(start > get(e.ends, i - 1), true))"
     ends = "filter(e.ends, (end, i) -> coalesce(end < get(e.starts, i + 1), true))"

@@ -127,7 +127,8 @@ def _distinct_lines(keyed: DataFrame, blocks: int) -> DataFrame:
 
     def fingerprint(slices: Slices) -> Iterator[Columns]:
         for rows, texts in slices:
-            numbered = ((row, *line) for row, text in enumerate(texts) for line in enumerate(text.casefold().split("\n")))
+            split = (text.casefold().split("\n") for text in texts)
+            numbered = ((row, number, line) for row, own in enumerate(split) for number, line in enumerate(own))
             for step in batched(numbered, _LINES_PER_STEP):
                 owners, numbers, lines = zip(*step)
                 words = Words.of(lines, _NORMAL_FORM)
@@ -161,10 +162,10 @@ def _seated_texts(keyed: DataFrame, seats: DataFrame, store: Store) -> DataFrame
     n_lines = wanted.agg(F.sum(F.size("places"))).first()[0] or 0
 
     def pick(lines: Column) -> Column:
-        return F.transform("places", lambda place: F.struct(place["id"].alias("id"), lines[place["line"]].alias("text")))
+        return F.transform("places", lambda place: place.withField("text", lines[place["line"]]))
 
     found = keyed.join(broadcast_if_few(wanted, n_lines), "document").select(F.inline(let(F.split("text", "\n"), pick)))
-    return found.dropDuplicates(["id"])
+    return found.drop("line").dropDuplicates(["id"])
 
 
 def _verify(tile: Tile, similarity: float, max_distance: int) -> Sequence[tuple[int, int]]:

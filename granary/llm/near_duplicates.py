@@ -32,7 +32,7 @@ class Banding:
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float, max_hashes: int) -> Banding:
-        """The most selective banding within ``max_hashes`` that still finds ``recall`` of the pairs at the threshold."""
+        """The most selective banding within ``max_hashes`` that finds ``recall`` of the pairs at the threshold."""
         for rows in range(max_hashes, 0, -1):
             for bands in range(1, min(max_hashes // rows, _MAX_BANDS) + 1):
                 if cls(bands, rows).chance(threshold) >= recall:

@@ -145,7 +145,8 @@ def estimate_reliabilities(patterns: Sequence[Row], steps: int = 100) -> tuple[n
         log_odds = (votes * np.log(reliabilities / (1 - reliabilities))[kinds]).sum(axis=1)
         soft_labels = _sigmoid(np.where(votes.any(axis=1), log_odds, _SILENT_LOG_ODDS))
         right = (votes == 1) * soft_labels[:, None] + (votes == -1) * (1 - soft_labels[:, None])
-        reliabilities = ((counts @ right + _PRIOR_RIGHT) / (counts @ abs(votes) + _PRIOR_VOTES)).clip(*_RELIABILITY_RANGE)
+        measured = (counts @ right + _PRIOR_RIGHT) / (counts @ abs(votes) + _PRIOR_VOTES)
+        reliabilities = measured.clip(*_RELIABILITY_RANGE)
     return reliabilities, soft_labels
 
 

@@ -129,7 +129,7 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _ngram_buckets(docs: DataFrame, buckets: int) -> DataFrame:
-    """Two rows for each word in place of ``text``: its own bucket, and that of its pair with the next word or the end."""
+    """Two rows for each word in place of ``text``: its bucket, and that of its pair with the next word or the end."""
     others = [column for column in docs.columns if column != "text"]
     words = F.col("words")
     pairs = F.arrays_zip(words, F.slice(words, 2, F.size(words)).alias("following"))

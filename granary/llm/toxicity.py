@@ -205,7 +205,7 @@ def _fit_weights(examples: DataFrame, floors: Lexicon, steps: int = 200) -> list
     """Weights that give toxic examples their target density and clean ones none, by multiplicative updates.
 
     Each toxic example shares out its target among its matches by their present weights. A term pays a fixed toll from
-    what it earns, which starves those that explain nothing new, and a match in a clean example counts double against it.
+    what it earns, which starves those that explain nothing new. A match in a clean example counts double against it.
     """
     matcher = _Matcher(floors)
 

@@ -60,13 +60,13 @@ def occurs(window, stretch, containment):
 def search_by_hand(doc_id, text, containment):
     words, hit, found = words_of(text), set(), set()
     for item_id, item in ((item_id, words_of(text)) for item_id, text in ITEMS if words_of(text)):
-        known, width = set(item), min(len(item), 10)
-        starts = [at for at in range(len(words) - width + 1) if 2 * sum(w in known for w in words[at : at + width]) > width]
+        known, width = [word in item for word in words], min(len(item), 10)
+        starts = [at for at in range(len(words) - width + 1) if 2 * sum(known[at : at + width]) > width]
         for window in (item[at : at + width] for at in range(len(item) - width + 1)):
             for start in (at for at in starts if occurs(window, words[at : at + width], containment)):
                 hit.update(range(start, start + width))
                 found.add(item_id)
-    spans = [(a, b + 1) for a, b in zip(sorted(w for w in hit if w - 1 not in hit), sorted(w for w in hit if w + 1 not in hit))]
+    spans = list(zip(sorted(w for w in hit if w - 1 not in hit), sorted(w + 1 for w in hit if w + 1 not in hit)))
     return doc_id, len(words), repr(spans), repr(sorted(found - {None}))
 
 

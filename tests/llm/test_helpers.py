@@ -61,7 +61,8 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salts(spark, monkeypatch,
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     rows = spark.range(6000).selectExpr("id", "if(id < 4000, 0, id) AS key")
     joined = staging.lookup(rows, spark.range(5000).selectExpr("id AS key", "-id AS value"), "key", how)
-    assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString() and joined.columns == ["key", "id", "value"]
+    assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert joined.columns == ["key", "id", "value"]
     assert Counter(row.value == -row.key for row in joined.collect()) == Counter({True: 5000, False: unmatched})
 
 
@@ -73,7 +74,8 @@ def test_components_of_a_chain_a_star_and_random_links(spark):
         *(tuple(generator.sample(range(500, 700), 2)) for _ in range(80)),
     ]
     with staging.scratch_tables(spark) as store:
-        found = dict(connected_components(store(literal_rows(spark, links, "id bigint, other bigint")), store).collect())
+        edges = store(literal_rows(spark, links, "id bigint, other bigint"))
+        found = dict(connected_components(edges, store).collect())
     expected = groups_by_hand(700, links)
     assert found.keys() == {node for link in links for node in link}
     assert all(expected[node] == expected[component] for node, component in found.items())

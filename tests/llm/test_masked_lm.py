@@ -32,7 +32,8 @@ def model(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(masked_lm, "FAN_IN", 2)
         patch.setattr(masked_lm, "MIN_SHARD_WORDS", 1000)
-        return train_masked_model(documents(spark, [(seed, in_order(seed, 40 + seed % 31)) for seed in range(400)]), SMALL)
+        rows = [(seed, in_order(seed, 40 + seed % 31)) for seed in range(400)]
+        return train_masked_model(documents(spark, rows), SMALL)
 
 
 def test_the_probabilities_of_all_words_in_a_gap_add_up_to_one(model):
@@ -50,12 +51,13 @@ def test_the_gradient_is_the_slope_of_the_loss(model):
 
 
 def test_either_side_helps_to_predict_a_word(model):
-    def mean_log(left_shift, right_shift):
-        texts = (f"{in_order(n + left_shift, 2)} {in_order(n + 2, 1)} {in_order(n + 3 + right_shift, 2)}" for n in range(26))
+    def mean_log(left, right):
+        texts = (f"{in_order(n + left, 2)} {in_order(n + 2, 1)} {in_order(n + 3 + right, 2)}" for n in range(26))
         return np.mean([conditionals(model, text)[2] for text in texts])
 
     assert mean_log(0, 0) > -0.5
-    assert mean_log(0, 0) > max(mean_log(0, 9), mean_log(9, 0)) and min(mean_log(0, 9), mean_log(9, 0)) > mean_log(9, 15)
+    assert mean_log(0, 0) > max(mean_log(0, 9), mean_log(9, 0))
+    assert min(mean_log(0, 9), mean_log(9, 0)) > mean_log(9, 15)
 
 
 def test_a_score_is_the_sum_over_the_whole_text_whatever_rows_surround_it(spark, model):

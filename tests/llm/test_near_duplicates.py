@@ -61,7 +61,8 @@ def test_the_sample_corpus_agrees_with_all_pairs(spark, sample_dir):
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
-    docs = documents(spark, [(2, prose(1)), (2, prose(1)), (3, reworded(prose(1), 0)), (4, prose(2)), (6, ""), (5, None)])
+    rows = [(2, prose(1)), (2, prose(1)), (3, reworded(prose(1), 0)), (4, prose(2)), (6, ""), (5, None)]
+    docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert sorted(kept.select("doc_id", "document", "row").collect()) == [(n, "mine", "mine") for n in (2, 4, 5)]

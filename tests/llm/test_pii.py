@@ -89,7 +89,8 @@ def test_reliabilities_are_recovered_without_any_labels():
     generator, accuracies = np.random.default_rng(1), np.array([0.95, 0.85, 0.75, 0.65, 0.55])
     truth = generator.choice([-1, 1], (40_000, 1))
     votes = np.where(generator.random((40_000, 5)) < accuracies, truth, -truth) * (generator.random((40_000, 5)) < 0.7)
-    patterns = [Row(kind=0, count=n, **dict(zip(LABELERS, own))) for own, n in Counter(map(tuple, votes.tolist())).items()]
+    counted = Counter(map(tuple, votes.tolist()))
+    patterns = [Row(kind=0, count=n, **dict(zip(LABELERS, own))) for own, n in counted.items()]
     assert estimate_reliabilities(patterns)[0][0] == pytest.approx(accuracies, abs=0.02)
 
 

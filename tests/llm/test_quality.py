@@ -36,7 +36,7 @@ def counts_by_hand(doc_id, text):
 
 def test_the_counts_agree_with_counting_by_hand(spark):
     generator = random.Random(1)
-    pieces = ["a", "b", "é#", " ", " ", " ", "\n", "\t", "\r", "\x0b", " ", "<|>"]
+    pieces = ["a", "b", "é#", " ", " ", " ", "\n", "\t", "\r", "\x0b", "\u00a0", "<|>"]
     rows = [
         *((number, "".join(generator.choices(pieces, k=number * 3))) for number in range(150)),
         *((200 + n, "a " * n) for n in (2, 3, 4)),

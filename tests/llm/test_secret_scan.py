@@ -15,8 +15,9 @@ from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose
 def planted(seed):
     """A text with one candidate, which is a secret if the seed is odd, and that candidate."""
     generator = random.Random(seed)
-    mixed, hexadecimal = ("".join(generator.choices(own, k=32)) for own in (string.ascii_letters + "0123", "0123abcdef"))
-    harmless = [("commit {}", hexadecimal), ("password = {}", "your_password_here"), ("{}", prose(seed, 9).replace(" ", ""))]
+    mixed = "".join(generator.choices(string.ascii_letters + "0123", k=32))
+    hexadecimal, compound = "".join(generator.choices("0123abcdef", k=32)), prose(seed, 9).replace(" ", "")
+    harmless = [("commit {}", hexadecimal), ("password = {}", "your_password_here"), ("{}", compound)]
     secret = [("token: '{}'", hexadecimal), ("{}", mixed), ("db://admin:{}@host", mixed[:12])]
     frame, value = generator.choice(secret if seed % 2 else harmless)
     value = value.replace("é", "e").replace("ü", "u")

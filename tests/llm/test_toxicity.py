@@ -14,7 +14,9 @@ from tests.llm.corpora import ODD_ROWS, documents, labels, prose, reworded
 LEXICON = Lexicon({"idiot*": 1.0, "loser": 0.5, "shut up": 0.25, "trash": 0.125}, ("trash can", "idiot proof"))
 
 
-@pytest.mark.parametrize("disguised", ["IDIOT", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "id​iot", "“ldlot”!!", "idiot$$$"])
+@pytest.mark.parametrize(
+    "disguised", ["IDIOT", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "id\u200biot", "“ldlot”!!", "idiot$$$"]
+)
 def test_disguises_fold_to_the_plain_word(disguised):
     assert fold(disguised) == ["idiot"]
 
@@ -58,7 +60,8 @@ def test_unknown_insults_are_learnt_but_the_words_of_a_much_copied_text_are_not(
     ]
     marks = labels(spark, {(doc_id, int(doc_id < 40 or 1000 <= doc_id < 2000)) for doc_id, _ in rows if doc_id})
     lexicon = learn_lexicon(documents(spark, rows), marks)
-    unseen = [insulting(5000), f"{prose(5001)} grobnuk gr0bnek", f"{prose(5002, 20)} harmless bystander", prose(999, 200)]
+    unseen = [insulting(5000), f"{prose(5001)} grobnuk gr0bnek"]
+    unseen += [f"{prose(5002, 20)} harmless bystander", prose(999, 200)]
     assert sorted(row.doc_id for row in drop_toxic(documents(spark, enumerate(unseen)), lexicon).collect()) == [2, 3]
 
 
