@@ -14,12 +14,9 @@ from granary.ingest.pins import PinMismatchError
 from granary.plans.build import STAGES, Build
 from granary.plans.configuration import write_standard_configuration
 from granary.plans.report import answer_all_questions
-from granary.plans.training import MODEL_SETTINGS
+from granary.plans.sql_catalog import register_catalog
 from granary.questions.catalogue import QUESTIONS
 from granary.session import local_session, start_session
-from granary.warehouse import Warehouse
-from granary.warehouse.star import TABLES
-from granary.warehouse.views import register_views
 
 log = logging.getLogger("granary")
 
@@ -31,8 +28,7 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     stages = [stage for stage in args.only or STAGES if not (args.skip_extract and stage == "extract")]
-    models = MODEL_SETTINGS.without_early_stopping() if args.no_early_stopping else MODEL_SETTINGS
-    build = Build(spark, args.data_dir, args.out_dir, args.accept_new_releases, args.landing, args.geography, models)
+    build = Build(spark, args.data_dir, args.out_dir, args.accept_new_releases, args.landing, args.geography)
     try:
         outcomes = build.run(stages, resume=not (args.fresh or args.only))
     except (PinMismatchError, FileNotFoundError) as obstacle:
@@ -48,10 +44,7 @@ def _answer(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
-    wh = Warehouse.open(spark, args.warehouse)
-    register_views(wh)
-    for name in TABLES:
-        wh.table(name).createOrReplaceTempView(name)
+    register_catalog(spark, args.warehouse, args.quality)
     spark.sql(args.statement).show(args.rows, truncate=False)
     return 0
 
@@ -92,7 +85,6 @@ def _parser() -> argparse.ArgumentParser:
         "--landing", metavar="DIR", help="read zip files from this folder, not the landed_archives table"
     )
     build.add_argument("--geography", metavar="CSV", help="read this file, not the geo_lookup table")
-    build.add_argument("--no-early-stopping", action="store_true", help="boost to full length, which is much slower")
     build.set_defaults(command=_build)
 
     answer = commands.add_parser("answer", help="answer questions and merge them into a report")
@@ -104,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", help="run a Spark SQL statement on a warehouse's tables and subject views")
     sql.add_argument("warehouse", help="folder of a warehouse's tables")
     sql.add_argument("statement")
+    sql.add_argument("--quality", metavar="DIR", help="folder of the check history, whose last run becomes dq_check")
     sql.add_argument("--rows", type=int, default=50, help="how many rows to print")
     sql.set_defaults(command=_sql)
 

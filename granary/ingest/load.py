@@ -12,6 +12,7 @@ from granary.ingest.dimensions import derive_areas, flag_dimension, item_and_ele
 from granary.ingest.manifest import DATA_MEMBER, LEGEND_MEMBER, audit_downloads
 from granary.ingest.normalize import complete_counters, first_facts, judge_records, load_log, outcome_counts
 from granary.ingest.unpack import unpack_current
+from granary.sources.archives import SURPLUS
 from granary.sources.editions import job_output
 from granary.sources.landing import read_downloads, read_geography
 from granary.sources.tables import conform, read_table, write_facts, write_table, write_tables
@@ -32,7 +33,7 @@ def write_warehouse(
     unpacked = unpack_current(downloads, loaded, {"data": DATA_MEMBER, "legend": LEGEND_MEMBER})
     with scratch_folder(spark, "staging") as staging:
         # Archives are unpacked and parsed once, and each table then reads only its own columns of the result.
-        staged = write_table(judge_records(unpacked, specs).drop("sent"), staging, "judged")
+        staged = write_table(_judge(unpacked, specs), staging, "judged")
         judged, legends = staged.where("member = 'data'"), staged.where("member = 'legend'")
         writers = [
             partial(write_facts, first_facts(judged, FILE_ORDER).drop(*FILE_ORDER), folder),
@@ -46,6 +47,15 @@ def write_warehouse(
     return domains
 
 
+def _judge(unpacked: DataFrame, specs: DataFrame) -> DataFrame:
+    """A stray comma shifts a data record's fields, so none can be trusted. In a legend it belongs to the text."""
+    overlong = {
+        "drop_reason": F.when(F.isnotnull(SURPLUS), "invalid").otherwise(F.col("drop_reason")),
+        "description": F.coalesce(F.concat("description", F.lit(","), SURPLUS), "description"),
+    }
+    return judge_records(unpacked, specs).withColumns(overlong).drop("sent", SURPLUS)
+
+
 def _write_code_dimensions(judged: DataFrame, legends: DataFrame, folder: str) -> None:
     items, elements = item_and_element_dimensions(judged, FILE_ORDER)
     flags = flag_dimension(legends, FILE_ORDER)

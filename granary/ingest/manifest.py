@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions.text import first_match, is_json_object
-from granary.sources.archives import Member, tested_member_names
+from granary.sources.archives import Member, inspection
 from granary.sources.editions import job_output
 from granary.sources.exports import read_json, write_json
 from granary.sources.landing import read_catalogue, read_downloads
@@ -22,28 +22,29 @@ CATALOGUE_SCHEMA = "Datasets struct<Dataset: array<struct<DatasetCode: string, D
 MANIFEST_SCHEMA = (
     "archive_id bigint, domain string, file_name string, source_url string, expected_bytes bigint, "
     "server_last_modified string, downloaded_at timestamp_ntz, size_bytes bigint, sha256 string, file_status string, "
-    "has_data boolean, is_current boolean, pin_status string, catalogue_date_update string"
+    "has_data boolean, latin1_members array<int>, is_current boolean, pin_status string, catalogue_date_update string"
 )
 
 
 def inspect_downloads(downloads: DataFrame) -> DataFrame:
-    """Replace each download's content with ``size_bytes``, ``sha256``, ``file_status`` and ``has_data``.
+    """Replace each download's content with its size, hash, ``file_status``, ``has_data`` and ``latin1_members``.
 
     This is the only step of the audit that touches content, and it needs no shuffle, so it also works on a stream.
     """
     faults = {
-        "missing": F.isnull("content"),
-        "wrong_size": F.expr("expected_bytes > 0 AND expected_bytes != length(content)"),
-        "corrupt": F.isnull("members"),
+        "missing": F.isnull("found.size_bytes"),
+        "wrong_size": F.expr("expected_bytes > 0 AND expected_bytes != found.size_bytes"),
+        "corrupt": F.isnull("found.members"),
     }
     findings = {
-        "size_bytes": F.length("content").cast("bigint"),
-        "sha256": F.sha2("content", 256),
+        "size_bytes": F.col("found.size_bytes"),
+        "sha256": F.col("found.sha256"),
         "file_status": first_match(faults, "sound"),
-        "has_data": F.exists("members", lambda name: name.endswith(DATA_MEMBER.suffix)),
+        "has_data": F.exists("found.members", lambda name: name.endswith(DATA_MEMBER.suffix)),
+        "latin1_members": F.col("found.latin1_members"),
     }
-    tested = downloads.withColumn("members", tested_member_names("content"))
-    return tested.withColumns(findings).drop("content", "members")
+    tested = downloads.withColumn("found", inspection(downloads))
+    return tested.withColumns(findings).drop("content", "location", "found")
 
 
 def current_download() -> Column:

@@ -11,9 +11,8 @@ from granary.functions.text import first_match
 from granary.ingest.normalize import first_facts, judge_staged_rows
 from granary.operators.joins import broadcast_if_few
 from granary.operators.sets import union_all, upsert
-from granary.sources import filesystem
-from granary.sources.editions import complete_editions, new_edition
-from granary.sources.tables import FACT_KEY, SCHEMAS, read_table, table_path, write_facts
+from granary.sources.buckets import BucketedTable
+from granary.sources.tables import FACT_KEY, FACT_ORDER, SCHEMAS, read_table
 from granary.workspace import materialize, new_folder
 
 _REPORTER = ["domain", "area_code"]
@@ -29,12 +28,12 @@ class Footprint:
     def __init__(self, facts: DataFrame) -> None:
         reporters = materialize(facts.select(*_REPORTER).distinct())
         summary = reporters.agg(F.count("*"), F.collect_set("domain"), F.min("area_code"), F.max("area_code"))
-        n, self.domains, *self._area_range = summary.first()
+        n, self._domains, *self._area_range = summary.first()
         self._reporters = broadcast_if_few(reporters, n)
 
     def inside(self, stored: DataFrame) -> DataFrame:
         """The stored facts of the same domain and area as a new one. The bounds let the scan skip most others."""
-        nearby = stored.where(F.col("domain").isin(self.domains) & F.col("area_code").between(*self._area_range))
+        nearby = stored.where(F.col("domain").isin(self._domains) & F.col("area_code").between(*self._area_range))
         return nearby.join(self._reporters, _REPORTER, "left_semi")
 
     def outside(self, stored: DataFrame) -> DataFrame:
@@ -73,38 +72,27 @@ def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_release(read_table(spark, data_dir, "observation"), release)
 
 
-def read_merged_facts(spark: SparkSession, root: str) -> DataFrame | None:
-    """The facts that ``merge_release`` keeps under ``root``: each domain from the newest edition that has it."""
-    parts, seen = [], set()
-    for edition in complete_editions(spark, root):
-        table = table_path(edition, "observation")
-        partitions = {name for name in filesystem.children(spark, table) if name.startswith("domain=")}
-        if domains := sorted(partitions - seen):
-            reader = spark.read.schema(SCHEMAS["observation"]).option("basePath", table)
-            parts.append(reader.parquet(*(f"{table}/{name}" for name in domains)))
-            seen.update(domains)
-    return union_all(parts) if parts else None
+def staged_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of the staged delivery, computed once."""
+    return materialize(first_facts(judge_staged_rows(spark, data_dir), ["row_id"]).drop("row_id"))
 
 
-def merge_release(initial: DataFrame, release: DataFrame, root: str) -> DataFrame:
-    """Merge a release by key into the facts under ``root``, which start as a copy of ``initial``; return the tally.
+def stored_facts(initial: DataFrame, root: str) -> BucketedTable:
+    """The facts under ``root``, by domain and area bucket. They start as a copy of ``initial``."""
+    facts = BucketedTable(initial.sparkSession, root, "observation", SCHEMAS["observation"], FACT_ORDER, ["domain"])
+    if not facts.exists:
+        facts.write(initial)
+    return facts
 
-    Once there is a copy, only the domains that the release mentions are rewritten. They appear together as one edition,
-    so a merge that stops halfway leaves no trace, and merging the same release again gives the same facts.
+
+def merge_release(facts: BucketedTable, release: DataFrame) -> None:
+    """Merge a release by key, reading and rewriting only the buckets of the domains and areas that it mentions.
+
+    They appear together as one edition, so a merge that stops halfway leaves no trace, and merging the same release
+    again gives the same facts.
     """
-    spark = release.sparkSession
-    release = materialize(release)
-    footprint = Footprint(release)
-    stored = read_merged_facts(spark, root)
-    if stored is None:
-        stored = affected = initial
-    else:
-        affected = stored.where(F.col("domain").isin(footprint.domains))
-    rewritten = upsert(footprint.inside(affected), release, FACT_KEY).unionByName(footprint.outside(affected))
-    with new_edition(spark, root) as folder:
-        written = write_facts(rewritten, folder)
-    merged = read_merged_facts(spark, root)
-    return _tally(stored, release, written if merged is None else merged)
+    footprint, affected = Footprint(release), facts.read(facts.parts_of(release))
+    facts.write(upsert(footprint.inside(affected), release, FACT_KEY).unionByName(footprint.outside(affected)))
 
 
 def _tally(stored: DataFrame, release: DataFrame, merged: DataFrame) -> DataFrame:
@@ -132,5 +120,7 @@ def _tally(stored: DataFrame, release: DataFrame, merged: DataFrame) -> DataFram
 
 def upsert_release_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the staged delivery into a copy of the warehouse's facts under ``out_dir``, keeping what it leaves out."""
-    release = first_facts(judge_staged_rows(spark, data_dir), ["row_id"]).drop("row_id")
-    return merge_release(read_table(spark, data_dir, "observation"), release, out_dir or new_folder(spark, "facts"))
+    facts = stored_facts(read_table(spark, data_dir, "observation"), out_dir or new_folder(spark, "facts"))
+    before, release = facts.read(), staged_release(spark, data_dir)
+    merge_release(facts, release)
+    return _tally(before, release, facts.read())

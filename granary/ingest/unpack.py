@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from granary.ingest.manifest import DATA_MEMBER, audit_downloads
 from granary.operators.joins import broadcast_if_few
-from granary.sources.archives import Member, read_members
+from granary.sources.archives import SURPLUS, Member, read_members
 from granary.sources.editions import job_output
 from granary.sources.exports import write_json
 from granary.sources.landing import read_downloads
@@ -31,7 +31,7 @@ def unpack_current(downloads: DataFrame, manifest: DataFrame, members: Mapping[s
     current, cores = manifest.where("is_current"), downloads.sparkSession.sparkContext.defaultParallelism
     n, size, largest = current.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
     tasks = max(cores, math.ceil(size / BYTES_PER_TASK))
-    archives = downloads.join(broadcast_if_few(current.select("archive_id"), n), "archive_id", "left_semi")
+    archives = downloads.join(broadcast_if_few(current.select("archive_id", "latin1_members"), n), "archive_id")
     if tasks == cores:
         # Partitioned by the bare id, this shuffle could be merged with the join's and then be coalesced.
         archives = archives.repartition(cores, F.xxhash64("archive_id"))
@@ -49,7 +49,10 @@ def unusable_downloads(manifest: DataFrame) -> DataFrame:
 def unpack_archives(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Stage the records of every file's current download by domain, untrimmed; unusable downloads are only reported."""
+    """Stage the records of every file's current download by domain, untrimmed; unusable downloads are only reported.
+
+    A record with more fields than its header keeps the rest in the staged table's ``surplus``, and is reported too.
+    """
     downloads = read_downloads(spark, data_dir, landing_dir)
     manifest = audit_downloads(downloads)
     records = unpack_current(downloads, manifest, {"data": DATA_MEMBER}).drop("member")
@@ -61,4 +64,6 @@ def unpack_archives(
                 lambda: write_json(unusable_downloads(manifest), f"{folder}/unusable_downloads"),
             ],
         )
-    return staged
+        overlong = staged.dropna(subset=[SURPLUS]).select("archive_id", "row_no", "domain", SURPLUS)
+        write_json(overlong, f"{folder}/overlong_records")
+    return staged.drop(SURPLUS)

@@ -11,19 +11,16 @@ from pyspark.sql import functions as F
 
 from granary.functions import named
 from granary.models import SEED
-from granary.models.estimators import Predictor, TrainingSet
+from granary.models.estimators import Predictor, TrainingSet, no_predictions
 from granary.models.importance import VARIANT_KEY, shuffled_variants, summarise_importance
 from granary.models.preparation import fit_scales
+from granary.operators.reshape import pivot_measures
 from granary.operators.sets import union_all
 from granary.workspace import in_parallel, materialize, task_count
 
 ROW_KEY = ["area_code", "year"]
 
 
-def _no_predictions(rows: DataFrame) -> DataFrame:
-    return rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
-
-
 class Contest(ABC):
     """Rival models for one learning problem. Every step is done once, when it is first needed.
 
@@ -32,6 +29,8 @@ class Contest(ABC):
     """
 
     features: Sequence[str]
+    # The columns of the examples that are published beside the predictions.
+    labels: Sequence[str]
     # The column to predict, the metric that picks the winner, and 1 if less of that metric is better or else -1.
     outcome: str
     criterion: str
@@ -39,7 +38,7 @@ class Contest(ABC):
 
     def __init__(self, examples: DataFrame, entrants: dict[str, Callable[[TrainingSet], Predictor]]) -> None:
         """``examples`` carry a ``split`` and must be cheap to read again. The order of ``entrants`` breaks ties."""
-        self._examples, self._entrants = examples, entrants
+        self.examples, self._entrants = examples, entrants
         self.test = examples.where("split = 'test'")
 
     @property
@@ -57,13 +56,13 @@ class Contest(ABC):
     @cached_property
     def sizes(self) -> Row:
         """``n_train`` and ``n_test``, and the mean outcome in each as ``train_mean`` and ``test_mean``."""
-        return self._examples.selectExpr(
+        return self.examples.selectExpr(
             *(f"count_if(split = '{split}') AS n_{split}" for split in ("train", "test")),
             *(f"avg({self.outcome}) FILTER (WHERE split = '{split}') AS {split}_mean" for split in ("train", "test")),
         ).first()
 
     def _training_set(self) -> TrainingSet:
-        train, n = self._examples.where("split = 'train'"), self.sizes.n_train
+        train, n = self.examples.where("split = 'train'"), self.sizes.n_train
         # Trees sample by position, so a fixed layout makes a fit independent of how the input happened to be split.
         laid_out = train.repartition(task_count(train.sparkSession, n), *ROW_KEY).sortWithinPartitions(*ROW_KEY)
         steps = [partial(materialize, self._weighted(laid_out)), partial(fit_scales, train, self.features)]
@@ -72,27 +71,36 @@ class Contest(ABC):
 
     def _fit(self, names: Sequence[str]) -> list[Predictor]:
         if not self.can_fit:
-            return [_no_predictions for _ in names]
+            return [no_predictions for _ in names]
         train = self._training_set()
         return in_parallel(self.test.sparkSession, (partial(self._entrants[name], train) for name in names))
 
-    def _held_out(self, predict: Predictor) -> DataFrame:
-        return predict(self.test).select(*ROW_KEY, self.outcome, "prediction")
+    def fit(self, name: str) -> Predictor:
+        """Fit only the named model."""
+        return self._fit([name])[0]
 
     def fit_and_predict(self, name: str) -> DataFrame:
         """Fit only the named model, and return its predictions for the test rows."""
-        return self._held_out(*self._fit([name]))
+        return self.fit(name)(self.test).select(*ROW_KEY, self.outcome, "prediction")
 
     @cached_property
-    def _models(self) -> dict[str, Predictor]:
+    def models(self) -> dict[str, Predictor]:
+        """All entrants, fitted side by side."""
         return dict(zip(self._entrants, self._fit(list(self._entrants))))
 
     @cached_property
     def predictions(self) -> DataFrame:
-        """Every ``model``'s predictions for the test rows."""
-        stacked = (self._held_out(predict).withColumn("model", F.lit(name)) for name, predict in self._models.items())
+        """Every ``model``'s predictions for the test rows, with their labels."""
+        columns = (*ROW_KEY, *self.labels, self.outcome, "prediction")
+        stacked = (model(self.test).select(*columns, F.lit(name).alias("model")) for name, model in self.models.items())
         return materialize(union_all(stacked))
 
+    def side_by_side(self) -> DataFrame:
+        """One row per test row: its labels, the outcome as ``target``, and a column for each model's prediction."""
+        of_model = {name: f"model = '{name}'" for name in self._entrants}
+        rows = self.predictions.withColumnRenamed(self.outcome, "target")
+        return pivot_measures(rows, [*ROW_KEY, *self.labels, "target"], of_model, "prediction")
+
     @cached_property
     def _measured(self) -> DataFrame:
         return materialize(self.measure(self.predictions, ["model"]).drop("n"))
@@ -120,16 +128,17 @@ class Contest(ABC):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the winner's ``prediction`` and its name as ``model``. It is not refitted on the test years."""
-        return self._signed(self._models.get(self.winner, _no_predictions)(rows))
+        return self._signed(self.models.get(self.winner, no_predictions)(rows))
 
     def importance(self, repeats: int = 15, seed: int = SEED) -> DataFrame:
         """How much the winner's criterion suffers on the test rows when each feature in turn is shuffled."""
-        scored = self.predict(self.test)
+        scored = materialize(self.predict(self.test.select(*dict.fromkeys([*ROW_KEY, self.outcome, *self.features]))))
         variants = shuffled_variants(scored, self.sizes.n_test, ROW_KEY, self.features, repeats, seed)
         rescored = self.predict(variants.where("NOT unchanged").drop("prediction"))
         measured = self.measure(rescored.unionByName(variants.where("unchanged")), VARIANT_KEY)
-        losses = measured.withColumn("loss", F.col(self.criterion) * self.loss_sign)
-        summary = self._signed(summarise_importance(losses, self.features))
+        unshuffled = self.metrics[self.winner][self.criterion] if self.winner else 0.0
+        rises = measured.withColumn("rise", (F.col(self.criterion) - unshuffled) * self.loss_sign)
+        summary = self._signed(summarise_importance(rises, self.features))
         return summary.select("feature", "model", "importance", "importance_sd")
 
     def _signed(self, rows: DataFrame) -> DataFrame:

@@ -5,10 +5,8 @@ Regressors learn ``target``. Classifiers learn ``label`` under ``weight`` and pr
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -20,14 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.models import SEED
-from granary.models.forest_scoring import Tree, export_trees, mean_probability
+from granary.models.fits import fit_once
 from granary.models.preparation import Scale, filled_array, standardised_array
 from granary.operators.arrays import sum_over_batches
-from granary.workspace import MAX_CONCURRENT_ACTIONS, in_parallel
 
 # Adds the column ``prediction`` to rows that have the features.
 Predictor = Callable[[DataFrame], DataFrame]
 
+# The deepest tree that MLlib can grow.
+MAX_DEPTH = 30
 _MAX_NEWTON_STEPS = 10
 # The error that remains after a Newton step is of the order of that step's square.
 _LAST_NEWTON_STEP = 1e-5
@@ -44,33 +43,65 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of gradient-boosted trees.
-
-    Each round costs ``depth`` passes over the data, so boosting ends before ``rounds`` once it stops paying: every
-    ``validate_every``-th training row is held back, and a round must cut their loss by the fraction ``min_gain``.
-    ``validate_every=None`` fits on all rows and runs all rounds.
-    """
+    """Settings of gradient-boosted trees. Every round is fitted, on all training rows, in ``depth`` passes."""
 
     rounds: int
     rate: float
     depth: int
     leaf_rows: int
     seed: int = SEED
-    validate_every: int | None = 5
-    min_gain: float = 0.001
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Settings of a random forest. The depth bounds the size of the model, which every scoring task must hold."""
+    """Settings of a random forest whose trees grow until their leaves are pure or small.
+
+    Every tree draws its own bootstrap sample from all training rows: as many as there are, up to ``rows_per_tree``.
+    That bounds the size of the model, which every scoring task must hold.
+    """
 
     trees: int = 500
     leaf_rows: int = 5
     features_per_split: str = "sqrt"
-    depth: int = 10
+    rows_per_tree: int = 100_000
     seed: int = SEED
 
 
+@dataclass(frozen=True)
+class LinearModel:
+    """A predictor that is plain numbers: an intercept, followed by the coefficients of the standardised features."""
+
+    scales: Sequence[Scale]
+    coefficients: Sequence[float]
+
+    @property
+    def value(self) -> Column:
+        """The weighted sum for a row of raw features."""
+        inputs = ["1", *(scale.standardised for scale in self.scales)]
+        return F.expr(" + ".join(f"{weight!r}D * {value}" for weight, value in zip(self.coefficients, inputs)))
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("prediction", self.value)
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """A predictor around an MLlib ensemble. ``prediction`` is taken from the columns that the ensemble adds."""
+
+    ensemble: Model
+    scales: Sequence[Scale]
+    prediction: Column
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        transformed = self.ensemble.transform(_with_vector(rows, filled_array(self.scales)))
+        return transformed.select(*rows.columns, self.prediction.alias("prediction"))
+
+
+def no_predictions(rows: DataFrame) -> DataFrame:
+    """The predictor that stands in where nothing could be fitted. It returns no rows."""
+    return rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
+
+
 def formula(prediction: Column) -> Predictor:
     """A predictor that is one column expression over the features."""
     return lambda rows: rows.withColumn("prediction", prediction)
@@ -91,18 +122,13 @@ def _fit_linear(estimator: Estimator, rows: DataFrame, scales: Sequence[Scale])
     return np.r_[model.intercept, model.coefficients.toArray()]
 
 
-def _linear(coefficients: np.ndarray, scales: Sequence[Scale]) -> Column:
-    inputs = ["1", *(scale.standardised for scale in scales)]
-    return F.expr(" + ".join(f"{weight!r}D * {value}" for weight, value in zip(coefficients.tolist(), inputs)))
-
-
-def fit_ridge(train: TrainingSet, alpha: float = 1.0) -> Predictor:
+def fit_ridge(train: TrainingSet, alpha: float = 1.0) -> LinearModel:
     """Minimise the sum of squared errors plus ``alpha`` times the squared coefficients of the standardised features."""
     scales = _informative(train.scales)
     # MLlib averages the errors and divides its penalty by the target's deviation.
     penalty = alpha * train.rows.agg(F.stddev_pop("target")).first()[0] / train.n
     estimator = LinearRegression(labelCol="target", regParam=penalty, solver="normal", standardization=False, tol=1e-12)
-    return formula(_linear(_fit_linear(estimator, train.rows, scales), scales))
+    return LinearModel(scales, _fit_linear(estimator, train.rows, scales).tolist())
 
 
 def fit_logistic(train: TrainingSet, strength: float = 0.5) -> Predictor:
@@ -119,7 +145,7 @@ def fit_logistic(train: TrainingSet, strength: float = 0.5) -> Predictor:
         coefficients = coefficients - step
         if np.abs(step).max() < _LAST_NEWTON_STEP:
             break
-    return formula(1 / (1 + F.exp(-_linear(coefficients, scales))))
+    return formula(1 / (1 + F.exp(-LinearModel(scales, coefficients.tolist()).value)))
 
 
 def _newton_step(examples: DataFrame, coefficients: np.ndarray, strength: float) -> np.ndarray:
@@ -135,68 +161,51 @@ def _newton_step(examples: DataFrame, coefficients: np.ndarray, strength: float)
     return np.linalg.solve(loss[:-1] + np.diag(penalised), loss[-1] + penalised * coefficients)
 
 
-def _fit_boosted(estimator: Estimator, rows: DataFrame, train: TrainingSet, settings: Boosting) -> Model:
-    estimator.setParams(
-        maxIter=settings.rounds,
-        stepSize=settings.rate,
-        maxDepth=settings.depth,
-        minInstancesPerNode=settings.leaf_rows,
-        seed=settings.seed,
-    )
-    if settings.validate_every and train.n < max(settings.validate_every, 2 * settings.leaf_rows):
-        # Too few rows to validate on or to split, so further rounds would have nothing to learn from.
-        estimator.setParams(maxIter=1)
-    elif settings.validate_every:
-        rows = rows.withColumn("held_back", (F.monotonically_increasing_id() + 1) % settings.validate_every == 0)
-        estimator.setParams(validationIndicatorCol="held_back", validationTol=settings.min_gain)
-    return estimator.fit(_with_vector(rows, filled_array(train.scales)))
+def _fit_trees(estimator: Estimator, train: TrainingSet, *outcome: Column) -> Model:
+    examples = _with_vector(train.rows, filled_array(train.scales)).select("features", *outcome)
+    settings = frozenset((param.name, value) for param, value in estimator.extractParamMap().items())
+    return fit_once(examples, (type(estimator), settings), lambda: estimator.fit(examples))
+
 
+def _boosting_parameters(settings: Boosting) -> dict[str, float]:
+    return {
+        "maxIter": settings.rounds,
+        "stepSize": settings.rate,
+        "maxDepth": settings.depth,
+        "minInstancesPerNode": settings.leaf_rows,
+        "seed": settings.seed,
+    }
 
-def _through_model(model: Model, scales: Sequence[Scale], prediction: Column) -> Predictor:
-    def predict(rows: DataFrame) -> DataFrame:
-        transformed = model.transform(_with_vector(rows, filled_array(scales)))
-        return transformed.select(*rows.columns, prediction.alias("prediction"))
 
-    return predict
+def _fit_tree_classifier(estimator: Estimator, train: TrainingSet) -> TreeModel:
+    ensemble = _fit_trees(estimator.setWeightCol("weight"), train, F.col("label"), F.col("weight"))
+    return TreeModel(ensemble, train.scales, vector_to_array(F.col("probability"))[1])
 
 
-def fit_boosted_regressor(train: TrainingSet, settings: Boosting, start_from: str) -> Predictor:
+def fit_boosted_regressor(train: TrainingSet, settings: Boosting, start_from: str) -> TreeModel:
     """Boost trees under squared loss, starting from the feature ``start_from`` as the first guess.
 
     Trees cannot predict beyond the values they were grown on, so on a rising series they only correct that guess.
     """
     guess = F.expr(next(scale.filled for scale in train.scales if scale.feature == start_from))
-    rows = train.rows.withColumn("shortfall", F.col("target") - guess)
-    model = _fit_boosted(GBTRegressor(labelCol="shortfall"), rows, train, settings)
-    return _through_model(model, train.scales, guess + F.col("prediction"))
+    shortfall = (F.col("target") - guess).alias("label")
+    ensemble = _fit_trees(GBTRegressor(**_boosting_parameters(settings)), train, shortfall)
+    return TreeModel(ensemble, train.scales, guess + F.col("prediction"))
 
 
-def fit_boosted_classifier(train: TrainingSet, settings: Boosting) -> Predictor:
+def fit_boosted_classifier(train: TrainingSet, settings: Boosting) -> TreeModel:
     """Boost trees under weighted log loss."""
-    model = _fit_boosted(GBTClassifier(weightCol="weight"), train.rows, train, settings)
-    return _through_model(model, train.scales, vector_to_array(F.col("probability"))[1])
+    return _fit_tree_classifier(GBTClassifier(**_boosting_parameters(settings)), train)
 
 
-def fit_forest(train: TrainingSet, settings: Forest) -> Predictor:
-    """Grow a random forest as several groves at once.
-
-    Trees are independent, so this is the same forest. But MLlib pauses after each pass to plan the next, and with
-    several groves another one's pass fills that pause.
-    """
-    spark, values = train.rows.sparkSession, filled_array(train.scales)
-    per_grove = math.ceil(settings.trees / MAX_CONCURRENT_ACTIONS)
-
-    def grow_grove(first_tree: int) -> list[Tree]:
-        estimator = RandomForestClassifier(
-            weightCol="weight",
-            numTrees=min(per_grove, settings.trees - first_tree),
-            maxDepth=settings.depth,
-            minInstancesPerNode=settings.leaf_rows,
-            featureSubsetStrategy=settings.features_per_split,
-            # MLlib seeds partition p with seed + p, so the groves' seeds must lie far apart.
-            seed=settings.seed + (first_tree << 20),
-        )
-        return export_trees(spark, estimator.fit(_with_vector(train.rows, values)))
-
-    groves = in_parallel(spark, (partial(grow_grove, first) for first in range(0, settings.trees, per_grove)))
-    return formula(mean_probability(spark, [tree for grove in groves for tree in grove], settings.depth, values))
+def fit_forest(train: TrainingSet, settings: Forest) -> TreeModel:
+    """Grow a random forest under the rows' weights."""
+    estimator = RandomForestClassifier(
+        numTrees=settings.trees,
+        maxDepth=MAX_DEPTH,
+        minInstancesPerNode=settings.leaf_rows,
+        featureSubsetStrategy=settings.features_per_split,
+        subsamplingRate=min(1.0, settings.rows_per_tree / train.n),
+        seed=settings.seed,
+    )
+    return _fit_tree_classifier(estimator, train)

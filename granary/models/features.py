@@ -47,6 +47,10 @@ RISK_FEATURES = (
 YIELD_INPUTS = ("cereal_yield_t_ha", "cereal_area_ha", "log_population", *LAGGED_CONDITIONS.values())
 RISK_INPUTS = ("pou_pct", *RISK_FEATURES)
 
+# The first year of each problem that is held out for testing.
+YIELD_SPLIT_YEAR = 2019
+RISK_SPLIT_YEAR = 2017
+
 
 def time_split(first_test_year: int) -> Column:
     """``train`` before the given year and ``test`` from it on."""
@@ -76,7 +80,7 @@ def yield_history(panel: DataFrame, min_area_ha: float = 20_000) -> DataFrame:
     )
 
 
-def yield_examples(history: DataFrame, first_test_year: int = 2019) -> DataFrame:
+def yield_examples(history: DataFrame, first_test_year: int = YIELD_SPLIT_YEAR) -> DataFrame:
     """The rows of ``yield_history`` that have a target and all three lags, with their ``split``."""
     return history.dropna(subset=["target", *YIELD_LAGS]).select("*", time_split(first_test_year))
 
@@ -94,12 +98,14 @@ def next_year_inputs(history: DataFrame, refresh_trend: bool = False) -> DataFra
     return moved.withColumn("yield_mean3", row_mean(YIELD_LAGS)).withColumnRenamed("target", "last_yield_t_ha")
 
 
-def risk_examples(panel: DataFrame, threshold_pct: float = 15, first_test_year: int = 2017) -> DataFrame:
+def risk_examples(
+    panel: DataFrame, *carried: str | Column, threshold_pct: float = 15, first_test_year: int = RISK_SPLIT_YEAR
+) -> DataFrame:
     """Country-years with a known income and undernourishment, labelled 1 where the latter reaches the threshold."""
     label = (F.col("pou_pct") >= threshold_pct).cast("int").alias("label")
     known = panel.dropna(subset=["pou_pct", "log_gdp_cap"])
     features = [name for name in RISK_FEATURES if name in panel.columns]
-    return known.select("area_code", "year", time_split(first_test_year), label, *features)
+    return known.select("area_code", "year", time_split(first_test_year), label, *features, *carried)
 
 
 @warehouse_query

@@ -1,0 +1,43 @@
+"""A session's recent fits, so that jobs which need the same model on the same rows pay for it once."""
+
+from __future__ import annotations
+
+import threading
+from collections.abc import Callable, Hashable
+from typing import TypeVar
+from weakref import WeakKeyDictionary
+
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+T = TypeVar("T")
+
+_MAX_FITS = 16
+_fits: WeakKeyDictionary[SparkContext, dict] = WeakKeyDictionary()
+_lock = threading.Lock()
+
+
+def fit_once(examples: DataFrame, settings: Hashable, fit: Callable[[], T]) -> T:
+    """The result of ``fit``, which must depend only on the settings and on the examples in their present layout.
+
+    Examples are recognised by a hash of all their values and positions, never by where they were read from.
+    """
+    hashes = examples.select(F.xxhash64(F.monotonically_increasing_id(), *examples.columns).alias("row"))
+    key = settings, *hashes.agg(F.count("*"), F.bit_xor("row")).first()
+    with _lock:
+        known = _fits.setdefault(examples.sparkSession.sparkContext, {})
+        if key in known:
+            return known[key]
+    fitted = fit()
+    with _lock:
+        known[key] = fitted
+        if len(known) > _MAX_FITS:
+            del known[next(iter(known))]
+    return fitted
+
+
+def forget_fits(spark: SparkSession) -> None:
+    """Release the models that the session holds."""
+    with _lock:
+        _fits.pop(spark.sparkContext, None)

@@ -2,54 +2,46 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from granary.workspace import task_count
+from granary.operators.ranking import rank_rows
+from granary.workspace import materialize, task_count
 
 VARIANT_KEY = ["repeat", "shuffled"]
-# The value of ``shuffled`` in the variant that leaves every feature alone.
-_UNSHUFFLED = -1
-_ROWS_PER_RING = 1000
 
 
 def shuffled_variants(
     rows: DataFrame, n_rows: int, row_key: Sequence[str], features: Sequence[str], repeats: int, seed: int
 ) -> DataFrame:
-    """Stack, for every ``repeat``, the rows as they are and once per feature with that feature permuted.
+    """Stack the rows once for every ``repeat`` and feature, with that feature's values permuted.
 
     ``shuffled`` is the feature's position, and ``unchanged`` marks rows that still have all their own values.
 
-    A global shuffle would need a global sort. Instead a seeded hash deals the rows into small rings in random order,
-    and each row takes its neighbour's value: every value is used exactly once, every other row is an equally likely
-    donor, and a recomputed task draws the same.
+    The rows are ranked in independent seeded orders, one to receive values and one per repeat to give them, and equal
+    ranks are paired. Every permutation is equally likely, no task sorts all rows, and a recomputed task draws the same.
     """
-    rings = max(1, math.ceil(n_rows / _ROWS_PER_RING))
-    ring = Window.partitionBy("repeat", "_ring").orderBy("_draw", *row_key)
+    dealt = rows.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats))))
+    drawn = dealt.withColumn("_draw", F.xxhash64(F.lit(seed), "repeat", *row_key))
+    ranked = materialize(rank_rows(drawn, ["repeat"], ["_draw", *row_key]))
+    values = F.array(*features).cast("array<double>")
+    donors = ranked.where("repeat > 0").select("repeat", "rank", values.alias("_donor"))
     # Scoring the stack is the costly part, and it happens in the tasks that this partitioning makes.
     tasks = task_count(rows.sparkSession, n_rows * repeats * len(features))
     return (
-        rows.withColumn("_values", F.array(*features).cast("array<double>"))
-        .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
-        .withColumn("_draw", F.xxhash64(F.lit(seed), "repeat", *row_key))
-        .withColumn("_ring", F.pmod("_draw", F.lit(rings)))
-        .repartition(tasks, "repeat", "_ring")
-        .withColumn("_donor", F.coalesce(F.lead("_values").over(ring), F.first("_values").over(ring)))
-        .withColumn("shuffled", F.explode(F.sequence(F.lit(_UNSHUFFLED), F.lit(len(features) - 1))))
+        ranked.where("repeat = 0")
+        .select(*rows.columns, "rank", values.alias("_values"))
+        .join(donors, "rank")
+        .repartition(tasks, "repeat", "rank")
+        .withColumn("shuffled", F.explode(F.sequence(F.lit(0), F.lit(len(features) - 1))))
         .withColumns({name: F.expr(f"if(shuffled = {at}, _donor[{at}], {name})") for at, name in enumerate(features)})
-        .selectExpr(*VARIANT_KEY, "get(_donor, shuffled) <=> get(_values, shuffled) AS unchanged", *rows.columns)
+        .selectExpr(*VARIANT_KEY, "_donor[shuffled] <=> _values[shuffled] AS unchanged", *rows.columns)
     )
 
 
-def summarise_importance(losses: DataFrame, features: Sequence[str]) -> DataFrame:
-    """From one ``loss`` per variant: the mean and the population deviation of each feature's rise in loss."""
-    baseline = F.max(F.when(F.col("shuffled") == _UNSHUFFLED, F.col("loss"))).over(Window.partitionBy("repeat"))
-    return (
-        losses.withColumn("rise", F.col("loss") - baseline)
-        .where(F.col("shuffled") != _UNSHUFFLED)
-        .groupBy(F.get(F.lit(list(features)), "shuffled").alias("feature"))
-        .agg(F.avg("rise").alias("importance"), F.stddev_pop("rise").alias("importance_sd"))
-    )
+def summarise_importance(rises: DataFrame, features: Sequence[str]) -> DataFrame:
+    """From each variant's ``rise`` in loss: its mean and population deviation per feature."""
+    by_feature = rises.groupBy(F.get(F.lit(list(features)), "shuffled").alias("feature"))
+    return by_feature.agg(F.avg("rise").alias("importance"), F.stddev_pop("rise").alias("importance_sd"))

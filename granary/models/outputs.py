@@ -1,25 +1,39 @@
-"""The model outputs that other jobs read, and the watchlists that analysts draw from them."""
+"""The model outputs that other jobs read, the held-out predictions, and the watchlists that analysts draw."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from granary.models.contest import Contest
+from granary.models.estimators import Boosting
 from granary.models.features import RISK_INPUTS, YIELD_INPUTS
-from granary.models.hunger_risk import RiskContest
+from granary.models.hunger_risk import RISK_SETTINGS, RiskContest, RiskSettings
 from granary.models.metrics import DECISION_THRESHOLD
 from granary.models.panel import build_feature_panel
 from granary.models.typology import TYPOLOGY_FEATURES
-from granary.models.yield_forecast import YieldContest
+from granary.models.yield_forecast import YIELD_BOOSTING, YieldContest
 from granary.operators.ranking import rank_rows
+from granary.operators.sets import union_all
 from granary.sources.editions import job_output
 from granary.sources.exports import read_csv, write_csv
 from granary.warehouse import Warehouse
 from granary.workspace import in_parallel, materialize
 
 _COUNTRY = "area_code bigint, area string, region string"
+_TEST_ROW = "area_code bigint, year int, area string, region string"
+_PREDICTIONS_SCHEMA = (
+    f"task string, model string, {_TEST_ROW}, "
+    "target double, observed_pou_pct double, prediction double, is_best boolean"
+)
 OUTPUT_SCHEMAS = {
-    "yield_predictions": "area_code bigint, year int, target double, prediction double, model string",
+    "yield_predictions": f"{_TEST_ROW}, target double, persistence double, ridge double, boosted double",
+    "risk_predictions": (
+        f"{_TEST_ROW}, observed_pou_pct double, target int, logistic double, forest double, boosted double"
+    ),
     "yield_forecasts": (
         f"{_COUNTRY}, year int, last_yield_t_ha double, cereal_area_ha double, model string, forecast_t_ha double, "
         "change_pct double"
@@ -49,15 +63,53 @@ def draw_watchlists(
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
-def watchlists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _contests(wh: Warehouse, boosting: Boosting, risk: RiskSettings) -> tuple[YieldContest, RiskContest]:
+    panel = materialize(build_feature_panel(wh, (*YIELD_INPUTS, *RISK_INPUTS)))
+    return YieldContest(panel, boosting), RiskContest(panel, risk)
+
+
+def watchlists(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    boosting: Boosting = YIELD_BOOSTING,
+    risk: RiskSettings = RISK_SETTINGS,
+) -> DataFrame:
     """Write next year's yield forecasts and the latest risk scores, and return the two watchlists drawn from them."""
-    panel = materialize(build_feature_panel(Warehouse.open(spark, data_dir), (*YIELD_INPUTS, *RISK_INPUTS)))
+    yields, risks = _contests(Warehouse.open(spark, data_dir), boosting, risk)
     with job_output(spark, out_dir, "watchlists") as folder:
         in_parallel(
             spark,
             [
-                lambda: write_csv(YieldContest(panel).next_year(), f"{folder}/yield_forecasts"),
-                lambda: write_csv(RiskContest(panel).latest_scores(), f"{folder}/risk_scores"),
+                lambda: write_csv(yields.next_year(), f"{folder}/yield_forecasts"),
+                lambda: write_csv(risks.latest_scores(), f"{folder}/risk_scores"),
             ],
         )
     return draw_watchlists(spark, folder)
+
+
+def held_out_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    boosting: Boosting = YIELD_BOOSTING,
+    risk: RiskSettings = RISK_SETTINGS,
+) -> DataFrame:
+    """Every yield and risk model's prediction for every test row, beside the country and what was observed.
+
+    Each task is also written as one CSV table with a column per model.
+    """
+
+    def publish(task: str, contest: Contest, path: str) -> DataFrame:
+        write_csv(contest.side_by_side(), path)
+        marks = {"task": F.lit(task), "target": F.col(contest.outcome), "is_best": F.col("model") == contest.winner}
+        judged = contest.predictions.withColumns(marks).dropna(subset=["is_best"])
+        return judged.to(StructType.fromDDL(_PREDICTIONS_SCHEMA))
+
+    yields, risks = _contests(Warehouse.open(spark, data_dir), boosting, risk)
+    with job_output(spark, out_dir, "predictions") as folder:
+        tasks = [
+            partial(publish, "yield_forecast", yields, f"{folder}/yield_predictions"),
+            partial(publish, "risk_classifier", risks, f"{folder}/risk_predictions"),
+        ]
+        return union_all(in_parallel(spark, tasks))

@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` and ``median`` gather all values of a group in one task's memory. Here a group is first counted
 by distinct value, which absorbs ties, and then by narrow value band. The band counts show which bands hold the wanted
-ranks, and only the distinct values in those few bands are ever sorted. Should one band hold very many of them, that
-sort spills to disk; nothing has to fit in memory.
+ranks. Those are counted again by slices, and only the distinct values in the wanted slices are ever sorted. A band has
+at most about a million slices, and a slice as many doubles, however the values crowd together.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 BANDS_PER_DOUBLING = 8192
 # Added to a base-2 logarithm, this makes it positive for every non-zero double.
 _EXPONENT_BIAS = 1075
+_SLICES_PER_DOUBLING = 2**32
 
 
 def quantiles(df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
@@ -30,11 +31,20 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping
         df.where(F.isnotnull(value))
         .groupBy(F.struct(*keys).alias("_group"), F.col(value).cast("double").alias("_value"))
         .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", _value_band("_value"))
+        .withColumn("_band", value_band("_value"))
+        .withColumn("_slice", slice_of_band("_value", "_band"))
     )
-    within_band = Window.partitionBy("_group", "_band").orderBy("_value")
-    ranked = counts.join(_wanted_bands(counts, fractions.values()), ["_group", "_band"]).withColumn(
-        "_through", F.col("_before") + F.sum("_rows").over(within_band)
+    in_order = Window.partitionBy("_group").orderBy("_band")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    band_sizes = counts.groupBy("_group", "_band").agg(F.sum("_rows").alias("_rows"))
+    totals = {"n": F.sum("_rows").over(whole_group), "_before": F.lit(0)}
+    bands = _wanted(band_sizes.withColumns(totals), ["_group"], "_band", fractions.values())
+    in_bands = counts.join(bands, ["_group", "_band"])
+    slice_sizes = in_bands.groupBy(*bands.columns, "_slice").agg(F.sum("_rows").alias("_rows"))
+    slices = _wanted(slice_sizes, ["_group", "_band"], "_slice", fractions.values())
+    within_slice = Window.partitionBy("_group", "_band", "_slice").orderBy("_value")
+    ranked = counts.join(slices, ["_group", "_band", "_slice"]).withColumn(
+        "_through", F.col("_before") + F.sum("_rows").over(within_slice)
     )
     columns = [_interpolated(fraction).alias(name) for name, fraction in fractions.items()]
     return ranked.groupBy("_group", "n").agg(*columns).select("_group.*", "n", *fractions)
@@ -45,30 +55,31 @@ def medians(df: DataFrame, keys: Sequence[str], value: str, name: str = "median"
     return quantiles(df, keys, value, {name: 0.5}).drop("n")
 
 
-def _value_band(value: str) -> Column:
+def value_band(value: str) -> Column:
     """A band number that never falls as the value rises. It needs no sample, so a recomputed task agrees with it."""
     magnitude = f"(log2(abs({value})) + {_EXPONENT_BIAS}) * {BANDS_PER_DOUBLING}"
     return F.expr(f"coalesce(floor(sign({value}) * {magnitude}), 0)")
 
 
+def slice_of_band(value: str, band: str) -> Column:
+    """A number that never falls as the value rises within its band: the value's leading bits, on the band's scale."""
+    exponent = f"least(greatest(floor(abs(double({band})) / {BANDS_PER_DOUBLING}) - {_EXPONENT_BIAS}, -1022), 1023)"
+    return F.expr(f"coalesce(floor({value} / pow(2, {exponent}) * {_SLICES_PER_DOUBLING}), 0)")
+
+
 def _position(fraction: float) -> str:
     return f"({float(fraction)!r}D * (n - 1))"
 
 
-def _wanted_bands(counts: DataFrame, fractions: Iterable[float]) -> DataFrame:
-    """The bands that hold a neighbour of some wanted position, with the number of values ``_before`` each."""
-    in_order = Window.partitionBy("_group").orderBy("_band")
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = (
-        counts.groupBy("_group", "_band")
-        .agg(F.sum("_rows").alias("_size"))
-        .withColumns({"_before": F.sum("_size").over(in_order) - F.col("_size"), "n": F.sum("_size").over(whole_group)})
-    )
+def _wanted(cells: DataFrame, parent: Sequence[str], cell: str, fractions: Iterable[float]) -> DataFrame:
+    """The counted cells that hold a neighbour of some wanted position, with ``_before`` moved up to their start."""
+    earlier = F.sum("_rows").over(Window.partitionBy(*parent).orderBy(cell)) - F.col("_rows")
     holds_neighbour = (
-        F.expr(f"_before <= ceil({position}) AND floor({position}) < _before + _size")
+        F.expr(f"_before <= ceil({position}) AND floor({position}) < _before + _rows")
         for position in map(_position, fractions)
     )
-    return bands.where(reduce(operator.or_, holds_neighbour))
+    placed = cells.withColumn("_before", F.col("_before") + earlier)
+    return placed.where(reduce(operator.or_, holds_neighbour)).drop("_rows")
 
 
 def _interpolated(fraction: float) -> Column:

@@ -22,11 +22,11 @@ from granary.ingest.pins import accept_releases, require_reviewed, reviewed_pins
 from granary.operators.sets import literal_rows
 from granary.plans.dashboard import publish_dashboard_data
 from granary.plans.report import Report
-from granary.plans.stage_log import STARTED, Outcome, StageLog, fingerprint
+from granary.plans.stage_log import STARTED, Outcome, StageLog
 from granary.plans.training import MODEL_SETTINGS, ModelSettings, train_models
 from granary.quality.gate import Verdict, quality_gate
 from granary.sources.editions import latest_edition, new_edition
-from granary.sources.exports import write_csv
+from granary.sources.filesystem import fingerprint
 from granary.sources.landing import read_downloads, read_geography
 from granary.sources.tables import read_table, table_path
 from granary.warehouse import Warehouse
@@ -70,8 +70,9 @@ class Build:
     def run(self, stages: Iterable[str] = STAGES, resume: bool = True) -> DataFrame:
         """Run the named stages in build order, and return ``stage_no, stage, status, n`` for each.
 
-        Stages after the quality gate are ``skipped`` while the current warehouse has failed it, also if that was found
-        by an earlier run. An unreviewed release raises ``PinMismatchError``. ``resume=False`` repeats finished stages.
+        Stages after the quality gate are ``skipped`` unless the current warehouse has passed it, in this run or an
+        earlier one; an unchecked warehouse is checked first, even if that stage is not named. An unreviewed release
+        raises ``PinMismatchError``. ``resume=False`` repeats finished stages.
         """
         wanted = set(stages)
         if unknown := wanted - set(STAGES):
@@ -91,7 +92,7 @@ class Build:
         return f"{self.out_dir}/{output}"
 
     def _outcome(self, stage: str, resume: bool) -> Outcome:
-        if stage in _GATED_STAGES and self._status("quality") not in (None, "done"):
+        if stage in _GATED_STAGES and self._outcome("quality", resume=True).status != "done":
             log.warning("Stage %s skipped: the warehouse has not passed its quality checks", stage)
             return Outcome("skipped")
         basis = self._basis(stage)
@@ -166,9 +167,7 @@ class Build:
 
     def _analyse(self) -> Outcome:
         wh, report = self._warehouse(), Report(self.spark, self._root("report"))
-        report.publish(wh)
-        with new_edition(self.spark, self._root("findings")) as folder:
-            write_csv(report.findings(wh).hint("rebalance"), f"{folder}/findings")
+        report.publish(wh, findings=True)
         return Outcome("done", report.index().count())
 
     def _train(self) -> Outcome:
@@ -180,7 +179,7 @@ class Build:
             self.spark,
             self.latest("warehouse"),
             self._root("dashboard"),
-            quality_dir=self._root("quality") if self._status("quality") == "done" else None,
+            quality_dir=self._root("quality"),
             report_dir=self._root("report") if self._status("analysis") == "done" else None,
             models_dir=self._root("models") if self._status("ml") == "done" else None,
             allowlist=read_table(self.spark, self.data_dir, "publish_allowlist"),

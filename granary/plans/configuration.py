@@ -41,21 +41,24 @@ STANDARD_DOMAINS = {
 # spelt out, and not taken from the tables, so that a new column is withheld until someone has added it here.
 UNCHECKED_BLOCKS = ("meta", "indicators", "panel", "crops", "answers", "metrics", "yield_test")
 CLEARED_FIELDS = {
-    "areas": "area_code area iso3 region subregion is_aggregate is_ldc is_lldc is_sids",
+    "areas": (
+        "area_code", "area", "iso3", "region", "subregion", "is_aggregate", "is_ldc", "is_lldc", "is_sids",
+    ),
     "manifest": (
-        "domain name source_file source_url sha256 server_last_modified catalogue_date_update downloaded_at "
-        "rows_raw rows_loaded rows_dropped_filter rows_dropped_missing rows_dropped_dupe"
+        "domain", "name", "source_file", "source_url", "sha256", "server_last_modified", "catalogue_date_update",
+        "downloaded_at", "rows_raw", "rows_loaded", "rows_dropped_filter", "rows_dropped_missing",
+        "rows_dropped_invalid", "rows_dropped_dupe",
     ),
-    "dq": "domain check_name status observed threshold detail",
-    "flags": "domain flag description n",
-    "forecasts": "area region year yield_last_t_ha cereal_area_ha forecast_t_ha change_pct",
-    "risk": "area region year observed_pou_pct risk_score",
+    "dq": ("domain", "check_name", "status", "observed", "threshold", "detail"),
+    "flags": ("domain", "flag", "description", "n"),
+    "forecasts": ("area", "region", "year", "yield_last_t_ha", "cereal_area_ha", "forecast_t_ha", "change_pct"),
+    "risk": ("area", "region", "year", "observed_pou_pct", "risk_score"),
     "typology": (
-        "area_code area region cluster cluster_name pc1 pc2 cereal_yield_t_ha n_kg_per_ha cereal_kg_per_cap "
-        "cereal_import_dep_pct pou_pct obesity_pct agrifood_t_per_cap urban_share log_gdp_cap forest_share "
-        "cropland_share unaffordable_pct"
+        "area_code", "area", "region", "cluster", "cluster_name", "pc1", "pc2", "cereal_yield_t_ha", "n_kg_per_ha",
+        "cereal_kg_per_cap", "cereal_import_dep_pct", "pou_pct", "obesity_pct", "agrifood_t_per_cap", "urban_share",
+        "log_gdp_cap", "forest_share", "cropland_share", "unaffordable_pct",
     ),
-    "projections": "region year projected_mt lower_mt upper_mt",
+    "projections": ("region", "year", "projected_mt", "lower_mt", "upper_mt"),
 }
 
 
@@ -71,7 +74,7 @@ def write_standard_configuration(spark: SparkSession, data_dir: str) -> list[str
         ],
         "publish_allowlist": [
             *((block, None, None) for block in UNCHECKED_BLOCKS),
-            *((block, fields.split(), None) for block, fields in CLEARED_FIELDS.items()),
+            *((block, fields, None) for block, fields in CLEARED_FIELDS.items()),
         ],
         "release_pins": [],
         "catalogue_docs": [],

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,28 +20,35 @@ from granary.plans.report import Report
 from granary.plans.training import read_scorecard
 from granary.quality.checks import run_checks
 from granary.quality.gate import latest_checks
+from granary.questions.catalogue import QUESTIONS
 from granary.serving.audit import META_BLOCK, PUBLIC, cleared_blocks
-from granary.serving.indicators import INDICATORS, build_indicator_panel
+from granary.serving.indicators import INDICATORS, build_indicator_panel, indicator_legend
 from granary.serving.provenance import source_listing
 from granary.serving.tables import commodity_panel, flag_counts, served_areas
-from granary.sources.editions import job_output, latest_edition
+from granary.sources.editions import job_output, latest_edition, new_edition
 from granary.sources.exports import write_json
 from granary.sources.tables import has_table, read_table
 from granary.warehouse import Warehouse
-from granary.workspace import in_parallel, materialize
+from granary.workspace import in_parallel, materialize, new_folder
 
 log = logging.getLogger(__name__)
 
-_LEGEND_SCHEMA = "indicator string, label string, unit string, topic string, better string"
-
 
 @dataclass(frozen=True)
 class Block:
-    """A section of the dashboard's data. With ``pack_by`` it is written as one record of aligned arrays per series."""
+    """A section of the dashboard's data. With ``pack_by`` it is written as one record of aligned arrays per series.
+
+    ``extras`` are fields that the block can do without. If the allowlist does not clear them, only they are withheld.
+    """
 
     rows: DataFrame
     decimals: int | None = None
     pack_by: Sequence[str] = ()
+    extras: Sequence[str] = ()
+
+    def without_extras(self) -> Block:
+        pack_by = [key for key in self.pack_by if key not in self.extras]
+        return Block(self.rows.drop(*self.extras), self.decimals, pack_by)
 
     def write(self, path: str) -> None:
         records = self.rows
@@ -59,9 +66,10 @@ def _core_blocks(wh: Warehouse, data_dir: str, quality_dir: str | None) -> dict[
         checks = latest_checks(spark, quality_dir)
     else:
         checks = run_checks(wh, read_table(spark, data_dir, "domain_specs"))
+    crops = commodity_panel.on(wh).join(wh.items("QCL"), "item_code")
     return {
         "panel": Block(build_indicator_panel(wh), 3, ["area_code"]),
-        "crops": Block(commodity_panel.on(wh), 4, ["area_code", "item_code"]),
+        "crops": Block(crops, 4, ["area_code", "item_code", "item"], extras=["item"]),
         "areas": Block(served_areas(wh)),
         "flags": Block(flag_counts(spark, data_dir)),
         "dq": Block(checks),
@@ -83,10 +91,9 @@ def _descriptive_blocks(wh: Warehouse, core: Mapping[str, Block], classification
         n_countries=countries.agg(F.count("*")).scalar(),
         n_observations=core["flags"].rows.agg(F.sum("n")).scalar(),
     )
-    legend = [(name, *astuple(indicator)) for name, indicator in INDICATORS.items()]
     return {
         META_BLOCK: Block(coverage.select(*about, "*")),
-        "indicators": Block(literal_rows(wh.spark, legend, _LEGEND_SCHEMA)),
+        "indicators": Block(indicator_legend(wh.spark)),
     }
 
 
@@ -96,7 +103,7 @@ def _inherited_blocks(
     """The blocks made from what earlier stages have left, if they have run."""
     blocks = {}
     if has_table(spark, data_dir, "source_files"):
-        blocks["manifest"] = Block(source_listing(spark, data_dir))
+        blocks["manifest"] = Block(source_listing(spark, data_dir), extras=["rows_dropped_invalid"])
     if report_dir and latest_edition(spark, report_dir):
         blocks["answers"] = Block(Report(spark, report_dir).index())
     if models_dir and (models := latest_edition(spark, models_dir)):
@@ -107,7 +114,7 @@ def _inherited_blocks(
             "forecasts": Block(forecasts.drop("area_code", "model"), 3),
             "risk": Block(output("risk_scores").drop("area_code", "model"), 4),
             "typology": Block(output("typology"), 3),
-            "yield_test": Block(output("yield_predictions"), 3, ["area_code", "model"]),
+            "yield_test": Block(output("yield_predictions"), 3, ["area_code", "area", "region"]),
         }
     return blocks
 
@@ -117,6 +124,10 @@ def _materialized(spark: SparkSession, blocks: Mapping[str, Block]) -> dict[str,
     return {name: replace(blocks[name], rows=rows) for name, rows in zip(blocks, computed)}
 
 
+def _cleared(blocks: Mapping[str, Block], allowlist: DataFrame) -> set[str]:
+    return cleared_blocks({name: block.rows.columns for name, block in blocks.items()}, allowlist)
+
+
 def publish_dashboard_data(
     spark: SparkSession,
     data_dir: str,
@@ -141,7 +152,9 @@ def publish_dashboard_data(
     }
     if allowlist is None:
         allowlist = read_table(spark, data_dir, "publish_allowlist")
-    cleared = cleared_blocks({name: block.rows.columns for name, block in blocks.items()}, allowlist)
+    in_full = _cleared(blocks, allowlist)
+    blocks = {name: block if name in in_full else block.without_extras() for name, block in blocks.items()}
+    cleared = _cleared(blocks, allowlist)
     if withheld := blocks.keys() - cleared:
         log.warning("The allowlist does not clear: %s", ", ".join(sorted(withheld)))
 
@@ -152,3 +165,20 @@ def publish_dashboard_data(
     sizes = in_parallel(spark, (block.rows.count for block in core.values()))
     outcome = [(name, size, name in cleared, published) for name, size in zip(core, sizes)]
     return literal_rows(spark, outcome, "block string, n_records bigint, allowed boolean, published boolean")
+
+
+def publish_answer_headlines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, only: Iterable[str] | None = None
+) -> DataFrame:
+    """Renew the findings and headline numbers of all questions or the named ones, and return the featured numbers.
+
+    They are stored in the report under ``out_dir``, beside those of the other questions. Its whole index is then
+    exported as the dashboard's ``answers`` block, without rebuilding the other blocks.
+    """
+    root = out_dir or new_folder(spark, "headlines")
+    report = Report(spark, f"{root}/report")
+    report.publish(Warehouse.open(spark, data_dir), only, findings=True)
+    with new_edition(spark, f"{root}/dashboard_answers") as folder:
+        Block(report.index()).write(f"{folder}/answers")
+    featured = [key for key, question in QUESTIONS.items() if question.featured]
+    return report.headlines().where(F.col("question").isin(featured))

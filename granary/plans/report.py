@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from granary.operators.sets import literal_rows, union_all, upsert
-from granary.questions.catalogue import Question, gather_findings, select_questions
+from granary.questions.catalogue import Question, select_questions
 from granary.sources.editions import latest_edition, new_edition
 from granary.sources.exports import read_csv, read_json, write_csv, write_json
 from granary.warehouse import Warehouse
@@ -18,7 +18,8 @@ from granary.workspace import in_parallel, new_folder
 
 INDEX_SCHEMA = (
     "question string, theme string, title string, location string, schema string, n_rows bigint, n_columns int, "
-    "headlines map<string, double>"
+    "headlines map<string, double>, headline_subject string, "
+    "findings array<struct<metric: string, subject: string, value: double>>"
 )
 
 
@@ -33,24 +34,26 @@ class Report:
     spark: SparkSession
     root: str
 
-    def publish(self, wh: Warehouse, only: Iterable[str] | None = None) -> None:
+    def publish(self, wh: Warehouse, only: Iterable[str] | None = None, findings: bool = False) -> None:
         """Answer all questions or the named ones. A new answer replaces the old one whole, even if it is empty.
 
         The questions run side by side, each scanning only its own series. That costs less than a shared extract would.
+        With ``findings``, each answer's are stored in the index. Once a report has any, every rerun renews them.
         """
         earlier = self.index()
+        findings = findings or not earlier.dropna(subset=["findings"]).isEmpty()
+        questions = select_questions(only)
         with new_edition(self.spark, self.root) as folder:
-            jobs = (partial(self._write_answer, wh, folder, *entry) for entry in select_questions(only).items())
+            jobs = (partial(self._write_answer, wh, folder, findings, *entry) for entry in questions.items())
             entries = literal_rows(self.spark, in_parallel(self.spark, jobs), INDEX_SCHEMA)
             merged = upsert(earlier, entries, ["question"])
             write_json(merged.coalesce(1).sortWithinPartitions("question"), f"{folder}/index")
 
-    def _write_answer(self, wh: Warehouse, folder: str, key: str, question: Question) -> Row:
+    def _write_answer(self, wh: Warehouse, folder: str, findings: bool, key: str, question: Question) -> Row:
         """Write one table, and describe it for the index from what can be read back."""
         path = f"{folder}/{key}_{question.name}"
         table = write_csv(question.query.on(wh), path)
-        headlines = (f"double({aggregate})" for aggregate in question.headlines.values())
-        n_rows, *numbers = table.selectExpr("count(*)", *headlines).first()
+        n_rows, subject, *numbers = question.summary(table, wh).first()
         return Row(
             question=key,
             theme=question.theme,
@@ -60,6 +63,8 @@ class Report:
             n_rows=n_rows,
             n_columns=len(table.columns),
             headlines=dict(zip(question.headlines, numbers)),
+            headline_subject=subject,
+            findings=sorted(question.findings(table, wh).collect(), key=str) if findings else None,
         )
 
     def index(self) -> DataFrame:
@@ -79,10 +84,14 @@ class Report:
         """The published answer to a question."""
         return self._table(self._entries()[key])
 
-    def findings(self, wh: Warehouse) -> DataFrame:
-        """The findings of the published answers, which are not computed again for this."""
-        entries = self._entries()
-        return gather_findings(wh, lambda key: self._table(entries[key]), entries)
+    def findings(self) -> DataFrame:
+        """The stored findings as ``question, metric, subject, value``."""
+        return self.index().select("question", F.inline("findings"))
+
+    def headlines(self) -> DataFrame:
+        """The stored headline numbers, in the same columns as the findings."""
+        numbers = self.index().select("question", "headline_subject", F.explode("headlines").alias("metric", "value"))
+        return numbers.selectExpr("question", "metric", "headline_subject AS subject", "value")
 
     def country_values(self, measures: Mapping[str, str]) -> DataFrame:
         """One measure per question about countries, as ``question, area_code, year, value, edition``.

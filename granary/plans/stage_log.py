@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -25,25 +24,22 @@ STARTED = Outcome("started")
 
 
 class StageLog:
-    """An append-only table with a line for each start and each end of a stage."""
+    """An append-only table with a line for each start and each end of a stage. It is read once, on opening."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
         filesystem.make_folder(spark, table_path(folder, "stage_log"))
+        lines = read_table(spark, folder, "stage_log").groupBy("stage")
+        last_lines = lines.agg(F.max_by(F.struct("basis", "status", "n"), "logged_at")).collect()
+        self._last = {stage: (basis, Outcome(*outcome)) for stage, (basis, *outcome) in last_lines}
 
     def record(self, stage: str, basis: str, outcome: Outcome, seconds: float | None = None) -> None:
         """Add a line. ``basis`` identifies what the stage works from."""
         line = literal_rows(self._spark, [(stage, basis, *outcome, seconds)], SCHEMAS["stage_log"])
         line.withColumn("logged_at", utc_time()).write.parquet(table_path(self._folder, "stage_log"), mode="append")
+        self._last[stage] = basis, outcome
 
     def outcome(self, stage: str, basis: str) -> Outcome | None:
         """How far the stage's last run got, if that was on this basis. Any earlier run's output may be superseded."""
-        lines = read_table(self._spark, self._folder, "stage_log").where(F.col("stage") == stage)
-        last = lines.orderBy(F.desc("logged_at")).first()
-        return Outcome(last.status, last.n) if last and last.basis == basis else None
-
-
-def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A hash of the names, sizes and modification times of the files at some paths. Their content is not read."""
-    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
-    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        last_basis, outcome = self._last.get(stage, (None, None))
+        return outcome if last_basis == basis else None

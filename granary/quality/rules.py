@@ -15,7 +15,9 @@ QUANTITY_DOMAINS = ("QCL", "RFN", "RL", "OA", "PP", "CAHD")
 # The publisher's codes of the measures that are percentages of a population.
 PREVALENCE_DOMAINS = ("FS", "CAHD")
 PREVALENCE_ELEMENT = 6121
-PREVALENCE_ITEMS = "210041 210091 210091F 210091M 210401 21025 21041 21042 21043 21047 21048 7005".split()
+PREVALENCE_ITEMS = (
+    "210041", "210091", "210091F", "210091M", "210401", "21025", "21041", "21042", "21043", "21047", "21048", "7005",
+)
 
 # Cereal output may differ from area times yield by this fraction. Smaller areas are too coarsely rounded to test.
 IDENTITY_TOLERANCE = 0.02

@@ -10,21 +10,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.aggregates import correlation_sql
+from granary.operators.latest import latest_period
 from granary.operators.sets import union_all
 from granary.questions import climate, composite, findings, food_security, land, people, production
 from granary.warehouse import Warehouse, codes, warehouse_query
+from granary.warehouse.measures import HEALTHY_DIET
 from granary.warehouse.star import WarehouseQuery
 from granary.workspace import in_parallel, materialize
 
 
 @dataclass(frozen=True)
 class Question:
-    """A question, the query that answers it, what to draw from the answer, and SQL aggregates that sum it up."""
+    """A question, the query that answers it, what to draw from the answer, and SQL aggregates that sum it up.
+
+    The aggregates run over the answer, or over the ``headline_rows`` made from it and the warehouse. ``subject`` is one
+    more, for whom they are about. The headlines of a ``featured`` question are those that a front page quotes.
+    """
 
     title: str
     query: WarehouseQuery
     draw_findings: Callable[[DataFrame, Warehouse], Iterable[DataFrame]]
     headlines: Mapping[str, str]
+    featured: bool = False
+    subject: str = "string(NULL)"
+    headline_rows: Callable[[DataFrame, Warehouse], DataFrame] | None = None
 
     @property
     def name(self) -> str:
@@ -36,36 +45,48 @@ class Question:
         """The name of the module that holds the query."""
         return self.query.__module__.rpartition(".")[2]
 
+    def summary(self, answer: DataFrame, wh: Warehouse) -> DataFrame:
+        """One row: the size of the answer, the subject, and the headline numbers in order."""
+        numbers = (f"double({aggregate})" for aggregate in self.headlines.values())
+        if self.headline_rows is None:
+            return answer.selectExpr("count(*)", self.subject, *numbers)
+        return self.headline_rows(answer, wh).selectExpr(f"{answer.count()}L", self.subject, *numbers)
+
     def findings(self, answer: DataFrame, wh: Warehouse) -> DataFrame:
         """The answer's findings as ``metric, subject, value``. One that the data does not allow is left out."""
         return union_all(self.draw_findings(answer, wh)).dropna(subset=["value"])
 
 
-def _latest(*measures: str) -> dict[str, str]:
-    return {"latest_year": "max(year)", **{measure: f"max_by({measure}, year)" for measure in measures}}
+def _latest(**measures: str) -> dict[str, str]:
+    return {"latest_year": "max(year)", **{name: f"max_by({measure}, year)" for name, measure in measures.items()}}
 
 
-def _world(*measures: str) -> dict[str, str]:
+def _world(**measures: str) -> dict[str, str]:
     of_world = f"FILTER (WHERE area_code = {codes.WORLD})"
-    return {f"world_{name}": f"{aggregate} {of_world}" for name, aggregate in _latest(*measures).items()}
+    return {f"world_{name}": f"max_by({measure}, year) {of_world}" for name, measure in measures.items()}
 
 
 def _range(measure: str) -> dict[str, str]:
     return {f"lowest_{measure}": f"min({measure})", f"highest_{measure}": f"max({measure})"}
 
 
+_CAPPED_IRRIGATION = "if(irrigation_share_pct > 100, 100, irrigation_share_pct)"
+
 QUESTIONS = {
     "q01": Question(
         "How have world cereal output, area and yield moved since 1961?",
         production.world_cereals,
         findings.world_cereals,
-        _latest("production_mt", "yield_t_ha"),
+        _latest(production_mt_latest="production_mt", yield_t_ha_latest="yield_t_ha"),
+        featured=True,
     ),
     "q02": Question(
         "Which countries grow the most cereals?",
         production.top_cereal_producers,
         findings.top_cereal_producers,
-        {"top_area_code": "min_by(area_code, rank)", "top_share_pct": "min_by(share_pct, rank)"},
+        {"top_share_pct": "min_by(share_pct, rank)"},
+        featured=True,
+        subject="min_by(area, rank)",
     ),
     "q03": Question(
         "How do the continents' wheat, rice and maize yields compare?",
@@ -77,7 +98,8 @@ QUESTIONS = {
         "Where would closing the maize yield gap add the most?",
         production.maize_yield_gap,
         findings.maize_yield_gap,
-        {"frontier_t_ha": "max(frontier_t_ha)", "potential_extra_mt": "sum(potential_extra_mt)"},
+        {"p90_yield": "max(frontier_t_ha)"},
+        featured=True,
     ),
     "q05": Question(
         "Did cereal growth since 2000 come from yield or from area?",
@@ -86,7 +108,12 @@ QUESTIONS = {
         _range("growth_pct"),
     ),
     "q06": Question(
-        "How has the world's mix of meat shifted?", production.meat_mix, findings.meat_mix, _range("share_pct")
+        "How has the world's mix of meat shifted?",
+        production.meat_mix,
+        findings.meat_mix,
+        {"meat_mt_latest": "sum(production_mt)"},
+        featured=True,
+        headline_rows=lambda answer, _: latest_period(answer),
     ),
     "q07": Question(
         "Whose cereal harvests are the least steady?",
@@ -98,37 +125,45 @@ QUESTIONS = {
         "How has undernourishment moved in each region?",
         food_security.undernourishment,
         findings.undernourishment,
-        _world("pou_pct", "undernourished_m"),
+        _world(pou_latest="pou_pct", undernourished_m="undernourished_m"),
+        featured=True,
     ),
     "q09": Question(
         "Where has undernourishment changed most since 2010?",
         food_security.undernourishment_change,
         findings.undernourishment_change,
-        {**_latest(), **_range("change_pp")},
+        _latest(),
+        featured=True,
     ),
     "q10": Question(
-        "Are women more food insecure than men?", food_security.gender_gap, findings.gender_gap, _world("gap_pp")
+        "Are women more food insecure than men?",
+        food_security.gender_gap,
+        findings.gender_gap,
+        _world(gap_pp="gap_pp"),
     ),
     "q11": Question(
         "How closely does hunger follow income?",
         food_security.income_and_hunger,
         findings.income_and_hunger,
-        {"r": correlation_sql("log(gdp_cap_ppp)", "log(pou_pct)")},
+        {"r_income_pou": correlation_sql("log(gdp_cap_ppp)", "log(pou_pct)")},
+        featured=True,
     ),
     "q12": Question(
         "Is enough food energy enough to prevent stunting?",
         food_security.stunting_and_supply,
         findings.stunting_and_supply,
         {
-            "r_supply": correlation_sql("des_adequacy_pct", "stunting_pct"),
-            "r_sanitation": correlation_sql("sanitation_basic_pct", "stunting_pct"),
+            "r_adequacy_stunting": correlation_sql("des_adequacy_pct", "stunting_pct"),
+            "r_sanitation_stunting": correlation_sql("sanitation_basic_pct", "stunting_pct"),
         },
+        featured=True,
     ),
     "q13": Question(
         "How is adult obesity moving in each region?",
         food_security.obesity_trends,
         findings.obesity_trends,
-        _world("obesity_pct"),
+        _world(obesity_latest="obesity_pct"),
+        featured=True,
     ),
     "q14": Question(
         "Which countries depend on imported cereals?",
@@ -140,19 +175,23 @@ QUESTIONS = {
         "Who cannot afford a healthy diet?",
         food_security.diet_affordability,
         findings.diet_affordability,
-        {**_latest(), **_range("unaffordable_pct")},
+        _world(unaffordable_pct="unaffordable_pct", unaffordable_m="unaffordable_m"),
+        featured=True,
+        headline_rows=lambda _, wh: wh.measures("any_healthy_diet", *HEALTHY_DIET),
     ),
     "q16": Question(
         "How much nitrogen does each region apply?",
         land.nitrogen_by_region,
         findings.nitrogen_by_region,
-        _world("n_kg_per_ha"),
+        _world(n_kg_ha="n_kg_per_ha"),
+        featured=True,
     ),
     "q17": Question(
         "Does more nitrogen go with higher cereal yields?",
         land.nitrogen_and_yield,
         findings.nitrogen_and_yield,
-        {"r": correlation_sql("log(n_kg_per_ha)", "log(cereal_yield_t_ha)")},
+        {"r_n_yield": correlation_sql("log(n_kg_per_ha)", "log(cereal_yield_t_ha)")},
+        featured=True,
     ),
     "q18": Question(
         "How have cropland, forest and pasture changed since 1990?",
@@ -164,49 +203,61 @@ QUESTIONS = {
         "Does irrigation go with higher cereal yields?",
         land.irrigation_and_yield,
         findings.irrigation_and_yield,
-        {"r": correlation_sql("if(irrigation_share_pct > 100, 100, irrigation_share_pct)", "cereal_yield_t_ha")},
+        {"r_irrigation_yield": correlation_sql(_CAPPED_IRRIGATION, "cereal_yield_t_ha")},
+        featured=True,
     ),
     "q20": Question(
         "How fast is organic farming spreading?",
         land.organic_farming,
         findings.organic_farming,
-        _world("organic_share_pct"),
+        _world(organic_share_pct="organic_share_pct"),
     ),
     "q21": Question(
-        "How much has each region warmed?", climate.regional_warming, findings.regional_warming, _world("recent_mean_c")
+        "How much has each region warmed?",
+        climate.regional_warming,
+        findings.regional_warming,
+        _world(temp_change_5yr="recent_mean_c"),
+        featured=True,
     ),
     "q22": Question(
         "What does each region's food system emit, and at which stage?",
         climate.agrifood_emissions,
         findings.agrifood_emissions,
-        _world("agrifood_gt", "agrifood_share_pct"),
+        _world(agrifood_gt="agrifood_gt", agrifood_share="agrifood_share_pct"),
+        featured=True,
     ),
     "q23": Question(
         "Whose food system emits the most per person?",
         climate.emissions_per_head,
         findings.emissions_per_head,
-        {"r_income": correlation_sql("log(gdp_cap_ppp)", "log(agrifood_t_per_cap)"), **_range("agrifood_t_per_cap")},
+        {"r_income_agrifood": correlation_sql("log(gdp_cap_ppp)", "log(agrifood_t_per_cap)")},
+        featured=True,
     ),
     "q24": Question(
         "Do hot years bring poor wheat harvests?",
         climate.heat_sensitivity,
         findings.heat_sensitivity,
-        {"hurt_by_heat_pct": "try_divide(100 * count_if(r < 0), count(*))"},
+        {"share_negative_r": "try_divide(100 * count_if(r < 0), count(*))"},
+        featured=True,
     ),
     "q25": Question(
-        "What makes up the emissions of farms?", climate.farm_gate_mix, findings.farm_gate_mix, _latest("farm_gate_gt")
+        "What makes up the emissions of farms?",
+        climate.farm_gate_mix,
+        findings.farm_gate_mix,
+        _latest(farm_gate_gt="farm_gate_gt"),
     ),
     "q26": Question(
         "Does cereal output keep up with population?",
         people.cereal_per_head,
         findings.cereal_per_head,
-        _world("kg_per_capita"),
+        _world(kg_per_capita="kg_per_capita"),
+        featured=True,
     ),
     "q27": Question(
         "How much farmland is left per person as towns grow?",
         people.urbanisation_and_land,
         findings.urbanisation_and_land,
-        _world("urban_share_pct"),
+        _world(urban_share_pct="urban_share_pct"),
     ),
     "q28": Question(
         "How have the prices of staple cereals moved?",
@@ -225,6 +276,7 @@ QUESTIONS = {
         people.output_versus_population,
         findings.output_versus_population,
         {"countries_lagging": "count_if(gap_pp < 0)"},
+        featured=True,
     ),
     "q31": Question(
         "How do countries score across eight indicators?",
@@ -267,22 +319,16 @@ def select_questions(only: Iterable[str] | None = None) -> dict[str, Question]:
     return {key: question for key, question in QUESTIONS.items() if key in wanted}
 
 
-def gather_findings(
-    wh: Warehouse, answer_to: Callable[[str], DataFrame], only: Iterable[str] | None = None
-) -> DataFrame:
-    """The findings of several questions as ``question, metric, subject, value``.
+@warehouse_query
+def question_findings(wh: Warehouse, only: Iterable[str] | None = None) -> DataFrame:
+    """The numbers behind the findings of every question, or of the named ones, as ``question, metric, subject, value``.
 
-    Each question is a job of its own. One plan over all of them would be re-optimised after each of its hundreds of
-    small stages.
+    Each question is a job of its own, whose answer is computed once. One plan over all of them would be re-optimised
+    after each of its hundreds of small stages.
     """
 
     def of_question(key: str, question: Question) -> DataFrame:
-        return materialize(question.findings(answer_to(key), wh).select(F.lit(key).alias("question"), "*"))
+        drawn = question.findings(materialize(question.query.on(wh)), wh)
+        return materialize(drawn.select(F.lit(key).alias("question"), "*"))
 
     return union_all(in_parallel(wh.spark, (partial(of_question, *entry) for entry in select_questions(only).items())))
-
-
-@warehouse_query
-def question_findings(wh: Warehouse, only: Iterable[str] | None = None) -> DataFrame:
-    """The numbers behind the findings of every question, or of the named ones. Each answer is computed once."""
-    return gather_findings(wh, lambda key: materialize(QUESTIONS[key].query.on(wh)), only)

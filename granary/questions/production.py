@@ -9,7 +9,7 @@ from granary.functions import named
 from granary.functions.numeric import growth_pct, millions, percent, thousands
 from granary.functions.text import parse_integer
 from granary.operators.comparisons import frontier_gap, log_decomposition
-from granary.operators.latest import last_year, latest_period
+from granary.operators.latest import last_year
 from granary.operators.ranking import top_k
 from granary.operators.regression import detrended_cv
 from granary.operators.reshape import compare_periods, complete_period_mean
@@ -59,16 +59,15 @@ def world_cereals(wh: Warehouse, base_year: int = codes.FIRST_YEAR) -> DataFrame
 def top_cereal_producers(wh: Warehouse, k: int = 15) -> DataFrame:
     """The largest cereal producers in the world's last reported year, with their share of the stored world total."""
     cereals = wh.crops(codes.CEREALS)
-    world = cereals.where(is_world())
-    world_output = world.agg(F.max_by("production_t", "year")).scalar()
-    producers = latest_period(cereals, world).join(wh.countries("area", "region"), "area_code")
+    world = cereals.where(is_world()).agg(*named(year=F.max("year"), world_t=F.max_by("production_t", "year")))
+    producers = cereals.join(F.broadcast(world), "year").join(wh.countries("area", "region"), "area_code")
     return top_k(producers, "production_t", "area_code", k).select(
         "rank",
         "area_code",
         "area",
         "region",
         "year",
-        *named(production_mt=millions("production_t"), share_pct=percent("production_t", world_output)),
+        *named(production_mt=millions("production_t"), share_pct=percent("production_t", "world_t")),
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,61 +11,51 @@ from pyspark.sql import functions as F
 from granary.functions import named
 from granary.functions.numeric import clip
 from granary.operators.reshape import pack_columns
-from granary.operators.sets import with_all_labels
+from granary.operators.sets import literal_rows, with_all_labels
 from granary.serving.tables import served_areas
 from granary.sources.editions import job_output
 from granary.sources.exports import write_json
 from granary.sources.tables import write_table
 from granary.warehouse import Warehouse, codes, warehouse_query
+from granary.warehouse.measures import FORMULAS, stored_inputs
 from granary.workspace import materialize
 
-
-@dataclass(frozen=True)
-class Indicator:
-    """How to present an indicator. ``better`` is ``high`` or ``low`` where one direction is plainly desirable."""
-
-    label: str
-    unit: str
-    topic: str
-    better: str | None = None
-
-
-INDICATORS = {
-    "cereal_production_mt": Indicator("Cereal output", "Mt", "production", "high"),
-    "cereal_yield_t_ha": Indicator("Cereal yield", "t/ha", "production", "high"),
-    "cereal_area_mha": Indicator("Area under cereals", "Mha", "production"),
-    "cereal_kg_per_cap": Indicator("Cereal output per head", "kg", "production", "high"),
-    "meat_production_mt": Indicator("Meat output", "Mt", "production"),
-    "milk_production_mt": Indicator("Milk output", "Mt", "production"),
-    "population_m": Indicator("Population", "million", "people"),
-    "urban_share_pct": Indicator("People living in towns", "%", "people"),
-    "gdp_cap_ppp": Indicator("Income per head", "PPP dollars", "people", "high"),
-    "pou_pct": Indicator("Prevalence of undernourishment", "%", "food security", "low"),
-    "undernourished_m": Indicator("Undernourished people", "million", "food security", "low"),
-    "fies_mod_sev_pct": Indicator("At least moderately food insecure", "%", "food security", "low"),
-    "fies_severe_pct": Indicator("Severely food insecure", "%", "food security", "low"),
-    "des_adequacy_pct": Indicator("Food energy supplied against need", "%", "food security", "high"),
-    "stunting_pct": Indicator("Stunted children under five", "%", "food security", "low"),
-    "obesity_pct": Indicator("Obese adults", "%", "food security", "low"),
-    "anemia_pct": Indicator("Anaemic women aged 15 to 49", "%", "food security", "low"),
-    "cereal_import_dep_pct": Indicator("Cereal supply that is imported", "%", "food security", "low"),
-    "water_basic_pct": Indicator("People with basic drinking water", "%", "food security", "high"),
-    "sanitation_basic_pct": Indicator("People with basic sanitation", "%", "food security", "high"),
-    "cohd_ppp_per_day": Indicator("Daily cost of a healthy diet", "PPP dollars", "food security", "low"),
-    "unaffordable_pct": Indicator("People priced out of a healthy diet", "%", "food security", "low"),
-    "n_kg_per_ha": Indicator("Nitrogen applied to cropland", "kg/ha", "land"),
-    "cropland_share_pct": Indicator("Land under crops", "%", "land"),
-    "forest_share_pct": Indicator("Land under forest", "%", "land", "high"),
-    "pasture_share_pct": Indicator("Land under pasture", "%", "land"),
-    "irrigation_share_pct": Indicator("Cropland that can be irrigated", "%", "land"),
-    "organic_share_pct": Indicator("Farmland that is organic", "%", "land", "high"),
-    "agri_ha_per_cap": Indicator("Farmland per head", "ha", "land"),
-    "temp_change_c": Indicator("Warming against 1951 to 1980", "°C", "climate", "low"),
-    "agrifood_mt_co2eq": Indicator("Food system emissions", "Mt CO2eq", "climate", "low"),
-    "agrifood_t_per_cap": Indicator("Food system emissions per head", "t CO2eq", "climate", "low"),
-    "farm_gate_mt_co2eq": Indicator("Emissions on farms", "Mt CO2eq", "climate", "low"),
-    "agrifood_share_pct": Indicator("Food system's part of all emissions", "%", "climate"),
-}
+INDICATORS = (
+    "cereal_production_mt",
+    "cereal_yield_t_ha",
+    "cereal_area_mha",
+    "cereal_kg_per_cap",
+    "meat_production_mt",
+    "milk_production_mt",
+    "population_m",
+    "urban_share_pct",
+    "gdp_cap_ppp",
+    "pou_pct",
+    "undernourished_m",
+    "fies_mod_sev_pct",
+    "fies_severe_pct",
+    "des_adequacy_pct",
+    "stunting_pct",
+    "obesity_pct",
+    "anemia_pct",
+    "cereal_import_dep_pct",
+    "water_basic_pct",
+    "sanitation_basic_pct",
+    "cohd_ppp_per_day",
+    "unaffordable_pct",
+    "n_kg_per_ha",
+    "cropland_share_pct",
+    "forest_share_pct",
+    "pasture_share_pct",
+    "irrigation_share_pct",
+    "organic_share_pct",
+    "agri_ha_per_cap",
+    "temp_change_c",
+    "agrifood_mt_co2eq",
+    "agrifood_t_per_cap",
+    "farm_gate_mt_co2eq",
+    "agrifood_share_pct",
+)
 
 # Irrigated pasture can push this share of cropland beyond 100, which would only distort a chart's scale.
 CAPS = {"irrigation_share_pct": 100}
@@ -79,6 +69,21 @@ CHART_INDICATORS = (
     "agrifood_t_per_cap",
 )
 
+_LEGEND_SCHEMA = (
+    "indicator string, formula string, cap double, inputs "
+    "array<struct<measure: string, domain: string, items: array<string>, elements: array<int>, scale: double>>"
+)
+
+
+def indicator_legend(spark: SparkSession) -> DataFrame:
+    """How each indicator is computed: its formula, any cap, and the stored facts behind each measure in the formula."""
+
+    def inputs(indicator: str) -> list[dict]:
+        return [{"measure": name, **asdict(measure)} for name, measure in stored_inputs([indicator]).items()]
+
+    rows = ((name, FORMULAS.get(name, name), CAPS.get(name), inputs(name)) for name in INDICATORS)
+    return literal_rows(spark, rows, _LEGEND_SCHEMA)
+
 
 def build_indicator_panel(wh: Warehouse, indicators: Iterable[str] = INDICATORS) -> DataFrame:
     """The indicators of each served area in every year for which it has a population fact."""

@@ -16,7 +16,7 @@ def _sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loaded file with its domain's counters, in the fields that are reviewed for publication."""
+    """Each loaded file with its domain's counters, under the names that dashboards use."""
     return _sources(spark, data_dir).selectExpr(
         "domain",
         "domain_name AS name",
@@ -26,7 +26,7 @@ def source_listing(spark: SparkSession, data_dir: str) -> DataFrame:
         "server_last_modified",
         "catalogue_date_update",
         "downloaded_at",
-        *(counter for counter in COUNTERS if counter != "rows_dropped_invalid"),
+        *COUNTERS,
     )
 
 

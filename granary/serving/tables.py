@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.functions import named
 from granary.functions.numeric import millions, thousands
 from granary.ingest.dimensions import flag_dimension
 from granary.questions.production import in_reporting_units
@@ -14,7 +15,10 @@ from granary.warehouse.areas import is_country, is_region, is_world
 from granary.warehouse.views import country_view
 
 # The item codes of the commodities, and groups of commodities, that dashboards offer.
-SERVED_COMMODITIES = "15 27 44 56 79 83 116 125 156 236 254 486 1717 1720 1726 1735 1738 1765 1780 1783".split()
+SERVED_COMMODITIES = (
+    "15", "27", "44", "56", "79", "83", "116", "125", "156", "236", "254", "486", "1717", "1720", "1726", "1735",
+    "1738", "1765", "1780", "1783",
+)
 
 
 def served_areas(wh: Warehouse) -> DataFrame:
@@ -51,6 +55,15 @@ def commodity_panel(wh: Warehouse) -> DataFrame:
     )
 
 
+@warehouse_query
+def commodity_directory(wh: Warehouse) -> DataFrame:
+    """The commodities that users can choose from, with the areas and years served for each; also those without any."""
+    extent = named(n_areas=F.count_distinct("area_code"), first_year=F.min("year"), latest_year=F.max("year"))
+    served = commodity_panel.on(wh).groupBy("item_code").agg(*extent)
+    listed = wh.items("QCL").where(F.col("item_code").isin(*SERVED_COMMODITIES))
+    return listed.join(served, "item_code", "left").fillna(0, ["n_areas"])
+
+
 def count_flags(observation: DataFrame, dim_flag: DataFrame) -> DataFrame:
     """The facts of each domain by origin flag. They are counted first, so only a few rows meet the legend."""
     counts = observation.groupBy("domain", F.expr("coalesce(flag, '') AS flag")).agg(F.count("*").alias("n"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _EVERYWHERE = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,3 +36,12 @@ def local_session(cpus: int, memory: str = "8g", settings: Mapping[str, str] | N
         "spark.sql.files.openCostInBytes": "512k",
     }
     return start_session({**local, **(settings or {})})
+
+
+def single_machine_folder(master: str) -> str:
+    """A new folder, removed on exit, for the checkpoints of a local session that names none. A cluster is refused."""
+    if master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    folder = tempfile.mkdtemp(prefix="granary-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

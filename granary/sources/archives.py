@@ -1,30 +1,35 @@
-"""Zip archives held in a binary column: testing them, and reading their CSV members as rows.
+"""Zip archives: testing them, and reading their CSV members as rows.
 
-Spark has no zip reader, so this is the one part of loading that runs in Python tasks. A compressed member cannot be
-split, so one task inflates it; it does so in blocks, and never holds the member unpacked.
+An archive is a row's binary ``content``, or a file of any size at its ``location``, which tasks open with Arrow's file
+systems. Spark has no zip reader, so this is the one part of loading that runs in Python tasks. A compressed member
+cannot be split, so one task inflates it: once to test it and once to parse it, in blocks, never holding it unpacked.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
+import hashlib
 import io
 import itertools
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
+from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from granary.functions import ColumnOrName
-
 BLOCK_CHARACTERS = 1 << 20
+# The column for what a record holds beyond the last field of its header. It is null in a well-formed record.
+SURPLUS = "surplus"
 _FALLBACK_BATCH_ROWS = 4096
 # What the zip module raises for cut-off, garbled, encrypted or unsupported archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
@@ -38,53 +43,91 @@ class Member:
     fields: Mapping[str, str]
 
 
-def tested_member_names(content: ColumnOrName) -> Column:
-    """The names in a zip archive, or null unless it is readable and every member passes its checksum."""
+def inspection(archives: DataFrame) -> Column:
+    """A struct of each archive's ``size_bytes``, ``sha256``, ``members`` and ``latin1_members``; nulls without one.
+
+    ``members`` are the names, or null unless the archive is readable and every member passes its checksum.
+    ``latin1_members`` are the positions of those that are not valid UTF-8, which the same pass finds out.
+    """
+    fields = {"size_bytes": "bigint", "sha256": "string", "members": "array<string>", "latin1_members": "array<int>"}
+
+    @F.pandas_udf(", ".join(map(" ".join, fields.items())))
+    def inspect(contents: pd.Series, locations: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(list(map(_inspect, contents, locations)), columns=list(fields), dtype=object)
+
+    return inspect(*_source(archives))
+
+
+def resolve_location(location: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The Arrow file system and path for a URI as Spark writes it."""
+    return arrow_fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
-    @F.pandas_udf("array<string>")
-    def test_archives(contents: pd.Series) -> pd.Series:
-        return contents.map(_test_archive, na_action="ignore")
 
-    return test_archives(content)
+def _source(archives: DataFrame) -> list[Column]:
+    types = {"content": "binary", "location": "string"}
+    return [F.col(name) if name in archives.columns else F.lit(None).cast(types[name]).alias(name) for name in types]
 
 
-def _test_archive(content: bytes) -> list[str] | None:
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            # ZipFile.testzip opens members by name, and so misses the first of two that share one.
-            for entry in archive.infolist():
-                with archive.open(entry) as stream:
-                    while stream.read(BLOCK_CHARACTERS):
-                        pass
-            return archive.namelist()
-    except _DAMAGE:
-        return None
+def _open(content: bytes | None, location: str | None) -> BinaryIO:
+    if pd.isna(location):
+        return io.BytesIO(content)
+    system, path = resolve_location(location)
+    return system.open_input_file(path)
+
+
+def _inspect(content: bytes | None, location: str | None) -> tuple:
+    if pd.isna(content) and pd.isna(location):
+        return None, None, None, None
+    with _open(content, location) as file:
+        digest, size = hashlib.file_digest(file, "sha256").hexdigest(), file.seek(0, io.SEEK_END)
+        try:
+            with zipfile.ZipFile(file) as archive:
+                # ZipFile.testzip opens members by name, and so misses the first of two that share one.
+                latin1 = [at for at, entry in enumerate(archive.infolist()) if not _test_as_utf8(archive, entry)]
+                return size, digest, archive.namelist(), latin1
+        except _DAMAGE:
+            return size, digest, None, None
+
+
+def _test_as_utf8(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bool:
+    """Read a member to its end, where a wrong checksum raises, and say whether all of it is UTF-8."""
+    with archive.open(entry) as stream:
+        blocks = iter(lambda: stream.read(BLOCK_CHARACTERS), b"")
+        try:
+            for _ in codecs.iterdecode(blocks, "utf-8"):
+                pass
+        except UnicodeDecodeError:
+            for _ in blocks:
+                pass
+            return False
+    return True
 
 
 def read_members(archives: DataFrame, members: Mapping[str, Member], spread_over: int | None = None) -> DataFrame:
     """The records of each sound archive's first member of every named kind, as text.
 
-    A row has ``archive_id``, ``row_no`` (from 1, in file order), ``domain``, the kind as ``member``, and the columns of
-    all kinds. Empty fields and columns that the member lacks are null.
+    ``archives`` carry the ``latin1_members`` of their inspection. A row has ``archive_id``, ``row_no`` (from 1, in file
+    order), ``domain``, the kind as ``member``, the columns of all kinds and ``SURPLUS``. Empty fields and columns that
+    the member lacks are null.
 
     ``spread_over`` deals the parsed blocks, still compressed and columnar, to that many tasks before they become rows.
     Then all but a small part of the work on one huge archive is shared.
     """
-    columns = list(dict.fromkeys(column for member in members.values() for column in member.fields.values()))
+    columns = [*dict.fromkeys(column for member in members.values() for column in member.fields.values()), SURPLUS]
     names = ["archive_id", "row_no", "domain", "member", *columns]
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive_id, domain, content in (row for batch in batches for row in zip(*batch.columns)):
-            with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
+        for archive_id, domain, latin1, content, location in (row for batch in batches for row in zip(*batch.columns)):
+            with _open(content.as_py(), location.as_py()) as file, zipfile.ZipFile(file) as archive:
                 for kind, member in members.items():
-                    for row_numbers, fields in member_blocks(archive, member):
+                    for row_numbers, fields in member_blocks(archive, member, latin1.as_py()):
                         n = len(row_numbers)
                         origin = [pa.repeat(archive_id, n), row_numbers, pa.repeat(domain, n), pa.repeat(kind, n)]
                         absent = pa.nulls(n, pa.string())
                         yield pa.record_batch([*origin, *(fields.get(column, absent) for column in columns)], names)
 
     schema = ", ".join(f"{name} {'bigint' if name in ('archive_id', 'row_no') else 'string'}" for name in names)
-    contents = archives.select("archive_id", "domain", "content")
+    contents = archives.select("archive_id", "domain", "latin1_members", *_source(archives))
     if spread_over is None:
         return contents.mapInArrow(unpack, schema)
     parcels = contents.mapInArrow(lambda batches: _to_parcels(unpack(batches)), "parcel binary")
@@ -105,14 +148,17 @@ def _from_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield from pa.ipc.open_stream(parcel.as_py())
 
 
-def member_blocks(archive: zipfile.ZipFile, member: Member) -> Iterator[tuple[pa.Array, dict[str, pa.Array]]]:
+def member_blocks(
+    archive: zipfile.ZipFile, member: Member, latin1_members: Collection[int] = ()
+) -> Iterator[tuple[pa.Array, dict[str, pa.Array]]]:
     """The records of an open archive's first matching member, as blocks of row numbers and named columns."""
-    entry = next((entry for entry in archive.infolist() if entry.filename.endswith(member.suffix)), None)
-    if entry is None:
+    at = next((at for at, name in enumerate(archive.namelist()) if name.endswith(member.suffix)), None)
+    if at is None:
         return
-    source = _CsvMember(archive, entry)
+    source = _CsvMember(archive, archive.infolist()[at], "latin-1" if at in latin1_members else "utf-8-sig")
     header = [name.strip() for name in source.header()]
     positions = {column: header.index(name) for name, column in member.fields.items() if name in header}
+    positions[SURPLUS] = len(header)
     seen = 0
     for block in source.blocks(len(header)):
         # The header is record 0.
@@ -123,17 +169,11 @@ def member_blocks(archive: zipfile.ZipFile, member: Member) -> Iterator[tuple[pa
 
 
 class _CsvMember:
-    """One CSV member, which is UTF-8 if all of it is valid as such and Latin-1 otherwise."""
+    """One CSV member of a known encoding."""
 
-    def __init__(self, archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> None:
-        self._archive, self._entry, self._encoding = archive, entry, "utf-8-sig"
+    def __init__(self, archive: zipfile.ZipFile, entry: zipfile.ZipInfo, encoding: str) -> None:
+        self._archive, self._entry, self._encoding = archive, entry, encoding
         csv.field_size_limit(max(csv.field_size_limit(), entry.file_size))
-        try:
-            with self._open() as text:
-                while text.read(BLOCK_CHARACTERS):
-                    pass
-        except UnicodeDecodeError:
-            self._encoding = "latin-1"
 
     def _open(self) -> io.TextIOWrapper:
         return io.TextIOWrapper(self._archive.open(self._entry), self._encoding, newline="")
@@ -143,10 +183,10 @@ class _CsvMember:
             return next(filter(None, csv.reader(text)), [])
 
     def blocks(self, width: int) -> Iterator[list[pa.Array]]:
-        """All records as blocks of ``width`` columns.
+        """All records as blocks of ``width`` columns, and one more for any surplus fields.
 
         Arrow's parser is several times faster than Python's but rejects a record with too few or too many fields.
-        From such a record on, Python's takes over and pads or cuts it, so no record is lost.
+        From such a record on, Python's takes over, so no record and no field is lost.
         """
         done = 0
         try:
@@ -165,14 +205,16 @@ class _CsvMember:
                 arrow_csv.ParseOptions(newlines_in_values=True),
                 arrow_csv.ConvertOptions(column_types=types, null_values=[""], strings_can_be_null=True),
             )
-            yield from (batch.columns for batch in reader)
+            yield from ([*batch.columns, pa.nulls(len(batch), pa.string())] for batch in reader)
 
     def _ragged_blocks(self, width: int, skip: int) -> Iterator[list[pa.Array]]:
         with self._open() as text:
             records = itertools.islice(filter(None, csv.reader(text)), skip, None)
             for batch in itertools.batched(records, _FALLBACK_BATCH_ROWS):
                 fitted = ((record + [""] * width)[:width] for record in batch)
-                yield [pa.array([field or None for field in column], pa.string()) for column in zip(*fitted)]
+                columns = [[field or None for field in column] for column in zip(*fitted)]
+                columns.append([",".join(record[width:]) if len(record) > width else None for record in batch])
+                yield [pa.array(column, pa.string()) for column in columns]
 
 
 class _Utf8Blocks(io.RawIOBase):

@@ -38,7 +38,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def write_json(df: DataFrame, path: str, decimals: int | None = None) -> None:
     """Write one strict JSON object per line: nulls are explicit, and NaN and the infinities become null.
 
-    Doubles, also those in arrays and maps, are rounded half to even if ``decimals`` is given.
+    Doubles, also those in arrays, maps and structs, are rounded half to even if ``decimals`` is given.
     """
     columns = [_json_safe(F.col(field.name), field.dataType, decimals).alias(field.name) for field in df.schema]
     df.select(*columns).write.options(**JSON_DIALECT).json(path)
@@ -51,6 +51,9 @@ def _json_safe(value: Column, data_type: DataType, decimals: int | None) -> Colu
         return F.transform(value, lambda element: _json_safe(element, data_type.elementType, decimals))
     if isinstance(data_type, MapType):
         return F.transform_values(value, lambda _, element: _json_safe(element, data_type.valueType, decimals))
+    if isinstance(data_type, StructType):
+        fields = (_json_safe(value[field.name], field.dataType, decimals).alias(field.name) for field in data_type)
+        return F.when(value.isNotNull(), F.struct(*fields))
     return value
 
 

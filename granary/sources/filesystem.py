@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -47,6 +49,14 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location))
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A hash of the names, sizes and modification times of the files at some paths. Their content is not read."""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    digest = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+    # An empty file gives no row, but it is listed.
+    return f"{len(files.inputFiles())}-{digest}"
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file that must not exist yet."""
     system, location = resolve(spark, path)

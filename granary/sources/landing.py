@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.operators.ranking import rank_rows
-from granary.sources.tables import read_table, write_table
-from granary.workspace import new_folder
+from granary.operators.sets import literal_rows
+from granary.sources.archives import resolve_location
+from granary.sources.tables import read_table
+
+_FILES_PER_TASK = 8
 
 # The columns of the geography lookup, by their headers in the United Nations' M49 table.
 M49_HEADERS = {
@@ -27,25 +30,33 @@ def read_downloads(spark: SparkSession, data_dir: str, landing_dir: str | None =
     """The ``landed_archives`` table or, if ``landing_dir`` is given, the zip files below it in the same shape.
 
     A file's name starts with its domain, as in ``qcl_00003.zip``. Archives are numbered in order of their paths, and a
-    file's modification time stands for its download time. Spark skips empty files, and cannot read one over 2 GB.
+    file's modification time stands for its download time. Files are only listed here, empty ones included, and have a
+    ``location`` in place of their content.
     """
     if landing_dir is None:
         return read_table(spark, data_dir, "landed_archives")
     files = spark.read.load(landing_dir, format="binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-    # Spark knows the true size of a written table, so it can attach the numbers without shuffling the archives.
-    numbers = write_table(rank_rows(files.select("path"), [], ["path"]), new_folder(spark, "landing"), "numbers")
+    listed = list(enumerate(sorted(files.inputFiles()), start=1))
+
+    @F.pandas_udf("timestamp_ntz")
+    def modified_at(locations: pd.Series) -> pd.Series:
+        times = [system.get_file_info(path).mtime_ns // 1000 for system, path in map(resolve_location, locations)]
+        return pd.Series(times, dtype="datetime64[us]")
+
     return (
-        files.join(numbers, "path")
-        .withColumn("file_name", F.substring_index("path", "/", -1))
+        literal_rows(spark, listed, "archive_id bigint, location string")
+        .repartition(max(spark.sparkContext.defaultParallelism, len(listed) // _FILES_PER_TASK))
+        .withColumn("file_name", F.expr("url_decode(replace(substring_index(location, '/', -1), '+', '%2B'))"))
+        .withColumn("downloaded_at", modified_at("location"))
         .selectExpr(
-            "rank AS archive_id",
+            "archive_id",
             "upper(regexp_extract(file_name, '^[A-Za-z0-9]*', 0)) AS domain",
             "file_name",
-            "path AS source_url",
+            "location AS source_url",
             "cast(NULL AS bigint) AS expected_bytes",
             "cast(NULL AS string) AS server_last_modified",
-            "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS downloaded_at",
-            "content",
+            "downloaded_at",
+            "location",
         )
     )
 

@@ -57,6 +57,10 @@ def maintain_aggregate(aggregate: DataFrame, keys: list[str], folder: str, name:
 
     A micro-batch writes only the groups that it changed, and a group's row from the latest batch counts.
     """
-    log = BatchLog(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema.toDDL())
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows.withColumn("age", -F.col("batch_id")), keys, ["age"]).drop("age")
+
+    log = BatchLog(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema.toDDL(), latest)
     catch_up(aggregate.writeStream.outputMode("update").foreachBatch(log.write), folder)
-    return first_per_key(log.read().withColumn("age", -F.col("batch_id")), keys, ["age"]).select(*aggregate.columns)
+    return latest(log.read()).select(*aggregate.columns)

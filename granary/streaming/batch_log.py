@@ -2,30 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from granary.sources import filesystem
+from granary.sources.buckets import write_buckets
 from granary.sources.editions import latest_editions, new_edition
 
+COMPACT_FROM = 16
+
 
+@dataclass(frozen=True)
 class BatchLog:
     """The rows that a stream's batches have written under ``root``, each marked with its ``batch_id``.
 
     Appending to one Parquet folder is not enough: a killed append leaves finished task files behind, and the next
     append publishes them along with its own. Here each attempt at a batch is an edition of that batch, so it is either
     invisible or replaces the attempts before it.
+
+    ``standing`` picks the rows that a compaction must keep. With ``buckets``, rows are stored by area, in ``order``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
-        self._spark, self._root, self._schema = spark, root, StructType.fromDDL(f"{schema}, batch_id bigint")
+    spark: SparkSession
+    root: str
+    schema: str
+    standing: Callable[[DataFrame], DataFrame] | None = None
+    buckets: int | None = None
+    order: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Set a batch's rows."""
-        with new_edition(self._spark, f"{self._root}/batch-{batch_id:06d}") as folder:
-            rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(f"{folder}/rows")
-
-    def read(self) -> DataFrame:
-        """The rows of all batches so far."""
-        paths = (f"{folder}/rows" for folder in latest_editions(self._spark, self._root))
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        """Set a batch's rows. The log is compacted whenever its batches have doubled, which costs little per row."""
+        self._publish(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"batch-{batch_id:06d}")
+        folders = self._folders()
+        if len(folders) > max(COMPACT_FROM, min(folders)):
+            self.compact()
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of all batches so far, or those in the given buckets."""
+        paths = [f"{folder}/rows" for folder in self._folders().values()]
+        if self.buckets:
+            found = (folder for path in paths for folder in filesystem.matching(self.spark, path, "bucket=*"))
+            paths = [folder for folder in found if buckets is None or int(folder.rpartition("=")[2]) in buckets]
+        return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*paths)
+
+    def compact(self) -> None:
+        """Rewrite all batches so far as one. Their own folders are not read again and can be retired."""
+        folders = self._folders()
+        if len(folders) > 1:
+            self._publish(self.standing(self.read()) if self.standing else self.read(), f"through-{max(folders):06d}")
+
+    def _folders(self) -> dict[int, str]:
+        """By the last batch in each: the latest compaction, and the batches after it."""
+        found: dict[str, dict[int, str]] = {"batch": {}, "through": {}}
+        for folder in latest_editions(self.spark, self.root):
+            kind, number = folder.split("/")[-2].split("-")
+            found[kind][int(number)] = folder
+        compacted = max(found["through"], default=-1)
+        return {last: folder for last, folder in (found["batch"] | found["through"]).items() if last >= compacted}
+
+    def _publish(self, rows: DataFrame, name: str) -> None:
+        with new_edition(self.spark, f"{self.root}/{name}") as folder:
+            if self.buckets:
+                write_buckets(rows, f"{folder}/rows", self.buckets, self.order)
+            else:
+                rows.write.parquet(f"{folder}/rows")

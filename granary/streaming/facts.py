@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from granary.ingest.normalize import first_facts, judge_records
 from granary.ingest.releases import Footprint
 from granary.operators.joins import broadcast_if_few
+from granary.sources.buckets import area_bucket, bucket_count, buckets_for
 from granary.sources.tables import FACT_COLUMNS, FACT_KEY, FACT_ORDER, SCHEMAS, read_table
 from granary.streaming.arrivals import DEFAULT_BATCHES, catch_up, stream_table
 from granary.streaming.batch_log import BatchLog
@@ -18,26 +19,33 @@ class StreamedFacts:
     """The fact table under ``folder``, in which the smallest ``row_id`` of each key wins.
 
     A merge rewrites nothing. It writes the facts whose key is new, and those that precede the stored fact, which they
-    then name in ``displaces``. Its cost therefore follows the size of the batch.
+    then name in ``displaces``. To find those it reads only the buckets of the batch's areas. ``expected_rows`` sets the
+    number of buckets when the table is new.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._log = BatchLog(spark, f"{folder}/facts", f"{SCHEMAS['observation']}, row_id bigint, displaces bigint")
+    def __init__(self, spark: SparkSession, folder: str, expected_rows: int = 0) -> None:
+        schema = f"{SCHEMAS['observation']}, row_id bigint, displaces bigint"
+        buckets = bucket_count(spark, folder, lambda: buckets_for(expected_rows))
+        self.log = BatchLog(spark, f"{folder}/facts", schema, _standing, buckets, FACT_ORDER)
 
     def merge(self, judged: DataFrame, batch_id: int) -> None:
         """Merge a batch of judged records into what the earlier batches have left."""
         arrived = materialize(first_facts(judged, ["row_id"]))
-        earlier = Footprint(arrived).inside(self._log.read().where(F.col("batch_id") < batch_id))
+        touched = {row.bucket for row in arrived.select(area_bucket(self.log.buckets)).distinct().collect()}
+        earlier = Footprint(arrived).inside(self.log.read(touched).where(F.col("batch_id") < batch_id))
         stored = earlier.groupBy(*FACT_KEY).agg(F.min("row_id").alias("displaces"))
         changes = arrived.join(stored, FACT_KEY, "left").where("displaces IS NULL OR row_id < displaces")
-        self._log.write(changes.sortWithinPartitions(*FACT_ORDER), batch_id)
+        self.log.write(changes, batch_id)
 
     def read(self) -> DataFrame:
-        """The facts that stand. Displaced ones are rare, and while they are, leaving them out needs no shuffle."""
-        written = self._log.read()
-        displaced = written.selectExpr("displaces AS row_id").dropna()
-        standing = written.join(broadcast_if_few(displaced, displaced.count()), "row_id", "left_anti")
-        return standing.select(*FACT_COLUMNS, "row_id")
+        """The facts that stand."""
+        return _standing(self.log.read()).select(*FACT_COLUMNS, "row_id")
+
+
+def _standing(written: DataFrame) -> DataFrame:
+    """Leave out the displaced facts. They are rare, and while they are, this needs no shuffle."""
+    displaced = written.selectExpr("displaces AS row_id").dropna()
+    return written.join(broadcast_if_few(displaced, displaced.count()), "row_id", "left_anti")
 
 
 def stream_load_observations(
@@ -45,7 +53,8 @@ def stream_load_observations(
 ) -> DataFrame:
     """Merge the staged rows into a fact table batch by batch, and return it. It ends up equal to a batch load."""
     folder = out_dir or new_folder(spark, "streamed-facts")
-    facts, specs = StreamedFacts(spark, folder), read_table(spark, data_dir, "domain_specs")
+    facts = StreamedFacts(spark, folder, read_table(spark, data_dir, "staged_rows").count())
+    specs = read_table(spark, data_dir, "domain_specs")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         facts.merge(judge_records(batch, specs), batch_id)

@@ -9,8 +9,10 @@ from granary.functions import named
 from granary.functions.numeric import revision_pct
 from granary.ingest.manifest import current_download, inspect_downloads, with_pin_status
 from granary.ingest.normalize import judge_records, outcome_counts, usable
-from granary.ingest.releases import Footprint
-from granary.sources.tables import FACT_KEY, read_table
+from granary.ingest.releases import Footprint, stored_facts
+from granary.sources import filesystem
+from granary.sources.buckets import BucketedTable
+from granary.sources.tables import FACT_KEY, read_table, table_path
 from granary.streaming.arrivals import DEFAULT_BATCHES, catch_up, maintain_aggregate, stream_table
 from granary.streaming.batch_log import BatchLog
 from granary.workspace import materialize, new_folder
@@ -58,13 +60,14 @@ def stream_hourly_load_counters(
     return maintain_aggregate(counts, ["domain", "hour_start"], folder, "hourly_counters")
 
 
-def large_revisions(judged: DataFrame, stored: DataFrame) -> DataFrame:
+def large_revisions(judged: DataFrame, stored: BucketedTable) -> DataFrame:
     """The usable records that differ from their stored fact by more than a tenth, as rows of ``ALERT_SCHEMA``.
 
     The stored side of the join has one row per key, so adaptive execution can split a key that arrives very often.
     """
     arrived = materialize(usable(judged).selectExpr("row_id", *FACT_KEY, "value AS new_value"))
-    known = Footprint(arrived).inside(stored).selectExpr(*FACT_KEY, "value AS old_value")
+    nearby = stored.read(stored.parts_of(arrived))
+    known = Footprint(arrived).inside(nearby).selectExpr(*FACT_KEY, "value AS old_value")
     revised = arrived.join(known, FACT_KEY).where("10 * abs(new_value - old_value) > abs(old_value)")
     return revised.withColumn("change_pct", revision_pct("old_value", "new_value"))
 
@@ -74,12 +77,14 @@ def stream_revision_alerts(
 ) -> DataFrame:
     """Raise an alert for every arriving record that would change a stored fact by more than a tenth; return them all.
 
-    A plain stream-static join would shuffle the whole warehouse for every micro-batch. Here each batch meets only the
-    stored facts of its own domains and areas.
+    A plain stream-static join would shuffle the whole warehouse for every micro-batch. Here the warehouse is copied
+    into buckets once, or again if its files change, and each batch reads only those of its own domains and areas.
     """
     folder = out_dir or new_folder(spark, "revision-alerts")
     alerts = BatchLog(spark, f"{folder}/alerts", ALERT_SCHEMA)
-    specs, stored = read_table(spark, data_dir, "domain_specs"), read_table(spark, data_dir, "observation")
+    state = filesystem.fingerprint(spark, [table_path(data_dir, "observation")])
+    stored = stored_facts(read_table(spark, data_dir, "observation"), f"{folder}/warehouse/{state}")
+    specs = read_table(spark, data_dir, "domain_specs")
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         alerts.write(large_revisions(judge_records(batch, specs), stored), batch_id)

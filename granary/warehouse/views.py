@@ -93,21 +93,22 @@ def price_view(wh: Warehouse) -> DataFrame:
     return _registered(dollar_prices(wh), "v_price_usd")
 
 
-SUBJECT_VIEWS = (
-    country_view,
-    production_view,
-    food_security_view,
-    population_view,
-    land_view,
-    fertilizer_view,
-    temperature_view,
-    emissions_view,
-    healthy_diet_view,
-    price_view,
-)
-
-
-def register_views(wh: Warehouse) -> None:
-    """Make all subject views of a warehouse available to ``spark.sql``."""
-    for view in SUBJECT_VIEWS:
+SUBJECT_VIEWS = {
+    "v_country": country_view,
+    "v_production": production_view,
+    "v_food_security": food_security_view,
+    "v_population": population_view,
+    "v_land": land_view,
+    "v_fertilizer": fertilizer_view,
+    "v_temperature": temperature_view,
+    "v_emissions": emissions_view,
+    "v_healthy_diet": healthy_diet_view,
+    "v_price_usd": price_view,
+}
+
+
+def register_views(wh: Warehouse) -> list[str]:
+    """Make all subject views of a warehouse available to ``spark.sql``, and return their names."""
+    for view in SUBJECT_VIEWS.values():
         view.on(wh)
+    return list(SUBJECT_VIEWS)

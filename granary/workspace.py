@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -14,11 +13,11 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from granary.session import CHECKPOINT_SETTING, single_machine_folder
 from granary.sources import filesystem
 
 T = TypeVar("T")
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
@@ -35,16 +34,10 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _single_machine_folder(context.master))
+            context.setCheckpointDir(configured or single_machine_folder(context.master))
         return (configured or context.getCheckpointDir()).rstrip("/")
 
 
-def _single_machine_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    return tempfile.mkdtemp(prefix="granary-")
-
-
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path in the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

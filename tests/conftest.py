@@ -4,15 +4,26 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from granary.models.contest import Contest
+from granary.models.hunger_risk import RiskContest
+from granary.models.yield_forecast import YieldContest
 from granary.session import local_session
+from granary.warehouse import Warehouse
 from tests.inputs import write_tables
 from tests.warehouses import awkward_tables
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     # A zone with daylight saving time shows up any result that depends on the session's zone.
@@ -24,12 +35,12 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +51,23 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def default_contests(spark: SparkSession, sample_dir: str) -> Iterator[dict[type, Future[Contest]]]:
+    """Both contests on the sample warehouse, being fitted with their default settings."""
+
+    def fitted(contest: Contest) -> Contest:
+        assert contest.models
+        return contest
+
+    wh = Warehouse.open(spark, sample_dir)
+    with ThreadPoolExecutor() as pool:
+        yield {kind: pool.submit(fitted, kind.of(wh)) for kind in (YieldContest, RiskContest)}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def _head_start(request: pytest.FixtureRequest) -> None:
+    """Boosting to full length keeps one core busy for minutes, so it runs beside the tests that come before."""
+    if any("default_contests" in test.fixturenames for test in request.session.items):
+        request.getfixturevalue("default_contests")

@@ -15,12 +15,19 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from granary.models.estimators import Boosting, Forest
+from granary.models.hunger_risk import RiskSettings
+from granary.models.typology import Clustering
+from granary.plans.training import ModelSettings
 from granary.sources.tables import SCHEMAS
 
 # Two hours later, New York's clocks skip an hour.
 START = datetime(2026, 3, 8)
 DATA_MEMBER = "All_Data_(Normalized).csv"
 HEADER = ("Area Code", "Area Code (M49)", "Area", "Item Code", "Item", "Element Code", "Year", "Value", "Flag", "Note")
+# For tests of what happens around the models, and not of their accuracy.
+FEW_ROUNDS = Boosting(rounds=4, rate=0.3, depth=3, leaf_rows=15)
+SMALL_MODELS = ModelSettings(FEW_ROUNDS, RiskSettings(Forest(trees=10), FEW_ROUNDS), Clustering(starts=2))
 
 
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:

@@ -174,9 +174,10 @@ def test_members_of_any_encoding_and_layout_are_read_whole(spark, tmp_path, monk
 def test_any_text_is_read_as_the_csv_module_reads_it(body):
     archive = zipfile.ZipFile(io.BytesIO(zipped({"any.csv": f"A,B\n{body}"})))
     blocks = member_blocks(archive, Member(".csv", {"A": "a", "B": "b"}))
-    read = [row for _, fields in blocks for row in zip(fields["a"].to_pylist(), fields["b"].to_pylist())]
-    records = (record + [""] for record in csv.reader(io.StringIO(body, newline="")) if record)
-    assert read == [(record[0] or None, record[1] or None) for record in records]
+    read = [row for _, fields in blocks for row in zip(*(fields[name].to_pylist() for name in ("a", "b", "surplus")))]
+    records = filter(None, csv.reader(io.StringIO(body, newline="")))
+    padded = (record + [""] * (2 - len(record)) for record in records)
+    assert read == [(a or None, b or None, ",".join(rest) if rest else None) for a, b, *rest in padded]
 
 
 @pytest.mark.parametrize("content, status", [(None, "missing"), (b"", "corrupt"), (zipped({}), "sound")])
@@ -302,3 +303,30 @@ def test_a_folder_of_files_serves_as_the_landing_zone(spark, tmp_path):
     assert_same_rows(downloads.collect(), [(n, "QCL", f"qcl_{n}.zip", datetime(2026, 3, 8, 2, 30)) for n in (1, 2, 3)])
     loaded = load_warehouse(spark, data_dir, landing_dir=str(landing)).first()
     assert (loaded.n_archives, loaded.abs_value_sum) == (2, 210.0)
+
+
+def test_an_empty_file_in_the_landing_folder_is_corrupt_and_fetched_again(spark, tmp_path):
+    landing = tmp_path / "landing zone"
+    landing.mkdir()
+    (landing / "qcl_1 + 100%.zip").write_bytes(FIRST)
+    (landing / "qcl_2.zip").touch()
+    manifest = archive_manifest(spark, write_tables(tmp_path), f"{tmp_path}/out", str(landing))
+    assert_same_rows(
+        manifest.select("file_name", "size_bytes", "sha256", "file_status").collect(),
+        [("qcl_1 + 100%.zip", len(FIRST), sha256(FIRST), "sound"), ("qcl_2.zip", 0, sha256(b""), "corrupt")],
+    )
+    assert [record["file_name"] for record in json_records(edition(tmp_path / "out") / "refetch")] == ["qcl_2.zip"]
+
+
+def test_a_record_with_too_many_fields_is_reported_and_never_becomes_a_fact(spark, tmp_path):
+    members = {
+        DATA_MEMBER: csv_text(RECORDS[:1]) + "2,'004,Aland,15,Wheat,5510,2021,1,204,A,\n",
+        "All_Flags.csv": "Flag, Description\nA,Official, and checked\n",
+    }
+    data_dir = write_tables(tmp_path, landed_archives=[download(1, zipped(members))], domain_specs=[spec("QCL")])
+    assert unpack_archives(spark, data_dir, f"{tmp_path}/staged").count() == 2
+    (reported,) = json_records(edition(tmp_path / "staged") / "overlong_records")
+    assert (reported["archive_id"], reported["row_no"]) == (1, 2)
+    loaded = load_warehouse(spark, data_dir, f"{tmp_path}/out").first()
+    assert (loaded.rows_raw, loaded.rows_loaded, loaded.rows_dropped_invalid, loaded.abs_value_sum) == (2, 1, 1, 100)
+    assert read_rows(edition(tmp_path / "out"), "dim_flag")[0]["description"] == "Official, and checked"

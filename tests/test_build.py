@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from granary.cli import main
 from granary.ingest.pins import PinMismatchError
 from granary.models.outputs import OUTPUT_SCHEMAS, read_model_output
+from granary.models.typology import Clustering
 from granary.plans import build
 from granary.plans.build import STAGES, Build, full_build
 from granary.plans.configuration import CLEARED_FIELDS, UNCHECKED_BLOCKS
-from granary.plans.training import MODEL_SETTINGS, read_scorecard, scorecard_metrics, train_all_models
+from granary.plans.sql_catalog import warehouse_sql_catalog
+from granary.plans.training import model_scorecard, read_scorecard, scorecard_metrics, train_all_models
 from granary.sources.landing import M49_HEADERS
 from granary.statements import statement
 from tests.comparison import connect
-from tests.inputs import DATA_MEMBER, csv_text, download, pin, read_rows, spec, write_tables, zipped
+from tests.inputs import DATA_MEMBER, SMALL_MODELS, csv_text, download, pin, read_rows, spec, write_tables, zipped
 from tests.outputs import edition, json_records
 
 
@@ -32,8 +36,8 @@ def test_a_stopped_build_resumes_and_publishes_everything(spark, sample_dir, tmp
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(build, "train_models", stop)
-        full_build(spark, sample_dir, str(tmp_path))
-    outcomes = full_build(spark, sample_dir, str(tmp_path))
+        Build(spark, sample_dir, str(tmp_path), accept_new_releases=True, models=SMALL_MODELS).run()
+    outcomes = Build(spark, sample_dir, str(tmp_path), accept_new_releases=True, models=SMALL_MODELS).run()
 
     assert statuses(outcomes) == ["done"] * 6
     starts = [line["stage"] for line in read_rows(str(tmp_path), "stage_log") if line["status"] == "started"]
@@ -45,16 +49,25 @@ def test_a_stopped_build_resumes_and_publishes_everything(spark, sample_dir, tmp
     published = {path.name for path in edition(tmp_path / "dashboard").iterdir() if path.is_dir()}
     assert published == {entry["block"] for entry in read_rows(sample_dir, "publish_allowlist")}
     for block in published.difference(UNCHECKED_BLOCKS):
-        assert list(json_records(edition(tmp_path / "dashboard") / block)[0]) == CLEARED_FIELDS[block].split()
+        # The sample's allowlist is the standard one less one counter, which alone is withheld.
+        fields = [field for field in CLEARED_FIELDS[block] if field != "rows_dropped_invalid"]
+        assert list(json_records(edition(tmp_path / "dashboard") / block)[0]) == fields
+    assert sum(bool(answer["findings"]) for answer in json_records(edition(tmp_path / "dashboard") / "answers")) > 25
 
     models = str(edition(tmp_path / "models"))
     written = {name: read_model_output(spark, models, name).toPandas() for name in OUTPUT_SCHEMAS}
     scores = {row.task: row for row in read_scorecard(spark, models).collect()}
-    best = written["yield_predictions"].query(f"model == '{scores['yield_forecast'].best_model}'")
-    assert scores["yield_forecast"].score == pytest.approx((best.prediction - best.target).abs().mean())
-    areas = scorecard_metrics(read_scorecard(spark, models)).where("metric = 'roc_auc'").collect()
-    assert len(areas) == 3 and scores["risk_classifier"].score == max(row.value for row in areas)
-    assert len(scores["risk_classifier"].top_features) == 6 and 0 < scores["risk_classifier"].positive_rate < 1
+    held_out, forecast = written["yield_predictions"], scores["yield_forecast"]
+    assert forecast.score == pytest.approx((held_out[forecast.best_model] - held_out.target).abs().mean())
+    record = scorecard_metrics(read_scorecard(spark, models)).toPandas().set_index(["task", "model", "metric"]).value
+    areas, risk = record["risk_classifier"][:, "roc_auc"], record["risk_classifier"]["all"]
+    assert len(areas) == 3 and scores["risk_classifier"].score == areas.max()
+    assert dict(record["risk_classifier"][:, "is_best"]) == dict(areas == areas.max())
+    assert (risk.positive_rate, risk.split_year) == pytest.approx((written["risk_predictions"].target.mean(), 2017))
+    assert risk.n_scored_countries == len(written["risk_scores"]) and record["panel", "all", "n_rows"] == features
+    importances = risk.filter(like="importance_")
+    assert [row.importance for row in scores["risk_classifier"].top_features] == list(importances.nlargest(6))
+    assert len(importances) == 21 and record["yield_forecast", "all", "n_test"] == len(held_out)
     assert scores["typology"].best_model == f"kmeans_{written['typology'].cluster.nunique()}"
 
 
@@ -65,6 +78,7 @@ def test_models_without_data_keep_their_rows_in_the_scorecard(spark, empty_dir):
         ("typology", 0, 0, 12, None, None),
         ("projections", 0, 0, 1, None, None),
     ]
+    assert model_scorecard(spark, empty_dir).isEmpty()
 
 
 def test_a_warehouse_with_too_little_data_stops_nothing(spark, tiny_dir, tmp_path):
@@ -89,6 +103,26 @@ def test_a_failed_check_is_stored_and_blocks_every_later_stage(spark, tmp_path):
     assert not (tmp_path / "out/report").exists()
 
 
+def test_an_unchecked_warehouse_is_checked_before_it_can_be_published(spark, tiny_dir, tmp_path):
+    inputs = {
+        "landed_archives": [download(1, archive(1))],
+        "publish_allowlist": read_rows(tiny_dir, "publish_allowlist"),
+    }
+    data_dir = write_tables(tmp_path / "in", domain_specs=[spec("QCL"), spec("FS")], **inputs)
+    assert main(["build", data_dir, f"{tmp_path}/out", "--only", "load", "dashboard"]) == 1
+    assert read_rows(f"{tmp_path}/out/quality", "check_history") and not (tmp_path / "out/dashboard").exists()
+
+
+def test_sql_users_get_every_table_and_view_even_of_a_warehouse_that_fails_its_checks(spark, tmp_path):
+    data_dir = write_tables(tmp_path, landed_archives=[download(1, archive(1))], domain_specs=[spec("QCL"), spec("FS")])
+    catalog = {row.name: row for row in warehouse_sql_catalog(spark, data_dir).collect()}
+    assert sorted(row.kind for row in catalog.values()) == ["table"] * 7 + ["view"] * 10
+    single_rows = dict.fromkeys(("observation", "dim_area", "dim_item", "dim_element", "v_production"), 1)
+    sizes = {name: row.n_rows for name, row in catalog.items() if row.n_rows}
+    assert sizes == {**single_rows, "dim_domain": 2, "dq_check": 13}
+    assert all(spark.sql(f"SELECT * FROM {name}").columns == row.column_names for name, row in catalog.items())
+
+
 def test_a_changed_release_is_loaded_only_once_it_is_accepted(spark, tmp_path, capsys):
     def land(tonnes):
         inputs = {"landed_archives": [download(1, archive(tonnes))], "release_pins": [pin("qcl_1.zip", archive(1))]}
@@ -128,7 +162,7 @@ def test_going_back_to_earlier_inputs_loads_them_again(spark, tmp_path):
 
 def test_other_model_settings_repeat_only_the_training(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", landed_archives=[download(1, archive(1))], domain_specs=[spec("QCL")])
-    for settings in (MODEL_SETTINGS, MODEL_SETTINGS, MODEL_SETTINGS.without_early_stopping()):
+    for settings in (SMALL_MODELS, SMALL_MODELS, replace(SMALL_MODELS, clustering=Clustering(starts=1))):
         Build(spark, data_dir, f"{tmp_path}/out", models=settings).run(["load", "ml"])
     assert [len(list(tmp_path.glob(f"out/{output}/edition-*"))) for output in ("warehouse", "models")] == [1, 2]
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from granary.operators import comparisons, latest, ranking, regression, reshape
-from granary.operators.quantiles import quantiles
+from granary.operators.quantiles import quantiles, slice_of_band, value_band
 from granary.operators.sets import first_per_key, literal_rows, upsert
 from granary.operators.windows import Series, share_of_group
 from tests.comparison import assert_same_rows
@@ -53,6 +53,14 @@ def test_quantiles_of_a_hot_group_with_a_hot_value(spark):
     assert_same_rows(quantiles(rows, ["key"], "x", {"a": 0.5, "b": 0.97}).collect(), expected.collect())
 
 
+def test_values_that_crowd_into_one_band_are_sliced_further_and_stay_exact(spark):
+    rows = spark.range(60_000).selectExpr("0 AS key", "-1000 - id * 1e-7 AS x")
+    bands = rows.withColumn("band", value_band("x")).groupBy("band", slice_of_band("x", "band")).count()
+    assert bands.agg(F.count_distinct("band"), F.max("count") < 10).first() == (1, True)
+    expected = rows.groupBy("key").agg(F.count("*"), F.percentile("x", 0.5), F.percentile("x", 0.123))
+    assert_same_rows(quantiles(rows, ["key"], "x", {"a": 0.5, "b": 0.123}).collect(), expected.collect(), 1e-15)
+
+
 def test_ranks_and_running_totals_carry_over_between_slices(spark):
     unmerged = spark.newSession()
     unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -38,6 +38,11 @@ def test_the_export_holds_exactly_the_serving_tables(spark, tiny_dir, tmp_path):
     ]
     assert_same_rows(unpacked, expected["panel"], tolerance=5.1e-4)
     assert all(value is None or value == round(value, 3) for row in unpacked for value in row)
+    names = {row["item_code"]: row["item"] for row in read_rows(tiny_dir, "dim_item") if row["domain"] == "QCL"}
+    assert all(record["item"] == names[record["item_code"]] for record in written["crops"])
+    legend = {record["indicator"]: record for record in written["indicators"]}
+    assert tuple(legend) == INDICATORS and legend["pou_pct"]["inputs"][0]["items"] == ["210041"]
+    assert [source["domain"] for source in legend["cereal_kg_per_cap"]["inputs"]] == ["QCL", "OA"]
     (meta,) = written["meta"]
     assert (meta["data_classification"], meta["latest_years"]) == ("public", latest_years)
     assert meta["n_observations"] == len(read_rows(tiny_dir, "observation"))

@@ -5,20 +5,26 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from granary.ingest import releases
 from granary.ingest.dimensions import area_dimension
 from granary.ingest.normalize import load_counters, normalize_observations
+from granary.operators.sets import upsert
+from granary.serving.indicators import build_indicator_panel
+from granary.serving.refresh import refresh_served_indicators, stored_panel
 from granary.sources.landing import M49_HEADERS
+from granary.sources.tables import FACT_KEY
+from granary.warehouse import Warehouse
 from tests.comparison import assert_same_rows
-from tests.inputs import csv_text, fact, read_rows, spec, staged, write_tables
+from tests.inputs import area, csv_text, fact, read_rows, spec, staged, write_tables
 from tests.outputs import edition
 
 STORED = [fact("QCL/15/5510", 2, 2019, 5.0), fact("QCL/15/5510", 2, 2020, 6.0), fact("OA/3010/511", 2, 2020, 7.0)]
 
 
-def delivery(folder, *rows):
-    return write_tables(folder, staged_rows=rows, domain_specs=[spec("QCL")], observation=STORED)
+def delivery(folder, *rows, stored=STORED):
+    return write_tables(folder, staged_rows=rows, domain_specs=[spec("QCL")], observation=stored)
 
 
 def test_invalid_records_are_quarantined_as_they_were_sent(spark, tmp_path):
@@ -62,25 +68,69 @@ def test_geography_can_come_from_a_csv_file(spark, tmp_path):
     )
 
 
-def test_merges_accumulate_survive_a_stop_and_rewrite_only_their_domains(spark, tmp_path, monkeypatch):
+def test_merges_accumulate_and_survive_a_stop(spark, tmp_path, monkeypatch):
     out_dir = f"{tmp_path}/out"
     first = delivery(tmp_path / "first", staged(1, value="60"))
     second = delivery(tmp_path / "second", staged(1, year_label="2021", value="70"))
 
     def values():
-        return sorted(row.value for row in releases.read_merged_facts(spark, out_dir).collect())
+        facts = releases.stored_facts(Warehouse.open(spark, first).observation, out_dir)
+        return sorted(row.value for row in facts.read().collect())
 
-    def write_then_stop(facts, folder, write=releases.write_facts):
-        write(facts, folder)
+    def write_then_stop(*args, write=DataFrameWriter.parquet, **options):
+        write(*args, **options)
         raise InterruptedError
 
     releases.upsert_release_facts(spark, first, out_dir)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(releases, "write_facts", write_then_stop)
+        patch.setattr(DataFrameWriter, "parquet", write_then_stop)
         releases.upsert_release_facts(spark, second, out_dir)
     assert values() == [5, 7, 60]
     for inserted in (1, 0):
         tally = releases.upsert_release_facts(spark, second, out_dir).where("domain = 'QCL'").first()
         assert (tally.n_inserted, tally.n_replaced, tally.n_kept) == (inserted, 1 - inserted, 2)
         assert values() == [5, 7, 60, 70]
-    assert [path.name for path in edition(out_dir).glob("*/domain=*")] == ["domain=QCL"]
+
+
+def test_a_release_about_one_area_rewrites_only_that_areas_bucket(spark, tmp_path):
+    stored = [fact(series, code, 2020, 1.0) for series in ("QCL/15/5510", "OA/3010/511") for code in range(80)]
+    data_dir = delivery(tmp_path, staged(1, value="9"), stored=stored)
+    tally = releases.upsert_release_facts(spark, data_dir, f"{tmp_path}/out")
+    assert tally.groupBy().sum("n_facts", "n_replaced", "abs_value_sum").first() == (160, 1, 168)
+    (rewritten,) = edition(tmp_path / "out").glob("*/domain=*/bucket=*")
+    assert rewritten.parent.name == "domain=QCL" and len(read_rows(edition(tmp_path / "out"), "observation")) < 20
+
+
+def test_a_revised_population_moves_the_figures_of_other_domains_too(spark, tmp_path):
+    series = {"OA/3010/511": 1000.0, "QCL/1717/5510": 5e5}
+    people = {"domain": "OA", "item_code": "3010", "element_code": "511"}
+    data_dir = write_tables(
+        tmp_path,
+        observation=[fact(name, code, 2020, value) for name, value in series.items() for code in (1, 2, 3)],
+        dim_area=[area(code, "Aland", "Asia") for code in (1, 2, 3)],
+        domain_specs=[spec("OA")],
+        staged_rows=[
+            staged(1, area_code="1", value="2000", **people),
+            staged(2, area_code="1", value="3000", year_label="2021", **people),
+            staged(3, area_code="2", value="0", **people),
+            staged(4, area_code="77", value="5", **people),
+        ],
+    )
+    assert_same_rows(
+        refresh_served_indicators(spark, data_dir, f"{tmp_path}/out").collect(),
+        [
+            (1, 2020, "population_m", "revised", 1.0, 2.0),
+            (1, 2020, "cereal_kg_per_cap", "revised", 500.0, 250.0),
+            (1, 2021, "population_m", "added", None, 3.0),
+            (2, 2020, "population_m", "revised", 1.0, 0.0),
+            (2, 2020, "cereal_kg_per_cap", "removed", 500.0, None),
+        ],
+    )
+    assert refresh_served_indicators(spark, data_dir, f"{tmp_path}/out").isEmpty()
+
+
+def test_the_refreshed_panel_is_the_panel_of_the_merged_facts(spark, tiny_dir, tmp_path):
+    refresh_served_indicators(spark, tiny_dir, str(tmp_path))
+    wh = Warehouse.open(spark, tiny_dir)
+    merged = wh.with_facts(upsert(wh.observation, releases.staged_release(spark, tiny_dir), FACT_KEY))
+    assert_same_rows(stored_panel(spark, str(tmp_path)).read().collect(), build_indicator_panel(merged).collect())

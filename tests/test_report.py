@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from granary.plans.dashboard import publish_answer_headlines
 from granary.plans.report import Report, answer_all_questions
 from granary.questions.catalogue import QUESTIONS, question_findings
 from granary.statements import statement
 from granary.warehouse import Warehouse
 from tests.comparison import assert_matches_statement, assert_same_rows, connect
+from tests.inputs import write_tables
 from tests.outputs import edition, json_records
 
 
@@ -21,6 +24,9 @@ def test_every_published_table_reads_back_as_its_answer(spark, awkward_dir, tmp_
         assert_matches_statement(answer, question.name, awkward_dir)
         assert (sizes[key].n_rows, sizes[key].n_columns) == (answer.count(), len(answer.columns)) > (1, 0)
     assert all(entry["theme"] and entry["headlines"] for entry in json_records(edition(tmp_path) / "index"))
+    featured = [key for key, question in QUESTIONS.items() if question.featured]
+    headlines = Report(spark, str(tmp_path)).headlines().where(F.col("question").isin(featured))
+    assert_matches_statement(headlines, "publish_answer_headlines", awkward_dir)
 
 
 def test_a_rerun_replaces_answers_whole_and_leaves_the_others_untouched(spark, sample_dir, tmp_path):
@@ -87,7 +93,20 @@ def test_findings_about_countries(findings, answer):
     )
 
 
-def test_findings_from_published_tables_equal_those_from_the_warehouse(spark, awkward_dir, tmp_path):
-    wh, report = Warehouse.open(spark, awkward_dir), Report(spark, str(tmp_path))
-    report.publish(wh)
-    assert_same_rows(report.findings(wh).collect(), question_findings.on(wh).collect())
+def test_the_report_and_the_dashboard_carry_the_current_findings_and_headlines(spark, sample_dir, findings, tmp_path):
+    headlines = publish_answer_headlines(spark, sample_dir, str(tmp_path))
+    assert_matches_statement(headlines, "publish_answer_headlines", sample_dir)
+    report = Report(spark, f"{tmp_path}/report")
+    assert_same_rows(report.findings().collect(), ((*key, value) for key, value in findings.items()))
+
+    def exported():
+        return {row["question"]: row for row in json_records(edition(tmp_path / "dashboard_answers") / "answers")}
+
+    before = exported()
+    publish_answer_headlines(spark, write_tables(tmp_path / "empty"), str(tmp_path), only=["q02"])
+    after = exported()
+    renewed = after.pop("q02")
+    assert before.pop("q02")["findings"] and before == after
+    assert (renewed["findings"], renewed["headlines"]) == ([], {"top_share_pct": None})
+    answer_all_questions(spark, sample_dir, report.root, only=["q02"])
+    assert report.findings().count() == len(findings)

@@ -9,10 +9,11 @@ from types import SimpleNamespace
 import pytest
 
 from granary.operators.sets import literal_rows
+from granary.session import CHECKPOINT_SETTING
 from granary.sources import filesystem
 from granary.sources.editions import latest_edition, new_edition
 from granary.sources.exports import write_csv, write_json
-from granary.workspace import CHECKPOINT_SETTING, in_parallel, new_folder, scratch_folder, shared_folder
+from granary.workspace import in_parallel, new_folder, scratch_folder, shared_folder
 from tests.comparison import assert_same_rows
 from tests.outputs import json_records
 

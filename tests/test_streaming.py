@@ -7,11 +7,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from granary.ingest.normalize import judge_staged_rows
+from granary.streaming import batch_log
 from granary.streaming.batch_log import BatchLog
 from granary.streaming.facts import StreamedFacts, stream_load_observations
-from granary.streaming.monitors import stream_hourly_load_counters, stream_revision_alerts
+from granary.streaming.monitors import stream_hourly_load_counters, stream_landing_zone, stream_revision_alerts
 from tests.comparison import assert_matches_statement
-from tests.inputs import fact, spec, staged, write_rows
+from tests.inputs import download, fact, sha256, spec, staged, write_rows, write_tables, zipped
 
 # Each file brings an earlier row of the key that the one before it had, sent hours earlier.
 FILES = [
@@ -67,3 +68,48 @@ def test_a_single_file_is_streamed_in_several_batches_and_a_replay_changes_nothi
     facts = StreamedFacts(spark, str(tmp_path))
     facts.merge(judge_staged_rows(spark, tiny_dir), batch_id=3)
     assert_matches_statement(facts.read(), "stream_load_observations", tiny_dir)
+
+
+@pytest.mark.parametrize("stream", STREAMS)
+def test_a_log_that_compacts_itself_gives_the_same_rows(spark, deliver, tmp_path, monkeypatch, stream):
+    monkeypatch.setattr(batch_log, "COMPACT_FROM", 1)
+    *_, data_dir = map(deliver, range(len(FILES)))
+    result = stream(spark, data_dir, f"{tmp_path}/out")
+    assert_matches_statement(result, stream.__name__, data_dir)
+    assert result.inputFiles() and all("through-000002" in path for path in result.inputFiles())
+
+
+def test_a_batch_about_one_area_reads_and_writes_only_that_areas_bucket(spark, tmp_path):
+    rows = [staged(100 + code, area_code=str(code)) for code in range(1, 80)] + [staged(1, value="5")]
+    judged = judge_staged_rows(spark, write_tables(tmp_path, staged_rows=rows, domain_specs=[spec("QCL")]))
+    facts = StreamedFacts(spark, f"{tmp_path}/out")
+    facts.merge(judged.where("row_id > 1"), batch_id=0)
+    (own,) = facts.log.read().where("area_code = 2").selectExpr("substring_index(input_file_name(), '/', -2)").first()
+    others = {path: path.read_bytes() for path in tmp_path.glob("out/**/*.parquet") if not str(path).endswith(own)}
+    for path in others:
+        path.write_bytes(b"corrupted for this test, so that reading it fails")
+    facts.merge(judged.where("row_id = 1"), batch_id=1)
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert len(others) == 7 and len(list(tmp_path.glob("out/facts/batch-000001/*/rows/bucket=*"))) == 1
+    assert facts.read().selectExpr("count(*)", "sum(value)").first() == (79, 83)
+
+
+def test_the_landing_zone_resumes_after_a_stop_without_counting_twice(spark, tmp_path, monkeypatch):
+    older, newer = zipped({"readme": "older"}), zipped({"readme": "newer"})
+    write_rows(tmp_path / "release_pins.parquet", "release_pins", [])
+
+    def land_and_watch(number, content, hour):
+        arrival = download(number, content, "a.zip", hour)
+        write_rows(tmp_path / f"landed_archives.parquet/{number}.parquet", "landed_archives", [arrival])
+        return stream_landing_zone(spark, str(tmp_path), f"{tmp_path}/out").collect()
+
+    def write_then_stop(*args, write=BatchLog.write):
+        write(*args)
+        raise InterruptedError
+
+    assert land_and_watch(1, None, hour=9) == [("a.zip", 1, 1, None, None, None)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(BatchLog, "write", write_then_stop)
+        land_and_watch(2, newer, hour=5)
+    assert land_and_watch(3, older, hour=1) == [("a.zip", 3, 1, 2, sha256(newer), "new")]
