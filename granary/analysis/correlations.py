@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from granary.functions import named
 from granary.functions.aggregates import varies
 from granary.functions.numeric import clip
+from granary.operators.reshape import with_columns_once
 from granary.serving.indicators import INDICATORS, build_indicator_panel
 from granary.warehouse import Warehouse, warehouse_query
 
@@ -25,8 +26,9 @@ def pairwise_correlations(df: DataFrame, keys: Sequence[str], columns: Sequence[
         F.when(F.isnotnull(name), F.struct(*named(at=F.lit(at), value=F.col(name), log=F.log(name))))
         for at, name in enumerate(names)
     )
+    # Catalyst infers a filter on an exploded column. Pushed into this wide expression, it would never finish planning.
     pairs = (
-        df.select(*keys, F.array_compact(F.array(*cells)).alias("known"))
+        with_columns_once(df, {"known": F.array_compact(F.array(*cells))})
         .select(*keys, "known", F.posexplode("known").alias("earlier", "y"))
         .select(*keys, "y", F.explode(F.slice("known", 1, F.col("earlier"))).alias("x"))
     )
