@@ -5,8 +5,10 @@ Regressors learn ``target``. Classifiers learn ``label`` under ``weight`` and pr
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,7 @@ from granary.models import SEED
 from granary.models.fits import fit_once
 from granary.models.preparation import Scale, filled_array, standardised_array
 from granary.operators.arrays import sum_over_batches
+from granary.workspace import MAX_CONCURRENT_ACTIONS, in_parallel
 
 # Adds the column ``prediction`` to rows that have the features.
 Predictor = Callable[[DataFrame], DataFrame]
@@ -85,8 +88,8 @@ class LinearModel:
 
 
 @dataclass(frozen=True)
-class TreeModel:
-    """A predictor around an MLlib ensemble. ``prediction`` is taken from the columns that the ensemble adds."""
+class BoostedModel:
+    """A predictor around MLlib's boosted trees. ``prediction`` is taken from the columns that the ensemble adds."""
 
     ensemble: Model
     scales: Sequence[Scale]
@@ -97,6 +100,26 @@ class TreeModel:
         return transformed.select(*rows.columns, self.prediction.alias("prediction"))
 
 
+@dataclass(frozen=True)
+class ForestModel:
+    """A predictor that averages the probability of label 1 over all trees of several MLlib forests."""
+
+    groves: Sequence[Model]
+    scales: Sequence[Scale]
+
+    @property
+    def n_trees(self) -> int:
+        """The size of the whole forest."""
+        return sum(grove.getNumTrees for grove in self.groves)
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        voted = _with_vector(rows, filled_array(self.scales)).withColumn("votes", F.lit(0.0))
+        for grove in self.groves:
+            votes = F.col("votes") + vector_to_array(F.col("rawPrediction"))[1]
+            voted = grove.transform(voted).select(*rows.columns, "features", votes.alias("votes"))
+        return voted.select(*rows.columns, (F.col("votes") / self.n_trees).alias("prediction"))
+
+
 def no_predictions(rows: DataFrame) -> DataFrame:
     """The predictor that stands in where nothing could be fitted. It returns no rows."""
     return rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
@@ -161,7 +184,7 @@ def _newton_step(examples: DataFrame, coefficients: np.ndarray, strength: float)
     return np.linalg.solve(loss[:-1] + np.diag(penalised), loss[-1] + penalised * coefficients)
 
 
-def _fit_trees(estimator: Estimator, train: TrainingSet, *outcome: Column) -> Model:
+def _fit_trees(estimator: Estimator, train: TrainingSet, *outcome: str | Column) -> Model:
     examples = _with_vector(train.rows, filled_array(train.scales)).select("features", *outcome)
     settings = frozenset((param.name, value) for param, value in estimator.extractParamMap().items())
     return fit_once(examples, (type(estimator), settings), lambda: estimator.fit(examples))
@@ -177,12 +200,7 @@ def _boosting_parameters(settings: Boosting) -> dict[str, float]:
     }
 
 
-def _fit_tree_classifier(estimator: Estimator, train: TrainingSet) -> TreeModel:
-    ensemble = _fit_trees(estimator.setWeightCol("weight"), train, F.col("label"), F.col("weight"))
-    return TreeModel(ensemble, train.scales, vector_to_array(F.col("probability"))[1])
-
-
-def fit_boosted_regressor(train: TrainingSet, settings: Boosting, start_from: str) -> TreeModel:
+def fit_boosted_regressor(train: TrainingSet, settings: Boosting, start_from: str) -> BoostedModel:
     """Boost trees under squared loss, starting from the feature ``start_from`` as the first guess.
 
     Trees cannot predict beyond the values they were grown on, so on a rising series they only correct that guess.
@@ -190,22 +208,36 @@ def fit_boosted_regressor(train: TrainingSet, settings: Boosting, start_from: st
     guess = F.expr(next(scale.filled for scale in train.scales if scale.feature == start_from))
     shortfall = (F.col("target") - guess).alias("label")
     ensemble = _fit_trees(GBTRegressor(**_boosting_parameters(settings)), train, shortfall)
-    return TreeModel(ensemble, train.scales, guess + F.col("prediction"))
+    return BoostedModel(ensemble, train.scales, guess + F.col("prediction"))
 
 
-def fit_boosted_classifier(train: TrainingSet, settings: Boosting) -> TreeModel:
+def fit_boosted_classifier(train: TrainingSet, settings: Boosting) -> BoostedModel:
     """Boost trees under weighted log loss."""
-    return _fit_tree_classifier(GBTClassifier(**_boosting_parameters(settings)), train)
-
-
-def fit_forest(train: TrainingSet, settings: Forest) -> TreeModel:
-    """Grow a random forest under the rows' weights."""
-    estimator = RandomForestClassifier(
-        numTrees=settings.trees,
-        maxDepth=MAX_DEPTH,
-        minInstancesPerNode=settings.leaf_rows,
-        featureSubsetStrategy=settings.features_per_split,
-        subsamplingRate=min(1.0, settings.rows_per_tree / train.n),
-        seed=settings.seed,
-    )
-    return _fit_tree_classifier(estimator, train)
+    estimator = GBTClassifier(weightCol="weight", **_boosting_parameters(settings))
+    ensemble = _fit_trees(estimator, train, "label", "weight")
+    return BoostedModel(ensemble, train.scales, vector_to_array(F.col("probability"))[1])
+
+
+def fit_forest(train: TrainingSet, settings: Forest) -> ForestModel:
+    """Grow a random forest under the rows' weights, as several groves at once.
+
+    Trees are independent, so this is the same forest. But MLlib chooses all splits of a pass in as many tasks as the
+    rows have partitions, and deep trees on few rows would leave the other cores idle.
+    """
+    per_grove = math.ceil(settings.trees / MAX_CONCURRENT_ACTIONS)
+
+    def grow_grove(first_tree: int) -> Model:
+        estimator = RandomForestClassifier(
+            weightCol="weight",
+            numTrees=min(per_grove, settings.trees - first_tree),
+            maxDepth=MAX_DEPTH,
+            minInstancesPerNode=settings.leaf_rows,
+            featureSubsetStrategy=settings.features_per_split,
+            subsamplingRate=min(1.0, settings.rows_per_tree / train.n),
+            # MLlib seeds partition p with seed + p, so the groves' seeds must lie far apart.
+            seed=settings.seed + (first_tree << 20),
+        )
+        return _fit_trees(estimator, train, "label", "weight")
+
+    groves = (partial(grow_grove, first_tree) for first_tree in range(0, settings.trees, per_grove))
+    return ForestModel(in_parallel(train.rows.sparkSession, groves), train.scales)

@@ -152,11 +152,11 @@ def test_a_fit_is_reused_only_for_the_same_rows_and_settings(spark):
 
 
 def test_by_default_every_tree_is_grown_and_the_forest_has_no_depth_limit(yields, risks):
-    ensembles = yields.models["boosted"].ensemble, risks.models["boosted"].ensemble, risks.models["forest"].ensemble
-    assert [ensemble.getNumTrees for ensemble in ensembles] == [600, 400, 500]
-    assert all(ensemble.getSubsamplingRate() == 1 for ensemble in ensembles)
-    assert not any(ensemble.isSet("validationIndicatorCol") for ensemble in ensembles[:2])
-    assert ensembles[2].getMaxDepth() == 30
+    boosted, forest = [contest.models["boosted"].ensemble for contest in (yields, risks)], risks.models["forest"]
+    assert [*(ensemble.getNumTrees for ensemble in boosted), forest.n_trees] == [600, 400, 500]
+    assert all(ensemble.getSubsamplingRate() == 1 for ensemble in (*boosted, *forest.groves))
+    assert not any(ensemble.isSet("validationIndicatorCol") for ensemble in boosted)
+    assert all(grove.getMaxDepth() == 30 for grove in forest.groves)
 
 
 def test_yield_models_are_scored_on_all_held_out_rows(yields):
