@@ -15,10 +15,11 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.llm.batches import Columns, Slices, map_texts
+from granary.llm.components import connected_components
 from granary.llm.staging import Store, lookup
 
 PART_ITEMS = 512
@@ -50,8 +51,8 @@ def neighbourhoods(items: DataFrame, store: Store) -> DataFrame:
     shared = store(buckets.where("size > 1").drop("size"))
     masks = lookup(entries, shared, "key").groupBy("anchor", "id").agg(F.expr("bit_or(shiftleft(1L, slot)) AS slots"))
     seats = store(masks.join(items, "id"))
-    parts = F.ceil(F.greatest(F.count("*") / PART_ITEMS, F.sum("length") / _PART_CHARACTERS))
-    crowded = store(seats.groupBy("anchor").agg(F.least(parts, F.count("*")).alias("parts")).where("parts > 1"))
+    parts = _parts_for(F.count("*"), F.sum("length"))
+    crowded = store(seats.groupBy("anchor").agg(parts.alias("parts")).where("parts > 1"))
     return lookup(seats, crowded, "anchor", "left").fillna({"parts": 1})
 
 
@@ -59,13 +60,72 @@ def verify_tiles(
     seats: DataFrame, texts: DataFrame, verify: Callable[[Tile], Iterable[tuple]], fields: str
 ) -> DataFrame:
     """The rows of ``fields`` that ``verify`` returns for each tile. ``texts`` has each seated id's ``text``."""
-    part = F.pmod(F.xxhash64("id", "anchor"), F.col("parts"))
+    return _verify_placed(_placed(seats, _dealt("parts"), F.lit(0), F.col("parts") - 1), texts, verify, fields)
+
+
+def linked_groups(
+    seats: DataFrame,
+    texts_of: Callable[[DataFrame], DataFrame],
+    link: Callable[[Tile], Iterable[tuple[int, int]]],
+    store: Store,
+) -> DataFrame:
+    """``id`` and ``component`` of the items that ``link`` connects. ``texts_of`` reads the texts of some seats.
+
+    The groups are those that all tiles would give, but a family of near copies costs work in proportion to its size.
+    First each part faces only itself and the parts next to it, which chains such a family together. A pair within the
+    largest group of a neighbourhood can then add nothing, so only the items outside that group face all the rest.
+    """
+
+    def links_among(placed: DataFrame) -> DataFrame:
+        return store(_verify_placed(placed, texts_of(placed), link, "id bigint, other bigint"))
+
+    part = _dealt("parts")
+    chained = _placed(seats, part, F.greatest(part - 1, F.lit(0)), F.least(part + 1, F.col("parts") - 1))
+    groups = connected_components(links_among(chained), store)
+    unsettled = _unsettled(seats.where("parts > 2"), groups, store)
+    if unsettled.isEmpty() or (late := links_among(unsettled)).isEmpty():
+        return groups
+    return connected_components(late.union(groups.select("id", "component")), store)
+
+
+def _unsettled(seats: DataFrame, groups: DataFrame, store: Store) -> DataFrame:
+    """The seats of the neighbourhoods with several groups, placed so that the largest group never faces itself."""
+    grouped = store(seats.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    sizes = grouped.groupBy("anchor", "component").agg(F.count("*").alias("n"), F.sum("length").alias("length"))
+    largest = F.max(F.struct("n", "length", "component"))
+    outer_parts = _parts_for(F.sum("n") - largest["n"], F.sum("length") - largest["length"])
+    mixed = sizes.groupBy("anchor").agg(largest["component"].alias("largest"), outer_parts.alias("outer_parts"))
+    inside = F.col("component") == F.col("largest")
+    return _placed(
+        lookup(grouped, store(mixed.where("outer_parts > 0")), "anchor"),
+        F.when(inside, F.col("outer_parts") + _dealt("parts")).otherwise(_dealt("outer_parts")),
+        F.lit(0),
+        F.col("outer_parts") + F.when(inside, 0).otherwise(F.col("parts")) - 1,
+    )
+
+
+def _parts_for(n_items: Column, length: Column) -> Column:
+    return F.least(F.ceil(F.greatest(n_items / PART_ITEMS, length / _PART_CHARACTERS)), n_items)
+
+
+def _dealt(parts: str) -> Column:
+    return F.pmod(F.xxhash64("id", "anchor"), F.col(parts))
+
+
+def _placed(seats: DataFrame, part: Column, first_faced: Column, last_faced: Column) -> DataFrame:
+    """Give each seat its part, and the range of parts with which that one forms tiles."""
+    return seats.withColumns({"part": part, "first_faced": first_faced, "last_faced": last_faced})
+
+
+def _verify_placed(
+    placed: DataFrame, texts: DataFrame, verify: Callable[[Tile], Iterable[tuple]], fields: str
+) -> DataFrame:
     members = (
-        seats.select("id", "anchor", "slots", "parts", "keys", "copies")
+        placed.select("id", "anchor", "slots", "keys", "copies", "part", "first_faced", "last_faced")
         .join(texts, "id")
-        .withColumns({"part": part, "facing": F.explode(F.sequence(F.lit(0), F.col("parts") - 1))})
+        .withColumn("facing", F.explode(F.sequence("first_faced", "last_faced")))
         .withColumns({"low_part": F.least("part", "facing"), "high_part": F.greatest("part", "facing")})
-        .drop("parts", "facing")
+        .drop("first_faced", "last_faced", "facing")
         .repartition(*_TILE)
         # Links then point at the member with the smallest hash, which is where the components contract to.
         .sortWithinPartitions(*_TILE, F.xxhash64("id"))

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.llm.batches import Columns, Slices, map_texts
-from granary.llm.blocking import Tile, neighbourhoods, verify_tiles
-from granary.llm.components import connected_components
+from granary.llm.blocking import Tile, linked_groups, neighbourhoods
 from granary.llm.corpus import document_key
 from granary.llm.expressions import let
 from granary.llm.staging import Store, scratch_tables, stored
@@ -46,8 +45,7 @@ def dedup_lines(docs: DataFrame, *, similarity: float = 0.85, blocks: int = 8, m
         slotted = F.transform("blocks", lambda block, slot: F.shiftleft(slot.cast("bigint"), BLOCK_BITS) + block)
         seats = neighbourhoods(distinct.withColumn("keys", slotted).drop("blocks"), store)
         verify = partial(_verify, similarity=similarity, max_distance=max_distance)
-        links = store(verify_tiles(seats, _seated_texts(keyed, seats, store), verify, "id bigint, other bigint"))
-        groups = connected_components(links, store)
+        groups = linked_groups(seats, partial(_seated_texts, keyed, store=store), verify, store)
         groups = broadcast_if_few(groups, groups.count())
         unlinked = distinct.join(groups, "id", "left_anti").select("first")
         leading = distinct.join(groups, "id").groupBy("component").agg(F.min("first").alias("first")).drop("component")
