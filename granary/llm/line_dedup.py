@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched, zip_longest
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -100,9 +100,8 @@ def edit_similar(first: str, second: str, similarity: float) -> bool:
         while len(ours) > 1 and len(theirs) > 1 and ours[-1] == theirs[-1]:
             del ours[-1], theirs[-1]
         ours, theirs = ours[::-1], theirs[::-1]
-    # Retyping every word that differs is one way to edit, and for most near copies it is already cheap enough.
-    retyped = sum(max(len(a), len(b)) + 1 for a, b in zip_longest(ours, theirs, fillvalue="") if a != b)
-    return retyped <= allowed or edit_distance(" ".join(ours), " ".join(theirs)) <= allowed
+    # Retyping is one way to edit. It settles most near copies in linear time, where the distance is quadratic.
+    return _retyping_cost(ours, theirs) <= allowed or edit_distance(" ".join(ours), " ".join(theirs)) <= allowed
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -120,6 +119,33 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
+def _retyping_cost(ours: list[str], theirs: list[str]) -> int:
+    """An upper bound on the edit distance: the characters of every stretch of words in which the two lines part."""
+    here = there = cost = 0
+    while here < len(ours) or there < len(theirs):
+        if ours[here : here + 1] == theirs[there : there + 1]:
+            here, there = here + 1, there + 1
+            continue
+        our_end, their_end = _next_agreement(ours, theirs, here, there)
+        cost += 1 + max(len(" ".join(ours[here:our_end])), len(" ".join(theirs[there:their_end])))
+        here, there = our_end, their_end
+    return cost
+
+
+def _next_agreement(ours: list[str], theirs: list[str], here: int, there: int) -> tuple[int, int]:
+    """The nearest places, from ``here`` and ``there`` on, where both lines have the same two words, or their ends."""
+    our_places, their_places = {}, {}
+    while here < len(ours) or there < len(theirs):
+        our_pair, their_pair = tuple(ours[here : here + 2]), tuple(theirs[there : there + 2])
+        our_places.setdefault(our_pair, here)
+        their_places.setdefault(their_pair, there)
+        for pair in (our_pair, their_pair):
+            if pair in our_places and pair in their_places:
+                return our_places[pair], their_places[pair]
+        here, there = here + 1, there + 1
+    return len(ours), len(theirs)
+
+
 def _distinct_lines(keyed: DataFrame, blocks: int) -> DataFrame:
     """One row per line in normal form, with its SimHash and its ``first`` occurrence."""
 

@@ -10,12 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from granary.llm import blocking
+from granary.llm import blocking, line_dedup
 from granary.llm.corpus import NO_ID
 from granary.llm.line_dedup import dedup_lines, drop_repeated_lines, edit_distance, edit_similar, normal_form, simhash
 from granary.llm.words import ALPHANUMERIC, Words
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import CLASHING, ODD_ROWS, documents, groups_by_hand, prose, reworded
+from tests.llm.corpora import CLASHING, LONG_TEXT, ODD_ROWS, documents, groups_by_hand, prose, reworded
 
 LINES = st.lists(st.text("abé", min_size=1, max_size=3), min_size=1, max_size=12).map(" ".join)
 
@@ -66,6 +66,12 @@ def test_the_shortcuts_never_change_the_edit_similarity(first, second, shared, s
         assert edit_similar(ours, theirs, similarity) == (distance <= (1 - similarity) * max(len(ours), len(theirs)))
 
 
+def test_a_very_long_line_with_shifted_words_needs_no_table_of_distances(monkeypatch):
+    monkeypatch.setattr(line_dedup, "edit_distance", lambda *_: pytest.fail("The quadratic path was taken."))
+    thinned = [word for place, word in enumerate(LONG_TEXT.split()) if place % 500]
+    assert edit_similar(LONG_TEXT, " ".join([prose(1, 30), *thinned, "the end"]), 0.85)
+
+
 @pytest.mark.parametrize("n_words, recall", [(20, 0.7), (40, 0.95), (100, 0.99)])
 def test_lines_that_differ_in_one_word_mostly_become_candidates(n_words, recall):
     lines = [prose(seed, n_words) for seed in range(300)]
