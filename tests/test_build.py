@@ -62,7 +62,9 @@ def test_a_stopped_build_resumes_and_publishes_everything(spark, sample_dir, tmp
     record = scorecard_metrics(read_scorecard(spark, models)).toPandas().set_index(["task", "model", "metric"]).value
     areas, risk = record["risk_classifier"][:, "roc_auc"], record["risk_classifier"]["all"]
     assert len(areas) == 3 and scores["risk_classifier"].score == areas.max()
-    assert dict(record["risk_classifier"][:, "is_best"]) == dict(areas == areas.max())
+    # On so few held-out rows two models can tie, and then only the earlier one wins.
+    winner = max(("logistic", "forest", "boosted"), key=areas.get)
+    assert dict(record["risk_classifier"][:, "is_best"]) == {model: model == winner for model in areas.index}
     assert (risk.positive_rate, risk.split_year) == pytest.approx((written["risk_predictions"].target.mean(), 2017))
     assert risk.n_scored_countries == len(written["risk_scores"]) and record["panel", "all", "n_rows"] == features
     importances = risk.filter(like="importance_")
