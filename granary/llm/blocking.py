@@ -24,6 +24,8 @@ from granary.llm.staging import Store, lookup
 
 PART_ITEMS = 512
 _PART_CHARACTERS = 2_000_000
+# The seats of the neighbourhoods in which it pays to avoid tiles.
+CROWDED = "parts > 2"
 _TILE = ("anchor", "low_part", "high_part")
 
 
@@ -57,10 +59,21 @@ def neighbourhoods(items: DataFrame, store: Store) -> DataFrame:
 
 
 def verify_tiles(
-    seats: DataFrame, texts: DataFrame, verify: Callable[[Tile], Iterable[tuple]], fields: str
+    seats: DataFrame,
+    settled: DataFrame,
+    texts: DataFrame,
+    verify: Callable[[Tile], Iterable[tuple]],
+    fields: str,
+    store: Store,
 ) -> DataFrame:
-    """The rows of ``fields`` that ``verify`` returns for each tile. ``texts`` has each seated id's ``text``."""
-    return _verify_placed(_placed(seats, _dealt("parts"), F.lit(0), F.col("parts") - 1), texts, verify, fields)
+    """The rows of ``fields`` that ``verify`` returns for each tile. ``texts`` has each seated id's ``text``.
+
+    ``settled`` has the ``id`` and ``component`` of groups whose inner pairs need no test, each named after a member.
+    No tile offers such a pair, and the largest group of a crowded neighbourhood is never tiled against itself.
+    """
+    sparse = _placed(_grouped(seats.where(f"NOT ({CROWDED})"), settled), _dealt("parts"), F.lit(0), F.col("parts") - 1)
+    crowded = _unsettled(seats.where(CROWDED), settled, store)
+    return _verify_placed(sparse.union(crowded.select(sparse.columns)), texts, verify, fields)
 
 
 def linked_groups(
@@ -79,18 +92,24 @@ def linked_groups(
     def links_among(placed: DataFrame) -> DataFrame:
         return store(_verify_placed(placed, texts_of(placed), link, "id bigint, other bigint"))
 
-    part = _dealt("parts")
-    chained = _placed(seats, part, F.greatest(part - 1, F.lit(0)), F.least(part + 1, F.col("parts") - 1))
+    part, apart = _dealt("parts"), seats.withColumn("component", F.col("id"))
+    chained = _placed(apart, part, F.greatest(part - 1, F.lit(0)), F.least(part + 1, F.col("parts") - 1))
     groups = connected_components(links_among(chained), store)
-    unsettled = _unsettled(seats.where("parts > 2"), groups, store)
+    unsettled = _unsettled(seats.where(CROWDED), groups, store)
     if unsettled.isEmpty() or (late := links_among(unsettled)).isEmpty():
         return groups
     return connected_components(late.union(groups.select("id", "component")), store)
 
 
+def _grouped(seats: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each seat's ``component``. An item that is in no group is one of its own."""
+    known = seats.join(groups.select("id", "component"), "id", "left")
+    return known.withColumn("component", F.coalesce("component", "id"))
+
+
 def _unsettled(seats: DataFrame, groups: DataFrame, store: Store) -> DataFrame:
     """The seats of the neighbourhoods with several groups, placed so that the largest group never faces itself."""
-    grouped = store(seats.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    grouped = store(_grouped(seats, groups))
     sizes = grouped.groupBy("anchor", "component").agg(F.count("*").alias("n"), F.sum("length").alias("length"))
     largest = F.max(F.struct("n", "length", "component"))
     outer_parts = _parts_for(F.sum("n") - largest["n"], F.sum("length") - largest["length"])
@@ -121,7 +140,7 @@ def _verify_placed(
     placed: DataFrame, texts: DataFrame, verify: Callable[[Tile], Iterable[tuple]], fields: str
 ) -> DataFrame:
     members = (
-        placed.select("id", "anchor", "slots", "keys", "copies", "part", "first_faced", "last_faced")
+        placed.select("id", "anchor", "slots", "keys", "copies", "component", "part", "first_faced", "last_faced")
         .join(texts, "id")
         .withColumn("facing", F.explode(F.sequence("first_faced", "last_faced")))
         .withColumns({"low_part": F.least("part", "facing"), "high_part": F.greatest("part", "facing")})
@@ -142,15 +161,16 @@ def _verify_placed(
 def _rows(slices: Slices) -> Iterator[tuple]:
     for rows, texts in slices:
         names = zip(*(rows[column].to_numpy().tolist() for column in _TILE))
-        numbers = (rows[column].to_numpy().tolist() for column in ("id", "copies", "part", "slots"))
+        numbers = (rows[column].to_numpy().tolist() for column in ("id", "copies", "component", "part", "slots"))
         yield from zip(names, texts, rows["keys"].flatten().to_numpy().reshape(len(rows), -1), *numbers)
 
 
 def _tile(_anchor: int, low_part: int, high_part: int, rows: Iterable[tuple]) -> Tile:
-    _, texts, keys, ids, copies, parts, slots = zip(*rows)
-    keys, parts, slots = np.array(keys), np.array(parts), np.array(slots)
+    _, texts, keys, ids, copies, components, parts, slots = zip(*rows)
+    keys, components, parts, slots = map(np.array, (keys, components, parts, slots))
     (low,), (high,) = (parts == low_part).nonzero(), (parts == high_part).nonzero()
     agree = keys[low, None] == keys[high]
     owned = agree.any(axis=2) & (slots[low, None] >> agree.argmax(axis=2) & 1 == 1)
+    owned &= components[low, None] != components[high]
     left, right = (owned & (low[:, None] < high) if low_part == high_part else owned).nonzero()
     return Tile(ids, texts, copies, keys, low[left], high[right])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from granary.llm.batches import Columns, per_text
 from granary.llm.blocking import Tile, neighbourhoods, verify_tiles
+from granary.llm.cliques import find_cliques
 from granary.llm.components import connected_components
 from granary.llm.corpus import NO_ID, document_key
 from granary.llm.staging import Store, lookup, scratch_tables, stored
@@ -52,7 +53,8 @@ def jaccard_join(
     Words are separated by white space and compared without case. Copies are merged first and cost one row each. The
     distinct texts are shuffled on their band hashes, and every pair that shares one is verified on its full n-gram
     sets. No link is false; one at the threshold is found with probability ``recall``, a closer one more surely.
-    Counting the links in a family of n different near copies takes n * n comparisons, spread over bounded tiles.
+    In a large family of near copies, the texts that are provably all linked are counted as a clique in linear work.
+    Only the others are compared with the whole family, in bounded tiles.
 
     Returns a row per input row: ``doc_id``, its ``document`` key, ``class_id`` (the smallest id that a chain of links
     reaches), ``n_links`` (the other rows that it is linked with, copies included) and ``is_first`` (whether it is the
@@ -62,28 +64,15 @@ def jaccard_join(
     Repeated rows are copies with equal results. A row without an id comes last in its class, and a class without any
     id has a null ``class_id``. Other columns are ignored, and an empty table gives no rows.
     """
-    sketch = partial(_sketch, ngram=ngram, banding=Banding.for_recall(threshold, recall, max_hashes))
-    keyed = docs.select("doc_id", "text", document_key().alias("document"))
-    sketched = keyed.withColumn("sketch", per_text("text", sketch, "digest bigint, length bigint, keys array<bigint>"))
-    # The first band widens the digest to 128 bits, which no two different texts share by chance.
-    wording = F.struct("sketch.digest", F.col("sketch.keys")[0].alias("band")).alias("wording")
+    banding = Banding.for_recall(threshold, recall, max_hashes)
     with scratch_tables(docs.sparkSession) as store:
-        rows = store(sketched.select("doc_id", "document", wording, "sketch.length", "sketch.keys"))
-        distinct = store(
-            rows.groupBy("wording")
-            .agg(
-                F.min("document").alias("document"),
-                F.count("*").alias("copies"),
-                F.max("length").alias("length"),
-                F.first("keys").alias("keys"),
-            )
-            .withColumn("id", F.monotonically_increasing_id())
-        )
-        seats = neighbourhoods(distinct, store)
-        wanted = store(seats.select("id", "document").distinct())
-        texts = keyed.join(broadcast_if_few(wanted, wanted.count()), "document").select("id", "text")
+        rows = store(_sketched(docs, ngram, banding))
+        distinct = store(_distinct(rows))
+        seats, texts_of = neighbourhoods(distinct, store), partial(_seated_texts, docs, store=store)
+        cliques = find_cliques(seats, texts_of, partial(ngram_sets, ngram=ngram), threshold, store)
         verify = partial(_verify, ngram=ngram, threshold=threshold)
-        links = store(verify_tiles(seats, texts.dropDuplicates(["id"]), verify, "id bigint, other bigint, n bigint"))
+        verified = verify_tiles(seats, cliques, texts_of(seats), verify, "id bigint, other bigint, n bigint", store)
+        links = store(verified.union(cliques))
         return stored(
             lookup(rows.drop("length", "keys"), _classes(distinct, links, store), "wording").select(
                 "doc_id",
@@ -102,6 +91,43 @@ def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     return keyed.join(firsts, "document", "left_semi").dropDuplicates(["document"]).select("row.*")
 
 
+def ngram_sets(texts: Sequence[str], ngram: int) -> list[np.ndarray]:
+    """The distinct n-gram hashes of each text."""
+    owners, hashes, _ = _ngrams(texts, ngram)
+    return [np.unique(own) for own in np.split(hashes, np.searchsorted(owners, np.arange(1, len(texts))))]
+
+
+def _sketched(docs: DataFrame, ngram: int, banding: Banding) -> DataFrame:
+    """Each row's ``document`` key, the ``wording`` that its copies share, its ``length`` and its band ``keys``."""
+    sketch = partial(_sketch, ngram=ngram, banding=banding)
+    keyed = docs.select("doc_id", "text", document_key().alias("document"))
+    sketched = keyed.withColumn("sketch", per_text("text", sketch, "digest bigint, length bigint, keys array<bigint>"))
+    # The first band widens the digest to 128 bits, which no two different texts share by chance.
+    wording = F.struct("sketch.digest", F.col("sketch.keys")[0].alias("band")).alias("wording")
+    return sketched.select("doc_id", "document", wording, "sketch.length", "sketch.keys")
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    """One row per wording, with a new ``id``, its first ``document`` and its number of ``copies``."""
+    return (
+        rows.groupBy("wording")
+        .agg(
+            F.min("document").alias("document"),
+            F.count("*").alias("copies"),
+            F.max("length").alias("length"),
+            F.first("keys").alias("keys"),
+        )
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+
+
+def _seated_texts(docs: DataFrame, seats: DataFrame, store: Store) -> DataFrame:
+    """Read the candidates' texts again, which spares carrying all texts through the shuffles."""
+    wanted = store(seats.select("id", "document").distinct())
+    keyed = docs.select("text", document_key().alias("document"))
+    return keyed.join(broadcast_if_few(wanted, wanted.count()), "document").select("id", "text").dropDuplicates(["id"])
+
+
 def _classes(distinct: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     """The ``first`` document of the class and the ``n_links`` of every distinct wording."""
     components = connected_components(links.where("id <> other"), store)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -48,3 +49,22 @@ def test_single_links_between_distant_parts_are_not_lost(spark):
     groups, n_pairs = group_one_bucket(spark, [*family, *hangers_on, *couples, "alone"])
     assert groups == [list(range(410)), *([n, n + 1] for n in range(410, 430, 2))]
     assert n_pairs < 431 * (2 * blocking.PART_ITEMS + 31)
+
+
+def test_every_pair_outside_the_settled_groups_is_offered_once_in_few_tiles(spark):
+    components = [*[0] * 320, *[320] * 6, *range(326, 330)]
+    table = literal_rows(spark, enumerate(components), "id bigint, component bigint")
+    n_tiles = spark.sparkContext.accumulator(0)
+
+    def offered(tile):
+        n_tiles.add(1)
+        return [tuple(sorted((tile.ids[i], tile.ids[j]))) for i, j in zip(tile.left, tile.right)]
+
+    with scratch_tables(spark) as store:
+        # The first key puts neighbours into buckets of two, and the second puts all into one.
+        items = store(table.selectExpr("id", "array(id div 2, -1L) AS keys", "1 AS length", "1L AS copies"))
+        seats, texts = blocking.neighbourhoods(items, store), table.selectExpr("id", "'' AS text")
+        pairs = blocking.verify_tiles(seats, table.where("id < 326"), texts, offered, "a bigint, b bigint", store)
+        found = sorted(pairs.collect())
+    assert found == [(a, b) for a, b in combinations(range(330), 2) if components[a] != components[b]]
+    assert n_tiles.value < 30
