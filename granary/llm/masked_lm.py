@@ -9,17 +9,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.llm.batches import Columns, Slices, map_texts, per_text
-from granary.llm.vocabulary import Vocabulary, count_vocabulary
+from granary.llm.staging import scratch_tables, stored
+from granary.llm.vocabulary import Vocabulary, count_terms, most_frequent
 from granary.llm.words import NON_SPACE, Words
 
 _ALPHABET = NON_SPACE.lower()
 MIN_SHARD_WORDS, MAX_SHARD_WORDS = 500_000, 4_000_000
 _MAX_LOGIT = 30
 FAN_IN = 8
+# The count of a word that training never saw, which keeps its score finite.
+UNSEEN_COUNT = 1e-6
 
 
 @dataclass(frozen=True)
@@ -27,7 +30,9 @@ class Architecture:
     """The sizes of the network and how it is trained.
 
     The embeddings of ``reach`` words to either side feed one tanh layer. Its output is a softmax over word classes and
-    a second one within the class. The last class stands for all words beyond the vocabulary, which share it equally.
+    a second one over the ids within the class. Each frequent word has an id of its own. The last class, that of all
+    rarer words, is split into ``rare_classes``, over whose ids those words are dealt by their hashes. Every id has its
+    own embedding, and the words of one id share its probability in proportion to their counts.
     """
 
     reach: int = 2
@@ -40,21 +45,33 @@ class Architecture:
     batch: int = 4096
     rate: float = 0.05
     seed: int = 2026
+    rare_classes: int = 32
 
     @property
     def n_words(self) -> int:
-        """The size of the vocabulary. This is also the id of all other words, and the next id marks a text's edge."""
+        """The number of frequent words. The ids of the rare words follow theirs."""
         return (self.classes - 1) * self.class_size
 
+    @property
+    def n_rare_ids(self) -> int:
+        """The number of ids that the rare words are dealt over."""
+        return self.rare_classes * self.class_size
+
+    @property
+    def n_ids(self) -> int:
+        """The number of ids of all words. This is also the id that marks a text's edge."""
+        return self.n_words + self.n_rare_ids
+
     @property
     def shapes(self) -> tuple[tuple[int, ...], ...]:
         """Of the embeddings, the hidden weights and biases, the class weights and the word weights of each class."""
+        all_classes = self.n_ids // self.class_size
         return (
-            (self.n_words + 2, self.embedding),
+            (self.n_ids + 1, self.embedding),
             (2 * self.reach * self.embedding, self.hidden),
             (self.hidden,),
-            (self.hidden, self.classes),
-            (self.classes - 1, self.hidden, self.class_size),
+            (self.hidden, all_classes),
+            (all_classes, self.hidden, self.class_size),
         )
 
     def layers(self, vector: np.ndarray) -> list[np.ndarray]:
@@ -64,64 +81,69 @@ class Architecture:
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A network with its vocabulary. ``state`` has the parameters in one row and their Adagrad sums in another."""
+class Network:
+    """What tasks get of a model: the frequent words, the occurrences of each id, and the weights.
+
+    ``state`` has the parameters in one row and their Adagrad sums in another.
+    """
 
     architecture: Architecture
     vocabulary: Vocabulary
+    id_counts: np.ndarray
     state: np.ndarray
 
-    def score(self, text: str | Column) -> Column:
-        """A struct of ``n_tokens`` and ``log_likelihood``, the sum over all words of log P(word | both sides).
-
-        Words are separated by white space, with A-Z in lower case. A null or blank text has none and sums to 0. The
-        score depends on the text alone and nothing is shuffled; a text of any length is scored in bounded batches.
-        """
+    def partial_score(self, text: str | Column) -> Column:
+        """A struct of ``n_tokens``, the hashes of the ``rare`` words, and the score ``logs`` without their counts."""
 
         def compute(texts: list[str]) -> Columns:
             words = Words.of(texts, _ALPHABET)
             ids, places = self.lay_out(words)
             logs = np.concatenate([self.conditionals(ids, batch) for batch in self._batches(places)])
-            return words.counts, np.bincount(words.owners, logs, len(texts))
+            rare = np.flatnonzero(ids[places] >= self.architecture.n_words)
+            # A rare word's share is its own count, which the join adds, over that of its id.
+            logs[rare] -= np.log(self.id_counts[ids[places[rare]]])
+            terms = pa.ListArray.from_arrays(np.searchsorted(rare, words.bounds), words.hashes[rare].view(np.int64))
+            return words.counts, np.bincount(words.owners, logs, len(texts)), terms
 
-        return per_text(text, compute, "n_tokens bigint, log_likelihood double")
+        return per_text(text, compute, "n_tokens bigint, logs double, rare array<bigint>")
 
     def lay_out(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words with edge marks around each text, and the places of the words among them."""
         sizes = self.architecture
         ranks = self.vocabulary.ranks(words.hashes)
         places = np.arange(len(ranks)) + sizes.reach * (words.owners + 1)
-        ids = np.full(len(ranks) + sizes.reach * len(words.bounds), sizes.n_words + 1)
-        ids[places] = np.where(ranks < 0, sizes.n_words, _word_ids(ranks, sizes))
+        ids = np.full(len(ranks) + sizes.reach * len(words.bounds), sizes.n_ids)
+        rare_ids = sizes.n_words + words.hashes.view(np.int64) % sizes.n_rare_ids
+        ids[places] = np.where(ranks < 0, rare_ids, _word_ids(ranks, sizes))
         return ids, places
 
     def conditionals(self, ids: np.ndarray, places: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
-        """log P of the word at each place, which the network does not see. Adds the loss's slope to ``gradient``."""
+        """log P of the id at each place, which the network does not see. Adds the loss's slope to ``gradient``."""
         sizes = self.architecture
         embeddings, hidden_weights, hidden_biases, class_weights, word_weights = sizes.layers(self.state[0])
         order = np.argsort((ids[places] // sizes.class_size).astype(np.int16), kind="stable")
         classes, slots = np.divmod(ids[places[order]], sizes.class_size)
-        members = [slice(*bounds) for bounds in pairwise(np.searchsorted(classes, np.arange(sizes.classes)).tolist())]
-        rows, known = np.arange(len(places)), np.arange(members[-1].stop)
+        bounds = np.searchsorted(classes, np.arange(len(word_weights) + 1)).tolist()
+        rows, members = np.arange(len(places)), [slice(*own) for own in pairwise(bounds)]
 
         context = ids[places[order, None] + np.r_[-sizes.reach : 0, 1 : sizes.reach + 1]]
         inputs = embeddings.take(context, axis=0).reshape(len(places), len(hidden_weights))
         hidden = np.tanh(inputs @ hidden_weights + hidden_biases)
         # The first unit is constant, which makes the first row of the output weights their biases.
         hidden[:, 0] = 1
-        word_logits = np.empty((len(known), sizes.class_size), hidden.dtype)
+        word_logits = np.empty((len(places), sizes.class_size), hidden.dtype)
         for own, weights in zip(members, word_weights):
             np.matmul(hidden[own], weights, out=word_logits[own])
         by_class, by_word = _softmax(hidden @ class_weights), _softmax(word_logits)
-        logs = np.full(len(places), -math.log(max(self.vocabulary.other_terms, 1)))
-        logs[order[known]] = np.log(by_word[known, slots[known]])
+        logs = np.empty(len(places))
+        logs[order] = np.log(by_word[rows, slots])
         logs[order] += np.log(by_class[rows, classes])
         if gradient is None:
             return logs
 
         d_embeddings, d_hidden_weights, d_hidden_biases, d_class_weights, d_word_weights = sizes.layers(gradient)
         by_class[rows, classes] -= 1
-        by_word[known, slots[known]] -= 1
+        by_word[rows, slots] -= 1
         d_class_weights += hidden.T @ by_class
         d_hidden = by_class @ class_weights.T
         for own, weights, d_weights in zip(members, word_weights, d_word_weights):
@@ -153,24 +175,50 @@ class MaskedModel:
         return np.array_split(places, max(1, math.ceil(len(places) / self.architecture.batch)))
 
 
+@dataclass(frozen=True)
+class MaskedModel:
+    """A network, and a stored table of every word of its corpus: the hash ``term`` and the count ``n``."""
+
+    network: Network
+    word_counts: DataFrame
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Replace each ``text`` by ``n_tokens`` and ``log_likelihood``, the sum of every log P(word | both sides).
+
+        Words are separated by white space, with A-Z in lower case. A null or blank text has none and sums to 0. The
+        score depends on the text alone, and a text of any length is scored in bounded batches. Only the hashes of rare
+        words are shuffled to meet their counts; as the frequent words stay out, that join has no hot key.
+        """
+        with scratch_tables(docs.sparkSession) as store:
+            scored = docs.withColumn("_score", self.network.partial_score("text")).drop("text")
+            rows = store(scored.withColumn("_row", F.monotonically_increasing_id()))
+            uses = rows.select("_row", F.explode("_score.rare").alias("term")).join(self.word_counts, "term", "left")
+            by_count = uses.groupBy("_row").agg(F.sum(F.log(F.coalesce("n", F.lit(UNSEEN_COUNT)))).alias("_logs"))
+            total = F.col("_score.logs") + F.coalesce("_logs", F.lit(0.0))
+            figures = {"n_tokens": F.col("_score.n_tokens"), "log_likelihood": total}
+            return stored(rows.join(by_count, "_row", "left").withColumns(figures).drop("_row", "_score", "_logs"))
+
+
 def train_masked_model(docs: DataFrame, architecture: Architecture = Architecture()) -> MaskedModel:
-    """Count the vocabulary over all texts, then train on every word of every text once per epoch.
+    """Count all words of all texts, then train on every word of every text once per epoch.
 
     An epoch is cut into ``syncs`` shares by a hash of the text. Each task improves its own copy of the network on
     its part of a share; the copies are then averaged up a tree, so only a few ever meet in one place. The result
     is reproducible for the same files and cluster size. Without any words the network stays as it starts.
     """
-    vocabulary = count_vocabulary(docs, lambda texts: Words.of(texts, _ALPHABET).hashes, architecture.n_words)
-    model = MaskedModel(architecture, vocabulary, _initial_state(architecture, vocabulary))
+    word_counts = stored(count_terms(docs, lambda texts: Words.of(texts, _ALPHABET).hashes))
+    vocabulary = most_frequent(word_counts, architecture.n_words)
+    id_counts = _id_counts(architecture, vocabulary, word_counts)
+    network = Network(architecture, vocabulary, id_counts, _initial_state(architecture, id_counts))
     share_words = (int(vocabulary.counts.sum()) + vocabulary.other_occurrences) / architecture.syncs
     worthwhile = min(docs.sparkSession.sparkContext.defaultParallelism, share_words / MIN_SHARD_WORDS)
     shards = math.ceil(max(1, worthwhile, share_words / MAX_SHARD_WORDS))
     for share in [*range(architecture.syncs)] * architecture.epochs:
         texts = docs.select("text").where(F.pmod(F.xxhash64("text"), architecture.syncs) == share)
-        total = _add_up(map_texts(texts.coalesce(shards), model.improve, "vector binary"), shards)
+        total = _add_up(map_texts(texts.coalesce(shards), network.improve, "vector binary"), shards)
         if total[-1]:
-            model = replace(model, state=(total[:-1] / total[-1]).astype(np.float32).reshape(2, -1))
-    return model
+            network = replace(network, state=(total[:-1] / total[-1]).astype(np.float32).reshape(2, -1))
+    return MaskedModel(network, word_counts)
 
 
 def _word_ids(ranks: np.ndarray, sizes: Architecture) -> np.ndarray:
@@ -179,7 +227,19 @@ def _word_ids(ranks: np.ndarray, sizes: Architecture) -> np.ndarray:
     return classes * sizes.class_size + slots
 
 
-def _initial_state(sizes: Architecture, vocabulary: Vocabulary) -> np.ndarray:
+def _id_counts(sizes: Architecture, vocabulary: Vocabulary, word_counts: DataFrame) -> np.ndarray:
+    """How often each id occurs, with room for an unseen word."""
+    by_hash = word_counts.groupBy(F.pmod("term", sizes.n_rare_ids)).agg(F.sum("n")).collect()
+    remainders, totals = np.array(by_hash, np.int64).reshape(-1, 2).T
+    counts = np.zeros(sizes.n_ids, np.int64)
+    counts[sizes.n_words + remainders] = totals
+    # The frequent words move from the ids of their hashes to their own.
+    np.subtract.at(counts, sizes.n_words + vocabulary.terms.view(np.int64) % sizes.n_rare_ids, vocabulary.counts)
+    counts[_word_ids(np.arange(len(vocabulary.counts)), sizes)] = vocabulary.counts
+    return counts + UNSEEN_COUNT
+
+
+def _initial_state(sizes: Architecture, id_counts: np.ndarray) -> np.ndarray:
     """Random inner layers under output biases that make the untrained network the corpus's unigram model."""
     state = np.zeros((2, sum(map(math.prod, sizes.shapes))), np.float32)
     state[1] = 1
@@ -187,10 +247,8 @@ def _initial_state(sizes: Architecture, vocabulary: Vocabulary) -> np.ndarray:
     generator = np.random.default_rng(sizes.seed)
     embeddings[:] = generator.normal(0, 0.3, embeddings.shape)
     hidden_weights[:] = generator.normal(0, len(hidden_weights) ** -0.5, hidden_weights.shape)
-    counts = np.full((sizes.classes - 1, sizes.class_size), 1e-6)
-    counts.flat[_word_ids(np.arange(len(vocabulary.counts)), sizes)] = vocabulary.counts
-    class_counts = np.append(counts.sum(axis=1), vocabulary.other_occurrences + 1)
-    class_weights[0] = np.log(class_counts / class_counts.sum())
+    counts = id_counts.reshape(-1, sizes.class_size)
+    class_weights[0] = np.log(counts.sum(axis=1) / counts.sum())
     word_weights[:, 0] = np.log(counts / counts.sum(axis=1, keepdims=True))
     return state
 

@@ -47,7 +47,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pseudo-log-likelihood and pseudo-perplexity under a network trained on the whole corpus."""
     docs = read_corpus(spark, data_dir, "documents")
-    scored = docs.select("doc_id", train_masked_model(docs).score("text").alias("score")).select("doc_id", "score.*")
+    scored = train_masked_model(docs).score(docs.select("doc_id", "text"))
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 

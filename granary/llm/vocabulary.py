@@ -38,7 +38,13 @@ class Vocabulary:
 
 
 def count_vocabulary(docs: DataFrame, terms_of: Callable[[list[str]], np.ndarray], size: int) -> Vocabulary:
-    """Count the term hashes of every text and keep the ``size`` most frequent; ties go to the smaller hash.
+    """Count the term hashes of every text and keep the ``size`` most frequent."""
+    with scratch_tables(docs.sparkSession) as store:
+        return most_frequent(store(count_terms(docs, terms_of)), size)
+
+
+def count_terms(docs: DataFrame, terms_of: Callable[[list[str]], np.ndarray]) -> DataFrame:
+    """Every ``term`` hash of the texts with its count ``n``.
 
     Terms are counted within each task before the shuffle, so the most common word is one row per task.
     """
@@ -48,9 +54,12 @@ def count_vocabulary(docs: DataFrame, terms_of: Callable[[list[str]], np.ndarray
             yield np.unique(np.concatenate(group).view(np.int64), return_counts=True)
 
     partial_counts = map_texts(docs.select("text"), count, "term bigint, n bigint")
-    with scratch_tables(docs.sparkSession) as store:
-        totals = store(partial_counts.groupBy("term").agg(F.sum("n").alias("n")))
-        top = totals.orderBy(F.desc("n"), "term").limit(size).collect()
-        n_terms, n_occurrences = totals.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    return partial_counts.groupBy("term").agg(F.sum("n").alias("n"))
+
+
+def most_frequent(totals: DataFrame, size: int) -> Vocabulary:
+    """The ``size`` most frequent terms of a stored result of ``count_terms``; ties go to the smaller hash."""
+    top = totals.orderBy(F.desc("n"), "term").limit(size).collect()
+    n_terms, n_occurrences = totals.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     terms, counts = np.array(top, np.int64).reshape(-1, 2).T.copy()
     return Vocabulary(terms.view(np.uint64), counts, n_terms - len(top), n_occurrences - int(counts.sum()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -13,7 +14,7 @@ from granary.llm.masked_lm import Architecture, train_masked_model
 from granary.llm.queries import pseudo_likelihoods
 from granary.llm.words import NON_SPACE, Words
 from tests.inputs import read_rows
-from tests.llm.corpora import ODD_ROWS, WORDS, documents
+from tests.llm.corpora import ODD_ROWS, WORDS, documents, prose
 
 SMALL = Architecture(embedding=8, hidden=24, classes=5, class_size=6, epochs=2, syncs=2, batch=128, rate=0.1)
 CYCLE = WORDS[:26]
@@ -24,7 +25,19 @@ def in_order(seed, n_words=60):
 
 
 def conditionals(model, text, gradient=None):
-    return model.conditionals(*model.lay_out(Words.of([text], NON_SPACE.lower())), gradient)
+    return model.network.conditionals(*model.network.lay_out(Words.of([text], NON_SPACE.lower())), gradient)
+
+
+def word_logs(model, text):
+    """log P of each word: that of its id and, for a rare word, of its share of the id."""
+    words, counts = Words.of([text], NON_SPACE.lower()), dict(model.word_counts.collect())
+    ids, places = model.network.lay_out(words)
+    own = np.array([counts.get(term, masked_lm.UNSEEN_COUNT) for term in words.hashes.view(np.int64).tolist()])
+    return conditionals(model, text) + np.log(own / model.network.id_counts[ids[places]])
+
+
+def scores(spark, model, texts):
+    return [row.log_likelihood for row in model.score(documents(spark, enumerate(texts))).orderBy("doc_id").collect()]
 
 
 @pytest.fixture(scope="module")
@@ -37,16 +50,19 @@ def model(spark):
 
 
 def test_the_probabilities_of_all_words_in_a_gap_add_up_to_one(model):
-    assert model.vocabulary.other_terms == 2
-    assert sum(np.exp(conditionals(model, f"ba de {word} gu")[2]) for word in CYCLE) == pytest.approx(1, abs=1e-5)
+    assert model.network.vocabulary.other_terms == 2
+    assert sum(np.exp(word_logs(model, f"ba de {word} gu")[2]) for word in CYCLE) == pytest.approx(1, abs=1e-5)
 
 
 def test_the_gradient_is_the_slope_of_the_loss(model):
-    exact = replace(model, state=model.state.astype(np.float64))
+    def with_state(state):
+        return replace(model, network=replace(model.network, state=state))
+
+    exact = model.network.state.astype(np.float64)
     text = " ".join(random.Random(1).choices(CYCLE, k=50))
-    gradient, direction = np.zeros(exact.state.shape[1]), np.random.default_rng(1).normal(size=exact.state.shape[1])
-    conditionals(exact, text, gradient)
-    behind, ahead = (conditionals(replace(exact, state=exact.state + step * direction), text) for step in (-1e-6, 1e-6))
+    gradient, direction = np.zeros(exact.shape[1]), np.random.default_rng(1).normal(size=exact.shape[1])
+    conditionals(with_state(exact), text, gradient)
+    behind, ahead = (conditionals(with_state(exact + step * direction), text) for step in (-1e-6, 1e-6))
     assert gradient @ direction == pytest.approx((behind - ahead).sum() / 2e-6, rel=1e-4)
 
 
@@ -62,18 +78,39 @@ def test_either_side_helps_to_predict_a_word(model):
 
 def test_a_score_is_the_sum_over_the_whole_text_whatever_rows_surround_it(spark, model):
     rows = [*ODD_ROWS, (1, in_order(3)), (2, "BA")]
-    scored = documents(spark, rows).select("text", model.score("text")).collect()
+    docs = documents(spark, rows).selectExpr("*", "text AS copy")
+    scored = model.score(docs).select("copy", "n_tokens", "log_likelihood").collect()
     assert len(scored) == len(rows)
-    for text, (n_tokens, log_likelihood) in scored:
+    for text, n_tokens, log_likelihood in scored:
         assert n_tokens == len((text or "").encode().split())
-        assert log_likelihood == pytest.approx(conditionals(model, text or "").sum(), rel=1e-4)
+        assert log_likelihood == pytest.approx(word_logs(model, text or "").sum(), rel=1e-4)
+
+
+def test_a_rare_word_is_predicted_as_itself_and_above_gibberish(spark, model):
+    rare = np.flatnonzero(model.network.vocabulary.ranks(Words.of(CYCLE, NON_SPACE).hashes) < 0).tolist()
+    # The last word is gibberish made up for the test.
+    words = [*(CYCLE[n] for n in rare), "xqjhyq"]
+    texts = [f"{in_order(rare[0] - 2, 2)} {word} {in_order(rare[0] + 1, 2)}" for word in words]
+    fitting, misplaced, gibberish = scores(spark, model, texts)
+    assert fitting > misplaced + 1 and misplaced > gibberish + 1
+    around = [np.delete(conditionals(model, text), 2).sum() for text in texts]
+    assert around[0] > max(around[1:])
+
+
+def test_before_training_every_word_is_as_likely_as_its_own_count_says(spark):
+    rows = [(seed, prose(seed)) for seed in range(40)]
+    counts = Counter(word for _, text in rows for word in text.split())
+    assert len(counts) > 3 * SMALL.n_ids
+    untrained = train_masked_model(documents(spark, rows), replace(SMALL, epochs=0))
+    shares = [count / counts.total() for count in counts.values()]
+    assert np.exp(scores(spark, untrained, counts)) == pytest.approx(shares, rel=1e-4)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (None, " ")]])
 def test_a_corpus_without_words_still_gives_a_model(spark, rows):
     docs = documents(spark, rows)
-    scored = docs.select(train_masked_model(docs, replace(SMALL, epochs=1, syncs=1)).score("text")).collect()
-    assert scored == [((0, 0.0),)] * len(rows)
+    scored = train_masked_model(docs, replace(SMALL, epochs=1, syncs=1)).score(docs.select("text")).collect()
+    assert scored == [(0, 0.0)] * len(rows)
 
 
 def test_every_document_of_the_sample_corpus_has_a_perplexity(spark, tiny_dir):
