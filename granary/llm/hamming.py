@@ -1,0 +1,140 @@
+"""Connect all bit signatures that lie within a Hamming radius of each other, by keys that cannot miss a pair.
+
+If two signatures of b blocks differ in at most r bits, then by the pigeonhole principle some block differs in at most
+r // b. A key is a block under a mask that keeps about half of its bits, and the masks are such that any r // b bits
+lie wholly outside one of them. So every pair within the radius shares a key. There are too many keys to shuffle; each
+task makes them for a tile of signatures whose texts are about equally long.
+"""
+
+from __future__ import annotations
+
+import math
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from granary.llm.components import connected_components
+from granary.llm.staging import Store
+
+BLOCK_BITS = 32
+MIN_PART_ITEMS, MAX_PART_ITEMS = 10_000, 200_000
+# With more differing bits a block, there are so many masks that comparing all pairs of a tile is cheaper.
+_MAX_MASKED_BITS = 8
+_MASK_TRIALS = 16
+_PAIRS_PER_STEP = 8192
+_STEPS_PER_REGROUPING = 16
+
+
+def hamming_clusters(items: DataFrame, n_blocks: int, radius: int, length_ratio: float, store: Store) -> DataFrame:
+    """``id`` and ``component`` of the items that near pairs connect.
+
+    ``items`` is a stored table with a unique ``id``, ``n_blocks`` integer ``blocks`` and a ``length``. Two items are
+    near if they differ in at most ``radius`` bits and the shorter has at least ``length_ratio`` of the other's length.
+    """
+    spark = items.sparkSession
+    lengths, counts = np.array(sorted(items.groupBy("length").count().collect()), np.int64).reshape(-1, 2).T
+    size = int(np.clip(math.ceil(counts.sum() / spark.sparkContext.defaultParallelism), MIN_PART_ITEMS, MAX_PART_ITEMS))
+    starts, ends = np.r_[0, np.cumsum(counts)], _partner_ends(lengths, length_ratio)
+    first_faced = starts[np.searchsorted(ends, np.arange(len(ends)), "right")] // size
+    last_faced = (starts[ends] - 1) // size
+    plan = pa.table({"length": lengths, "n": counts, "start": starts[:-1], "low": first_faced, "high": last_faced})
+    part = F.floor((F.col("start") + F.pmod(F.xxhash64("id"), F.col("n"))) / size)
+    masks = covering_masks(radius // n_blocks)
+    links = (
+        items.select("id", "blocks", "length")
+        .join(F.broadcast(spark.createDataFrame(plan)), "length")
+        .select("id", "blocks", "length", part.alias("part"), F.explode(F.sequence("low", "high")).alias("facing"))
+        .withColumns({"low_part": F.least("part", "facing"), "high_part": F.greatest("part", "facing")})
+        .drop("facing")
+        .repartition(1 + int(counts @ (last_faced - first_faced + 1)) // size, "low_part", "high_part")
+        .groupBy("low_part", "high_part")
+        .applyInArrow(lambda tile: _link_tile(tile, masks, radius, length_ratio), "id bigint, other bigint")
+    )
+    return connected_components(store(links), store)
+
+
+def covering_masks(differing: int) -> np.ndarray:
+    """Masks of a block, of which at least one hides all of any ``differing`` bits.
+
+    Each bit has a binary vector of ``differing + 1`` entries, and each such vector but zero gives the mask of the bits
+    that are not orthogonal to it. Fewer vectors than entries are always orthogonal to some other. That holds for any
+    vectors, so they are chosen to make it least likely that unrelated blocks agree under a mask.
+    """
+    if differing > _MAX_MASKED_BITS:
+        return np.zeros(1, np.uint32)
+    vectors = np.arange(1, 2 ** (differing + 1))
+    kept = np.bitwise_count(vectors[:, None] & vectors).astype(np.int64) & 1
+    chances = 0.5**kept
+    trials = np.random.default_rng(0).integers(len(vectors), size=(_MASK_TRIALS, BLOCK_BITS))
+    for chosen in trials:
+        for bit in [*range(BLOCK_BITS)] * 3:
+            chosen[bit] = (chances @ chances[np.delete(chosen, bit)].prod(axis=0)).argmin()
+    best = min(trials, key=lambda chosen: chances[chosen].prod(axis=0).sum())
+    return (2 ** np.arange(BLOCK_BITS) @ kept[best]).astype(np.uint32)
+
+
+def near_roots(blocks: np.ndarray, ends: np.ndarray, masks: np.ndarray, radius: int) -> np.ndarray:
+    """For each row of blocks, the first row that near pairs connect it with. Row i faces those up to ``ends[i]``.
+
+    Under each key, every row walks over the later rows of its bucket. It leaps over a run of rows that it is already
+    connected with, so a family of near copies costs work in proportion to its size.
+    """
+    roots, rows = np.arange(len(blocks)), np.arange(len(blocks))
+    for block in blocks.T[: None if masks.any() else 1].copy():
+        for mask in masks:
+            entries = np.sort((block & mask).astype(np.int64) << BLOCK_BITS | rows)
+            order = entries & (2**BLOCK_BITS - 1)
+            limits, entries = entries - order + ends.take(order), np.append(entries, np.iinfo(np.int64).max)
+            left = np.flatnonzero(entries[1:] < limits)
+            right, ordered = left + 1, blocks.take(order, axis=0)
+            for step in count():
+                if not len(left):
+                    break
+                near = _near_pairs(ordered, left, right, radius)
+                roots = _merged(roots, order[left[near]], order[right[near]])
+                if step % _STEPS_PER_REGROUPING == 0:
+                    run_ends = np.flatnonzero(np.diff(roots.take(order), append=-1) != 0)
+                right[near] = run_ends[np.searchsorted(run_ends, right[near])]
+                right += 1
+                walking = np.flatnonzero(entries.take(right) < limits.take(left))
+                left, right = left.take(walking), right.take(walking)
+    return roots
+
+
+def _link_tile(tile: pa.Table, masks: np.ndarray, radius: int, length_ratio: float) -> pa.Table:
+    tile = tile.sort_by([("length", "ascending"), ("part", "ascending")])
+    ids, lengths, parts, low_parts = (tile[name].to_numpy() for name in ("id", "length", "part", "low_part"))
+    blocks = tile["blocks"].combine_chunks().flatten().to_numpy().view(np.uint32).reshape(len(ids), -1)
+    # The pairs within the higher part belong to a tile of their own.
+    roots = near_roots(blocks, np.where(parts == low_parts, _partner_ends(lengths, length_ratio), 0), masks, radius)
+    linked = ids != ids[roots]
+    return pa.table({"id": ids[linked], "other": ids[roots[linked]]})
+
+
+def _partner_ends(lengths: np.ndarray, ratio: float) -> np.ndarray:
+    """For each of some rising lengths, the place of the first that is too long for it."""
+    return np.searchsorted(lengths * ratio, lengths + 1e-6, "right")
+
+
+def _near_pairs(blocks: np.ndarray, left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
+    """The places of the pairs of rows within the radius, found in steps that fit the processor's cache."""
+    words = blocks if blocks.shape[1] % 2 else blocks.view(np.uint64)
+    distances = np.zeros(len(left), np.uint16)
+    for start in range(0, len(left), _PAIRS_PER_STEP):
+        own = slice(start, start + _PAIRS_PER_STEP)
+        for bits in np.bitwise_count(words.take(left[own], axis=0) ^ words.take(right[own], axis=0)).T:
+            distances[own] += bits
+    return np.flatnonzero(distances <= radius)
+
+
+def _merged(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The roots once the groups of each pair are one."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((followed := roots[roots]) != roots).any():
+            roots = followed
+    return roots

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched
@@ -14,11 +15,11 @@ from granary.llm.batches import Columns, Slices, map_texts
 from granary.llm.blocking import Tile, linked_groups, neighbourhoods
 from granary.llm.corpus import document_key
 from granary.llm.expressions import let
+from granary.llm.hamming import BLOCK_BITS, hamming_clusters
 from granary.llm.staging import Store, scratch_tables, stored
 from granary.llm.words import ALPHANUMERIC, Words, odd_multipliers, term_counts
 from granary.operators.joins import broadcast_if_few
 
-BLOCK_BITS = 32
 _NORMAL_FORM = ALPHANUMERIC.translate(bytes.maketrans(b"123456789", b"000000000"))
 _HAS_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _LINES_PER_STEP = 2048
@@ -26,25 +27,31 @@ _LINES_PER_STEP = 2048
 _VOTE_KEPT_BITS, _VOTE_SET_BITS = np.uint32(0x9FFFFFFF), np.uint32(0x40000000)
 
 
-def dedup_lines(docs: DataFrame, *, similarity: float = 0.85, blocks: int = 8, max_distance: int = 32) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, *, similarity: float = 0.85, blocks: int = 8, max_distance: int | None = None
+) -> DataFrame:
     """Keep only the first occurrence, by ``doc_id`` and line number, of each group of similar lines.
 
     Lines end at line feeds. They are compared in normal form: without case or ASCII punctuation, with every digit as
     0. Equal lines are merged before anything is joined, so a line on every page costs one row per task. Each distinct
-    line has a SimHash of ``blocks`` blocks of 32 bits. Two lines are linked if they share a block, differ in at most
-    ``max_distance`` bits and have an edit similarity of ``similarity`` or more; a group is what links connect. By the
-    pigeonhole principle, lines that differ in fewer than ``blocks`` bits always share a block.
+    line has a SimHash of ``blocks`` blocks of 32 bits. Two lines are linked exactly if they differ in at most
+    ``max_distance`` bits and have an edit similarity of ``similarity`` or more; a group is what links connect. By
+    default that distance is the ``hamming_radius`` of the similarity, and the pigeonhole keys always cover all of it.
 
     Returns every input row with its columns, the new ``text``, ``n_lines`` and ``n_removed``; columns of those names
     are replaced. Lines without a word always stay. A null text stays null and has no lines. Repeated rows are one
     document and get equal results, and rows without an id come last. An empty table gives no rows.
     """
+    radius = hamming_radius(similarity, blocks) if max_distance is None else max_distance
     keyed = docs.select(document_key().alias("document"), "text")
     with scratch_tables(docs.sparkSession) as store:
         distinct = store(_distinct_lines(keyed, blocks))
-        slotted = F.transform("blocks", lambda block, slot: F.shiftleft(slot.cast("bigint"), BLOCK_BITS) + block)
-        seats = neighbourhoods(distinct.withColumn("keys", slotted).drop("blocks"), store)
-        verify = partial(_verify, similarity=similarity, max_distance=max_distance)
+        clusters = hamming_clusters(distinct, blocks, radius, similarity, store)
+        clustered = distinct.join(broadcast_if_few(clusters, clusters.count()), "id")
+        seats = neighbourhoods(store(clustered.withColumn("keys", F.array("component")).drop("component")), store)
+        # The cluster alone seats a line. Its blocks follow that key into the tiles, where they give the distances.
+        seats = seats.withColumn("keys", F.concat("keys", F.col("blocks").cast("array<bigint>"))).drop("blocks")
+        verify = partial(_verify, similarity=similarity, max_distance=radius)
         groups = linked_groups(seats, partial(_seated_texts, keyed, store=store), verify, store)
         groups = broadcast_if_few(groups, groups.count())
         unlinked = distinct.join(groups, "id", "left_anti").select("first")
@@ -71,12 +78,18 @@ def normal_form(line: str) -> str:
     return b" ".join(line.casefold().encode().translate(_NORMAL_FORM).split()).decode()
 
 
+def hamming_radius(similarity: float, blocks: int) -> int:
+    """The bits that flip when ``1 - similarity`` of a line's words change: their mean and three standard deviations."""
+    mean = blocks * BLOCK_BITS * (1 - similarity)
+    return int(mean + 3 * math.sqrt(mean * similarity))
+
+
 def simhash(words: Words, blocks: int) -> np.ndarray:
     """The SimHash of each line that has words, as a row of 32-bit blocks.
 
     Every distinct word casts a pseudo-random signed vote on every bit, and the bit is the sign of the sum. The sizes of
     the votes are heavy-tailed. One changed word in n then flips about 1 / n of the bits, where equal votes would flip
-    a share that falls only with the square root of n, and far more near copies keep a whole block.
+    a share that falls only with the square root of n, and near copies stay within a far smaller radius.
     """
     lines, terms, _ = term_counts(words.owners, words.hashes)
     firsts = np.flatnonzero(np.diff(lines, prepend=-1))
@@ -147,7 +160,7 @@ def _next_agreement(ours: list[str], theirs: list[str], here: int, there: int) -
 
 
 def _distinct_lines(keyed: DataFrame, blocks: int) -> DataFrame:
-    """One row per line in normal form, with its SimHash and its ``first`` occurrence."""
+    """One row per line in normal form, with its SimHash, its ``length`` in that form and its ``first`` occurrence."""
 
     def fingerprint(slices: Slices) -> Iterator[Columns]:
         for rows, texts in slices:
@@ -160,7 +173,7 @@ def _distinct_lines(keyed: DataFrame, blocks: int) -> DataFrame:
                 yield (
                     rows["document"].take(np.array(owners)[worded]),
                     np.array(numbers, np.int32)[worded],
-                    np.array([len(line) for line in lines], np.int32)[worded],
+                    _normal_lengths(words),
                     words.digests().view(np.int64)[worded],
                     list(simhash(words, blocks)),
                 )
@@ -179,6 +192,14 @@ def _distinct_lines(keyed: DataFrame, blocks: int) -> DataFrame:
     )
 
 
+def _normal_lengths(words: Words) -> np.ndarray:
+    """The characters of each line that has words, with single spaces between those."""
+    data, worded = np.frombuffer(words.data, np.uint8), words.counts > 0
+    begins_character = (data != 32) & (data & 0xC0 != 0x80)
+    letters = np.add.reduceat(begins_character, words.starts[words.bounds[:-1][worded]], dtype=np.int32)
+    return (letters + words.counts[worded] - 1).astype(np.int32)
+
+
 def _seated_texts(keyed: DataFrame, seats: DataFrame, store: Store) -> DataFrame:
     """Read the candidates' lines from their documents again, which spares carrying all lines through the shuffles."""
     places = F.collect_set(F.struct("id", "first.line")).alias("places")
@@ -194,7 +215,8 @@ def _seated_texts(keyed: DataFrame, seats: DataFrame, store: Store) -> DataFrame
 
 def _verify(tile: Tile, similarity: float, max_distance: int) -> Sequence[tuple[int, int]]:
     """Links that connect the tile's groups. The closest pairs go first; one that is already connected needs no test."""
-    distances = np.bitwise_count((tile.keys[tile.left] ^ tile.keys[tile.right]).astype(np.uint32)).sum(axis=1)
+    blocks = tile.keys[:, 1:].astype(np.uint32)
+    distances = np.bitwise_count(blocks[tile.left] ^ blocks[tile.right]).sum(axis=1)
     order = distances.argsort()[: np.count_nonzero(distances <= max_distance)]
     lines, roots = [normal_form(text) for text in tile.texts], list(range(len(tile.ids)))
     for left, right in zip(tile.left[order].tolist(), tile.right[order].tolist()):

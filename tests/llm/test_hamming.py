@@ -1,0 +1,54 @@
+"""Clusters of bit signatures against a comparison of all pairs."""
+
+from __future__ import annotations
+
+from itertools import combinations
+
+import numpy as np
+import pytest
+
+from granary.llm import hamming
+from granary.llm.hamming import covering_masks, hamming_clusters, near_roots
+from granary.llm.staging import scratch_tables
+from tests.llm.corpora import groups_by_hand
+
+
+def packed(bits):
+    return np.packbits(bits, axis=1).view(np.uint32)
+
+
+@pytest.mark.parametrize("differing", range(7))
+def test_every_choice_of_bits_is_hidden_by_some_mask(differing):
+    patterns = np.fromiter(map(sum, combinations([1 << bit for bit in range(32)], differing)), np.uint32)
+    for mask in covering_masks(differing):
+        patterns = patterns[patterns & mask != 0]
+    assert not len(patterns)
+
+
+@pytest.mark.parametrize("radius", [7, 32, 55, 80])
+def test_bits_spread_over_all_blocks_are_found_up_to_the_radius_and_no_further(radius):
+    generator = np.random.default_rng(radius)
+    bits = generator.random((100, 256)) < 0.5
+    turns = (8 * generator.random((100, 8, 32)).argsort() + np.arange(8)[:, None]).reshape(100, 256)
+    blocks = packed(np.r_[bits, bits ^ (turns < radius + (np.arange(100) >= 50)[:, None])])
+    roots = near_roots(blocks, np.full(200, 200), covering_masks(radius // 8), radius)
+    assert roots.tolist() == [*range(100), *range(50), *range(150, 200)]
+
+
+def test_clusters_across_tiles_agree_with_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(hamming, "MIN_PART_ITEMS", 70)
+    generator = np.random.default_rng(1)
+    centres = generator.random((40, 256)) < 0.5
+    blocks = packed(centres[generator.integers(40, size=300)] ^ (generator.random((300, 256)) < 0.12))
+    lengths = generator.integers(20, 32, 300).tolist()
+    near = [
+        (i, j)
+        for i, j in combinations(range(300), 2)
+        if 100 * abs(lengths[i] - lengths[j]) <= 15 * max(lengths[i], lengths[j])
+        and np.bitwise_count(blocks[i] ^ blocks[j]).sum() <= 55
+    ]
+    rows = list(zip(range(300), blocks.view(np.int32).tolist(), lengths))
+    with scratch_tables(spark) as store:
+        items = store(spark.createDataFrame(rows, "id bigint, blocks array<int>, length int"))
+        found = hamming_clusters(items, 8, 55, 0.85, store).collect()
+    assert groups_by_hand(300, found) == groups_by_hand(300, near)

@@ -30,7 +30,7 @@ def distance_by_table(first, second):
 
 
 def are_candidates(first, second):
-    return (first == second).any() and np.bitwise_count((first ^ second).view(np.uint32)).sum() <= 32
+    return np.bitwise_count((first ^ second).view(np.uint32)).sum() <= line_dedup.hamming_radius(0.85, 8)
 
 
 def dedup_by_hand(rows):
@@ -41,11 +41,10 @@ def dedup_by_hand(rows):
             places.setdefault(normal_form(line), (row, number))
     places.pop("", None)
     lines = list(places)
-    hashes = simhash(Words.of(lines, ALPHANUMERIC), 8)
     links = [
         (i, j)
         for i, j in combinations(range(len(lines)), 2)
-        if are_candidates(hashes[i], hashes[j])
+        if 100 * abs(len(lines[i]) - len(lines[j])) <= 15 * max(len(lines[i]), len(lines[j]))
         and 100 * edit_distance(lines[i], lines[j]) <= 15 * max(len(lines[i]), len(lines[j]))
     ]
     kept = defaultdict(set)
@@ -97,6 +96,15 @@ def test_boilerplate_a_crowded_family_and_odd_rows_agree_with_all_pairs(spark, m
     assert result.columns == ["doc_id", "text", "n_lines", "source", "n_chars", *CLASHING, "n_removed"]
 
 
+def test_repeats_with_a_tenth_of_their_words_changed_go_as_by_edit_distance_alone(spark):
+    lines = [prose(seed, 30 * (1 + seed % 3)) for seed in range(45)]
+    # The changed words are made up for the test.
+    rows = list(enumerate([*lines, *(reworded(line, n, len(line.split()) // 10) for n, line in enumerate(lines))]))
+    expected = list(dedup_by_hand(rows))
+    assert [row[3] for row in expected] == [0] * 45 + [1] * 45
+    assert_same_rows(dedup_lines(documents(spark, rows).select("doc_id", "text")).collect(), expected)
+
+
 def test_only_documents_that_lose_their_last_word_are_dropped(spark):
     docs = documents(spark, [(3, "home\n--"), (1, "Home\nfirst"), (2, "second\nhome"), (4, "--"), (5, None)])
     kept = drop_repeated_lines(docs)
