@@ -13,7 +13,7 @@ _FOLDS, _HELD_OUT_FOLD = 4, 2
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels`` or ``benchmark`` from a data folder, with whatever further columns it has."""
+    """Read a table such as ``documents`` or ``labels`` from a data folder, with whatever further columns it has."""
     return spark.read.parquet(table_path(folder, name))
 
 

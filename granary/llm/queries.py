@@ -1,11 +1,14 @@
-"""Each operator applied to the whole ``documents`` table of a data folder, with its result as a compact report."""
+"""Each operator applied to its whole table in a data folder, with its result as a compact report."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.functions import named
 from granary.llm import bpe
+from granary.llm.centroids import cluster_vectors
+from granary.llm.chat import TEMPLATE, format_chats
 from granary.llm.corpus import held_out, read_corpus, training_labels
 from granary.llm.decontamination import find_contamination
 from granary.llm.line_dedup import dedup_lines
@@ -15,6 +18,7 @@ from granary.llm.pii import find_personal_data
 from granary.llm.pii_kinds import KINDS
 from granary.llm.quality_neighbours import GOOD_FROM, NeighbourClassifier
 from granary.llm.quality_rules import RatioModel, apply_rules
+from granary.llm.resampling import HashedNgrams, ImportanceModel, resample
 from granary.llm.secret_scan import SecretFilter, corpus_dictionary, scan_secrets
 from granary.llm.toxicity import TOXIC_FROM, learn_lexicon, toxicity_score
 from granary.operators.joins import broadcast_if_few
@@ -109,6 +113,47 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among eight and its squared distance, with the inertias and a digest of its centroid."""
+    found = cluster_vectors(read_corpus(spark, data_dir, "embeddings"), dimensions=64, k=8, rounds=10, seed=3)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    clusters = F.broadcast(found.clusters.select("cluster", "cluster_inertia", "inertia", digest))
+    return found.members.join(clusters, "cluster").select(*found.members.columns, *clusters.columns[1:])
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans of the assistant's words as its loss mask."""
+    return format_chats(read_corpus(spark, data_dir, "conversations"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read their turns and masked texts back from the output, and count and digest those.
+
+    A digest needs its whole input, so this report, unlike the formatting, joins the segments of a long conversation.
+    """
+    listed = F.transform(TEMPLATE.read_turns("text"), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    parts = named(turns=listed, masked=TEMPLATE.read_masked("text", "loss_spans"), chars=F.length("text"))
+    segments = format_chats(turns).select("conv_id", "segment", "is_whole", F.inline(F.array(F.struct(*parts))))
+    in_order = F.sort_array(F.collect_list(F.struct("segment", "turns", "masked")))
+    joined = named(turns=F.flatten(in_order.turns), masked=F.flatten(in_order.masked), chars=F.sum("chars"))
+    long = segments.where("NOT is_whole").groupBy("conv_id").agg(*joined)
+    figures = named(
+        n_turns=F.size("turns").cast("bigint"),
+        turns_sha256=F.sha2(F.array_join("turns", ""), 256),
+        loss_chars=F.length(F.array_join("masked", "")).cast("bigint"),
+        loss_sha256=F.sha2(F.array_join("masked", ""), 256),
+        formatted_chars=F.col("chars"),
+    )
+    return long.unionByName(segments.where("is_whole").select(*long.columns)).select("conv_id", *figures)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight and score for resembling the benchmark's words, and its rank in the drawn tenth."""
+    docs = read_corpus(spark, data_dir, "documents")
+    model = ImportanceModel.fit(docs, read_corpus(spark, data_dir, "benchmark"), HashedNgrams(max_words=1))
+    return resample(docs, model, percent=10, seed=2024).select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields))), ",")
 
