@@ -26,7 +26,7 @@ def unpack_current(downloads: DataFrame, manifest: DataFrame, members: Mapping[s
     """The records of the downloads that the manifest marks as current, in partitions of similar size.
 
     A large and even landing zone is unpacked where it is read, without any shuffle. A small one is first dealt to all
-    cores, and if one archive is more than a core's share of the work, its records are shared out as well.
+    cores, and if one archive is more than a core's share of the work, its parsing is shared out as well.
     """
     current, cores = manifest.where("is_current"), downloads.sparkSession.sparkContext.defaultParallelism
     n, size, largest = current.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()

@@ -1,36 +1,40 @@
 """Zip archives: testing them, and reading their CSV members as rows.
 
-An archive is a row's binary ``content``, or a file of any size at its ``location``, which tasks open with Arrow's file
-systems. Spark has no zip reader, so this is the one part of loading that runs in Python tasks. A compressed member
-cannot be split, so one task inflates it: once to test it and once to parse it, in blocks, never holding it unpacked.
+An archive is a row's binary ``content`` or, if it is too large for that, a file at its ``location``, which tasks open
+with Arrow's file systems. Spark has no zip reader, so this is the one part of loading that runs in Python tasks. A
+compressed member can only be inflated from its start, so one task does that, without ever holding it unpacked. It cuts
+the text into chunks of whole records, and those can be parsed by any number of tasks.
 """
 
 from __future__ import annotations
 
 import codecs
-import csv
 import hashlib
 import io
-import itertools
 import lzma
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from dataclasses import asdict, dataclass
 from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyarrow import csv as arrow_csv
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from granary.sources.chunks import CHUNK_BYTES, Chunk, cut_into_chunks
 
-BLOCK_CHARACTERS = 1 << 20
 # The column for what a record holds beyond the last field of its header. It is null in a well-formed record.
 SURPLUS = "surplus"
-_FALLBACK_BATCH_ROWS = 4096
+_CHUNKS_SCHEMA = (
+    "archive_id bigint, domain string, member string, "
+    "chunk struct<first_row_no: bigint, header: array<string>, encoding: string, text: binary>"
+)
 # What the zip module raises for cut-off, garbled, encrypted or unsupported archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
@@ -42,6 +46,19 @@ class Member:
     suffix: str
     fields: Mapping[str, str]
 
+    def chunks(self, archive: zipfile.ZipFile, latin1_members: Collection[int] = ()) -> Iterator[Chunk]:
+        """The records of an open archive's first member of this kind."""
+        at = next((at for at, name in enumerate(archive.namelist()) if name.endswith(self.suffix)), None)
+        if at is not None:
+            with archive.open(archive.infolist()[at]) as stream:
+                yield from cut_into_chunks(stream, "latin-1" if at in latin1_members else "utf-8")
+
+    def columns(self, chunk: Chunk) -> dict[str, pa.Array]:
+        """A chunk's ``row_no``, its ``SURPLUS`` and those of the fields that its header has."""
+        header, (*parsed, surplus) = [name.strip() for name in chunk.header], chunk.parse()
+        known = {column: parsed[header.index(name)] for name, column in self.fields.items() if name in header}
+        return {"row_no": pa.array(chunk.first_row_no + np.arange(len(surplus))), SURPLUS: surplus, **known}
+
 
 def inspection(archives: DataFrame) -> Column:
     """A struct of each archive's ``size_bytes``, ``sha256``, ``members`` and ``latin1_members``; nulls without one.
@@ -92,7 +109,7 @@ def _inspect(content: bytes | None, location: str | None) -> tuple:
 def _test_as_utf8(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bool:
     """Read a member to its end, where a wrong checksum raises, and say whether all of it is UTF-8."""
     with archive.open(entry) as stream:
-        blocks = iter(lambda: stream.read(BLOCK_CHARACTERS), b"")
+        blocks = iter(lambda: stream.read(CHUNK_BYTES), b"")
         try:
             for _ in codecs.iterdecode(blocks, "utf-8"):
                 pass
@@ -110,124 +127,37 @@ def read_members(archives: DataFrame, members: Mapping[str, Member], spread_over
     order), ``domain``, the kind as ``member``, the columns of all kinds and ``SURPLUS``. Empty fields and columns that
     the member lacks are null.
 
-    ``spread_over`` deals the parsed blocks, still compressed and columnar, to that many tasks before they become rows.
-    Then all but a small part of the work on one huge archive is shared.
+    ``spread_over`` deals the chunks to that many tasks before they are parsed, so that one huge member is everyone's
+    work. Without it they are parsed where they are cut, and nothing is shuffled.
     """
     columns = [*dict.fromkeys(column for member in members.values() for column in member.fields.values()), SURPLUS]
-    names = ["archive_id", "row_no", "domain", "member", *columns]
+    names, of_chunks = ["archive_id", "row_no", "domain", "member", *columns], StructType.fromDDL(_CHUNKS_SCHEMA)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive_id, domain, latin1, content, location in (row for batch in batches for row in zip(*batch.columns)):
-            with _open(content.as_py(), location.as_py()) as file, zipfile.ZipFile(file) as archive:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for row in _one_by_one(batches):
+            with _open(row["content"], row["location"]) as file, zipfile.ZipFile(file) as archive:
                 for kind, member in members.items():
-                    for row_numbers, fields in member_blocks(archive, member, latin1.as_py()):
-                        n = len(row_numbers)
-                        origin = [pa.repeat(archive_id, n), row_numbers, pa.repeat(domain, n), pa.repeat(kind, n)]
-                        absent = pa.nulls(n, pa.string())
-                        yield pa.record_batch([*origin, *(fields.get(column, absent) for column in columns)], names)
+                    origin = {"archive_id": row["archive_id"], "domain": row["domain"], "member": kind}
+                    for chunk in member.chunks(archive, row["latin1_members"]):
+                        yield {**origin, "chunk": asdict(chunk)}
+
+    def parse(chunks: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+        for origin in chunks:
+            fields = members[origin["member"]].columns(Chunk(**origin.pop("chunk")))
+            absent = pa.nulls(len(fields["row_no"]), pa.string())
+            fields |= {name: pa.repeat(value, len(absent)) for name, value in origin.items()}
+            yield pa.record_batch([fields.get(name, absent) for name in names], names)
+
+    def cut_into_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist([chunk], to_arrow_schema(of_chunks)) for chunk in cut(batches))
 
     schema = ", ".join(f"{name} {'bigint' if name in ('archive_id', 'row_no') else 'string'}" for name in names)
     contents = archives.select("archive_id", "domain", "latin1_members", *_source(archives))
     if spread_over is None:
-        return contents.mapInArrow(unpack, schema)
-    parcels = contents.mapInArrow(lambda batches: _to_parcels(unpack(batches)), "parcel binary")
-    return parcels.repartition(spread_over, "parcel").mapInArrow(_from_parcels, schema)
-
-
-def _to_parcels(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks:
-        parcel = io.BytesIO()
-        with pa.ipc.new_stream(parcel, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-            writer.write_batch(block)
-        yield pa.record_batch({"parcel": [parcel.getvalue()]})
-
-
-def _from_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for parcel in batch["parcel"]:
-            yield from pa.ipc.open_stream(parcel.as_py())
-
-
-def member_blocks(
-    archive: zipfile.ZipFile, member: Member, latin1_members: Collection[int] = ()
-) -> Iterator[tuple[pa.Array, dict[str, pa.Array]]]:
-    """The records of an open archive's first matching member, as blocks of row numbers and named columns."""
-    at = next((at for at, name in enumerate(archive.namelist()) if name.endswith(member.suffix)), None)
-    if at is None:
-        return
-    source = _CsvMember(archive, archive.infolist()[at], "latin-1" if at in latin1_members else "utf-8-sig")
-    header = [name.strip() for name in source.header()]
-    positions = {column: header.index(name) for name, column in member.fields.items() if name in header}
-    positions[SURPLUS] = len(header)
-    seen = 0
-    for block in source.blocks(len(header)):
-        # The header is record 0.
-        start = 0 if seen else 1
-        row_numbers = pa.array(np.arange(seen + start, seen + len(block[0]), dtype=np.int64))
-        yield row_numbers, {column: block[position][start:] for column, position in positions.items()}
-        seen += len(block[0])
-
-
-class _CsvMember:
-    """One CSV member of a known encoding."""
-
-    def __init__(self, archive: zipfile.ZipFile, entry: zipfile.ZipInfo, encoding: str) -> None:
-        self._archive, self._entry, self._encoding = archive, entry, encoding
-        csv.field_size_limit(max(csv.field_size_limit(), entry.file_size))
-
-    def _open(self) -> io.TextIOWrapper:
-        return io.TextIOWrapper(self._archive.open(self._entry), self._encoding, newline="")
-
-    def header(self) -> list[str]:
-        with self._open() as text:
-            return next(filter(None, csv.reader(text)), [])
-
-    def blocks(self, width: int) -> Iterator[list[pa.Array]]:
-        """All records as blocks of ``width`` columns, and one more for any surplus fields.
-
-        Arrow's parser is several times faster than Python's but rejects a record with too few or too many fields.
-        From such a record on, Python's takes over, so no record and no field is lost.
-        """
-        done = 0
-        try:
-            for block in self._regular_blocks(width):
-                done += len(block[0])
-                yield block
-        except pa.ArrowInvalid:
-            yield from self._ragged_blocks(width, skip=done)
-
-    def _regular_blocks(self, width: int) -> Iterator[list[pa.Array]]:
-        types = {str(position): pa.string() for position in range(width)}
-        with self._open() as text:
-            reader = arrow_csv.open_csv(
-                _Utf8Blocks(text),
-                arrow_csv.ReadOptions(column_names=list(types), block_size=8 * BLOCK_CHARACTERS, use_threads=False),
-                arrow_csv.ParseOptions(newlines_in_values=True),
-                arrow_csv.ConvertOptions(column_types=types, null_values=[""], strings_can_be_null=True),
-            )
-            yield from ([*batch.columns, pa.nulls(len(batch), pa.string())] for batch in reader)
-
-    def _ragged_blocks(self, width: int, skip: int) -> Iterator[list[pa.Array]]:
-        with self._open() as text:
-            records = itertools.islice(filter(None, csv.reader(text)), skip, None)
-            for batch in itertools.batched(records, _FALLBACK_BATCH_ROWS):
-                fitted = ((record + [""] * width)[:width] for record in batch)
-                columns = [[field or None for field in column] for column in zip(*fitted)]
-                columns.append([",".join(record[width:]) if len(record) > width else None for record in batch])
-                yield [pa.array(column, pa.string()) for column in columns]
-
-
-class _Utf8Blocks(io.RawIOBase):
-    """Text as UTF-8 blocks that never end between a CR and its LF, where Arrow would drop the LF even inside quotes."""
-
-    def __init__(self, text: io.TextIOWrapper) -> None:
-        self._text = text
-
-    def readable(self) -> bool:
-        return True
-
-    def read(self, size: int = -1) -> bytes:
-        block = self._text.read(BLOCK_CHARACTERS)
-        while block.endswith("\r") and (following := self._text.read(1)):
-            block += following
-        return block.encode()
+        return contents.mapInArrow(lambda batches: parse(cut(batches)), schema)
+    dealt = contents.mapInArrow(cut_into_rows, of_chunks).repartition(spread_over, "archive_id", "chunk.first_row_no")
+    return dealt.mapInArrow(lambda batches: parse(_one_by_one(batches)), schema)
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())

@@ -1,9 +1,11 @@
-"""Folder listings and marker files on whichever file system Spark itself uses for a path."""
+"""Folder listings and small files on whichever file system Spark itself uses for a path."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,6 +18,18 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in the form that means the same from any working folder and in any application."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def modified_at_ms(spark: SparkSession, url: str) -> int:
+    """When the file at a percent-encoded address was last changed, in milliseconds since 1970."""
+    system, location = resolve(spark, unquote(url))
+    return system.getFileStatus(location).getModificationTime()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = resolve(spark, path)
@@ -61,3 +75,23 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file that must not exist yet."""
     system, location = resolve(spark, path)
     system.create(location, False).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that must not exist yet."""
+    system, location = resolve(spark, path)
+    with closing(system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read what ``write_text`` wrote."""
+    system, location = resolve(spark, path)
+    with closing(system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself, in this run."""
+    system, location = resolve(spark, folder)
+    system.delete(location, True)

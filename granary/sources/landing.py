@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.operators.sets import literal_rows
-from granary.sources.archives import resolve_location
+from granary.operators.joins import broadcast_if_few
+from granary.operators.sets import literal_rows, union_all
+from granary.sources import filesystem
 from granary.sources.tables import read_table
 
-_FILES_PER_TASK = 8
+# Spark reads a file into one cell, which a task holds a few times over. A larger file is streamed instead.
+MAX_CELL_BYTES = 128 << 20
 
 # The columns of the geography lookup, by their headers in the United Nations' M49 table.
 M49_HEADERS = {
@@ -30,37 +31,49 @@ def read_downloads(spark: SparkSession, data_dir: str, landing_dir: str | None =
     """The ``landed_archives`` table or, if ``landing_dir`` is given, the zip files below it in the same shape.
 
     A file's name starts with its domain, as in ``qcl_00003.zip``. Archives are numbered in order of their paths, and a
-    file's modification time stands for its download time. Files are only listed here, empty ones included, and have a
-    ``location`` in place of their content.
+    file's modification time stands for its download time. Spark reads the files, so they can lie on any file system
+    that it knows, under its credentials. Only one above ``MAX_CELL_BYTES`` has a ``location`` in place of its content.
     """
     if landing_dir is None:
         return read_table(spark, data_dir, "landed_archives")
     files = spark.read.load(landing_dir, format="binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-    listed = list(enumerate(sorted(files.inputFiles()), start=1))
-
-    @F.pandas_udf("timestamp_ntz")
-    def modified_at(locations: pd.Series) -> pd.Series:
-        times = [system.get_file_info(path).mtime_ns // 1000 for system, path in map(resolve_location, locations)]
-        return pd.Series(times, dtype="datetime64[us]")
+    urls = sorted(files.inputFiles())
+    listed = literal_rows(spark, enumerate(urls, start=1), "archive_id bigint, source_url string")
+    listed = listed.withColumn("file", _file_key("source_url"))
+    found = files.withColumn("file", _file_key("_metadata.file_path")).join(broadcast_if_few(listed, len(urls)), "file")
+    origin = "archive_id", "source_url", "unix_millis(modificationTime) AS ms"
+    fits = F.col("length") <= MAX_CELL_BYTES
 
+    # Spark gives no row for an empty file, although that is a download to be reported and fetched again.
+    unread = listed.join(found, "archive_id", "left_anti").drop("file").collect()
+    empty = ((*file, filesystem.modified_at_ms(spark, file.source_url), b"", None) for file in unread)
+    downloads = [
+        found.where(fits).selectExpr(*origin, "content", "string(NULL) AS location"),
+        found.where(~fits).selectExpr(*origin, "binary(NULL) AS content", "source_url AS location"),
+        literal_rows(spark, empty, "archive_id bigint, source_url string, ms bigint, content binary, location string"),
+    ]
     return (
-        literal_rows(spark, listed, "archive_id bigint, location string")
-        .repartition(max(spark.sparkContext.defaultParallelism, len(listed) // _FILES_PER_TASK))
-        .withColumn("file_name", F.expr("url_decode(replace(substring_index(location, '/', -1), '+', '%2B'))"))
-        .withColumn("downloaded_at", modified_at("location"))
+        union_all(downloads)
+        .withColumn("file_name", F.expr("url_decode(replace(substring_index(source_url, '/', -1), '+', '%2B'))"))
         .selectExpr(
             "archive_id",
             "upper(regexp_extract(file_name, '^[A-Za-z0-9]*', 0)) AS domain",
             "file_name",
-            "location AS source_url",
+            "source_url",
             "cast(NULL AS bigint) AS expected_bytes",
             "cast(NULL AS string) AS server_last_modified",
-            "downloaded_at",
+            "TIMESTAMP_NTZ '1970-01-01' + ms * INTERVAL '0.001' SECOND AS downloaded_at",
+            "content",
             "location",
         )
     )
 
 
+def _file_key(url: str) -> Column:
+    """A listing and a scan write the same address with different numbers of slashes after its scheme."""
+    return F.regexp_replace(url, "^([^:/]+):/+", "$1:/")
+
+
 def read_catalogue(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The ``body`` of each fetch of the catalogue: those in the table, and any JSON files below ``landing_dir``."""
     bodies = read_table(spark, data_dir, "catalogue_docs").select("body")

@@ -50,8 +50,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, location = filesystem.resolve(spark, folder)
-        system.delete(location, True)
+        filesystem.remove(spark, folder)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -60,9 +59,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
+def task_count(spark: SparkSession, rows: int, min_rows: int = _MIN_ROWS_PER_TASK) -> int:
     """Partitions for work that is heavy per row, which Spark's sizing by bytes would put into too few tasks."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows))
     return max(1, worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
