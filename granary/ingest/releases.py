@@ -77,22 +77,32 @@ def staged_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(first_facts(judge_staged_rows(spark, data_dir), ["row_id"]).drop("row_id"))
 
 
+def fact_table(spark: SparkSession, root: str) -> BucketedTable:
+    """The facts under ``root``, by domain and area bucket."""
+    return BucketedTable(spark, root, "observation", SCHEMAS["observation"], FACT_ORDER, group_by="domain")
+
+
 def stored_facts(initial: DataFrame, root: str) -> BucketedTable:
-    """The facts under ``root``, by domain and area bucket. They start as a copy of ``initial``."""
-    facts = BucketedTable(initial.sparkSession, root, "observation", SCHEMAS["observation"], FACT_ORDER, ["domain"])
+    """The ``fact_table`` under ``root``, which starts as a copy of ``initial``."""
+    facts = fact_table(initial.sparkSession, root)
     if not facts.exists:
         facts.write(initial)
     return facts
 
 
-def merge_release(facts: BucketedTable, release: DataFrame) -> None:
+def merged_facts(stored: DataFrame, release: DataFrame) -> DataFrame:
+    """The stored facts with a release merged in by key. Those outside its footprint are not shuffled."""
+    footprint = Footprint(release)
+    return upsert(footprint.inside(stored), release, FACT_KEY).unionByName(footprint.outside(stored))
+
+
+def merge_release(facts: BucketedTable, release: DataFrame, **companions: DataFrame) -> None:
     """Merge a release by key, reading and rewriting only the buckets of the domains and areas that it mentions.
 
-    They appear together as one edition, so a merge that stops halfway leaves no trace, and merging the same release
-    again gives the same facts.
+    They appear as one edition, together with any ``companions``. So a merge that stops halfway leaves no trace, and
+    merging the same release again gives the same facts.
     """
-    footprint, affected = Footprint(release), facts.read(facts.parts_of(release))
-    facts.write(upsert(footprint.inside(affected), release, FACT_KEY).unionByName(footprint.outside(affected)))
+    facts.write(merged_facts(facts.read(facts.parts_of(release)), release), **companions)
 
 
 def _tally(stored: DataFrame, release: DataFrame, merged: DataFrame) -> DataFrame:
@@ -123,4 +133,6 @@ def upsert_release_facts(spark: SparkSession, data_dir: str, out_dir: str | None
     facts = stored_facts(read_table(spark, data_dir, "observation"), out_dir or new_folder(spark, "facts"))
     before, release = facts.read(), staged_release(spark, data_dir)
     merge_release(facts, release)
-    return _tally(before, release, facts.read())
+    tally = materialize(_tally(before, release, facts.read()))
+    facts.retire()
+    return tally

@@ -50,6 +50,9 @@ def refresh_served_indicators(spark: SparkSession, data_dir: str, out_dir: str |
     The panel, and the facts behind it, start as copies of the warehouse's, and releases accumulate in them. An
     indicator depends on its own area's facts of any domain and on no others, so only the areas in the release are
     computed again, and only their buckets are read and rewritten. Applying a release a second time changes nothing.
+
+    The list is written in the panel's edition, so no stop can lose it. It stays the ``stored_panel``'s companion
+    ``changes`` until another release changes a figure.
     """
     wh, root = Warehouse.open(spark, data_dir), out_dir or new_folder(spark, "served-indicators")
     facts, panel = stored_facts(wh.observation, f"{root}/facts"), stored_panel(spark, root)
@@ -63,5 +66,9 @@ def refresh_served_indicators(spark: SparkSession, data_dir: str, out_dir: str |
     nearby = facts.read(facts.parts_of(areas.withColumn("domain", F.explode(F.lit(domains)))))
     before, mentioned = panel.read(panel.parts_of(areas)), broadcast_if_few(areas, areas.count())
     after = materialize(build_indicator_panel(wh.with_facts(nearby.join(mentioned, "area_code", "left_semi"))))
-    panel.write(before.join(mentioned, "area_code", "left_anti").unionByName(after))
-    return changed_figures(before.join(mentioned, "area_code", "left_semi"), after)
+    changes = materialize(changed_figures(before.join(mentioned, "area_code", "left_semi"), after))
+    companions = {} if changes.isEmpty() else {"changes": changes}
+    panel.write(before.join(mentioned, "area_code", "left_anti").unionByName(after), **companions)
+    facts.retire()
+    panel.retire()
+    return changes

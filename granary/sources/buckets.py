@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.operators.joins import broadcast_if_few
 from granary.operators.sets import literal_rows, union_all
 from granary.sources import filesystem
-from granary.sources.editions import complete_editions, latest_edition, new_edition
-from granary.sources.tables import table_path
-
-Part = tuple[str, ...]
-
-MIN_BUCKETS, MAX_BUCKETS = 8, 8192
-_ROWS_PER_BUCKET = 20_000_000
+from granary.sources.editions import latest_edition, new_edition
+from granary.sources.tables import table_path, write_tables
+from granary.workspace import in_parallel
+
+MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
+ROWS_PER_BUCKET = 20_000_000
+# The files of an edition that say where its data lies, and which earlier folders no reader needs after it.
+CONTENTS, SUPERSEDED = "_CONTENTS.json", "_SUPERSEDED.txt"
 _COUNT_MARKER = "_BUCKETS-"
 
 
@@ -27,9 +33,9 @@ def area_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("area_code"), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def buckets_for(n_rows: int) -> int:
-    """A number of buckets that suits a table of this size."""
-    return min(max(MIN_BUCKETS, math.ceil(n_rows / _ROWS_PER_BUCKET)), MAX_BUCKETS)
+def buckets_for(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """A power of two that suits a table of this size as its number of buckets."""
+    return min(1 << (max(MIN_BUCKETS, math.ceil(n_rows / rows_per_bucket)) - 1).bit_length(), MAX_BUCKETS)
 
 
 def bucket_count(spark: SparkSession, root: str, choose: Callable[[], int]) -> int:
@@ -42,19 +48,70 @@ def bucket_count(spark: SparkSession, root: str, choose: Callable[[], int]) -> i
     return chosen
 
 
-def write_buckets(rows: DataFrame, path: str, buckets: int, order: Sequence[str], outer: Sequence[str] = ()) -> None:
-    """Write a folder per bucket, below those of the ``outer`` columns. Spark splits a large one over several tasks."""
-    folders = [*outer, "bucket"]
-    dealt = rows.withColumn("bucket", area_bucket(buckets)).hint("rebalance", *folders)
+def write_buckets(rows: DataFrame, path: str, buckets: int, order: Sequence[str]) -> None:
+    """Write a folder per bucket."""
+    _write_folders(rows.withColumn("bucket", area_bucket(buckets)), path, ["bucket"], order)
+
+
+def _write_folders(rows: DataFrame, path: str, folders: Sequence[str], order: Sequence[str]) -> None:
+    # With this hint, Spark splits a large folder over several tasks.
+    dealt = rows.hint("rebalance", *folders)
     dealt.sortWithinPartitions(*dict.fromkeys([*folders, *order])).write.parquet(path, partitionBy=folders)
 
 
+class Part(NamedTuple):
+    """A group's rows whose area's hash leaves the remainder r by a power of two m. Its ``bucket`` is m + r."""
+
+    group: str
+    bucket: int
+
+    @property
+    def modulus(self) -> int:
+        return 1 << self.bucket.bit_length() - 1
+
+    def split(self, modulus: int) -> list[Part]:
+        """The parts of a greater modulus that hold the same rows."""
+        return [Part(self.group, modulus + rest) for rest in range(self.bucket - self.modulus, modulus, self.modulus)]
+
+
+class Stored(NamedTuple):
+    """Where a part lies below the table's root, unless it is empty, and its size."""
+
+    folder: str | None = None
+    n_rows: int = 0
+
+
+@dataclass(frozen=True)
+class Contents:
+    """What a table consists of in one edition: its parts, and the folders of the tables that go with it."""
+
+    parts: Mapping[Part, Stored] = field(default_factory=dict)
+    companions: Mapping[str, str] = field(default_factory=dict)
+    edition: str | None = None
+
+    @property
+    def folders(self) -> set[str]:
+        """Every folder that a reader needs, and the editions that these lie in."""
+        needed = {self.edition, *self.companions.values(), *(stored.folder for stored in self.parts.values())} - {None}
+        return needed | {folder.partition("/")[0] for folder in needed}
+
+    def to_json(self) -> str:
+        parts = [[*part, *stored] for part, stored in sorted(self.parts.items())]
+        return json.dumps({"parts": parts, "companions": self.companions, "edition": self.edition})
+
+    @classmethod
+    def from_json(cls, text: str) -> Contents:
+        fields = json.loads(text)
+        return cls(**fields | {"parts": {Part(*entry[:2]): Stored(*entry[2:]) for entry in fields["parts"]}})
+
+
 @dataclass(frozen=True)
 class BucketedTable:
-    """A table under ``root`` whose parts, one per bucket and value of the ``outer`` columns, are replaced singly.
+    """A table under ``root`` whose parts, by area within each value of the column ``group_by``, are replaced singly.
 
-    An edition holds just the parts that one change rewrote, and each part is read from the newest edition that has it.
-    So a change appears whole or not at all, and costs no more than its parts.
+    An edition holds just the parts that one change rewrote, and a list of where all parts lie. So a change appears
+    whole or not at all and costs no more than its parts, and a read costs the same after any number of changes. A part
+    that has outgrown ``rows_per_bucket`` is split the next time that it is rewritten.
     """
 
     spark: SparkSession
@@ -62,38 +119,100 @@ class BucketedTable:
     name: str
     schema: str
     order: Sequence[str]
-    outer: Sequence[str] = ()
+    group_by: str | None = None
+    rows_per_bucket: int = ROWS_PER_BUCKET
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @property
     def exists(self) -> bool:
         """Whether anything has been written."""
         return latest_edition(self.spark, self.root) is not None
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the parts that these rows fall into. The first rows ever written decide the number of buckets."""
-        buckets = self._buckets(rows)
-        with new_edition(self.spark, self.root) as folder:
-            write_buckets(rows, table_path(folder, self.name), buckets, self.order, self.outer)
+    def contents(self) -> Contents:
+        """The latest edition. Reads that are given the same contents agree, whatever is written in between."""
+        edition = latest_edition(self.spark, self.root)
+        return Contents.from_json(filesystem.read_text(self.spark, f"{edition}/{CONTENTS}")) if edition else Contents()
 
     def parts_of(self, rows: DataFrame) -> set[Part]:
-        """The parts that some rows fall into."""
-        parts = rows.select(*self.outer, area_bucket(self._buckets(rows))).distinct()
-        return {tuple(map(str, part)) for part in parts.collect()}
-
-    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
-        """The rows of the given parts, or of all, as they are now. No other part's files are even listed."""
-        frames, seen = [literal_rows(self.spark, [], self.schema)], set()
-        levels = [f"{column}=*" for column in (*self.outer, "bucket")]
-        for table in (table_path(edition, self.name) for edition in complete_editions(self.spark, self.root)):
-            folders = {
-                tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[-len(levels) :]): folder
-                for folder in filesystem.matching(self.spark, table, "/".join(levels))
-            }
-            if wanted := [folders[part] for part in sorted(folders.keys() - seen) if parts is None or part in parts]:
-                reader = self.spark.read.schema(f"{self.schema}, bucket int").option("basePath", table)
-                frames.append(reader.parquet(*wanted).drop("bucket"))
-            seen.update(folders)
+        """The existing parts that some rows fall into."""
+        placed = self._with_bucket(rows, self.contents().parts).select(self._group, "bucket")
+        return {Part(*row) for row in placed.distinct().collect()}
+
+    def read(self, parts: Collection[Part] | None = None, contents: Contents | None = None) -> DataFrame:
+        """The rows of the given parts, or of all, in one scan per group. No other part's files are even listed."""
+        folders, frames = defaultdict(list), [literal_rows(self.spark, [], self.schema)]
+        for part, stored in (contents or self.contents()).parts.items():
+            if stored.folder and (parts is None or part in parts):
+                folders[part.group].append(f"{self.root}/{stored.folder}")
+        for group, paths in folders.items():
+            rows = self.spark.read.schema(self.schema).parquet(*paths)
+            frames.append(rows.withColumn(self.group_by, F.lit(group)) if self.group_by else rows)
         return union_all(frames)
 
-    def _buckets(self, rows: DataFrame) -> int:
-        return bucket_count(self.spark, self.root, lambda: buckets_for(rows.count()))
+    def companion(self, name: str, contents: Contents | None = None) -> DataFrame:
+        """The table that was last written under this name beside the rows."""
+        return self.spark.read.parquet(f"{self.root}/{(contents or self.contents()).companions[name]}")
+
+    def write(self, rows: DataFrame, **companions: DataFrame) -> None:
+        """Replace the parts that these rows fall into, and the given companion tables, all at once."""
+        before = self.contents()
+        pieces = self._planned_pieces(rows, before)
+        placed = self._with_bucket(rows, [piece for own in pieces.values() for piece in own])
+        levels = [self.group_by, "bucket"] if self.group_by else ["bucket"]
+        with new_edition(self.spark, self.root) as folder:
+            edition, path = folder.rpartition("/")[2], table_path(folder, self.name)
+            write_rows = partial(_write_folders, placed, path, levels, self.order)
+            in_parallel(self.spark, [write_rows, partial(write_tables, self.spark, folder, **companions)])
+            beside = {name: table_path(edition, name) for name in companions}
+            new, parts = Contents(self._measure(edition, levels), beside, edition), dict(before.parts)
+            for part, own in pieces.items():
+                if not new.parts.keys().isdisjoint(own):
+                    parts.pop(part, None)
+                    parts |= {piece: new.parts.get(piece, Stored()) for piece in own}
+            after = Contents(parts, {**before.companions, **beside}, edition)
+            superseded = "".join(f"{name}\n" for name in sorted(before.folders - after.folders))
+            filesystem.write_text(self.spark, f"{folder}/{CONTENTS}", after.to_json())
+            filesystem.write_text(self.spark, f"{folder}/{SUPERSEDED}", superseded)
+        self._written.update(new.folders)
+
+    def retire(self) -> None:
+        """Remove the folders that this object wrote and has since replaced. Frames that read them stop working.
+
+        What an earlier run wrote may still have its readers, and is never removed here. Once it is replaced, it is
+        named in that edition's ``SUPERSEDED`` file, for the storage's own retention job.
+        """
+        for folder in self._written - self.contents().folders:
+            filesystem.remove(self.spark, f"{self.root}/{folder}")
+            self._written.discard(folder)
+
+    @property
+    def _group(self) -> Column:
+        return F.col(self.group_by) if self.group_by else F.lit("")
+
+    def _planned_pieces(self, rows: DataFrame, before: Contents) -> dict[Part, list[Part]]:
+        """What each part becomes if it is written now. A new group starts as one part, of the size that comes in."""
+        unseen = rows.where(~self._group.isin(sorted({part.group for part in before.parts})))
+        sizes = {Part(group, 1): n_rows for group, n_rows in unseen.groupBy(self._group).count().collect()}
+        sizes |= {part: stored.n_rows for part, stored in before.parts.items()}
+        moduli = {part: buckets_for(n_rows * part.modulus, self.rows_per_bucket) for part, n_rows in sizes.items()}
+        return {part: part.split(max(modulus, part.modulus)) for part, modulus in moduli.items()}
+
+    def _with_bucket(self, rows: DataFrame, parts: Collection[Part]) -> DataFrame:
+        """The rows of the groups that these parts cover, each with its part's ``bucket``."""
+        finest = max((part.modulus for part in parts), default=1)
+        listed = literal_rows(self.spark, ((*part, part.modulus) for part in parts), "_group string, bucket int, m int")
+        slots = listed.selectExpr("_group", "bucket", f"explode(sequence(bucket - m, {finest - 1}, m)) AS _slot")
+        slots = broadcast_if_few(slots, sum(finest // part.modulus for part in parts))
+        keys = {"_group": self._group, "_slot": area_bucket(finest)}
+        return rows.withColumns(keys).join(slots, list(keys)).drop(*keys)
+
+    def _measure(self, edition: str, levels: Sequence[str]) -> dict[Part, Stored]:
+        """The parts that have just been written into an edition."""
+        table = table_path(edition, self.name)
+        written = self.spark.read.schema(f"{self.schema}, bucket int").parquet(f"{self.root}/{table}")
+        files = written.groupBy(self._group, "bucket", "_metadata.file_path").count()
+        sizes = files.toDF("group", "bucket", "file", "n").groupBy("group", "bucket").agg(F.min("file"), F.sum("n"))
+        return {
+            Part(group, bucket): Stored("/".join([table, *map(unquote, file.split("/")[-len(levels) - 1 : -1])]), n)
+            for group, bucket, file, n in sizes.collect()
+        }

@@ -127,6 +127,7 @@ def test_a_revised_population_moves_the_figures_of_other_domains_too(spark, tmp_
         ],
     )
     assert refresh_served_indicators(spark, data_dir, f"{tmp_path}/out").isEmpty()
+    assert stored_panel(spark, f"{tmp_path}/out").companion("changes").count() == 5
 
 
 def test_the_refreshed_panel_is_the_panel_of_the_merged_facts(spark, tiny_dir, tmp_path):
