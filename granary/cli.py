@@ -14,7 +14,7 @@ from granary.ingest.pins import PinMismatchError
 from granary.plans.build import STAGES, Build
 from granary.plans.configuration import write_standard_configuration
 from granary.plans.report import answer_all_questions
-from granary.plans.sql_catalog import register_catalog
+from granary.plans.sql_catalog import publish_catalog, register_catalog
 from granary.questions.catalogue import QUESTIONS
 from granary.session import local_session, start_session
 
@@ -49,12 +49,21 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> int:
+    names = publish_catalog(spark, args.warehouse, args.out_dir, args.quality, args.database)
+    log.info("Published: %s", ", ".join(names))
+    return 0
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
-    options = {"out_dir": args.out_dir} if args.out_dir else {}
-    args.job(spark, args.data_dir, **options).show(args.rows, truncate=False)
+    args.job(spark, args.data_dir, **_folders(args)).show(args.rows, truncate=False)
     return 0
 
 
+def _folders(args: argparse.Namespace) -> dict[str, str]:
+    return {name: folder for name in ("out_dir", "models_dir") if (folder := getattr(args, name))}
+
+
 def _job(path: str) -> Callable[..., DataFrame]:
     try:
         job = pkgutil.resolve_name(f"granary.{path}")
@@ -100,10 +109,18 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--rows", type=int, default=50, help="how many rows to print")
     sql.set_defaults(command=_sql)
 
+    catalog = commands.add_parser("catalog", help="keep a warehouse's tables and views in the catalog for SQL users")
+    catalog.add_argument("warehouse", help="folder of a warehouse's tables")
+    catalog.add_argument("out_dir", help="folder for the definitions, as an SQL script")
+    catalog.add_argument("--quality", metavar="DIR", help="folder of the check history, whose last run is dq_check")
+    catalog.add_argument("--database", help="where the names go; by default the current database")
+    catalog.set_defaults(command=_catalog)
+
     run = commands.add_parser("run", help="run any single job, and print the first rows of its result")
     run.add_argument("job", type=_job, help="module and name, such as ingest.releases.release_revisions")
     run.add_argument("data_dir", help="folder of the input tables")
     run.add_argument("--out-dir", help="folder for the outputs and saved progress of a job that writes")
+    run.add_argument("--models-dir", help="folder in which a job that fits models saves them, and finds them again")
     run.add_argument("--rows", type=int, default=50, help="how many rows to print")
     run.set_defaults(command=_run)
     return parser
@@ -113,8 +130,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status, which is 1 if a build was stopped."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command is _run and args.out_dir and "out_dir" not in inspect.signature(args.job).parameters:
-        parser.error(f"{args.job.__name__} writes nothing, so it takes no --out-dir")
+    if args.command is _run:
+        for name in _folders(args).keys() - inspect.signature(args.job).parameters.keys():
+            parser.error(f"{args.job.__name__} takes no --{name.replace('_', '-')}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     return args.command(local_session(args.local) if args.local else start_session(), args)

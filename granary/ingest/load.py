@@ -13,9 +13,10 @@ from granary.ingest.manifest import DATA_MEMBER, LEGEND_MEMBER, audit_downloads
 from granary.ingest.normalize import complete_counters, first_facts, judge_records, load_log, outcome_counts
 from granary.ingest.unpack import unpack_current
 from granary.sources.archives import SURPLUS
+from granary.sources.buckets import buckets_for
 from granary.sources.editions import job_output
 from granary.sources.landing import read_downloads, read_geography
-from granary.sources.tables import conform, read_table, write_facts, write_table, write_tables
+from granary.sources.tables import conform, read_table, write_bucketed_facts, write_table, write_tables
 from granary.warehouse import Warehouse
 from granary.warehouse.inventory import take_inventory
 from granary.warehouse.views import register_views
@@ -36,7 +37,7 @@ def write_warehouse(
         staged = write_table(_judge(unpacked, specs), staging, "judged")
         judged, legends = staged.where("member = 'data'"), staged.where("member = 'legend'")
         writers = [
-            partial(write_facts, first_facts(judged, FILE_ORDER).drop(*FILE_ORDER), folder),
+            partial(write_bucketed_facts, first_facts(judged, FILE_ORDER), folder, buckets_for(staged.count())),
             partial(_write_code_dimensions, judged, legends, folder),
             partial(write_table, derive_areas(judged, FILE_ORDER, geography), folder, "dim_area"),
             partial(write_tables, spark, folder, source_files=conform(loaded, "source_files"), domain_specs=specs),
@@ -48,9 +49,9 @@ def write_warehouse(
 
 
 def _judge(unpacked: DataFrame, specs: DataFrame) -> DataFrame:
-    """A stray comma shifts a data record's fields, so none can be trusted. In a legend it belongs to the text."""
+    """A stray comma shifts a data record's fields, so it is invalid at best. In a legend it belongs to the text."""
     overlong = {
-        "drop_reason": F.when(F.isnotnull(SURPLUS), "invalid").otherwise(F.col("drop_reason")),
+        "drop_reason": F.coalesce("drop_reason", F.when(F.isnotnull(SURPLUS), "invalid")),
         "description": F.coalesce(F.concat("description", F.lit(","), SURPLUS), "description"),
     }
     return judge_records(unpacked, specs).withColumns(overlong).drop("sent", SURPLUS)

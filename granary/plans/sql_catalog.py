@@ -1,43 +1,154 @@
-"""Opening a loaded warehouse to SQL users."""
+"""Opening a stored warehouse to SQL users, for one session or for all later ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from functools import partial
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import NumericType, StructType
 
 from granary.ingest.load import load_warehouse
 from granary.operators.sets import literal_rows
+from granary.quality.checks import CHECK_COLUMNS
 from granary.quality.gate import latest_checks, quality_gate
-from granary.sources.editions import latest_edition
-from granary.sources.tables import has_table, read_table
+from granary.sources import filesystem
+from granary.sources.buckets import buckets_for
+from granary.sources.catalog import FolderTable
+from granary.sources.editions import latest_edition, new_edition
+from granary.sources.tables import SCHEMAS, has_table, read_table, table_path, write_bucketed_facts, write_tables
 from granary.warehouse import Warehouse
-from granary.warehouse.views import register_views
+from granary.warehouse.views import VIEW_DEFINITIONS, register_views
 from granary.workspace import in_parallel, new_folder
 
 STORED_TABLES = ("observation", "dim_area", "dim_item", "dim_element", "dim_flag", "dim_domain")
+SCRIPT = "catalog.sql"
+_END_OF_STATEMENT = ";\n\n"
+_PROFILE_SCHEMA = (
+    "name string, column_name string, n_rows bigint, n_values bigint, min_value double, max_value double, "
+    "first_year int, last_year int"
+)
+
+
+def register_catalog(spark: SparkSession, warehouse_dir: str, quality_dir: str | None = None) -> None:
+    """Give this session alone a warehouse's tables, its subject views and its latest checks as ``dq_check``."""
+    for name in _present_tables(spark, warehouse_dir):
+        read_table(spark, warehouse_dir, name).createOrReplaceTempView(name)
+    if quality_dir:
+        latest_checks(spark, quality_dir).createOrReplaceTempView("dq_check")
+    register_views(Warehouse.open(spark, warehouse_dir))
+
 
+def publish_catalog(
+    spark: SparkSession, warehouse_dir: str, root: str, quality_dir: str | None = None, database: str | None = None
+) -> dict[str, str]:
+    """Give every session of Spark's catalog the names of ``register_catalog``, in ``database`` or the current one.
 
-def register_catalog(spark: SparkSession, warehouse_dir: str, quality_dir: str | None = None) -> dict[str, str]:
-    """Give ``spark.sql`` the tables that a warehouse has, its subject views and its latest checks as ``dq_check``.
+    Each stored table gets an external table of its own, and the well-known names are permanent views over those. So
+    publishing another warehouse drops nothing, takes effect even in sessions that are open, and never mixes two
+    warehouses within a view. A real table that has one of the names is left alone, and stops the job.
 
-    Returns whether each name is a ``table`` or a ``view``.
+    The definitions are also kept as an SQL script under ``root``. Returns each name's kind, ``table`` or ``view``.
     """
-    present = (name for name in STORED_TABLES if has_table(spark, warehouse_dir, name))
-    tables = {name: read_table(spark, warehouse_dir, name) for name in present}
+    paths = {name: table_path(warehouse_dir, name) for name in _present_tables(spark, warehouse_dir)}
+    stored = {name: FolderTable.of(spark, path, SCHEMAS[name]) for name, path in paths.items()}
+    entries = {name: table.name for name, table in stored.items()}
+    tables = {name: _select(StructType.fromDDL(SCHEMAS[name]).names, entry) for name, entry in entries.items()}
     if quality_dir:
-        tables["dq_check"] = latest_checks(spark, quality_dir)
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    return dict.fromkeys(tables, "table") | dict.fromkeys(register_views(Warehouse.open(spark, warehouse_dir)), "view")
+        history = FolderTable.of(spark, table_path(quality_dir, "check_history"), SCHEMAS["check_history"])
+        latest = f"{_select(CHECK_COLUMNS, history.name)} WHERE run_at = (SELECT max(run_at) FROM {history.name})"
+        stored["dq_check"], tables["dq_check"] = history, latest
+    views = {name: definition.format_map(entries) for name, definition in VIEW_DEFINITIONS.items()}
+
+    home = _quoted(database or spark.catalog.currentDatabase())
+    statements = [
+        *dict.fromkeys(statement for table in stored.values() for statement in table.statements),
+        f"CREATE DATABASE IF NOT EXISTS {home}",
+        *(f"CREATE OR REPLACE VIEW {home}.{name} AS {query}" for name, query in (tables | views).items()),
+    ]
+    with new_edition(spark, root) as folder:
+        for statement in statements:
+            spark.sql(statement)
+        filesystem.write_text(spark, f"{folder}/{SCRIPT}", _END_OF_STATEMENT.join([*statements, ""]))
+    for name in tables | views:
+        # A temporary view of an earlier warehouse would hide the published one from this session.
+        spark.catalog.dropTempView(name)
+    return dict.fromkeys(tables, "table") | dict.fromkeys(views, "view")
 
 
-def warehouse_sql_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load and check a new warehouse, register it whatever the verdict, and list each name's rows and columns."""
+def restore_catalog(spark: SparkSession, root: str) -> None:
+    """Run the script that ``publish_catalog`` last left, in an application that shares no metastore with that one."""
+    edition = latest_edition(spark, root)
+    if edition is None:
+        raise FileNotFoundError(f"No catalog has been published in {root}.")
+    for statement in filter(None, filesystem.read_text(spark, f"{edition}/{SCRIPT}").split(_END_OF_STATEMENT)):
+        spark.sql(statement)
+
+
+def profile_columns(relation: DataFrame) -> DataFrame:
+    """From one scan, each column's rows, values, numeric extremes, and first and last year with a value."""
+    year, profiles = "year" if "year" in relation.columns else "int(NULL)", []
+    for field in relation.schema:
+        number = f"double({field.name if isinstance(field.dataType, NumericType) else 'NULL'})"
+        known_in = f"if({field.name} IS NULL, NULL, {year})"
+        profiles.append(
+            f"struct('{field.name}' AS column_name, count(*) AS n_rows, count({field.name}) AS n_values, "
+            f"min({number}) AS min_value, max({number}) AS max_value, "
+            f"min({known_in}) AS first_year, max({known_in}) AS last_year)"
+        )
+    return relation.selectExpr(f"array({', '.join(profiles)}) AS profiles").selectExpr("inline(profiles)")
+
+
+def warehouse_sql_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Load and check a new warehouse, publish it whatever the verdict, and list each name's rows and columns."""
     root = out_dir or new_folder(spark, "catalog")
     load_warehouse(spark, data_dir, f"{root}/warehouse")
     warehouse_dir = latest_edition(spark, f"{root}/warehouse")
     quality_gate(spark, warehouse_dir, f"{root}/quality")
-    kinds = register_catalog(spark, warehouse_dir, f"{root}/quality")
-    relations = [spark.table(name) for name in kinds]
+    kinds = publish_catalog(spark, warehouse_dir, f"{root}/catalog", f"{root}/quality", database)
+    relations = list(map(_later_session(spark, database).table, kinds))
     sizes = in_parallel(spark, (relation.count for relation in relations))
     rows = zip(kinds, kinds.values(), sizes, (relation.columns for relation in relations))
     return literal_rows(spark, rows, "name string, kind string, n_rows bigint, column_names array<string>")
+
+
+def reopen_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Store and publish a data folder's warehouse, and list what each column of its tables and views holds.
+
+    The list is made by a second session that knows nothing but the names, as a later SQL user would.
+    """
+    wh, root = Warehouse.open(spark, data_dir), out_dir or new_folder(spark, "catalog")
+    with new_edition(spark, f"{root}/warehouse") as folder:
+        write_facts = partial(write_bucketed_facts, wh.observation, folder, buckets_for(wh.observation.count()))
+        write_dimensions = partial(write_tables, spark, folder, dim_area=wh.dim_area, dim_item=wh.dim_item)
+        in_parallel(spark, [write_facts, write_dimensions])
+    names = publish_catalog(spark, folder, f"{root}/catalog", database=database)
+    later = _later_session(spark, database)
+
+    def profile(name: str) -> list[Row]:
+        return profile_columns(later.table(name)).collect()
+
+    profiles = in_parallel(spark, (partial(profile, name) for name in names))
+    return literal_rows(spark, ((name, *row) for name, rows in zip(names, profiles) for row in rows), _PROFILE_SCHEMA)
+
+
+def _later_session(spark: SparkSession, database: str | None) -> SparkSession:
+    later = spark.newSession()
+    later.sql(f"USE {_quoted(database or spark.catalog.currentDatabase())}")
+    return later
+
+
+def _present_tables(spark: SparkSession, warehouse_dir: str) -> list[str]:
+    return [name for name in STORED_TABLES if has_table(spark, warehouse_dir, name)]
+
+
+def _select(columns: Iterable[str], table: str) -> str:
+    return f"SELECT {', '.join(columns)} FROM {table}"
+
+
+def _quoted(name: str) -> str:
+    return "`{}`".format(name.replace("`", "``"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from granary.sources import filesystem
+from granary.sources.catalog import FolderTable, write_clustered
 from granary.workspace import in_parallel
 
 # The text fields of a bulk record, by their header in the publisher's CSV files.
@@ -98,8 +99,14 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which saves an inference job and also works when it has no files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read a table with its declared schema, which saves an inference job and also works when it has no files.
+
+    Bucketed facts are read through the catalog, so that plans can rely on their buckets.
+    """
+    path = table_path(folder, name)
+    if name == "observation" and (bucketed := FolderTable.clustered(spark, path, SCHEMAS[name])):
+        return bucketed.read(spark).select(*FACT_COLUMNS)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -126,3 +133,9 @@ def write_facts(facts: DataFrame, folder: str) -> DataFrame:
     file they are ordered by series, which lets page statistics skip the items that a query does not ask for.
     """
     return write_table(facts.sortWithinPartitions(*FACT_ORDER), folder, "observation", partition_by="domain")
+
+
+def write_bucketed_facts(facts: DataFrame, folder: str, buckets: int) -> DataFrame:
+    """Like ``write_facts``, but also bucketed by area. That costs one shuffle now and saves one in most later jobs."""
+    write_clustered(facts.select(*FACT_COLUMNS), table_path(folder, "observation"), buckets)
+    return read_table(facts.sparkSession, folder, "observation")

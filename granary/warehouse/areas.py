@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from granary.warehouse import codes
 
+IS_COUNTRY = "is_aggregate = 0 AND region IS NOT NULL"
+
 
 def is_country() -> Column:
     """On the area dimension: a present-day country. Former states have no region."""
-    return F.expr("is_aggregate = 0 AND region IS NOT NULL")
+    return F.expr(IS_COUNTRY)
 
 
 def is_world() -> Column:

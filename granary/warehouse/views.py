@@ -1,84 +1,123 @@
 """Subject views: each domain's facts as a wide table. Building a view also registers it for SQL as ``v_<subject>``.
 
 An area-year has a row as soon as it has any fact of the subject, even if none of the listed measures is among them.
+The views are defined in SQL, so that a catalog can keep the very same definitions for later sessions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from granary.warehouse import Warehouse, codes, measures, warehouse_query
-
-_AREA_LABELS = ("area", "region", "subregion", "is_aggregate")
+from granary.warehouse.areas import IS_COUNTRY
+from granary.warehouse.star import TABLES
+
+_AREA_LABELS = "area_code, area, region, subregion, is_aggregate"
+
+
+def _pivot(keys: str, condition: str, columns: Mapping[str, measures.Measure]) -> str:
+    cells = (
+        f"max(value) FILTER (WHERE {own.condition}){'' if own.scale == 1 else f' * {own.scale}'} AS {name}"
+        for name, own in columns.items()
+    )
+    return f"SELECT {keys}, {', '.join(cells)} FROM {{observation}} WHERE {condition} GROUP BY {keys}"
+
+
+def _subject(presence: str, columns: Mapping[str, measures.Measure]) -> str:
+    return _pivot("area_code, year", measures.SUBJECTS[presence].condition, columns)
+
+
+# Each view's query, in which a name in braces stands for that table of the warehouse.
+VIEW_DEFINITIONS = {
+    "v_country": (
+        "SELECT area_code, area, iso3, region, subregion, is_ldc, is_lldc, is_sids "
+        f"FROM {{dim_area}} WHERE {IS_COUNTRY}"
+    ),
+    "v_production": (
+        f"SELECT {_AREA_LABELS}, item_code, item, year, {', '.join(measures.CROP)} "
+        f"FROM ({_pivot('area_code, item_code, year', measures.any_condition(measures.CROP.values()), measures.CROP)}) "
+        "JOIN (SELECT item_code, item FROM {dim_item} WHERE domain = 'QCL') USING (item_code) "
+        "JOIN {dim_area} USING (area_code)"
+    ),
+    "v_food_security": (
+        f"SELECT {_AREA_LABELS}, year, {', '.join(measures.FOOD_SECURITY)} "
+        f"FROM ({_subject('any_food_security', measures.FOOD_SECURITY)}) JOIN {{dim_area}} USING (area_code)"
+    ),
+    "v_population": _subject("any_population", measures.POPULATION),
+    "v_land": _subject("any_land", measures.LAND),
+    "v_fertilizer": _subject("any_fertilizer", measures.FERTILIZER),
+    "v_temperature": _subject("any_temperature", measures.TEMPERATURE),
+    "v_emissions": _subject("any_emissions", measures.EMISSIONS),
+    "v_healthy_diet": _subject("any_healthy_diet", measures.HEALTHY_DIET),
+    "v_price_usd": (
+        "SELECT area_code, item_code, item, year, value AS usd_per_tonne "
+        "FROM {observation} JOIN {dim_item} USING (domain, item_code) "
+        f"WHERE domain = 'PP' AND element_code = {codes.USD_PER_TONNE}"
+    ),
+}
 
 
-def _registered(view: DataFrame, name: str) -> DataFrame:
+def _registered(wh: Warehouse, name: str) -> DataFrame:
+    query = VIEW_DEFINITIONS[name]
+    view = wh.spark.sql(query, **{table: wh.table(table) for table in TABLES if f"{{{table}}}" in query})
     view.createOrReplaceTempView(name)
     return view
 
 
-def _subject(wh: Warehouse, presence: str, names: Iterable[str]) -> DataFrame:
-    return wh.measures(presence, *names).drop(presence)
-
-
 @warehouse_query
 def country_view(wh: Warehouse) -> DataFrame:
     """``v_country``: the present-day countries with their geography and development groups."""
-    countries = wh.countries("area", "iso3", "region", "subregion", "is_ldc", "is_lldc", "is_sids")
-    return _registered(countries, "v_country")
+    return _registered(wh, "v_country")
 
 
 @warehouse_query
 def production_view(wh: Warehouse) -> DataFrame:
     """``v_production``: harvested area, yield and output of every known area, commodity and year."""
-    labelled = wh.crops().join(wh.items("QCL"), "item_code").join(wh.dim_area, "area_code")
-    view = labelled.select("area_code", *_AREA_LABELS, "item_code", "item", "year", *measures.CROP)
-    return _registered(view, "v_production")
+    return _registered(wh, "v_production")
 
 
 @warehouse_query
 def food_security_view(wh: Warehouse) -> DataFrame:
     """``v_food_security``: 24 indicators of hunger, diet and access for every known area and year."""
-    labelled = _subject(wh, "any_food_security", measures.FOOD_SECURITY).join(wh.dim_area, "area_code")
-    return _registered(labelled.select("area_code", *_AREA_LABELS, "year", *measures.FOOD_SECURITY), "v_food_security")
+    return _registered(wh, "v_food_security")
 
 
 @warehouse_query
 def population_view(wh: Warehouse) -> DataFrame:
     """``v_population``: total, rural and urban population in persons."""
-    return _registered(_subject(wh, "any_population", measures.POPULATION), "v_population")
+    return _registered(wh, "v_population")
 
 
 @warehouse_query
 def land_view(wh: Warehouse) -> DataFrame:
     """``v_land``: nine kinds of land use in thousand hectares."""
-    return _registered(_subject(wh, "any_land", measures.LAND), "v_land")
+    return _registered(wh, "v_land")
 
 
 @warehouse_query
 def fertilizer_view(wh: Warehouse) -> DataFrame:
     """``v_fertilizer``: nitrogen, phosphate and potash, in tonnes and per hectare of cropland."""
-    return _registered(_subject(wh, "any_fertilizer", measures.FERTILIZER), "v_fertilizer")
+    return _registered(wh, "v_fertilizer")
 
 
 @warehouse_query
 def temperature_view(wh: Warehouse) -> DataFrame:
     """``v_temperature``: the whole year's temperature change and its standard deviation."""
-    return _registered(_subject(wh, "any_temperature", measures.TEMPERATURE), "v_temperature")
+    return _registered(wh, "v_temperature")
 
 
 @warehouse_query
 def emissions_view(wh: Warehouse) -> DataFrame:
     """``v_emissions``: greenhouse gases of nine sources in kilotonnes of CO2 equivalent."""
-    return _registered(_subject(wh, "any_emissions", measures.EMISSIONS), "v_emissions")
+    return _registered(wh, "v_emissions")
 
 
 @warehouse_query
 def healthy_diet_view(wh: Warehouse) -> DataFrame:
     """``v_healthy_diet``: the daily cost of a healthy diet and the people who cannot afford it."""
-    return _registered(_subject(wh, "any_healthy_diet", measures.HEALTHY_DIET), "v_healthy_diet")
+    return _registered(wh, "v_healthy_diet")
 
 
 def dollar_prices(wh: Warehouse, *items: str) -> DataFrame:
@@ -90,7 +129,7 @@ def dollar_prices(wh: Warehouse, *items: str) -> DataFrame:
 @warehouse_query
 def price_view(wh: Warehouse) -> DataFrame:
     """``v_price_usd``: yearly producer prices in dollars per tonne."""
-    return _registered(dollar_prices(wh), "v_price_usd")
+    return _registered(wh, "v_price_usd")
 
 
 SUBJECT_VIEWS = {

@@ -20,8 +20,11 @@ from granary.ingest.load import load_warehouse
 from granary.ingest.manifest import archive_manifest, read_manifest
 from granary.ingest.pins import PinMismatchError, require_reviewed, upsert_release_pins
 from granary.ingest.unpack import unpack_archives
+from granary.operators.sets import literal_rows
 from granary.serving.provenance import provenance_report
-from granary.sources.archives import BLOCK_CHARACTERS, Member, member_blocks
+from granary.sources import landing as landing_files
+from granary.sources.archives import Member, read_members
+from granary.sources.chunks import CHUNK_BYTES, cut_into_chunks
 from granary.sources.landing import read_downloads
 from granary.sources.tables import RECORD_FIELDS, read_table
 from granary.statements import statement
@@ -145,10 +148,10 @@ def test_unusable_downloads_are_reported_and_stop_nothing(spark, landing_zone, t
 @pytest.mark.parametrize("spread_from", [0, unpack.MIN_BYTES_TO_SPREAD])
 def test_members_of_any_encoding_and_layout_are_read_whole(spark, tmp_path, monkeypatch, spread_from):
     monkeypatch.setattr(unpack, "MIN_BYTES_TO_SPREAD", spread_from)
-    long_text = "x" * 3 * BLOCK_CHARACTERS
+    long_text = "x" * 3 * CHUNK_BYTES
     # The CR of this note is the last character of the first block.
-    straddling = "y" * (BLOCK_CHARACTERS - len('Area,Note\na,"\r')) + "\r\nz"
-    filler = [("plain", None)] * (BLOCK_CHARACTERS // 4)
+    straddling = "y" * (CHUNK_BYTES - len('Area,Note\na,"\r')) + "\r\nz"
+    filler = [("plain", None)] * (CHUNK_BYTES // 4)
     members = [
         ('\ufeffArea,Note\r\n Île ,"a ""b"",\r\nc"\r\n"",NULL\r\n', [(" Île ", 'a "b",\r\nc'), (None, "NULL")]),
         (("Area\nÃ©\n" + "plain\n" * len(filler) + "Île").encode("latin-1"), [("Ã©", None), *filler, ("Île", None)]),
@@ -169,17 +172,31 @@ def test_members_of_any_encoding_and_layout_are_read_whole(spark, tmp_path, monk
     assert sorted(map(tuple, staged.select("archive_id", "row_no", "area", "note").collect())) == expected
 
 
-@settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from(["a", "é", " ", ",", ",", '"', '""', "\n", "\r\n", "\r", "\0", "\\"])).map("".join))
-def test_any_text_is_read_as_the_csv_module_reads_it(body):
-    archive = zipfile.ZipFile(io.BytesIO(zipped({"any.csv": f"A,B\n{body}"})))
-    blocks = member_blocks(archive, Member(".csv", {"A": "a", "B": "b"}))
-    read = [row for _, fields in blocks for row in zip(*(fields[name].to_pylist() for name in ("a", "b", "surplus")))]
+PIECES = ["a", "é", " ", ",", ",", '"', '""', "\n", "\r\n", "\r", "\0", "\\", "\ufeff"]
+
+
+@settings(max_examples=2000, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from(PIECES), max_size=60).map("".join), st.sampled_from([1, 2, 3, 7, 20, CHUNK_BYTES]))
+def test_any_text_is_read_as_the_csv_module_reads_it_wherever_it_is_cut(body, size):
+    chunks = cut_into_chunks(io.BytesIO(f"A,B\n{body}".encode()), "utf-8", size)
+    blocks = list(map(Member(".csv", {"A": "a", "B": "b"}).columns, chunks))
+    read = [row for fields in blocks for row in zip(*(fields[name].to_pylist() for name in ("a", "b", "surplus")))]
+    assert [number for fields in blocks for number in fields["row_no"].to_pylist()] == list(range(1, len(read) + 1))
     records = filter(None, csv.reader(io.StringIO(body, newline="")))
     padded = (record + [""] * (2 - len(record)) for record in records)
     assert read == [(a or None, b or None, ",".join(rest) if rest else None) for a, b, *rest in padded]
 
 
+def test_several_tasks_parse_one_member_and_number_its_records_in_file_order(spark):
+    notes = [f'a "{number}" inch\r\npipe, ' * 20 if number % 3 else f'{number}" pipe' for number in range(1, 30_000)]
+    lines = (csv_text([], [note]) if "," in note else f"{note}\n\n" for note in notes)
+    schema = "archive_id bigint, domain string, latin1_members array<int>, content binary"
+    archive = literal_rows(spark, [(1, "QCL", [], zipped({"big.csv": "Note\n" + "".join(lines)}))], schema)
+    records = read_members(archive, {"data": Member(".csv", {"Note": "note"})}, spread_over=4)
+    rows = sorted(records.selectExpr("row_no", "note", "spark_partition_id() AS task").collect())
+    assert [row[:2] for row in rows] == list(enumerate(notes, start=1)) and len({row.task for row in rows}) > 2
+
+
 @pytest.mark.parametrize("content, status", [(None, "missing"), (b"", "corrupt"), (zipped({}), "sound")])
 def test_a_landing_zone_without_any_member_is_still_audited(spark, tmp_path, content, status):
     data_dir = write_tables(tmp_path, landed_archives=[download(1, content)])
@@ -284,7 +301,9 @@ def test_a_load_counts_every_record_and_replaces_the_earlier_warehouse(spark, tm
     assert (first.file_name, first.sha256_prefix, first.rows_loaded) == ("qcl_1.zip", sha256(FIRST)[:12], 2)
 
 
-def test_a_folder_of_files_serves_as_the_landing_zone(spark, tmp_path):
+@pytest.mark.parametrize("streamed_above", [len(SECOND), landing_files.MAX_CELL_BYTES])
+def test_a_folder_of_files_serves_as_the_landing_zone(spark, tmp_path, monkeypatch, streamed_above):
+    monkeypatch.setattr(landing_files, "MAX_CELL_BYTES", streamed_above)
     landing = tmp_path / "landing"
     (landing / "later").mkdir(parents=True)
     for name, content in {
@@ -318,15 +337,28 @@ def test_an_empty_file_in_the_landing_folder_is_corrupt_and_fetched_again(spark,
     assert [record["file_name"] for record in json_records(edition(tmp_path / "out") / "refetch")] == ["qcl_2.zip"]
 
 
+def test_a_landing_folder_can_lie_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    (tmp_path / "zips").mkdir()
+    (tmp_path / "zips/qcl_1 é.zip").write_bytes(FIRST)
+    (tmp_path / "zips/qcl_2 é.zip").touch()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.farm.link./mount", tmp_path.as_uri())
+    data_dir, landing = write_tables(tmp_path, domain_specs=[spec("QCL", [5510])]), "viewfs://farm/mount/zips"
+    manifest = archive_manifest(spark, data_dir, landing_dir=landing).select("file_name", "file_status")
+    assert dict(manifest.collect()) == {"qcl_1 é.zip": "sound", "qcl_2 é.zip": "corrupt"}
+    assert load_warehouse(spark, data_dir, "viewfs://farm/mount/out", landing).first().abs_value_sum == 210
+
+
 def test_a_record_with_too_many_fields_is_reported_and_never_becomes_a_fact(spark, tmp_path):
+    overlong = (f"2,'004,Aland,15,Wheat,5510,{year},1,204,A,\n" for year in (2021, 2040))
     members = {
-        DATA_MEMBER: csv_text(RECORDS[:1]) + "2,'004,Aland,15,Wheat,5510,2021,1,204,A,\n",
+        DATA_MEMBER: csv_text(RECORDS[:1]) + "".join(overlong),
         "All_Flags.csv": "Flag, Description\nA,Official, and checked\n",
     }
     data_dir = write_tables(tmp_path, landed_archives=[download(1, zipped(members))], domain_specs=[spec("QCL")])
-    assert unpack_archives(spark, data_dir, f"{tmp_path}/staged").count() == 2
-    (reported,) = json_records(edition(tmp_path / "staged") / "overlong_records")
-    assert (reported["archive_id"], reported["row_no"]) == (1, 2)
+    assert unpack_archives(spark, data_dir, f"{tmp_path}/staged").count() == 3
+    reported = json_records(edition(tmp_path / "staged") / "overlong_records")
+    assert [(record["archive_id"], record["row_no"]) for record in reported] == [(1, 2), (1, 3)]
     loaded = load_warehouse(spark, data_dir, f"{tmp_path}/out").first()
-    assert (loaded.rows_raw, loaded.rows_loaded, loaded.rows_dropped_invalid, loaded.abs_value_sum) == (2, 1, 1, 100)
+    assert (loaded.rows_raw, loaded.rows_loaded, loaded.rows_dropped_invalid, loaded.abs_value_sum) == (3, 1, 1, 100)
+    assert loaded.rows_dropped_filter == 1
     assert read_rows(edition(tmp_path / "out"), "dim_flag")[0]["description"] == "Official, and checked"
