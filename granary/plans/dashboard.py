@@ -21,7 +21,7 @@ from granary.plans.training import read_scorecard
 from granary.quality.checks import run_checks
 from granary.quality.gate import latest_checks
 from granary.questions.catalogue import QUESTIONS
-from granary.serving.audit import META_BLOCK, PUBLIC, cleared_blocks
+from granary.serving.audit import META_BLOCK, PUBLIC, cleared_blocks, require_cleared
 from granary.serving.indicators import INDICATORS, build_indicator_panel, indicator_legend
 from granary.serving.provenance import source_listing
 from granary.serving.tables import commodity_panel, flag_counts, served_areas
@@ -168,16 +168,24 @@ def publish_dashboard_data(
 
 
 def publish_answer_headlines(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, only: Iterable[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    only: Iterable[str] | None = None,
+    allowlist: DataFrame | None = None,
+    classification: str = PUBLIC,
 ) -> DataFrame:
     """Renew the findings and headline numbers of all questions or the named ones, and return the featured numbers.
 
     They are stored in the report under ``out_dir``, beside those of the other questions. Its whole index is then
-    exported as the dashboard's ``answers`` block, without rebuilding the other blocks.
+    exported as the dashboard's ``answers`` block, without rebuilding the other blocks. Given an ``allowlist``, the
+    export must pass the publication check first; ``PublicationRefusedError`` leaves the public block as it was.
     """
     root = out_dir or new_folder(spark, "headlines")
     report = Report(spark, f"{root}/report")
     report.publish(Warehouse.open(spark, data_dir), only, findings=True)
+    if allowlist is not None:
+        require_cleared("answers", report.index(), allowlist, classification)
     with new_edition(spark, f"{root}/dashboard_answers") as folder:
         Block(report.index()).write(f"{folder}/answers")
     featured = [key for key, question in QUESTIONS.items() if question.featured]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,14 +13,18 @@ from granary.functions.text import is_json_object
 from granary.operators.joins import broadcast_if_few
 from granary.operators.sets import literal_rows
 from granary.sources.editions import job_output
-from granary.sources.exports import write_json
-from granary.sources.tables import read_table
+from granary.sources.exports import JSON_DIALECT, write_json
+from granary.sources.tables import SCHEMAS, read_table
 from granary.workspace import materialize
 
 META_BLOCK = "meta"
 PUBLIC = "public"
 
 
+class PublicationRefusedError(Exception):
+    """An export holds something that has not been cleared for the public."""
+
+
 def unlisted_fields(fields: ColumnOrName) -> Column:
     """On a row joined to its block's allowlist entry: those of the field names that the entry does not cover."""
     unlisted = F.array_except(fields, F.coalesce("allowed_fields", fields))
@@ -78,6 +83,15 @@ def find_violations(drafts: DataFrame, allowlist: DataFrame) -> DataFrame:
     )
 
 
+def require_cleared(block: str, rows: DataFrame, allowlist: DataFrame, classification: str = PUBLIC) -> None:
+    """Raise ``PublicationRefusedError`` if an export of this one block would have any violation."""
+    meta = [(0, 0, META_BLOCK, json.dumps({"data_classification": classification}))]
+    records = rows.select(F.lit(1), F.lit(0), F.lit(block), F.to_json(F.struct("*"), JSON_DIALECT))
+    export = literal_rows(rows.sparkSession, meta, SCHEMAS["publication_drafts"]).union(records)
+    if violations := find_violations(export, allowlist).select("block", "violation", "field").collect():
+        raise PublicationRefusedError("; ".join(" ".join(violation).strip() for violation in sorted(violations)))
+
+
 def publication_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Return the violations in the proposed payloads, and export, each record once, the payloads that have none."""
     drafts = read_table(spark, data_dir, "publication_drafts")

@@ -35,13 +35,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.csv(path, schema, multiLine=True, nullValue=_NULL_MARKER, enforceSchema=False, mode="FAILFAST")
 
 
-def write_json(df: DataFrame, path: str, decimals: int | None = None) -> None:
+def write_json(df: DataFrame, path: str, decimals: int | None = None, partition_by: str | None = None) -> None:
     """Write one strict JSON object per line: nulls are explicit, and NaN and the infinities become null.
 
     Doubles, also those in arrays, maps and structs, are rounded half to even if ``decimals`` is given.
     """
     columns = [_json_safe(F.col(field.name), field.dataType, decimals).alias(field.name) for field in df.schema]
-    df.select(*columns).write.options(**JSON_DIALECT).json(path)
+    df.select(*columns).write.save(path, "json", partitionBy=partition_by, **JSON_DIALECT)
 
 
 def _json_safe(value: Column, data_type: DataType, decimals: int | None) -> Column:

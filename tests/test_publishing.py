@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import pytest
+
 from granary.analysis.relations import RELATIONS, cross_country_fits
-from granary.plans.dashboard import publish_dashboard_data
-from granary.serving.audit import publication_audit
+from granary.plans.dashboard import publish_answer_headlines, publish_dashboard_data
+from granary.serving.audit import PublicationRefusedError, publication_audit
+from granary.serving.blocks import update_dashboard_blocks
 from granary.serving.indicators import INDICATORS, packed_indicator_series
 from granary.sources.tables import read_table
 from granary.statements import statement
 from tests.comparison import assert_same_rows, connect
-from tests.inputs import read_rows
+from tests.inputs import read_rows, write_tables
 from tests.outputs import csv_records, edition, json_records
 
 BLOCK_STATEMENTS = {
@@ -69,6 +72,52 @@ def test_only_clean_payloads_are_exported_and_each_record_once(spark, awkward_di
     assert [record["payload_id"] for record in json_records(edition(tmp_path) / "cleared_payloads")] == [1, 1, 1]
 
 
+def test_an_export_replaces_only_its_own_blocks_and_a_refused_one_none(spark, tmp_path):
+    public = '{"data_classification": "public"}'
+    exports = {
+        1: [("areas", '{"area": "unclassified"}')],
+        2: [("meta", public), ("areas", '{"area": "A"}'), ("areas", '{"area": "B"}'), ("Areas ", '{ "x":\n1}')],
+        3: [("meta", public), ("areas", '{"area": "C", "salary": 1}')],
+        4: [("meta", public), ("areas", '{"area": "D"}')],
+    }
+    records = [(payload, *record) for payload, own in exports.items() for record in own]
+    drafts = [dict(zip(("payload_id", "block", "record_json"), row), record_id=n) for n, row in enumerate(records)]
+    allowlist = [{"block": "meta"}, {"block": "Areas "}, {"block": "areas", "allowed_fields": ["area"]}]
+    data_dir = write_tables(tmp_path, publication_drafts=drafts * 2, publish_allowlist=allowlist)
+    assert_same_rows(
+        update_dashboard_blocks(spark, data_dir, f"{tmp_path}/out").where("block != 'meta'").collect(),
+        [
+            (1, "areas", 1, "refused", None, 0),
+            (2, "areas", 2, "superseded", 2, 2),
+            (2, "Areas ", 1, "live", 2, 1),
+            (3, "areas", 1, "refused", 2, 2),
+            (4, "areas", 1, "live", 4, 1),
+        ],
+    )
+    shown = spark.read.json(str(edition(tmp_path / "out/public") / "records"))
+    assert_same_rows(shown.select("payload_id", "block", "record_json").collect(), [records[4], *records[-2:]])
+    refusals = json_records(edition(tmp_path / "out/refusals") / "violations")
+    assert {record["payload_id"]: record["violation"] for record in refusals} == {1: "not_public", 3: "unlisted_field"}
+
+
+def test_the_answers_block_passes_the_same_check_before_it_is_replaced(spark, tiny_dir, tmp_path):
+    def publish(allowlist, **options):
+        publish_answer_headlines(spark, tiny_dir, str(tmp_path), ["q01"], allowlist, **options)
+
+    standard = read_table(spark, tiny_dir, "publish_allowlist")
+    publish(standard)
+    fields = "if(block = 'answers', array('question'), allowed_fields) AS allowed_fields"
+    refusals = {
+        "answers unlisted_block": (standard.where("block != 'answers'"), {}),
+        "answers unlisted_field findings": (standard.selectExpr("block", fields, "allowed_prefix"), {}),
+        "meta not_public": (standard, {"classification": "internal"}),
+    }
+    for reason, (allowlist, options) in refusals.items():
+        with pytest.raises(PublicationRefusedError, match=reason):
+            publish(allowlist, **options)
+    assert [path.name for path in (tmp_path / "dashboard_answers").iterdir()] == ["edition-000001"]
+
+
 def test_chart_series_are_written_rounded_and_returned_exact(spark, tiny_dir, tmp_path):
     exact = {
         row.area_code: row.agrifood_t_per_cap
