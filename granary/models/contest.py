@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row
@@ -11,14 +12,17 @@ from pyspark.sql import functions as F
 
 from granary.functions import named
 from granary.models import SEED
-from granary.models.estimators import Predictor, TrainingSet, no_predictions
+from granary.models.estimators import Model, Predictor, TrainingSet, no_predictions
 from granary.models.importance import VARIANT_KEY, shuffled_variants, summarise_importance
 from granary.models.preparation import fit_scales
+from granary.models.store import ModelStore
 from granary.operators.reshape import pivot_measures
 from granary.operators.sets import union_all
 from granary.workspace import in_parallel, materialize, task_count
 
 ROW_KEY = ["area_code", "year"]
+# A pass of boosting takes each row down many trees, so even this few are worth a task.
+_TRAINING_ROWS_PER_TASK = 5_000
 
 
 class Contest(ABC):
@@ -28,6 +32,7 @@ class Contest(ABC):
     same held-out rows that report its score, which flatters that score slightly.
     """
 
+    task: str
     features: Sequence[str]
     # The columns of the examples that are published beside the predictions.
     labels: Sequence[str]
@@ -36,9 +41,20 @@ class Contest(ABC):
     criterion: str
     loss_sign: int
 
-    def __init__(self, examples: DataFrame, entrants: dict[str, Callable[[TrainingSet], Predictor]]) -> None:
-        """``examples`` carry a ``split`` and must be cheap to read again. The order of ``entrants`` breaks ties."""
-        self.examples, self._entrants = examples, entrants
+    def __init__(
+        self,
+        examples: DataFrame,
+        fits: Mapping[str, partial[Model]],
+        baselines: Mapping[str, Predictor] | None = None,
+        models_dir: str | None = None,
+    ) -> None:
+        """``examples`` carry a ``split`` and must be cheap to read again. A fit's keywords are its settings.
+
+        Baselines need no fit. They win ties, and otherwise the earlier model does. Models are saved in ``models_dir``,
+        if given, and are taken from there for as long as their training rows and settings stay the same.
+        """
+        self.examples, self._fits, self._baselines = examples, fits, baselines or {}
+        self._entrants, self._store = [*self._baselines, *fits], ModelStore(examples.sparkSession, models_dir)
         self.test = examples.where("split = 'test'")
 
     @property
@@ -61,19 +77,35 @@ class Contest(ABC):
             *(f"avg({self.outcome}) FILTER (WHERE split = '{split}') AS {split}_mean" for split in ("train", "test")),
         ).first()
 
+    def _split(self, name: str) -> DataFrame:
+        columns = dict.fromkeys([*ROW_KEY, self.outcome, *self.features])
+        return self.examples.where(F.col("split") == name).select(*columns)
+
+    @cached_property
     def _training_set(self) -> TrainingSet:
-        train, n = self.examples.where("split = 'train'"), self.sizes.n_train
-        # Trees sample by position, so a fixed layout makes a fit independent of how the input happened to be split.
-        laid_out = train.repartition(task_count(train.sparkSession, n), *ROW_KEY).sortWithinPartitions(*ROW_KEY)
-        steps = [partial(materialize, self._weighted(laid_out)), partial(fit_scales, train, self.features)]
+        train, n = self._split("train"), self.sizes.n_train
+        spread = train.repartition(task_count(train.sparkSession, n, _TRAINING_ROWS_PER_TASK), *ROW_KEY)
+        steps = [partial(materialize, self._weighted(spread)), partial(fit_scales, train, self.features)]
         rows, scales = in_parallel(train.sparkSession, steps)
         return TrainingSet(rows, n, scales)
 
     def _fit(self, names: Sequence[str]) -> list[Predictor]:
         if not self.can_fit:
             return [no_predictions for _ in names]
-        train = self._training_set()
-        return in_parallel(self.test.sparkSession, (partial(self._entrants[name], train) for name in names))
+        preparing = threading.Lock()
+
+        def fit_anew(name: str) -> Model:
+            with preparing:
+                train = self._training_set
+            return self._fits[name](train)
+
+        def entrant(name: str) -> Predictor:
+            if name in self._baselines:
+                return self._baselines[name]
+            settings = self._fits[name].keywords
+            return self._store.fit_once(f"{self.task}/{name}", self._split("train"), settings, partial(fit_anew, name))
+
+        return in_parallel(self.test.sparkSession, (partial(entrant, name) for name in names))
 
     def fit(self, name: str) -> Predictor:
         """Fit only the named model."""
@@ -132,7 +164,7 @@ class Contest(ABC):
 
     def importance(self, repeats: int = 15, seed: int = SEED) -> DataFrame:
         """How much the winner's criterion suffers on the test rows when each feature in turn is shuffled."""
-        scored = materialize(self.predict(self.test.select(*dict.fromkeys([*ROW_KEY, self.outcome, *self.features]))))
+        scored = materialize(self.predict(self._split("test")))
         variants = shuffled_variants(scored, self.sizes.n_test, ROW_KEY, self.features, repeats, seed)
         rescored = self.predict(variants.where("NOT unchanged").drop("prediction"))
         measured = self.measure(rescored.unionByName(variants.where("unchanged")), VARIANT_KEY)

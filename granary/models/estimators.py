@@ -1,38 +1,43 @@
-"""The model families, fitted with MLlib. Each fit returns a ``Predictor`` that prepares raw feature columns itself.
+"""The model families. Each fit returns a ``Model``, which is plain data and prepares raw feature columns itself.
 
 Regressors learn ``target``. Classifiers learn ``label`` under ``weight`` and predict the probability of label 1.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+import pyarrow as pa
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from granary.models import SEED
-from granary.models.fits import fit_once
-from granary.models.preparation import Scale, filled_array, standardised_array
-from granary.operators.arrays import sum_over_batches
-from granary.workspace import MAX_CONCURRENT_ACTIONS, in_parallel
+from granary.functions import named
+from granary.models.binning import fit_edges
+from granary.models.boosting import Boosting, Loss, boost, log_loss, squared_loss
+from granary.models.forest import Forest, grow_forest
+from granary.models.preparation import Scale, standardised_array
+from granary.models.trees import Trees, both_sides
+from granary.operators.arrays import as_matrix, sum_over_batches
 
 # Adds the column ``prediction`` to rows that have the features.
 Predictor = Callable[[DataFrame], DataFrame]
 
-# The deepest tree that MLlib can grow.
-MAX_DEPTH = 30
+# How a model's margin becomes its prediction.
+LINKS: dict[str, Callable[[Column], Column]] = {
+    "identity": lambda margin: margin,
+    "logistic": lambda margin: 1 / (1 + F.exp(-margin)),
+    "share": lambda margin: F.least(margin, F.lit(1.0)),
+}
+
 _MAX_NEWTON_STEPS = 10
 # The error that remains after a Newton step is of the order of that step's square.
-_LAST_NEWTON_STEP = 1e-5
+LAST_NEWTON_STEP = 1e-5
 
 
 @dataclass(frozen=True)
@@ -44,94 +49,65 @@ class TrainingSet:
     scales: Sequence[Scale]
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """Settings of gradient-boosted trees. Every round is fitted, on all training rows, in ``depth`` passes."""
-
-    rounds: int
-    rate: float
-    depth: int
-    leaf_rows: int
-    seed: int = SEED
-
-
-@dataclass(frozen=True)
-class Forest:
-    """Settings of a random forest whose trees grow until their leaves are pure or small.
-
-    Every tree draws its own bootstrap sample from all training rows: as many as there are, up to ``rows_per_tree``.
-    That bounds the size of the model, which every scoring task must hold.
-    """
-
-    trees: int = 500
-    leaf_rows: int = 5
-    features_per_split: str = "sqrt"
-    rows_per_tree: int = 100_000
-    seed: int = SEED
-
-
 @dataclass(frozen=True)
 class LinearModel:
     """A predictor that is plain numbers: an intercept, followed by the coefficients of the standardised features."""
 
     scales: Sequence[Scale]
     coefficients: Sequence[float]
-
-    @property
-    def value(self) -> Column:
-        """The weighted sum for a row of raw features."""
-        inputs = ["1", *(scale.standardised for scale in self.scales)]
-        return F.expr(" + ".join(f"{weight!r}D * {value}" for weight, value in zip(self.coefficients, inputs)))
+    link: str = "identity"
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("prediction", self.value)
+        inputs = ["1", *(scale.standardised for scale in self.scales)]
+        margin = F.expr(" + ".join(f"{weight!r}D * {value}" for weight, value in zip(self.coefficients, inputs)))
+        return rows.withColumn("prediction", LINKS[self.link](margin))
 
 
 @dataclass(frozen=True)
-class BoostedModel:
-    """A predictor around MLlib's boosted trees. ``prediction`` is taken from the columns that the ensemble adds."""
-
-    ensemble: Model
-    scales: Sequence[Scale]
-    prediction: Column
+class TreeModel:
+    """A predictor that adds up trees, and the feature ``start_from`` if there is one.
 
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        transformed = self.ensemble.transform(_with_vector(rows, filled_array(self.scales)))
-        return transformed.select(*rows.columns, self.prediction.alias("prediction"))
+    The trees see a missing feature as a gap, or as its training median if the model ``fills_gaps``.
+    """
 
+    scales: Sequence[Scale]
+    trees: Trees | None = None
+    link: str = "identity"
+    fills_gaps: bool = False
+    start_from: str | None = None
 
-@dataclass(frozen=True)
-class ForestModel:
-    """A predictor that averages the probability of label 1 over all trees of several MLlib forests."""
+    @property
+    def inputs(self) -> list[str]:
+        """SQL for each feature as the trees see it."""
+        return [scale.filled if self.fills_gaps else f"double({scale.feature})" for scale in self.scales]
 
-    groves: Sequence[Model]
-    scales: Sequence[Scale]
+    @property
+    def values(self) -> Column:
+        """The inputs as one array."""
+        return F.expr(f"array({', '.join(self.inputs)})")
 
     @property
-    def n_trees(self) -> int:
-        """The size of the whole forest."""
-        return sum(grove.getNumTrees for grove in self.groves)
+    def first_guess(self) -> Column:
+        """The margin before any tree."""
+        filled = {scale.feature: scale.filled for scale in self.scales}
+        return F.expr(filled[self.start_from] if self.start_from else "0D")
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        voted = _with_vector(rows, filled_array(self.scales)).withColumn("votes", F.lit(0.0))
-        for grove in self.groves:
-            votes = F.col("votes") + vector_to_array(F.col("rawPrediction"))[1]
-            voted = grove.transform(voted).select(*rows.columns, "features", votes.alias("votes"))
-        return voted.select(*rows.columns, (F.col("votes") / self.n_trees).alias("prediction"))
+        trees = self.trees
 
+        @F.arrow_udf("double")
+        def sum_of_trees(values: pa.Array) -> pa.Array:
+            return pa.array(trees.total(both_sides(as_matrix(values))))
 
-def no_predictions(rows: DataFrame) -> DataFrame:
-    """The predictor that stands in where nothing could be fitted. It returns no rows."""
-    return rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
+        return rows.withColumn("prediction", LINKS[self.link](self.first_guess + sum_of_trees(self.values)))
 
 
-def formula(prediction: Column) -> Predictor:
-    """A predictor that is one column expression over the features."""
-    return lambda rows: rows.withColumn("prediction", prediction)
+Model = LinearModel | TreeModel
 
 
-def _with_vector(rows: DataFrame, values: Column) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(values))
+def no_predictions(rows: DataFrame) -> DataFrame:
+    """The predictor that stands in where nothing could be fitted. It returns no rows."""
+    return rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
 
 
 def _informative(scales: Sequence[Scale]) -> Sequence[Scale]:
@@ -141,7 +117,7 @@ def _informative(scales: Sequence[Scale]) -> Sequence[Scale]:
 
 def _fit_linear(estimator: Estimator, rows: DataFrame, scales: Sequence[Scale]) -> np.ndarray:
     """The intercept, followed by the coefficients of the standardised features."""
-    model = estimator.fit(_with_vector(rows, standardised_array(scales)))
+    model = estimator.fit(rows.withColumn("features", array_to_vector(standardised_array(scales))))
     return np.r_[model.intercept, model.coefficients.toArray()]
 
 
@@ -154,7 +130,7 @@ def fit_ridge(train: TrainingSet, alpha: float = 1.0) -> LinearModel:
     return LinearModel(scales, _fit_linear(estimator, train.rows, scales).tolist())
 
 
-def fit_logistic(train: TrainingSet, strength: float = 0.5) -> Predictor:
+def fit_logistic(train: TrainingSet, strength: float = 0.5) -> LinearModel:
     """Minimise ``strength`` times the weighted log loss plus half the squared coefficients.
 
     MLlib's solver gets near the optimum safely but then creeps. From there, Newton steps each double the exact digits.
@@ -166,17 +142,17 @@ def fit_logistic(train: TrainingSet, strength: float = 0.5) -> Predictor:
     for _ in range(_MAX_NEWTON_STEPS):
         step = _newton_step(examples, coefficients, strength)
         coefficients = coefficients - step
-        if np.abs(step).max() < _LAST_NEWTON_STEP:
+        if np.abs(step).max() < LAST_NEWTON_STEP:
             break
-    return formula(1 / (1 + F.exp(-LinearModel(scales, coefficients.tolist()).value)))
+    return LinearModel(scales, coefficients.tolist(), "logistic")
 
 
 def _newton_step(examples: DataFrame, coefficients: np.ndarray, strength: float) -> np.ndarray:
-    def derivatives(batch: pd.DataFrame) -> np.ndarray:
+    def derivatives(batch: pa.RecordBatch) -> np.ndarray:
         """The log loss's matrix of second derivatives, with its gradient as one more row."""
-        x, weight = np.c_[np.ones(len(batch)), np.stack(batch["x"])], batch["weight"].to_numpy()
-        p = (1 + np.tanh(x @ coefficients / 2)) / 2
-        return np.vstack([x.T * (weight * p * (1 - p)), weight * (p - batch["label"].to_numpy())]) @ x
+        x = np.c_[np.ones(len(batch)), as_matrix(batch["x"])]
+        gradient, curvature = log_loss(x @ coefficients, batch["label"].to_numpy()) * batch["weight"].to_numpy()
+        return np.vstack([x.T * curvature, gradient]) @ x
 
     size = len(coefficients)
     loss = strength * sum_over_batches(examples, derivatives, (size + 1, size))
@@ -184,60 +160,28 @@ def _newton_step(examples: DataFrame, coefficients: np.ndarray, strength: float)
     return np.linalg.solve(loss[:-1] + np.diag(penalised), loss[-1] + penalised * coefficients)
 
 
-def _fit_trees(estimator: Estimator, train: TrainingSet, *outcome: str | Column) -> Model:
-    examples = _with_vector(train.rows, filled_array(train.scales)).select("features", *outcome)
-    settings = frozenset((param.name, value) for param, value in estimator.extractParamMap().items())
-    return fit_once(examples, (type(estimator), settings), lambda: estimator.fit(examples))
+def _boosted(model: TreeModel, rows: DataFrame, outcome: str, loss: Loss, settings: Boosting) -> TreeModel:
+    examples = rows.select("weight", *named(values=model.values, outcome=F.col(outcome), margin=model.first_guess))
+    return replace(model, trees=boost(examples, fit_edges(rows, model.inputs), loss, settings))
 
 
-def _boosting_parameters(settings: Boosting) -> dict[str, float]:
-    return {
-        "maxIter": settings.rounds,
-        "stepSize": settings.rate,
-        "maxDepth": settings.depth,
-        "minInstancesPerNode": settings.leaf_rows,
-        "seed": settings.seed,
-    }
-
-
-def fit_boosted_regressor(train: TrainingSet, settings: Boosting, start_from: str) -> BoostedModel:
+def fit_boosted_regressor(train: TrainingSet, settings: Boosting, start_from: str) -> TreeModel:
     """Boost trees under squared loss, starting from the feature ``start_from`` as the first guess.
 
     Trees cannot predict beyond the values they were grown on, so on a rising series they only correct that guess.
     """
-    guess = F.expr(next(scale.filled for scale in train.scales if scale.feature == start_from))
-    shortfall = (F.col("target") - guess).alias("label")
-    ensemble = _fit_trees(GBTRegressor(**_boosting_parameters(settings)), train, shortfall)
-    return BoostedModel(ensemble, train.scales, guess + F.col("prediction"))
+    rows = train.rows.withColumn("weight", F.lit(1.0))
+    return _boosted(TreeModel(train.scales, start_from=start_from), rows, "target", squared_loss, settings)
 
 
-def fit_boosted_classifier(train: TrainingSet, settings: Boosting) -> BoostedModel:
-    """Boost trees under weighted log loss."""
-    estimator = GBTClassifier(weightCol="weight", **_boosting_parameters(settings))
-    ensemble = _fit_trees(estimator, train, "label", "weight")
-    return BoostedModel(ensemble, train.scales, vector_to_array(F.col("probability"))[1])
+def fit_boosted_classifier(train: TrainingSet, settings: Boosting) -> TreeModel:
+    """Boost trees under weighted log loss, starting from even odds."""
+    return _boosted(TreeModel(train.scales, link="logistic"), train.rows, "label", log_loss, settings)
 
 
-def fit_forest(train: TrainingSet, settings: Forest) -> ForestModel:
-    """Grow a random forest under the rows' weights, as several groves at once.
-
-    Trees are independent, so this is the same forest. But MLlib chooses all splits of a pass in as many tasks as the
-    rows have partitions, and deep trees on few rows would leave the other cores idle.
-    """
-    per_grove = math.ceil(settings.trees / MAX_CONCURRENT_ACTIONS)
-
-    def grow_grove(first_tree: int) -> Model:
-        estimator = RandomForestClassifier(
-            weightCol="weight",
-            numTrees=min(per_grove, settings.trees - first_tree),
-            maxDepth=MAX_DEPTH,
-            minInstancesPerNode=settings.leaf_rows,
-            featureSubsetStrategy=settings.features_per_split,
-            subsamplingRate=min(1.0, settings.rows_per_tree / train.n),
-            # MLlib seeds partition p with seed + p, so the groves' seeds must lie far apart.
-            seed=settings.seed + (first_tree << 20),
-        )
-        return _fit_trees(estimator, train, "label", "weight")
-
-    groves = (partial(grow_grove, first_tree) for first_tree in range(0, settings.trees, per_grove))
-    return ForestModel(in_parallel(train.rows.sparkSession, groves), train.scales)
+def fit_forest(train: TrainingSet, settings: Forest) -> TreeModel:
+    """Grow a random forest on the filled features. It balances the labels itself, and so ignores ``weight``."""
+    model = TreeModel(train.scales, link="share", fills_gaps=True)
+    identity = F.xxhash64(*train.rows.drop("weight").columns)
+    examples = train.rows.select(*named(row=identity, values=model.values, outcome=F.col("label")))
+    return replace(model, trees=grow_forest(examples, train.n, fit_edges(train.rows, model.inputs), settings))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from granary.models.boosting import Boosting
 from granary.models.contest import Contest
-from granary.models.estimators import Boosting
 from granary.models.features import RISK_INPUTS, YIELD_INPUTS
 from granary.models.hunger_risk import RISK_SETTINGS, RiskContest, RiskSettings
 from granary.models.metrics import DECISION_THRESHOLD
@@ -63,9 +63,15 @@ def draw_watchlists(
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
-def _contests(wh: Warehouse, boosting: Boosting, risk: RiskSettings) -> tuple[YieldContest, RiskContest]:
+def both_contests(
+    wh: Warehouse,
+    boosting: Boosting = YIELD_BOOSTING,
+    risk: RiskSettings = RISK_SETTINGS,
+    models_dir: str | None = None,
+) -> tuple[YieldContest, RiskContest]:
+    """The yield and the risk contest, on one panel."""
     panel = materialize(build_feature_panel(wh, (*YIELD_INPUTS, *RISK_INPUTS)))
-    return YieldContest(panel, boosting), RiskContest(panel, risk)
+    return YieldContest(panel, boosting, models_dir), RiskContest(panel, risk, models_dir)
 
 
 def watchlists(
@@ -74,9 +80,10 @@ def watchlists(
     out_dir: str | None = None,
     boosting: Boosting = YIELD_BOOSTING,
     risk: RiskSettings = RISK_SETTINGS,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Write next year's yield forecasts and the latest risk scores, and return the two watchlists drawn from them."""
-    yields, risks = _contests(Warehouse.open(spark, data_dir), boosting, risk)
+    yields, risks = both_contests(Warehouse.open(spark, data_dir), boosting, risk, models_dir)
     with job_output(spark, out_dir, "watchlists") as folder:
         in_parallel(
             spark,
@@ -94,22 +101,24 @@ def held_out_predictions(
     out_dir: str | None = None,
     boosting: Boosting = YIELD_BOOSTING,
     risk: RiskSettings = RISK_SETTINGS,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Every yield and risk model's prediction for every test row, beside the country and what was observed.
 
     Each task is also written as one CSV table with a column per model.
     """
 
-    def publish(task: str, contest: Contest, path: str) -> DataFrame:
+    def publish(contest: Contest, path: str) -> DataFrame:
         write_csv(contest.side_by_side(), path)
-        marks = {"task": F.lit(task), "target": F.col(contest.outcome), "is_best": F.col("model") == contest.winner}
+        is_best = F.col("model") == contest.winner
+        marks = {"task": F.lit(contest.task), "target": F.col(contest.outcome), "is_best": is_best}
         judged = contest.predictions.withColumns(marks).dropna(subset=["is_best"])
         return judged.to(StructType.fromDDL(_PREDICTIONS_SCHEMA))
 
-    yields, risks = _contests(Warehouse.open(spark, data_dir), boosting, risk)
+    yields, risks = both_contests(Warehouse.open(spark, data_dir), boosting, risk, models_dir)
     with job_output(spark, out_dir, "predictions") as folder:
         tasks = [
-            partial(publish, "yield_forecast", yields, f"{folder}/yield_predictions"),
-            partial(publish, "risk_classifier", risks, f"{folder}/risk_predictions"),
+            partial(publish, yields, f"{folder}/yield_predictions"),
+            partial(publish, risks, f"{folder}/risk_predictions"),
         ]
         return union_all(in_parallel(spark, tasks))

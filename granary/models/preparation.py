@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,8 +40,16 @@ def fit_scales(rows: DataFrame, features: Sequence[str]) -> list[Scale]:
     MLlib's ``Imputer`` does not interpolate its median, and its ``StandardScaler`` takes the sample deviation; either
     would move the optimum of a penalised model.
     """
-    cells = rows.unpivot([], list(features), "feature", "value")
-    moments = cells.groupBy("feature").agg(
+    return fit_group_scales(rows.withColumn("_all", F.lit(0)), features, "_all")[0]
+
+
+def fit_group_scales(
+    rows: DataFrame, features: Sequence[str], group: str, complete: Collection[str] = ()
+) -> defaultdict[int, list[Scale]]:
+    """``fit_scales`` for each of a few groups at once. The ``complete`` features need no filling, and get no median."""
+    keys, cells = [group, "feature"], rows.unpivot(group, list(features), "feature", "value")
+    middles = medians(cells.where(~F.col("feature").isin(*complete)), keys, "value")
+    moments = cells.groupBy(*keys).agg(
         *named(
             known=share_where(F.isnotnull("value")),
             mean=F.avg("value"),
@@ -49,19 +58,16 @@ def fit_scales(rows: DataFrame, features: Sequence[str]) -> list[Scale]:
         )
     )
     # Filling mixes the known values with copies of their median, so the mixture's moments need no second pass.
-    filled = moments.join(medians(cells, ["feature"], "value"), "feature").selectExpr(
-        "feature",
+    filled = moments.where("known > 0").join(middles, keys, "left").fillna(0, ["median"]).selectExpr(
+        *keys,
         "median",
         "mean + (1 - known) * (median - mean) AS mean",
         "if(varies, sqrt(known * variance + known * (1 - known) * pow(median - mean, 2)), 0) AS deviation",
     )
-    scales = {row.feature: Scale(*row) for row in filled.collect()}
-    return [scales.get(feature, Scale(feature)) for feature in features]
-
-
-def filled_array(scales: Sequence[Scale]) -> Column:
-    """The filled features as one array."""
-    return F.expr(f"array({', '.join(scale.filled for scale in scales)})")
+    scales = defaultdict(lambda: list(map(Scale, features)))
+    for number, feature, *figures in filled.collect():
+        scales[number][features.index(feature)] = Scale(feature, *figures)
+    return scales
 
 
 def standardised_array(scales: Sequence[Scale]) -> Column:

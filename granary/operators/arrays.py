@@ -2,23 +2,48 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+# About the most partial sums that one task, or the driver, has to add up.
+FAN_IN = 16
+_PARTIAL_SUM = StructType([StructField("sum", BinaryType())])
+
+
+def as_matrix(arrays: pa.Array) -> np.ndarray:
+    """A non-empty column of equally long arrays of doubles, with NaN for null."""
+    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
 
 
 def sum_over_batches(
-    df: DataFrame, statistic: Callable[[pd.DataFrame], np.ndarray], shape: tuple[int, ...]
+    df: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of ``statistic`` over all batches of rows. What is shuffled and collected depends on ``shape`` only."""
-    columns = [f"sum{position}" for position in range(shape[-1])]
+    """The sum of ``statistic`` over all batches of a materialised table.
+
+    Every task passes on one compressed array, and these are added up in a tree. What a task or the driver receives
+    therefore depends on ``shape`` only, and not on the number of rows or of tasks.
+    """
+
+    def summed(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(map(term, batches), np.zeros(shape)).ravel()
+            yield pa.record_batch({"sum": [pa.compress(total, "lz4", asbytes=True)]})
+
+        return rows.mapInArrow(sum_partition, _PARTIAL_SUM)
 
-    def sum_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = sum(map(statistic, batches), np.zeros(shape))
-        yield pd.DataFrame(sums.reshape(-1, len(columns)), columns=columns).reset_index(names="slot")
+    def add_up(partial_sums: pa.RecordBatch | pa.Table) -> np.ndarray:
+        total = np.zeros(shape)
+        for cell in partial_sums["sum"]:
+            total += np.frombuffer(pa.decompress(cell.as_buffer(), total.nbytes, "lz4")).reshape(shape)
+        return total
 
-    schema = "slot int, " + ", ".join(f"{name} double" for name in columns)
-    totals = df.mapInPandas(sum_partition, schema).groupBy("slot").sum(*columns)
-    return np.array(sorted(totals.collect()))[:, 1:].reshape(shape)
+    sums, tasks = summed(df, statistic), df.rdd.getNumPartitions()
+    while tasks > FAN_IN:
+        tasks = math.ceil(tasks / FAN_IN)
+        sums = summed(sums.repartition(tasks), add_up)
+    return add_up(sums.toArrow())

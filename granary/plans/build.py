@@ -23,7 +23,7 @@ from granary.operators.sets import literal_rows
 from granary.plans.dashboard import publish_dashboard_data
 from granary.plans.report import Report
 from granary.plans.stage_log import STARTED, Outcome, StageLog
-from granary.plans.training import MODEL_SETTINGS, ModelSettings, train_models
+from granary.plans.training import FITTED, MODEL_SETTINGS, ModelSettings, train_models
 from granary.quality.gate import Verdict, quality_gate
 from granary.sources.editions import latest_edition, new_edition
 from granary.sources.filesystem import fingerprint
@@ -172,7 +172,8 @@ class Build:
 
     def _train(self) -> Outcome:
         with new_edition(self.spark, self._root("models")) as folder:
-            return Outcome("done", train_models(self._warehouse(), folder, self.models).count())
+            panel = train_models(self._warehouse(), folder, self.models, self._root(f"models/{FITTED}"))
+        return Outcome("done", panel.count())
 
     def _publish(self) -> Outcome:
         blocks = publish_dashboard_data(

@@ -25,9 +25,13 @@ def _data_folder(name: str) -> str:
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    # A zone with daylight saving time shows up any result that depends on the session's zone.
-    session = local_session(min(8, os.cpu_count()), settings={"spark.sql.session.timeZone": "America/New_York"})
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    settings = {
+        # A zone with daylight saving time shows up any result that depends on the session's zone.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("databases")),
+    }
+    session = local_session(min(8, os.cpu_count()), settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -64,10 +68,3 @@ def default_contests(spark: SparkSession, sample_dir: str) -> Iterator[dict[type
     wh = Warehouse.open(spark, sample_dir)
     with ThreadPoolExecutor() as pool:
         yield {kind: pool.submit(fitted, kind.of(wh)) for kind in (YieldContest, RiskContest)}
-
-
-@pytest.fixture(scope="session", autouse=True)
-def _head_start(request: pytest.FixtureRequest) -> None:
-    """Boosting to full length keeps one core busy for minutes, so it runs beside the tests that come before."""
-    if any("default_contests" in test.fixturenames for test in request.session.items):
-        request.getfixturevalue("default_contests")

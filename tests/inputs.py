@@ -15,7 +15,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from granary.models.estimators import Boosting, Forest
+from granary.models.boosting import Boosting
+from granary.models.forest import Forest
 from granary.models.hunger_risk import RiskSettings
 from granary.models.typology import Clustering
 from granary.plans.training import ModelSettings

@@ -10,7 +10,7 @@ from granary.cli import main
 from granary.ingest.pins import PinMismatchError
 from granary.models.outputs import OUTPUT_SCHEMAS, read_model_output
 from granary.models.typology import Clustering
-from granary.plans import build
+from granary.plans import training
 from granary.plans.build import STAGES, Build, full_build
 from granary.plans.configuration import CLEARED_FIELDS, UNCHECKED_BLOCKS
 from granary.plans.sql_catalog import warehouse_sql_catalog
@@ -35,13 +35,15 @@ def test_a_stopped_build_resumes_and_publishes_everything(spark, sample_dir, tmp
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(build, "train_models", stop)
+        patch.setattr(training, "scorecard_metrics", stop)
         Build(spark, sample_dir, str(tmp_path), accept_new_releases=True, models=SMALL_MODELS).run()
     outcomes = Build(spark, sample_dir, str(tmp_path), accept_new_releases=True, models=SMALL_MODELS).run()
 
     assert statuses(outcomes) == ["done"] * 6
     starts = [line["stage"] for line in read_rows(str(tmp_path), "stage_log") if line["status"] == "started"]
     assert sorted(starts) == sorted([*STAGES, "ml"])
+    # All six models were saved before the stop, and none was fitted again.
+    assert [path.name for path in tmp_path.glob("models/fitted/*/*/*")] == ["edition-000001"] * 6
     with connect(str(edition(tmp_path / "warehouse"))) as connection:
         facts = len(connection.table("observation"))
         features, indicators = (len(connection.sql(statement(name))) for name in ("feature_panel", "indicator_panel"))
@@ -123,6 +125,8 @@ def test_sql_users_get_every_table_and_view_even_of_a_warehouse_that_fails_its_c
     sizes = {name: row.n_rows for name, row in catalog.items() if row.n_rows}
     assert sizes == {**single_rows, "dim_domain": 2, "dq_check": 13}
     assert all(spark.sql(f"SELECT * FROM {name}").columns == row.column_names for name, row in catalog.items())
+    later = spark.newSession()
+    assert all(later.table(name).count() == row.n_rows for name, row in catalog.items())
 
 
 def test_a_changed_release_is_loaded_only_once_it_is_accepted(spark, tmp_path, capsys):

@@ -7,10 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from granary.ingest.releases import staged_release
-from granary.models import hunger_risk, outputs, screening, yield_forecast
+from granary.models import hunger_risk, outputs, rescoring, screening, yield_forecast
+from granary.models.boosting import Boosting
 from granary.models.estimators import (
-    Boosting,
-    Forest,
     TrainingSet,
     fit_boosted_classifier,
     fit_boosted_regressor,
@@ -19,7 +18,7 @@ from granary.models.estimators import (
     fit_ridge,
 )
 from granary.models.features import RISK_FEATURES, YIELD_FEATURES, risk_features, yield_forecast_features
-from granary.models.fits import forget_fits
+from granary.models.forest import Forest
 from granary.models.importance import shuffled_variants
 from granary.models.metrics import classification_metrics, roc_curves
 from granary.models.panel import build_feature_panel
@@ -31,37 +30,10 @@ from granary.warehouse import Warehouse
 from granary.workspace import materialize
 from tests.comparison import assert_same_rows
 from tests.inputs import FEW_ROUNDS, SMALL_MODELS, area, fact, write_tables
+from tests.linear import auc_by_pairs, logistic_by_hand, ridge_by_hand, table
 from tests.outputs import csv_records, edition
 
 
-def table(df):
-    return df.toPandas().set_index(["area_code", "year"], drop=False).sort_index()
-
-
-def standardised(rows, train, features):
-    """A design matrix with a leading column of ones, prepared with the training rows' statistics."""
-    medians = train[list(features)].astype(float).median().fillna(0)
-    x, known = (frame[list(features)].astype(float).fillna(medians).to_numpy() for frame in (rows, train))
-    return np.c_[np.ones(len(x)), (x - known.mean(axis=0)) / np.where(np.ptp(known, axis=0) > 0, known.std(axis=0), 1)]
-
-
-def penalty(features):
-    return np.diag([0.0] + [1.0] * len(features))
-
-
-def ridge_by_hand(examples, rows):
-    train = examples[examples.split == "train"]
-    x = standardised(train, train, YIELD_FEATURES)
-    return standardised(rows, train, YIELD_FEATURES) @ np.linalg.solve(
-        x.T @ x + penalty(YIELD_FEATURES), x.T @ train.target
-    )
-
-
-def auc_by_pairs(scored):
-    positive, negative = (scored.prediction[scored.label == label].to_numpy() for label in (1, 0))
-    return (np.sign(positive[:, None] - negative).mean() + 1) / 2
-
-
 @pytest.fixture(scope="module")
 def panel(spark, sample_dir):
     return materialize(build_feature_panel(Warehouse.open(spark, sample_dir)))
@@ -97,14 +69,7 @@ def test_ridge_reaches_the_closed_form_optimum(spark, request, folder):
 def test_logistic_regression_reaches_newtons_optimum(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     examples = table(risk_features(spark, data_dir))
-    train, test = examples[examples.split == "train"], examples[examples.split == "test"]
-    x, y = standardised(train, train, RISK_FEATURES), train.label.to_numpy()
-    weights, coefficients = 0.5 * len(y) / (2 * np.bincount(y)[y]), np.zeros(x.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-x @ coefficients))
-        curvature = (x.T * (weights * p * (1 - p))) @ x + penalty(RISK_FEATURES)
-        coefficients -= np.linalg.solve(curvature, x.T @ (weights * (p - y)) + penalty(RISK_FEATURES) @ coefficients)
-    expected = 1 / (1 + np.exp(-standardised(test, train, RISK_FEATURES) @ coefficients))
+    expected = logistic_by_hand(examples, examples[examples.split == "test"])
     scores = table(hunger_risk.logistic_hunger_risk(spark, data_dir)).risk_score
     assert scores.to_numpy() == pytest.approx(expected, rel=1e-8)
 
@@ -141,22 +106,9 @@ def test_every_family_copes_with_degenerate_training_rows(spark, n, x):
         assert all(0 <= probability <= 1 for probability in predictions(classifier))
 
 
-def test_a_fit_is_reused_only_for_the_same_rows_and_settings(spark):
-    def ensemble(target, boosting=FEW_ROUNDS):
-        rows = materialize(spark.range(60, numPartitions=1).selectExpr("double(id) AS x", f"{target} AS target"))
-        return fit_boosted_regressor(TrainingSet(rows, 60, [Scale("x")]), boosting, "x").ensemble
-
-    first = ensemble("sin(id)")
-    assert ensemble("sin(id)") is first
-    assert ensemble("sin(id) + int(id = 7)") is not first and ensemble("sin(id)", Boosting(2, 0.3, 3, 15)) is not first
-
-
-def test_by_default_every_tree_is_grown_and_the_forest_has_no_depth_limit(yields, risks):
-    boosted, forest = [contest.models["boosted"].ensemble for contest in (yields, risks)], risks.models["forest"]
-    assert [*(ensemble.getNumTrees for ensemble in boosted), forest.n_trees] == [600, 400, 500]
-    assert all(ensemble.getSubsamplingRate() == 1 for ensemble in (*boosted, *forest.groves))
-    assert not any(ensemble.isSet("validationIndicatorCol") for ensemble in boosted)
-    assert all(grove.getMaxDepth() == 30 for grove in forest.groves)
+def test_by_default_every_tree_is_grown_and_only_the_forest_fills_gaps(yields, risks):
+    models = yields.models["boosted"], risks.models["boosted"], risks.models["forest"]
+    assert [(len(model.trees.roots), model.fills_gaps) for model in models] == [(600, False), (400, False), (500, True)]
 
 
 def test_yield_models_are_scored_on_all_held_out_rows(yields):
@@ -270,7 +222,6 @@ def test_every_classifier_ranks_the_held_out_years_well(risks):
 
 def test_a_forest_does_not_depend_on_how_its_input_is_split(spark, sample_dir, risks):
     wh = Warehouse.open(spark, sample_dir)
-    forget_fits(spark)
     refitted = hunger_risk.forest_hunger_risk.on(wh.with_facts(wh.observation.repartition(5)))
     expected = risks.predictions.where("model = 'forest'").drop("model", *risks.labels)
     assert_same_rows(refitted.collect(), expected.collect())
@@ -354,6 +305,7 @@ def test_watchlists_rank_without_gaps_and_put_unknown_changes_last(spark, tmp_pa
         outputs.watchlists,
         outputs.held_out_predictions,
         screening.screen_reported_yields,
+        rescoring.rescore_saved_models,
     ],
 )
 def test_without_anything_to_learn_from_there_are_no_rows(spark, tmp_path, query):
