@@ -1,7 +1,7 @@
 """Verify every pair of items that share a blocking key, without ever making a row per pair.
 
-An item has one key per slot: a MinHash band, or a block of a SimHash. The items with the same key are a bucket, and the
-smallest id in it is its anchor. Similar items meet in many buckets, so the buckets of one anchor are merged into a
+An item has one key per slot: a MinHash band, or some blocks of a SimHash. The items with the same key are a bucket, and
+the smallest id in it is its anchor. Similar items meet in many buckets, so the buckets of one anchor are merged into a
 neighbourhood, to which each text travels only once. A neighbourhood that is too large for a task is cut into parts,
 and every two parts form a tile of bounded size. A pair is verified in exactly one tile: the one that holds the bucket
 of the first slot in which the two agree.
@@ -52,7 +52,11 @@ def neighbourhoods(items: DataFrame, store: Store) -> DataFrame:
     buckets = entries.groupBy("key").agg(F.min("id").alias("anchor"), F.count("*").alias("size"))
     shared = store(buckets.where("size > 1").drop("size"))
     masks = lookup(entries, shared, "key").groupBy("anchor", "id").agg(F.expr("bit_or(shiftleft(1L, slot)) AS slots"))
-    seats = store(masks.join(items, "id"))
+    return with_parts(store(masks.join(items, "id")), store)
+
+
+def with_parts(seats: DataFrame, store: Store) -> DataFrame:
+    """Add to stored seats the number of ``parts`` that their neighbourhood is cut into."""
     parts = _parts_for(F.count("*"), F.sum("length"))
     crowded = store(seats.groupBy("anchor").agg(parts.alias("parts")).where("parts > 1"))
     return lookup(seats, crowded, "anchor", "left").fillna({"parts": 1})

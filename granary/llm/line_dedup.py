@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import hashlib
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched
@@ -12,46 +12,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.llm.batches import Columns, Slices, map_texts
-from granary.llm.blocking import Tile, linked_groups, neighbourhoods
+from granary.llm.blocking import Tile, linked_groups, with_parts
 from granary.llm.corpus import document_key
+from granary.llm.edits import edit_similar
 from granary.llm.expressions import let
-from granary.llm.hamming import BLOCK_BITS, hamming_clusters
+from granary.llm.simhash import SIGNATURE_WORDS, BlockKeys, hamming_radius, near_seats, simhash
 from granary.llm.staging import Store, scratch_tables, stored
-from granary.llm.words import ALPHANUMERIC, Words, odd_multipliers, term_counts
+from granary.llm.words import ALPHANUMERIC
 from granary.operators.joins import broadcast_if_few
 
 _NORMAL_FORM = ALPHANUMERIC.translate(bytes.maketrans(b"123456789", b"000000000"))
 _HAS_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-_LINES_PER_STEP = 2048
-# Applied to 32 random bits, these leave a float with a random sign and a size between 2 and 2 ** 65.
-_VOTE_KEPT_BITS, _VOTE_SET_BITS = np.uint32(0x9FFFFFFF), np.uint32(0x40000000)
+_LINES_PER_STEP = 128
 
 
-def dedup_lines(
-    docs: DataFrame, *, similarity: float = 0.85, blocks: int = 8, max_distance: int | None = None
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, *, similarity: float = 0.85, recall: float = 0.9) -> DataFrame:
     """Keep only the first occurrence, by ``doc_id`` and line number, of each group of similar lines.
 
     Lines end at line feeds. They are compared in normal form: without case or ASCII punctuation, with every digit as
-    0. Equal lines are merged before anything is joined, so a line on every page costs one row per task. Each distinct
-    line has a SimHash of ``blocks`` blocks of 32 bits. Two lines are linked exactly if they differ in at most
-    ``max_distance`` bits and have an edit similarity of ``similarity`` or more; a group is what links connect. By
-    default that distance is the ``hamming_radius`` of the similarity, and the pigeonhole keys always cover all of it.
+    0. Equal lines are merged before anything is joined, so a line on every page costs one row per task. Distinct lines
+    are joined on blocks of their SimHash, and linked if they lie within its Hamming radius and have an edit similarity
+    of ``similarity`` or more; a group is what links connect. Of the pairs that only just reach that similarity, a share
+    of ``recall`` is found, and of closer ones nearly all. Lines of any length are taken whole.
 
     Returns every input row with its columns, the new ``text``, ``n_lines`` and ``n_removed``; columns of those names
     are replaced. Lines without a word always stay. A null text stays null and has no lines. Repeated rows are one
     document and get equal results, and rows without an id come last. An empty table gives no rows.
     """
-    radius = hamming_radius(similarity, blocks) if max_distance is None else max_distance
-    keyed = docs.select(document_key().alias("document"), "text")
+    keyed, radius = docs.select(document_key().alias("document"), "text"), hamming_radius(similarity)
     with scratch_tables(docs.sparkSession) as store:
-        distinct = store(_distinct_lines(keyed, blocks))
-        clusters = hamming_clusters(distinct, blocks, radius, similarity, store)
-        clustered = distinct.join(broadcast_if_few(clusters, clusters.count()), "id")
-        seats = neighbourhoods(store(clustered.withColumn("keys", F.array("component")).drop("component")), store)
-        # The cluster alone seats a line. Its blocks follow that key into the tiles, where they give the distances.
-        seats = seats.withColumn("keys", F.concat("keys", F.col("blocks").cast("array<bigint>"))).drop("blocks")
-        verify = partial(_verify, similarity=similarity, max_distance=radius)
+        distinct = store(_distinct_lines(keyed))
+        keys = BlockKeys.choose(distinct.count(), similarity, recall)
+        seats = with_parts(near_seats(distinct, keys, radius, store), store)
+        # The signature follows the keys into the tiles, where it gives the distances.
+        seats = seats.withColumn("keys", F.concat(keys.column, "signature")).drop("signature")
+        verify = partial(_verify, similarity=similarity, radius=radius)
         groups = linked_groups(seats, partial(_seated_texts, keyed, store=store), verify, store)
         groups = broadcast_if_few(groups, groups.count())
         unlinked = distinct.join(groups, "id", "left_anti").select("first")
@@ -78,110 +73,23 @@ def normal_form(line: str) -> str:
     return b" ".join(line.casefold().encode().translate(_NORMAL_FORM).split()).decode()
 
 
-def hamming_radius(similarity: float, blocks: int) -> int:
-    """The bits that flip when ``1 - similarity`` of a line's words change: their mean and three standard deviations."""
-    mean = blocks * BLOCK_BITS * (1 - similarity)
-    return int(mean + 3 * math.sqrt(mean * similarity))
-
-
-def simhash(words: Words, blocks: int) -> np.ndarray:
-    """The SimHash of each line that has words, as a row of 32-bit blocks.
-
-    Every distinct word casts a pseudo-random signed vote on every bit, and the bit is the sign of the sum. The sizes of
-    the votes are heavy-tailed. One changed word in n then flips about 1 / n of the bits, where equal votes would flip
-    a share that falls only with the square root of n, and near copies stay within a far smaller radius.
-    """
-    lines, terms, _ = term_counts(words.owners, words.hashes)
-    firsts = np.flatnonzero(np.diff(lines, prepend=-1))
-    features = terms.astype(np.uint32) | 1
-    votes, sums = np.empty_like(features), np.empty((blocks * BLOCK_BITS, len(firsts)), np.float32)
-    for bit, factor in enumerate(odd_multipliers(len(sums))):
-        np.multiply(features, factor, out=votes)
-        votes &= _VOTE_KEPT_BITS
-        votes |= _VOTE_SET_BITS
-        np.add.reduceat(votes.view(np.float32), firsts, out=sums[bit])
-    return np.packbits((sums > 0).T.copy(), axis=1).view(np.int32)
-
-
-def edit_similar(first: str, second: str, similarity: float) -> bool:
-    """Whether the edit distance of two lines in normal form is at most ``1 - similarity`` of the longer length."""
-    allowed = (1 - similarity) * max(len(first), len(second)) + 1e-9
-    if abs(len(first) - len(second)) > allowed:
-        return False
-    ours, theirs = first.split(" "), second.split(" ")
-    for _ in ("end", "start"):
-        while len(ours) > 1 and len(theirs) > 1 and ours[-1] == theirs[-1]:
-            del ours[-1], theirs[-1]
-        ours, theirs = ours[::-1], theirs[::-1]
-    # Retyping is one way to edit. It settles most near copies in linear time, where the distance is quadratic.
-    return _retyping_cost(ours, theirs) <= allowed or edit_distance(" ".join(ours), " ".join(theirs)) <= allowed
-
-
-def edit_distance(first: str, second: str) -> int:
-    """The Levenshtein distance, by Myers's bit-parallel method with one integer per column of the table."""
-    places: dict[str, int] = {}
-    for place, character in enumerate(first):
-        places[character] = places.get(character, 0) | 1 << place
-    everywhere = (1 << len(first)) - 1
-    rises, falls = everywhere, 0
-    for character in second:
-        matches = places.get(character, 0) | falls
-        level = ((matches & rises) + rises ^ rises) | matches
-        gains = (falls | (level | rises) ^ everywhere) << 1 | 1
-        rises, falls = ((rises & level) << 1 | (level | gains) ^ everywhere) & everywhere, gains & level & everywhere
-    return len(second) + rises.bit_count() - falls.bit_count()
-
-
-def _retyping_cost(ours: list[str], theirs: list[str]) -> int:
-    """An upper bound on the edit distance: the characters of every stretch of words in which the two lines part."""
-    here = there = cost = 0
-    while here < len(ours) or there < len(theirs):
-        if ours[here : here + 1] == theirs[there : there + 1]:
-            here, there = here + 1, there + 1
-            continue
-        our_end, their_end = _next_agreement(ours, theirs, here, there)
-        cost += 1 + max(len(" ".join(ours[here:our_end])), len(" ".join(theirs[there:their_end])))
-        here, there = our_end, their_end
-    return cost
-
-
-def _next_agreement(ours: list[str], theirs: list[str], here: int, there: int) -> tuple[int, int]:
-    """The nearest places, from ``here`` and ``there`` on, where both lines have the same two words, or their ends."""
-    our_places, their_places = {}, {}
-    while here < len(ours) or there < len(theirs):
-        our_pair, their_pair = tuple(ours[here : here + 2]), tuple(theirs[there : there + 2])
-        our_places.setdefault(our_pair, here)
-        their_places.setdefault(their_pair, there)
-        for pair in (our_pair, their_pair):
-            if pair in our_places and pair in their_places:
-                return our_places[pair], their_places[pair]
-        here, there = here + 1, there + 1
-    return len(ours), len(theirs)
-
-
-def _distinct_lines(keyed: DataFrame, blocks: int) -> DataFrame:
+def _distinct_lines(keyed: DataFrame) -> DataFrame:
     """One row per line in normal form, with its SimHash, its ``length`` in that form and its ``first`` occurrence."""
 
     def fingerprint(slices: Slices) -> Iterator[Columns]:
         for rows, texts in slices:
-            split = (text.casefold().split("\n") for text in texts)
-            numbered = ((row, number, line) for row, own in enumerate(split) for number, line in enumerate(own))
-            for step in batched(numbered, _LINES_PER_STEP):
-                owners, numbers, lines = zip(*step)
-                words = Words.of(lines, _NORMAL_FORM)
-                worded = words.counts > 0
-                yield (
-                    rows["document"].take(np.array(owners)[worded]),
-                    np.array(numbers, np.int32)[worded],
-                    _normal_lengths(words),
-                    words.digests().view(np.int64)[worded],
-                    list(simhash(words, blocks)),
-                )
-
-    fields = "document struct<id: bigint, text_hash: bigint>, line int, length int, digest bigint, blocks array<int>"
+            split = (map(normal_form, text.split("\n")) for text in texts)
+            if worded := [(row, at, line) for row, own in enumerate(split) for at, line in enumerate(own) if line]:
+                owners, numbers, lines = zip(*worded)
+                encoded = list(map(str.encode, lines))
+                digests = np.frombuffer(b"".join(hashlib.blake2b(line).digest()[:8] for line in encoded), np.int64)
+                signatures = np.concatenate(list(map(simhash, batched(encoded, _LINES_PER_STEP))))
+                yield rows["document"].take(owners), numbers, list(map(len, lines)), digests, list(signatures)
+
+    place = "document struct<id: bigint, text_hash: bigint>, line int"
     return (
-        map_texts(keyed, fingerprint, fields)
-        .groupBy("digest", "blocks")
+        map_texts(keyed, fingerprint, f"{place}, length int, digest bigint, signature array<bigint>")
+        .groupBy("digest", "signature")
         .agg(
             F.min(F.struct("document", "line")).alias("first"),
             F.count("*").alias("copies"),
@@ -192,14 +100,6 @@ def _distinct_lines(keyed: DataFrame, blocks: int) -> DataFrame:
     )
 
 
-def _normal_lengths(words: Words) -> np.ndarray:
-    """The characters of each line that has words, with single spaces between those."""
-    data, worded = np.frombuffer(words.data, np.uint8), words.counts > 0
-    begins_character = (data != 32) & (data & 0xC0 != 0x80)
-    letters = np.add.reduceat(begins_character, words.starts[words.bounds[:-1][worded]], dtype=np.int32)
-    return (letters + words.counts[worded] - 1).astype(np.int32)
-
-
 def _seated_texts(keyed: DataFrame, seats: DataFrame, store: Store) -> DataFrame:
     """Read the candidates' lines from their documents again, which spares carrying all lines through the shuffles."""
     places = F.collect_set(F.struct("id", "first.line")).alias("places")
@@ -213,12 +113,11 @@ def _seated_texts(keyed: DataFrame, seats: DataFrame, store: Store) -> DataFrame
     return found.drop("line").dropDuplicates(["id"])
 
 
-def _verify(tile: Tile, similarity: float, max_distance: int) -> Sequence[tuple[int, int]]:
+def _verify(tile: Tile, similarity: float, radius: int) -> Sequence[tuple[int, int]]:
     """Links that connect the tile's groups. The closest pairs go first; one that is already connected needs no test."""
-    blocks = tile.keys[:, 1:].astype(np.uint32)
-    distances = np.bitwise_count(blocks[tile.left] ^ blocks[tile.right]).sum(axis=1)
-    order = distances.argsort()[: np.count_nonzero(distances <= max_distance)]
-    lines, roots = [normal_form(text) for text in tile.texts], list(range(len(tile.ids)))
+    signatures, lines = tile.keys[:, -SIGNATURE_WORDS:].view(np.uint64), list(map(normal_form, tile.texts))
+    distances = np.bitwise_count(signatures[tile.left] ^ signatures[tile.right]).sum(axis=1)
+    order, roots = distances.argsort()[: np.count_nonzero(distances <= radius)], list(range(len(lines)))
     for left, right in zip(tile.left[order].tolist(), tile.right[order].tolist()):
         if roots[left] != roots[right] and edit_similar(lines[left], lines[right], similarity):
             root, merged = sorted((roots[left], roots[right]))

@@ -32,6 +32,15 @@ def reworded(text: str, seed: int, changes: int = 1) -> str:
     return " ".join(words)
 
 
+def misspelt(text: str, seed: int, typos: int = 1, replaced: int = 1) -> str:
+    """The text with a wrong letter in some words, in place of ``replaced`` right ones."""
+    generator, words = random.Random(seed), text.split(" ")
+    for place in generator.sample(range(len(words)), typos):
+        at = generator.randrange(len(words[place]))
+        words[place] = f"{words[place][:at]}q{words[place][at + replaced :]}"
+    return " ".join(words)
+
+
 LONG_TEXT = prose(-1_000, 100_000)
 ODD_ROWS = [
     (9001, None),

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections import defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from granary.llm import blocking, line_dedup
+from granary.llm import blocking, edits
 from granary.llm.corpus import NO_ID
-from granary.llm.line_dedup import dedup_lines, drop_repeated_lines, edit_distance, edit_similar, normal_form, simhash
-from granary.llm.words import ALPHANUMERIC, Words
+from granary.llm.edits import edit_distance, edit_similar
+from granary.llm.line_dedup import dedup_lines, drop_repeated_lines, normal_form
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import CLASHING, LONG_TEXT, ODD_ROWS, documents, groups_by_hand, prose, reworded
+from tests.llm.corpora import CLASHING, LONG_TEXT, ODD_ROWS, documents, groups_by_hand, misspelt, prose, reworded
 
 LINES = st.lists(st.text("abé", min_size=1, max_size=3), min_size=1, max_size=12).map(" ".join)
 
@@ -29,10 +29,6 @@ def distance_by_table(first, second):
     return row[-1]
 
 
-def are_candidates(first, second):
-    return np.bitwise_count((first ^ second).view(np.uint32)).sum() <= line_dedup.hamming_radius(0.85, 8)
-
-
 def dedup_by_hand(rows):
     in_order = sorted(set(rows), key=lambda row: NO_ID if row[0] is None else row[0])
     places = {}
@@ -66,18 +62,23 @@ def test_the_shortcuts_never_change_the_edit_similarity(first, second, shared, s
 
 
 def test_a_very_long_line_with_shifted_words_needs_no_table_of_distances(monkeypatch):
-    monkeypatch.setattr(line_dedup, "edit_distance", lambda *_: pytest.fail("The quadratic path was taken."))
+    monkeypatch.setattr(edits, "edit_distance", lambda *_: pytest.fail("The quadratic path was taken."))
     thinned = [word for place, word in enumerate(LONG_TEXT.split()) if place % 500]
     assert edit_similar(LONG_TEXT, " ".join([prose(1, 30), *thinned, "the end"]), 0.85)
 
 
-@pytest.mark.parametrize("n_words, recall", [(20, 0.7), (40, 0.95), (100, 0.99)])
-def test_lines_that_differ_in_one_word_mostly_become_candidates(n_words, recall):
-    lines = [prose(seed, n_words) for seed in range(300)]
-    ours = simhash(Words.of(lines, ALPHANUMERIC), 8)
-    theirs = simhash(Words.of([reworded(line, seed) for seed, line in enumerate(lines)], ALPHANUMERIC), 8)
-    assert np.mean([are_candidates(*pair) for pair in zip(ours, theirs)]) >= recall
-    assert not any(are_candidates(*pair) for pair in zip(ours, theirs[1:]))
+@settings(max_examples=1000, deadline=None, derandomize=True, database=None)
+@given(st.text("abé", max_size=25), st.text("abé", max_size=25), st.integers(0, 15), st.integers(1, 6))
+def test_a_distance_within_the_limit_is_exact_however_the_table_is_cut(first, second, limit, strip):
+    with patch.object(edits, "_MIN_STRIP", strip):
+        assert min(edit_distance(first, second, limit), limit + 1) == min(distance_by_table(first, second), limit + 1)
+
+
+def test_long_lines_with_swapped_halves_are_given_up_early():
+    halves = prose(1, 10_000), prose(2, 10_000)
+    with patch.object(edits, "_net_rise", wraps=edits._net_rise) as twice_a_strip:
+        assert not edit_similar(" ".join(halves), " ".join(halves[::-1]), 0.85)
+    assert 0 < twice_a_strip.call_count / 2 < edits._STRIPS / 3
 
 
 def test_boilerplate_a_crowded_family_and_odd_rows_agree_with_all_pairs(spark, monkeypatch):
@@ -105,6 +106,14 @@ def test_repeats_with_a_tenth_of_their_words_changed_go_as_by_edit_distance_alon
     assert_same_rows(dedup_lines(documents(spark, rows).select("doc_id", "text")).collect(), expected)
 
 
+def test_short_lines_with_a_letter_more_go_as_by_edit_distance_alone(spark):
+    lines = [prose(seed, 2 + seed % 4) for seed in range(200)]
+    rows = list(enumerate([*lines, *(misspelt(line, seed, replaced=0) for seed, line in enumerate(lines))]))
+    expected = list(dedup_by_hand(rows))
+    assert sum(row[3] for row in expected) > 180
+    assert_same_rows(dedup_lines(documents(spark, rows).select("doc_id", "text")).collect(), expected)
+
+
 def test_only_documents_that_lose_their_last_word_are_dropped(spark):
     docs = documents(spark, [(3, "home\n--"), (1, "Home\nfirst"), (2, "second\nhome"), (4, "--"), (5, None)])
     kept = drop_repeated_lines(docs)
