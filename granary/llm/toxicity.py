@@ -30,6 +30,8 @@ _STAND_INS = re.compile(r"[0-9@$!]+")
 # Density is the matched weight per this many words. As many are added to every text, so one word decides little.
 _WORDS_PER_UNIT = 100
 _TOXIC_DENSITY = 2.0
+# A starter weight counts as if it had been learnt from this many matches in toxic documents.
+_STARTER_MATCHES = 3
 _STEM_LENGTHS = range(4, 8)
 _TERMS_PER_COUNT = 200_000
 
@@ -50,11 +52,13 @@ STARTER_LEXICON = Lexicon(
     | dict.fromkeys(("disgusting", "dumb", "fool", "garbage", "trash", "ugly"), 0.3),
     (
         "april fool",
+        "cretinism",
         "garbage collection",
         "garbage collector",
         "idiot proof",
         "jerk chicken",
         "knee jerk",
+        "moroni",
         "pond scum",
         "soap scum",
         "trash bag",
@@ -66,7 +70,7 @@ STARTER_LEXICON = Lexicon(
 def toxicity_score(text: str | Column, lexicon: Lexicon = STARTER_LEXICON) -> Column:
     """A score from 0 to 1: ``d / (1 + d)``, where d is the matched weight per 100 words of the text plus 100.
 
-    The score depends on the text alone and nothing is shuffled. A null or empty text scores 0.
+    The score depends on the text alone and nothing is shuffled. Texts are taken whole; a null or empty one scores 0.
     """
     matcher, weights = _Matcher(lexicon), list(lexicon.weights.values())
 
@@ -88,14 +92,14 @@ def learn_lexicon(
     starter: Lexicon = STARTER_LEXICON,
     *,
     max_labelled: int = 20_000,
-    max_terms: int = 4_000,
     min_evidence: float = 8.0,
 ) -> Lexicon:
     """Extend a lexicon, in any language, from at most ``max_labelled`` documents with a ``label`` of 1 for toxic.
 
     Near copies count once. A word or stem is a candidate if the log-likelihood ratio for its leaning towards toxic
     documents reaches ``min_evidence``. The weights are then fitted together, so a term that merely keeps company with
-    insults gets none. Starter weights can only rise. Unless both labels occur, the starter is returned as it is.
+    insults gets none. A starter weight can fall as far as its matches in clean documents outnumber the others. Labels
+    without a text are ignored. Unless both labels occur, as with an empty table, the starter is returned as it is.
     """
     sample = labelled_sample(docs, labels, max_labelled)
     with scratch_tables(docs.sparkSession) as store:
@@ -104,7 +108,7 @@ def learn_lexicon(
         toxic_share = examples.agg(F.avg("label")).first()[0]
         if toxic_share in (None, 0, 1):
             return starter
-        candidates = _candidates(examples, toxic_share, min_evidence).limit(max_terms).collect()
+        candidates = _candidates(examples, toxic_share, min_evidence).collect()
         floors = {row.term: 0.0 for row in candidates} | {_entry(term): w for term, w in starter.weights.items()}
         weights = _fit_weights(examples, replace(starter, weights=floors))
     return replace(starter, weights={term: weight for term, weight in zip(floors, weights) if weight > 0})
@@ -217,7 +221,8 @@ def _fit_weights(examples: DataFrame, floors: Lexicon, steps: int = 200) -> list
 
     cells = map_texts(examples, count, "family bigint, label int, units double, term int, n bigint").toArrow()
     family, label, units, term, n = map(np.asarray, cells.sort_by([(name, "ascending") for name in cells.column_names]))
-    lowest = np.array(list(floors.weights.values()))
+    in_toxic, in_all = (_STARTER_MATCHES + np.bincount(term, own, len(floors.weights)) for own in (n * label, n))
+    lowest = np.array(list(floors.weights.values())) * in_toxic / in_all
     example, target = np.unique(family, return_inverse=True)[1], _TOXIC_DENSITY * units
     exposure = 1 + np.bincount(term, n * (2 - label), len(lowest))
     weights = np.maximum(lowest, 0.5)

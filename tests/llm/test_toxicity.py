@@ -41,6 +41,30 @@ def test_scores_follow_the_matched_weight_and_the_length(spark):
         assert score == pytest.approx(density / (1 + density))
 
 
+def test_scores_agree_with_trying_every_term_at_every_word(spark):
+    def occurrences(words, term):
+        *leading, last = fold(term)
+        for start in range(len(words) - len(leading)):
+            word = words[start + len(leading)]
+            if words[start : start + len(leading)] == leading and (word[: len(last)] if "*" in term else word) == last:
+                yield range(start, start + len(leading) + 1)
+
+    pieces = ["idiot", "1diots", "proof", "trash", "can", "cans", "shut", "UP", "loser", "closer", "ok,", "-"]
+    texts = [" ".join(random.Random(seed).choices(pieces, k=seed % 40)) for seed in range(300)]
+    for text, score in documents(spark, enumerate(texts)).select("text", toxicity_score("text", LEXICON)).collect():
+        words = fold(text)
+        excused = {place for phrase in LEXICON.exceptions for span in occurrences(words, phrase) for place in span}
+        spans = [(span, weight) for term, weight in LEXICON.weights.items() for span in occurrences(words, term)]
+        density = sum(weight for span, weight in spans if span[0] not in excused) * 100 / (100 + len(words))
+        assert score == pytest.approx(density / (1 + density))
+
+
+def test_labels_lower_a_starter_weight_that_clean_documents_contradict(spark):
+    rows = [(seed, f"{prose(seed)} {'idiot' if seed < 20 else 'bastardised'}") for seed in range(80)]
+    weights = learn_lexicon(documents(spark, rows), labels(spark, [(seed, int(seed < 20)) for seed, _ in rows])).weights
+    assert weights["bastard*"] < 0.1 and weights["idiot*"] == weights["moron*"] == 1
+
+
 def test_odd_rows_score_zero_and_stay(spark):
     docs = documents(spark, [*ODD_ROWS, (1, "what an idiot"), (1, "what an idiot"), (None, "moron")])
     kept = drop_toxic(docs)
