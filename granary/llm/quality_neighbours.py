@@ -33,19 +33,18 @@ _POWER_STEPS = 5
 
 @dataclass(frozen=True)
 class TermWeights:
-    """The most widespread terms of a corpus with their inverse document frequencies."""
+    """A column for each of the most widespread terms of a corpus, and more that all other terms are hashed to."""
 
     vocabulary: Vocabulary
     idf: np.ndarray
 
     def matrix(self, texts: list[str]) -> np.ndarray:
         """A unit row of logarithmic tf-idf weights for each text."""
-        owners, terms, counts = _terms(texts)
+        (owners, terms, counts), width, n_own = _terms(texts), len(self.idf), len(self.vocabulary.terms)
         ranks = self.vocabulary.ranks(terms)
-        known = ranks >= 0
-        matrix = np.zeros((len(texts), len(self.idf)))
-        matrix[owners[known], ranks[known]] = (1 + np.log(counts[known])) * self.idf[ranks[known]]
-        return _unit_rows(matrix)
+        columns = np.where(ranks >= 0, ranks, n_own + terms.view(np.int64) % (width - n_own))
+        weights = np.bincount(owners * width + columns, (1 + np.log(counts)) * self.idf[columns], len(texts) * width)
+        return _unit_rows(weights.reshape(-1, width))
 
 
 @dataclass(frozen=True)
@@ -65,6 +64,7 @@ class NeighbourClassifier:
         *,
         max_labelled: int = 10_000,
         n_terms: int = 4096,
+        n_hashed: int = 1024,
         dimensions: int = 64,
         seed: int = 2026,
     ) -> NeighbourClassifier:
@@ -74,8 +74,7 @@ class NeighbourClassifier:
         space tells prose from junk as well as topics apart. Term statistics come from all documents. The basis spans
         the leading singular vectors of the labelled ones. Labels without a document or text are ignored.
         """
-        vocabulary = count_vocabulary(docs, lambda texts: _terms(texts)[1], n_terms)
-        terms = TermWeights(vocabulary, np.log((1 + docs.count()) / vocabulary.counts))
+        terms = _fit_terms(docs, n_terms, n_hashed)
         examples = _sparse_rows(labelled_sample(docs, labels, max_labelled), terms)
         basis = np.random.default_rng(seed).standard_normal((len(terms.idf), min(dimensions, len(terms.idf))))
         for _ in range(_POWER_STEPS):
@@ -112,6 +111,13 @@ class NeighbourClassifier:
         return per_text(text, vote_in_blocks, "score double")["score"]
 
 
+def _fit_terms(docs: DataFrame, n_terms: int, n_hashed: int) -> TermWeights:
+    """Count the terms of all documents. A hashed column is as widespread as all its terms together."""
+    vocabulary, n_docs = count_vocabulary(docs, lambda texts: _terms(texts)[1], n_terms), docs.count()
+    of_hashed = np.full(n_hashed, np.log1p(n_docs / (1 + vocabulary.other_occurrences / n_hashed)))
+    return TermWeights(vocabulary, np.r_[np.log((1 + n_docs) / vocabulary.counts), of_hashed])
+
+
 def _terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words, shapes = Words.of(texts, NON_SPACE.lower()), Words.of(texts, _SHAPES).hashes
     owners, hashes = [words.owners] * 2, [words.hashes, mix(shapes)]

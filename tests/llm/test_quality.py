@@ -95,6 +95,13 @@ def test_the_vote_is_that_of_the_nearest_neighbours_found_by_hand(spark):
     assert scores[200] == pytest.approx(0.8) and scores[9001] == scores[9002] == UNDECIDED
 
 
+def test_a_word_beyond_the_most_widespread_terms_still_decides(spark):
+    rows = [(number, f"same old words {('wheat', 'prize')[number % 2]}") for number in range(40)]
+    model = NeighbourClassifier.fit(documents(spark, rows), labels(spark, [(n, 1 - n % 2) for n, _ in rows]), n_terms=3)
+    scores = documents(spark, rows[:2]).orderBy("doc_id").select(model.score("text")).collect()
+    assert scores == [(1.0,), (0.0,)]
+
+
 def test_held_out_quality_of_the_sample_corpus_is_predicted(spark, sample_dir):
     truth = {row["doc_id"]: row["quality"] for row in read_rows(sample_dir, "labels")}
     held_out = quality_scores(spark, sample_dir).where("held_out").collect()
