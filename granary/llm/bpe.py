@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -26,6 +27,16 @@ Ids = tuple[int, ...]
 
 # The split pattern that the rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that came after Unicode 16. To the tiktoken library, which defines the ids, they are neither.
+_TOO_NEW = re.compile(
+    "[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢꟱꭬꭭"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f"
+    "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003fc3f]"
+)
+_BEYOND_OLD_SCRIPTS = re.compile("[^\0-՗]")
 ID_BYTES = 4
 _LEAF_TOKENS = 1024
 # A memo is emptied when its keys, each counted with the overhead of an entry, reach this many bytes.
@@ -52,7 +63,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     That is the layout that training code maps into memory; ``id_array`` turns it into an array. No special tokens are
     recognised. Each row is encoded on its own and nothing is shuffled, so ids, repeated rows and the other columns do
     not matter, except that columns of these two names are replaced. Null and empty texts have no tokens. What is a
-    letter or a number follows the ``regex`` package, which may know characters that an older encoder does not.
+    letter or a number follows Unicode 16. Texts are taken whole, and an empty table gives no rows.
     """
     encoder = Encoder(tokenizer)
     packed = per_text("text", lambda texts: [list(map(encoder.encode, texts))], "ids binary")
@@ -140,7 +151,13 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """No token crosses the edge of a match, so above the matches the join is plain concatenation."""
-        return b"".join(map(self.matches.__getitem__, self.pattern.findall(text, concurrent=False)))
+        return b"".join(map(self.matches.__getitem__, self._split(text)))
+
+    def _split(self, text: str) -> list[str]:
+        # The first search is several times faster, and settles most texts.
+        if _BEYOND_OLD_SCRIPTS.search(text) and _TOO_NEW.search(text):
+            return [text[slice(*match.span())] for match in self.pattern.finditer(_TOO_NEW.sub("?", text))]
+        return self.pattern.findall(text, concurrent=False)
 
     def _match(self, match: str) -> bytes:
         data = match.encode()

@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import random
 import struct
-import unicodedata
 
 import pytest
 import tiktoken
@@ -44,12 +43,22 @@ def test_joins_are_exact_under_any_ranks_however_far_a_change_travels(merges, te
 
 def test_every_kind_of_character_is_split_as_the_library_splits_it(tokenizer):
     codes = (*range(0x530), *range(0x1680, 0x16A0), *range(0x2000, 0x2190), *range(0x3000, 0x3100), 0xFEFF, 0x1F33E)
-    # The two regex engines follow different versions of Unicode, and so disagree on its very latest additions.
-    established = (character for character in map(chr, codes) if unicodedata.category(character) != "Cn")
-    text = "".join(f"a{character}'s {character * 2} 1{character}." for character in established)
+    codes += (0x88F, 0x11DE0, 0x323B0)
+    text = "".join(f"a{character}'s {character * 2} 1{character}." for character in map(chr, codes))
     assert bpe.Encoder(tokenizer).encode(text) == packed(library(tokenizer).encode_ordinary(text))
 
 
+def test_every_code_point_is_a_letter_or_number_exactly_if_the_library_says_so():
+    # Under these ranks a question mark merges with the next byte unless the two lie in different matches.
+    tokens = [prefix + bytes([byte]) for prefix in (b"", b"?") for byte in range(256)]
+    made_up = bpe.Tokenizer({token: rank for rank, token in enumerate(tokens)})
+    encoder, expected = bpe.Encoder(made_up), library(made_up)
+    for plane in range(17):
+        text = "".join(f"?{chr(code)}\n" for code in range(plane << 16, plane + 1 << 16) if not 0xD800 <= code < 0xE000)
+        apart = [match == "?" for match in encoder._split(text) if match[0] == "?"]
+        assert apart == [rank == ord("?") for rank in expected.encode_ordinary(text) if tokens[rank][0] == ord("?")]
+
+
 def test_odd_rows_are_encoded_like_the_library_and_decode_to_themselves(spark, tokenizer):
     unbroken = "".join(random.Random(1).choices("etaoinshr", k=20_000))
     rows = [*ODD_ROWS, (1, "<|endoftext|> isn't special"), (2, unbroken), (3, " " * 3001 + "=" * 3001)]
