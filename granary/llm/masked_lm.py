@@ -187,16 +187,19 @@ class MaskedModel:
 
         Words are separated by white space, with A-Z in lower case. A null or blank text has none and sums to 0. The
         score depends on the text alone, and a text of any length is scored in bounded batches. Only the hashes of rare
-        words are shuffled to meet their counts; as the frequent words stay out, that join has no hot key.
+        words are shuffled to meet their counts; as the frequent words stay out, that join has no hot key. Repeated rows
+        score alike, other columns stay unless they have one of the two names, and an empty table gives no rows.
         """
+        others = [name for name in docs.columns if name not in ("text", "n_tokens", "log_likelihood")]
+        # Parquet cannot store a struct without fields.
+        own = F.struct(F.lit(0).alias("text"), *others).alias("own")
         with scratch_tables(docs.sparkSession) as store:
-            scored = docs.withColumn("_score", self.network.partial_score("text")).drop("text")
-            rows = store(scored.withColumn("_row", F.monotonically_increasing_id()))
-            uses = rows.select("_row", F.explode("_score.rare").alias("term")).join(self.word_counts, "term", "left")
-            by_count = uses.groupBy("_row").agg(F.sum(F.log(F.coalesce("n", F.lit(UNSEEN_COUNT)))).alias("_logs"))
-            total = F.col("_score.logs") + F.coalesce("_logs", F.lit(0.0))
-            figures = {"n_tokens": F.col("_score.n_tokens"), "log_likelihood": total}
-            return stored(rows.join(by_count, "_row", "left").withColumns(figures).drop("_row", "_score", "_logs"))
+            scored = docs.select(own, self.network.partial_score("text").alias("score"))
+            rows = store(scored.withColumn("row", F.monotonically_increasing_id()))
+            uses = rows.select("row", F.explode("score.rare").alias("term")).join(self.word_counts, "term", "left")
+            by_count = uses.groupBy("row").agg(F.sum(F.log(F.coalesce("n", F.lit(UNSEEN_COUNT)))).alias("logs"))
+            total = (F.col("score.logs") + F.coalesce("logs", F.lit(0.0))).alias("log_likelihood")
+            return stored(rows.join(by_count, "row", "left").select("own.*", "score.n_tokens", total).drop("text"))
 
 
 def train_masked_model(docs: DataFrame, architecture: Architecture = Architecture()) -> MaskedModel:

@@ -8,6 +8,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from granary.llm import masked_lm
 from granary.llm.masked_lm import Architecture, train_masked_model
@@ -86,6 +87,23 @@ def test_a_score_is_the_sum_over_the_whole_text_whatever_rows_surround_it(spark,
         assert log_likelihood == pytest.approx(word_logs(model, text or "").sum(), rel=1e-4)
 
 
+def test_scores_agree_with_a_network_run_word_by_word_and_other_columns_survive(spark, model):
+    embeddings, hidden_weights, biases, class_weights, word_weights = SMALL.layers(model.network.state[0].astype(float))
+    text = " ".join(random.Random(2).choices(CYCLE, k=200))
+    hashes, counts = Words.of([text], NON_SPACE).hashes, dict(model.word_counts.collect())
+    ids, expected = model.network.lay_out(Words.of([text], NON_SPACE))[0].tolist(), 0.0
+    for place, term in enumerate(hashes.view(np.int64).tolist(), start=2):
+        around = [*ids[place - 2 : place], *ids[place + 1 : place + 3]]
+        hidden = np.r_[1, np.tanh(np.concatenate(embeddings[around]) @ hidden_weights + biases)[1:]]
+        own_class, slot = divmod(ids[place], SMALL.class_size)
+        for logits, chosen in ((hidden @ class_weights, own_class), (hidden @ word_weights[own_class], slot)):
+            expected += logits[chosen] - np.logaddexp.reduce(logits)
+        expected += np.log(counts[term] / model.network.id_counts[ids[place]])
+    names = ("own", "row", "score", "logs", "term", "_row", "_logs", "n_tokens")
+    docs = spark.range(1).select(F.lit(text).alias("text"), *(F.lit(name).alias(name) for name in names))
+    assert tuple(model.score(docs).first()) == (*names[:-1], 200, pytest.approx(expected, rel=1e-4))
+
+
 def test_a_rare_word_is_predicted_as_itself_and_above_gibberish(spark, model):
     rare = np.flatnonzero(model.network.vocabulary.ranks(Words.of(CYCLE, NON_SPACE).hashes) < 0).tolist()
     # The last word is gibberish made up for the test.
