@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from granary.llm.batches import Columns, Slices, map_texts
 from granary.llm.corpus import document_key
 from granary.llm.staging import scratch_tables
-from granary.llm.vocabulary import Vocabulary, count_vocabulary
+from granary.llm.vocabulary import Vocabulary, count_terms, most_frequent
 from granary.llm.words import ALPHANUMERIC, Words, hash_spans, ragged_range
 
+MAX_LABELLED = 20_000
+
 # The password of a URL, a value after : or =, or any long run of the characters that keys are made of.
 _CANDIDATE = re.compile(
     r"""://[^\s:/@]++:([^\s/@]++)@"""
@@ -38,6 +40,8 @@ _NEIGHBOUR_BUCKETS = 16
 _SECRET_CUES = {"apikey", "auth", "bearer", "credentials", "key", "passwd", "password", "pwd", "secret", "token"}
 _HARMLESS_CUES = {"checksum", "commit", "digest", "etag", "hash", "id", "integrity", "md", "revision", "sha", "uuid"}
 _PLACEHOLDER = re.compile(r"changeme|dummy|example|here|placeholder|redacted|sample|xxxx|your|[<{*]", re.IGNORECASE)
+# What precedes a value within a web address, as a parameter of one, and as embedded data.
+_SETTINGS = tuple(map(re.compile, (r"(://|www\.)\S*$", r"[?&]\w+=$", r"(base64,|data:)$")))
 # Parts of a path that mark samples, generated files and live configuration.
 _PATH_WORDS = (
     {"doc", "docs", "example", "examples", "fixtures", "md", "test", "tests"},
@@ -59,7 +63,7 @@ class SecretFilter:
         findings: DataFrame,
         dictionary: Vocabulary,
         *,
-        max_labelled: int = 20_000,
+        max_labelled: int = MAX_LABELLED,
         trees: int = 60,
         depth: int = 12,
         seed: int = 2026,
@@ -84,9 +88,15 @@ class SecretFilter:
         return scored.select(*candidates.columns, vector_to_array("probability")[1].alias("probability"))
 
 
-def corpus_dictionary(docs: DataFrame, size: int = 50_000) -> Vocabulary:
-    """The most frequent words of all texts: what is ordinary language in this corpus, whichever language it is."""
-    return count_vocabulary(docs, lambda texts: Words.of(texts, ALPHANUMERIC).hashes, size)
+def corpus_dictionary(docs: DataFrame, one_in: int = 1_000_000) -> Vocabulary:
+    """Every word that makes up at least ``one_in`` so many words of all texts: ordinary language, whichever it is.
+
+    That means the same for a corpus of any size, and there cannot be more than ``one_in`` such words.
+    """
+    with scratch_tables(docs.sparkSession) as store:
+        counts = store(count_terms(docs, lambda texts: Words.of(texts, ALPHANUMERIC).hashes))
+        n_ordinary = counts.where(F.col("n") >= counts.agg(F.sum("n") / one_in).scalar()).count()
+        return most_frequent(counts, n_ordinary)
 
 
 def scan_secrets(docs: DataFrame, secrets: SecretFilter, *, path: str = "source", threshold: float = 0.5) -> DataFrame:
@@ -94,8 +104,8 @@ def scan_secrets(docs: DataFrame, secrets: SecretFilter, *, path: str = "source"
 
     A secret is a ``start``, an exclusive ``end`` in code points, and a ``probability`` of ``threshold`` or more; its
     value is not repeated in the result. A null or empty text has no candidates, and a null ``path`` says nothing.
-    Repeated rows get equal results, and a row without an id is scanned like any other. Other columns are ignored, and
-    an empty table gives no rows.
+    Repeated rows get equal results, and a row without an id is scanned like any other. Texts are scanned whole. Other
+    columns are ignored, and an empty table gives no rows.
     """
     spans = (
         secrets.score(find_candidates(docs, path))
@@ -186,5 +196,6 @@ def _of_place(path: str, before: str, after: str) -> list[float]:
         ),
         int(before.rstrip(" \t\"'").endswith((":", "="))),
         int(after.startswith("@")),
+        *(int(bool(setting.search(before))) for setting in _SETTINGS),
         *(int(bucket in nearest) for bucket in range(_NEIGHBOUR_BUCKETS)),
     ]

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import string
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from granary.llm.queries import secret_report
 from granary.llm.secret_scan import SecretFilter, corpus_dictionary, dictionary_coverage, find_candidates, scan_secrets
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, misspelt, prose
 
 
 def planted(seed):
@@ -70,3 +73,27 @@ def test_without_labelled_findings_no_candidate_is_removed(spark):
     untrained = SecretFilter.train(find_candidates(empty).withColumn("label", F.lit(1)), corpus_dictionary(empty))
     assert scan_secrets(empty, untrained).collect() == []
     assert len(scan_secrets(documents(spark, [(0, planted(0)[0])]), untrained).first().secrets) == 1
+
+
+def test_coverage_agrees_with_looking_up_every_substring(dictionary):
+    known = {word for word in [*LONG_TEXT.encode().split(), b"winter", b"wheat"] if 3 <= len(word) <= 12}
+    values = [misspelt(prose(seed, 5), seed, typos=2).replace(" ", "") for seed in range(200)]
+    expected = []
+    for value in map(str.encode, values):
+        spans = [range(*ends) for ends in combinations(range(len(value) + 1), 2) if value[slice(*ends)] in known]
+        expected.append(len(set().union(*spans)) / len(value))
+    assert dictionary_coverage(values, dictionary) == pytest.approx(expected)
+
+
+def test_the_dictionary_holds_every_word_with_the_least_share(spark):
+    counts = Counter(LONG_TEXT.split())
+    dictionary = corpus_dictionary(documents(spark, [(1, LONG_TEXT)]), one_in=5000)
+    assert sorted(dictionary.counts) == sorted(n for n in counts.values() if 5000 * n >= counts.total())
+
+
+def test_the_report_counts_and_places_the_secrets_of_unreviewed_documents(spark):
+    docs = documents(spark, [(seed, planted(seed)[0]) for seed in range(450)])
+    findings = find_candidates(docs.where("doc_id < 400")).withColumn("label", F.col("document.id") % 2)
+    for seed, *reported in secret_report(docs, findings).where("doc_id >= 400").collect():
+        text, value = planted(seed)
+        assert reported == [1, seed % 2, f"{text.index(value)}:{text.index(value) + len(value)}" * (seed % 2)]
