@@ -20,7 +20,10 @@ from granary.workspace import new_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the lexicon rejects, after the labels have extended it. Null and empty texts stay."""
+    """Drop the documents that the lexicon rejects, after the labels have extended it.
+
+    Texts are judged whole and alone, so repeated rows stay or go together. Null and empty texts stay.
+    """
     labels = training_labels(read_corpus(spark, sf_dir, "labels"), "toxic")
     return drop_toxic(docs, learn_lexicon(docs, labels))
 
@@ -28,7 +31,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of similar lines, and count ``n_chars`` anew.
 
-    A document that loses its last word goes. Null texts and those that never had a word stay as they are.
+    A document that loses its last word goes. Null texts and those that never had a word stay as they are. Repeated
+    rows are one document and get equal results, and lines of any length are compared whole.
     """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -39,18 +43,24 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item. Null and empty texts stay."""
+    """Drop the documents that hold ten consecutive words of a benchmark item.
+
+    Texts are searched whole, and repeated rows stay or go together. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and ``n_tokens``; ``round_trip`` says whether they decode to it again.
 
-    A null text counts as empty and has no tokens.
+    Texts are taken whole, and a null one counts as empty and has no tokens. Repeated rows are each encoded. Other
+    columns stay, unless they have one of those three names.
     """
-    decoded = bpe.round_trip(docs, bpe.Tokenizer.load())
+    coded = bpe.round_trip(docs.select("text", F.struct("*").alias("row")), bpe.Tokenizer.load())
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.withColumn("round_trip", intact).drop("text", "decoded")
+    carried = docs.drop("text", "token_ids", "n_tokens", "round_trip").columns
+    others = (F.col("row")[name].alias(name) for name in carried)
+    return coded.select(*others, "token_ids", "n_tokens", intact.alias("round_trip"))
 
 
 STAGES = [
