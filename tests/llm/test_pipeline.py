@@ -46,3 +46,10 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).isEmpty()
+
+
+def test_tokenization_carries_columns_that_share_a_name_with_its_own_steps(spark):
+    docs = literal_rows(spark, [("a", "mine", "too", 7)] * 2, "text string, decoded string, row string, n_tokens int")
+    tokens = corpus_pipeline.tokenize(spark, docs, "").drop("token_ids")
+    expected = {"decoded": "mine", "row": "too", "n_tokens": 1, "round_trip": True}
+    assert [row.asDict() for row in tokens.collect()] == [expected] * 2
