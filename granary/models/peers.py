@@ -93,11 +93,14 @@ def _closest(seekers: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.DataFra
 
 
 @warehouse_query
-def country_peers(wh: Warehouse, k: int = 5) -> DataFrame:
-    """The ``k`` countries whose twelve indicators are most like each country's own, whatever their region."""
+def country_peers(wh: Warehouse, k: int = 5, probes: int = 32) -> DataFrame:
+    """The ``k`` countries whose twelve indicators are most like each country's own, whatever their region.
+
+    The search is exact if ``probes`` is above the square root of the number of countries.
+    """
     points = Profiles.of(wh).points
     return (
-        nearest_neighbours(points, k)
+        nearest_neighbours(points, k, probes)
         .join(points.select("area_code", "area"), "area_code")
         .join(points.selectExpr("area_code AS peer_code", "area AS peer"), "peer_code")
         .select("area_code", "rank", "area", "peer_code", "peer", "distance")
