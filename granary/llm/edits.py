@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-
 _STRIPS, _MIN_STRIP = 64, 64
 
 
@@ -18,7 +16,7 @@ def edit_similar(first: str, second: str, similarity: float) -> bool:
             del ours[-1], theirs[-1]
         ours, theirs = ours[::-1], theirs[::-1]
     # Retyping is one way to edit. It settles most near copies in linear time, where the distance is quadratic.
-    return _retyping_cost(ours, theirs) <= limit or edit_distance(" ".join(ours), " ".join(theirs), limit) <= limit
+    return _can_retype(ours, theirs, limit) or edit_distance(" ".join(ours), " ".join(theirs), limit) <= limit
 
 
 def edit_distance(first: str, second: str, limit: int | None = None) -> int:
@@ -30,7 +28,7 @@ def edit_distance(first: str, second: str, limit: int | None = None) -> int:
     limit, excess = len(first) + len(second) if limit is None else limit, len(first) - len(second)
     if abs(excess) > limit:
         return abs(excess)
-    codes, strip = np.frombuffer(first.encode("utf-32-le"), np.uint32), max(_MIN_STRIP, len(second) // _STRIPS)
+    strip, places = max(_MIN_STRIP, len(second) // _STRIPS), {}
     # The rows from low to high are held as the value above them, and as the rows at which it rises or falls.
     low = high = above = rises = falls = 0
     distance = abs(excess)
@@ -41,9 +39,11 @@ def edit_distance(first: str, second: str, limit: int | None = None) -> int:
         low, held, high = low + passed, high - low - passed, min(len(first), end + (limit + excess) // 2)
         everywhere = (1 << high - low) - 1
         rises, falls = rises >> passed | everywhere >> held << held, falls >> passed
-        places = {character: _as_bits(codes[low:high] == ord(character)) for character in set(characters)}
+        places = {character: rows >> passed for character, rows in places.items()}
+        for row, character in enumerate(first[low + held : high], held):
+            places[character] = places.get(character, 0) | 1 << row
         for character in characters:
-            matches = places[character] | falls
+            matches = places.get(character, 0) | falls
             level = (((matches & rises) + rises ^ rises) | matches) & everywhere
             gains = (falls | (level | rises) ^ everywhere) << 1 | 1
             rises, falls = ((rises & level) << 1 | (level | gains) ^ everywhere) & everywhere, gains & level
@@ -53,25 +53,21 @@ def edit_distance(first: str, second: str, limit: int | None = None) -> int:
     return distance
 
 
-def _as_bits(flags: np.ndarray) -> int:
-    return int.from_bytes(np.packbits(flags, bitorder="little"), "little")
-
-
 def _net_rise(rises: int, falls: int, rows: int) -> int:
     return (rises & (1 << rows) - 1).bit_count() - (falls & (1 << rows) - 1).bit_count()
 
 
-def _retyping_cost(ours: list[str], theirs: list[str]) -> int:
-    """An upper bound on the edit distance: the characters of every stretch of words in which the two lines part."""
-    here = there = cost = 0
-    while here < len(ours) or there < len(theirs):
-        if ours[here : here + 1] == theirs[there : there + 1]:
+def _can_retype(ours: list[str], theirs: list[str], limit: int) -> bool:
+    """Whether the stretches of words in which two lines part have at most ``limit`` characters."""
+    here, there, n_ours, n_theirs = 0, 0, len(ours), len(theirs)
+    while limit >= 0 and (here < n_ours or there < n_theirs):
+        if here < n_ours and there < n_theirs and ours[here] == theirs[there]:
             here, there = here + 1, there + 1
             continue
         our_end, their_end = _next_agreement(ours, theirs, here, there)
-        cost += 1 + max(len(" ".join(ours[here:our_end])), len(" ".join(theirs[there:their_end])))
+        limit -= 1 + max(len(" ".join(ours[here:our_end])), len(" ".join(theirs[there:their_end])))
         here, there = our_end, their_end
-    return cost
+    return limit >= 0
 
 
 def _next_agreement(ours: list[str], theirs: list[str], here: int, there: int) -> tuple[int, int]:

@@ -38,12 +38,14 @@ _MAX_SIFTED = 32
 def gram_hashes(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A 32-bit hash of the n-gram at each byte of some non-empty lines, and where each line's hashes start."""
     sizes = np.fromiter(map(len, lines), np.int64) + 1
-    owners, before = ragged_range(sizes)
+    starts, edge = np.cumsum(sizes) - sizes, (_LONGEST_GRAM - _SHORTEST_GRAM) * _BYTES_PER_STEP
+    grams = np.ndarray(sizes.sum(), "<u8", b"\n".join([b"", *lines, b"\n" * _LONGEST_GRAM]), strides=1).copy()
+    owners, nearby = ragged_range(np.minimum(sizes, 2 * edge))
+    before = nearby + (nearby >= edge) * np.maximum(sizes - 2 * edge, 0)[owners]
     after = sizes[owners] - before
-    widths = np.minimum(_SHORTEST_GRAM + np.minimum(before, after) // _BYTES_PER_STEP, _LONGEST_GRAM)
-    eights = np.ndarray(len(owners), "<u8", b"\n".join([b"", *lines, b"\n" * _LONGEST_GRAM]), strides=1)
-    grams = eights << (64 - 8 * np.minimum(widths, after + 1)).view(np.uint64)
-    return mix(grams).astype(np.uint32), np.cumsum(sizes) - sizes
+    widths = np.minimum(_SHORTEST_GRAM + np.minimum(before, after) // _BYTES_PER_STEP, after + 1)
+    grams[starts[owners] + before] <<= (64 - 8 * widths).view(np.uint64)
+    return mix(grams).astype(np.uint32), starts
 
 
 def simhash(lines: Sequence[bytes]) -> np.ndarray:
@@ -90,15 +92,31 @@ class BlockKeys:
         raise ValueError(f"No keys reach a recall of {recall} at a similarity of {similarity}.")
 
     @property
-    def column(self) -> Column:
-        """The keys of a row's ``signature``."""
+    def _slots(self) -> str:
+        return "array({})".format(", ".join(f"array({', '.join(map(str, own))})" for own in self.combinations))
+
+    @property
+    def _key(self) -> str:
+        """SQL for the key of some ``blocks``, with their ``slot`` in its lowest bits.
+
+        This one expression for all slots stays small enough for the JVM to compile, which one for each would not.
+        """
 
-        def block(number: int) -> str:
-            word, place = divmod(number, _BLOCKS_PER_WORD)
-            return f"shiftright(signature[{word}], {place * BLOCK_BITS}) & {2**BLOCK_BITS - 1}"
+        def block(place: int) -> str:
+            word = f"get(signature, int(blocks[{place}] div {_BLOCKS_PER_WORD}))"
+            return f"shiftright({word}, blocks[{place}] % {_BLOCKS_PER_WORD} * {BLOCK_BITS}) & {2**BLOCK_BITS - 1}"
 
-        keys = (f"xxhash64({slot}, {', '.join(map(block, own))})" for slot, own in enumerate(self.combinations))
-        return F.expr(f"array({', '.join(keys)})")
+        return f"xxhash64({', '.join(map(block, range(len(self.combinations[0]))))}) & ~{_MAX_KEYS} | slot"
+
+    def entries(self, lines: DataFrame) -> DataFrame:
+        """Each line's ``id`` with every ``key`` of its ``signature``."""
+        slotted = lines.selectExpr("id", "signature", f"posexplode({self._slots}) AS (slot, blocks)")
+        return slotted.selectExpr("id", f"{self._key} AS key")
+
+    @property
+    def column(self) -> Column:
+        """The keys of a row's ``signature``, by slot."""
+        return F.expr(f"transform({self._slots}, (blocks, slot) -> {self._key})")
 
 
 def _chance_to_meet(overlap: float, width: int, n_keys: int) -> float:
@@ -122,12 +140,13 @@ def near_seats(lines: DataFrame, keys: BlockKeys, radius: int, store: Store) ->
     count names already; only the members of larger ones are looked up. In the small neighbourhoods that chance makes,
     a line with no signature within ``radius`` bits loses its seat here, before any text is read.
     """
-    entries = lines.select("id", F.posexplode(keys.column).alias("slot", "key"))
-    buckets = entries.groupBy("key").agg(*named(anchor=F.min("id"), last=F.max("id"), n=F.count("*"), at=F.min("slot")))
+    entries = keys.entries(lines)
+    buckets = entries.groupBy("key").agg(*named(anchor=F.min("id"), both=F.bit_xor("id"), n=F.count("*")))
     shared = store(buckets.where("n > 1"))
-    in_pairs = shared.where("n = 2").selectExpr("anchor", "explode(array(anchor, last)) AS id", "at AS slot")
-    in_crowds = lookup(entries, shared.where("n > 2").select("key", "anchor"), "key").drop("key")
-    masks = in_pairs.unionByName(in_crowds).groupBy("anchor", "id").agg(F.expr("bit_or(shiftleft(1L, slot)) AS slots"))
+    in_pairs = shared.where("n = 2").selectExpr("key", "anchor", "explode(array(anchor, anchor ^ both)) AS id")
+    in_crowds = lookup(entries, shared.where("n > 2").select("key", "anchor"), "key")
+    slots = F.expr(f"bit_or(shiftleft(1L, int(key & {_MAX_KEYS}))) AS slots")
+    masks = in_pairs.unionByName(in_crowds).groupBy("anchor", "id").agg(slots)
     seats = store(masks.join(lines, "id"))
 
     sized = lookup(seats, store(seats.groupBy("anchor").count().where(F.col("count") > _MAX_SIFTED)), "anchor", "left")
