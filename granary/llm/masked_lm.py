@@ -18,7 +18,6 @@ from granary.llm.vocabulary import Vocabulary, count_terms, most_frequent
 from granary.llm.words import NON_SPACE, Words
 
 _ALPHABET = NON_SPACE.lower()
-MIN_SHARD_WORDS, MAX_SHARD_WORDS = 500_000, 4_000_000
 _MAX_LOGIT = 30
 FAN_IN = 8
 # The count of a word that training never saw, which keeps its score finite.
@@ -32,7 +31,8 @@ class Architecture:
     The embeddings of ``reach`` words to either side feed one tanh layer. Its output is a softmax over word classes and
     a second one over the ids within the class. Each frequent word has an id of its own. The last class, that of all
     rarer words, is split into ``rare_classes``, over whose ids those words are dealt by their hashes. Every id has its
-    own embedding, and the words of one id share its probability in proportion to their counts.
+    own embedding, and the words of one id share its probability in proportion to their counts. Between two of an
+    epoch's ``syncs``, each copy of the network learns from about ``shard_words`` words.
     """
 
     reach: int = 2
@@ -46,6 +46,7 @@ class Architecture:
     rate: float = 0.05
     seed: int = 2026
     rare_classes: int = 32
+    shard_words: int = 2_000_000
 
     @property
     def n_words(self) -> int:
@@ -205,20 +206,22 @@ class MaskedModel:
 def train_masked_model(docs: DataFrame, architecture: Architecture = Architecture()) -> MaskedModel:
     """Count all words of all texts, then train on every word of every text once per epoch.
 
-    An epoch is cut into ``syncs`` shares by a hash of the text. Each task improves its own copy of the network on
-    its part of a share; the copies are then averaged up a tree, so only a few ever meet in one place. The result
-    is reproducible for the same files and cluster size. Without any words the network stays as it starts.
+    An epoch is cut into ``syncs`` shares, and those into shards, by a hash of the row. Each task improves its own copy
+    of the network on one shard, in order of that hash; the copies are then averaged up a tree, so only a few ever meet
+    in one place. Up to rounding, the result depends neither on the files nor on the cluster. Without any words the
+    network stays as it starts.
     """
     word_counts = stored(count_terms(docs, lambda texts: Words.of(texts, _ALPHABET).hashes))
     vocabulary = most_frequent(word_counts, architecture.n_words)
     id_counts = _id_counts(architecture, vocabulary, word_counts)
     network = Network(architecture, vocabulary, id_counts, _initial_state(architecture, id_counts))
     share_words = (int(vocabulary.counts.sum()) + vocabulary.other_occurrences) / architecture.syncs
-    worthwhile = min(docs.sparkSession.sparkContext.defaultParallelism, share_words / MIN_SHARD_WORDS)
-    shards = math.ceil(max(1, worthwhile, share_words / MAX_SHARD_WORDS))
+    shards = max(1, math.ceil(share_words / architecture.shard_words))
+    drawn = docs.select("text", F.xxhash64("doc_id", "text").alias("draw"))
     for share in [*range(architecture.syncs)] * architecture.epochs:
-        texts = docs.select("text").where(F.pmod(F.xxhash64("text"), architecture.syncs) == share)
-        total = _add_up(map_texts(texts.coalesce(shards), network.improve, "vector binary"), shards)
+        texts = drawn.where(F.pmod("draw", architecture.syncs) == share)
+        dealt = texts.repartitionById(shards, F.pmod(F.hash("draw"), shards)).sortWithinPartitions("draw")
+        total = _add_up(map_texts(dealt, network.improve, "vector binary"), shards)
         if total[-1]:
             network = replace(network, state=(total[:-1] / total[-1]).astype(np.float32).reshape(2, -1))
     return MaskedModel(network, word_counts)

@@ -41,13 +41,21 @@ def scores(spark, model, texts):
     return [row.log_likelihood for row in model.score(documents(spark, enumerate(texts))).orderBy("doc_id").collect()]
 
 
+def trained(spark, partitions):
+    docs = documents(spark, [(seed, in_order(seed, 40 + seed % 31)) for seed in range(400)])
+    return train_masked_model(docs.repartition(partitions), replace(SMALL, shard_words=1400))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(masked_lm, "FAN_IN", 2)
-        patch.setattr(masked_lm, "MIN_SHARD_WORDS", 1000)
-        rows = [(seed, in_order(seed, 40 + seed % 31)) for seed in range(400)]
-        return train_masked_model(documents(spark, rows), SMALL)
+        return trained(spark, 2)
+
+
+def test_scores_do_not_depend_on_how_the_corpus_is_split(spark, model):
+    texts = [in_order(3), prose(1), "ba fo de"]
+    assert scores(spark, trained(spark, 5), texts) == pytest.approx(scores(spark, model, texts), rel=1e-4)
 
 
 def test_the_probabilities_of_all_words_in_a_gap_add_up_to_one(model):
