@@ -21,7 +21,8 @@ from granary.llm.staging import Store, scratch_tables, stored
 from granary.llm.words import ALPHANUMERIC
 from granary.operators.joins import broadcast_if_few
 
-_NORMAL_FORM = ALPHANUMERIC.translate(bytes.maketrans(b"123456789", b"000000000"))
+_WITHOUT_NUMBERS = ALPHANUMERIC.translate(bytes.maketrans(b"123456789", b"000000000"))
+_NORMAL_FORM = bytes(byte if byte == ord("\n") else plain for byte, plain in enumerate(_WITHOUT_NUMBERS))
 _HAS_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _LINES_PER_STEP = 128
 
@@ -43,7 +44,7 @@ def dedup_lines(docs: DataFrame, *, similarity: float = 0.85, recall: float = 0.
     with scratch_tables(docs.sparkSession) as store:
         distinct = store(_distinct_lines(keyed))
         keys = BlockKeys.choose(distinct.count(), similarity, recall)
-        seats = with_parts(near_seats(distinct, keys, radius, store), store)
+        seats = with_parts(near_seats(distinct, keys, similarity, store), store)
         # The signature follows the keys into the tiles, where it gives the distances.
         seats = seats.withColumn("keys", F.concat(keys.column, "signature")).drop("signature")
         verify = partial(_verify, similarity=similarity, radius=radius)
@@ -70,7 +71,15 @@ def drop_repeated_lines(docs: DataFrame, **settings: float) -> DataFrame:
 
 def normal_form(line: str) -> str:
     """A line as it is compared."""
-    return b" ".join(line.casefold().encode().translate(_NORMAL_FORM).split()).decode()
+    (normal,) = _normal_lines(line)
+    return normal.decode()
+
+
+def _normal_lines(text: str) -> Iterator[bytes]:
+    spaced = text.casefold().encode().translate(_NORMAL_FORM)
+    while len(halved := spaced.replace(b"  ", b" ")) < len(spaced):
+        spaced = halved
+    return map(bytes.strip, spaced.split(b"\n"))
 
 
 def _distinct_lines(keyed: DataFrame) -> DataFrame:
@@ -78,13 +87,13 @@ def _distinct_lines(keyed: DataFrame) -> DataFrame:
 
     def fingerprint(slices: Slices) -> Iterator[Columns]:
         for rows, texts in slices:
-            split = (map(normal_form, text.split("\n")) for text in texts)
+            split = map(_normal_lines, texts)
             if worded := [(row, at, line) for row, own in enumerate(split) for at, line in enumerate(own) if line]:
                 owners, numbers, lines = zip(*worded)
-                encoded = list(map(str.encode, lines))
-                digests = np.frombuffer(b"".join(hashlib.blake2b(line).digest()[:8] for line in encoded), np.int64)
-                signatures = np.concatenate(list(map(simhash, batched(encoded, _LINES_PER_STEP))))
-                yield rows["document"].take(owners), numbers, list(map(len, lines)), digests, list(signatures)
+                lengths = [len(line.decode()) for line in lines]
+                digests = np.frombuffer(b"".join(hashlib.blake2b(line).digest()[:8] for line in lines), np.int64)
+                signatures = np.concatenate(list(map(simhash, batched(lines, _LINES_PER_STEP))))
+                yield rows["document"].take(owners), numbers, lengths, digests, list(signatures)
 
     place = "document struct<id: bigint, text_hash: bigint>, line int"
     return (

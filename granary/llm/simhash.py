@@ -91,32 +91,25 @@ class BlockKeys:
                     return cls(list(islice(_dealt_blocks(width), n_keys)))
         raise ValueError(f"No keys reach a recall of {recall} at a similarity of {similarity}.")
 
-    @property
-    def _slots(self) -> str:
-        return "array({})".format(", ".join(f"array({', '.join(map(str, own))})" for own in self.combinations))
+    def entries(self, lines: DataFrame) -> DataFrame:
+        """Each line's ``id`` with every ``key`` of its ``signature``. A key has its slot in its lowest bits."""
+        # One expression for all slots stays small enough for the JVM to compile, which exploding the column would not.
+        slots = F.posexplode(F.lit(list(map(list, self.combinations)))).alias("slot", "blocks")
+        key = _key_of([f"blocks[{place}]" for place in range(len(self.combinations[0]))])
+        return lines.select("id", "signature", slots).selectExpr("id", f"{key} & ~{_MAX_KEYS} | slot AS key")
 
     @property
-    def _key(self) -> str:
-        """SQL for the key of some ``blocks``, with their ``slot`` in its lowest bits.
-
-        This one expression for all slots stays small enough for the JVM to compile, which one for each would not.
-        """
-
-        def block(place: int) -> str:
-            word = f"get(signature, int(blocks[{place}] div {_BLOCKS_PER_WORD}))"
-            return f"shiftright({word}, blocks[{place}] % {_BLOCKS_PER_WORD} * {BLOCK_BITS}) & {2**BLOCK_BITS - 1}"
+    def column(self) -> Column:
+        """For each slot, a hash of those blocks of a row's ``signature``."""
+        return F.expr(f"array({', '.join(map(_key_of, self.combinations))})")
 
-        return f"xxhash64({', '.join(map(block, range(len(self.combinations[0]))))}) & ~{_MAX_KEYS} | slot"
 
-    def entries(self, lines: DataFrame) -> DataFrame:
-        """Each line's ``id`` with every ``key`` of its ``signature``."""
-        slotted = lines.selectExpr("id", "signature", f"posexplode({self._slots}) AS (slot, blocks)")
-        return slotted.selectExpr("id", f"{self._key} AS key")
+def _key_of(blocks: Sequence[int | str]) -> str:
+    def bits(block: int | str) -> str:
+        word = f"get(signature, int({block} div {_BLOCKS_PER_WORD}))"
+        return f"shiftright({word}, {block} % {_BLOCKS_PER_WORD} * {BLOCK_BITS}) & {2**BLOCK_BITS - 1}"
 
-    @property
-    def column(self) -> Column:
-        """The keys of a row's ``signature``, by slot."""
-        return F.expr(f"transform({self._slots}, (blocks, slot) -> {self._key})")
+    return f"xxhash64({', '.join(map(bits, blocks))})"
 
 
 def _chance_to_meet(overlap: float, width: int, n_keys: int) -> float:
@@ -133,12 +126,12 @@ def _dealt_blocks(width: int) -> Iterator[tuple[int, ...]]:
         yield from batched(order[N_BLOCKS % width :].tolist(), width)
 
 
-def near_seats(lines: DataFrame, keys: BlockKeys, radius: int, store: Store) -> DataFrame:
+def near_seats(lines: DataFrame, keys: BlockKeys, similarity: float, store: Store) -> DataFrame:
     """The stored lines that share a key, once for each ``anchor`` of such buckets and with those buckets' ``slots``.
 
     Keys are counted within each task before they are shuffled, so none is hot. Most buckets hold two lines, which that
     count names already; only the members of larger ones are looked up. In the small neighbourhoods that chance makes,
-    a line with no signature within ``radius`` bits loses its seat here, before any text is read.
+    a line with no partner of a similar length and signature loses its seat here, before any text is read.
     """
     entries = keys.entries(lines)
     buckets = entries.groupBy("key").agg(*named(anchor=F.min("id"), both=F.bit_xor("id"), n=F.count("*")))
@@ -150,10 +143,11 @@ def near_seats(lines: DataFrame, keys: BlockKeys, radius: int, store: Store) ->
     seats = store(masks.join(lines, "id"))
 
     sized = lookup(seats, store(seats.groupBy("anchor").count().where(F.col("count") > _MAX_SIFTED)), "anchor", "left")
-    distance = " + ".join(f"bit_count(signature[{word}] ^ other[{word}])" for word in range(SIGNATURE_WORDS))
+    distance = " + ".join(f"bit_count(signature[{word}] ^ other.signature[{word}])" for word in range(SIGNATURE_WORDS))
+    as_long = f"least(length, other.length) + 1e-6 >= {similarity!r}D * greatest(length, other.length)"
     sifted = (
         sized.where("count IS NULL")
-        .withColumn("around", F.collect_list("signature").over(Window.partitionBy("anchor")))
-        .where(f"size(filter(around, other -> {distance} <= {radius})) > 1")
+        .withColumn("around", F.collect_list(F.struct("length", "signature")).over(Window.partitionBy("anchor")))
+        .where(f"size(filter(around, other -> {as_long} AND {distance} <= {hamming_radius(similarity)})) > 1")
     )
     return store(sized.where("count IS NOT NULL").unionByName(sifted.drop("around")).drop("count"))
