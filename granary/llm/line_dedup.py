@@ -8,6 +8,7 @@ from functools import partial
 from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from granary.llm.edits import edit_similar
 from granary.llm.expressions import let
 from granary.llm.simhash import SIGNATURE_WORDS, BlockKeys, hamming_radius, near_seats, simhash
 from granary.llm.staging import Store, scratch_tables, stored
-from granary.llm.words import ALPHANUMERIC
+from granary.llm.words import ALPHANUMERIC, ragged_range
 from granary.operators.joins import broadcast_if_few
 
 _WITHOUT_NUMBERS = ALPHANUMERIC.translate(bytes.maketrans(b"123456789", b"000000000"))
@@ -71,15 +72,15 @@ def drop_repeated_lines(docs: DataFrame, **settings: float) -> DataFrame:
 
 def normal_form(line: str) -> str:
     """A line as it is compared."""
-    (normal,) = _normal_lines(line)
-    return normal.decode()
+    return b" ".join(line.casefold().encode().translate(_NORMAL_FORM).split()).decode()
 
 
-def _normal_lines(text: str) -> Iterator[bytes]:
-    spaced = text.casefold().encode().translate(_NORMAL_FORM)
-    while len(halved := spaced.replace(b"  ", b" ")) < len(spaced):
-        spaced = halved
-    return map(bytes.strip, spaced.split(b"\n"))
+def normal_lines(texts: Sequence[str]) -> list[bytes]:
+    """The ``normal_form`` of every line of some texts, as UTF-8, without a Python object per word."""
+    joined = b"\n".join([b"", *(text.casefold().encode() for text in texts)])
+    spaced = np.frombuffer(joined.translate(_NORMAL_FORM), np.uint8)
+    squeezed = spaced[1:][(spaced[1:] != ord(" ")) | (spaced[:-1] > ord(" "))]
+    return list(map(bytes.rstrip, squeezed.tobytes().split(b"\n")))
 
 
 def _distinct_lines(keyed: DataFrame) -> DataFrame:
@@ -87,13 +88,15 @@ def _distinct_lines(keyed: DataFrame) -> DataFrame:
 
     def fingerprint(slices: Slices) -> Iterator[Columns]:
         for rows, texts in slices:
-            split = map(_normal_lines, texts)
-            if worded := [(row, at, line) for row, own in enumerate(split) for at, line in enumerate(own) if line]:
-                owners, numbers, lines = zip(*worded)
-                lengths = [len(line.decode()) for line in lines]
+            normal = normal_lines(texts)
+            if lines := list(filter(None, normal)):
+                sizes = np.fromiter(map(len, map(bytes.decode, normal)), np.int32)
+                places = ragged_range(np.array([text.count("\n") + 1 for text in texts]))
+                owners, numbers, lengths = (column[sizes > 0] for column in (*places, sizes))
                 digests = np.frombuffer(b"".join(hashlib.blake2b(line).digest()[:8] for line in lines), np.int64)
-                signatures = np.concatenate(list(map(simhash, batched(lines, _LINES_PER_STEP))))
-                yield rows["document"].take(owners), numbers, lengths, digests, list(signatures)
+                words = np.concatenate(list(map(simhash, batched(lines, _LINES_PER_STEP)))).ravel()
+                signatures = pa.ListArray.from_arrays(np.arange(0, len(words) + 1, SIGNATURE_WORDS), words)
+                yield rows["document"].take(owners), numbers, lengths, digests, signatures
 
     place = "document struct<id: bigint, text_hash: bigint>, line int"
     return (

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from itertools import batched, count, islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,11 @@ _MAX_KEYS = 63
 # Two unrelated lines of one language agree in about one block of this many.
 _SELECTIVITY = 200
 _MAX_SIFTED = 32
+# The smallest three ids of a key name its anchor, and tell a lone line from a pair and a pair from a crowd.
+_TELLING_IDS = 3
+_BATCHES_PER_SORT, _ENTRIES_PER_RANGE = 2, 1 << 19
+# An odd factor spreads the keys evenly over all 64-bit values, and its inverse brings them back.
+_SPREAD = 0x9E3779B97F4A7C15
 
 
 def gram_hashes(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -96,20 +102,62 @@ class BlockKeys:
         # One expression for all slots stays small enough for the JVM to compile, which exploding the column would not.
         slots = F.posexplode(F.lit(list(map(list, self.combinations)))).alias("slot", "blocks")
         key = _key_of([f"blocks[{place}]" for place in range(len(self.combinations[0]))])
-        return lines.select("id", "signature", slots).selectExpr("id", f"{key} & ~{_MAX_KEYS} | slot AS key")
+        return lines.select("id", "signature", slots).selectExpr("id", f"{key} | slot AS key")
+
+    def repeated_entries(self, lines: DataFrame) -> DataFrame:
+        """Of every key that several stored lines share, the up to three ``entries`` with the smallest ids.
+
+        Nearly all keys occur once, which is the worst case for a hash aggregation. They are sorted instead, and
+        shuffled as one packed run per range of keys. The ranges multiply with the lines, and a key is thinned to three
+        entries before it is shuffled, so none is hot.
+        """
+        n_keys = len(self.combinations)
+        shift = 64 - max(1, (lines.count() * n_keys // _ENTRIES_PER_RANGE).bit_length())
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in map(pa.concat_batches, batched(batches, _BATCHES_PER_SORT)):
+                spread = self._keys(some["signature"].flatten().to_numpy()) * np.uint64(_SPREAD)
+                keys, ids, _ = _thinned(spread.ravel(), some["id"].to_numpy().repeat(n_keys))
+                ranges = (keys >> shift).view(np.int64)
+                starts = np.flatnonzero(np.diff(ranges, prepend=-1))
+                runs = ([run.tobytes() for run in np.split(column, starts[1:])] for column in (keys, ids))
+                yield pa.record_batch([ranges[starts], *runs], ["range", "keys", "ids"])
+
+        def merge(runs: pa.Table) -> pa.Table:
+            keys, ids = (b"".join(runs[name].to_pylist()) for name in ("keys", "ids"))
+            spread, ids, is_repeated = _thinned(np.frombuffer(keys, np.uint64), np.frombuffer(ids, np.int64))
+            keys = spread[is_repeated] * np.uint64(pow(_SPREAD, -1, 2**64))
+            return pa.table({"id": ids[is_repeated], "key": keys.view(np.int64)})
+
+        packed = lines.select("id", "signature").mapInArrow(pack, "range bigint, keys binary, ids binary")
+        return packed.groupBy("range").applyInArrow(merge, "id bigint, key bigint")
 
     @property
     def column(self) -> Column:
-        """For each slot, a hash of those blocks of a row's ``signature``."""
+        """For each slot, those blocks of a row's ``signature`` as one number."""
         return F.expr(f"array({', '.join(map(_key_of, self.combinations))})")
 
+    def _keys(self, signatures: np.ndarray) -> np.ndarray:
+        """The keys of ``entries``, in a row for each of the signatures, which lie end to end."""
+        blocks = signatures.view(np.uint16).reshape(-1, N_BLOCKS)
+        keys = np.arange(len(self.combinations), dtype=np.uint64)
+        for chosen, offset in zip(zip(*self.combinations), _offsets(len(self.combinations[0]))):
+            keys = keys ^ blocks.take(chosen, axis=1).astype(np.uint64) << offset
+        return keys
+
+
+def _offsets(width: int) -> list[int]:
+    """Where a key's blocks lie above its slot. They are hashes already, so they may overlap where room is short."""
+    return np.linspace(_MAX_KEYS.bit_length(), 64 - BLOCK_BITS, width).astype(int).tolist()
+
 
 def _key_of(blocks: Sequence[int | str]) -> str:
-    def bits(block: int | str) -> str:
+    def bits(block: int | str, offset: int) -> str:
         word = f"get(signature, int({block} div {_BLOCKS_PER_WORD}))"
-        return f"shiftright({word}, {block} % {_BLOCKS_PER_WORD} * {BLOCK_BITS}) & {2**BLOCK_BITS - 1}"
+        own = f"shiftright({word}, {block} % {_BLOCKS_PER_WORD} * {BLOCK_BITS}) & {2**BLOCK_BITS - 1}"
+        return f"shiftleft({own}, {offset})"
 
-    return f"xxhash64({', '.join(map(bits, blocks))})"
+    return f"({' ^ '.join(map(bits, blocks, _offsets(len(blocks))))})"
 
 
 def _chance_to_meet(overlap: float, width: int, n_keys: int) -> float:
@@ -126,18 +174,30 @@ def _dealt_blocks(width: int) -> Iterator[tuple[int, ...]]:
         yield from batched(order[N_BLOCKS % width :].tolist(), width)
 
 
+def _thinned(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """In order of their keys, the entries with each key's ``_TELLING_IDS``, and whether that key is repeated."""
+    order = keys.argsort()
+    keys, ids = keys[order], ids[order]
+    as_before = keys[1:] == keys[:-1]
+    is_repeated = np.r_[False, as_before] | np.r_[as_before, False]
+    tied = np.flatnonzero(is_repeated)
+    ids[tied] = ids[tied[np.lexsort((ids[tied], keys[tied]))]]
+    tells = np.ones(len(keys), bool)
+    tells[_TELLING_IDS:] = keys[_TELLING_IDS:] != keys[:-_TELLING_IDS]
+    return keys[tells], ids[tells], is_repeated[tells]
+
+
 def near_seats(lines: DataFrame, keys: BlockKeys, similarity: float, store: Store) -> DataFrame:
     """The stored lines that share a key, once for each ``anchor`` of such buckets and with those buckets' ``slots``.
 
-    Keys are counted within each task before they are shuffled, so none is hot. Most buckets hold two lines, which that
-    count names already; only the members of larger ones are looked up. In the small neighbourhoods that chance makes,
-    a line with no partner of a similar length and signature loses its seat here, before any text is read.
+    Most buckets hold two lines, which the repeated entries name already; only the members of larger ones are looked up,
+    all of them. In the small neighbourhoods that chance makes, a line with no partner of a similar length and signature
+    loses its seat here, before any text is read.
     """
-    entries = keys.entries(lines)
-    buckets = entries.groupBy("key").agg(*named(anchor=F.min("id"), both=F.bit_xor("id"), n=F.count("*")))
-    shared = store(buckets.where("n > 1"))
+    buckets = keys.repeated_entries(lines).groupBy("key")
+    shared = store(buckets.agg(*named(anchor=F.min("id"), both=F.bit_xor("id"), n=F.count("*"))))
     in_pairs = shared.where("n = 2").selectExpr("key", "anchor", "explode(array(anchor, anchor ^ both)) AS id")
-    in_crowds = lookup(entries, shared.where("n > 2").select("key", "anchor"), "key")
+    in_crowds = lookup(keys.entries(lines), shared.where("n > 2").select("key", "anchor"), "key")
     slots = F.expr(f"bit_or(shiftleft(1L, int(key & {_MAX_KEYS}))) AS slots")
     masks = in_pairs.unionByName(in_crowds).groupBy("anchor", "id").agg(slots)
     seats = store(masks.join(lines, "id"))

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from granary.llm import blocking, edits
 from granary.llm.corpus import NO_ID
 from granary.llm.edits import edit_distance, edit_similar
-from granary.llm.line_dedup import dedup_lines, drop_repeated_lines, normal_form
+from granary.llm.line_dedup import dedup_lines, drop_repeated_lines, normal_form, normal_lines
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import CLASHING, LONG_TEXT, ODD_ROWS, documents, groups_by_hand, misspelt, prose, reworded
 
@@ -61,6 +61,12 @@ def test_the_shortcuts_never_change_the_edit_similarity(first, second, shared, s
         assert edit_similar(ours, theirs, similarity) == (distance <= (1 - similarity) * max(len(ours), len(theirs)))
 
 
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.text("aZß7 \n\r,\0\x85收", max_size=20), min_size=1, max_size=4))
+def test_lines_have_the_same_normal_form_together_and_alone(texts):
+    assert normal_lines(texts) == [normal_form(line).encode() for text in texts for line in text.split("\n")]
+
+
 def test_a_very_long_line_with_shifted_words_needs_no_table_of_distances(monkeypatch):
     monkeypatch.setattr(edits, "edit_distance", lambda *_: pytest.fail("The quadratic path was taken."))
     thinned = [word for place, word in enumerate(LONG_TEXT.split()) if place % 500]

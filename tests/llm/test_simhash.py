@@ -5,6 +5,7 @@ The misspelt and reworded lines are made up for the tests.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import partial
 
 import numpy as np
@@ -14,6 +15,7 @@ from granary.llm.edits import edit_similar
 from granary.llm.line_dedup import normal_form
 from granary.llm.simhash import BLOCK_BITS, N_BLOCKS, BlockKeys, gram_hashes, hamming_radius, simhash
 from granary.llm.words import mix, odd_multipliers
+from granary.operators.sets import literal_rows
 from tests.inputs import read_rows
 from tests.llm.corpora import misspelt, prose, reworded
 
@@ -51,6 +53,20 @@ def test_keys_widen_with_the_corpus_and_the_first_ones_share_no_block():
         assert len({block for own in disjoint for block in own}) == N_BLOCKS // width * width
 
 
+@pytest.mark.parametrize("n_lines", [100, 10**6, 10**9])
+def test_sorted_ranges_find_the_repeated_keys_that_grouping_all_entries_does(spark, monkeypatch, n_lines):
+    monkeypatch.setattr("granary.llm.simhash._ENTRIES_PER_RANGE", 500)
+    texts = [reworded(prose(family, 30), seed) for family in range(60) for seed in range(1 + family % 6)]
+    signatures, keys = simhash([text.encode() for text in texts]).tolist(), BlockKeys.choose(n_lines, 0.85, 0.9)
+    table = literal_rows(spark, enumerate(signatures), "id bigint, signature array<bigint>").repartition(3)
+    buckets = defaultdict(list)
+    for entry in sorted(keys.entries(table).collect()):
+        buckets[entry.key].append(entry)
+    assert {1, 2, 3, 4} <= set(map(len, buckets.values()))
+    expected = [entry for own in buckets.values() if len(own) > 1 for entry in own[:3]]
+    assert sorted(keys.repeated_entries(table).collect()) == sorted(expected)
+
+
 @pytest.mark.parametrize("n_lines", [10**4, 10**6, 10**9])
 @pytest.mark.parametrize("edit", EDITS)
 def test_nine_in_ten_similar_lines_meet_and_unrelated_ones_do_not(lines, edit, n_lines):
