@@ -80,6 +80,15 @@ def resolve_location(location: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
 
+def can_stream(location: str) -> bool:
+    """Whether Arrow has a file system for an existing file's address, and the credentials to open it."""
+    try:
+        _open(None, location).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def _source(archives: DataFrame) -> list[Column]:
     types = {"content": "binary", "location": "string"}
     return [F.col(name) if name in archives.columns else F.lit(None).cast(types[name]).alias(name) for name in types]

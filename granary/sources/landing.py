@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from granary.operators.joins import broadcast_if_few
 from granary.operators.sets import literal_rows, union_all
 from granary.sources import filesystem
+from granary.sources.archives import can_stream
 from granary.sources.tables import read_table
 
 # Spark reads a file into one cell, which a task holds a few times over. A larger file is streamed instead.
@@ -32,7 +33,8 @@ def read_downloads(spark: SparkSession, data_dir: str, landing_dir: str | None =
 
     A file's name starts with its domain, as in ``qcl_00003.zip``. Archives are numbered in order of their paths, and a
     file's modification time stands for its download time. Spark reads the files, so they can lie on any file system
-    that it knows, under its credentials. Only one above ``MAX_CELL_BYTES`` has a ``location`` in place of its content.
+    that it knows, under its credentials. One above ``MAX_CELL_BYTES`` has a ``location`` in place of its content,
+    provided that tasks can stream it from there. Otherwise Spark reads that one too, up to its own limit of 2 GB.
     """
     if landing_dir is None:
         return read_table(spark, data_dir, "landed_archives")
@@ -43,6 +45,8 @@ def read_downloads(spark: SparkSession, data_dir: str, landing_dir: str | None =
     found = files.withColumn("file", _file_key("_metadata.file_path")).join(broadcast_if_few(listed, len(urls)), "file")
     origin = "archive_id", "source_url", "unix_millis(modificationTime) AS ms"
     fits = F.col("length") <= MAX_CELL_BYTES
+    if (large := found.where(~fits).agg(F.min("source_url")).first()[0]) and not can_stream(large):
+        fits = F.lit(True)
 
     # Spark gives no row for an empty file, although that is a download to be reported and fetched again.
     unread = listed.join(found, "archive_id", "left_anti").drop("file").collect()

@@ -320,6 +320,8 @@ def test_a_folder_of_files_serves_as_the_landing_zone(spark, tmp_path, monkeypat
         "archive_id", "domain", "file_name", "downloaded_at"
     )
     assert_same_rows(downloads.collect(), [(n, "QCL", f"qcl_{n}.zip", datetime(2026, 3, 8, 2, 30)) for n in (1, 2, 3)])
+    streamed = read_downloads(spark, data_dir, str(landing)).dropna(subset=["location"])
+    assert streamed.count() == sum(len(content) > streamed_above for content in (FIRST, SECOND, BAD_CHECKSUM))
     loaded = load_warehouse(spark, data_dir, landing_dir=str(landing)).first()
     assert (loaded.n_archives, loaded.abs_value_sum) == (2, 210.0)
 
@@ -337,15 +339,19 @@ def test_an_empty_file_in_the_landing_folder_is_corrupt_and_fetched_again(spark,
     assert [record["file_name"] for record in json_records(edition(tmp_path / "out") / "refetch")] == ["qcl_2.zip"]
 
 
-def test_a_landing_folder_can_lie_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+@pytest.mark.parametrize("streamed_above", [1, landing_files.MAX_CELL_BYTES])
+def test_a_landing_folder_can_lie_on_a_file_system_that_only_hadoop_knows(spark, tmp_path, monkeypatch, streamed_above):
+    monkeypatch.setattr(landing_files, "MAX_CELL_BYTES", streamed_above)
     (tmp_path / "zips").mkdir()
     (tmp_path / "zips/qcl_1 é.zip").write_bytes(FIRST)
     (tmp_path / "zips/qcl_2 é.zip").touch()
-    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.farm.link./mount", tmp_path.as_uri())
-    data_dir, landing = write_tables(tmp_path, domain_specs=[spec("QCL", [5510])]), "viewfs://farm/mount/zips"
+    # Hadoop caches a mount table by its name.
+    farm = f"farm{streamed_above}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{farm}.link./mount", tmp_path.as_uri())
+    data_dir, landing = write_tables(tmp_path, domain_specs=[spec("QCL", [5510])]), f"viewfs://{farm}/mount/zips"
     manifest = archive_manifest(spark, data_dir, landing_dir=landing).select("file_name", "file_status")
     assert dict(manifest.collect()) == {"qcl_1 é.zip": "sound", "qcl_2 é.zip": "corrupt"}
-    assert load_warehouse(spark, data_dir, "viewfs://farm/mount/out", landing).first().abs_value_sum == 210
+    assert load_warehouse(spark, data_dir, f"viewfs://{farm}/mount/out", landing).first().abs_value_sum == 210
 
 
 def test_a_record_with_too_many_fields_is_reported_and_never_becomes_a_fact(spark, tmp_path):
