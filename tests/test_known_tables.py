@@ -7,16 +7,23 @@ import math
 import pytest
 
 from granary.analysis.correlations import indicator_correlations
+from granary.analysis.relations import fit_outliers, threshold_band_summary
 from granary.ingest.dimensions import code_dimensions
 from granary.models.hunger_risk import risk_baseline_metrics
+from granary.models.projections import cereal_trend_summary
 from granary.models.yield_forecast import persistence_backtest
+from granary.questions.composite import scorecard_breakdown
+from granary.questions.food_security import regional_diet_affordability
 from granary.serving.tables import commodity_directory, world_headlines
-from granary.warehouse.views import SUBJECT_VIEWS
+from granary.warehouse.inventory import warehouse_inventory
+from granary.warehouse.views import SUBJECT_VIEWS, country_view
 from tests.comparison import assert_same_rows
 from tests.inputs import area, fact, item, spec, staged, write_tables
 
 ALAND = {"area": "Aland", "region": "Asia"}
 WHEAT = {"item_code": "15"}
+INCOME, HUNGER, NITROGEN = "FS/22013/6126", "FS/210041/6121", "RFN/3102/5159"
+CEREAL_YIELD, CEREAL_AREA = "QCL/1717/5412", "QCL/1717/5312"
 # Each view's facts of one area and year, and the values that its only row must have.
 VIEW_CASES = {
     "v_production": (
@@ -43,6 +50,10 @@ def warehouse(folder, facts, items=()):
     return write_tables(folder, observation=facts, dim_area=areas, dim_item=items)
 
 
+def facts_of(series, values_by_area, year=2020):
+    return [fact(name, code, year, value) for code, own in values_by_area.items() for name, value in zip(series, own)]
+
+
 @pytest.mark.parametrize("name", VIEW_CASES)
 def test_a_view_spreads_its_own_facts_and_no_others(spark, tmp_path, name):
     facts = [fact(series, 2, 2020, value) for own, _ in VIEW_CASES.values() for series, value in own.items()]
@@ -104,3 +115,78 @@ def test_the_first_usable_record_names_a_code(spark, tmp_path):
         code_dimensions(spark, data_dir).drop("domain").collect(),
         [("item", "15", "Wheat", None), ("element", "5510", "Output", "t"), ("flag", "A", "0", None)],
     )
+
+
+def test_outliers_are_ranked_by_their_residual_and_a_small_producer_only_shapes_the_line(spark, tmp_path):
+    # With two distinct x, each line passes through the mean logarithm at either one.
+    readings = {
+        1: (1e3, 100, 10, 1e4, 1e6),
+        2: (1e3, 1, 10, 1e3, 1e6),
+        3: (1e4, 10, 100, 1e4, 1e6),
+        4: (1e4, 1, 100, 1e3, 9e5),
+        5000: (1e5, 90, 500, 1e2, 1e8),
+    }
+    facts = facts_of((INCOME, HUNGER, NITROGEN, CEREAL_YIELD, CEREAL_AREA), readings)
+    facts += facts_of((INCOME, HUNGER), {1: (1e5, 3)}, year=2019)
+    ends = {
+        ("income_hunger", "high"): [(1, 1e3, 100.0, 1.0), (3, 1e4, 10.0, 0.5), (4, 1e4, 1.0, -0.5)],
+        ("income_hunger", "low"): [(2, 1e3, 1.0, -1.0), (4, 1e4, 1.0, -0.5), (3, 1e4, 10.0, 0.5)],
+        ("nitrogen_yield", "high"): [(1, 10.0, 10.0, 0.5), (3, 100.0, 10.0, 0.5), (2, 10.0, 1.0, -0.5)],
+        ("nitrogen_yield", "low"): [(2, 10.0, 1.0, -0.5), (1, 10.0, 10.0, 0.5), (3, 100.0, 10.0, 0.5)],
+    }
+    expected = [(*end, rank, *point) for end, points in ends.items() for rank, point in enumerate(points, start=1)]
+    assert_same_rows(fit_outliers(spark, warehouse(tmp_path, facts)).drop("area").collect(), expected)
+
+
+def test_only_the_middle_nitrogen_band_includes_its_edges_and_an_empty_band_is_listed(spark, tmp_path):
+    readings = {
+        1: (1000, 30, 50, 2000, 1e6, 4, 100),
+        2: (2000, 10, 150, 4000, 1e6, 5, 100),
+        3: (30000, 2, 151, 9000, 1e6, 40, 100),
+        4: (40000, 0, 100, 12000, 1e6, 41, 100),
+    }
+    facts = facts_of((INCOME, HUNGER, NITROGEN, CEREAL_YIELD, CEREAL_AREA, "RL/6690/5110", "RL/6621/5110"), readings)
+    expected = [
+        ("income_high", 0, 0.0, None, None, None),
+        ("income_low", 2, 2 / 3, 20.0, 20.0, 30.0),
+        ("nitrogen_high", 1, 0.25, 9.0, 9.0, 9.0),
+        ("nitrogen_mid", 3, 0.75, 6.0, 4.0, 12.0),
+        ("irrigation_low", 1, 0.25, 2.0, 2.0, 2.0),
+        ("irrigation_high", 1, 0.25, 12.0, 12.0, 12.0),
+    ]
+    assert_same_rows(threshold_band_summary(spark, warehouse(tmp_path, facts)).collect(), expected)
+
+
+def test_neither_an_aggregate_nor_a_former_state_is_a_country(spark, tmp_path):
+    assert sorted(row.area_code for row in country_view(spark, warehouse(tmp_path, [])).collect()) == [1, 2, 3, 4]
+
+
+def test_the_inventory_counts_an_area_or_item_once_and_adds_up_absolute_values(spark, tmp_path):
+    facts = facts_of(("QCL/15/5510", "QCL/56/5510", HUNGER), {1: (1, -2, 7), 77: (4,)})
+    inventory = warehouse_inventory(spark, warehouse(tmp_path, [*facts, fact("QCL/15/5312", 1, 1961, 8)]))
+    assert_same_rows(inventory.collect(), [("QCL", 4, 2, 2, 1961, 2020, 15.0), ("FS", 1, 1, 1, 2020, 2020, 7.0)])
+
+
+def test_regional_diet_costs_are_the_published_ones_and_not_those_of_countries(spark, tmp_path):
+    facts = facts_of(("CAHD/70040/6226", "CAHD/7005/6121"), {1: (9, 90), 5000: (4, 35)})
+    (row,) = regional_diet_affordability(spark, warehouse(tmp_path, facts)).collect()
+    figures = row.cohd_ppp_per_day, row.unaffordable_pct, row.unaffordable_m
+    assert (row.region, row.year, *figures) == ("World", 2020, 4, 35, None)
+
+
+def test_a_country_with_too_few_indicators_has_no_breakdown_but_counts_in_the_z_scores(spark, tmp_path):
+    facts = facts_of((HUNGER, "FS/21010/6121"), {1: (10, 100), 2: (20, 120), 3: (30,)})
+    breakdown, z = scorecard_breakdown(spark, warehouse(tmp_path, facts), min_indicators=2), math.sqrt(0.5)
+    expected = [
+        (1, (1 - z) / 2, "pou_pct", 10.0, 1.0),
+        (1, (1 - z) / 2, "des_adequacy_pct", 100.0, -z),
+        (2, z / 2, "pou_pct", 20.0, 0.0),
+        (2, z / 2, "des_adequacy_pct", 120.0, z),
+    ]
+    assert_same_rows(breakdown.drop("area").collect(), expected)
+
+
+def test_output_that_has_doubled_every_year_since_2005_goes_on_doubling(spark, tmp_path):
+    facts = [fact("QCL/1717/5510", 5000, 2005 + n, 1e6 * 2**n) for n in range(20)]
+    summary = cereal_trend_summary(spark, warehouse(tmp_path, [*facts, fact("QCL/1717/5510", 5000, 2004, 9e9)]))
+    assert_same_rows(summary.collect(), [(5000, "World", 20, 100.0, 2024, 2.0**19, 2030, 2.0**25)])
