@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
@@ -26,6 +26,8 @@ _HOMOGLYPHS = dict(zip("авекмнорстухѕіјԁԛԝαβεικνορτυ
 _DIGITS = str.maketrans("0134578", "oieastb")
 _DIGITS_AND_SIGNS = _DIGITS | str.maketrans("@$!", "asi")
 _STAND_INS = re.compile(r"[0-9@$!]+")
+# A word can start with a sign too. An @ there mentions someone, unless a doubled letter follows, as in no name.
+_OPENING_SIGN = re.compile(r"\$|@(.)\1")
 
 # Density is the matched weight per this many words. As many are added to every text, so one word decides little.
 _WORDS_PER_UNIT = 100
@@ -70,6 +72,7 @@ STARTER_LEXICON = Lexicon(
 def toxicity_score(text: str | Column, lexicon: Lexicon = STARTER_LEXICON) -> Column:
     """A score from 0 to 1: ``d / (1 + d)``, where d is the matched weight per 100 words of the text plus 100.
 
+    A term without accents also matches under accents, which may disguise it; one with accents matches only as written.
     The score depends on the text alone and nothing is shuffled. Texts are taken whole; a null or empty one scores 0.
     """
     matcher, weights = _Matcher(lexicon), list(lexicon.weights.values())
@@ -132,13 +135,22 @@ class _Folding(dict):
         return self[code]
 
 
-_FOLDING = _Folding()
+class _Unaccenting(dict):
+    """A translation table from each accented Latin letter to its folded plain one. It keeps a text's length."""
+
+    def __missing__(self, code: int) -> str:
+        base = unicodedata.normalize("NFD", chr(code))[0]
+        self[code] = _HOMOGLYPHS.get(base, base) if base.isascii() else chr(code)
+        return self[code]
+
+
+_FOLDING, _UNACCENTING = _Folding(), _Unaccenting()
 
 
 def _as_letters(run: re.Match) -> str:
     """Digits are letters next to a letter, and signs between two. Elsewhere they are numbers and punctuation."""
     before, after = run.string[run.start() - 1 : run.start()].isalpha(), run.string[run.end() : run.end() + 1].isalpha()
-    if after and (before or run[0][0] == "$"):
+    if after and (before or _OPENING_SIGN.match(run.string, run.start())):
         return run[0].translate(_DIGITS_AND_SIGNS)
     return run[0].translate(_DIGITS) if before or after else run[0]
 
@@ -151,17 +163,27 @@ class _Matcher:
     """One automaton over all terms and exceptions. Spaces in its patterns hold them to the edges of words."""
 
     def __init__(self, lexicon: Lexicon) -> None:
-        self.automaton = ahocorasick.Automaton()
+        spellings = defaultdict(dict)
         for number, term in [*enumerate(lexicon.weights), *((None, phrase) for phrase in lexicon.exceptions)]:
             entry = _entry(term)
             pattern = f" {entry[:-1]}" if entry.endswith("*") else f" {entry} "
-            self.automaton.add_word(pattern, (number, len(pattern)))
+            spellings[pattern.translate(_UNACCENTING)][pattern] = number
+        self.automaton = ahocorasick.Automaton()
+        for plain, numbers in spellings.items():
+            self.automaton.add_word(plain, (plain, numbers))
         self.automaton.make_automaton()
 
     def find(self, text: str) -> tuple[list[int], float]:
         """The numbers of the terms at every match outside the exceptions, and the text's length in units."""
         words = fold(text)
-        matches = list(self.automaton.iter(f" {' '.join(words)} ")) if len(self.automaton) else []
+        written = f" {' '.join(words)} "
+        found = self.automaton.iter(written.translate(_UNACCENTING)) if len(self.automaton) else ()
+        matches = [
+            (end, (number, len(plain)))
+            for end, (plain, numbers) in found
+            for pattern, number in numbers.items()
+            if pattern == plain or written.endswith(pattern, 0, end + 1)
+        ]
         excused = {place for end, (term, length) in matches if term is None for place in range(end - length, end - 1)}
         terms = [term for end, (term, length) in matches if term is not None and end - length not in excused]
         return terms, 1 + len(words) / _WORDS_PER_UNIT

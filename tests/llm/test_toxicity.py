@@ -25,6 +25,16 @@ def test_numbers_and_accents_are_left_alone():
     assert fold("455 for $5, née") == ["455", "for", "5", "née"]
 
 
+def test_a_leading_at_sign_is_a_letter_unless_it_mentions_someone():
+    assert fold("@sshole @$$hole @stupid") == fold("asshole asshole stupid")
+
+
+def test_accents_do_not_hide_a_plain_term_and_an_accented_term_needs_its_accents(spark):
+    lexicon = Lexicon({"idiot*": 1.0, "coño": 1.0}, ("idiot proof",))
+    texts = ["ídiot", "i\u0301dïöts", "¡Coño!", "un cono", "cóno", "ídiot proof"]
+    assert sorted(row.doc_id for row in drop_toxic(documents(spark, enumerate(texts)), lexicon).collect()) == [3, 4, 5]
+
+
 def test_scores_follow_the_matched_weight_and_the_length(spark):
     weights = {
         "you 1diots": 1.0,
