@@ -9,17 +9,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.llm.batches import Columns, Slices, map_texts, per_text
-from granary.llm.staging import scratch_tables, stored
+from granary.llm.staging import salted_join, scratch_tables, stored
 from granary.llm.vocabulary import Vocabulary, count_terms, most_frequent
 from granary.llm.words import NON_SPACE, Words
 
 _ALPHABET = NON_SPACE.lower()
 _MAX_LOGIT = 30
 FAN_IN = 8
+# So many hashes and counts take 16 MB.
+COUNT_CELLS = 1 << 20
 # The count of a word that training never saw, which keeps its score finite.
 UNSEEN_COUNT = 1e-6
 
@@ -81,6 +83,29 @@ class Architecture:
         return [part.reshape(shape) for part, shape in zip(np.split(vector, ends), self.shapes)]
 
 
+@dataclass(frozen=True)
+class CommonCounts:
+    """Word counts that every task holds: each of a bounded number of cells has the commonest word that hashes to it."""
+
+    terms: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, word_counts: DataFrame) -> CommonCounts:
+        """Fill at most ``COUNT_CELLS`` cells from the stored counts of all words."""
+        n_cells = min(COUNT_CELLS, 2 * word_counts.count() + 1)
+        leaders = word_counts.groupBy(F.pmod("term", n_cells)).agg(F.max(F.struct("n", "term")).alias("leader"))
+        counts, terms = map(np.asarray, leaders.select("leader.*").toArrow())
+        cells = np.zeros((2, n_cells), np.int64)
+        cells[:, terms % n_cells] = terms, counts
+        return cls(*cells)
+
+    def get(self, terms: np.ndarray) -> np.ndarray:
+        """The count of each word that is held, and 0 for any other."""
+        cells = terms % len(self.terms)
+        return np.where(self.terms[cells] == terms, self.counts[cells], 0)
+
+
 @dataclass(frozen=True)
 class Network:
     """What tasks get of a model: the frequent words, the occurrences of each id, and the weights.
@@ -93,16 +118,18 @@ class Network:
     id_counts: np.ndarray
     state: np.ndarray
 
-    def partial_score(self, text: str | Column) -> Column:
-        """A struct of ``n_tokens``, the hashes of the ``rare`` words, and the score ``logs`` without their counts."""
+    def partial_score(self, text: str | Column, common: CommonCounts) -> Column:
+        """A struct of ``n_tokens``, the score ``logs``, and the hashes of the ``rare`` words whose counts it lacks."""
 
         def compute(texts: list[str]) -> Columns:
             words = Words.of(texts, _ALPHABET)
             ids, places = self.lay_out(words)
             logs = np.concatenate([self.conditionals(ids, batch) for batch in self._batches(places)])
             rare = np.flatnonzero(ids[places] >= self.architecture.n_words)
-            # A rare word's share is its own count, which the join adds, over that of its id.
-            logs[rare] -= np.log(self.id_counts[ids[places[rare]]])
+            # A rare word's share is its own count over that of its id. The join adds the counts that are not held.
+            counts = common.get(words.hashes[rare].view(np.int64))
+            logs[rare] += np.log(np.maximum(counts, 1) / self.id_counts[ids[places[rare]]])
+            rare = rare[counts == 0]
             terms = pa.ListArray.from_arrays(np.searchsorted(rare, words.bounds), words.hashes[rare].view(np.int64))
             return words.counts, np.bincount(words.owners, logs, len(texts)), terms
 
@@ -160,16 +187,17 @@ class Network:
     def improve(self, slices: Slices) -> Iterator[Columns]:
         """One pass of Adagrad over a task's texts: the new state times the number of words, and that number."""
         own, n_words = replace(self, state=self.state.copy()), 0
-        parameters, squares = own.state
+        (parameters, squares), (gradient, spare) = own.state, np.empty_like(own.state)
         generator = np.random.default_rng(self.architecture.seed)
         for _, texts in slices:
             ids, places = own.lay_out(Words.of(texts, _ALPHABET))
             n_words += len(places)
             for batch in own._batches(generator.permutation(places)):
-                gradient = np.zeros_like(parameters)
+                gradient.fill(0)
                 own.conditionals(ids, batch, gradient)
-                squares += gradient * gradient
-                parameters -= self.architecture.rate * gradient / np.sqrt(squares)
+                squares += np.square(gradient, out=spare)
+                gradient *= self.architecture.rate
+                parameters -= np.divide(gradient, np.sqrt(squares, out=spare), out=spare)
         yield [[(np.append(own.state, 1) * n_words).astype(np.float32).tobytes()]]
 
     def _batches(self, places: np.ndarray) -> list[np.ndarray]:
@@ -187,17 +215,18 @@ class MaskedModel:
         """Replace each ``text`` by ``n_tokens`` and ``log_likelihood``, the sum of every log P(word | both sides).
 
         Words are separated by white space, with A-Z in lower case. A null or blank text has none and sums to 0. The
-        score depends on the text alone, and a text of any length is scored in bounded batches. Only the hashes of rare
-        words are shuffled to meet their counts; as the frequent words stay out, that join has no hot key. Repeated rows
-        score alike, other columns stay unless they have one of the two names, and an empty table gives no rows.
+        score depends on the text alone, and a text of any length is scored in bounded batches. Only the hashes of words
+        beyond the ``CommonCounts`` are shuffled to meet their counts. That join is salted, because a word that was rare
+        in training may fill another corpus. Repeated rows score alike, other columns stay unless they have one of the
+        two names, and an empty table gives no rows.
         """
         others = [name for name in docs.columns if name not in ("text", "n_tokens", "log_likelihood")]
         # Parquet cannot store a struct without fields.
-        own = F.struct(F.lit(0).alias("text"), *others).alias("own")
+        own, common = F.struct(F.lit(0).alias("text"), *others).alias("own"), CommonCounts.of(self.word_counts)
         with scratch_tables(docs.sparkSession) as store:
-            scored = docs.select(own, self.network.partial_score("text").alias("score"))
+            scored = docs.select(own, self.network.partial_score("text", common).alias("score"))
             rows = store(scored.withColumn("row", F.monotonically_increasing_id()))
-            uses = rows.select("row", F.explode("score.rare").alias("term")).join(self.word_counts, "term", "left")
+            uses = salted_join(rows.selectExpr("row", "explode(score.rare) AS term"), self.word_counts, "term", "left")
             by_count = uses.groupBy("row").agg(F.sum(F.log(F.coalesce("n", F.lit(UNSEEN_COUNT)))).alias("logs"))
             total = (F.col("score.logs") + F.coalesce("logs", F.lit(0.0))).alias("log_likelihood")
             return stored(rows.join(by_count, "row", "left").select("own.*", "score.n_tokens", total).drop("text"))

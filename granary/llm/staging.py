@@ -41,11 +41,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", widt
     """Join ``rows``, any share of which may have the same ``key``, to a stored table with few rows per key.
 
     A table that is counted and found small is broadcast; ``width`` says for how many narrow rows each of its rows
-    counts. Otherwise the rows of the most frequent keys are dealt over salts, and their partners copied to each salt.
+    counts. A larger one goes through ``salted_join``.
     """
     size = table.count() if width is None else table.agg(F.sum(width)).first()[0] or 0
     if size <= joins.MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A shuffled join that deals the rows of the most frequent keys over salts, and copies their partners to each."""
     hot_keys = F.broadcast(
         rows.groupBy(key)
         .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(_MAX_SALTS)).alias("_salts"))

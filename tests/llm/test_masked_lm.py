@@ -112,6 +112,12 @@ def test_scores_agree_with_a_network_run_word_by_word_and_other_columns_survive(
     assert tuple(model.score(docs).first()) == (*names[:-1], 200, pytest.approx(expected, rel=1e-4))
 
 
+def test_counts_that_tasks_do_not_hold_are_joined_even_for_a_word_that_fills_the_corpus(spark, model, monkeypatch):
+    monkeypatch.setattr(masked_lm, "COUNT_CELLS", 1)
+    texts = [in_order(seed, 2000) + " unseen" * 900 for seed in range(12)]
+    assert scores(spark, model, texts) == pytest.approx([word_logs(model, text).sum() for text in texts], rel=1e-6)
+
+
 def test_a_rare_word_is_predicted_as_itself_and_above_gibberish(spark, model):
     rare = np.flatnonzero(model.network.vocabulary.ranks(Words.of(CYCLE, NON_SPACE).hashes) < 0).tolist()
     # The last word is gibberish made up for the test.
