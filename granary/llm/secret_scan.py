@@ -24,9 +24,11 @@ from granary.llm.words import ALPHANUMERIC, Words, hash_spans, ragged_range
 
 MAX_LABELLED = 20_000
 
-# The password of a URL, a value after : or =, or any long run of the characters that keys are made of.
+# The body of a PEM block, the password of a URL, a value after : or =, or any long run of the characters of keys.
 _CANDIDATE = re.compile(
-    r"""://[^\s:/@]++:([^\s/@]++)@"""
+    r"""-----BEGIN [A-Z0-9 ]++-----\s*+([A-Za-z0-9+/=]++(?:\s*\n[ \t]*+[A-Za-z0-9+/=]++)*+)"""
+    r"""(?:\s*+-----END [A-Z0-9 ]++-----)?"""
+    r"""|://[^\s:/@]++:([^\s/@]++)@"""
     r"""|(?<=[:=])(?!//)[ \t]{0,8}["']?([^\s"',;]{6,}+)"""
     r"""|([A-Za-z0-9_+/-]{16,}+)"""
 )
@@ -37,11 +39,11 @@ _SHORTEST_WORD, _LONGEST_WORD = 3, 12
 _NEIGHBOUR_BUCKETS = 16
 
 # Words that announce a credential, that announce a harmless identifier, and that fill in for a credential.
-_SECRET_CUES = {"apikey", "auth", "bearer", "credentials", "key", "passwd", "password", "pwd", "secret", "token"}
-_HARMLESS_CUES = {"checksum", "commit", "digest", "etag", "hash", "id", "integrity", "md", "revision", "sha", "uuid"}
+_SECRET_CUES = set("apikey auth bearer credentials key passwd password private pwd secret token".split())
+_HARMLESS_CUES = set("certificate checksum commit digest etag hash id integrity md public revision sha uuid".split())
 _PLACEHOLDER = re.compile(r"changeme|dummy|example|here|placeholder|redacted|sample|xxxx|your|[<{*]", re.IGNORECASE)
-# What precedes a value within a web address, as a parameter of one, and as embedded data.
-_SETTINGS = tuple(map(re.compile, (r"(://|www\.)\S*$", r"[?&]\w+=$", r"(base64,|data:)$")))
+# What precedes a value within a web address, as a parameter of one, as embedded data, and as a private key.
+_SETTINGS = tuple(map(re.compile, (r"(://|www\.)\S*$", r"[?&]\w+=$", r"(base64,|data:)$", r"PRIVATE KEY-+\s*$")))
 # Parts of a path that mark samples, generated files and live configuration.
 _PATH_WORDS = (
     {"doc", "docs", "example", "examples", "fixtures", "md", "test", "tests"},

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import string
 from collections import Counter
@@ -52,6 +53,19 @@ def test_the_forest_keeps_unseen_secrets_and_removes_the_other_candidates(spark,
         assert n_candidates == 1 and [text[span.start : span.end] for span in spans] == [value] * (seed % 2)
 
 
+def test_a_key_block_is_one_secret_and_a_certificate_is_none(spark, dictionary):
+    def body(seed):
+        return base64.encodebytes(random.Random(seed).randbytes(120)).decode().strip()
+
+    kinds = ["CERTIFICATE", "RSA PRIVATE KEY", "PUBLIC KEY", "PRIVATE KEY"] * 27
+    texts = [f"See\n-----BEGIN {kind}-----\n{body(n)}\n-----END {kind}-----\nabove" for n, kind in enumerate(kinds)]
+    docs = documents(spark, enumerate(texts))
+    findings = find_candidates(docs.where("doc_id < 100")).withColumn("label", F.col("document.id") % 2)
+    found = scan_secrets(docs.where("doc_id >= 100"), SecretFilter.train(findings, dictionary, trees=20, depth=4))
+    for seed, n_candidates, spans in found.collect():
+        assert n_candidates == 1 and [texts[seed][span.start : span.end] for span in spans] == [body(seed)] * (seed % 2)
+
+
 def test_the_path_alone_can_decide(spark, dictionary):
     docs = documents(spark, [(seed, planted(1)[0]) for seed in range(40)])
     placed = docs.withColumn("source", F.expr("if(doc_id % 2 = 1, 'deploy/prod.env', 'tests/fixtures.py')"))
