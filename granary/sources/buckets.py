@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -38,14 +38,16 @@ def buckets_for(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     return min(1 << (max(MIN_BUCKETS, math.ceil(n_rows / rows_per_bucket)) - 1).bit_length(), MAX_BUCKETS)
 
 
-def bucket_count(spark: SparkSession, root: str, choose: Callable[[], int]) -> int:
-    """The number of buckets of the output under ``root``. It is chosen on first use and never changes."""
-    for name in filesystem.children(spark, root):
-        if name.startswith(_COUNT_MARKER):
-            return int(name.removeprefix(_COUNT_MARKER))
-    chosen = choose()
-    filesystem.touch(spark, f"{root}/{_COUNT_MARKER}{chosen}")
-    return chosen
+def recorded_buckets(spark: SparkSession, folder: str) -> int | None:
+    """The number that ``record_buckets`` has left in a folder, if any."""
+    markers = (name for name in filesystem.children(spark, folder) if name.startswith(_COUNT_MARKER))
+    return next((int(name.removeprefix(_COUNT_MARKER)) for name in markers), None)
+
+
+def record_buckets(spark: SparkSession, folder: str, buckets: int) -> int:
+    """Note for later readers into how many buckets the rows below a folder are dealt, and return that number."""
+    filesystem.touch(spark, f"{folder}/{_COUNT_MARKER}{buckets}")
+    return buckets
 
 
 def write_buckets(rows: DataFrame, path: str, buckets: int, order: Sequence[str]) -> None:

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.sources import filesystem
-from granary.sources.buckets import write_buckets
+from granary.sources.buckets import (
+    ROWS_PER_BUCKET,
+    area_bucket,
+    buckets_for,
+    record_buckets,
+    recorded_buckets,
+    write_buckets,
+)
 from granary.sources.editions import latest_editions, new_edition
 
 COMPACT_FROM = 16
@@ -24,6 +31,8 @@ class BatchLog:
     invisible or replaces the attempts before it.
 
     ``standing`` picks the rows that a compaction must keep. With ``buckets``, rows are stored by area, in ``order``.
+    That power of two is only the start: a compaction splits buckets that have outgrown ``rows_per_bucket``, and later
+    batches follow it. Each folder records its own number, so a stop at any point leaves a log that reads right.
     """
 
     spark: SparkSession
@@ -32,6 +41,7 @@ class BatchLog:
     standing: Callable[[DataFrame], DataFrame] | None = None
     buckets: int | None = None
     order: Sequence[str] = ()
+    rows_per_bucket: int = ROWS_PER_BUCKET
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Set a batch's rows. The log is compacted whenever its batches have doubled, which costs little per row."""
@@ -40,19 +50,18 @@ class BatchLog:
         if len(folders) > max(COMPACT_FROM, min(folders)):
             self.compact()
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The rows of all batches so far, or those in the given buckets."""
-        paths = [f"{folder}/rows" for folder in self._folders().values()]
-        if self.buckets:
-            found = (folder for path in paths for folder in filesystem.matching(self.spark, path, "bucket=*"))
-            paths = [folder for folder in found if buckets is None or int(folder.rpartition("=")[2]) in buckets]
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows of all batches so far, or those in the buckets that hold the areas of the rows ``near``."""
+        paths = self._bucket_paths(near) if self.buckets else [f"{folder}/rows" for folder in self._folders().values()]
         return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*paths)
 
     def compact(self) -> None:
         """Rewrite all batches so far as one. Their own folders are not read again and can be retired."""
         folders = self._folders()
         if len(folders) > 1:
-            self._publish(self.standing(self.read()) if self.standing else self.read(), f"through-{max(folders):06d}")
+            rows = self.read()
+            n_rows = rows.count() if self.buckets else 0
+            self._publish(self.standing(rows) if self.standing else rows, f"through-{max(folders):06d}", n_rows)
 
     def _folders(self) -> dict[int, str]:
         """By the last batch in each: the latest compaction, and the batches after it."""
@@ -63,9 +72,25 @@ class BatchLog:
         compacted = max(found["through"], default=-1)
         return {last: folder for last, folder in (found["batch"] | found["through"]).items() if last >= compacted}
 
-    def _publish(self, rows: DataFrame, name: str) -> None:
+    def _bucket_counts(self) -> dict[str, int]:
+        return {folder: recorded_buckets(self.spark, folder) or self.buckets for folder in self._folders().values()}
+
+    def _bucket_paths(self, near: DataFrame | None) -> list[str]:
+        """All counts are powers of two, so an area's bucket by the greatest tells its bucket in every folder."""
+        counts, paths = self._bucket_counts(), []
+        touched = range(max(counts.values(), default=0))
+        if counts and near is not None:
+            touched = [row.bucket for row in near.select(area_bucket(len(touched))).distinct().collect()]
+        for folder, count in counts.items():
+            wanted = {f"bucket={bucket % count}" for bucket in touched}
+            present = filesystem.children(self.spark, f"{folder}/rows")
+            paths += [f"{folder}/rows/{name}" for name in present if name in wanted]
+        return paths
+
+    def _publish(self, rows: DataFrame, name: str, n_rows: int = 0) -> None:
         with new_edition(self.spark, f"{self.root}/{name}") as folder:
             if self.buckets:
-                write_buckets(rows, f"{folder}/rows", self.buckets, self.order)
+                count = max(self.buckets, buckets_for(n_rows, self.rows_per_bucket), *self._bucket_counts().values())
+                write_buckets(rows, f"{folder}/rows", record_buckets(self.spark, folder, count), self.order)
             else:
                 rows.write.parquet(f"{folder}/rows")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from granary.ingest.normalize import first_facts, judge_records
 from granary.ingest.releases import Footprint
 from granary.operators.joins import broadcast_if_few
-from granary.sources.buckets import area_bucket, bucket_count, buckets_for
+from granary.sources.buckets import ROWS_PER_BUCKET, buckets_for, record_buckets, recorded_buckets
 from granary.sources.tables import FACT_COLUMNS, FACT_KEY, FACT_ORDER, SCHEMAS, read_table
 from granary.streaming.arrivals import DEFAULT_BATCHES, catch_up, stream_table
 from granary.streaming.batch_log import BatchLog
@@ -20,19 +20,21 @@ class StreamedFacts:
 
     A merge rewrites nothing. It writes the facts whose key is new, and those that precede the stored fact, which they
     then name in ``displaces``. To find those it reads only the buckets of the batch's areas. ``expected_rows`` sets the
-    number of buckets when the table is new.
+    number of buckets when the table is new; those that outgrow ``rows_per_bucket`` are split when it is compacted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, expected_rows: int = 0) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, expected_rows: int = 0, rows_per_bucket: int = ROWS_PER_BUCKET
+    ) -> None:
         schema = f"{SCHEMAS['observation']}, row_id bigint, displaces bigint"
-        buckets = bucket_count(spark, folder, lambda: buckets_for(expected_rows))
-        self.log = BatchLog(spark, f"{folder}/facts", schema, _standing, buckets, FACT_ORDER)
+        suitable = buckets_for(expected_rows, rows_per_bucket)
+        buckets = recorded_buckets(spark, folder) or record_buckets(spark, folder, suitable)
+        self.log = BatchLog(spark, f"{folder}/facts", schema, _standing, buckets, FACT_ORDER, rows_per_bucket)
 
     def merge(self, judged: DataFrame, batch_id: int) -> None:
         """Merge a batch of judged records into what the earlier batches have left."""
         arrived = materialize(first_facts(judged, ["row_id"]))
-        touched = {row.bucket for row in arrived.select(area_bucket(self.log.buckets)).distinct().collect()}
-        earlier = Footprint(arrived).inside(self.log.read(touched).where(F.col("batch_id") < batch_id))
+        earlier = Footprint(arrived).inside(self.log.read(near=arrived).where(F.col("batch_id") < batch_id))
         stored = earlier.groupBy(*FACT_KEY).agg(F.min("row_id").alias("displaces"))
         changes = arrived.join(stored, FACT_KEY, "left").where("displaces IS NULL OR row_id < displaces")
         self.log.write(changes, batch_id)

@@ -95,6 +95,29 @@ def test_a_batch_about_one_area_reads_and_writes_only_that_areas_bucket(spark, t
     assert facts.read().selectExpr("count(*)", "sum(value)").first() == (79, 83)
 
 
+def test_full_buckets_are_split_and_facts_are_found_in_folders_of_any_layout(spark, tmp_path, monkeypatch):
+    rows = [staged(1000 + code, area_code=str(code)) for code in range(1, 121)]
+    rows += [staged(code, area_code=str(code), value="5") for code in (2, 70, 110)]
+    judged = judge_staged_rows(spark, write_tables(tmp_path, staged_rows=rows, domain_specs=[spec("QCL")]))
+    facts = StreamedFacts(spark, f"{tmp_path}/out", rows_per_bucket=4)
+    facts.merge(judged.where("row_id BETWEEN 1001 AND 1050"), batch_id=0)
+    facts.merge(judged.where("row_id BETWEEN 1051 AND 1100"), batch_id=1)
+    one_area = judged.where("row_id = 2")
+    read_before = facts.log.read(near=one_area).count()
+    facts.log.compact()
+    assert [path.name for path in tmp_path.glob("out/facts/through-000001/*/_BUCKETS-*")] == ["_BUCKETS-32"]
+    assert 0 < facts.log.read(near=one_area).count() < read_before
+
+    # A folder that records no number of its own has the one that the table began with.
+    with monkeypatch.context() as patch:
+        patch.setattr(batch_log, "record_buckets", lambda *_: 8)
+        facts.merge(judged.where("row_id > 1100"), batch_id=2)
+    reopened = StreamedFacts(spark, f"{tmp_path}/out")
+    reopened.merge(judged.where("row_id < 1000"), batch_id=3)
+    assert [path.name for path in tmp_path.glob("out/facts/batch-000003/*/_BUCKETS-*")] == ["_BUCKETS-32"]
+    assert reopened.read().selectExpr("count(*)", "sum(value)").first() == (120, 132)
+
+
 def test_the_landing_zone_resumes_after_a_stop_without_counting_twice(spark, tmp_path, monkeypatch):
     older, newer = zipped({"readme": "older"}), zipped({"readme": "newer"})
     write_rows(tmp_path / "release_pins.parquet", "release_pins", [])
