@@ -38,12 +38,27 @@ _CLASS_PAIRS = tuple(product("aA0-", repeat=2))
 _SHORTEST_WORD, _LONGEST_WORD = 3, 12
 _NEIGHBOUR_BUCKETS = 16
 
-# Words that announce a credential, that announce a harmless identifier, and that fill in for a credential.
-_SECRET_CUES = set("apikey auth bearer credentials key passwd password private pwd secret token".split())
-_HARMLESS_CUES = set("certificate checksum commit digest etag hash id integrity md public revision sha uuid".split())
-_PLACEHOLDER = re.compile(r"changeme|dummy|example|here|placeholder|redacted|sample|xxxx|your|[<{*]", re.IGNORECASE)
-# What precedes a value within a web address, as a parameter of one, as embedded data, and as a private key.
-_SETTINGS = tuple(map(re.compile, (r"(://|www\.)\S*$", r"[?&]\w+=$", r"(base64,|data:)$", r"PRIVATE KEY-+\s*$")))
+# Words that announce a credential, and that announce a harmless identifier.
+_SECRET_CUES = set(
+    "apikey auth bearer credentials key pass passphrase passwd password private pwd secret token".split()
+)
+_HARMLESS_CUES = set(
+    "cache certificate checksum commit digest etag fingerprint hash id integrity md number public revision sha "
+    "tracking uuid version".split()
+)
+# What fills in for a credential: placeholder words, masks, status words, and references to variables or code.
+_PLACEHOLDER = re.compile(
+    r"changeme|dummy|example|placeholder|redacted|sample|(?<![a-z0-9])(?:your|here$)|xxxx|\*\*\*"
+    r"|^(?:expired|hidden|invalid|missing|optional|required|string|undefined)\W?$"
+    r"|^(?:[<{]|\$[{(]|[$%][a-z_]++%?$)|^(?:config|os|process|self|settings)\.|^[a-z_.]++[(\[]",
+    re.IGNORECASE,
+)
+# The published prefixes of well-known services' access tokens.
+_ISSUED = re.compile(r"AIza|AKIA|ASIA|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|pypi-|[rs]k_live_|shpat_|sk-|xox[abprs]-")
+# What precedes a value within a web address, as a parameter of one, as its password, and as embedded data.
+_IN_ADDRESS, _PARAMETER, _LOGIN, _EMBEDDED = _SETTINGS = tuple(
+    map(re.compile, (r"(://|www\.)\S*$|https?:$", r"[?&]\w+=$", r"://[^\s:/@]+:$", r"(base64,|data:)$"))
+)
 # Parts of a path that mark samples, generated files and live configuration.
 _PATH_WORDS = (
     {"doc", "docs", "example", "examples", "fixtures", "md", "test", "tests"},
@@ -80,7 +95,9 @@ class SecretFilter:
             examples = store(_with_features(sample, dictionary).select("label", "features"))
             if examples.agg(F.avg("label")).first()[0] in (None, 0, 1):
                 return cls(dictionary, None)
-            return cls(dictionary, RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(examples))
+            # With fewer features to choose from, most splits would learn the shapes of the kinds that were reviewed.
+            forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed)
+            return cls(dictionary, forest.fit(examples))
 
     def score(self, candidates: DataFrame) -> DataFrame:
         """The candidates with the ``probability`` that each is a secret."""
@@ -173,13 +190,14 @@ def _with_features(candidates: DataFrame, dictionary: Vocabulary) -> DataFrame:
 
 
 def _of_value(value: str) -> list[float]:
-    """Length, entropy, placeholder words, and how often each class of character follows each other."""
+    """Length, entropy, placeholders, an issuer's prefix, and how often each class of character follows each other."""
     classes = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else "-" for c in value]
     transitions, steps = Counter(pairwise(classes)), max(len(value) - 1, 1)
     return [
         len(value),
         -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values()),
         len(_PLACEHOLDER.findall(value)),
+        int(bool(_ISSUED.match(value))),
         sum(n for (first, second), n in transitions.items() if first != second) / steps,
         *(transitions[pair] / steps for pair in _CLASS_PAIRS),
     ]
@@ -196,8 +214,24 @@ def _of_place(path: str, before: str, after: str) -> list[float]:
             for cues in (_SECRET_CUES, _HARMLESS_CUES)
             for words in (earlier[-1:], earlier[-3:], later[:2])
         ),
+        _announcement(earlier[-2:], before, after),
         int(before.rstrip(" \t\"'").endswith((":", "="))),
         int(after.startswith("@")),
         *(int(bool(setting.search(before))) for setting in _SETTINGS),
         *(int(bucket in nearest) for bucket in range(_NEIGHBOUR_BUCKETS)),
     ]
+
+
+def _announcement(words: list[str], before: str, after: str) -> int:
+    """1 if the surroundings present a value as a credential, -1 if as something harmless, and 0 if they do not say.
+
+    All ways of saying so share this one feature, so what the forest learns from some carries over to the others. A
+    harmless word outweighs a cue beside it, as in "public key" or "token id".
+    """
+    if after.startswith("@") and _LOGIN.search(before):
+        return 1
+    if _HARMLESS_CUES.intersection(words) or _EMBEDDED.search(before):
+        return -1
+    if _IN_ADDRESS.search(before):
+        return 1 if _PARAMETER.search(before) and _SECRET_CUES.intersection(words[-1:]) else -1
+    return int(bool(_SECRET_CUES.intersection(words)))
