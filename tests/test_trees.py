@@ -12,9 +12,10 @@ import pytest
 from granary.models import boosting
 from granary.models.binning import N_BINS, fit_edges, to_bins
 from granary.models.boosting import Boosting
-from granary.models.estimators import TrainingSet, fit_boosted_classifier, fit_boosted_regressor, fit_forest
+from granary.models.estimators import TrainingSet, TreeModel, fit_boosted_classifier, fit_boosted_regressor, fit_forest
 from granary.models.forest import Forest
 from granary.models.preparation import Scale
+from granary.models.store import read_model, write_model
 from granary.models.trees import both_sides
 from granary.operators import arrays
 from granary.operators.sets import literal_rows
@@ -142,3 +143,16 @@ def test_the_forest_grows_as_deep_as_the_data_needs_and_its_samples_bound_it(spa
     deep = fit_forest(train, Forest(trees=10, features_per_split=2))
     assert predictions(deep, train.rows) == pytest.approx(table.label.to_numpy(), abs=0.11)
     assert np.bincount(fit_forest(train, Forest(trees=10, rows_per_tree=100)).trees.tree).max() < 2 * 140 / 5
+
+
+def test_a_forest_is_fitted_saved_read_and_used_without_its_nodes_on_the_driver(spark, tmp_path, monkeypatch):
+    train, frame = training_set(spark, examples()), type(spark.range(0))
+    with monkeypatch.context() as patched:
+        patched.setattr(frame, "toArrow", lambda _: pytest.fail("A table of nodes was collected."))
+        patched.setattr(TreeModel, "trees", property(lambda _: pytest.fail("All trees were unpacked at once.")))
+        model = fit_forest(train, Forest(trees=25))
+        write_model(spark, model, str(tmp_path))
+        saved = read_model(spark, str(tmp_path))
+        assert list(predictions(saved, train.rows)) == list(predictions(model, train.rows))
+    assert saved.trees.to_table() == model.trees.to_table()
+    assert sum(map(len, model.groves)) < model.trees.to_table().nbytes / 2
