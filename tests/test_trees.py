@@ -14,6 +14,7 @@ from granary.models.binning import N_BINS, fit_edges, to_bins
 from granary.models.boosting import Boosting
 from granary.models.estimators import TrainingSet, TreeModel, fit_boosted_classifier, fit_boosted_regressor, fit_forest
 from granary.models.forest import Forest
+from granary.models.importance import shuffled_variants
 from granary.models.preparation import Scale
 from granary.models.store import read_model, write_model
 from granary.models.trees import both_sides
@@ -156,3 +157,14 @@ def test_a_forest_is_fitted_saved_read_and_used_without_its_nodes_on_the_driver(
         assert list(predictions(saved, train.rows)) == list(predictions(model, train.rows))
     assert saved.trees.to_table() == model.trees.to_table()
     assert sum(map(len, model.groves)) < model.trees.to_table().nbytes / 2
+
+
+def test_variants_that_share_their_walks_score_exactly_as_when_scored_singly(spark):
+    table = examples(300)
+    train = training_set(spark, table)
+    regressor = fit_boosted_regressor(train, replace(IN_SWEEPS, rounds=5), "a")
+    for model in (regressor, fit_forest(train, Forest(trees=13))):
+        variants = shuffled_variants(train.rows, len(table), ["id"], [*FEATURES, "guess"], 3, 1, model.swapped_sums)
+        shared = model.from_sums(variants, variants["swapped"]).withColumnRenamed("prediction", "shared")
+        scored = model(shared).toPandas()
+        assert len(scored) == 300 * 3 * 4 and list(scored.shared) == list(scored.prediction)
