@@ -209,6 +209,16 @@ def test_classification_metrics_on_known_answers(spark):
     assert (tied.f1, tied.balanced_accuracy, tied.roc_auc) == pytest.approx((0.799197, 0.840528, 0.840528), abs=1e-6)
 
 
+def test_the_area_under_the_curve_is_exact_from_one_pass_that_stores_nothing(spark, capsys):
+    rows = spark.range(900).selectExpr("id % 2 AS half", "round(sin(id), 3) AS prediction", "int(id % 3 = 0) AS label")
+    areas = classification_metrics(rows, ["half"], "prediction").select("half", "roc_auc")
+    areas.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Range (") == 1 and "ExistingRDD" not in plan and "Join" not in plan
+    expected = {half: auc_by_pairs(scored) for half, scored in rows.toPandas().groupby("half")}
+    assert dict(areas.collect()) == pytest.approx(expected)
+
+
 def test_every_classifier_ranks_the_held_out_years_well(risks):
     curves = roc_curves(risks.predictions, ["model"], "prediction").toPandas().sort_values("threshold", ascending=False)
     for model, scored in table(risks.predictions).groupby("model"):
