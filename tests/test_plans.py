@@ -58,6 +58,11 @@ def test_wide_jobs_scan_and_shuffle_the_facts_once(wh, plan, query):
     assert len(fact_scans(text)) == 1 and text.count("Exchange hashpartitioning") == 1
 
 
+def test_wide_rows_are_built_only_after_the_facts_are_dealt_by_area(wh, plan):
+    after, _, before = plan(build_indicator_panel(wh)).partition("Exchange hashpartitioning")
+    assert "HashAggregate" in after and "HashAggregate" not in before and fact_scans(before)
+
+
 def test_hot_groups_shrink_before_they_are_shuffled(spark, sample_dir, wh, plan):
     assert re.search("Exchange.*WindowGroupLimit.*Partial", plan(crop_yield_extremes.on(wh)), re.DOTALL)
     assert re.search(
