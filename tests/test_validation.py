@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from granary.models.features import risk_features, yield_forecast_features
 from granary.models.validation import cross_validate_models
+from granary.operators.quantiles import clipped_to_middle, medians
 from tests.comparison import assert_same_rows
 from tests.inputs import area, fact, write_tables
 from tests.linear import auc_by_pairs, logistic_by_hand, ridge_by_hand
@@ -54,3 +56,12 @@ def test_a_fold_with_one_label_keeps_its_sizes_and_has_no_score(spark, tmp_path)
         folds.drop("task").collect(),
         [("published", 0, 2, 1, None), ("next_year", 2016, 1, 1, None), ("next_year", 2017, 2, 1, None)],
     )
+
+
+def test_clipping_keeps_every_folds_median_and_leaves_few_values_to_shuffle(spark):
+    fold = "if(id < 5, id div 2, 3 + id % 2) AS fold"
+    rows = spark.range(6000).selectExpr(fold, "if(id % 11 = 10, NULL, exp(3 * sin(id)) - 2) AS value")
+    clipped = clipped_to_middle(rows, ["fold"], "value")
+    expected = {fold: np.nanmedian(own.value) for fold, own in rows.toPandas().groupby("fold")}
+    assert dict(medians(clipped, ["fold"], "value").collect()) == pytest.approx(expected, rel=1e-12)
+    assert clipped.count() == rows.dropna().count() and clipped.distinct().count() < 100
