@@ -17,7 +17,7 @@ from granary.models.forest import Forest
 from granary.models.importance import shuffled_variants
 from granary.models.preparation import Scale
 from granary.models.store import read_model, write_model
-from granary.models.trees import both_sides
+from granary.models.trees import Growth, both_sides
 from granary.operators import arrays
 from granary.operators.sets import literal_rows
 from granary.workspace import materialize
@@ -168,3 +168,20 @@ def test_variants_that_share_their_walks_score_exactly_as_when_scored_singly(spa
         shared = model.from_sums(variants, variants["swapped"]).withColumnRenamed("prediction", "shared")
         scored = model(shared).toPandas()
         assert len(scored) == 300 * 3 * 4 and list(scored.shared) == list(scored.prediction)
+
+
+@pytest.mark.parametrize("curvatures", [1, 3])
+def test_histograms_tree_by_tree_are_those_of_all_pairs_of_rows_and_trees(curvatures):
+    random = np.random.default_rng(3)
+    bins = random.integers(0, N_BINS, (500, 4)).astype(np.uint8)
+    gradients = random.integers(-9, 9, 500) + (bins[:, 0] == 0) * 30.0
+    derivatives = np.stack([gradients, random.integers(0, curvatures, 500) + 2])
+
+    def add_up(level):
+        leaves = level.trees.leaves(both_sides(bins), level.trees.roots)
+        expected = level.histograms(bins, derivatives, np.tile(np.arange(len(bins)), len(leaves)), leaves.ravel())
+        assert np.array_equal(level.trees.binned_leaves(bins), leaves)
+        assert np.array_equal(level.histograms_of_all(bins, derivatives, leaves), expected)
+        return expected
+
+    assert len(Growth(4, 2, leaf_rows=10, depth=6).grow(range(5, 9), add_up, random).left) > 40
