@@ -85,9 +85,12 @@ def linked_groups(
     texts_of: Callable[[DataFrame], DataFrame],
     link: Callable[[Tile], Iterable[tuple[int, int]]],
     store: Store,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """``id`` and ``component`` of the items that ``link`` connects. ``texts_of`` reads the texts of some seats.
 
+    ``known`` is a stored table of further links, as ``id`` and ``other``, that need no test.
+
     The groups are those that all tiles would give, but a family of near copies costs work in proportion to its size.
     First each part faces only itself and the parts next to it, which chains such a family together. A pair within the
     largest group of a neighbourhood can then add nothing, so only the items outside that group face all the rest.
@@ -98,7 +101,8 @@ def linked_groups(
 
     part, apart = _dealt("parts"), seats.withColumn("component", F.col("id"))
     chained = _placed(apart, part, F.greatest(part - 1, F.lit(0)), F.least(part + 1, F.col("parts") - 1))
-    groups = connected_components(links_among(chained), store)
+    links = links_among(chained)
+    groups = connected_components(links if known is None else links.union(known), store)
     unsettled = _unsettled(seats.where(CROWDED), groups, store)
     if unsettled.isEmpty() or (late := links_among(unsettled)).isEmpty():
         return groups

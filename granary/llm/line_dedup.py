@@ -9,7 +9,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.llm.batches import Columns, Slices, map_texts
@@ -26,6 +26,10 @@ _WITHOUT_NUMBERS = ALPHANUMERIC.translate(bytes.maketrans(b"123456789", b"000000
 _NORMAL_FORM = bytes(byte if byte == ord("\n") else plain for byte, plain in enumerate(_WITHOUT_NUMBERS))
 _HAS_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _LINES_PER_STEP = 128
+# Every corpus gets the keys that suit this many lines, so that whether two lines meet depends on those two alone.
+_KEYED_FOR_LINES = 10**9
+# In a line up to this long, a single edit can change too many n-grams for such keys.
+_SHORT_LINE = 24
 
 
 def dedup_lines(docs: DataFrame, *, similarity: float = 0.85, recall: float = 0.9) -> DataFrame:
@@ -35,7 +39,8 @@ def dedup_lines(docs: DataFrame, *, similarity: float = 0.85, recall: float = 0.
     0. Equal lines are merged before anything is joined, so a line on every page costs one row per task. Distinct lines
     are joined on blocks of their SimHash, and linked if they lie within its Hamming radius and have an edit similarity
     of ``similarity`` or more; a group is what links connect. Of the pairs that only just reach that similarity, a share
-    of ``recall`` is found, and of closer ones nearly all. Lines of any length are taken whole.
+    of ``recall`` is found, and of closer ones nearly all. Which ones does not depend on the size of the corpus.
+    Short lines that reach it with one edit are always linked. Lines of any length are taken whole.
 
     Returns every input row with its columns, the new ``text``, ``n_lines`` and ``n_removed``; columns of those names
     are replaced. Lines without a word always stay. A null text stays null and has no lines. Repeated rows are one
@@ -44,12 +49,13 @@ def dedup_lines(docs: DataFrame, *, similarity: float = 0.85, recall: float = 0.
     keyed, radius = docs.select(document_key().alias("document"), "text"), hamming_radius(similarity)
     with scratch_tables(docs.sparkSession) as store:
         distinct = store(_distinct_lines(keyed))
-        keys = BlockKeys.choose(distinct.count(), similarity, recall)
-        seats = with_parts(near_seats(distinct, keys, similarity, store), store)
+        keys = BlockKeys.choose(_KEYED_FOR_LINES, similarity, recall)
+        seats = with_parts(near_seats(distinct.drop("short"), keys, similarity, store), store)
         # The signature follows the keys into the tiles, where it gives the distances.
         seats = seats.withColumn("keys", F.concat(keys.column, "signature")).drop("signature")
         verify = partial(_verify, similarity=similarity, radius=radius)
-        groups = linked_groups(seats, partial(_seated_texts, keyed, store=store), verify, store)
+        known = store(_one_edit_apart(distinct, similarity))
+        groups = linked_groups(seats, partial(_seated_texts, keyed, store=store), verify, store, known)
         groups = broadcast_if_few(groups, groups.count())
         unlinked = distinct.join(groups, "id", "left_anti").select("first")
         leading = distinct.join(groups, "id").groupBy("component").agg(F.min("first").alias("first")).drop("component")
@@ -84,7 +90,10 @@ def normal_lines(texts: Sequence[str]) -> list[bytes]:
 
 
 def _distinct_lines(keyed: DataFrame) -> DataFrame:
-    """One row per line in normal form, with its SimHash, its ``length`` in that form and its ``first`` occurrence."""
+    """One row per line in normal form, with its SimHash, its ``length`` in that form and its ``first`` occurrence.
+
+    A short line also has that form itself, as ``short``.
+    """
 
     def fingerprint(slices: Slices) -> Iterator[Columns]:
         for rows, texts in slices:
@@ -96,22 +105,40 @@ def _distinct_lines(keyed: DataFrame) -> DataFrame:
                 digests = np.frombuffer(b"".join(hashlib.blake2b(line).digest()[:8] for line in lines), np.int64)
                 words = np.concatenate(list(map(simhash, batched(lines, _LINES_PER_STEP)))).ravel()
                 signatures = pa.ListArray.from_arrays(np.arange(0, len(words) + 1, SIGNATURE_WORDS), words)
-                yield rows["document"].take(owners), numbers, lengths, digests, signatures
+                short = [line if n <= _SHORT_LINE else None for line, n in zip(lines, lengths.tolist())]
+                yield rows["document"].take(owners), numbers, lengths, digests, signatures, pa.array(short, pa.string())
 
     place = "document struct<id: bigint, text_hash: bigint>, line int"
     return (
-        map_texts(keyed, fingerprint, f"{place}, length int, digest bigint, signature array<bigint>")
+        map_texts(keyed, fingerprint, f"{place}, length int, digest bigint, signature array<bigint>, short string")
         .groupBy("digest", "signature")
         .agg(
             F.min(F.struct("document", "line")).alias("first"),
             F.count("*").alias("copies"),
             F.max("length").alias("length"),
+            F.max("short").alias("short"),
         )
         .withColumn("id", F.monotonically_increasing_id())
         .drop("digest")
     )
 
 
+def _one_edit_apart(lines: DataFrame, similarity: float) -> DataFrame:
+    """Links that connect the short lines which are similar by a single edit.
+
+    Such lines have the same ``head`` and ``tail`` around one character, which one of them may lack. The alphabet
+    bounds how many lines share those.
+    """
+    around = (
+        lines.where("short IS NOT NULL")
+        .selectExpr("id", "short", "length", "explode(sequence(0, length)) AS place")
+        .withColumn("skipped", F.explode(F.lit([0, 1])))
+        .where(f"place + skipped <= length AND (length + 1 - skipped) * {1 - similarity!r}D + 1e-9 >= 1")
+        .selectExpr("id", "left(short, place) AS head", "substr(short, place + skipped + 1) AS tail")
+    )
+    return around.select("id", F.min("id").over(Window.partitionBy("head", "tail")).alias("other")).where("id != other")
+
+
 def _seated_texts(keyed: DataFrame, seats: DataFrame, store: Store) -> DataFrame:
     """Read the candidates' lines from their documents again, which spares carrying all lines through the shuffles."""
     places = F.collect_set(F.struct("id", "first.line")).alias("places")

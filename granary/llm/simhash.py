@@ -120,12 +120,13 @@ class BlockKeys:
                 keys, ids, _ = _thinned(spread.ravel(), some["id"].to_numpy().repeat(n_keys))
                 ranges = (keys >> shift).view(np.int64)
                 starts = np.flatnonzero(np.diff(ranges, prepend=-1))
-                runs = ([run.tobytes() for run in np.split(column, starts[1:])] for column in (keys, ids))
+                runs = (list(map(_packed, np.split(column, starts[1:]))) for column in (_gaps(keys, starts), ids))
                 yield pa.record_batch([ranges[starts], *runs], ["range", "keys", "ids"])
 
         def merge(runs: pa.Table) -> pa.Table:
-            keys, ids = (b"".join(runs[name].to_pylist()) for name in ("keys", "ids"))
-            spread, ids, is_repeated = _thinned(np.frombuffer(keys, np.uint64), np.frombuffer(ids, np.int64))
+            gaps, ids = (list(map(_unpacked, runs[name].to_pylist())) for name in ("keys", "ids"))
+            keys = np.concatenate([run.cumsum() for run in gaps])
+            spread, ids, is_repeated = _thinned(keys, np.concatenate(ids).view(np.int64))
             keys = spread[is_repeated] * np.uint64(pow(_SPREAD, -1, 2**64))
             return pa.table({"id": ids[is_repeated], "key": keys.view(np.int64)})
 
@@ -174,6 +175,22 @@ def _dealt_blocks(width: int) -> Iterator[tuple[int, ...]]:
         yield from batched(order[N_BLOCKS % width :].tolist(), width)
 
 
+def _gaps(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sorted keys as their distances from the one before, except at the ``starts`` of runs."""
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    gaps[starts] = keys[starts]
+    return gaps
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """All first bytes of some 64-bit numbers, then all second ones, and so on. The shuffle compresses the high ones."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
 def _thinned(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """In order of their keys, the entries with each key's ``_TELLING_IDS``, and whether that key is repeated."""
     order = keys.argsort()

@@ -120,6 +120,28 @@ def test_short_lines_with_a_letter_more_go_as_by_edit_distance_alone(spark):
     assert_same_rows(dedup_lines(documents(spark, rows).select("doc_id", "text")).collect(), expected)
 
 
+def test_unrelated_lines_do_not_change_which_lines_go(spark):
+    # The typos are made up for the test. They are so many that only some of the pairs meet.
+    lines = [prose(seed, 20) for seed in range(90)]
+    rows = list(enumerate([*lines, *(misspelt(line, seed, typos=10) for seed, line in enumerate(lines))]))
+    others = [(1000 + seed, prose(1000 + seed, 8)) for seed in range(300)]
+
+    def removed(corpus):
+        result = dedup_lines(documents(spark, corpus).select("doc_id", "text"))
+        return {row.doc_id for row in result.where("n_removed > 0").collect()}
+
+    alone = removed(rows)
+    assert alone and alone == removed(rows + others)
+
+
+def test_short_lines_go_exactly_if_one_edit_is_few_enough(spark):
+    # The lines are made up for the test.
+    lines = ["de basu", "dqe basu", "fo kéza", "fo koza", "abcdef", "abcxef", "uvwxyz", "uvwxyza", "de bqasu"]
+    expected = list(dedup_by_hand(list(enumerate(lines))))
+    assert [row[3] for row in expected] == [0, 1, 0, 1, 0, 0, 0, 1, 1]
+    assert_same_rows(dedup_lines(documents(spark, list(enumerate(lines))).select("doc_id", "text")).collect(), expected)
+
+
 def test_only_documents_that_lose_their_last_word_are_dropped(spark):
     docs = documents(spark, [(3, "home\n--"), (1, "Home\nfirst"), (2, "second\nhome"), (4, "--"), (5, None)])
     kept = drop_repeated_lines(docs)
