@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from itertools import cycle
 
+from pyspark.sql import functions as F
+
 from granary.operators.sets import literal_rows
-from granary.sources import filesystem
+from granary.sources import buckets, filesystem
 from granary.sources.buckets import MIN_BUCKETS, SUPERSEDED, BucketedTable, area_bucket
 from tests.outputs import edition
 
@@ -65,3 +67,12 @@ def test_what_an_earlier_run_wrote_is_named_for_retention_and_never_removed(spar
     superseded = (edition(tmp_path) / SUPERSEDED).read_text().splitlines()
     assert superseded == [str(part.relative_to(tmp_path)), "edition-000001/notes.parquet"]
     assert (later.companion("notes").count(), later.companion("codes").count(), later.read().first().t) == (3, 2, 5)
+
+
+def test_a_task_sorts_a_bounded_share_of_a_large_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_SORT", 200, raising=False)
+    table = harvests(spark, tmp_path)
+    for end in (2400, 7200):
+        merge(table, rows(spark, 0, end))
+        files = [n for _, n in table.read().groupBy(F.input_file_name()).count().collect()]
+        assert sum(files) == end and max(files) < 250 and len(table.contents().parts) == MIN_BUCKETS
