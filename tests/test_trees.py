@@ -185,3 +185,18 @@ def test_histograms_tree_by_tree_are_those_of_all_pairs_of_rows_and_trees(curvat
         return expected
 
     assert len(Growth(4, 2, leaf_rows=10, depth=6).grow(range(5, 9), add_up, random).left) > 40
+
+
+def test_a_pass_adds_up_the_roots_once_and_takes_several_batches_at_a_time(monkeypatch):
+    values, bincount, calls = np.random.default_rng(4).normal(size=(100, 4)), np.bincount, []
+    batch = pa.record_batch({"values": list(values), "outcome": values[:, 0], "weight": [1] * 100, "margin": [0] * 100})
+    objective, edges = boosting._Objective(4, boosting.squared_loss, 2.0**-30), np.tile(np.linspace(-9, 9, 63), (4, 1))
+    blocks = list(objective.pack(edges, iter([batch] * 3)))
+
+    def add_up(level):
+        located = (block for packed in blocks for block in objective.locate(level.trees, packed))
+        return sum(level.histograms_of_all(*block) for block in located)
+
+    monkeypatch.setattr(np, "bincount", lambda *args: calls.append(1) or bincount(*args))
+    trees = Growth(4, 2, leaf_rows=10, depth=1).grow(range(25), add_up, np.random.default_rng(5))
+    assert len(calls) == 2 * 4 and trees.value[trees.roots] == pytest.approx([values[:, 0].mean()] * 25)
