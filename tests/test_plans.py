@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+from pathlib import Path
 
 import pytest
 
@@ -19,7 +21,7 @@ from granary.questions.land import nitrogen_by_region
 from granary.questions.people import staple_price_bands
 from granary.serving.indicators import build_indicator_panel
 from granary.sources.tables import write_facts
-from granary.warehouse import Warehouse
+from granary.warehouse import Warehouse, star
 from tests.comparison import assert_matches_statement
 
 
@@ -63,6 +65,16 @@ def test_wide_rows_are_built_only_after_the_facts_are_dealt_by_area(wh, plan):
     assert "HashAggregate" in after and "HashAggregate" not in before and fact_scans(before)
 
 
+def test_the_tasks_that_build_wide_rows_multiply_with_the_facts(spark, sample_dir, plan, monkeypatch):
+    expected = sorted(build_indicator_panel(Warehouse.open(spark, sample_dir)).collect())
+    stored = Path(sample_dir, "observation.parquet").stat().st_size
+    for tasks in (12, 24):
+        monkeypatch.setattr(star, "FILE_BYTES_PER_PIVOT", math.ceil(stored / tasks))
+        panel = build_indicator_panel(Warehouse.open(spark, sample_dir))
+        assert re.findall(r"Exchange hashpartitioning\(area_code#\w+, (\d+)", plan(panel)) == [str(tasks)]
+        assert sorted(panel.collect()) == expected
+
+
 def test_hot_groups_shrink_before_they_are_shuffled(spark, sample_dir, wh, plan):
     assert re.search("Exchange.*WindowGroupLimit.*Partial", plan(crop_yield_extremes.on(wh)), re.DOTALL)
     assert re.search(
