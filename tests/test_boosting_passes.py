@@ -27,3 +27,8 @@ def test_the_rows_are_not_searched_once_for_every_node(monkeypatch):
     monkeypatch.setattr(np, "flatnonzero", lambda marks: searched.append(len(marks)) or flatnonzero(marks))
     level.histograms_of_all(bins, derivatives, leaves)
     assert len(level.nodes) > 100 and searched.count(len(bins)) <= len(level.trees.roots)
+
+
+def test_a_row_takes_two_bytes_for_its_leaf_in_each_tree():
+    level, bins, _ = deepest_level()
+    assert level.trees.binned_leaves(bins).nbytes <= 2 * len(bins) * len(level.trees.roots)
