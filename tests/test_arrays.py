@@ -15,3 +15,12 @@ def test_large_partial_sums_are_added_up_before_they_reach_the_driver(spark, mon
     monkeypatch.setattr(type(rows), "toArrow", lambda df: tables.append(to_arrow(df)) or tables[-1])
     total = sum_over_batches(rows, lambda batch: np.arange(size) * len(batch), (size,))
     assert np.array_equal(total, np.arange(size) * 120) and list(map(len, tables)) == [collected]
+
+
+@pytest.mark.parametrize(("tasks", "collected"), [(4, 4), (12, 1), (40, 1)])
+def test_more_tasks_do_not_send_the_driver_more_histograms(spark, monkeypatch, tasks, collected):
+    rows, tables, size = spark.range(120, numPartitions=tasks), [], 300_000
+    to_arrow = type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda df: tables.append(to_arrow(df)) or tables[-1])
+    total = sum_over_batches(rows, lambda batch: np.arange(size) * len(batch), (size,))
+    assert np.array_equal(total, np.arange(size) * 120) and list(map(len, tables)) == [collected]
