@@ -191,10 +191,26 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
 
+def _key_order(keys: np.ndarray) -> np.ndarray:
+    """An ``argsort`` of evenly spread keys, by way of a plain sort, which is several times as fast.
+
+    Each key's position takes the place of its last bits. Only the keys that agree in all others are ordered again.
+    """
+    position_bits = np.uint64(len(keys).bit_length())
+    offsets = keys - keys.min()
+    leading = offsets << np.uint64(64 - max(1, int(offsets.max()).bit_length())) >> position_bits
+    marked = np.sort(leading << position_bits | np.arange(len(keys), dtype=np.uint64))
+    order, leading = (marked & (1 << position_bits) - 1).view(np.int64), marked >> position_bits
+    as_before = leading[1:] == leading[:-1]
+    tied = np.flatnonzero(np.r_[False, as_before] | np.r_[as_before, False])
+    order[tied] = order[tied[keys[order[tied]].argsort()]]
+    return order
+
+
 def _thinned(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """In order of their keys, the entries with each key's ``_TELLING_IDS``, and whether that key is repeated."""
-    order = keys.argsort()
-    keys, ids = keys[order], ids[order]
+    order = _key_order(keys)
+    keys, ids = keys.take(order), ids.take(order)
     as_before = keys[1:] == keys[:-1]
     is_repeated = np.r_[False, as_before] | np.r_[as_before, False]
     tied = np.flatnonzero(is_repeated)

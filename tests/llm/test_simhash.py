@@ -13,7 +13,7 @@ import pytest
 
 from granary.llm.edits import edit_similar
 from granary.llm.line_dedup import normal_form
-from granary.llm.simhash import BLOCK_BITS, N_BLOCKS, BlockKeys, gram_hashes, hamming_radius, simhash
+from granary.llm.simhash import BLOCK_BITS, N_BLOCKS, BlockKeys, _key_order, gram_hashes, hamming_radius, simhash
 from granary.llm.words import mix, odd_multipliers
 from granary.operators.sets import literal_rows
 from tests.inputs import read_rows
@@ -81,3 +81,11 @@ def test_nine_in_ten_similar_lines_meet_and_unrelated_ones_do_not(lines, edit, n
 def test_lines_that_differ_in_one_word_nearly_always_meet(n_words):
     pairs = [(prose(seed, n_words), reworded(prose(seed, n_words), seed)) for seed in range(300)]
     assert share_found(pairs, BlockKeys.choose(10**9, 0.85, 0.9)) >= 0.99
+
+
+@pytest.mark.parametrize("size", [1, 2, 5000])
+def test_keys_are_put_in_order_also_where_only_their_last_bits_differ(size):
+    numbers = np.arange(size, dtype=np.uint64)
+    for keys in (mix(numbers.copy()), mix(numbers // 7) ^ numbers % 5, ~numbers, numbers * 0):
+        order = _key_order(keys)
+        assert np.array_equal(np.sort(order), numbers) and np.array_equal(keys[order], np.sort(keys))
