@@ -19,6 +19,8 @@ from granary.llm.words import NON_SPACE, Words
 
 _ALPHABET = NON_SPACE.lower()
 _MAX_LOGIT = 30
+# So many parameters, with their sums and slopes, stay in the processor's cache.
+_CACHED_PARAMETERS = 32_768
 FAN_IN = 8
 # So many hashes and counts take 16 MB.
 COUNT_CELLS = 1 << 20
@@ -146,7 +148,7 @@ class Network:
         return ids, places
 
     def conditionals(self, ids: np.ndarray, places: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
-        """log P of the id at each place, which the network does not see. Adds the loss's slope to ``gradient``."""
+        """log P of the id at each place, which the network does not see. ``gradient`` gets the loss's slope."""
         sizes = self.architecture
         embeddings, hidden_weights, hidden_biases, class_weights, word_weights = sizes.layers(self.state[0])
         order = np.argsort((ids[places] // sizes.class_size).astype(np.int16), kind="stable")
@@ -162,42 +164,47 @@ class Network:
         word_logits = np.empty((len(places), sizes.class_size), hidden.dtype)
         for own, weights in zip(members, word_weights):
             np.matmul(hidden[own], weights, out=word_logits[own])
-        by_class, by_word = _softmax(hidden @ class_weights), _softmax(word_logits)
+        (by_class, class_scales), (by_word, word_scales) = _softmax(hidden @ class_weights), _softmax(word_logits)
         logs = np.empty(len(places))
-        logs[order] = np.log(by_word[rows, slots])
-        logs[order] += np.log(by_class[rows, classes])
+        logs[order] = np.log(by_word[rows, slots] * word_scales)
+        logs[order] += np.log(by_class[rows, classes] * class_scales)
         if gradient is None:
             return logs
 
         d_embeddings, d_hidden_weights, d_hidden_biases, d_class_weights, d_word_weights = sizes.layers(gradient)
+        gradient[: len(gradient) - d_word_weights.size] = 0
+        by_class *= class_scales[:, None]
+        by_word *= word_scales[:, None]
         by_class[rows, classes] -= 1
         by_word[rows, slots] -= 1
         d_class_weights += hidden.T @ by_class
-        d_hidden = by_class @ class_weights.T
+        d_hidden = np.empty_like(hidden)
         for own, weights, d_weights in zip(members, word_weights, d_word_weights):
-            d_weights += hidden[own].T @ by_word[own]
-            d_hidden[own] += by_word[own] @ weights.T
+            np.matmul(hidden[own].T, by_word[own], out=d_weights)
+            np.matmul(by_word[own], weights.T, out=d_hidden[own])
+        d_hidden += by_class @ class_weights.T
         d_hidden *= 1 - hidden * hidden
         d_hidden_weights += inputs.T @ d_hidden
         d_hidden_biases += d_hidden.sum(axis=0)
-        cells = context.reshape(-1, 1) * sizes.embedding + np.arange(sizes.embedding)
-        np.add.at(d_embeddings.reshape(-1), cells.reshape(-1), (d_hidden @ hidden_weights.T).reshape(-1))
+        _add_rows(d_embeddings, context.ravel(), (d_hidden @ hidden_weights.T).reshape(-1, sizes.embedding))
         return logs
 
     def improve(self, slices: Slices) -> Iterator[Columns]:
         """One pass of Adagrad over a task's texts: the new state times the number of words, and that number."""
         own, n_words = replace(self, state=self.state.copy()), 0
-        (parameters, squares), (gradient, spare) = own.state, np.empty_like(own.state)
+        gradient = np.empty_like(own.state[0])
+        cuts = range(_CACHED_PARAMETERS, len(gradient), _CACHED_PARAMETERS)
+        pieces = list(zip(*(np.split(vector, cuts) for vector in (*own.state, gradient))))
         generator = np.random.default_rng(self.architecture.seed)
         for _, texts in slices:
             ids, places = own.lay_out(Words.of(texts, _ALPHABET))
             n_words += len(places)
             for batch in own._batches(generator.permutation(places)):
-                gradient.fill(0)
                 own.conditionals(ids, batch, gradient)
-                squares += np.square(gradient, out=spare)
-                gradient *= self.architecture.rate
-                parameters -= np.divide(gradient, np.sqrt(squares, out=spare), out=spare)
+                for parameters, squares, slopes in pieces:
+                    squares += (spare := np.square(slopes))
+                    slopes *= self.architecture.rate
+                    parameters -= np.divide(slopes, np.sqrt(squares, out=spare), out=spare)
         yield [[(np.append(own.state, 1) * n_words).astype(np.float32).tobytes()]]
 
     def _batches(self, places: np.ndarray) -> list[np.ndarray]:
@@ -288,10 +295,18 @@ def _initial_state(sizes: Architecture, id_counts: np.ndarray) -> np.ndarray:
     return state
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
+def _softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights, and the scale that turns each row of them into probabilities. Scoring needs only one of a row."""
     weights = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-    weights *= (1 / (weights @ np.ones(weights.shape[1], weights.dtype)))[:, None]
-    return weights
+    return weights, 1 / (weights @ np.ones(weights.shape[1], weights.dtype))
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add values to rows of a table, which may repeat. Read as complex numbers, two columns are added at once."""
+    if table.shape[1] % 2 == 0:
+        table, values = (matrix.view(np.result_type(matrix, np.complex64)) for matrix in (table, values))
+    cells = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
+    np.add.at(table.reshape(-1), cells.reshape(-1), values.reshape(-1))
 
 
 def _add_up(vectors: DataFrame, partitions: int) -> np.ndarray:

@@ -75,6 +75,19 @@ def test_the_gradient_is_the_slope_of_the_loss(model):
     assert gradient @ direction == pytest.approx((behind - ahead).sum() / 2e-6, rel=1e-4)
 
 
+@pytest.mark.parametrize("embedding", [7, 8])
+def test_a_gradient_needs_no_clearing_between_batches(embedding):
+    sizes, generator = replace(SMALL, embedding=embedding), np.random.default_rng(1)
+    state = generator.normal(0, 0.1, masked_lm._initial_state(sizes, np.ones(sizes.n_ids)).shape)
+    network, places = masked_lm.Network(sizes, None, None, state), np.arange(50) + sizes.reach
+    # No word is of the first class, whose slope must not keep what the vector held before.
+    ids = generator.integers(sizes.class_size, sizes.n_ids, len(places) + 2 * sizes.reach)
+    used, fresh = np.ones_like(state[0]), np.zeros_like(state[0])
+    for gradient in (used, fresh):
+        network.conditionals(ids, places, gradient)
+    assert fresh.any() and np.array_equal(used, fresh)
+
+
 def test_either_side_helps_to_predict_a_word(model):
     def mean_log(left, right):
         texts = (f"{in_order(n + left, 2)} {in_order(n + 2, 1)} {in_order(n + 3 + right, 2)}" for n in range(26))
